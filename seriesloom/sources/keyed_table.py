@@ -1,0 +1,142 @@
+"""Upserts on plain Parquet."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+from itertools import takewhile
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
+
+from seriesloom.operators.repeats import latest_per_key
+from seriesloom.sources.folders import child, list_folder, write_once
+
+REMOVED = "_removed"
+
+_CHANGE_FIELDS = [StructField("_commit", IntegerType()), StructField(REMOVED, BooleanType())]
+
+
+class _Commit(NamedTuple):
+    number: str
+    kind: str
+    label: str
+
+
+@dataclass(frozen=True)
+class KeyedTable:
+    """A table with one row per non-null key, kept as a snapshot and the changes made since.
+
+    Each upsert writes only its own rows, to a new folder ``<number>-changes-<label>``. The label
+    names the batch, so a batch that arrives twice is applied once. After ``compact_every`` changes
+    a new snapshot is written; the folders before it may then be expired.
+
+    ``sorted_by`` orders the rows within each file, so that filters on those columns skip most of it.
+    """
+
+    spark: SparkSession
+    folder: str
+    schema: StructType
+    keys: Sequence[str]
+    sorted_by: Sequence[str] = ()
+    compact_every: int = 16
+
+    def is_new(self) -> bool:
+        """Whether no batch was applied yet."""
+        return not self._commits()
+
+    def has(self, label: str) -> bool:
+        """Whether the batch with this label was applied."""
+        return any(commit.label == label for commit in self._commits())
+
+    def read(self, *, before: str | None = None) -> DataFrame:
+        """The current rows, or those just ``before`` a batch was applied.
+
+        The snapshot is only filtered against the changed keys. It is not regrouped, and a key has
+        at most ``compact_every`` changes to choose from.
+        """
+        commits = list(takewhile(lambda commit: commit.label != before, self._commits()))
+        snapshot, changes = self._since_snapshot(commits)
+        if not changes:
+            return self._scan(snapshot).select(*self.schema.names)
+        newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_commit"))
+        changed = self._scan(changes)
+        newest = changed.withColumn("_age", F.row_number().over(newest_first))
+        current = newest.where((F.col("_age") == 1) & ~F.col(REMOVED)).drop("_age")
+        untouched = self._scan(snapshot).join(changed, list(self.keys), "left_anti")
+        return untouched.unionByName(current).select(*self.schema.names)
+
+    def written_by(self, label: str) -> DataFrame:
+        """The rows that one batch added or replaced."""
+        rows = self._scan([commit for commit in self._commits() if commit.label == label])
+        return rows.where(~F.col(REMOVED).eqNullSafe(True)).select(*self.schema.names)
+
+    def upsert(self, rows: DataFrame, label: str) -> None:
+        """Add or replace rows, one per key. A row whose ``REMOVED`` column is true deletes its key."""
+        commits = self._commits()
+        if any(commit.label == label for commit in commits):
+            return
+        if REMOVED not in rows.columns:
+            rows = rows.withColumn(REMOVED, F.lit(False))
+        if not commits:
+            self._write(rows.where(~F.col(REMOVED)).select(*self.schema.names), 0, "snapshot", label)
+            return
+        number = int(commits[-1].number) + 1
+        numbered = rows.select(*self.schema.names, F.lit(number).alias("_commit"), REMOVED)
+        self._write(numbered, number, "changes", label)
+        if len(self._since_snapshot(commits)[1]) + 1 >= self.compact_every:
+            self._write(self.read(), number + 1, "snapshot", f"after-{label}")
+
+    def merge(
+        self,
+        rows: DataFrame,
+        label: str,
+        *,
+        precedence: Sequence[str] = (),
+        rivals: Column | None = None,
+    ) -> None:
+        """Upsert each key's best row by ``precedence`` if it beats the stored one.
+
+        Without ``precedence`` only new keys are added. The outcome does not depend on the order of
+        batches. ``rivals`` narrows the search to the stored rows that could win, to spare reading
+        the others.
+        """
+        commits = self._commits()
+        winners = latest_per_key(rows.select(*self.schema.names), self.keys, precedence)
+        if commits:
+            # A merged key only ever improves, so losing to any of its versions is losing to the
+            # current one, and the versions need not be resolved.
+            snapshot, changes = self._since_snapshot(commits)
+            stored = self._scan(snapshot + changes).where(F.lit(True) if rivals is None else rivals)
+            beaten = [F.col(f"stored.{key}") == F.col(f"new.{key}") for key in self.keys]
+            if precedence:
+                old, new = (F.struct(*(f"{t}.{c}" for c in precedence)) for t in ("stored", "new"))
+                beaten.append(old >= new)
+            winners = winners.alias("new").join(stored.alias("stored"), beaten, "left_anti")
+        self.upsert(winners, label)
+
+    def _commits(self) -> list[_Commit]:
+        return [_Commit(*name.split("-", 2)) for name in list_folder(self.spark, self.folder)]
+
+    @staticmethod
+    def _since_snapshot(commits: list[_Commit]) -> tuple[list[_Commit], list[_Commit]]:
+        latest = max((i for i, commit in enumerate(commits) if commit.kind == "snapshot"), default=0)
+        return commits[latest : latest + 1], commits[latest + 1 :]
+
+    def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
+        schema = StructType([*self.schema, *_CHANGE_FIELDS])
+        folders = [child(self.folder, "-".join(commit)) for commit in commits]
+        return self.spark.read.schema(schema).parquet(*folders)
+
+    def _write(self, rows: DataFrame, number: int, kind: str, label: str) -> None:
+        typed = rows.withColumns({f.name: F.col(f.name).cast(f.dataType) for f in self.schema})
+        ordered = typed.sortWithinPartitions(*self.sorted_by) if self.sorted_by else typed
+        write_once(ordered, child(self.folder, f"{number:09d}-{kind}-{label}"))
+
+
+def within_range_of(rows: DataFrame, column: str) -> Column:
+    """A condition that ``column`` lies between its extremes in ``rows``; it reaches the file scan."""
+    extremes = rows.select(F.struct(F.min(column).alias("low"), F.max(column).alias("high"))).scalar()
+    return F.col(column).between(extremes["low"], extremes["high"])
