@@ -1 +1,124 @@
 """Prepare, diagnose and forecast many time series at once on Spark."""
+
+from seriesloom.functions.aggregates import mean, median, nan_to_null, row_count, total
+from seriesloom.functions.buckets import time_bucket
+from seriesloom.functions.clock import (
+    add_period,
+    epoch_number,
+    hour_of_week,
+    subtract_period,
+    weekday_label,
+    weekday_number,
+)
+from seriesloom.functions.periods import offset_date
+from seriesloom.operators.columns import (
+    across,
+    bind_rows,
+    column_range,
+    containing,
+    drop_missing,
+    mutate_across,
+    parse_days,
+    parse_hours,
+    pivot_longer,
+    select_columns,
+    series_lines,
+)
+from seriesloom.operators.filters import filter_by_time
+from seriesloom.operators.forecast import SeasonalTrend
+from seriesloom.operators.grids import make_grid, series_from_values
+from seriesloom.operators.holidays import (
+    flag_holidays,
+    holiday_calendar,
+    holiday_signature,
+    tag_custom_holidays,
+)
+from seriesloom.operators.index import describe_index, extend_index, future_frame, time_index
+from seriesloom.operators.joins import align_by_time, join_by_time
+from seriesloom.operators.lags import (
+    autocorrelation_on_grid,
+    cross_correlations,
+    lag_correlations,
+    strongest_lags,
+)
+from seriesloom.operators.outliers import find_spikes, robust_weekday_trend, summarise_after_peak
+from seriesloom.operators.padding import pad_by_time, pad_rows_by_time, spread_over_period, time_gaps
+from seriesloom.operators.period_stats import (
+    approx_median_by_time,
+    attach_by_time,
+    describe_by_time,
+    mutate_by_time,
+)
+from seriesloom.operators.profile import missing_profile, standardize
+from seriesloom.operators.ranges import flag_in_ranges, total_in_ranges
+from seriesloom.operators.regression import fit_pooled_regression, fit_regression, predict_regression
+from seriesloom.operators.resample import summarise_by_buckets, summarise_by_time
+from seriesloom.operators.smoothing import decompose_by_weekday, smooth, smooth_on_grid
+
+__all__ = [
+    "SeasonalTrend",
+    "across",
+    "add_period",
+    "align_by_time",
+    "approx_median_by_time",
+    "attach_by_time",
+    "autocorrelation_on_grid",
+    "bind_rows",
+    "column_range",
+    "containing",
+    "cross_correlations",
+    "decompose_by_weekday",
+    "describe_by_time",
+    "describe_index",
+    "drop_missing",
+    "epoch_number",
+    "extend_index",
+    "filter_by_time",
+    "find_spikes",
+    "fit_pooled_regression",
+    "fit_regression",
+    "flag_holidays",
+    "flag_in_ranges",
+    "future_frame",
+    "holiday_calendar",
+    "holiday_signature",
+    "hour_of_week",
+    "join_by_time",
+    "lag_correlations",
+    "make_grid",
+    "mean",
+    "median",
+    "missing_profile",
+    "mutate_across",
+    "mutate_by_time",
+    "nan_to_null",
+    "offset_date",
+    "pad_by_time",
+    "pad_rows_by_time",
+    "parse_days",
+    "parse_hours",
+    "pivot_longer",
+    "predict_regression",
+    "robust_weekday_trend",
+    "row_count",
+    "select_columns",
+    "series_from_values",
+    "series_lines",
+    "smooth",
+    "smooth_on_grid",
+    "spread_over_period",
+    "standardize",
+    "strongest_lags",
+    "subtract_period",
+    "summarise_after_peak",
+    "summarise_by_buckets",
+    "summarise_by_time",
+    "tag_custom_holidays",
+    "time_bucket",
+    "time_gaps",
+    "time_index",
+    "total",
+    "total_in_ranges",
+    "weekday_label",
+    "weekday_number",
+]

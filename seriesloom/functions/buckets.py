@@ -41,11 +41,10 @@ def time_bucket(
         raise ValueError(f"week_start must be one of {WEEKDAYS}, not {week_start!r}")
     stamp, period = clock.as_column(stamp), Period.step(by)
     if period.base_unit == "second":
-        bounds = _clock_bounds(stamp, period.size, dtype)
-    else:
-        bounds = _calendar_bounds(stamp.cast("date"), period, week_start)
-    start, following = (bound.cast(dtype) for bound in bounds)
+        return _clock_bucket(stamp, period.size, dtype, label)
 
+    first_day, next_day = _calendar_bounds(stamp.cast("date"), period, week_start)
+    start, following = first_day.cast(dtype), next_day.cast(dtype)
     if label == "floor":
         return start
     if label == "ceiling":
@@ -77,18 +76,25 @@ def _calendar_bounds(day: Column, period: Period, week_start: str) -> tuple[Colu
     return start, F.least(F.add_months(start, size), F.add_months(F.trunc(day, "year"), 12))
 
 
-def _clock_bounds(stamp: Column, seconds: int, dtype: DataType) -> tuple[Column, Column]:
-    """The start of the stamp's bucket within its day, and of the following one."""
+def _clock_bucket(stamp: Column, size: int, dtype: DataType, label: str) -> Column:
+    """Buckets of ``size`` seconds, chosen in whole numbers since timestamp arithmetic is slow."""
     if dtype == DATE:
         raise ValueError("a date column cannot take buckets shorter than a day")
-    if seconds > SECONDS_PER_DAY:
+    if size > SECONDS_PER_DAY:
         raise ValueError("buckets of hours restart each day; use days instead")
-    if dtype == ZONED and 3600 % seconds == 0:
-        # Stepping back in elapsed time keeps the two readings of a repeated autumn hour apart.
-        start = F.unix_seconds(stamp) - clock.second_of_day(stamp) % seconds
-        return F.timestamp_seconds(start), F.timestamp_seconds(start + seconds)
-    midnight = stamp.cast("date").cast("timestamp_ntz")
-    elapsed = F.hour(stamp) * 3600 if seconds % 3600 == 0 else clock.second_of_day(stamp)
-    start = elapsed - elapsed % seconds
-    following = F.least(start + seconds, F.lit(SECONDS_PER_DAY))
-    return midnight + start.cast("interval second"), midnight + following.cast("interval second")
+    now = clock.epoch_seconds(stamp)
+    since_midnight = F.pmod(now, F.lit(SECONDS_PER_DAY))
+    elapsed = since_midnight % size
+    move = -elapsed
+    if label != "floor":
+        remaining = F.least(size - elapsed, SECONDS_PER_DAY - since_midnight)
+        fraction = F.extract(F.lit("second"), stamp) % 1
+        if label == "ceiling":
+            stays = (elapsed == 0) & (fraction == 0)
+        else:
+            stays = (elapsed + 1 < remaining) | ((elapsed < remaining) & (fraction < 0.5))
+        move = F.when(stays, move).otherwise(remaining)
+    if dtype == ZONED and 3600 % size == 0:
+        # Moving in elapsed time keeps the two readings of a repeated autumn hour apart.
+        return F.timestamp_seconds(F.unix_seconds(stamp) + move)
+    return clock.from_epoch_seconds(now + move).cast(dtype)

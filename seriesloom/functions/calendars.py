@@ -29,13 +29,14 @@ def easter_sunday(year: Column) -> Column:
 
 
 def day_parts(stamp: ColumnLike) -> dict[str, Column]:
-    """The helper columns that rules refer to."""
-    return {
+    """The helper columns that rules refer to. On an undated row they hold a value no rule matches."""
+    parts = {
         "_year": F.year(stamp),
         "_month_day": F.month(stamp) * 100 + F.dayofmonth(stamp),
         "_weekday": F.dayofweek(stamp),
         "_from_easter": F.datediff(stamp, easter_sunday(F.year(stamp))),
     }
+    return {name: F.coalesce(part, F.lit(-999)) for name, part in parts.items()}
 
 
 def any_of(rules: Iterable[str]) -> str:

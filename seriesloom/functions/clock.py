@@ -24,7 +24,7 @@ TIME_TYPES = (DATE, ZONELESS, ZONED)
 
 WEEKDAYS = ("Sun", "Mon", "Tue", "Wed", "Thu", "Fri", "Sat")
 SECONDS_PER_DAY = 86_400
-_SECONDS_BEFORE_1970 = int((datetime(1970, 1, 1) - datetime.min).total_seconds())
+HOURS_PER_WEEK = 168
 
 ColumnLike = Column | str
 
@@ -48,9 +48,15 @@ def epoch_seconds(stamp: ColumnLike, dtype: DataType = ZONELESS) -> Column:
     """Whole seconds since 1970-01-01 00:00; only a zoned timestamp is shifted to UTC."""
     if dtype == ZONED:
         return F.unix_seconds(stamp)
-    # Counting from year 1 keeps the difference positive, so the cast always rounds down.
-    elapsed = as_column(stamp).cast("timestamp_ntz") - F.expr("TIMESTAMP_NTZ '0001-01-01'")
-    return elapsed.cast("long") - _SECONDS_BEFORE_1970
+    zoneless = as_column(stamp).cast("timestamp_ntz")
+    seconds = F.unix_timestamp(zoneless)
+    # Before 1970, dropping a fraction of a second rounds up.
+    return seconds - ((seconds <= 0) & (from_epoch_seconds(seconds) > zoneless)).cast("int")
+
+
+def from_epoch_seconds(seconds: Column) -> Column:
+    """The zoneless timestamp so many seconds after 1970-01-01 00:00."""
+    return F.expr("TIMESTAMP_NTZ '1970-01-01'") + seconds.cast("interval second")
 
 
 def epoch_number(stamp: ColumnLike, dtype: DataType) -> Column:
@@ -153,26 +159,32 @@ class Grid:
         """The grid with the same step for every row."""
         return cls(origin, period.size, period.base_unit, dtype, month_ends)
 
+    @classmethod
+    def since_epoch(cls, period: Period, dtype: DataType) -> Grid:
+        """The grid through 1970-01-01, which numbers the steps of all series alike."""
+        return cls.every(period, stamp_at_or_after(datetime(1970, 1, 1), dtype), dtype)
+
     def at(self, index: Column) -> Column:
         """The stamp with this index; index 0 is the origin."""
         amount = index.cast("long") * self.size
         return _per_unit(self.unit, self.dtype, lambda unit: self._advance(amount, unit))
 
+    def index_of(self, stamp: Column) -> Column:
+        """The index of a stamp that lies on the grid; for any other, that of a neighbour."""
+        units = units_between(self.origin, stamp, self.unit, self.dtype).cast("long")
+        unit_steps = isinstance(self.size, int) and self.size == 1
+        return units if unit_steps else floor_div(units, self.size)
+
     def index_at_or_before(self, stamp: Column) -> Column:
         """The index of the latest grid stamp that is not after ``stamp``."""
-        guess = self._nearby_index(stamp)
+        guess = self.index_of(stamp)
         return guess - (self.at(guess) > stamp).cast("int")
 
     def index_before(self, stamp: Column) -> Column:
         """The index of the latest grid stamp that is strictly before ``stamp``."""
-        guess = self._nearby_index(stamp)
+        guess = self.index_of(stamp)
         return guess - (self.at(guess) >= stamp).cast("int")
 
-    def _nearby_index(self, stamp: Column) -> Column:
-        units = units_between(self.origin, stamp, self.unit, self.dtype).cast("long")
-        unit_steps = isinstance(self.size, int) and self.size == 1
-        return units if unit_steps else floor_div(units, self.size)
-
     def _advance(self, amount: Column, unit: str) -> Column:
         if unit == "second" and self.dtype == ZONED:
             return F.timestamp_micros(F.unix_micros(self.origin) + amount * 1_000_000)

@@ -27,21 +27,25 @@ def hour_code(text: ColumnLike) -> Column:
 
 def hour_from_code(code: ColumnLike) -> Column:
     """The zoneless timestamp that an :func:`hour_code` names, or null if no such hour exists."""
-    hours = (as_column(code) % 100).cast("interval hour")
-    return day_from_code(code).cast("timestamp_ntz") + hours
+    is_real, fields = _split_code(as_column(code))
+    return F.when(is_real, F.make_timestamp_ntz(*fields, F.lit(0), F.lit(0)))
 
 
 def day_from_code(code: ColumnLike) -> Column:
     """The date of the hour that an :func:`hour_code` names, or null if no such hour exists."""
-    code = as_column(code)
+    is_real, fields = _split_code(as_column(code))
+    return F.when(is_real, F.make_date(*fields[:3]))
+
+
+def _split_code(code: Column) -> tuple[Column, list[Column]]:
+    """Whether the code is a real hour, and its year, month, day and hour."""
     year = (code / 10**6).cast("int")
     month = (code / 10**4).cast("int") % 100
     day = (code / 100).cast("int") % 100
-    plausible = (year > 0) & month.between(1, 12) & (day > 0) & (code % 100 < 24)
+    hour = (code % 100).cast("int")
+    plausible = (year > 0) & month.between(1, 12) & (day > 0) & (hour < 24)
     month_length = F.dayofmonth(F.last_day(F.make_date(year, month, F.lit(1))))
-    return F.when(
-        plausible, F.when((day <= 28) | (day <= month_length), F.make_date(year, month, day))
-    )
+    return F.when(plausible, (day <= 28) | (day <= month_length)), [year, month, day, hour]
 
 
 def span_first_day(text: ColumnLike) -> Column:

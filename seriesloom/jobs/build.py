@@ -9,14 +9,13 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seriesloom.functions.aggregates import row_count
 from seriesloom.functions.clock import TIME_TYPES
 from seriesloom.operators.columns import bind_rows
 from seriesloom.operators.resample import summarise_by_time
 from seriesloom.plans import prepare
 from seriesloom.plans.prepare import MEASURES, SITE
 from seriesloom.sources.exports import read_export
-from seriesloom.sources.folders import child, is_written, write_once
+from seriesloom.sources.folders import child, store
 
 
 def build_series(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
@@ -39,11 +38,8 @@ def build_series(spark: SparkSession, data_dir: str, output_dir: str) -> DataFra
         day = F.col("date_hour").cast("date").alias("traffic_date")
         return stored["daily_traffic"].select(*SITE, day, *MEASURES)
 
-    def store(name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        folder = child(output_dir, name)
-        if not is_written(spark, folder):
-            write_once(build(), folder)
-        return spark.read.parquet(folder)
+    def store_result(name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        return store(build(), child(output_dir, name))
 
     # The results of one stage need only earlier stages, so they are written side by side.
     stages = [
@@ -67,20 +63,29 @@ def build_series(spark: SparkSession, data_dir: str, output_dir: str) -> DataFra
     with ThreadPoolExecutor() as pool:
         for stage in stages:
             writes = {
-                name: pool.submit(inheritable_thread_target(spark)(store), name, build)
+                name: pool.submit(inheritable_thread_target(spark)(store_result), name, build)
                 for name, build in stage.items()
             }
             stored |= {name: write.result() for name, write in writes.items()}
-    return bind_rows(*(_describe(name, rows) for name, rows in stored.items()))
+    return _describe(spark, stored)
 
 
-def _describe(name: str, rows: DataFrame) -> DataFrame:
-    stamps = (F.col(field.name) for field in rows.schema if field.dataType in TIME_TYPES)
-    day = next(stamps, F.lit(None)).cast("date")
-    return rows.agg(
-        F.lit(name).alias("output_name"),
-        row_count().alias("row_count"),
-        F.count_distinct(*SITE).alias("site_count"),
-        F.min(day).alias("first_day"),
-        F.max(day).alias("last_day"),
+def _describe(spark: SparkSession, results: dict[str, DataFrame]) -> DataFrame:
+    """Each result's number of rows and sites and its range of days, also if it is empty."""
+
+    def site_days(name: str, rows: DataFrame) -> DataFrame:
+        stamps = (F.col(field.name) for field in rows.schema if field.dataType in TIME_TYPES)
+        day = next(stamps, F.lit(None)).cast("date").alias("day")
+        return rows.select(F.lit(name).alias("output_name"), *SITE, day, F.lit(1).alias("row"))
+
+    names = spark.range(1).select(F.explode(F.lit(list(results))).alias("output_name"))
+    return (
+        bind_rows(names, *(site_days(name, rows) for name, rows in results.items()))
+        .groupBy("output_name")
+        .agg(
+            F.count("row").alias("row_count"),
+            F.count_distinct(*SITE).alias("site_count"),
+            F.min("day").alias("first_day"),
+            F.max("day").alias("last_day"),
+        )
     )

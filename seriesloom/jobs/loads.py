@@ -15,7 +15,7 @@ from seriesloom.operators.columns import parse_hours
 from seriesloom.operators.repeats import flag_repeats
 from seriesloom.plans.prepare import MEASURES, SITE
 from seriesloom.sources.exports import read_export
-from seriesloom.sources.folders import child, write_once
+from seriesloom.sources.folders import child, store
 
 ACCEPTED = "accepted"
 
@@ -42,7 +42,7 @@ def load_optins(spark: SparkSession, data_dir: str, output_dir: str) -> Load:
         .when(F.least("confirm_time", "last_changed", "unsub_time") < F.col("optin_time"), "out_of_order")
     )
     judged = flag_repeats(export, ["member_id"], flag_col="_repeat")
-    return _store(judged, outcome, export.columns, export.columns, child(output_dir, "members"))
+    return _store_outcomes(judged, outcome, export.columns, export.columns, child(output_dir, "members"))
 
 
 def load_traffic(spark: SparkSession, data_dir: str, output_dir: str) -> Load:
@@ -63,17 +63,16 @@ def load_traffic(spark: SparkSession, data_dir: str, output_dir: str) -> Load:
     )
     outcome = F.coalesce("_defect", F.when(F.col("_repeat"), "repeat"))
     typed = [*SITE, "hour_start", *MEASURES, "received_at"]
-    return _store(judged, outcome, typed, export.columns, child(output_dir, "traffic"))
+    return _store_outcomes(judged, outcome, typed, export.columns, child(output_dir, "traffic"))
 
 
-def _store(
+def _store_outcomes(
     judged: DataFrame, rejection: Column, typed: Sequence[str], raw: Sequence[str], folder: str
 ) -> Load:
     """Write accepted and rejected rows in one commit, so that they always add up to the input."""
     outcome = F.coalesce(rejection, F.lit(ACCEPTED)).alias("outcome")
     rows = judged.select(*dict.fromkeys([*raw, *typed]), outcome)
-    write_once(rows, folder, partition_by=["outcome"])
-    stored = judged.sparkSession.read.schema(rows.schema).parquet(folder)
+    stored = store(rows, folder, partition_by=["outcome"])
     is_accepted = F.col("outcome") == ACCEPTED
     return Load(
         accepted=stored.where(is_accepted).select(*typed),

@@ -1,119 +1,147 @@
 """Keep the member table, and the daily opt-in series made from it, current from the change feed.
 
 The feed comes in complete deliveries numbered by ``batch_no``. A job applies the deliveries that
-its output folder has not seen yet, so it both resumes after a stop and catches up on new ones.
+its output folder has not seen yet, so it both resumes after a stop and catches up on new ones. A
+member's latest change wins, whichever delivery brought it, and any change beats the export.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from seriesloom.functions.clock import epoch_days
 from seriesloom.operators.columns import bind_rows, drop_missing
-from seriesloom.operators.padding import pad_by_time
+from seriesloom.operators.repeats import latest_per_key
 from seriesloom.plans.prepare import SITE, count_optins, pad_optins
 from seriesloom.sources.exports import SCHEMAS, read_export
-from seriesloom.sources.folders import child
+from seriesloom.sources.folders import child, materialize
 from seriesloom.sources.keyed_table import REMOVED, KeyedTable
 
 _EXPORT = "export"
 _CHANGE_ORDER = ("changed_at", "change_id")
 _SITE_DAY = (*SITE, "optin_time")
 
+# A site's unmoved days matter only for its range, so they shrink to one cell before the shuffle.
+# Besides its moved days, a site changes only between its old and new first day, and last day.
+_CHANGED_DAYS = f"""
+WITH cells AS (
+    SELECT site_id, moved_day, sum(optins) AS optins,
+           min(stored_day) AS old_first, max(stored_day) AS old_last,
+           IF(sum(optins) > 0, unix_date(min(optin_time) FILTER (WHERE optins > 0)), NULL) AS new_first,
+           IF(sum(optins) > 0, unix_date(max(optin_time) FILTER (WHERE optins > 0)), NULL) AS new_last
+    FROM {{days}} GROUP BY site_id, moved_day),
+sites AS (
+    SELECT site_id, min(old_first) AS old_first, max(old_last) AS old_last,
+           min(new_first) AS new_first, max(new_last) AS new_last,
+           map_from_entries(collect_list(IF(moved_day IS NULL, NULL, (moved_day, optins)))) AS counts
+    FROM cells GROUP BY site_id HAVING count(moved_day) > 0),
+candidates AS (
+    SELECT *, explode(array_union(map_keys(counts), concat(
+               sequence(coalesce(old_first, new_last), coalesce(new_first, old_last)),
+               sequence(coalesce(old_last, new_last), coalesce(new_last, old_last))))) AS day
+    FROM sites)
+SELECT site_id, date_from_unix_date(day) AS optin_time, coalesce(try_element_at(counts, day), 0) AS optins,
+       (day BETWEEN new_first AND new_last) IS NOT TRUE AS {REMOVED}
+FROM candidates
+WHERE map_contains_key(counts, day)
+   OR (day BETWEEN old_first AND old_last AND day BETWEEN new_first AND new_last) IS NOT TRUE
+"""
 
-def merge_members(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
-    """Bring ``<output_dir>/members`` up to date and return the current members.
 
-    A member's latest change wins, whichever delivery brought it, and any change beats the export.
-    """
-    members = _member_table(spark, child(output_dir, "members"), SCHEMAS["optins"].names)
-    for label, rows in _deliveries(spark, data_dir):
-        _apply(members, rows, label)
-    return _current(members.read()).select(*SCHEMAS["optins"].names)
+def merge_members(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
+    """Bring ``<output_dir>/members`` up to date, one commit per delivery, and return the members."""
+    columns = SCHEMAS["optins"].names
+    changes = read_export(spark, data_dir, "optin_changes")
+    members = _open_members(spark, data_dir, child(output_dir, "members"), columns)
+    for batch_no in _pending_batches(changes, members):
+        _merge(members, changes.where(F.col("batch_no") == batch_no), _label(batch_no))
+    return members.read().where(~F.col("is_deleted")).select(*columns)
 
 
 def refresh_optins(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
-    """Bring ``<output_dir>/daily_optins`` up to date and return that gap-free series.
+    """Bring ``<output_dir>/daily_optins`` up to date, one commit per delivery, and return it.
 
-    Each delivery is first merged into a narrow member table. The members it moved, added or
-    deleted then adjust the stored counts; the other members are never counted again.
+    Only the members that a delivery adds, moves or deletes adjust the stored counts. Where each of
+    them was counted before is kept in ``<output_dir>/member_days``, which is read once per run
+    however many deliveries are waiting.
     """
-    members = _member_table(spark, child(output_dir, "member_days"), ["member_id", *_SITE_DAY])
+    changes = read_export(spark, data_dir, "optin_changes")
+    members = _open_members(spark, data_dir, child(output_dir, "member_days"), ["member_id", *_SITE_DAY])
     schema = StructType.fromDDL("site_id bigint, optin_time date, optins bigint")
     series = KeyedTable(spark, child(output_dir, "daily_optins"), schema, _SITE_DAY)
-    for label, rows in _deliveries(spark, data_dir):
-        if series.has(label):
-            continue
-        _apply(members, rows, label)
-        if label == _EXPORT:
-            series.upsert(pad_optins(count_optins(members.written_by(label))), label)
-            continue
-        moves = _count_moves(members, label).persist()
-        try:
-            series.upsert(_changed_days(series.read(), moves), label)
-        finally:
-            moves.unpersist()
+    if not series.labels():
+        series.upsert(pad_optins(count_optins(members.read())), _EXPORT)
+
+    def remember(counted: DataFrame) -> None:
+        """Catch the members up with the series. They trail it, so a stop in between loses nothing."""
+        if (label := series.labels()[-1]) != _EXPORT:
+            _merge(members, counted, label)
+
+    pending = _pending_batches(changes, series)
+    is_pending = F.col("batch_no").isin(pending)
+    remember(changes.where(~is_pending))
+    if pending:
+        moves = materialize(_count_moves(members.read(), changes.where(is_pending)), "optin-moves")
+        for batch_no in pending:
+            batch = moves.where(F.col("batch_no") == batch_no).drop("batch_no")
+            series.upsert(_changed_days(series.read(), batch), _label(batch_no))
+        remember(changes.where(is_pending))
     return series.read()
 
 
-def _member_table(spark: SparkSession, folder: str, columns: Sequence[str]) -> KeyedTable:
-    """Members with the change that last wrote them. Deleted ones stay, to outrank older changes."""
+def _label(batch_no: int) -> str:
+    return f"batch{batch_no}"
+
+
+def _pending_batches(changes: DataFrame, table: KeyedTable) -> list[int]:
+    """The numbers of the deliveries that the table lacks; one number is fetched per delivery."""
+    applied = set(table.labels())
+    delivered = (row.batch_no for row in changes.select("batch_no").distinct().collect())
+    return sorted(batch_no for batch_no in delivered if _label(batch_no) not in applied)
+
+
+def _open_members(spark: SparkSession, data_dir: str, folder: str, columns: Sequence[str]) -> KeyedTable:
+    """Members with the change that last wrote them, starting from the export's distinct rows.
+
+    Deleted members stay in the table, so that an older change cannot revive them.
+    """
     fields = [SCHEMAS["optin_changes"][name] for name in (*columns, *_CHANGE_ORDER, "is_deleted")]
-    return KeyedTable(spark, folder, StructType(fields), ["member_id"])
+    members = KeyedTable(spark, folder, StructType(fields), ["member_id"])
+    if not members.labels():
+        unchanged = {**dict.fromkeys(_CHANGE_ORDER, F.lit(None)), "is_deleted": F.lit(False)}
+        members.upsert(read_export(spark, data_dir, "optins", columns).distinct().withColumns(unchanged), _EXPORT)
+    return members
 
 
-def _current(members: DataFrame) -> DataFrame:
-    return members.where(~F.col("is_deleted"))
+def _merge(members: KeyedTable, changes: DataFrame, label: str) -> None:
+    # Exported rows lose to any change, and Parquet's null counts let the search skip them all.
+    members.merge(changes, label, precedence=_CHANGE_ORDER, rivals=F.col("change_id").isNotNull())
 
 
-def _deliveries(spark: SparkSession, data_dir: str) -> Iterator[tuple[str, DataFrame]]:
-    """The export and then each batch of changes, with its label."""
-    export = read_export(spark, data_dir, "optins")
-    changes = read_export(spark, data_dir, "optin_changes")
-    unchanged = {**dict.fromkeys(_CHANGE_ORDER, F.lit(None)), "is_deleted": F.lit(False)}
-    yield _EXPORT, export.withColumns(unchanged)
-    for (batch_no,) in sorted(changes.select("batch_no").distinct().collect()):
-        yield f"batch{batch_no}", changes.where(F.col("batch_no") == batch_no)
-
-
-def _apply(members: KeyedTable, rows: DataFrame, label: str) -> None:
-    if label == _EXPORT:
-        members.upsert(rows.select(*members.schema.names).distinct(), label)
-    else:
-        # Exported rows lose to any change, so Parquet statistics let the merge skip them all.
-        members.merge(rows, label, precedence=_CHANGE_ORDER, rivals=F.isnotnull("changed_at"))
-
-
-def _count_moves(members: KeyedTable, label: str) -> DataFrame:
-    """By how much one merged delivery changed the count of each site and day."""
-    after = members.written_by(label)
-    before = members.read(before=label).join(after, "member_id", "left_semi")
-    moves = bind_rows(
-        _current(after).withColumn("optins", F.lit(1)),
-        _current(before).withColumn("optins", F.lit(-1)),
-    )
-    net = drop_missing(moves, "optin_time").groupBy(*_SITE_DAY).agg(F.sum("optins").alias("optins"))
+def _count_moves(members: DataFrame, changes: DataFrame) -> DataFrame:
+    """By how many ``optins`` each delivery, taken in order, changes each site and day."""
+    delivered = latest_per_key(changes.select(*members.columns, "batch_no"), ["member_id", "batch_no"], _CHANGE_ORDER)
+    versions = bind_rows(members.join(changes, "member_id", "left_semi"), delivered)
+    version = F.struct(*_CHANGE_ORDER, "is_deleted", *_SITE_DAY)
+    stored_then_delivered = Window.partitionBy("member_id").orderBy(F.asc_nulls_first("batch_no"))
+
+    def winner(through_row: int, optins: int) -> Column:
+        so_far = stored_then_delivered.rowsBetween(Window.unboundedPreceding, through_row)
+        return F.max(version).over(so_far).withField("optins", F.lit(optins))
+
+    handovers = versions.select("batch_no", F.array(winner(-1, optins=-1), winner(0, optins=1)).alias("pair"))
+    moves = handovers.select("batch_no", F.inline("pair")).where(~F.col("is_deleted"))
+    net = drop_missing(moves, ["batch_no", "optin_time"]).groupBy("batch_no", *_SITE_DAY).agg(F.sum("optins").alias("optins"))
     return net.where("optins != 0")
 
 
 def _changed_days(series: DataFrame, moves: DataFrame) -> DataFrame:
     """The days to write or remove so that each moved site again runs from first to last opt-in."""
-    stored = series.join(moves, list(SITE), "left_semi").withColumn("was", F.col("optins"))
-    adjusted = (
-        bind_rows(stored, moves)
-        .repartition(*SITE)
-        .groupBy(*_SITE_DAY)
-        .agg(F.sum("optins").alias("optins"), F.max("was").alias("was"))
-    )
-    day, site = F.col("optin_time"), Window.partitionBy(*SITE)
-    counted_day = F.when(F.col("optins") > 0, day)
-    in_range = day.between(F.min(counted_day).over(site), F.max(counted_day).over(site))
-    return (
-        pad_by_time(adjusted, keys=SITE, fill={"optins": 0})
-        .withColumn("optins", F.when(in_range, F.col("optins")))
-        .where(~F.col("optins").eqNullSafe(F.col("was")))
-        .withColumn(REMOVED, F.isnull("optins"))
-    )
+    moved = moves.withColumn("moved_day", epoch_days("optin_time"))
+    stored = series.join(moved.drop("optins"), list(_SITE_DAY), "left")
+    days = bind_rows(stored.withColumn("stored_day", epoch_days("optin_time")), moved)
+    return series.sparkSession.sql(_CHANGED_DAYS, days=days)

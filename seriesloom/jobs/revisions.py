@@ -52,14 +52,14 @@ class TrafficLedger:
 
     def apply(self, hours: DataFrame, label: str) -> None:
         """Let a batch of hours compete with the stored ones, then update the days it changed."""
-        if self.days.has(label):
+        earlier_batches = self.days.labels()
+        if label in earlier_batches:
             return
-        is_first_batch = self.days.is_new()
         hours = _with_day(hours)
         rivals = within_range_of(hours, "traffic_date")
         self.hours.merge(hours, label, precedence=self.precedence, rivals=rivals)
         counted = changed = self.hours.written_by(label)
-        if not is_first_batch:
+        if earlier_batches:
             nearby = self.hours.read().where(within_range_of(changed, "traffic_date"))
             counted = nearby.join(changed, list(_SITE_DAY), "left_semi")
         self.days.upsert(counted.groupBy(*_SITE_DAY).agg(*named(self.totals)), label)

@@ -1,24 +1,57 @@
-"""Move one group's columns between Arrow and NumPy, with null and NaN standing for each other."""
+"""Cut sorted Arrow batches into series and run a NumPy routine on each.
+
+Columns are converted once per batch, not once per series, which matters when series are short.
+Null and NaN stand for each other.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 
-
-def to_arrays(table: pa.Table, names: Iterable[str]) -> list[np.ndarray]:
-    """The named columns."""
-    return [table[name].to_numpy() for name in names]
-
-
-def with_arrays(table: pa.Table, names: Iterable[str], arrays: Sequence[np.ndarray]) -> pa.Table:
-    """The table's columns followed by the arrays."""
-    added = [pa.array(array, mask=np.isnan(array)) for array in arrays]
-    return pa.table([*table.columns, *added], names=[*table.column_names, *names])
-
-
-def repeated_keys(table: pa.Table, keys: Sequence[str], times: int) -> pa.Table:
-    """The group's key columns, ``times`` rows long."""
-    return table.select(keys).take(np.zeros(times, dtype=np.intp))
+Kernel = Callable[..., Sequence[np.ndarray]]
+
+
+def apply_to_series(
+    batches: Iterable[pa.RecordBatch],
+    *,
+    keys: Sequence[str],
+    inputs: Sequence[str],
+    kernel: Kernel,
+    outputs: Sequence[str],
+    keep_rows: bool,
+) -> Iterator[pa.RecordBatch]:
+    """Yield the kernel's ``outputs`` after each series' other columns, or after its keys alone."""
+    for table, bounds in _whole_series(batches, keys):
+        arrays = [table[name].to_numpy() for name in inputs]
+        results = [kernel(*(array[start:stop] for array in arrays)) for start, stop in pairwise(bounds)]
+        kept = table.drop_columns(inputs)
+        if not keep_rows:
+            kept = kept.take(np.repeat(bounds[:-1], [len(result[0]) for result in results]))
+        added = [pa.array(column, mask=np.isnan(column)) for column in map(np.concatenate, zip(*results))]
+        yield from pa.table([*kept.columns, *added], names=[*kept.column_names, *outputs]).to_batches()
+
+
+def _whole_series(
+    batches: Iterable[pa.RecordBatch], keys: Sequence[str]
+) -> Iterator[tuple[pa.Table, list[int]]]:
+    """Tables that end where a series does, each with the row numbers that delimit its series."""
+    pending = []
+    for batch in batches:
+        table = pa.Table.from_batches([*pending, batch])
+        starts = _key_changes(table, keys)
+        if starts:
+            yield table.slice(0, starts[-1]), [0, *starts]
+            table = table.slice(starts[-1])
+        pending = table.to_batches()
+    if rows := sum(batch.num_rows for batch in pending):
+        yield pa.Table.from_batches(pending), [0, rows]
+
+
+def _key_changes(table: pa.Table, keys: Sequence[str]) -> list[int]:
+    columns = table.select(keys).flatten().columns
+    codes = (column.combine_chunks().dictionary_encode(null_encoding="encode").indices for column in columns)
+    return (np.flatnonzero(np.any([np.diff(code.to_numpy()) for code in codes], axis=0)) + 1).tolist()

@@ -18,6 +18,9 @@ _POWERS = 9 + _MOMENTS
 # Below this determinant of the scaled normal equations, running sums lose too many digits.
 _WELL_CONDITIONED = 1e-6
 
+_RECENT_LIMIT = 32
+_recent: dict[tuple[bytes, float], Smoother] = {}
+
 
 def _shifted_weights() -> np.ndarray:
     """``[m, k, side, j]``: the coefficient of ``s**m * x**j`` in ``tricube(x + s) * (x + s)**k``."""
@@ -67,15 +70,10 @@ class Smoother:
         self._kernel = np.einsum("kn,nksj->nsj", inverse_row, weights[:, :3])
         self._unstable = self._points[~stable]
 
-    @classmethod
-    def with_span(cls, times: np.ndarray, span: float) -> Smoother:
-        """The smoother whose bandwidth reaches the ``floor(span * n)``-th nearest point."""
-        return cls(times, nearest_distance(times, int(span * len(times))))
-
     def __call__(self, values: np.ndarray) -> np.ndarray:
         trend = np.full(len(values), np.nan)
         if len(self._points):
-            level = np.median(values)
+            level = values.mean()
             sums = self._side_sums(self._mass * (values - level))
             trend[self._points] = level + np.einsum("nsj,nsj->n", self._kernel, sums)
             trend[self._unstable] = [self._fit_directly(point, values) for point in self._unstable]
@@ -114,16 +112,26 @@ class Smoother:
         return values[point] + np.linalg.lstsq(design, (values[near] - values[point]) * root)[0][-1]
 
 
+def smoother_for(times: np.ndarray, span: float) -> Smoother:
+    """The smoother whose bandwidth reaches the ``floor(span * n)``-th nearest point.
+
+    Many series are spaced alike, so the most recently used smoothers are kept.
+    """
+    offsets = times - times[:1]
+    key = (offsets.tobytes(), span)
+    _recent[key] = _recent.pop(key, None) or Smoother(offsets, nearest_distance(offsets, int(span * len(times))))
+    if len(_recent) > _RECENT_LIMIT:
+        del _recent[next(iter(_recent))]
+    return _recent[key]
+
+
 def smooth_columns(times: np.ndarray, *columns: np.ndarray, span: float) -> list[np.ndarray]:
-    """Smooth each column over the rows where it has a value, sharing the work where they agree."""
-    smoothers, trends = {}, []
+    """Smooth each column over the rows where it has a value."""
+    trends = []
     for values in columns:
-        usable = np.isfinite(times) & np.isfinite(values)
-        pattern = usable.tobytes()
-        if pattern not in smoothers:
-            smoothers[pattern] = Smoother.with_span(times[usable], span)
+        usable = np.isfinite(times + values)
         trend = np.full(len(values), np.nan)
-        trend[usable] = smoothers[pattern](values[usable])
+        trend[usable] = smoother_for(times[usable], span)(values[usable])
         trends.append(trend)
     return trends
 

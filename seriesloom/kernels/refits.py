@@ -6,7 +6,7 @@ from itertools import count
 
 import numpy as np
 
-from seriesloom.kernels.loess import Smoother
+from seriesloom.kernels.loess import smoother_for
 
 
 def peel_spikes(
@@ -54,7 +54,7 @@ def backfit_trend_and_season(
     times: np.ndarray, seasons: np.ndarray, values: np.ndarray, *, span: float, passes: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """A smooth trend and season effects that sum to 0, each estimated in turn without the other."""
-    smooth = Smoother.with_span(times, span)
+    smooth = smoother_for(times, span)
     _, season, sizes = np.unique(seasons, return_inverse=True, return_counts=True)
     trend, effect = np.full(len(values), np.nan), np.zeros(len(values))
     for _ in range(passes):

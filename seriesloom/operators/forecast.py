@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seriesloom.functions import clock
+from seriesloom.functions.aggregates import nan_to_null
 from seriesloom.functions.clock import DATE, SECONDS_PER_DAY, Grid
 from seriesloom.functions.periods import Period, PeriodLike
 from seriesloom.operators.columns import find_time_column
@@ -56,6 +57,61 @@ class SeasonalTrend:
         )
         return self._models(seasons, self.keys)
 
+    def fit_on_grid(self, rows: DataFrame, by: PeriodLike, cycle: int) -> DataFrame:
+        """The models of :meth:`fit` on the sums per step of ``by``, with 0 for steps without a value.
+
+        ``rows`` must lie on whole steps since 1970, and each of the ``cycle`` steps after which the
+        seasons repeat must be a season of its own. Zeros add nothing to a sum and the moments of
+        evenly spaced times have a closed form, so the series is never built: raw rows go straight
+        to ``cycle`` pairs of sums per key.
+        """
+        step = Period.step(by)
+        if self.regressors or step.base_unit == "month":
+            raise ValueError("fitting on a grid needs steps of equal length and no regressors")
+        _, dtype = find_time_column(rows, self.time_col)
+        grid = Grid.since_epoch(step, dtype)
+        number, amount = F.col("_step"), F.coalesce(nan_to_null(self.value).cast("double"), F.lit(0.0))
+        phase = F.pmod(number, F.lit(cycle))
+        series = (
+            rows.where(F.col(self.time_col).isNotNull())
+            .withColumn("_step", grid.index_of(F.col(self.time_col)))
+            .groupBy(*self.keys, phase.alias("_phase"))
+            .agg(
+                F.min(number).alias("_first"),
+                F.max(number).alias("_last"),
+                F.array(F.sum(amount), F.sum(amount * number)).alias("_sums"),
+            )
+            .groupBy(*self.keys)
+            .agg(
+                F.min("_first").alias("_first"),
+                F.max("_last").alias("_last"),
+                F.map_from_entries(F.collect_list(F.struct("_phase", "_sums"))).alias("_sums"),
+            )
+        )
+
+        # One row per season, at the first step that belongs to it.
+        first, last, count = F.col("_first"), F.col("_last"), F.col("_rows")
+        seasons = explode_range(series, first, F.least(last, first + (cycle - 1)), "_step").withColumns(
+            {
+                self.time_col: grid.at(number),
+                "_rows": clock.floor_div(last - number, cycle) + 1,
+                "_sums": F.coalesce(F.try_element_at("_sums", phase), F.lit([0.0, 0.0])),
+            }
+        )
+        days_per_step = step.size / (SECONDS_PER_DAY if step.base_unit == "second" else 1)
+        first_day, to_middle = self._day_number(seasons), (count - 1) * (cycle / 2)
+        total, weighted_total = F.get("_sums", 0), F.get("_sums", 1)
+        moments = self._fit.known_moments(
+            means=[total / count, first_day + to_middle * days_per_step],
+            scatter={
+                (_TARGET, _TIME): (weighted_total - total * (number + to_middle)) * days_per_step,
+                (_TIME, _TIME): (count**3 - count) * ((cycle * days_per_step) ** 2 / 12),
+            },
+        )
+        ends = {"history_end": grid.at(last), "anchor_day": first_day + (last - number) * days_per_step}
+        described = seasons.withColumns({**moments, **ends, "_season": self.season(self.time_col)})
+        return self._models(described, self.keys)
+
     def coefficients(self, models: DataFrame) -> DataFrame:
         """One row per series and trained ``season``, with ``train_rows``, ``slope`` and ``level``."""
         seasons = models.select(*self.keys, "slope", F.explode("seasons").alias("season", "_fit"))

@@ -128,7 +128,8 @@ def future_frame(
 def steps_after(ends: DataFrame, grid: Grid, length: int | PeriodLike, time_col: str) -> DataFrame:
     """Repeat each row for the stamps of ``grid`` after its origin, adding ``step_no`` and the stamp."""
     if isinstance(length, int):
-        counted = ends.withColumn("_steps", F.lit(length))
+        has_grid = grid.at(F.lit(1)).isNotNull()
+        counted = ends.withColumn("_steps", F.when(has_grid, length))
     else:
         horizon = Grid.every(Period.of(length), grid.origin, grid.dtype, grid.month_ends)
         limited = ends.withColumn("_limit", horizon.at(F.lit(1)))

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seriesloom.operators.columns import find_time_column
+from seriesloom.operators.columns import bind_rows, find_time_column
 
 
 def join_on(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
@@ -46,4 +46,23 @@ def join_by_time(
     clashes = [name for name in left.columns if name in right.columns and name not in on]
     left = left.withColumnsRenamed({c: c + suffixes[0] for c in clashes if c != left_time})
     right = right.withColumnsRenamed({c: c + suffixes[1] for c in clashes})
-    return join_on(left, right, on).drop("_time")
+    # Spark sizes a padded series by its unpadded input, and might broadcast it on that estimate.
+    return join_on(left, right.hint("merge"), on).drop("_time")
+
+
+def align_by_time(*series: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Put series side by side, with a row for every key and stamp that any of them has.
+
+    The first series names the time column, and no two may share a value column. This is a full
+    outer join done by stacking: one shuffle for any number of series, which leaves the result
+    partitioned by ``keys`` and ready to be padded or modelled.
+    """
+    time_cols = [find_time_column(one)[0] for one in series]
+    index = [*keys, time_cols[0]]
+    renamed = [one.withColumnRenamed(name, time_cols[0]) for one, name in zip(series, time_cols)]
+    values = [name for one in renamed for name in one.columns if name not in index]
+    if len(set(values)) < len(values):
+        raise ValueError(f"series to align must not share value columns, but they have {values}")
+    stacked = bind_rows(*renamed)
+    together = stacked.repartition(*keys) if keys else stacked
+    return together.groupBy(*index).agg(*(F.any_value(name, True).alias(name) for name in values))

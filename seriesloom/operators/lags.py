@@ -9,22 +9,19 @@ one less than the length of a shorter series. A constant series gives null.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType
 
 from seriesloom.functions.aggregates import nan_to_null, row_count
-from seriesloom.functions.clock import Grid, epoch_number, floor_div, stamp_at_or_after
+from seriesloom.functions.clock import Grid, epoch_number, floor_div
 from seriesloom.functions.periods import Period, PeriodLike
 from seriesloom.kernels import correlation
-from seriesloom.kernels.arrow import repeated_keys, to_arrays, with_arrays
-from seriesloom.operators.columns import Columns, find_time_column, pivot_longer, resolve_columns
+from seriesloom.operators.columns import Columns, bind_rows, find_time_column, pivot_longer, resolve_columns
 from seriesloom.operators.grids import explode_range
-from seriesloom.operators.per_series import reduce_each_series, schema_with
+from seriesloom.operators.per_series import apply_per_series
 
 DEFAULT_MAX_LAG = 1000
 
@@ -121,7 +118,7 @@ def _in_time_order(series, keys, time_col, columns, kernel, outputs) -> DataFram
     time_col, dtype = find_time_column(series, time_col)
     dated = series.where(F.col(time_col).isNotNull())
     inputs = [epoch_number(time_col, dtype), *map(F.col, columns)]
-    return reduce_each_series(dated, keys, inputs, kernel, outputs)
+    return apply_per_series(dated, keys, inputs, kernel, outputs, keep_rows=False)
 
 
 def autocorrelation_on_grid(
@@ -132,20 +129,20 @@ def autocorrelation_on_grid(
     keys: Sequence[str] = (),
     time_col: str | None = None,
     max_lag: int = DEFAULT_MAX_LAG,
+    with_pacf: bool = False,
     block_steps: int = 4096,
 ) -> DataFrame:
-    """``acf`` and ``pacf`` per ``lag`` of a long series in which absent steps count as 0.
+    """``acf``, and ``pacf`` if asked for, per ``lag`` of a long series in which absent steps count as 0.
 
     Lags count steps of ``by``. The series is never padded or gathered: it is cut into blocks of
     ``block_steps``, each with the ``max_lag`` steps that follow it, and Spark adds up the blocks'
     lag products. One very long series therefore spreads over the cluster like many short ones.
     """
     time_col, dtype = find_time_column(series, time_col)
-    keys = list(keys)
-    grid = Grid.every(Period.step(by), stamp_at_or_after(datetime(1970, 1, 1), dtype), dtype)
+    grid = Grid.since_epoch(Period.step(by), dtype)
     points = series.where(F.col(time_col).isNotNull()).select(
         *keys,
-        grid.index_at_or_before(F.col(time_col)).alias("_step"),
+        grid.index_of(F.col(time_col)).alias("_step"),
         F.coalesce(nan_to_null(value).cast("double"), F.lit(0.0)).alias("_value"),
     )
 
@@ -163,30 +160,31 @@ def autocorrelation_on_grid(
     seen_from = F.sequence(block_of(F.col("_step") - max_lag), block_of(F.col("_step")))
     members = points.withColumn("_block", F.explode(seen_from))
 
-    def block_products(block: pa.Table, observed: pa.Table) -> pa.Table:
-        products = np.empty(0)
-        for extent in block.select(["_block", "_first", "_last", "_mean"]).to_pylist():
-            number, first, last, mean = extent.values()
-            start, stop = max(number * block_steps, first), (number + 1) * block_steps
-            deviations = np.full(min(stop + max_lag, last + 1) - start, -mean)
-            steps, values = to_arrays(observed, ["_step", "_value"])
-            np.add.at(deviations, steps - start, values)
-            last_lag = min(max_lag, last - first)
-            products = correlation.lagged_products(deviations, deviations[: stop - start], last_lag)
-        lags = np.arange(len(products), dtype=np.int32)
-        return with_arrays(repeated_keys(block, keys, len(lags)), ["lag", "_sum"], [lags, products])
+    def block_products(means, blocks, firsts, lasts, steps, values):
+        # Only the block's own row has a mean, so it sorts last. Blocks before a series have none.
+        if np.isnan(means[-1]):
+            return np.empty(0, dtype=np.int32), np.empty(0)
+        block, first, last = int(blocks[-1]), int(firsts[-1]), int(lasts[-1])
+        start, stop = max(block * block_steps, first), (block + 1) * block_steps
+        deviations = np.full(min(stop + max_lag, last + 1) - start, -means[-1])
+        np.add.at(deviations, steps[:-1].astype(int) - start, values[:-1])
+        last_lag = min(max_lag, last - first)
+        products = correlation.lagged_products(deviations, deviations[: stop - start], last_lag)
+        return np.arange(last_lag + 1, dtype=np.int32), products
 
     def normalise(lags, products):
         acf = products / products[0] if products[0] > 0 else np.full(len(lags), np.nan)
-        return lags.astype(np.int32), acf, correlation.partial_autocorrelation(acf)
-
-    schema = schema_with(series, keys, {"lag": IntegerType(), "_sum": DoubleType()})
-    sums = (
-        blocks.groupBy(*keys, "_block")
-        .cogroup(members.groupBy(*keys, "_block"))
-        .applyInArrow(block_products, schema)
-        .groupBy(*keys, "lag")
-        .agg(F.sum("_sum").alias("_sum"))
+        return (acf, correlation.partial_autocorrelation(acf)) if with_pacf else (acf,)
+
+    products = apply_per_series(
+        bind_rows(blocks, members),
+        [*keys, "_block"],
+        [F.col(name) for name in ("_mean", "_block", "_first", "_last", "_step", "_value")],
+        block_products,
+        {"lag": IntegerType(), "_sum": DoubleType()},
+        keep_rows=False,
     )
-    outputs = {"lag": IntegerType(), "acf": DoubleType(), "pacf": DoubleType()}
-    return reduce_each_series(sums, keys, [F.col("lag"), F.col("_sum")], normalise, outputs)
+    sums = products.groupBy(*keys, "lag").agg(F.sum("_sum").alias("_sum"))
+    outputs = dict.fromkeys(["acf", "pacf"] if with_pacf else ["acf"], DoubleType())
+    inputs = [F.col("lag"), F.col("_sum")]
+    return apply_per_series(sums, keys, inputs, normalise, outputs, keep_rows=True).drop("_sum")

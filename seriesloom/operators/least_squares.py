@@ -8,7 +8,7 @@ with deviations keeps large values like day numbers from cancelling.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import combinations_with_replacement
 
@@ -72,6 +72,14 @@ class LeastSquares:
             moments[f"_scatter_{i}_{j}"] = F.when(varies[i] & varies[j], products).otherwise(0.0)
         return moments
 
+    def known_moments(
+        self, means: Sequence[Column], scatter: Mapping[tuple[int, int], Column]
+    ) -> dict[str, Column]:
+        """The columns of :meth:`moments` for values found another way; scatter not given is null."""
+        unknown = F.lit(None).cast("double")
+        moments = {f"_mean_{i}": mean for i, mean in enumerate(means)}
+        return moments | {f"_scatter_{i}_{j}": scatter.get((i, j), unknown) for i, j in self._pairs()}
+
     def pooled_scatter(self) -> dict[str, Column]:
         """Aggregates that add up the scatter of several groups."""
         return {f"_scatter_{i}_{j}": F.sum(self.scatter(i, j)) for i, j in self._pairs()}

@@ -12,7 +12,7 @@ from pyspark.sql.types import DoubleType, IntegerType
 from seriesloom.functions.clock import epoch_number, weekday_number
 from seriesloom.kernels.refits import peel_spikes, reweighted_trend
 from seriesloom.operators.columns import drop_missing, find_time_column
-from seriesloom.operators.per_series import extend_each_series
+from seriesloom.operators.per_series import apply_per_series
 
 
 def find_spikes(
@@ -30,12 +30,13 @@ def find_spikes(
     ``baseline`` is the mean of the rows that remain. The deviation counts as at least
     ``min_deviation``, so that a blip in an almost flat series is no spike.
     """
-    flagged = extend_each_series(
+    flagged = apply_per_series(
         drop_missing(series, value),
         keys,
         [F.col(value)],
         partial(peel_spikes, sigmas=sigmas, min_deviation=min_deviation),
         {"pass_no": IntegerType(), "baseline": DoubleType()},
+        keep_rows=True,
     )
     return flagged.where(F.col("pass_no") > 0)
 
@@ -81,11 +82,12 @@ def robust_weekday_trend(
     no weekday occurs twice, since they have no slope.
     """
     time_col, dtype = find_time_column(series, time_col)
-    fitted = extend_each_series(
+    fitted = apply_per_series(
         drop_missing(series, [time_col, value]),
         keys,
         [epoch_number(time_col, dtype), weekday_number(time_col), F.col(value)],
         partial(reweighted_trend, threshold=threshold, refits=refits),
         {"fitted": DoubleType(), "weight": DoubleType()},
+        keep_rows=True,
     )
     return fitted.where(F.col("fitted").isNotNull())

@@ -1,65 +1,39 @@
-"""Run a NumPy routine once per aggregated series, with Arrow carrying the columns."""
+"""Run a NumPy routine once per aggregated series, after Spark has partitioned and sorted them."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
+from functools import partial
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.types import DataType, StructField, StructType
 
-from seriesloom.kernels.arrow import repeated_keys, to_arrays, with_arrays
+from seriesloom.kernels.arrow import Kernel, apply_to_series
 
-Kernel = Callable[..., Sequence[np.ndarray]]
 
-
-def extend_each_series(
+def apply_per_series(
     series: DataFrame,
     keys: Sequence[str],
     inputs: Sequence[Column],
     kernel: Kernel,
     outputs: Mapping[str, DataType],
+    *,
+    keep_rows: bool,
 ) -> DataFrame:
-    """Add the columns that ``kernel`` returns, one value per row of the series.
+    """Call ``kernel`` on each series, and return its equally long arrays as the ``outputs`` columns.
 
-    The kernel gets ``inputs`` as float arrays sorted by the first of them, with NaN for null.
+    The kernel gets ``inputs`` as float arrays sorted by the first of them, with NaN for null. With
+    ``keep_rows`` it returns one value per row, which is added to that row. Otherwise it returns any
+    number of new rows, which get the series' keys.
     """
-    arguments = _arguments(inputs)
-    names, kept, added = list(arguments), series.columns, list(outputs)
-
-    def extend(table: pa.Table) -> pa.Table:
-        table = table.sort_by(names[0])
-        return with_arrays(table.select(kept), added, kernel(*to_arrays(table, names)))
-
-    grouped = series.withColumns(arguments).groupBy(*keys)
-    return grouped.applyInArrow(extend, schema_with(series, kept, outputs))
-
-
-def reduce_each_series(
-    series: DataFrame,
-    keys: Sequence[str],
-    inputs: Sequence[Column],
-    kernel: Kernel,
-    outputs: Mapping[str, DataType],
-) -> DataFrame:
-    """Replace each series by its keys and the equally long columns that ``kernel`` returns."""
-    arguments = _arguments(inputs)
-    names, kept, added = list(arguments), list(keys), list(outputs)
-
-    def reduce(table: pa.Table) -> pa.Table:
-        results = kernel(*to_arrays(table.sort_by(names[0]), names))
-        return with_arrays(repeated_keys(table, kept, len(results[0])), added, results)
-
-    grouped = series.withColumns(arguments).select(*keys, *names).groupBy(*keys)
-    return grouped.applyInArrow(reduce, schema_with(series, kept, outputs))
-
-
-def schema_with(rows: DataFrame, kept: Sequence[str], added: Mapping[str, DataType]) -> StructType:
-    """The schema of some columns of ``rows`` followed by new ones."""
-    types = {**{name: rows.schema[name].dataType for name in kept}, **added}
-    return StructType([StructField(name, dtype) for name, dtype in types.items()])
-
-
-def _arguments(inputs: Sequence[Column]) -> dict[str, Column]:
-    return {f"_input_{place}": column.cast("double") for place, column in enumerate(inputs)}
+    names = [f"_input_{place}" for place in range(len(inputs))]
+    kept = series.columns if keep_rows else list(keys)
+    rows = series.select(*kept, *(column.cast("double").alias(name) for name, column in zip(names, inputs)))
+    together = rows.repartition(*keys) if keys else rows.repartition(1)
+
+    types = {**{name: series.schema[name].dataType for name in kept}, **outputs}
+    schema = StructType([StructField(name, dtype) for name, dtype in types.items()])
+    apply = partial(
+        apply_to_series, keys=list(keys), inputs=names, kernel=kernel, outputs=list(outputs), keep_rows=keep_rows
+    )
+    return together.sortWithinPartitions(*keys, names[0]).mapInArrow(apply, schema)

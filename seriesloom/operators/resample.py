@@ -52,9 +52,7 @@ def summarise_by_buckets(
     Each input row is counted once per bucket expression, so where many rows share a stamp it pays
     to summarise by that stamp first.
     """
-    choices = [
-        F.struct(F.lit(name).alias(names_to), bucket.alias(buckets_to))
-        for name, bucket in buckets.items()
-    ]
-    assigned = rows.select("*", F.inline(F.array(*choices)))
-    return assigned.groupBy(*keys, names_to, buckets_to).agg(*named(aggregates))
+    numbered = {f"_bucket_{place}": bucket for place, bucket in enumerate(buckets.values())}
+    assigned = rows.withColumns(numbered).select("*", F.posexplode(F.array(*numbered)).alias(names_to, buckets_to))
+    summary = assigned.groupBy(*keys, names_to, buckets_to).agg(*named(aggregates))
+    return summary.withColumn(names_to, F.get(F.lit(list(buckets)), F.col(names_to)))

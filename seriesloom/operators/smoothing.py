@@ -21,9 +21,8 @@ from seriesloom.functions.periods import Period, PeriodLike
 from seriesloom.kernels.loess import smooth_binned, smooth_columns
 from seriesloom.kernels.refits import backfit_trend_and_season
 from seriesloom.operators.columns import drop_missing, find_time_column
-from seriesloom.operators.joins import join_on
 from seriesloom.operators.padding import pad_by_time
-from seriesloom.operators.per_series import extend_each_series, reduce_each_series
+from seriesloom.operators.per_series import apply_per_series
 
 DEFAULT_SPAN = 0.75
 
@@ -47,12 +46,13 @@ def smooth(
     _check_span(span)
     time_col, dtype = find_time_column(series, time_col)
     trends = {values: "trend"} if isinstance(values, str) else values
-    return extend_each_series(
+    return apply_per_series(
         series,
         keys,
         [epoch_number(time_col, dtype), *map(F.col, trends)],
         partial(smooth_columns, span=span),
         dict.fromkeys(trends.values(), DoubleType()),
+        keep_rows=True,
     )
 
 
@@ -80,12 +80,13 @@ def decompose_by_weekday(
         .where(F.col("_rows") >= min_rows)
         .drop("_rows")
     )
-    parts = extend_each_series(
+    parts = apply_per_series(
         long_enough,
         keys,
         [epoch_number(time_col, dtype), weekday_number(time_col), F.col(value)],
         partial(backfit_trend_and_season, span=span, passes=passes),
         {"trend": DoubleType(), "weekday_effect": DoubleType()},
+        keep_rows=True,
     )
     return parts.withColumn("remainder", F.col(value) - F.col("trend") - F.col("weekday_effect"))
 
@@ -107,39 +108,39 @@ def smooth_on_grid(
     """
     _check_span(span)
     time_col, dtype = find_time_column(series, time_col)
-    series = series.where(F.col(time_col).isNotNull())
     grid = Grid.every(Period.step(by), F.col("_first"), dtype)
+    step_no = grid.index_of(F.col(time_col))
+    # As one struct, null keys match in a plain join, which leaves the padded rows where they are.
+    key = F.struct(*keys or [F.lit(0)]).alias("_series")
+    points = series.where(F.col(time_col).isNotNull()).select(key, time_col, value)
 
-    def place_between_knots(rows: DataFrame) -> DataFrame:
-        step, stride = F.col("_step"), F.col("_stride")
-        past_knot = step % stride
-        width = F.least(stride, F.col("_last_step") - step + past_knot)
-        return rows.withColumn("_step", grid.index_at_or_before(F.col(time_col))).withColumns(
-            {
-                "_knot": (step / stride).cast("int"),
-                "_toward_next": past_knot / F.greatest(width, F.lit(1)),
-            }
-        )
-
-    whole = Window.partitionBy(*keys)
-    intervals = round(KNOTS_PER_SPAN / span)
+    stride = F.greatest(F.ceil(F.col("_last_step") / round(KNOTS_PER_SPAN / span)), F.lit(1))
+    whole = Window.partitionBy("_series")
     measured = (
-        series.withColumns({"_first": F.min(time_col).over(whole), "_end": F.max(time_col).over(whole)})
-        .withColumn("_last_step", grid.index_at_or_before(F.col("_end")))
-        .withColumn("_stride", F.greatest(F.ceil(F.col("_last_step") / intervals), F.lit(1)))
+        points.withColumns({"_first": F.min(time_col).over(whole), "_end": F.max(time_col).over(whole)})
+        .withColumn("_last_step", grid.index_of(F.col("_end")))
+        .withColumn("_stride", stride)
     )
-    amount = F.coalesce(nan_to_null(value), F.lit(0))
-    curves = _trend_at_knots(place_between_knots(measured), amount, keys, span)
+    curves = _trend_at_knots(_place_between_knots(measured, step_no), value, span)
 
-    padded = pad_by_time(series, by, keys=keys, time_col=time_col, fill={value: 0})
+    padded = pad_by_time(points, by, keys=["_series"], time_col=time_col, fill=0)
+    placed = _place_between_knots(padded.join(curves.hint("shuffle_hash"), "_series", "left"), step_no)
     left, right = (F.get("_curve", F.col("_knot") + side) for side in (0, 1))
     toward_next = F.col("_toward_next")
     trend = F.when(toward_next == 0, left).otherwise(left + (right - left) * toward_next)
-    placed = place_between_knots(join_on(padded, curves, keys))
-    return placed.select(*series.columns, trend.alias("trend"))
+    return placed.select(*(f"_series.{name}" for name in keys), time_col, value, trend.alias("trend"))
+
 
+def _place_between_knots(rows: DataFrame, step_no: Column) -> DataFrame:
+    """Add the ``_knot`` at or before each row, and how far the row lies ``_toward_next``."""
+    step, stride = F.col("_step"), F.col("_stride")
+    past_knot = step % stride
+    width = F.greatest(F.least(stride, F.col("_last_step") - step + past_knot), F.lit(1))
+    place = {"_knot": (step / stride).cast("int"), "_toward_next": past_knot / width}
+    return rows.withColumn("_step", step_no).withColumns(place)
 
-def _trend_at_knots(placed: DataFrame, amount: Column, keys: Sequence[str], span: float) -> DataFrame:
+
+def _trend_at_knots(placed: DataFrame, value: str, span: float) -> DataFrame:
     """One row per series with its knot layout and the trend at each knot, as ``_curve``."""
 
     def fit(knot, own_share, next_share, last_step, stride):
@@ -148,14 +149,15 @@ def _trend_at_knots(placed: DataFrame, amount: Column, keys: Sequence[str], span
         totals = np.bincount(targets, np.concatenate([own_share, next_share]), len(knots))
         return knots, smooth_binned(knots, totals[: len(knots)], span)
 
-    layout = [*keys, "_first", "_last_step", "_stride"]
+    layout = ["_series", "_first", "_last_step", "_stride"]
+    amount = F.coalesce(nan_to_null(value), F.lit(0))
     shares = placed.groupBy(*layout, "_knot").agg(
         F.sum(amount * (1 - F.col("_toward_next"))).alias("_own"),
         F.sum(amount * F.col("_toward_next")).alias("_next"),
     )
     inputs = [F.col(name) for name in ("_knot", "_own", "_next", "_last_step", "_stride")]
     outputs = {"_position": DoubleType(), "_trend": DoubleType()}
-    fitted = reduce_each_series(shares, layout, inputs, fit, outputs)
+    fitted = apply_per_series(shares, layout, inputs, fit, outputs, keep_rows=False)
     in_order = F.sort_array(F.collect_list(F.struct("_position", "_trend")))
     return fitted.groupBy(*layout).agg(in_order["_trend"].alias("_curve"))
 

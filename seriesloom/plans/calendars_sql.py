@@ -24,27 +24,33 @@ FROM (SELECT *, generate_subscripts(amounts, 1)::INT AS position, unnest(amounts
       FROM undated_series)
 """
 
-_RHYTHMS = """
-WITH series AS (
-    SELECT site_id, metric, count(*) AS row_count, count(DISTINCT observed_on) AS date_count,
-           min(observed_on) AS first_date, max(observed_on) AS last_date,
-           bool_and(observed_on = last_day(observed_on)) AS month_ends,
-           month_ends OR count(DISTINCT day(observed_on)) = 1 AS monthly
-    FROM kpi_readings GROUP BY site_id, metric),
-neighbours AS (
-    SELECT *, lag(observed_on) OVER (PARTITION BY site_id, metric ORDER BY observed_on) AS previous
-    FROM (SELECT DISTINCT site_id, metric, observed_on FROM kpi_readings
-          WHERE observed_on IS NOT NULL)),
-gaps AS (
-    SELECT site_id, metric, if(monthly, 'month', 'day') AS step_unit,
-           date_diff(if(monthly, 'month', 'day'), previous, observed_on)::INT AS gap, count(*) AS times
-    FROM neighbours JOIN series USING (site_id, metric) WHERE previous IS NOT NULL GROUP BY 1, 2, 3, 4),
-steps AS (
-    SELECT site_id, metric, step_unit, first(gap ORDER BY times DESC, gap) AS step_size,
-           (sum(times) - max(times))::BIGINT AS odd_gaps
-    FROM gaps GROUP BY ALL)
-SELECT * FROM series LEFT JOIN steps USING (site_id, metric)
-"""
+
+def rhythms(readings: str) -> str:
+    """The range and inferred step of each series in a table of readings."""
+    return f"""
+    WITH series AS (
+        SELECT site_id, metric, count(*) AS row_count, count(DISTINCT observed_on) AS date_count,
+               min(observed_on) AS first_date, max(observed_on) AS last_date,
+               bool_and(observed_on = last_day(observed_on)) AS month_ends,
+               month_ends OR count(DISTINCT day(observed_on)) = 1 AS monthly
+        FROM {readings} GROUP BY site_id, metric),
+    neighbours AS (
+        SELECT *, lag(observed_on) OVER (PARTITION BY site_id, metric ORDER BY observed_on) AS previous
+        FROM (SELECT DISTINCT site_id, metric, observed_on FROM {readings}
+              WHERE observed_on IS NOT NULL)),
+    gaps AS (
+        SELECT site_id, metric, if(monthly, 'month', 'day') AS step_unit,
+               date_diff(if(monthly, 'month', 'day'), previous, observed_on)::INT AS gap, count(*) AS times
+        FROM neighbours JOIN series USING (site_id, metric) WHERE previous IS NOT NULL GROUP BY 1, 2, 3, 4),
+    steps AS (
+        SELECT site_id, metric, step_unit, first(gap ORDER BY times DESC, gap) AS step_size,
+               (sum(times) - max(times))::BIGINT AS odd_gaps
+        FROM gaps GROUP BY ALL)
+    SELECT * FROM series LEFT JOIN steps USING (site_id, metric)
+    """
+
+
+_RHYTHMS = rhythms("kpi_readings")
 
 INDEX_REGULARITY = f"""
 SELECT site_id, metric, row_count, date_count, first_date, last_date, step_unit, step_size,
@@ -58,18 +64,20 @@ def _months_later(months: str) -> str:
     return f"if(month_ends, last_day({later}), {later})"
 
 
-def _future_dates(steps: int, condition: str = "true") -> str:
+def future_dates(series: str, steps: int, within_months: int | None = None) -> str:
+    """The next ``steps`` dates of each row of :func:`rhythms`, or those ``within_months`` of its last."""
+    limit = "future_date" if within_months is None else _months_later(str(within_months))
     return f"""
     SELECT site_id, metric, step_no,
            if(monthly, {_months_later("step_no * step_size")}, last_date + step_no * step_size)
              AS future_date
-    FROM (SELECT *, unnest(range(1, {steps} + 1))::INT AS step_no FROM ({_RHYTHMS}))
-    WHERE step_size IS NOT NULL AND {condition}
+    FROM (SELECT *, unnest(range(1, {steps} + 1))::INT AS step_no FROM ({series}))
+    WHERE step_size IS NOT NULL AND future_date <= {limit}
     """
 
 
-EXTEND_INDEX_BY_COUNT = _future_dates(4)
-EXTEND_INDEX_BY_PERIOD = _future_dates(31, f"future_date <= {_months_later('1')}")
+EXTEND_INDEX_BY_COUNT = future_dates(_RHYTHMS, 4)
+EXTEND_INDEX_BY_PERIOD = future_dates(_RHYTHMS, 31, within_months=1)
 
 # The list holds the dates of Western Easter from 2011 to 2021.
 NYSE_HOLIDAYS = f"""

@@ -13,6 +13,7 @@ from seriesloom.plans import (
     forecasts,
     optins,
     promotions,
+    recipes,
     revenue,
     stored,
     traffic,
@@ -20,7 +21,7 @@ from seriesloom.plans import (
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = (optins, traffic, revenue, combined, forecasts, calendars, promotions, stored)
+_MODULES = (optins, traffic, revenue, combined, forecasts, calendars, promotions, stored, recipes)
 
 
 def named_queries() -> dict[str, Query]:

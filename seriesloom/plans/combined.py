@@ -18,6 +18,7 @@ from seriesloom.plans.prepare import (
     MEASURE_RANGE,
     MEASURES,
     SITE,
+    active_days,
     count_optins,
     diagnose_lags,
     join_traffic,
@@ -30,12 +31,14 @@ from seriesloom.sources.exports import read_table
 EXPORTS = ("optins", "traffic_hourly", "revenue_weekly")
 
 
+def _daily_optins_and_traffic(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    optins, traffic = read_table(spark, data_dir, "optins"), read_table(spark, data_dir, "traffic_hourly")
+    return count_optins(optins), traffic_by_day(traffic)
+
+
 def optins_traffic_joined(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's daily opt-ins, padded from June 2018, with that day's traffic or null."""
-    return join_traffic(
-        count_optins(read_table(spark, data_dir, "optins")),
-        traffic_by_day(read_table(spark, data_dir, "traffic_hourly")),
-    )
+    return join_traffic(*_daily_optins_and_traffic(spark, data_dir))
 
 
 def joined_missing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,12 +56,12 @@ def export_missing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def joined_log_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The complete days of :func:`optins_traffic_joined`, each value as ``ln(1 + ln(1 + x))``."""
-    return log_features(optins_traffic_joined(spark, data_dir))
+    return log_features(active_days(*_daily_optins_and_traffic(spark, data_dir)))
 
 
 def standardized_log_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The complete joined days as ``ln(1 + x)``, then centred and scaled within each site."""
-    features = log_features(optins_traffic_joined(spark, data_dir), times=1)
+    features = log_features(active_days(*_daily_optins_and_traffic(spark, data_dir)), times=1)
     return standardize(features, FEATURE_RANGE, keys=SITE)
 
 

@@ -8,12 +8,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seriesloom.functions.clock import WEEKDAYS, hour_of_week
+from seriesloom.functions.clock import HOURS_PER_WEEK, WEEKDAYS, hour_of_week
 from seriesloom.operators.forecast import SeasonalTrend
 from seriesloom.operators.holidays import flag_holidays
 from seriesloom.operators.index import future_frame
 from seriesloom.operators.outliers import robust_weekday_trend
-from seriesloom.operators.padding import pad_by_time
 from seriesloom.operators.smoothing import decompose_by_weekday
 from seriesloom.plans.prepare import (
     CALENDAR_YEARS,
@@ -23,8 +22,8 @@ from seriesloom.plans.prepare import (
     dates_as_midnights,
     history_and_forecast,
     page_views_by_day,
-    page_views_by_hour,
     readable_days,
+    readable_hours,
 )
 from seriesloom.sources.exports import read_table
 
@@ -95,8 +94,8 @@ def hourly_traffic_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     Hours without rows train as 0. A site needs more than a week of history to have a slope.
     """
     model = SeasonalTrend("page_views", "hour_start", SITE, season=hour_of_week)
-    hourly = page_views_by_hour(read_table(spark, data_dir, "traffic_hourly"))
-    models = model.fit(pad_by_time(hourly, "hour", keys=SITE, fill=0))
+    hours = readable_hours(read_table(spark, data_dir, "traffic_hourly"))
+    models = model.fit_on_grid(hours, "hour", cycle=HOURS_PER_WEEK)
     return model.forecast(models, FORECAST_HORIZON, by="hour")
 
 

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seriesloom.functions.aggregates import row_count, total
-from seriesloom.functions.periods import DateLike
+from seriesloom.functions.periods import DateLike, Span
 from seriesloom.operators.columns import (
     Columns,
     across,
@@ -21,7 +21,7 @@ from seriesloom.operators.columns import (
     resolve_columns,
 )
 from seriesloom.operators.forecast import SeasonalTrend
-from seriesloom.operators.joins import join_by_time
+from seriesloom.operators.joins import align_by_time
 from seriesloom.operators.lags import lag_correlations
 from seriesloom.operators.padding import pad_by_time, spread_over_period
 from seriesloom.operators.resample import summarise_by_time
@@ -82,8 +82,8 @@ def page_views_by_day(traffic: DataFrame) -> DataFrame:
 
 def page_views_by_hour(traffic: DataFrame, keys: Sequence[str] = SITE) -> DataFrame:
     """Page views per key and hour that has rows, skipping nulls."""
-    sums = {"page_views": total("page_views", skip_missing=True)}
-    return summarise_by_time(readable_hours(traffic), "hour", sums, keys=keys, time_col="hour_start")
+    page_views = total("page_views", skip_missing=True).alias("page_views")
+    return readable_hours(traffic).groupBy(*keys, "hour_start").agg(page_views)
 
 
 def dates_as_midnights(traffic_days: DataFrame) -> DataFrame:
@@ -105,11 +105,29 @@ def revenue_by_day(revenue: DataFrame, start: DateLike = REPORTING_START) -> Dat
     return spread_over_period(every_day, "revenue", "week", parts=7, keys=SITE)
 
 
+def active_days(
+    daily_counts: DataFrame, daily_traffic: DataFrame, start: DateLike = REPORTING_START
+) -> DataFrame:
+    """The rows of :func:`join_traffic` that have opt-ins or traffic.
+
+    Analyses of complete days start here, since they would drop every other padded day anyway.
+    """
+    days = align_by_time(drop_missing(daily_counts, "optin_time"), daily_traffic, keys=SITE)
+    day, has_optins = F.col("optin_time"), F.isnotnull("optins")
+    last_optin = F.max(F.when(has_optins, day)).over(Window.partitionBy(*SITE))
+    return (
+        days.withColumn("last_optin", last_optin)
+        .where(has_optins | day.between(Span.of(start).first.date(), F.col("last_optin")))
+        .drop("last_optin")
+        .fillna(0, "optins")
+    )
+
+
 def join_traffic(
     daily_counts: DataFrame, daily_traffic: DataFrame, start: DateLike = REPORTING_START
 ) -> DataFrame:
     """Each site's opt-in days since ``start``, with that day's traffic where there is any."""
-    return join_by_time(pad_optins(daily_counts, start), daily_traffic, keys=SITE)
+    return pad_by_time(active_days(daily_counts, daily_traffic, start), keys=SITE, fill={"optins": 0}, start=start)
 
 
 def log_features(joined: DataFrame, columns: Columns = FEATURE_RANGE, times: int = 2) -> DataFrame:
@@ -117,9 +135,8 @@ def log_features(joined: DataFrame, columns: Columns = FEATURE_RANGE, times: int
 
     Once tames the scale of counts; twice also keeps single spikes from dominating correlations.
     """
-    features = drop_missing(joined, columns)
-    for name in resolve_columns(joined, columns):
-        features = features.where(F.col(name) >= 0)
+    lowest = F.least(F.lit(0), *resolve_columns(joined, columns))
+    features = drop_missing(joined, columns).where(lowest == 0)
     for _ in range(times):
         features = mutate_across(features, columns, F.log1p)
     return features

@@ -12,10 +12,9 @@ SELECT * EXCLUDE (digits),
 FROM (SELECT *, regexp_replace(date_hour, '[^0-9]', '', 'g') AS digits FROM {table})
 """
 TRAFFIC_WITH_HOUR = _WITH_HOUR.format(table="traffic_hourly")
+REVISIONS_WITH_HOUR = _WITH_HOUR.format(table="traffic_revisions")
 READABLE_TRAFFIC = f"SELECT * FROM ({TRAFFIC_WITH_HOUR}) WHERE hour_start IS NOT NULL"
-READABLE_REVISIONS = (
-    f"SELECT * FROM ({_WITH_HOUR.format(table='traffic_revisions')}) WHERE hour_start IS NOT NULL"
-)
+READABLE_REVISIONS = f"SELECT * FROM ({REVISIONS_WITH_HOUR}) WHERE hour_start IS NOT NULL"
 
 REVENUE = """
 SELECT site_id, purchased_at, CASE WHEN NOT isnan(revenue) THEN revenue END AS revenue

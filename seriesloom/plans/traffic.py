@@ -15,7 +15,7 @@ from seriesloom.operators.columns import across, drop_missing, parse_hours
 from seriesloom.operators.lags import autocorrelation_on_grid
 from seriesloom.operators.padding import pad_by_time, time_gaps
 from seriesloom.operators.period_stats import approx_median_by_time, describe_by_time
-from seriesloom.operators.resample import summarise_by_buckets, summarise_by_time
+from seriesloom.operators.resample import named, summarise_by_buckets
 from seriesloom.operators.smoothing import smooth_on_grid
 from seriesloom.plans.prepare import (
     MEASURE_RANGE,
@@ -28,8 +28,6 @@ from seriesloom.plans.prepare import (
 )
 from seriesloom.sources.exports import read_table
 
-HOURS_PER_WEEK = 168
-
 
 def daily_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """All three measures per site and day; one null value makes its sum null.
@@ -57,8 +55,7 @@ def hour_calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def hourly_traffic_padded(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every hour of each site's range; hours without rows are ``inserted`` with null measures."""
     hours = readable_hours(read_table(spark, data_dir, "traffic_hourly"))
-    sums = across(hours, MEASURE_RANGE, total)
-    hourly = summarise_by_time(hours, "hour", sums, keys=SITE, time_col="hour_start")
+    hourly = hours.groupBy(*SITE, "hour_start").agg(*named(across(hours, MEASURE_RANGE, total)))
     return pad_by_time(hourly, "hour", keys=SITE, flag_col="inserted")
 
 
@@ -84,14 +81,13 @@ def traffic_six_hour_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
 def hourly_autocorrelation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's autocorrelation of hourly page views over a week of lags, to reveal its cycles."""
     hourly = page_views_by_hour(read_table(spark, data_dir, "traffic_hourly"))
-    lags = autocorrelation_on_grid(hourly, "page_views", "hour", keys=SITE, max_lag=HOURS_PER_WEEK)
-    return lags.drop("pacf")
+    return autocorrelation_on_grid(hourly, "page_views", "hour", keys=SITE, max_lag=clock.HOURS_PER_WEEK)
 
 
 def network_hourly_lags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Autocorrelation and partial autocorrelation of the hourly page views of all sites together."""
     hourly = page_views_by_hour(read_table(spark, data_dir, "traffic_hourly"), keys=())
-    return autocorrelation_on_grid(hourly, "page_views", "hour")
+    return autocorrelation_on_grid(hourly, "page_views", "hour", with_pacf=True)
 
 
 def approx_hourly_trend(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,12 +6,14 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# No stream drops late rows, so state is never evicted; RocksDB keeps it off the executors' heap.
 SETTINGS = {
     "spark.ui.enabled": "false",
+    # Recording the Python call site of every column expression doubles the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # No stream drops late rows, so state is never evicted; RocksDB keeps it off the executors' heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),

@@ -63,6 +63,12 @@ def write_once(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -
         raise OSError(f"could not move {unfinished} to {folder}; is another run writing there?")
 
 
+def store(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """:func:`write_once`, and then the rows as they are stored."""
+    write_once(rows, folder, partition_by)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def new_workspace(spark: SparkSession, purpose: str) -> str:
     """A fresh path in the shared folder that ``spark.checkpoint.dir`` names.
 
@@ -81,6 +87,4 @@ def new_workspace(spark: SparkSession, purpose: str) -> str:
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute the rows once into the shared folder, for a result that several actions read."""
-    folder = new_workspace(rows.sparkSession, purpose)
-    write_once(rows, folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return store(rows, new_workspace(rows.sparkSession, purpose))

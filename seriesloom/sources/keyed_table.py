@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -43,22 +42,17 @@ class KeyedTable:
     sorted_by: Sequence[str] = ()
     compact_every: int = 16
 
-    def is_new(self) -> bool:
-        """Whether no batch was applied yet."""
-        return not self._commits()
+    def labels(self) -> list[str]:
+        """The labels of the batches applied so far, oldest first."""
+        return list(dict.fromkeys(commit.label for commit in self._commits()))
 
-    def has(self, label: str) -> bool:
-        """Whether the batch with this label was applied."""
-        return any(commit.label == label for commit in self._commits())
-
-    def read(self, *, before: str | None = None) -> DataFrame:
-        """The current rows, or those just ``before`` a batch was applied.
+    def read(self) -> DataFrame:
+        """The current rows.
 
         The snapshot is only filtered against the changed keys. It is not regrouped, and a key has
         at most ``compact_every`` changes to choose from.
         """
-        commits = list(takewhile(lambda commit: commit.label != before, self._commits()))
-        snapshot, changes = self._since_snapshot(commits)
+        snapshot, changes = self._since_snapshot(self._commits())
         if not changes:
             return self._scan(snapshot).select(*self.schema.names)
         newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_commit"))
@@ -70,7 +64,7 @@ class KeyedTable:
 
     def written_by(self, label: str) -> DataFrame:
         """The rows that one batch added or replaced."""
-        rows = self._scan([commit for commit in self._commits() if commit.label == label])
+        rows = self._scan([commit for commit in self._commits() if commit.label == label][:1])
         return rows.where(~F.col(REMOVED).eqNullSafe(True)).select(*self.schema.names)
 
     def upsert(self, rows: DataFrame, label: str) -> None:
@@ -87,7 +81,7 @@ class KeyedTable:
         numbered = rows.select(*self.schema.names, F.lit(number).alias("_commit"), REMOVED)
         self._write(numbered, number, "changes", label)
         if len(self._since_snapshot(commits)[1]) + 1 >= self.compact_every:
-            self._write(self.read(), number + 1, "snapshot", f"after-{label}")
+            self._write(self.read(), number + 1, "snapshot", label)
 
     def merge(
         self,
@@ -104,12 +98,15 @@ class KeyedTable:
         the others.
         """
         commits = self._commits()
+        if any(commit.label == label for commit in commits):
+            return
         winners = latest_per_key(rows.select(*self.schema.names), self.keys, precedence)
         if commits:
             # A merged key only ever improves, so losing to any of its versions is losing to the
             # current one, and the versions need not be resolved.
             snapshot, changes = self._since_snapshot(commits)
             stored = self._scan(snapshot + changes).where(F.lit(True) if rivals is None else rivals)
+            stored = stored.join(rows, list(self.keys), "left_semi")
             beaten = [F.col(f"stored.{key}") == F.col(f"new.{key}") for key in self.keys]
             if precedence:
                 old, new = (F.struct(*(f"{t}.{c}" for c in precedence)) for t in ("stored", "new"))
