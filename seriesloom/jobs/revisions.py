@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -51,15 +52,20 @@ class TrafficLedger:
         )
 
     def apply(self, hours: DataFrame, label: str) -> None:
-        """Let a batch of hours compete with the stored ones, then update the days it changed."""
-        earlier_batches = self.days.labels()
-        if label in earlier_batches:
-            return
+        """Let a batch of hours compete with the stored ones, then update the days it changed.
+
+        Days that a stopped run left behind its hours are brought up to date as well.
+        """
         hours = _with_day(hours)
-        rivals = within_range_of(hours, "traffic_date")
-        self.hours.merge(hours, label, precedence=self.precedence, rivals=rivals)
+        self.hours.merge(hours, label, precedence=self.precedence, rivals=within_range_of(hours, "traffic_date"))
+        totalled = set(self.days.labels())
+        for merged in self.hours.labels():
+            if merged not in totalled:
+                self._total_days(merged)
+
+    def _total_days(self, label: str) -> None:
         counted = changed = self.hours.written_by(label)
-        if earlier_batches:
+        if self.days.labels():
             nearby = self.hours.read().where(within_range_of(changed, "traffic_date"))
             counted = nearby.join(changed, list(_SITE_DAY), "left_semi")
         self.days.upsert(counted.groupBy(*_SITE_DAY).agg(*named(self.totals)), label)
@@ -85,11 +91,5 @@ def revise_traffic(spark: SparkSession, data_dir: str, output_dir: str) -> DataF
     ledger = TrafficLedger.open(output_dir, revisions, precedence, totals)
     exported_hours = export.groupBy(*SITE, "hour_start").agg(*named(sums))
     ledger.apply(exported_hours.withColumns(dict.fromkeys(precedence, F.lit(None))), "export")
-    ledger.apply(revisions, f"revisions{_fingerprint(raw_revisions)}")
+    ledger.apply(revisions, f"revisions-{uuid.uuid4().hex}")
     return ledger.days.read()
-
-
-def _fingerprint(rows: DataFrame) -> str:
-    """A label that depends only on the rows, so that a rerun finishes the batch it began."""
-    count, checksum = rows.agg(F.count("*"), F.sum(F.xxhash64("*").cast("decimal(38)"))).first()
-    return f"{count}x{int(checksum or 0) % 2**64:016x}"

@@ -136,6 +136,17 @@ def smooth_columns(times: np.ndarray, *columns: np.ndarray, span: float) -> list
     return trends
 
 
+def place_knots(last: int, stride: int, span: float) -> np.ndarray:
+    """Knots at most ``stride`` apart on the steps 0 to ``last``, for :func:`smooth_binned`.
+
+    The trend has a corner at the two steps where the bandwidth just reaches an end of the series.
+    Interpolating across a corner would dominate the error, so the knots are counted from them.
+    """
+    corner = max(int(span * (last + 1)) - 1, 0) // 2
+    inner = np.arange(corner % stride, last - corner, stride), np.arange(last - corner, last, stride)
+    return np.unique(np.concatenate([*inner, [0.0, last]]))
+
+
 def smooth_binned(knots: np.ndarray, totals: np.ndarray, span: float) -> np.ndarray:
     """The trend at the knots of a gap-free series whose values were shared out linearly to them.
 

@@ -11,14 +11,14 @@ from collections.abc import Mapping, Sequence
 from functools import partial
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from seriesloom.functions.aggregates import nan_to_null, row_count
 from seriesloom.functions.clock import Grid, epoch_number, weekday_number
 from seriesloom.functions.periods import Period, PeriodLike
-from seriesloom.kernels.loess import smooth_binned, smooth_columns
+from seriesloom.kernels.loess import place_knots, smooth_binned, smooth_columns
 from seriesloom.kernels.refits import backfit_trend_and_season
 from seriesloom.operators.columns import drop_missing, find_time_column
 from seriesloom.operators.padding import pad_by_time
@@ -109,57 +109,59 @@ def smooth_on_grid(
     _check_span(span)
     time_col, dtype = find_time_column(series, time_col)
     grid = Grid.every(Period.step(by), F.col("_first"), dtype)
-    step_no = grid.index_of(F.col(time_col))
     # As one struct, null keys match in a plain join, which leaves the padded rows where they are.
     key = F.struct(*keys or [F.lit(0)]).alias("_series")
     points = series.where(F.col(time_col).isNotNull()).select(key, time_col, value)
 
-    stride = F.greatest(F.ceil(F.col("_last_step") / round(KNOTS_PER_SPAN / span)), F.lit(1))
-    whole = Window.partitionBy("_series")
+    whole, last = Window.partitionBy("_series"), F.col("_last_step")
+    layout = {
+        "_stride": F.greatest(F.ceil(last / round(KNOTS_PER_SPAN / span)), F.lit(1)),
+        "_corner": ((F.floor((last + 1) * span) - 1) / 2).cast("long"),
+    }
     measured = (
         points.withColumns({"_first": F.min(time_col).over(whole), "_end": F.max(time_col).over(whole)})
         .withColumn("_last_step", grid.index_of(F.col("_end")))
-        .withColumn("_stride", stride)
+        .withColumns(layout)
     )
-    curves = _trend_at_knots(_place_between_knots(measured, step_no), value, span)
+    curves = _trend_at_knots(_with_knot(measured, grid, time_col), value, span)
 
     padded = pad_by_time(points, by, keys=["_series"], time_col=time_col, fill=0)
-    placed = _place_between_knots(padded.join(curves.hint("shuffle_hash"), "_series", "left"), step_no)
+    placed = _with_knot(padded.join(curves.hint("shuffle_hash"), "_series", "left"), grid, time_col)
     left, right = (F.get("_curve", F.col("_knot") + side) for side in (0, 1))
-    toward_next = F.col("_toward_next")
-    trend = F.when(toward_next == 0, left).otherwise(left + (right - left) * toward_next)
+    past_knot = F.col("_step") - left["step"]
+    slope = (right["trend"] - left["trend"]) / (right["step"] - left["step"])
+    trend = left["trend"] + F.when(past_knot == 0, 0).otherwise(slope * past_knot)
     return placed.select(*(f"_series.{name}" for name in keys), time_col, value, trend.alias("trend"))
 
 
-def _place_between_knots(rows: DataFrame, step_no: Column) -> DataFrame:
-    """Add the ``_knot`` at or before each row, and how far the row lies ``_toward_next``."""
-    step, stride = F.col("_step"), F.col("_stride")
-    past_knot = step % stride
-    width = F.greatest(F.least(stride, F.col("_last_step") - step + past_knot), F.lit(1))
-    place = {"_knot": (step / stride).cast("int"), "_toward_next": past_knot / width}
-    return rows.withColumn("_step", step_no).withColumns(place)
+def _with_knot(rows: DataFrame, grid: Grid, time_col: str) -> DataFrame:
+    """Add each row's ``_step``, and which ``_knot`` of ``place_knots`` starts its interval."""
+    step, stride, corner = F.col("_step"), F.col("_stride"), F.col("_corner")
+    far_corner = F.col("_last_step") - corner
+    # Stretching the short intervals ahead of each corner makes all intervals one stride long.
+    stretch = F.pmod(-corner, stride) + F.when(step < far_corner, 0).otherwise(F.pmod(corner - far_corner, stride))
+    numbered = rows.withColumn("_step", grid.index_of(F.col(time_col)))
+    return numbered.withColumn("_knot", ((step + stretch) / stride).cast("int"))
 
 
 def _trend_at_knots(placed: DataFrame, value: str, span: float) -> DataFrame:
-    """One row per series with its knot layout and the trend at each knot, as ``_curve``."""
+    """One row per series with its knot layout and a ``_curve`` of each knot's step and trend."""
 
-    def fit(knot, own_share, next_share, last_step, stride):
-        knots = np.append(np.arange(0, last_step[0], stride[0]), last_step[0])
-        targets = np.concatenate([knot, knot + 1]).astype(int)
-        totals = np.bincount(targets, np.concatenate([own_share, next_share]), len(knots))
+    def fit(interval, total, moment, last_step, stride):
+        knots, left = place_knots(int(last_step[0]), int(stride[0]), span), interval.astype(int)
+        to_right = (moment - total * knots[left]) / np.diff(knots, append=np.inf)[left]
+        totals = np.bincount(np.append(left, left + 1), np.append(total - to_right, to_right))
         return knots, smooth_binned(knots, totals[: len(knots)], span)
 
-    layout = ["_series", "_first", "_last_step", "_stride"]
-    amount = F.coalesce(nan_to_null(value), F.lit(0))
-    shares = placed.groupBy(*layout, "_knot").agg(
-        F.sum(amount * (1 - F.col("_toward_next"))).alias("_own"),
-        F.sum(amount * F.col("_toward_next")).alias("_next"),
+    layout = ["_series", "_first", "_last_step", "_stride", "_corner"]
+    amount = F.coalesce(nan_to_null(value).cast("double"), F.lit(0.0))
+    intervals = placed.groupBy(*layout, "_knot").agg(
+        F.sum(amount).alias("_total"), F.sum(amount * F.col("_step")).alias("_moment")
     )
-    inputs = [F.col(name) for name in ("_knot", "_own", "_next", "_last_step", "_stride")]
-    outputs = {"_position": DoubleType(), "_trend": DoubleType()}
-    fitted = apply_per_series(shares, layout, inputs, fit, outputs, keep_rows=False)
-    in_order = F.sort_array(F.collect_list(F.struct("_position", "_trend")))
-    return fitted.groupBy(*layout).agg(in_order["_trend"].alias("_curve"))
+    inputs = [F.col(name) for name in ("_knot", "_total", "_moment", "_last_step", "_stride")]
+    outputs = {"step": DoubleType(), "trend": DoubleType()}
+    fitted = apply_per_series(intervals, layout, inputs, fit, outputs, keep_rows=False)
+    return fitted.groupBy(*layout).agg(F.sort_array(F.collect_list(F.struct(*outputs))).alias("_curve"))
 
 
 def _check_span(span: float) -> None:

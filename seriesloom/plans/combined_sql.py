@@ -41,10 +41,10 @@ def missing_shares(rows: str, keys: str = "") -> str:
     """The count and share of nulls in each column of ``rows``, per comma-separated ``keys``."""
     kept, others = (f"{keys},", f"* EXCLUDE ({keys})") if keys else ("", "*")
     return f"""
-    SELECT {kept} feature, count(*) FILTER (missing) AS num_missing, avg(missing::INT) AS pct_missing
-    FROM (UNPIVOT (SELECT {kept} COLUMNS({others}) IS NULL FROM ({rows}))
-          ON COLUMNS({others}) INTO NAME feature VALUE missing)
-    GROUP BY ALL
+    SELECT {kept} feature, counts[1] - counts[2] AS num_missing,
+           num_missing / nullif(counts[1], 0) AS pct_missing
+    FROM (UNPIVOT (SELECT {kept} [count(*), count(COLUMNS({others}))] AS "\\0" FROM ({rows}) GROUP BY ALL)
+          ON COLUMNS({others}) INTO NAME feature VALUE counts)
     """
 
 

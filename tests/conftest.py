@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from seriesloom.session import build_session
+from tests.awkward import awkward_tables, write_table
 
 
 @pytest.fixture(scope="session")
@@ -17,6 +18,7 @@ def spark(tmp_path_factory):
             "spark.sql.session.timeZone": "America/Sao_Paulo",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            "spark.default.parallelism": "2",
             "spark.ui.showConsoleProgress": "false",
         }
     )
@@ -29,3 +31,12 @@ def spark(tmp_path_factory):
 def data_root() -> Path:
     """The folder that holds the sample data sets."""
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> Path:
+    """An input folder with the edge cases of :mod:`tests.awkward`."""
+    data_dir = tmp_path_factory.mktemp("awkward")
+    for name, rows in awkward_tables().items():
+        write_table(data_dir, name, rows)
+    return data_dir
