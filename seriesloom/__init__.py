@@ -33,7 +33,7 @@ from seriesloom.operators.holidays import (
     holiday_signature,
     tag_custom_holidays,
 )
-from seriesloom.operators.index import describe_index, extend_index, future_frame, time_index
+from seriesloom.operators.index import describe_index, extend_index, future_frame, pad_at_own_step, time_index
 from seriesloom.operators.joins import align_by_time, join_by_time
 from seriesloom.operators.lags import (
     autocorrelation_on_grid,
@@ -93,6 +93,7 @@ __all__ = [
     "mutate_by_time",
     "nan_to_null",
     "offset_date",
+    "pad_at_own_step",
     "pad_by_time",
     "pad_rows_by_time",
     "parse_days",

@@ -11,6 +11,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, FloatType, StructField
 
 from seriesloom.functions.clock import ColumnLike, as_column
 
@@ -20,6 +21,13 @@ def nan_to_null(value: ColumnLike) -> Column:
     return F.when(~F.isnan(value), as_column(value))
 
 
+def is_present(field: StructField) -> Column:
+    """Whether a column of any type is neither null nor NaN, in a form that Parquet can filter on."""
+    value = F.col(field.name)
+    can_be_nan = isinstance(field.dataType, (DoubleType, FloatType))
+    return value.isNotNull() & ~F.isnan(value) if can_be_nan else value.isNotNull()
+
+
 def row_count() -> Column:
     """The number of rows, whatever they hold."""
     return F.count("*")

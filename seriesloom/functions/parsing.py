@@ -10,17 +10,18 @@ from seriesloom.functions.periods import UNITS
 
 _CALENDAR_UNITS = {unit: base for unit, base in UNITS.items() if base[1] != "second"}
 _PARTIAL_DATE = r"^(?!0000)[0-9]{4}(-[0-9]{2}){0,2}\z"
-_PERIOD = rf"(?i)^([0-9]{{1,3}}) ({'|'.join(_CALENDAR_UNITS)})s?\z"
+_PERIOD = rf"(?i)^[0-9]{{1,3}} ({'|'.join(_CALENDAR_UNITS)})s?\z"
 
 
 def hour_code(text: ColumnLike) -> Column:
     """The text's ASCII digits as the number ``yyyyMMddHH``, or null unless there are just ten.
 
     Ten bytes that read as a ten-digit number hold nothing but digits, so the usual spelling skips
-    the regular expression.
+    the regular expression. A failed cast is slow, so dates without an hour are kept away from it.
     """
     text = as_column(text)
-    plain = F.when(F.octet_length(text) == 10, text.try_cast("long"))
+    looks_plain = (F.octet_length(text) == 10) & ~(text.contains("-") | text.contains("/"))
+    plain = F.when(looks_plain, text.try_cast("long"))
     digits = F.regexp_replace(text, "[^0-9]", "")
     return F.when(plain >= 10**9, plain).when(F.octet_length(digits) == 10, digits.cast("long"))
 
@@ -67,12 +68,10 @@ def span_last_day(text: ColumnLike) -> Column:
 def add_period_text(day: ColumnLike, text: ColumnLike) -> Column:
     """Add a period such as ``"6 Weeks"``: up to three digits, a space, and a unit of a day or more."""
     text = F.trim(text)
-    count = F.regexp_extract(text, _PERIOD, 1).try_cast("int")
-    unit = F.lower(F.regexp_extract(text, _PERIOD, 2))
+    count, unit = F.substring_index(text, " ", 1).cast("int"), F.lower(F.substring_index(text, " ", -1))
     add = {"day": F.date_add, "month": F.add_months}
-    return F.coalesce(
-        *(
-            F.when(unit == name, add[base_unit](day, count * size))
-            for name, (size, base_unit) in _CALENDAR_UNITS.items()
-        )
-    )
+    by_unit = [
+        F.when(unit.startswith(name), add[base_unit](day, count * size))
+        for name, (size, base_unit) in _CALENDAR_UNITS.items()
+    ]
+    return F.when(text.rlike(_PERIOD), F.coalesce(*by_unit))

@@ -113,7 +113,8 @@ def _open_members(spark: SparkSession, data_dir: str, folder: str, columns: Sequ
     members = KeyedTable(spark, folder, StructType(fields), ["member_id"])
     if not members.labels():
         unchanged = {**dict.fromkeys(_CHANGE_ORDER, F.lit(None)), "is_deleted": F.lit(False)}
-        members.upsert(read_export(spark, data_dir, "optins", columns).distinct().withColumns(unchanged), _EXPORT)
+        export = read_export(spark, data_dir, "optins", columns)
+        members.upsert(export.distinct().withColumns(unchanged), _EXPORT)
     return members
 
 
@@ -123,9 +124,14 @@ def _merge(members: KeyedTable, changes: DataFrame, label: str) -> None:
 
 
 def _count_moves(members: DataFrame, changes: DataFrame) -> DataFrame:
-    """By how many ``optins`` each delivery, taken in order, changes each site and day."""
-    delivered = latest_per_key(changes.select(*members.columns, "batch_no"), ["member_id", "batch_no"], _CHANGE_ORDER)
-    versions = bind_rows(members.join(changes, "member_id", "left_semi"), delivered)
+    """By how many ``optins`` each delivery, taken in order, changes each site and day.
+
+    A delivery takes a member off the day of the version that won before it and puts the member on
+    the day of the version that wins after it. For an outdated change the two cancel.
+    """
+    changes = changes.select(*members.columns, "batch_no")
+    delivered = latest_per_key(changes, ["member_id", "batch_no"], _CHANGE_ORDER)
+    versions = bind_rows(members.join(delivered, "member_id", "left_semi"), delivered)
     version = F.struct(*_CHANGE_ORDER, "is_deleted", *_SITE_DAY)
     stored_then_delivered = Window.partitionBy("member_id").orderBy(F.asc_nulls_first("batch_no"))
 
@@ -135,8 +141,8 @@ def _count_moves(members: DataFrame, changes: DataFrame) -> DataFrame:
 
     handovers = versions.select("batch_no", F.array(winner(-1, optins=-1), winner(0, optins=1)).alias("pair"))
     moves = handovers.select("batch_no", F.inline("pair")).where(~F.col("is_deleted"))
-    net = drop_missing(moves, ["batch_no", "optin_time"]).groupBy("batch_no", *_SITE_DAY).agg(F.sum("optins").alias("optins"))
-    return net.where("optins != 0")
+    dated = drop_missing(moves, ["batch_no", "optin_time"])
+    return dated.groupBy("batch_no", *_SITE_DAY).agg(F.sum("optins").alias("optins")).where("optins != 0")
 
 
 def _changed_days(series: DataFrame, moves: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from seriesloom.operators.resample import named
 from seriesloom.plans.prepare import MEASURES, SITE, readable_hours
 from seriesloom.sources.exports import read_export
 from seriesloom.sources.folders import child
-from seriesloom.sources.keyed_table import KeyedTable, within_range_of
+from seriesloom.sources.keyed_table import KeyedTable
 
 _SITE_DAY = (*SITE, "traffic_date")
 
@@ -45,7 +45,7 @@ class TrafficLedger:
         days = hours.groupBy(*_SITE_DAY).agg(*named(totals))
         hour_keys = [*_SITE_DAY, "hour_start"]
         return cls(
-            KeyedTable(spark, child(output_dir, "hours"), hours.schema, hour_keys, ["traffic_date"]),
+            KeyedTable(spark, child(output_dir, "hours"), hours.schema, hour_keys, day_col="traffic_date"),
             KeyedTable(spark, child(output_dir, "days"), days.schema, _SITE_DAY),
             precedence,
             totals,
@@ -56,8 +56,7 @@ class TrafficLedger:
 
         Days that a stopped run left behind its hours are brought up to date as well.
         """
-        hours = _with_day(hours)
-        self.hours.merge(hours, label, precedence=self.precedence, rivals=within_range_of(hours, "traffic_date"))
+        self.hours.merge(_with_day(hours), label, precedence=self.precedence)
         totalled = set(self.days.labels())
         for merged in self.hours.labels():
             if merged not in totalled:
@@ -66,7 +65,7 @@ class TrafficLedger:
     def _total_days(self, label: str) -> None:
         counted = changed = self.hours.written_by(label)
         if self.days.labels():
-            nearby = self.hours.read().where(within_range_of(changed, "traffic_date"))
+            nearby = self.hours.read().where(self.hours.days_of(changed))
             counted = nearby.join(changed, list(_SITE_DAY), "left_semi")
         self.days.upsert(counted.groupBy(*_SITE_DAY).agg(*named(self.totals)), label)
 
@@ -82,9 +81,9 @@ def revise_traffic(spark: SparkSession, data_dir: str, output_dir: str) -> DataF
     of that hour, whenever they arrived. Revisions may be applied again, or in any order.
     """
     export = readable_hours(read_export(spark, data_dir, "traffic_hourly"))
-    raw_revisions = read_export(spark, data_dir, "traffic_revisions")
+    revisions = readable_hours(read_export(spark, data_dir, "traffic_revisions"))
     precedence = ["received_at", "revision_id"]
-    revisions = readable_hours(raw_revisions).select(*SITE, "hour_start", *MEASURES, *precedence)
+    revisions = revisions.select(*SITE, "hour_start", *MEASURES, *precedence)
 
     sums = {name: total(name) for name in MEASURES}
     totals = {**sums, "revised_hours": F.count("revision_id").cast("int")}

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from seriesloom.functions import parsing
+from seriesloom.functions.aggregates import is_present
 from seriesloom.functions.clock import TIME_TYPES
 
 Selector = Callable[[Sequence[str]], list[str]]
@@ -79,7 +81,8 @@ def mutate_across(
 
 def drop_missing(rows: DataFrame, columns: Columns | None = None) -> DataFrame:
     """Drop the rows with a null or NaN in any of the chosen columns, by default in any column."""
-    return rows.dropna("any", subset=None if columns is None else resolve_columns(rows, columns))
+    names = rows.columns if columns is None else resolve_columns(rows, columns)
+    return rows.where(reduce(and_, (is_present(rows.schema[name]) for name in names), F.lit(True)))
 
 
 def pivot_longer(

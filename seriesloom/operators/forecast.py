@@ -119,8 +119,7 @@ class SeasonalTrend:
 
     def predict(self, rows: DataFrame, models: DataFrame) -> DataFrame:
         """Add each row's ``prediction``; null without a model, a slope or that season."""
-        scored = join_on(rows, models, self.keys)
-        return scored.select(*rows.columns, self._prediction(rows).alias("prediction"))
+        return join_on(rows, models, self.keys).select(*rows.columns, *self._scores(rows, models))
 
     def forecast(
         self,
@@ -133,8 +132,7 @@ class SeasonalTrend:
         """Predict each step of ``by`` after each series' history, for a count or a period.
 
         With regressors, ``add_regressors`` must supply them on the future rows, and they are
-        returned with the model's ``effects``. Models that went through :meth:`with_residual_variance`
-        also give each prediction's ``standard_error``.
+        returned with the model's ``effects``.
         """
         _, dtype = find_time_column(models, "history_end")
         grid = Grid.every(Period.step(by), F.col("history_end"), dtype)
@@ -145,16 +143,14 @@ class SeasonalTrend:
                 raise ValueError(f"future values of {list(self.regressors)} need add_regressors")
             future = add_regressors(future)
             columns += [*self.regressors, "effects"]
-        columns.append(self._prediction(future).alias("prediction"))
-        if "residual_variance" in models.columns:
-            columns.append(self._standard_error(future).alias("standard_error"))
-        return future.select(*columns)
+        return future.select(*columns, *self._scores(future, models))
 
     def with_residual_variance(self, models: DataFrame, rows: DataFrame) -> DataFrame:
         """Add the unbiased ``residual_variance`` of each model on the rows it was fitted to.
 
-        It comes from the residuals themselves, since the shortcut through sums of squares turns
-        a near-perfect fit into rounding noise.
+        Predictions from such models come with their ``standard_error``. The variance is taken from
+        the residuals themselves, since the shortcut through sums of squares turns a near-perfect fit
+        into rounding noise.
         """
         if self.regressors:
             raise ValueError("standard errors are available only for models without regressors")
@@ -261,6 +257,12 @@ class SeasonalTrend:
     def _own_season(self) -> Column:
         return F.try_element_at("seasons", self.season(self.time_col))
 
+    def _scores(self, rows: DataFrame, models: DataFrame) -> list[Column]:
+        scores = {"prediction": self._prediction(rows)}
+        if "residual_variance" in models.columns:
+            scores["standard_error"] = self._standard_error(rows)
+        return named(scores)
+
     def _prediction(self, rows: DataFrame) -> Column:
         trend = F.col("slope") * (self._day_number(rows) - F.col("anchor_day"))
         regressors = self._regressor_part([F.col(name) for name in self.regressors])

@@ -6,12 +6,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from seriesloom.functions import clock
 from seriesloom.functions.aggregates import row_count
 from seriesloom.functions.clock import DATE, Grid
 from seriesloom.functions.periods import Period, PeriodLike
-from seriesloom.operators.columns import find_time_column
+from seriesloom.operators.columns import bind_rows, find_time_column
 from seriesloom.operators.grids import explode_range
 from seriesloom.operators.padding import in_time_order
 
@@ -84,6 +85,26 @@ def describe_index(
     )
 
 
+def pad_at_own_step(rows: DataFrame, *, keys: Sequence[str] = (), time_col: str | None = None) -> DataFrame:
+    """Pad series of mixed rhythms, each from its first stamp at the step :func:`describe_index` infers.
+
+    All rows stay as they are. New rows have null values and are marked as ``inserted``.
+    """
+    time_col, dtype = find_time_column(rows, time_col)
+    grid = _own_grid("first_stamp", dtype)
+    series = describe_index(rows, keys=keys, time_col=time_col)
+    counted = series.withColumn("_steps", grid.index_at_or_before(F.col("last_stamp")))
+    steps = explode_range(counted, F.lit(1), F.col("_steps"), "_step")
+    due = steps.select(*keys, grid.at(F.col("_step")).alias(time_col))
+    missing = due.subtract(rows.select(*due.columns).distinct())
+    return bind_rows(rows.withColumn("inserted", F.lit(False)), missing.withColumn("inserted", F.lit(True)))
+
+
+def _own_grid(origin: str, dtype: DataType) -> Grid:
+    """The grid of each row of :func:`describe_index`, through its first or last stamp."""
+    return Grid(F.col(origin), F.col("step_size"), F.col("step_unit"), dtype, F.col("month_ends"))
+
+
 def extend_index(
     rows: DataFrame,
     length: int | PeriodLike,
@@ -99,17 +120,17 @@ def extend_index(
     no rows. A series of month ends stays on month ends.
     """
     time_col, dtype = find_time_column(rows, time_col)
-    last, month_ends = F.col("last_stamp"), F.col("month_ends")
     if by is None:
         ends = describe_index(rows, keys=keys, time_col=time_col)
-        grid = Grid(last, F.col("step_size"), F.col("step_unit"), dtype, month_ends)
+        grid = _own_grid("last_stamp", dtype)
     else:
         step = Period.step(by)
         ends = rows.groupBy(*keys).agg(
             F.max(time_col).alias("last_stamp"),
             F.bool_and(clock.is_month_end(time_col)).alias("month_ends"),
         )
-        grid = Grid.every(step, last, dtype, month_ends if step.base_unit == "month" else None)
+        month_ends = F.col("month_ends") if step.base_unit == "month" else None
+        grid = Grid.every(step, F.col("last_stamp"), dtype, month_ends)
     return steps_after(ends, grid, length, time_col).select(*keys, "step_no", time_col)
 
 

@@ -14,7 +14,8 @@ def join_on(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "le
     """An inner, left, semi or anti equi-join in which null matches null, as it does in a grouping.
 
     No side is forced into a broadcast. Adaptive execution broadcasts a side whose measured size
-    is small, and otherwise splits the partitions of hot keys over several tasks.
+    is small, and otherwise splits the partitions of hot keys over several tasks. ``on`` may be
+    empty only if ``right`` is the one summary row of a series without keys.
     """
     renamed = {name: f"_right_{name}" for name in on}
     matches = [F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items()]

@@ -6,9 +6,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, StructField
 
-from seriesloom.functions.aggregates import nan_to_null, row_count
+from seriesloom.functions.aggregates import is_present, nan_to_null, row_count
 from seriesloom.operators.columns import Columns, mutate_across
 
 
@@ -20,17 +19,12 @@ def missing_profile(rows: DataFrame, *, keys: Sequence[str] = ()) -> DataFrame:
     """
     fields = [field for field in rows.schema if field.name not in keys]
     counts = rows.groupBy(*keys).agg(
-        row_count().alias("_rows"), *(F.count_if(_is_missing(f)).alias(f.name) for f in fields)
+        row_count().alias("_rows"), *(F.count_if(~is_present(f)).alias(f.name) for f in fields)
     )
     stacked = counts.unpivot([*keys, "_rows"], [f.name for f in fields], "feature", "num_missing")
     return stacked.withColumn("pct_missing", F.try_divide("num_missing", "_rows")).drop("_rows")
 
 
-def _is_missing(field: StructField) -> Column:
-    can_be_nan = isinstance(field.dataType, (DoubleType, FloatType))
-    return F.isnull(nan_to_null(field.name) if can_be_nan else field.name)
-
-
 def standardize(series: DataFrame, columns: Columns, *, keys: Sequence[str] = ()) -> DataFrame:
     """Centre and scale the chosen columns to mean 0 and sample standard deviation 1 per series.
 

@@ -27,7 +27,8 @@ def flag_repeats(
     """Keep every row, and flag all but the one that :func:`latest_per_key` would pick.
 
     Rows first compete only with those from their own input partition, and then the winners compete
-    with each other. A key with any number of rows thus never meets in one task.
+    with each other, so the rows of a hot key never meet in one task. The winner is the same however
+    the input is partitioned.
     """
     best_first = [F.desc(name) for name in _ranking(rows, keys, precedence)] or keys
     heat = Window.partitionBy(*keys, "_heat").orderBy(*best_first)

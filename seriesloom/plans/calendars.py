@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from seriesloom.functions.aggregates import row_count
+from seriesloom.functions.clock import weekday_number
 from seriesloom.functions.periods import PeriodLike
 from seriesloom.operators import grids, holidays
 from seriesloom.operators.columns import bind_rows
 from seriesloom.operators.filters import filter_by_time
-from seriesloom.operators.index import describe_index, extend_index
+from seriesloom.operators.index import describe_index, extend_index, pad_at_own_step
 from seriesloom.plans.optins import daily_optins_padded
 from seriesloom.plans.prepare import CALENDAR_YEARS, SITE, count_optins
 from seriesloom.sources.exports import read_table
@@ -66,6 +68,11 @@ def index_regularity(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def kpi_readings_padded(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The business figures with an ``inserted`` empty row for each date a series skipped in its rhythm."""
+    return pad_at_own_step(read_table(spark, data_dir, "kpi_readings"), keys=KPI_SERIES)
+
+
 def _next_reading_dates(spark: SparkSession, data_dir: str, length: int | PeriodLike) -> DataFrame:
     future = extend_index(read_table(spark, data_dir, "kpi_readings"), length, keys=KPI_SERIES)
     return future.withColumnRenamed("observed_on", "future_date")
@@ -113,3 +120,22 @@ def site_holiday_features(spark: SparkSession, data_dir: str) -> DataFrame:
     daily = daily_optins_padded(spark, data_dir).join(codes, list(SITE), "left")
     tagged = holidays.tag_custom_holidays(daily, read_table(spark, data_dir, "holiday_calendars"))
     return tagged.drop("calendar_code")
+
+
+def holiday_optin_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per site and holiday of its own calendar: its opt-ins over those of comparable ordinary days.
+
+    Each holiday is compared with the ordinary days that share its weekday and quarter, so neither
+    growth nor the weekly rhythm passes for a holiday effect. It shows which holidays deserve a
+    feature in a forecast. Holidays without such days are left out.
+    """
+    alike = Window.partitionBy(*SITE, F.trunc("optin_time", "quarter"), weekday_number("optin_time"))
+    usual = F.avg(F.when(F.col("is_holiday") == 0, F.col("optins"))).over(alike)
+    return (
+        site_holiday_features(spark, data_dir)
+        .withColumn("usual", usual)
+        .where("is_holiday = 1 AND usual IS NOT NULL")
+        .groupBy(*SITE, "holiday_names")
+        .agg(row_count().alias("days"), F.sum("optins").alias("optins"), F.sum("usual").alias("usual_optins"))
+        .withColumn("lift", F.try_divide("optins", "usual_optins"))
+    )

@@ -59,8 +59,8 @@ FROM ({_RHYTHMS})
 """
 
 
-def _months_later(months: str) -> str:
-    later = f"(last_date + to_months({months}))::DATE"
+def _months_later(months: str, origin: str = "last_date") -> str:
+    later = f"({origin} + to_months({months}))::DATE"
     return f"if(month_ends, last_day({later}), {later})"
 
 
@@ -79,6 +79,17 @@ def future_dates(series: str, steps: int, within_months: int | None = None) -> s
 EXTEND_INDEX_BY_COUNT = future_dates(_RHYTHMS, 4)
 EXTEND_INDEX_BY_PERIOD = future_dates(_RHYTHMS, 31, within_months=1)
 
+KPI_READINGS_PADDED = f"""
+WITH due AS (
+    SELECT site_id, metric,
+           if(monthly, {_months_later("step_no * step_size", "first_date")}, first_date + step_no * step_size)
+             AS observed_on
+    FROM (SELECT *, unnest(range(date_diff(step_unit, first_date, last_date) // step_size + 1))::INT AS step_no
+          FROM ({_RHYTHMS}) WHERE step_size IS NOT NULL))
+SELECT site_id, metric, observed_on, reading, kpi_readings.site_id IS NULL AS inserted
+FROM kpi_readings FULL JOIN due USING (site_id, metric, observed_on)
+"""
+
 # The list holds the dates of Western Easter from 2011 to 2021.
 NYSE_HOLIDAYS = f"""
 SELECT * FROM (
@@ -130,3 +141,13 @@ FROM ({DAILY_OPTINS_PADDED}) LEFT JOIN sites USING (site_id)
 LEFT JOIN holiday_calendars own ON own.calendar_code = sites.calendar_code AND holiday_date = optin_time
 GROUP BY ALL
 """
+
+HOLIDAY_OPTIN_LIFT = f"""
+WITH days AS (
+    SELECT *, date_trunc('quarter', optin_time) AS season, dayofweek(optin_time) AS weekday
+    FROM ({SITE_HOLIDAY_FEATURES})),
+ordinary AS (SELECT site_id, season, weekday, avg(optins) AS usual FROM days WHERE is_holiday = 0 GROUP BY ALL)
+SELECT site_id, holiday_names, count(*) AS days, sum(days.optins)::BIGINT AS optins,
+       sum(usual) AS usual_optins, sum(days.optins) / nullif(sum(usual), 0) AS lift
+FROM days JOIN ordinary USING (site_id, season, weekday) WHERE is_holiday = 1 GROUP BY ALL
+"""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import replace
 from functools import partial
+from statistics import NormalDist
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,10 +14,12 @@ from seriesloom.operators.forecast import SeasonalTrend
 from seriesloom.operators.holidays import flag_holidays
 from seriesloom.operators.index import future_frame
 from seriesloom.operators.outliers import robust_weekday_trend
+from seriesloom.operators.padding import pad_by_time
 from seriesloom.operators.smoothing import decompose_by_weekday
 from seriesloom.plans.prepare import (
     CALENDAR_YEARS,
     FORECAST_HORIZON,
+    HOLDOUT_START,
     PAGE_VIEW_MODEL,
     SITE,
     dates_as_midnights,
@@ -30,6 +33,9 @@ from seriesloom.sources.exports import read_table
 # On the log scale, a day within about a quarter of its fitted value is an ordinary day.
 ORDINARY_LOG_RESIDUAL = 0.25
 
+# A perfect fit has intervals of no width, which must still cover its own line.
+ROUNDING_NOISE = 1e-6
+
 
 def _daily_page_views(spark: SparkSession, data_dir: str) -> DataFrame:
     return page_views_by_day(read_table(spark, data_dir, "traffic_hourly"))
@@ -72,6 +78,46 @@ def forecast_standard_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     return dates_as_midnights(PAGE_VIEW_MODEL.forecast(models, FORECAST_HORIZON))
 
 
+def forecast_interval_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per site: the share of held-out days that its 95% prediction intervals would have covered.
+
+    Models are fitted on the days before 2020 and tested on the later ones. A share well below 0.95
+    warns that the site's standard errors are too optimistic to plan with.
+    """
+    daily = _daily_page_views(spark, data_dir)
+    is_held_out = F.col("traffic_date") >= HOLDOUT_START
+    # Blanking days instead of filtering them lets training and testing share one scan.
+    training = daily.withColumn("page_views", F.when(~is_held_out, F.col("page_views")))
+    models = PAGE_VIEW_MODEL.with_residual_variance(PAGE_VIEW_MODEL.fit(training), training)
+
+    is_tested = is_held_out & F.isnotnull("page_views")
+    half_width = F.when(is_tested, NormalDist().inv_cdf(0.975) * F.col("standard_error"))
+    covered = F.abs(F.col("page_views") - F.col("prediction")) <= half_width + ROUNDING_NOISE
+    return (
+        PAGE_VIEW_MODEL.predict(daily, models)
+        .groupBy(*SITE)
+        .agg(
+            F.count(covered).alias("test_days"),
+            F.avg(covered.cast("int")).alias("coverage"),
+            F.avg(2 * half_width).alias("mean_width"),
+        )
+        .where("test_days > 0")
+    )
+
+
+def daily_page_views_imputed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gap-free daily page views in which outages and broken days are ``imputed`` from the site's model.
+
+    Dropping such days shifts every later lag, and zeros would drag the level down. An estimate is
+    never negative. A day stays null where the site has no model for its weekday.
+    """
+    daily = _daily_page_views(spark, data_dir)
+    scored = PAGE_VIEW_MODEL.predict(pad_by_time(daily, keys=SITE), PAGE_VIEW_MODEL.fit(daily))
+    imputed = F.isnull("page_views") & F.isnotnull("prediction")
+    filled = F.when(imputed, F.greatest("prediction", F.lit(0.0))).otherwise(F.col("page_views"))
+    return scored.select(*SITE, "traffic_date", filled.alias("page_views"), imputed.alias("imputed"))
+
+
 def forecast_with_holidays(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two-month forecast with an effect for exchange holidays, where the history shows one."""
     model = replace(PAGE_VIEW_MODEL, regressors=["is_holiday"])

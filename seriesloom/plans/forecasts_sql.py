@@ -52,16 +52,48 @@ SELECT site_id, date_hour, page_views::DOUBLE AS page_views, 'actual' AS type FR
 UNION ALL SELECT *, 'prediction' FROM ({TREND_WEEKDAY_PREDICT})
 """
 
+
+def _with_standard_errors(training: str, days: str) -> str:
+    return f"""
+    WITH models AS ({trend_models(training)}),
+    variances AS (
+        SELECT site_id,
+               sum((page_views - {FITTED}) ^ 2) / (count(*) - count(DISTINCT season) - 1) AS variance
+        FROM ({training}) JOIN models USING (site_id, season)
+        GROUP BY site_id HAVING count(*) - count(DISTINCT season) - 1 >= 1)
+    SELECT days.*, {FITTED} AS prediction,
+           sqrt(variance * (1 + 1 / train_days + (t - mean_t) ^ 2 / spread)) AS standard_error
+    FROM ({days}) days LEFT JOIN models USING (site_id, season) LEFT JOIN variances USING (site_id)
+    """
+
+
 FORECAST_STANDARD_ERRORS = f"""
-WITH models AS ({_MODELS}),
-variances AS (
-    SELECT site_id,
-           sum((page_views - {FITTED}) ^ 2) / (count(*) - count(DISTINCT season) - 1) AS variance
-    FROM ({_TRAINING_DAYS}) JOIN models USING (site_id, season)
-    GROUP BY site_id HAVING count(*) - count(DISTINCT season) - 1 >= 1)
-SELECT site_id, date_hour, {FITTED} AS prediction,
-       sqrt(variance * (1 + 1 / train_days + (t - mean_t) ^ 2 / spread)) AS standard_error
-FROM ({_FUTURE_DAYS}) LEFT JOIN models USING (site_id, season) LEFT JOIN variances USING (site_id)
+SELECT site_id, date_hour, prediction, standard_error
+FROM ({_with_standard_errors(_TRAINING_DAYS, _FUTURE_DAYS)})
+"""
+
+_HELD_OUT_SCORES = _with_standard_errors(
+    f"{_TRAINING_DAYS} AND year(date_hour) < 2020", f"{_TRAINING_DAYS} AND year(date_hour) >= 2020"
+)
+
+# The constant is the 97.5% quantile of the normal distribution.
+FORECAST_INTERVAL_COVERAGE = f"""
+SELECT site_id, count(*) AS test_days,
+       avg((abs(page_views - prediction) <= half_width + 1e-6)::INT) AS coverage,
+       avg(2 * half_width) AS mean_width
+FROM (SELECT *, 1.959963984540054 * standard_error AS half_width FROM ({_HELD_OUT_SCORES}))
+WHERE half_width IS NOT NULL GROUP BY site_id
+"""
+
+DAILY_PAGE_VIEWS_IMPUTED = f"""
+WITH days AS (
+    SELECT site_id, {each_day("min(date_hour)", "max(date_hour)")} AS date_hour
+    FROM ({TRAFFIC_DAYS}) GROUP BY site_id)
+SELECT site_id, date_hour::DATE AS traffic_date,
+       coalesce(known.page_views, if({FITTED} < 0, 0, {FITTED})) AS page_views,
+       known.page_views IS NULL AND slope IS NOT NULL AS imputed
+FROM (SELECT *, {_DAY_AND_SEASON} FROM days)
+LEFT JOIN ({DAILY_TRAFFIC}) known USING (site_id, date_hour) LEFT JOIN ({_MODELS}) USING (site_id, season)
 """
 
 _IS_HOLIDAY = f"(date_hour::DATE IN (SELECT holiday_date FROM ({NYSE_HOLIDAYS})))::INT AS is_holiday"

@@ -32,16 +32,26 @@ class KeyedTable:
     names the batch, so a batch that arrives twice is applied once. After ``compact_every`` changes
     a new snapshot is written; the folders before it may then be expired.
 
-    ``sorted_by`` orders the rows within each file, so that filters on those columns skip most of it.
+    ``day_col`` is a date among the keys. Files are sorted by it, so that a batch has to read only
+    the stored rows from its own first to its own last day.
     """
 
     spark: SparkSession
     folder: str
     schema: StructType
     keys: Sequence[str]
-    sorted_by: Sequence[str] = ()
+    day_col: str | None = None
     compact_every: int = 16
 
+    @classmethod
+    def open(cls, spark: SparkSession, folder: str, keys: Sequence[str]) -> KeyedTable:
+        """An existing table, with the schema it was stored with."""
+        names = list_folder(spark, folder)
+        if not names:
+            raise FileNotFoundError(f"no table is stored in {folder}")
+        stored = spark.read.parquet(child(folder, names[-1])).drop(*(field.name for field in _CHANGE_FIELDS))
+        return cls(spark, folder, stored.schema, keys)
+
     def labels(self) -> list[str]:
         """The labels of the batches applied so far, oldest first."""
         return list(dict.fromkeys(commit.label for commit in self._commits()))
@@ -67,6 +77,11 @@ class KeyedTable:
         rows = self._scan([commit for commit in self._commits() if commit.label == label][:1])
         return rows.where(~F.col(REMOVED).eqNullSafe(True)).select(*self.schema.names)
 
+    def days_of(self, rows: DataFrame) -> Column:
+        """A filter for the range of days in ``rows``, in literals so that it reaches the file scan."""
+        first, last = rows.agg(F.min(self.day_col), F.max(self.day_col)).first()
+        return F.col(self.day_col).between(F.lit(first), F.lit(last))
+
     def upsert(self, rows: DataFrame, label: str) -> None:
         """Add or replace rows, one per key. A row whose ``REMOVED`` column is true deletes its key."""
         commits = self._commits()
@@ -106,7 +121,9 @@ class KeyedTable:
             # current one, and the versions need not be resolved.
             snapshot, changes = self._since_snapshot(commits)
             stored = self._scan(snapshot + changes).where(F.lit(True) if rivals is None else rivals)
-            stored = stored.join(rows, list(self.keys), "left_semi")
+            if self.day_col:
+                stored = stored.where(self.days_of(rows))
+            stored = stored.join(winners, list(self.keys), "left_semi")
             beaten = [F.col(f"stored.{key}") == F.col(f"new.{key}") for key in self.keys]
             if precedence:
                 old, new = (F.struct(*(f"{t}.{c}" for c in precedence)) for t in ("stored", "new"))
@@ -129,11 +146,5 @@ class KeyedTable:
 
     def _write(self, rows: DataFrame, number: int, kind: str, label: str) -> None:
         typed = rows.withColumns({f.name: F.col(f.name).cast(f.dataType) for f in self.schema})
-        ordered = typed.sortWithinPartitions(*self.sorted_by) if self.sorted_by else typed
+        ordered = typed.sortWithinPartitions(self.day_col, *self.keys) if self.day_col else typed
         write_once(ordered, child(self.folder, f"{number:09d}-{kind}-{label}"))
-
-
-def within_range_of(rows: DataFrame, column: str) -> Column:
-    """A condition that ``column`` lies between its extremes in ``rows``; it reaches the file scan."""
-    extremes = rows.select(F.struct(F.min(column).alias("low"), F.max(column).alias("high"))).scalar()
-    return F.col(column).between(extremes["low"], extremes["high"])

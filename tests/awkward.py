@@ -101,8 +101,9 @@ def _member(rng: random.Random, member_id: int, site: int, joined: date | None)
 
 
 def _optins(rng: random.Random) -> list[tuple]:
+    spikes = [day("2019-12-05")] * 90 + [day("2020-01-07")] * 19
     days_by_site = {
-        0: rng.choices([*days_from("2019-11-01", 90), None], k=300) + [day("2019-12-05")] * 90 + [day("2020-01-07")] * 19,
+        0: rng.choices([*days_from("2019-11-01", 90), None], k=300) + spikes,
         1: [day("2018-05-03"), day("2018-05-30"), day("2018-06-04"), day("2018-11-04"), day("2018-11-25")],
         2: [day("2018-05-10"), day("2018-05-20")],
         3: [None, None],
@@ -189,8 +190,9 @@ def _promotions(rng: random.Random) -> list[tuple]:
     dates = [None, "2019", "2019-12", " 2019-11-30 ", "2019-12-24", "2020-01-31", "2018-05"]
     dates += ["", "2019-13", "2019-02-30", "19-7-4", "2019-12\n", "\t2019"]
     periods = [None, "0 days", "6 weeks", " 1 MONTH ", "1 quarter", "999 years", "", "1000 days", "2  days", "week"]
+    ends = dates + [None] * len(dates)
     return [
-        (n, rng.choice([0, 1, 4, 7, 50]), None, rng.choice(dates), rng.choice([None, rng.choice(dates)]), rng.choice(periods))
+        (n, rng.choice([0, 1, 4, 7, 50]), None, rng.choice(dates), rng.choice(ends), rng.choice(periods))
         for n in range(120)
     ] + [(200, 5, None, "2019-12-10", None, "3 days"), (201, 5, None, "2020-01-05", "2019-11-20", "soon")]
 
@@ -207,12 +209,13 @@ def _readings(rng: random.Random) -> list[tuple]:
         "old": days_from("1969-12-01", 9, step=7),
         "undated": [None, None],
     }
-    return [(0, metric, on, rng.choice([None, math.nan, 1.5, 4.0])) for metric, days in days_by_metric.items() for on in days]
+    values = [None, math.nan, 1.5, 4.0]
+    return [(0, metric, on, rng.choice(values)) for metric, days in days_by_metric.items() for on in days]
 
 
 def _events(rng: random.Random) -> list[tuple]:
     starts = {"view": moment("2018-11-03 20:00"), "View": moment("1969-12-31 20:00"), None: moment("2019-02-16 20:00")}
     offsets = [timedelta(hours=hours, microseconds=shift) for hours in (0, 1, 4, 5, 9) for shift in (-1, 0, 1)]
     values = [None, math.nan, 1.0, 1.0, -2.5, 7.25]
-    rows = [(1, start + rng.choice(offsets), kind, rng.choice(values)) for kind, start in starts.items() for _ in range(30)]
+    rows = [(1, starts[kind] + rng.choice(offsets), kind, rng.choice(values)) for kind in [*starts] * 30]
     return [*rows, (2, None, "view", 1.0), (3, None, "undated", 1.0)]

@@ -43,7 +43,11 @@ def test_the_exchange_calendar_agrees_with_the_same_rules_in_pandas(spark):
         ("nerc", "2021", "01-01 05-31 07-05 09-06 11-25 12-25"),
         ("de", "2019", "01-01 04-19 04-22 05-01 05-30 06-10 10-03 12-25 12-26"),
         ("fr", "2008", "01-01 03-24 05-01 05-01 05-08 05-12 07-14 08-15 11-01 11-11 12-25"),
-        ("jp", "2020", "01-01 01-13 02-11 02-23 03-20 04-29 05-03 05-04 05-05 07-23 07-24 08-10 09-21 09-22 11-03 11-23"),
+        (
+            "jp",
+            "2020",
+            "01-01 01-13 02-11 02-23 03-20 04-29 05-03 05-04 05-05 07-23 07-24 08-10 09-21 09-22 11-03 11-23",
+        ),
     ],
 )
 def test_known_years(spark, calendar, year, dates):

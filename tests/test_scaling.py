@@ -42,6 +42,25 @@ def test_counting_padding_and_smoothing_take_one_scan_and_two_shuffles(spark, aw
     assert (plan.count("FileScan"), plan.count("Exchange")) == (1, 2)
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "actual_vs_forecast",
+        "forecast_standard_errors",
+        "forecast_interval_coverage",
+        "forecast_backtest",
+        "daily_page_views_imputed",
+        "approx_hourly_trend",
+        "hourly_autocorrelation",
+    ],
+)
+def test_plans_that_use_a_series_twice_scan_the_export_once(spark, awkward_dir, name):
+    result = LAZY[name](spark, str(awkward_dir))
+    result.toArrow()
+    as_executed = plan_of(result).split("== Initial Plan ==")[0]
+    assert as_executed.count("FileScan") == 1
+
+
 def test_hour_text_is_parsed_in_one_place(spark, awkward_dir):
     plan = plan_of(traffic.hourly_traffic_padded(spark, str(awkward_dir)))
     assert sum("regexp_replace" in line for line in plan.splitlines()) == 1
@@ -61,6 +80,10 @@ def skewed(spark):
         )
 
 
+def beside_monthly_medians(rows):
+    return sl.attach_by_time(rows, sl.describe_by_time(rows, "x", "month", keys=["k"]), "month", keys=["k"])
+
+
 def largest_share_of_a_task(frame):
     sizes = frame.rdd.glom().map(len).collect()
     return max(sizes) / sum(sizes)
@@ -70,10 +93,7 @@ def largest_share_of_a_task(frame):
     "operator",
     [
         pytest.param(lambda rows: sl.mutate_by_time(rows, "month", {"m": sl.mean("x")}, keys=["k"]), id="mean"),
-        pytest.param(
-            lambda rows: sl.attach_by_time(rows, sl.describe_by_time(rows, "x", "month", keys=["k"]), "month", keys=["k"]),
-            id="median",
-        ),
+        pytest.param(beside_monthly_medians, id="median"),
         pytest.param(lambda rows: flag_repeats(rows, ["k"], flag_col="repeat"), id="repeats"),
         pytest.param(lambda rows: sl.pad_rows_by_time(rows, keys=["k"]), id="padding"),
         pytest.param(

@@ -68,7 +68,9 @@ def binned_matrix(length, span):
     return shares.T @ at_knots @ shares
 
 
-@pytest.mark.parametrize(("length", "span"), [(173, 0.75), (174, 0.75), (345, 0.75), (1000, 0.75), (600, 0.3), (131, 1)])
+@pytest.mark.parametrize(
+    ("length", "span"), [(173, 0.75), (174, 0.75), (345, 0.75), (1000, 0.75), (600, 0.3), (131, 1)]
+)
 def test_no_series_can_push_the_binned_trend_past_its_error_bound(length, span):
     """The error is linear in the values, so its worst case is the norm of a row of one matrix."""
     error = binned_matrix(length, span) - loess_matrix(np.arange(length), span)

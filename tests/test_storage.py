@@ -53,6 +53,7 @@ def test_upserts_and_removals_across_compactions(spark, table):
 
     table.upsert(spark.createDataFrame([(7, 7)], table.schema), "batch-1")
     assert rows_of(table.read()) == sorted(expected.items())
+    assert rows_of(KeyedTable.open(spark, table.folder, ["k"]).read()) == rows_of(table.read())
     assert table.labels() == [f"batch-{number}" for number in range(6)]
     assert rows_of(table.written_by("batch-2")) == [(2, 3), (3, 3)]
     assert len({path.rsplit("/", 1)[0] for path in table.read().inputFiles()}) == 2

@@ -69,7 +69,8 @@ def test_weeks_can_start_on_any_day(spark):
 
 def test_zoned_buckets_follow_the_wall_clock_when_it_is_set_back(spark):
     with settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
-        half_hours = spark.range(52).selectExpr("timestamp_seconds(unix_seconds(TIMESTAMP '2019-11-03') + id * 1800) AS t")
+        midnight = F.unix_seconds(F.expr("TIMESTAMP '2019-11-03'"))
+        half_hours = spark.range(52).select(F.timestamp_seconds(midnight + F.col("id") * 1800).alias("t"))
         counts = {"n": sl.row_count()}
         assert [n for _, n in rows_of(sl.summarise_by_time(half_hours, "day", counts))] == [50, 2]
         assert [n for _, n in rows_of(sl.summarise_by_time(half_hours, "hour", counts))] == [2] * 26
