@@ -21,6 +21,11 @@ def nan_to_null(value: ColumnLike) -> Column:
     return F.when(~F.isnan(value), as_column(value))
 
 
+def zero_if_missing(value: ColumnLike) -> Column:
+    """The number as a double, or 0 in place of null and NaN."""
+    return F.coalesce(nan_to_null(value).cast("double"), F.lit(0.0))
+
+
 def is_present(field: StructField) -> Column:
     """Whether a column of any type is neither null nor NaN, in a form that Parquet can filter on."""
     value = F.col(field.name)

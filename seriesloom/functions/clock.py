@@ -69,6 +69,11 @@ def month_number(stamp: ColumnLike) -> Column:
     return F.year(stamp) * 12 + F.month(stamp) - 1
 
 
+def first_of_month(number: Column) -> Column:
+    """The first day of the month with this :func:`month_number`."""
+    return F.make_date(floor_div(number, 12), number % 12 + 1, F.lit(1))
+
+
 def second_of_day(stamp: ColumnLike) -> Column:
     """Whole seconds on the wall clock since midnight."""
     return F.pmod(epoch_seconds(stamp), F.lit(SECONDS_PER_DAY))
@@ -178,13 +183,20 @@ class Grid:
     def index_at_or_before(self, stamp: Column) -> Column:
         """The index of the latest grid stamp that is not after ``stamp``."""
         guess = self.index_of(stamp)
-        return guess - (self.at(guess) > stamp).cast("int")
+        return guess if self._counts_dates else guess - (self.at(guess) > stamp).cast("int")
 
     def index_before(self, stamp: Column) -> Column:
         """The index of the latest grid stamp that is strictly before ``stamp``."""
+        if self._counts_dates:
+            return self.index_of(F.date_sub(stamp, 1))
         guess = self.index_of(stamp)
         return guess - (self.at(guess) >= stamp).cast("int")
 
+    @property
+    def _counts_dates(self) -> bool:
+        """Whether stamps are no finer than the unit, so that counting units is already exact."""
+        return self.dtype == DATE and isinstance(self.unit, str) and self.unit == "day"
+
     def _advance(self, amount: Column, unit: str) -> Column:
         if unit == "second" and self.dtype == ZONED:
             return F.timestamp_micros(F.unix_micros(self.origin) + amount * 1_000_000)

@@ -18,7 +18,7 @@ _POWERS = 9 + _MOMENTS
 # Below this determinant of the scaled normal equations, running sums lose too many digits.
 _WELL_CONDITIONED = 1e-6
 
-_RECENT_LIMIT = 32
+_MAX_KEPT_SMOOTHERS, _MAX_KEPT_LENGTH = 32, 2000
 _recent: dict[tuple[bytes, float], Smoother] = {}
 
 
@@ -60,6 +60,8 @@ class Smoother:
         self._points = np.flatnonzero(distinct_before[self._stop] - distinct_before[self._start] > 2)
         self._runs, shift, scale = self._split_into_runs()
 
+        # Each point's weights become polynomials about its run's centre. Applied to the running sums
+        # of mass they give its normal equations, whose solution is again such a polynomial.
         weights = np.tensordot(np.vander(shift, _POWERS, increasing=True), _SHIFTED_WEIGHTS, 1)
         weights *= np.vander(scale, _POWERS, increasing=True)[:, None, None, :]
         s0, s1, s2, s3, s4 = np.einsum("nksj,nsj->kn", weights, self._side_sums(self._mass))
@@ -115,14 +117,16 @@ class Smoother:
 def smoother_for(times: np.ndarray, span: float) -> Smoother:
     """The smoother whose bandwidth reaches the ``floor(span * n)``-th nearest point.
 
-    Many series are spaced alike, so the most recently used smoothers are kept.
+    Many short series are spaced alike, so the most recently used smoothers are kept.
     """
     offsets = times - times[:1]
     key = (offsets.tobytes(), span)
-    _recent[key] = _recent.pop(key, None) or Smoother(offsets, nearest_distance(offsets, int(span * len(times))))
-    if len(_recent) > _RECENT_LIMIT:
+    smoother = _recent.pop(key, None) or Smoother(offsets, nearest_distance(offsets, int(span * len(times))))
+    if len(times) <= _MAX_KEPT_LENGTH:
+        _recent[key] = smoother
+    if len(_recent) > _MAX_KEPT_SMOOTHERS:
         del _recent[next(iter(_recent))]
-    return _recent[key]
+    return smoother
 
 
 def smooth_columns(times: np.ndarray, *columns: np.ndarray, span: float) -> list[np.ndarray]:

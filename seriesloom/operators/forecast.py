@@ -9,10 +9,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seriesloom.functions import clock
-from seriesloom.functions.aggregates import nan_to_null
+from seriesloom.functions.aggregates import zero_if_missing
 from seriesloom.functions.clock import DATE, SECONDS_PER_DAY, Grid
 from seriesloom.functions.periods import Period, PeriodLike
-from seriesloom.operators.columns import find_time_column
+from seriesloom.operators.columns import drop_missing, find_time_column
 from seriesloom.operators.grids import explode_range
 from seriesloom.operators.index import steps_after
 from seriesloom.operators.joins import join_on
@@ -50,9 +50,9 @@ class SeasonalTrend:
             self._variables(rows)
             .groupBy(*self.keys, "_season")
             .agg(
-                *named(self._fit.moments()),
+                *named(self._solver.moments()),
                 F.max(self.time_col).alias("history_end"),
-                F.max(self._fit.variable(_TIME)).alias("anchor_day"),
+                F.max(self._solver.variable(_TIME)).alias("anchor_day"),
             )
         )
         return self._models(seasons, self.keys)
@@ -70,38 +70,13 @@ class SeasonalTrend:
             raise ValueError("fitting on a grid needs steps of equal length and no regressors")
         _, dtype = find_time_column(rows, self.time_col)
         grid = Grid.since_epoch(step, dtype)
-        number, amount = F.col("_step"), F.coalesce(nan_to_null(self.value).cast("double"), F.lit(0.0))
-        phase = F.pmod(number, F.lit(cycle))
-        series = (
-            rows.where(F.col(self.time_col).isNotNull())
-            .withColumn("_step", grid.index_of(F.col(self.time_col)))
-            .groupBy(*self.keys, phase.alias("_phase"))
-            .agg(
-                F.min(number).alias("_first"),
-                F.max(number).alias("_last"),
-                F.array(F.sum(amount), F.sum(amount * number)).alias("_sums"),
-            )
-            .groupBy(*self.keys)
-            .agg(
-                F.min("_first").alias("_first"),
-                F.max("_last").alias("_last"),
-                F.map_from_entries(F.collect_list(F.struct("_phase", "_sums"))).alias("_sums"),
-            )
-        )
+        seasons = self._sums_per_season(rows, grid, cycle)
 
-        # One row per season, at the first step that belongs to it.
-        first, last, count = F.col("_first"), F.col("_last"), F.col("_rows")
-        seasons = explode_range(series, first, F.least(last, first + (cycle - 1)), "_step").withColumns(
-            {
-                self.time_col: grid.at(number),
-                "_rows": clock.floor_div(last - number, cycle) + 1,
-                "_sums": F.coalesce(F.try_element_at("_sums", phase), F.lit([0.0, 0.0])),
-            }
-        )
+        number, last, count = F.col("_step"), F.col("_last"), F.col("_rows")
         days_per_step = step.size / (SECONDS_PER_DAY if step.base_unit == "second" else 1)
         first_day, to_middle = self._day_number(seasons), (count - 1) * (cycle / 2)
         total, weighted_total = F.get("_sums", 0), F.get("_sums", 1)
-        moments = self._fit.known_moments(
+        moments = self._solver.known_moments(
             means=[total / count, first_day + to_middle * days_per_step],
             scatter={
                 (_TARGET, _TIME): (weighted_total - total * (number + to_middle)) * days_per_step,
@@ -155,7 +130,7 @@ class SeasonalTrend:
         if self.regressors:
             raise ValueError("standard errors are available only for models without regressors")
         scored = join_on(self._variables(rows), models, self.keys)
-        residual = self._fit.variable(_TARGET) - self._prediction(rows)
+        residual = self._solver.variable(_TARGET) - self._prediction(rows)
         squares = scored.groupBy(*self.keys).agg(F.sum(residual**2).alias("_squares"))
         freedom = F.col("train_rows") - F.size("seasons") - 1
         variance = F.when(freedom > 0, F.col("_squares") / freedom).alias("residual_variance")
@@ -171,26 +146,11 @@ class SeasonalTrend:
         month = F.col("_month")
         usable = self._variables(series).where("_complete")
         usable = usable.withColumn("_month", clock.month_number(self.time_col))
-
-        in_season = Window.partitionBy(*self.keys, "_season").orderBy(self.time_col)
-        so_far = in_season.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        states = usable.withColumn("_final_month", F.max(month).over(Window.partitionBy(*self.keys)))
-        states = states.withColumns(
-            {
-                **self._fit.moments(so_far),
-                "history_end": F.col(self.time_col),
-                "anchor_day": self._fit.variable(_TIME),
-                "_current_until": F.coalesce(F.lead(month).over(in_season), "_final_month"),
-            }
-        )
-        fold = [*self.keys, "_cutoff"]
-        models = self._models(explode_range(states, month + 1, F.col("_current_until"), "_cutoff"), fold)
-
         tests = explode_range(usable, month - (horizon_months - 1), month, "_cutoff")
-        error = self._fit.variable(_TARGET) - self._prediction(series)
-        cutoff = F.add_months(F.lit("0001-01-01"), F.col("_cutoff") - 12).alias("cutoff")
+        error = self._solver.variable(_TARGET) - self._prediction(series)
+        cutoff = clock.first_of_month(F.col("_cutoff")).alias("cutoff")
         return (
-            join_on(models, tests, fold)
+            join_on(self._models_before_each_month(usable), tests, [*self.keys, "_cutoff"])
             .withColumn("_error", error)
             .groupBy(*self.keys, cutoff, "train_rows")
             .agg(
@@ -201,7 +161,7 @@ class SeasonalTrend:
         )
 
     @property
-    def _fit(self) -> LeastSquares:
+    def _solver(self) -> LeastSquares:
         return LeastSquares(1 + len(self.regressors))
 
     def _day_number(self, rows: DataFrame) -> Column:
@@ -210,37 +170,82 @@ class SeasonalTrend:
         return number if dtype == DATE else number / SECONDS_PER_DAY
 
     def _variables(self, rows: DataFrame) -> DataFrame:
-        dated = rows.where(F.col(self.time_col).isNotNull()).withColumns(
+        dated = drop_missing(rows, self.time_col).withColumns(
             {"_season": self.season(self.time_col), "_day": self._day_number(rows)}
         )
         names = (self.value, "_day", *self.regressors)
-        return self._fit.with_variables(dated, [F.col(name) for name in names])
+        return self._solver.with_variables(dated, [F.col(name) for name in names])
+
+    def _sums_per_season(self, rows: DataFrame, grid: Grid, cycle: int) -> DataFrame:
+        """One row per key and season in its range, even if no row fell in that season.
+
+        The row is stamped with the season's first ``_step``, and has the series' ``_last`` step, the
+        season's number of steps as ``_rows``, and the ``_sums`` of value and of value times step.
+        """
+        number, amount = F.col("_step"), zero_if_missing(self.value)
+        phase = F.pmod(number, F.lit(cycle))
+        numbered = drop_missing(rows, self.time_col).withColumn("_step", grid.index_of(F.col(self.time_col)))
+        phases = numbered.groupBy(*self.keys, phase.alias("_phase")).agg(
+            F.min(number).alias("_first"),
+            F.max(number).alias("_last"),
+            F.array(F.sum(amount), F.sum(amount * number)).alias("_sums"),
+        )
+        series = phases.groupBy(*self.keys).agg(
+            F.min("_first").alias("_first"),
+            F.max("_last").alias("_last"),
+            F.map_from_entries(F.collect_list(F.struct("_phase", "_sums"))).alias("_sums"),
+        )
+        first, last = F.col("_first"), F.col("_last")
+        return explode_range(series, first, F.least(last, first + (cycle - 1)), "_step").withColumns(
+            {
+                self.time_col: grid.at(number),
+                "_rows": clock.floor_div(last - number, cycle) + 1,
+                "_sums": F.coalesce(F.try_element_at("_sums", phase), F.lit([0.0, 0.0])),
+            }
+        )
+
+    def _models_before_each_month(self, usable: DataFrame) -> DataFrame:
+        """One model per key and ``_cutoff`` month, from each season's last running moments before it."""
+        month = F.col("_month")
+        in_season = Window.partitionBy(*self.keys, "_season").orderBy(self.time_col)
+        so_far = in_season.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        bounded = usable.withColumn("_final_month", F.max(month).over(Window.partitionBy(*self.keys)))
+        states = bounded.withColumns(
+            {
+                **self._solver.moments(so_far),
+                "history_end": F.col(self.time_col),
+                "anchor_day": self._solver.variable(_TIME),
+                "_current_until": F.coalesce(F.lead(month).over(in_season), "_final_month"),
+            }
+        )
+        seasons = explode_range(states, month + 1, F.col("_current_until"), "_cutoff")
+        return self._models(seasons, [*self.keys, "_cutoff"])
 
     def _models(self, seasons: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Combine the moments of each key's seasons into one model row."""
-        fit = self._fit
-        means = F.array(*(fit.mean(i) for i in (_TARGET, *fit.predictors))).alias("means")
+        solver = self._solver
+        means = F.array(*(solver.mean(i) for i in (_TARGET, *solver.predictors))).alias("means")
         season = F.when(F.col("_rows") > 0, F.struct("_season", F.struct("_rows", means)))
         pooled = seasons.groupBy(*keys).agg(
-            *named(fit.pooled_scatter()),
+            *named(solver.pooled_scatter()),
             F.max("history_end").alias("history_end"),
             F.sum("_rows").alias("train_rows"),
             F.max("anchor_day").alias("anchor_day"),
             F.map_from_entries(F.collect_list(season)).alias("seasons"),
         )
 
-        slope = F.try_divide(fit.scatter(_TARGET, _TIME), fit.scatter(_TIME, _TIME))
+        slope = F.try_divide(solver.scatter(_TARGET, _TIME), solver.scatter(_TIME, _TIME))
         effects = F.lit(None).cast("array<double>")
         if self.regressors:
-            pooled = fit.solve(pooled)
+            pooled = solver.solve(pooled)
             determined = F.col("_determinant") > SINGULAR
-            slope = F.when(determined, fit.slope(_TIME)).otherwise(slope)
-            effects = F.when(determined, F.array(*(fit.slope(i) for i in fit.predictors[1:])))
+            slope = F.when(determined, solver.slope(_TIME)).otherwise(slope)
+            effects = F.when(determined, F.array(*(solver.slope(i) for i in solver.predictors[1:])))
 
         def describe_season(_: Column, moments: Column) -> Column:
             mean = moments["means"]
             level = mean[_TARGET] + F.col("slope") * (F.col("anchor_day") - mean[_TIME])
-            level -= self._regressor_part([mean[i] for i in fit.predictors[1:]])
+            level -= self._regressor_part([mean[i] for i in solver.predictors[1:]])
             fields = {"train_rows": moments["_rows"], "mean_day": mean[_TIME], "level": level}
             return F.struct(*named(fields))
 
@@ -248,7 +253,7 @@ class SeasonalTrend:
             *keys,
             *("history_end", "train_rows", "anchor_day", "slope", "effects"),
             F.transform_values("seasons", describe_season).alias("seasons"),
-            fit.scatter(_TIME, _TIME).alias("day_scatter"),
+            solver.scatter(_TIME, _TIME).alias("day_scatter"),
         )
 
     def _regressor_part(self, values: Sequence[Column]) -> Column | int:

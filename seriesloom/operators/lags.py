@@ -8,18 +8,27 @@ one less than the length of a shorter series. A constant series gives null.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType, LongType
+from pyspark.sql.types import DataType, DoubleType, IntegerType, LongType
 
-from seriesloom.functions.aggregates import nan_to_null, row_count
+from seriesloom.functions.aggregates import row_count, zero_if_missing
 from seriesloom.functions.clock import Grid, epoch_number, floor_div
 from seriesloom.functions.periods import Period, PeriodLike
 from seriesloom.kernels import correlation
-from seriesloom.operators.columns import Columns, bind_rows, find_time_column, pivot_longer, resolve_columns
+from seriesloom.kernels.arrow import Kernel
+from seriesloom.operators.columns import (
+    Columns,
+    bind_rows,
+    drop_missing,
+    find_time_column,
+    pivot_longer,
+    resolve_columns,
+)
 from seriesloom.operators.grids import explode_range
 from seriesloom.operators.per_series import apply_per_series
 
@@ -114,11 +123,18 @@ def strongest_lags(
     return peaks.where(F.col("best_ccf").isNotNull()).withColumn("predictor", name)
 
 
-def _in_time_order(series, keys, time_col, columns, kernel, outputs) -> DataFrame:
+def _in_time_order(
+    series: DataFrame,
+    keys: Sequence[str],
+    time_col: str | None,
+    columns: Sequence[str],
+    kernel: Kernel,
+    outputs: Mapping[str, DataType],
+) -> DataFrame:
+    """Replace each series by what the kernel makes of its times and ``columns``."""
     time_col, dtype = find_time_column(series, time_col)
-    dated = series.where(F.col(time_col).isNotNull())
     inputs = [epoch_number(time_col, dtype), *map(F.col, columns)]
-    return apply_per_series(dated, keys, inputs, kernel, outputs, keep_rows=False)
+    return apply_per_series(drop_missing(series, time_col), keys, inputs, kernel, outputs, keep_rows=False)
 
 
 def autocorrelation_on_grid(
@@ -140,51 +156,40 @@ def autocorrelation_on_grid(
     """
     time_col, dtype = find_time_column(series, time_col)
     grid = Grid.since_epoch(Period.step(by), dtype)
-    points = series.where(F.col(time_col).isNotNull()).select(
-        *keys,
-        grid.index_of(F.col(time_col)).alias("_step"),
-        F.coalesce(nan_to_null(value).cast("double"), F.lit(0.0)).alias("_value"),
+    points = drop_missing(series, time_col).select(
+        *keys, grid.index_of(F.col(time_col)).alias("_step"), zero_if_missing(value).alias("_value")
+    )
+    # Only a block's own row has a mean, so sorting by the mean puts that row last.
+    products = apply_per_series(
+        _in_blocks(points, keys, block_steps, overlap=max_lag),
+        [*keys, "_block"],
+        [F.col(name) for name in ("_mean", "_block", "_first", "_last", "_step", "_value")],
+        partial(correlation.block_products, block_steps=block_steps, max_lag=max_lag),
+        {"lag": IntegerType(), "_sum": DoubleType()},
+        keep_rows=False,
     )
 
-    def block_of(step):
-        return floor_div(step, block_steps)
+    def normalise(lags, sums):
+        acf = sums / sums[0] if sums[0] > 0 else np.full(len(lags), np.nan)
+        return (acf, correlation.partial_autocorrelation(acf)) if with_pacf else (acf,)
+
+    per_lag = products.groupBy(*keys, "lag").agg(F.sum("_sum").alias("_sum"))
+    outputs = dict.fromkeys(["acf", "pacf"] if with_pacf else ["acf"], DoubleType())
+    inputs = [F.col("lag"), F.col("_sum")]
+    return apply_per_series(per_lag, keys, inputs, normalise, outputs, keep_rows=True).drop("_sum")
 
+
+def _in_blocks(points: DataFrame, keys: Sequence[str], block_steps: int, overlap: int) -> DataFrame:
+    """Each point in every ``_block`` that reaches it, and a row per block with its series' range and mean."""
     length = F.max("_step") - F.min("_step") + 1
+    # The mean of a constant series must be exact, or rounding noise would be correlated.
     is_constant = (row_count() == length) & (F.min("_value") == F.max("_value"))
     extents = points.groupBy(*keys).agg(
         F.min("_step").alias("_first"),
         F.max("_step").alias("_last"),
         F.when(is_constant, F.min("_value")).otherwise(F.sum("_value") / length).alias("_mean"),
     )
+    block_of = partial(floor_div, divisor=block_steps)
     blocks = explode_range(extents, block_of(F.col("_first")), block_of(F.col("_last")), "_block")
-    seen_from = F.sequence(block_of(F.col("_step") - max_lag), block_of(F.col("_step")))
-    members = points.withColumn("_block", F.explode(seen_from))
-
-    def block_products(means, blocks, firsts, lasts, steps, values):
-        # Only the block's own row has a mean, so it sorts last. Blocks before a series have none.
-        if np.isnan(means[-1]):
-            return np.empty(0, dtype=np.int32), np.empty(0)
-        block, first, last = int(blocks[-1]), int(firsts[-1]), int(lasts[-1])
-        start, stop = max(block * block_steps, first), (block + 1) * block_steps
-        deviations = np.full(min(stop + max_lag, last + 1) - start, -means[-1])
-        np.add.at(deviations, steps[:-1].astype(int) - start, values[:-1])
-        last_lag = min(max_lag, last - first)
-        products = correlation.lagged_products(deviations, deviations[: stop - start], last_lag)
-        return np.arange(last_lag + 1, dtype=np.int32), products
-
-    def normalise(lags, products):
-        acf = products / products[0] if products[0] > 0 else np.full(len(lags), np.nan)
-        return (acf, correlation.partial_autocorrelation(acf)) if with_pacf else (acf,)
-
-    products = apply_per_series(
-        bind_rows(blocks, members),
-        [*keys, "_block"],
-        [F.col(name) for name in ("_mean", "_block", "_first", "_last", "_step", "_value")],
-        block_products,
-        {"lag": IntegerType(), "_sum": DoubleType()},
-        keep_rows=False,
-    )
-    sums = products.groupBy(*keys, "lag").agg(F.sum("_sum").alias("_sum"))
-    outputs = dict.fromkeys(["acf", "pacf"] if with_pacf else ["acf"], DoubleType())
-    inputs = [F.col("lag"), F.col("_sum")]
-    return apply_per_series(sums, keys, inputs, normalise, outputs, keep_rows=True).drop("_sum")
+    reached_from = F.sequence(block_of(F.col("_step") - overlap), block_of(F.col("_step")))
+    return bind_rows(blocks, points.withColumn("_block", F.explode(reached_from)))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NumericType
 
@@ -132,7 +132,7 @@ def spread_over_period(
     return series.withColumn(value, period_total / parts)
 
 
-def in_time_order(keys: Sequence[str], time_col: str):
+def in_time_order(keys: Sequence[str], time_col: str) -> WindowSpec:
     """The window over one series, earliest row first."""
     return Window.partitionBy(*keys).orderBy(time_col)
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from seriesloom.functions.aggregates import nan_to_null, row_count
+from seriesloom.functions.aggregates import row_count, zero_if_missing
 from seriesloom.functions.clock import Grid, epoch_number, weekday_number
 from seriesloom.functions.periods import Period, PeriodLike
 from seriesloom.kernels.loess import place_knots, smooth_binned, smooth_columns
@@ -102,7 +102,7 @@ def smooth_on_grid(
 ) -> DataFrame:
     """Pad a long series with zeros and add a ``trend`` within 1% of a standard deviation of exact.
 
-    Spark shares the values out to a fixed number of evenly spaced knots per series, the fit runs
+    Spark shares the values out to a fixed number of knots per series, the fit runs
     on the knots alone, and Spark interpolates between them. Python sees the same few numbers
     however long the series is. A series no longer than the knots is smoothed exactly.
     """
@@ -111,7 +111,7 @@ def smooth_on_grid(
     grid = Grid.every(Period.step(by), F.col("_first"), dtype)
     # As one struct, null keys match in a plain join, which leaves the padded rows where they are.
     key = F.struct(*keys or [F.lit(0)]).alias("_series")
-    points = series.where(F.col(time_col).isNotNull()).select(key, time_col, value)
+    points = drop_missing(series, time_col).select(key, time_col, value)
 
     whole, last = Window.partitionBy("_series"), F.col("_last_step")
     layout = {
@@ -154,7 +154,7 @@ def _trend_at_knots(placed: DataFrame, value: str, span: float) -> DataFrame:
         return knots, smooth_binned(knots, totals[: len(knots)], span)
 
     layout = ["_series", "_first", "_last_step", "_stride", "_corner"]
-    amount = F.coalesce(nan_to_null(value).cast("double"), F.lit(0.0))
+    amount = zero_if_missing(value)
     intervals = placed.groupBy(*layout, "_knot").agg(
         F.sum(amount).alias("_total"), F.sum(amount * F.col("_step")).alias("_moment")
     )
