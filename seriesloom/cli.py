@@ -5,12 +5,12 @@ from __future__ import annotations
 import argparse
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from seriesloom.jobs import build, loads, members, panel, revisions
 from seriesloom.plans.catalog import named_queries
 from seriesloom.session import build_session
-from seriesloom.sources.exports import ExportSchemaError
 from seriesloom.sources.folders import child
 from seriesloom.streaming import jobs as streams
 from seriesloom.streaming.runner import StreamRun
@@ -56,8 +56,12 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     try:
         command(build_session(), **options)
-    except ExportSchemaError as error:
-        raise SystemExit(f"unusable export: {error}") from error
+    except (ValueError, FileNotFoundError, FileExistsError) as error:
+        raise SystemExit(f"seriesloom: {error}") from error
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "PATH_ALREADY_EXISTS"):
+            raise
+        raise SystemExit(f"seriesloom: {error}") from error
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -155,3 +155,10 @@ def test_the_command_line(spark, awkward_dir, tmp_path, capsys):
     for command in (["query", "weekly_optins"], ["load-optins"], ["stream", "monthly-revenue"]):
         cli.main([*command, str(awkward_dir), str(tmp_path)])
     assert all(files_in(tmp_path / name) for name in ("weekly_optins", "members", "monthly_revenue"))
+
+
+def test_the_command_line_reports_bad_arguments_in_one_line(spark, awkward_dir, tmp_path):
+    with pytest.raises(SystemExit, match="Path does not exist"):
+        cli.main(["build", str(tmp_path / "absent"), str(tmp_path)])
+    with pytest.raises(SystemExit, match="does not name a month"):
+        cli.main(["rebuild-month", str(awkward_dir), str(tmp_path), "2019"])
