@@ -26,7 +26,7 @@ def apply_to_series(
 ) -> Iterator[pa.RecordBatch]:
     """Yield the kernel's ``outputs`` after each series' other columns, or after its keys alone."""
     for table, bounds in _whole_series(batches, keys):
-        arrays = [table[name].to_numpy() for name in inputs]
+        arrays = [_as_floats(table[name].combine_chunks()) for name in inputs]
         results = [kernel(*(array[start:stop] for array in arrays)) for start, stop in pairwise(bounds)]
         kept = table.drop_columns(inputs)
         if not keep_rows:
@@ -35,6 +35,12 @@ def apply_to_series(
         yield from pa.table([*kept.columns, *added], names=[*kept.column_names, *outputs]).to_batches()
 
 
+def _as_floats(column: pa.Array) -> np.ndarray:
+    if pa.types.is_list(column.type):
+        return _as_floats(column.flatten()).reshape(len(column), -1)
+    return column.cast(pa.float64(), safe=False).to_numpy(zero_copy_only=False)
+
+
 def _whole_series(
     batches: Iterable[pa.RecordBatch], keys: Sequence[str]
 ) -> Iterator[tuple[pa.Table, list[int]]]:

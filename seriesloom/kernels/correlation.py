@@ -41,22 +41,24 @@ def block_products(
     blocks: np.ndarray,
     firsts: np.ndarray,
     lasts: np.ndarray,
-    steps: np.ndarray,
-    values: np.ndarray,
+    pack_starts: np.ndarray,
+    pack_values: np.ndarray,
     *,
     block_steps: int,
     max_lag: int,
 ) -> tuple[np.ndarray, np.ndarray]:
     """The lags and lag products of the pairs that start in one block of a zero-filled series.
 
-    The last row describes the block and its series; the rows before it are the observed points.
-    A block that lies ahead of its series has no such row, and no pairs.
+    The last row describes the block and its series. Each row before it is a pack of values at
+    consecutive steps. A block outside its series has no describing row, and no pairs.
     """
     if np.isnan(firsts[-1]):
         return np.empty(0, dtype=np.int32), np.empty(0)
     block, first, last = int(blocks[-1]), int(firsts[-1]), int(lasts[-1])
     start, stop = max(block * block_steps, first), (block + 1) * block_steps
     deviations = np.full(min(stop + max_lag, last + 1) - start, -means[-1])
-    np.add.at(deviations, steps[:-1].astype(int) - start, values[:-1])
+    places = pack_starts[:-1, None].astype(int) - start + np.arange(pack_values.shape[1])
+    inside = (places >= 0) & (places < len(deviations))
+    deviations[places[inside]] += pack_values[:-1][inside]
     last_lag = min(max_lag, last - first)
     return np.arange(last_lag + 1, dtype=np.int32), lagged_products(deviations, deviations[: stop - start], last_lag)

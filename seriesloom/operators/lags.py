@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, IntegerType, LongType
 
-from seriesloom.functions.aggregates import row_count, zero_if_missing
 from seriesloom.functions.clock import Grid, epoch_number, floor_div
 from seriesloom.functions.periods import Period, PeriodLike
 from seriesloom.kernels import correlation
@@ -30,6 +29,7 @@ from seriesloom.operators.columns import (
     resolve_columns,
 )
 from seriesloom.operators.grids import explode_range
+from seriesloom.operators.packing import pack_steps
 from seriesloom.operators.per_series import apply_per_series
 
 DEFAULT_MAX_LAG = 1000
@@ -138,7 +138,7 @@ def _in_time_order(
 
 
 def autocorrelation_on_grid(
-    series: DataFrame,
+    rows: DataFrame,
     value: str,
     by: PeriodLike,
     *,
@@ -148,22 +148,19 @@ def autocorrelation_on_grid(
     with_pacf: bool = False,
     block_steps: int = 4096,
 ) -> DataFrame:
-    """``acf``, and ``pacf`` if asked for, per ``lag`` of a long series in which absent steps count as 0.
+    """``acf``, and ``pacf`` if asked for, per ``lag`` of the sums per step of ``by``.
 
-    Lags count steps of ``by``. The series is never padded or gathered: it is cut into blocks of
-    ``block_steps``, each with the ``max_lag`` steps that follow it, and Spark adds up the blocks'
+    Steps without a value count as 0. The series is never padded or gathered: it is cut into blocks
+    of ``block_steps``, each with the ``max_lag`` steps that follow it, and Spark adds up the blocks'
     lag products. One very long series therefore spreads over the cluster like many short ones.
     """
-    time_col, dtype = find_time_column(series, time_col)
-    grid = Grid.since_epoch(Period.step(by), dtype)
-    points = drop_missing(series, time_col).select(
-        *keys, grid.index_of(F.col(time_col)).alias("_step"), zero_if_missing(value).alias("_value")
-    )
+    time_col, dtype = find_time_column(rows, time_col)
+    packs = pack_steps(rows, value, Grid.since_epoch(Period.step(by), dtype), keys, time_col)
     # Only a block's own row has a mean, so sorting by the mean puts that row last.
     products = apply_per_series(
-        _in_blocks(points, keys, block_steps, overlap=max_lag),
+        _in_blocks(packs, keys, block_steps, overlap=max_lag),
         [*keys, "_block"],
-        [F.col(name) for name in ("_mean", "_block", "_first", "_last", "_step", "_value")],
+        [F.col(name) for name in ("_mean", "_block", "_first", "_last", "_start", "_sums")],
         partial(correlation.block_products, block_steps=block_steps, max_lag=max_lag),
         {"lag": IntegerType(), "_sum": DoubleType()},
         keep_rows=False,
@@ -179,17 +176,23 @@ def autocorrelation_on_grid(
     return apply_per_series(per_lag, keys, inputs, normalise, outputs, keep_rows=True).drop("_sum")
 
 
-def _in_blocks(points: DataFrame, keys: Sequence[str], block_steps: int, overlap: int) -> DataFrame:
-    """Each point in every ``_block`` that reaches it, and a row per block with its series' range and mean."""
-    length = F.max("_step") - F.min("_step") + 1
+def _in_blocks(packs: DataFrame, keys: Sequence[str], block_steps: int, overlap: int) -> DataFrame:
+    """Each pack in every ``_block`` that reaches it, and a row per block with its series' range and mean."""
+    first, last = F.col("_first"), F.col("_last")
+    observed = F.slice("_sums", (first - F.col("_start") + 1).cast("int"), (last - first + 1).cast("int"))
+    lowest, highest = F.min(F.array_min(observed)), F.max(F.array_max(observed))
+    length = F.max(last) - F.min(first) + 1
+    total = F.sum(F.aggregate("_sums", F.lit(0.0), lambda so_far, value: so_far + value))
     # The mean of a constant series must be exact, or rounding noise would be correlated.
-    is_constant = (row_count() == length) & (F.min("_value") == F.max("_value"))
-    extents = points.groupBy(*keys).agg(
-        F.min("_step").alias("_first"),
-        F.max("_step").alias("_last"),
-        F.when(is_constant, F.min("_value")).otherwise(F.sum("_value") / length).alias("_mean"),
+    is_constant = (F.sum(last - first + 1) == length) & (lowest == highest)
+    extents = packs.groupBy(*keys).agg(
+        F.min(first).alias("_first"),
+        F.max(last).alias("_last"),
+        F.when(is_constant, lowest).otherwise(total / length).alias("_mean"),
+    )
+    own_blocks = floor_div(first, block_steps), floor_div(last, block_steps)
+    reached_from = F.sequence(floor_div(first - overlap, block_steps), floor_div(last, block_steps))
+    return bind_rows(
+        explode_range(extents, *own_blocks, "_block"),
+        packs.withColumn("_block", F.explode(reached_from)).drop("_first", "_last"),
     )
-    block_of = partial(floor_div, divisor=block_steps)
-    blocks = explode_range(extents, block_of(F.col("_first")), block_of(F.col("_last")), "_block")
-    reached_from = F.sequence(block_of(F.col("_step") - overlap), block_of(F.col("_step")))
-    return bind_rows(blocks, points.withColumn("_block", F.explode(reached_from)))

@@ -22,13 +22,13 @@ def apply_per_series(
 ) -> DataFrame:
     """Call ``kernel`` on each series, and return its equally long arrays as the ``outputs`` columns.
 
-    The kernel gets ``inputs`` as float arrays sorted by the first of them, with NaN for null. With
-    ``keep_rows`` it returns one value per row, which is added to that row. Otherwise it returns any
-    number of new rows, which get the series' keys.
+    The kernel gets ``inputs`` as float arrays sorted by the first of them, with NaN for null; a column
+    of equally long arrays becomes a matrix. With ``keep_rows`` it returns one value per row, which is
+    added to that row. Otherwise it returns any number of new rows, which get the series' keys.
     """
     names = [f"_input_{place}" for place in range(len(inputs))]
     kept = series.columns if keep_rows else list(keys)
-    rows = series.select(*kept, *(column.cast("double").alias(name) for name, column in zip(names, inputs)))
+    rows = series.select(*kept, *(column.alias(name) for name, column in zip(names, inputs)))
     together = rows.repartition(*keys) if keys else rows.repartition(1)
 
     types = {**{name: series.schema[name].dataType for name in kept}, **outputs}

@@ -15,13 +15,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from seriesloom.functions.aggregates import row_count, zero_if_missing
+from seriesloom.functions.aggregates import row_count
 from seriesloom.functions.clock import Grid, epoch_number, weekday_number
 from seriesloom.functions.periods import Period, PeriodLike
 from seriesloom.kernels.loess import place_knots, smooth_binned, smooth_columns
 from seriesloom.kernels.refits import backfit_trend_and_season
 from seriesloom.operators.columns import drop_missing, find_time_column
-from seriesloom.operators.padding import pad_by_time
+from seriesloom.operators.grids import explode_range
+from seriesloom.operators.joins import join_on
+from seriesloom.operators.packing import pack_steps
 from seriesloom.operators.per_series import apply_per_series
 
 DEFAULT_SPAN = 0.75
@@ -92,7 +94,7 @@ def decompose_by_weekday(
 
 
 def smooth_on_grid(
-    series: DataFrame,
+    rows: DataFrame,
     value: str,
     by: PeriodLike,
     *,
@@ -100,68 +102,88 @@ def smooth_on_grid(
     time_col: str | None = None,
     span: float = DEFAULT_SPAN,
 ) -> DataFrame:
-    """Pad a long series with zeros and add a ``trend`` within 1% of a standard deviation of exact.
+    """Sum ``value`` for every step of ``by``, 0 if it has none, and add a ``trend`` for long series.
 
-    Spark shares the values out to a fixed number of knots per series, the fit runs
-    on the knots alone, and Spark interpolates between them. Python sees the same few numbers
-    however long the series is. A series no longer than the knots is smoothed exactly.
+    The trend is within 1% of the series' standard deviation of the exact one, and exact if the
+    series is short. Spark sums the values between a fixed number of knots per series, the fit runs
+    on the knots alone, and Spark interpolates between them. Python thus sees the same few numbers
+    however long the series is.
     """
     _check_span(span)
-    time_col, dtype = find_time_column(series, time_col)
-    grid = Grid.every(Period.step(by), F.col("_first"), dtype)
-    # As one struct, null keys match in a plain join, which leaves the padded rows where they are.
-    key = F.struct(*keys or [F.lit(0)]).alias("_series")
-    points = drop_missing(series, time_col).select(key, time_col, value)
-
-    whole, last = Window.partitionBy("_series"), F.col("_last_step")
-    layout = {
-        "_stride": F.greatest(F.ceil(last / round(KNOTS_PER_SPAN / span)), F.lit(1)),
-        "_corner": ((F.floor((last + 1) * span) - 1) / 2).cast("long"),
-    }
-    measured = (
-        points.withColumns({"_first": F.min(time_col).over(whole), "_end": F.max(time_col).over(whole)})
-        .withColumn("_last_step", grid.index_of(F.col("_end")))
-        .withColumns(layout)
-    )
-    curves = _trend_at_knots(_with_knot(measured, grid, time_col), value, span)
-
-    padded = pad_by_time(points, by, keys=["_series"], time_col=time_col, fill=0)
-    placed = _with_knot(padded.join(curves.hint("shuffle_hash"), "_series", "left"), grid, time_col)
+    time_col, dtype = find_time_column(rows, time_col)
+    grid = Grid.since_epoch(Period.step(by), dtype)
+    packs = _with_knot_layout(pack_steps(rows, value, grid, keys, time_col), keys, span)
+    step = F.col("_step")
+
+    observed = packs.select("*", F.posexplode("_sums").alias("_step", "_sum"))
+    observed = observed.withColumn("_step", F.col("_start") + step).where((F.col("_sum") != 0) | (step == 0))
+    curves = _trend_at_knots(observed, keys, span)
+
+    # Curves can outweigh the rows they came from, so their estimated size must not earn a broadcast.
+    with_curves = join_on(packs, curves.hint("shuffle_hash"), keys)
+    every_step = explode_range(with_curves, F.col("_covers_from"), F.col("_last"), "_step")
     left, right = (F.get("_curve", F.col("_knot") + side) for side in (0, 1))
-    past_knot = F.col("_step") - left["step"]
     slope = (right["trend"] - left["trend"]) / (right["step"] - left["step"])
-    trend = left["trend"] + F.when(past_knot == 0, 0).otherwise(slope * past_knot)
-    return placed.select(*(f"_series.{name}" for name in keys), time_col, value, trend.alias("trend"))
+    trend = left["trend"] + F.when(step == left["step"], 0).otherwise(slope * (step - left["step"]))
+    return every_step.withColumn("_knot", _knot_before_step()).select(
+        *keys,
+        grid.at(F.col("_origin") + step).alias(time_col),
+        F.coalesce(F.get("_sums", F.greatest(step - F.col("_start"), F.lit(-1)).cast("int")), F.lit(0)).alias(value),
+        trend.alias("trend"),
+    )
+
+
+def _with_knot_layout(packs: DataFrame, keys: Sequence[str], span: float) -> DataFrame:
+    """Count each series' steps from its ``_origin``, and add where its knots lie.
+
+    A pack covers the steps since the previous pack's last, so that together they leave no gap.
+    """
+    ordered = Window.partitionBy(*keys).orderBy("_start")
+    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    origin, last_step = F.min("_first").over(whole), F.col("_last_step")
+    renumbered = packs.select(
+        *keys,
+        "_sums",
+        origin.alias("_origin"),
+        (F.col("_start") - origin).alias("_start"),
+        (F.col("_last") - origin).alias("_last"),
+        (F.max("_last").over(whole) - origin).alias("_last_step"),
+        F.coalesce(F.lag("_last").over(ordered) + 1 - origin, F.lit(0)).alias("_covers_from"),
+    )
+    return renumbered.withColumns(
+        {
+            "_stride": F.greatest(F.ceil(last_step / round(KNOTS_PER_SPAN / span)), F.lit(1)),
+            "_corner": ((F.floor((last_step + 1) * span) - 1) / 2).cast("long"),
+        }
+    )
 
 
-def _with_knot(rows: DataFrame, grid: Grid, time_col: str) -> DataFrame:
-    """Add each row's ``_step``, and which ``_knot`` of ``place_knots`` starts its interval."""
+def _knot_before_step() -> Column:
+    """Which knot of ``place_knots`` starts the interval that ``_step`` lies in."""
     step, stride, corner = F.col("_step"), F.col("_stride"), F.col("_corner")
     far_corner = F.col("_last_step") - corner
     # Stretching the short intervals ahead of each corner makes all intervals one stride long.
     stretch = F.pmod(-corner, stride) + F.when(step < far_corner, 0).otherwise(F.pmod(corner - far_corner, stride))
-    numbered = rows.withColumn("_step", grid.index_of(F.col(time_col)))
-    return numbered.withColumn("_knot", ((step + stretch) / stride).cast("int"))
+    return ((step + stretch) / stride).cast("int")
 
 
-def _trend_at_knots(placed: DataFrame, value: str, span: float) -> DataFrame:
-    """One row per series with its knot layout and a ``_curve`` of each knot's step and trend."""
+def _trend_at_knots(observed: DataFrame, keys: Sequence[str], span: float) -> DataFrame:
+    """One row per series, with a ``_curve`` of each knot's step and trend."""
 
     def fit(interval, total, moment, last_step, stride):
         knots, left = place_knots(int(last_step[0]), int(stride[0]), span), interval.astype(int)
         to_right = (moment - total * knots[left]) / np.diff(knots, append=np.inf)[left]
-        totals = np.bincount(np.append(left, left + 1), np.append(total - to_right, to_right))
+        totals = np.bincount(np.append(left, left + 1), np.append(total - to_right, to_right), len(knots))
         return knots, smooth_binned(knots, totals[: len(knots)], span)
 
-    layout = ["_series", "_first", "_last_step", "_stride", "_corner"]
-    amount = zero_if_missing(value)
-    intervals = placed.groupBy(*layout, "_knot").agg(
+    amount = F.col("_sum").cast("double")
+    intervals = observed.groupBy(*keys, "_last_step", "_stride", _knot_before_step().alias("_knot")).agg(
         F.sum(amount).alias("_total"), F.sum(amount * F.col("_step")).alias("_moment")
     )
     inputs = [F.col(name) for name in ("_knot", "_total", "_moment", "_last_step", "_stride")]
     outputs = {"step": DoubleType(), "trend": DoubleType()}
-    fitted = apply_per_series(intervals, layout, inputs, fit, outputs, keep_rows=False)
-    return fitted.groupBy(*layout).agg(F.sort_array(F.collect_list(F.struct(*outputs))).alias("_curve"))
+    fitted = apply_per_series(intervals, keys, inputs, fit, outputs, keep_rows=False)
+    return fitted.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct(*outputs))).alias("_curve"))
 
 
 def _check_span(span: float) -> None:

@@ -80,12 +80,6 @@ def page_views_by_day(traffic: DataFrame) -> DataFrame:
     return sum_by_traffic_date(readable_days(traffic), "page_views")
 
 
-def page_views_by_hour(traffic: DataFrame, keys: Sequence[str] = SITE) -> DataFrame:
-    """Page views per key and hour that has rows, skipping nulls."""
-    page_views = total("page_views", skip_missing=True).alias("page_views")
-    return readable_hours(traffic).groupBy(*keys, "hour_start").agg(page_views)
-
-
 def dates_as_midnights(traffic_days: DataFrame) -> DataFrame:
     """Present ``traffic_date`` in the export's terms: as ``date_hour``, the day's first hour."""
     renamed = traffic_days.withColumnRenamed("traffic_date", "date_hour")

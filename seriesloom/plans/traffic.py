@@ -21,7 +21,6 @@ from seriesloom.plans.prepare import (
     MEASURE_RANGE,
     SITE,
     dates_as_midnights,
-    page_views_by_hour,
     readable_days,
     readable_hours,
     traffic_by_day,
@@ -78,22 +77,26 @@ def traffic_six_hour_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _page_view_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    return readable_hours(read_table(spark, data_dir, "traffic_hourly")).select(*SITE, "hour_start", "page_views")
+
+
 def hourly_autocorrelation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's autocorrelation of hourly page views over a week of lags, to reveal its cycles."""
-    hourly = page_views_by_hour(read_table(spark, data_dir, "traffic_hourly"))
-    return autocorrelation_on_grid(hourly, "page_views", "hour", keys=SITE, max_lag=clock.HOURS_PER_WEEK)
+    hours = _page_view_hours(spark, data_dir)
+    return autocorrelation_on_grid(hours, "page_views", "hour", keys=SITE, max_lag=clock.HOURS_PER_WEEK)
 
 
 def network_hourly_lags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Autocorrelation and partial autocorrelation of the hourly page views of all sites together."""
-    hourly = page_views_by_hour(read_table(spark, data_dir, "traffic_hourly"), keys=())
-    return autocorrelation_on_grid(hourly, "page_views", "hour", with_pacf=True)
+    hours = _page_view_hours(spark, data_dir)
+    return autocorrelation_on_grid(hours, "page_views", "hour", with_pacf=True)
 
 
 def approx_hourly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Page views for every hour of each site, with a trend within 1% of a deviation of exact."""
-    hourly = page_views_by_hour(read_table(spark, data_dir, "traffic_hourly"))
-    return smooth_on_grid(hourly, "page_views", "hour", keys=SITE)
+    hours = _page_view_hours(spark, data_dir)
+    return smooth_on_grid(hours, "page_views", "hour", keys=SITE)
 
 
 def approx_quarter_medians(spark: SparkSession, data_dir: str) -> DataFrame:
