@@ -37,7 +37,10 @@ def apply_to_series(
 
 def _as_floats(column: pa.Array) -> np.ndarray:
     if pa.types.is_list(column.type):
-        return _as_floats(column.flatten()).reshape(len(column), -1)
+        values, present = _as_floats(column.flatten()), np.flatnonzero(column.is_valid())
+        matrix = np.full((len(column), len(values) // max(len(present), 1)), np.nan)
+        matrix[present] = values.reshape(len(present), matrix.shape[1])
+        return matrix
     return column.cast(pa.float64(), safe=False).to_numpy(zero_copy_only=False)
 
 
