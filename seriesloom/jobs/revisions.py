@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import takewhile
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,9 +59,9 @@ class TrafficLedger:
         """
         self.hours.merge(_with_day(hours), label, precedence=self.precedence)
         totalled = set(self.days.labels())
-        for merged in self.hours.labels():
-            if merged not in totalled:
-                self._total_days(merged)
+        behind = list(takewhile(lambda merged: merged not in totalled, reversed(self.hours.labels())))
+        for merged in reversed(behind):
+            self._total_days(merged)
 
     def _total_days(self, label: str) -> None:
         counted = changed = self.hours.written_by(label)

@@ -48,6 +48,12 @@ def list_folder(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith((".", "_")))
 
 
+def folder_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files in a folder."""
+    file_system, location = _locate(spark, folder)
+    return file_system.getContentSummary(location).getLength()
+
+
 def write_once(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
     """Write the rows as a Parquet folder, unless an earlier run already completed it."""
     spark = rows.sparkSession

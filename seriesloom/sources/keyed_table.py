@@ -1,4 +1,4 @@
-"""Upserts on plain Parquet."""
+"""Upserts on plain Parquet, for installations without a table format that offers ``MERGE``."""
 
 from __future__ import annotations
 
@@ -11,26 +11,31 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
 
 from seriesloom.operators.repeats import latest_per_key
-from seriesloom.sources.folders import child, list_folder, write_once
+from seriesloom.sources.folders import child, folder_bytes, list_folder, write_once
 
 REMOVED = "_removed"
 
-_CHANGE_FIELDS = [StructField("_commit", IntegerType()), StructField(REMOVED, BooleanType())]
+_BOOKKEEPING = StructType([StructField("_part", IntegerType()), StructField(REMOVED, BooleanType())])
 
 
-class _Commit(NamedTuple):
-    number: str
-    kind: str
+class _Part(NamedTuple):
+    """One folder of a table. It replaces the parts numbered from ``since`` up to its own ``number``."""
+
+    number: int
+    since: int
     label: str
 
+    @property
+    def name(self) -> str:
+        return f"{self.number:09d}-{self.since:09d}-{self.label}"
+
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table with one row per non-null key, kept as a snapshot and the changes made since.
+    """A table with one row per non-null key, in which each batch writes only its own rows.
 
-    Each upsert writes only its own rows, to a new folder ``<number>-changes-<label>``. The label
-    names the batch, so a batch that arrives twice is applied once. After ``compact_every`` changes
-    a new snapshot is written; the folders before it may then be expired.
+    A batch becomes a new folder named with its label, so a batch that arrives twice is applied once.
+    For each key the newest folder wins. Beyond ``max_parts`` folders the newest are combined.
 
     ``day_col`` is a date among the keys. Files are sorted by it, so that a batch has to read only
     the stored rows from its own first to its own last day.
@@ -41,7 +46,7 @@ class KeyedTable:
     schema: StructType
     keys: Sequence[str]
     day_col: str | None = None
-    compact_every: int = 16
+    max_parts: int = 16
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str, keys: Sequence[str]) -> KeyedTable:
@@ -49,33 +54,24 @@ class KeyedTable:
         names = list_folder(spark, folder)
         if not names:
             raise FileNotFoundError(f"no table is stored in {folder}")
-        stored = spark.read.parquet(child(folder, names[-1])).drop(*(field.name for field in _CHANGE_FIELDS))
-        return cls(spark, folder, stored.schema, keys)
+        return cls(spark, folder, spark.read.parquet(child(folder, names[-1])).drop(*_BOOKKEEPING.names).schema, keys)
 
     def labels(self) -> list[str]:
         """The labels of the batches applied so far, oldest first."""
-        return list(dict.fromkeys(commit.label for commit in self._commits()))
+        return list(dict.fromkeys(part.label for part in self._parts()))
 
     def read(self) -> DataFrame:
-        """The current rows.
-
-        The snapshot is only filtered against the changed keys. It is not regrouped, and a key has
-        at most ``compact_every`` changes to choose from.
-        """
-        snapshot, changes = self._since_snapshot(self._commits())
-        if not changes:
-            return self._scan(snapshot).select(*self.schema.names)
-        newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_commit"))
-        changed = self._scan(changes)
-        newest = changed.withColumn("_age", F.row_number().over(newest_first))
-        current = newest.where((F.col("_age") == 1) & ~F.col(REMOVED)).drop("_age")
-        untouched = self._scan(snapshot).join(changed, list(self.keys), "left_anti")
-        return untouched.unionByName(current).select(*self.schema.names)
+        """The current rows."""
+        return self._present(self._resolve(_live(self._parts())))
 
     def written_by(self, label: str) -> DataFrame:
         """The rows that one batch added or replaced."""
-        rows = self._scan([commit for commit in self._commits() if commit.label == label][:1])
-        return rows.where(~F.col(REMOVED).eqNullSafe(True)).select(*self.schema.names)
+        return self._present(self._scan([part for part in self._parts() if part.label == label][:1]))
+
+    def superseded_folders(self) -> list[str]:
+        """The folders that no longer hold current rows, for a retention policy to expire."""
+        parts = self._parts()
+        return sorted(child(self.folder, part.name) for part in set(parts) - set(_live(parts)))
 
     def days_of(self, rows: DataFrame) -> Column:
         """A filter for the range of days in ``rows``, in literals so that it reaches the file scan."""
@@ -84,27 +80,17 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, label: str) -> None:
         """Add or replace rows, one per key. A row whose ``REMOVED`` column is true deletes its key."""
-        commits = self._commits()
-        if any(commit.label == label for commit in commits):
+        parts = self._parts()
+        if any(part.label == label for part in parts):
             return
-        if REMOVED not in rows.columns:
-            rows = rows.withColumn(REMOVED, F.lit(False))
-        if not commits:
-            self._write(rows.where(~F.col(REMOVED)).select(*self.schema.names), 0, "snapshot", label)
-            return
-        number = int(commits[-1].number) + 1
-        numbered = rows.select(*self.schema.names, F.lit(number).alias("_commit"), REMOVED)
-        self._write(numbered, number, "changes", label)
-        if len(self._since_snapshot(commits)[1]) + 1 >= self.compact_every:
-            self._write(self.read(), number + 1, "snapshot", label)
+        number = parts[-1].number + 1 if parts else 0
+        live = [*_live(parts), _Part(number, number, label)]
+        self._write(rows if REMOVED in rows.columns else rows.withColumn(REMOVED, F.lit(False)), live[-1])
+        if len(live) > self.max_parts:
+            self._combine_newest(live)
 
     def merge(
-        self,
-        rows: DataFrame,
-        label: str,
-        *,
-        precedence: Sequence[str] = (),
-        rivals: Column | None = None,
+        self, rows: DataFrame, label: str, *, precedence: Sequence[str] = (), rivals: Column | None = None
     ) -> None:
         """Upsert each key's best row by ``precedence`` if it beats the stored one.
 
@@ -112,39 +98,69 @@ class KeyedTable:
         batches. ``rivals`` narrows the search to the stored rows that could win, to spare reading
         the others.
         """
-        commits = self._commits()
-        if any(commit.label == label for commit in commits):
+        parts = self._parts()
+        if any(part.label == label for part in parts):
             return
         winners = latest_per_key(rows.select(*self.schema.names), self.keys, precedence)
-        if commits:
+        if parts:
             # A merged key only ever improves, so losing to any of its versions is losing to the
             # current one, and the versions need not be resolved.
-            snapshot, changes = self._since_snapshot(commits)
-            stored = self._scan(snapshot + changes).where(F.lit(True) if rivals is None else rivals)
+            stored = self._scan(_live(parts)).where(F.lit(True) if rivals is None else rivals)
             if self.day_col:
                 stored = stored.where(self.days_of(rows))
             stored = stored.join(winners, list(self.keys), "left_semi")
             beaten = [F.col(f"stored.{key}") == F.col(f"new.{key}") for key in self.keys]
             if precedence:
-                old, new = (F.struct(*(f"{t}.{c}" for c in precedence)) for t in ("stored", "new"))
+                old, new = (F.struct(*(f"{side}.{name}" for name in precedence)) for side in ("stored", "new"))
                 beaten.append(old >= new)
             winners = winners.alias("new").join(stored.alias("stored"), beaten, "left_anti")
         self.upsert(winners, label)
 
-    def _commits(self) -> list[_Commit]:
-        return [_Commit(*name.split("-", 2)) for name in list_folder(self.spark, self.folder)]
-
-    @staticmethod
-    def _since_snapshot(commits: list[_Commit]) -> tuple[list[_Commit], list[_Commit]]:
-        latest = max((i for i, commit in enumerate(commits) if commit.kind == "snapshot"), default=0)
-        return commits[latest : latest + 1], commits[latest + 1 :]
+    def _combine_newest(self, live: Sequence[_Part]) -> None:
+        """Rewrite the newest parts as one, stopping at a much larger part.
 
-    def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
-        schema = StructType([*self.schema, *_CHANGE_FIELDS])
-        folders = [child(self.folder, "-".join(commit)) for commit in commits]
-        return self.spark.read.schema(schema).parquet(*folders)
-
-    def _write(self, rows: DataFrame, number: int, kind: str, label: str) -> None:
-        typed = rows.withColumns({f.name: F.col(f.name).cast(f.dataType) for f in self.schema})
-        ordered = typed.sortWithinPartitions(self.day_col, *self.keys) if self.day_col else typed
-        write_once(ordered, child(self.folder, f"{number:09d}-{kind}-{label}"))
+        Small batches thus never cause the bulk of the table to be written again.
+        """
+        sizes = [folder_bytes(self.spark, child(self.folder, part.name)) for part in live]
+        oldest = len(live) - 2
+        while oldest > 0 and sizes[oldest - 1] <= 2 * sum(sizes[oldest:]):
+            oldest -= 1
+        self._write(self._resolve(live[oldest:]), _Part(live[-1].number + 1, live[oldest].since, live[-1].label))
+
+    def _resolve(self, parts: Sequence[_Part]) -> DataFrame:
+        """Each key's newest row. The oldest and largest part is only filtered, not regrouped."""
+        if len(parts) < 2:
+            return self._scan(parts)
+        newer = self._scan(parts[1:])
+        age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("_part")))
+        newest = newer.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
+        return self._scan(parts[:1]).join(newer, list(self.keys), "left_anti").unionByName(newest)
+
+    def _present(self, rows: DataFrame) -> DataFrame:
+        return rows.where(~F.col(REMOVED)).select(*self.schema.names)
+
+    def _parts(self) -> list[_Part]:
+        fields = (name.split("-", 2) for name in list_folder(self.spark, self.folder))
+        return [_Part(int(number), int(since), label) for number, since, label in fields]
+
+    def _scan(self, parts: Sequence[_Part]) -> DataFrame:
+        reader = self.spark.read.schema(StructType([*self.schema, *_BOOKKEEPING]))
+        return reader.parquet(*(child(self.folder, part.name) for part in parts))
+
+    def _write(self, rows: DataFrame, part: _Part) -> None:
+        columns = (F.col(field.name).cast(field.dataType) for field in self.schema)
+        rows = rows.select(*columns, F.lit(part.number).alias("_part"), REMOVED)
+        if part.since == 0:
+            rows = rows.where(~F.col(REMOVED))
+        if self.day_col:
+            rows = rows.sortWithinPartitions(self.day_col)
+        write_once(rows, child(self.folder, part.name))
+
+
+def _live(parts: Sequence[_Part]) -> list[_Part]:
+    """The parts that no later one replaces, oldest first."""
+    live = []
+    for part in reversed(parts):
+        if not live or part.number < live[0].since:
+            live.insert(0, part)
+    return live

@@ -38,7 +38,7 @@ def test_a_cluster_without_a_shared_folder_is_refused():
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return KeyedTable(spark, str(tmp_path / "table"), StructType.fromDDL("k int, v int"), ["k"], compact_every=2)
+    return KeyedTable(spark, str(tmp_path / "table"), StructType.fromDDL("k int, v int"), ["k"], max_parts=2)
 
 
 def test_upserts_and_removals_across_compactions(spark, table):
@@ -59,6 +59,21 @@ def test_upserts_and_removals_across_compactions(spark, table):
     assert len({path.rsplit("/", 1)[0] for path in table.read().inputFiles()}) == 2
 
 
+def test_small_batches_never_rewrite_the_bulk_and_superseded_folders_are_not_read(spark, table):
+    table.upsert(spark.range(50_000).selectExpr("int(id) AS k", "hash(id) AS v"), "bulk")
+    bulk = set(table.read().inputFiles())
+    for number in range(5):
+        rows = [(number, None, True), (-1, number, False)]
+        table.upsert(spark.createDataFrame(rows, f"k int, v int, {REMOVED} boolean"), f"batch{number}")
+
+    current = table.read()
+    assert rows_of(current.where("k < 5")) == [(-1, 4)]
+    assert current.count() == 49_996
+    assert bulk < set(current.inputFiles())
+    assert len(table.superseded_folders()) == 8
+    assert not any(folder in path for folder in table.superseded_folders() for path in current.inputFiles())
+
+
 def test_a_merge_writes_only_rows_that_beat_the_stored_ones(spark, table):
     table.merge(spark.createDataFrame([(1, 5), (1, 2), (2, None), (3, 1)], table.schema), "a", precedence=["v"])
     table.merge(spark.createDataFrame([(1, 4), (2, 0), (3, 1), (4, None)], table.schema), "b", precedence=["v"])
