@@ -41,8 +41,8 @@ def load_optins(spark: SparkSession, data_dir: str, output_dir: str) -> Load:
         .when(F.isnull("optin_time"), "undated")
         .when(F.least("confirm_time", "last_changed", "unsub_time") < F.col("optin_time"), "out_of_order")
     )
-    judged = flag_repeats(export, ["member_id"], flag_col="_repeat")
-    return _store_outcomes(judged, outcome, export.columns, export.columns, child(output_dir, "members"))
+    assessed = flag_repeats(export, ["member_id"], flag_col="_repeat")
+    return _store_outcomes(assessed, outcome, export.columns, export.columns, child(output_dir, "members"))
 
 
 def load_traffic(spark: SparkSession, data_dir: str, output_dir: str) -> Load:
@@ -55,7 +55,7 @@ def load_traffic(spark: SparkSession, data_dir: str, output_dir: str) -> Load:
     export = read_export(spark, data_dir, "traffic_hourly")
     lowest_measure = F.least(*(F.coalesce(name, F.lit(-1)) for name in MEASURES))
     defect = F.when(F.isnull("hour_start"), "bad_hour").when(lowest_measure < 0, "bad_measure")
-    judged = flag_repeats(
+    assessed = flag_repeats(
         parse_hours(export, "date_hour", "hour_start").withColumn("_defect", defect),
         [*SITE, "hour_start", "_defect"],
         ["received_at", *MEASURES],
@@ -63,15 +63,15 @@ def load_traffic(spark: SparkSession, data_dir: str, output_dir: str) -> Load:
     )
     outcome = F.coalesce("_defect", F.when(F.col("_repeat"), "repeat"))
     typed = [*SITE, "hour_start", *MEASURES, "received_at"]
-    return _store_outcomes(judged, outcome, typed, export.columns, child(output_dir, "traffic"))
+    return _store_outcomes(assessed, outcome, typed, export.columns, child(output_dir, "traffic"))
 
 
 def _store_outcomes(
-    judged: DataFrame, rejection: Column, typed: Sequence[str], raw: Sequence[str], folder: str
+    assessed: DataFrame, rejection: Column, typed: Sequence[str], raw: Sequence[str], folder: str
 ) -> Load:
     """Write accepted and rejected rows in one commit, so that they always add up to the input."""
     outcome = F.coalesce(rejection, F.lit(ACCEPTED)).alias("outcome")
-    rows = judged.select(*dict.fromkeys([*raw, *typed]), outcome)
+    rows = assessed.select(*dict.fromkeys([*raw, *typed]), outcome)
     stored = store(rows, folder, partition_by=["outcome"])
     is_accepted = F.col("outcome") == ACCEPTED
     return Load(

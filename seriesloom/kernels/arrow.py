@@ -61,6 +61,6 @@ def _whole_series(
 
 
 def _key_changes(table: pa.Table, keys: Sequence[str]) -> list[int]:
-    columns = table.select(keys).flatten().columns
-    codes = (column.combine_chunks().dictionary_encode(null_encoding="encode").indices for column in columns)
+    """The rows whose keys differ from those of the row before; null equals null."""
+    codes = (table[key].combine_chunks().dictionary_encode(null_encoding="encode").indices for key in keys)
     return (np.flatnonzero(np.any([np.diff(code.to_numpy()) for code in codes], axis=0)) + 1).tolist()

@@ -37,7 +37,7 @@ REPORTING_START = "2018-06"
 # The first and the last year of the business calendar.
 CALENDAR_YEARS = (2011, 2021)
 
-# Models that are judged on later days train only on the days before this one.
+# Models that are tested on later days train only on the days before this one.
 HOLDOUT_START = "2020-01-01"
 
 FORECAST_HORIZON = "2 months"
