@@ -17,7 +17,6 @@ from seriesloom.functions.periods import Period, PeriodLike
 
 LABELS = ("floor", "ceiling", "round")
 
-_FIRST_SUNDAY = 3
 _LONGEST_MONTH = 31
 
 
@@ -56,7 +55,7 @@ def _calendar_bounds(day: Column, period: Period, week_start: str) -> tuple[Colu
     """The first day of the day's bucket and of the following one."""
     size = period.size
     if period.unit == "week":
-        days_since_anchor = clock.epoch_days(day) - (_FIRST_SUNDAY + WEEKDAYS.index(week_start))
+        days_since_anchor = clock.epoch_days(day) - (clock.FIRST_SUNDAY + WEEKDAYS.index(week_start))
         start = F.date_sub(day, F.pmod(days_since_anchor, F.lit(size)))
         return start, F.date_add(start, size)
     if period.unit == "day":

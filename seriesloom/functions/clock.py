@@ -26,6 +26,9 @@ WEEKDAYS = ("Sun", "Mon", "Tue", "Wed", "Thu", "Fri", "Sat")
 SECONDS_PER_DAY = 86_400
 HOURS_PER_WEEK = 168
 
+# The day number of Sunday 1970-01-04.
+FIRST_SUNDAY = 3
+
 ColumnLike = Column | str
 
 
@@ -166,8 +169,9 @@ class Grid:
 
     @classmethod
     def since_epoch(cls, period: Period, dtype: DataType) -> Grid:
-        """The grid through 1970-01-01, which numbers the steps of all series alike."""
-        return cls.every(period, stamp_at_or_after(datetime(1970, 1, 1), dtype), dtype)
+        """The grid from 1970, or for weeks from its first Sunday, which numbers all series' steps alike."""
+        origin = datetime(1970, 1, 1) + timedelta(days=FIRST_SUNDAY if period.unit == "week" else 0)
+        return cls.every(period, stamp_at_or_after(origin, dtype), dtype)
 
     def at(self, index: Column) -> Column:
         """The stamp with this index; index 0 is the origin."""

@@ -60,10 +60,9 @@ class SeasonalTrend:
     def fit_on_grid(self, rows: DataFrame, by: PeriodLike, cycle: int) -> DataFrame:
         """The models of :meth:`fit` on the sums per step of ``by``, with 0 for steps without a value.
 
-        ``rows`` must lie on whole steps since 1970, and each of the ``cycle`` steps after which the
-        seasons repeat must be a season of its own. Zeros add nothing to a sum and the moments of
-        evenly spaced times have a closed form, so the series is never built: raw rows go straight
-        to ``cycle`` pairs of sums per key.
+        The seasons must repeat after ``cycle`` steps, each of which is a season of its own. Zeros add
+        nothing to a sum and the moments of evenly spaced times have a closed form, so the series is
+        never built: raw rows go straight to ``cycle`` pairs of sums per key.
         """
         step = Period.step(by)
         if self.regressors or step.base_unit == "month":

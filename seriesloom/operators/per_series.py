@@ -27,7 +27,7 @@ def apply_per_series(
     added to that row. Otherwise it returns any number of new rows, which get the series' keys.
     """
     names = [f"_input_{place}" for place in range(len(inputs))]
-    kept = series.columns if keep_rows else list(keys)
+    kept = [name for name in series.columns if name not in outputs] if keep_rows else list(keys)
     rows = series.select(*kept, *(column.alias(name) for name, column in zip(names, inputs)))
     together = rows.repartition(*keys) if keys else rows.repartition(1)
 

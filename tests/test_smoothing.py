@@ -42,6 +42,7 @@ def test_known_values_and_rows_that_take_no_part(spark):
     expected = [1.224190, 2.215836, 3.160161, 3.762495, 5.237505, 5.762495, 7.001437, 8.697721]
     assert_allclose(column_of(smoothed, "trend", "on"), [np.nan, *expected, np.nan, np.nan], atol=1e-6)
     assert smoothed.where("trend IS NULL").count() == 3
+    assert_same_rows(sl.smooth(smoothed, "y"), smoothed)
     with pytest.raises(ValueError, match="span"):
         sl.smooth(smoothed, "y", span=1.5)
 
@@ -96,6 +97,13 @@ def test_a_short_series_on_a_grid_is_padded_and_smoothed_exactly(spark, keys):
     assert_allclose(column_of(smoothed, "trend", "t"), loess_matrix(np.arange(12)) @ values, atol=1e-10)
 
 
+@pytest.mark.parametrize("by", ["week", "quarter"])
+def test_the_grid_has_the_same_periods_as_a_summary(spark, by):
+    frame = spark.createDataFrame([(on, 1) for on in days_from("1969-06-01", 40, step=11) * 2], "on date, y int")
+    padded = sl.pad_by_time(sl.summarise_by_time(frame, by, {"y": sl.total("y")}), by, fill=0)
+    assert_same_rows(sl.smooth_on_grid(frame, "y", by).drop("trend"), padded)
+
+
 def test_the_hourly_trend_is_within_one_percent_of_a_deviation(spark, data_root, awkward_dir):
     for data_dir in (awkward_dir, data_root / "sf0.001"):
         result = approx_hourly_trend(spark, str(data_dir))
