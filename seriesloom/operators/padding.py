@@ -13,11 +13,14 @@ from seriesloom.functions.aggregates import nan_to_null
 from seriesloom.functions.buckets import time_bucket
 from seriesloom.functions.clock import Grid
 from seriesloom.functions.periods import DateLike, Period, PeriodLike, Span
-from seriesloom.operators.columns import bind_rows, find_time_column
+from seriesloom.operators.columns import bind_rows, drop_missing, find_time_column
 from seriesloom.operators.grids import explode_range
 
 Fill = float | Mapping[str, object] | None
 
+# The bits of a long that leave it positive.
+_MASK_STEPS = 63
+
 
 def pad_by_time(
     series: DataFrame,
@@ -98,16 +101,34 @@ def pad_rows_by_time(
 def time_gaps(
     rows: DataFrame, by: PeriodLike, *, keys: Sequence[str] = (), time_col: str | None = None
 ) -> DataFrame:
-    """One row per unbroken run of absent steps: ``gap_start``, ``gap_end`` and ``missing_steps``."""
+    """The unbroken runs of periods without any row, as ``gap_start``, ``gap_end`` and ``missing_steps``.
+
+    Nothing is reported before a series' first row or after its last. Rows are reduced to one bit
+    per period, so a single number per ``_MASK_STEPS`` periods is all that is shuffled and sorted.
+    """
     time_col, dtype = find_time_column(rows, time_col)
-    stamps = rows.select(*keys, time_col).distinct()
-    gaps, grid = _with_preceding_gaps(stamps, Period.step(by), keys, time_col, dtype)
-    first, last = F.col("_gap_first"), F.col("_gap_last")
-    return gaps.where(first <= last).select(
+    grid = Grid.since_epoch(Period.step(by), dtype)
+    step, start, place, mask = (F.col(name) for name in ("_step", "_start", "_place", "_mask"))
+    bit = F.expr("shiftleft(1L, int(_place))")
+    masks = (
+        drop_missing(rows, time_col)
+        .select(*keys, grid.index_of(F.col(time_col)).alias("_step"))
+        .withColumn("_place", F.pmod(step, F.lit(_MASK_STEPS)))
+        .groupBy(*keys, (step - place).alias("_start"))
+        .agg(F.bit_or(bit).alias("_mask"), F.max(step).alias("_last"))
+        .withColumn("_previous", F.lag("_last").over(in_time_order(keys, "_start")))
+    )
+    places = masks.withColumn("_place", F.explode(F.sequence(F.lit(0), F.lit(_MASK_STEPS - 1))))
+    after_a_gap = places.where(mask.bitwiseAND(bit + F.shiftright(bit, 1)) == bit)
+
+    earlier_bits = mask.bitwiseAND(bit - 1)
+    first = F.when(earlier_bits == 0, F.col("_previous") + 1).otherwise(start + F.length(F.bin(earlier_bits)))
+    gaps = after_a_gap.withColumns({"_step": start + place, "missing_steps": start + place - first})
+    return gaps.where("missing_steps > 0").select(
         *keys,
-        grid.at(first).alias("gap_start"),
-        grid.at(last).alias("gap_end"),
-        (last - first + 1).alias("missing_steps"),
+        grid.at(step - F.col("missing_steps")).alias("gap_start"),
+        grid.at(step - 1).alias("gap_end"),
+        "missing_steps",
     )
 
 
@@ -143,7 +164,7 @@ def _with_preceding_gaps(
     keys: Sequence[str],
     time_col: str,
     dtype: DataType,
-    start: DateLike | None = None,
+    start: DateLike | None,
 ) -> tuple[DataFrame, Grid]:
     """Add the range of grid indexes, ``_gap_first`` to ``_gap_last``, missing before each row."""
     ordered = in_time_order(keys, time_col)
