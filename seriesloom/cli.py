@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
@@ -54,6 +55,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, query in named_queries().items():
             print(f"{name}: {_summary(query)}")
         return
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("seriesloom").setLevel(logging.INFO)
     try:
         command(build_session(), **options)
     except (ValueError, FileNotFoundError, FileExistsError) as error:

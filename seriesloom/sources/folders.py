@@ -7,6 +7,7 @@ Spark's streaming checkpoints, this needs atomic renames and one writer per targ
 
 from __future__ import annotations
 
+import logging
 import re
 import tempfile
 import uuid
@@ -16,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 _DONE_MARKER = "_SUCCESS"
 
+_log = logging.getLogger(__name__)
+
 
 def child(folder: str, *names: str) -> str:
     """A path below a folder or URI."""
@@ -58,6 +61,7 @@ def write_once(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -
     """Write the rows as a Parquet folder, unless an earlier run already completed it."""
     spark = rows.sparkSession
     if is_written(spark, folder):
+        _log.info("keeping %s, which an earlier run completed", folder)
         return
     file_system, target = _locate(spark, folder)
     if file_system.exists(target):
@@ -67,6 +71,7 @@ def write_once(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -
     writer.parquet(unfinished, partitionBy=list(partition_by) or None)
     if file_system.exists(target) or not file_system.rename(_locate(spark, unfinished)[1], target):
         raise OSError(f"could not move {unfinished} to {folder}; is another run writing there?")
+    _log.info("wrote %s", folder)
 
 
 def store(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:

@@ -8,13 +8,15 @@ from seriesloom.sources.keyed_table import REMOVED, KeyedTable
 from tests.support import rows_of, stopped_at_write
 
 
-def test_a_folder_appears_only_when_whole_and_is_written_once(spark, tmp_path):
+def test_a_folder_appears_only_when_whole_and_is_written_once(spark, tmp_path, caplog):
+    caplog.set_level("INFO", logger="seriesloom")
     folder = str(tmp_path / "result")
     with stopped_at_write(1):
         write_once(spark.range(9), folder)
     assert list_folder(spark, str(tmp_path)) == []
     assert store(spark.range(3), folder).count() == 3
     assert store(spark.range(5), folder).count() == 3
+    assert [message.split()[0] for message in caplog.messages if folder in message] == ["wrote", "keeping"]
 
 
 def test_someone_elses_folder_is_left_alone(spark, tmp_path):
