@@ -6,5 +6,6 @@ other. ``time_col`` defaults to the first date or timestamp column.
 Operators whose input is called ``rows`` take raw data of any size and skew. Those whose input is
 called ``series`` expect one row per key and period, as ``summarise_by_time`` makes them. The
 calendar bounds the length of such a series, however many raw rows stand behind it, which is what
-makes it safe to order or fit one series within a task.
+makes it safe to order or fit one series within a task. Inferring a step and padding raw rows order
+each key's distinct stamps, so give them stamps on a calendar grain rather than arbitrary instants.
 """
