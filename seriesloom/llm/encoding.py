@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import os
+import string
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -16,6 +19,7 @@ from seriesloom.llm.arrays import from_bytes, split_words
 from seriesloom.llm.execution import MEGABYTE, add_columns, per_worker, unicode_text_of
 
 _REMEMBERED_WORDS = 2_000_000
+_END_OF_LATIN = 0x250
 
 
 @dataclass(frozen=True)
@@ -60,10 +64,11 @@ class _Encoder:
     def __init__(self, definition: str, end_id: int, id_bytes: int, by_word: bool):
         # Spark already runs one task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
+        tokenizer = Tokenizer.from_str(definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
         self._end_id, self._by_word = end_id, by_word
+        self._ids_of = _word_encoder(tokenizer) if by_word else _text_encoder(tokenizer)
         self._words = pa.array([], pa.large_string())
         self._ids = pa.array([], pa.list_(pa.from_numpy_dtype(f"<u{id_bytes}")))
 
@@ -93,8 +98,38 @@ class _Encoder:
         return ids
 
     def _tokenize(self, texts: pa.Array) -> pa.Array:
-        parts, step = [self._ids[:0]], 500
-        for start in range(0, len(texts), step):
-            encoded = self._tokenizer.encode_batch_fast(texts.slice(start, step).to_pylist(), add_special_tokens=False)
-            parts.append(pa.array([text.ids for text in encoded], self._ids.type))
-        return pa.concat_arrays(parts)
+        step = 2000
+        parts = (texts.slice(start, step).to_pylist() for start in range(0, len(texts) + 1, step))
+        return pa.concat_arrays([pa.array(list(map(self._ids_of, part)), self._ids.type) for part in parts])
+
+
+def _text_encoder(tokenizer: Tokenizer) -> Callable[[str], list[int]]:
+    return lambda text: tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+
+def _word_encoder(tokenizer: Tokenizer) -> Callable[[str], list[int]]:
+    """Encode a word, handing plain ones straight to the tokenizer's model.
+
+    Normalising and splitting take most of the time, yet they only respell a run of Latin letters and
+    part it from the marks after it. The tokenizer itself is asked for which letters and marks that holds.
+    """
+    in_full, tokenize = _text_encoder(tokenizer), tokenizer.model.tokenize
+
+    def pieces(text: str) -> list[str]:
+        text = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+
+    spelled = {letter: "".join(pieces(letter)) for letter in filter(str.isalpha, map(chr, range(_END_OF_LATIN)))}
+    letters = {x for x in spelled if pieces(f"a{x}{x}a") == [spelled["a"] + 2 * spelled[x] + spelled["a"]]}
+    marks = "".join(mark for mark in string.punctuation if pieces(f"a{mark}") == [spelled["a"], *pieces(mark)])
+    if any(letters.issuperset(added.content.rstrip(marks)) for added in tokenizer.get_added_tokens_decoder().values()):
+        return in_full
+    respelling, ending_ids = str.maketrans(spelled), lru_cache(4096)(in_full)
+
+    def encode(word: str) -> list[int]:
+        stem = word.rstrip(marks)
+        if not stem or not letters.issuperset(stem):
+            return in_full(word)
+        return [token.id for token in tokenize(stem.translate(respelling))] + ending_ids(word[len(stem) :])
+
+    return encode

@@ -1,6 +1,7 @@
 """Packing against a token-by-token deficit round-robin, and as an exact round trip."""
 
 import os
+import random
 from collections import Counter, defaultdict
 from pathlib import Path
 
@@ -57,6 +58,14 @@ def test_remembered_words_give_the_tokenizers_ids(word_bpe, monkeypatch):
         assert ids == [[*tokenizer.encode(text, add_special_tokens=False).ids, 1] for text in texts]
 
 
+def test_plain_words_may_skip_the_tokenizers_first_steps(word_bpe):
+    tokenizer, rng = Tokenizer.from_str(word_bpe.definition), random.Random(0)
+    characters = [c for c in map(chr, range(33, 0x370)) if not c.isspace()] + list("aeinst'.,!" * 60)
+    words = ["".join(rng.choices(characters, k=rng.randint(1, 6))) for _ in range(20_000)]
+    expected = [word.ids for word in tokenizer.encode_batch(words, add_special_tokens=False)]
+    assert list(map(encoding._word_encoder(tokenizer), words)) == expected
+
+
 @pytest.mark.parametrize(("name", "by_word"), [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)])
 def test_pieces_give_back_every_document_and_fill_every_sequence(spark, name, by_word):
     texts = [*ODD_TEXTS, *TRICKY_TEXTS, *(prose(seed, 5 * seed) for seed in range(30)), prose(99, 5000)]
