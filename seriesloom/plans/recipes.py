@@ -13,8 +13,6 @@ from seriesloom.plans.prepare import MEASURE_RANGE, REPORTING_START, SITE, count
 from seriesloom.plans.traffic import daily_traffic
 from seriesloom.sources.exports import read_table
 
-MONTH_OF_LAGS = 30
-
 
 def scan_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The business figures, with the schema they were stored with."""
@@ -253,20 +251,20 @@ def series_smooth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _optin_lags(daily: DataFrame) -> DataFrame:
-    return sl.lag_correlations(daily, "optins", keys=SITE, max_lag=MONTH_OF_LAGS)
+    return sl.lag_correlations(daily, "optins", keys=SITE)
 
 
 def autocorrelation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each site's daily opt-ins correlate with those up to 30 days earlier."""
+    """How each site's daily opt-ins correlate with earlier ones, at every lag up to 1,000 days."""
     return _optin_lags(daily_optins_padded(spark, data_dir)).drop("pacf")
 
 
 def partial_autocorrelation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each lag of daily opt-ins adds to the shorter lags, per site."""
+    """What each lag of daily opt-ins adds to the shorter lags, per site, up to 1,000 days."""
     return _optin_lags(daily_optins_padded(spark, data_dir)).drop("acf")
 
 
 def cross_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each site's daily unsubscriptions follow its sign-ups and confirmations within 30 days."""
+    """How each site's daily unsubscriptions follow its sign-ups and confirmations, up to 1,000 days later."""
     activity = member_activity_daily(spark, data_dir)
-    return sl.cross_correlations(activity, "unsubs", ["optins", "confirms"], keys=SITE, max_lag=MONTH_OF_LAGS)
+    return sl.cross_correlations(activity, "unsubs", ["optins", "confirms"], keys=SITE)

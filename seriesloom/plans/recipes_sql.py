@@ -189,7 +189,7 @@ SERIES_SMOOTH = loess(_DATED_WEEKS, "site_id", "optin_time", "optins")
 _OPTINS_TWICE = f"SELECT *, optins AS y, optins AS x FROM ({DAILY_OPTINS_PADDED})"
 
 AUTOCORRELATION = f"""
-SELECT site_id, lag, r AS acf FROM ({lag_correlation(_OPTINS_TWICE, "site_id", "optin_time", 30)})
+SELECT site_id, lag, r AS acf FROM ({lag_correlation(_OPTINS_TWICE, "site_id", "optin_time", 1000)})
 """
 
 PARTIAL_AUTOCORRELATION = f"SELECT site_id, lag, pacf FROM ({with_pacf(AUTOCORRELATION, 'site_id')})"
@@ -200,5 +200,5 @@ SELECT *, unsubs AS y FROM ({MEMBER_ACTIVITY_DAILY}) UNPIVOT (x FOR predictor IN
 
 CROSS_CORRELATION = f"""
 SELECT site_id, predictor, lag, r AS ccf
-FROM ({lag_correlation(_UNSUBS_AND_PREDICTOR, "site_id, predictor", "activity_date", 30)})
+FROM ({lag_correlation(_UNSUBS_AND_PREDICTOR, "site_id, predictor", "activity_date", 1000)})
 """
