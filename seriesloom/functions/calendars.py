@@ -185,15 +185,54 @@ _SHARED = {
     "jp": "new_year",
 }
 
-COUNTRIES = {
-    country: {
-        name: rule
-        for name, rule in HOLIDAYS.items()
-        if name in shared.split() or name.startswith(f"{country}_")
-    }
-    for country, shared in _SHARED.items()
+
+def _in_lieu(month: int, day: int, saturday: int, sunday: int) -> str:
+    """The weekday that is given off when a fixed date falls on a weekend."""
+    return f"({_observed(month, day, saturday, sunday)} AND NOT {_fixed(month, day)})"
+
+
+def _days_after(days: int, rule: str) -> str:
+    """The rule as it held so many days before, within the same month and week."""
+    return rule.replace("_month_day", f"(_month_day - {days})").replace("_weekday", f"(_weekday - {days})")
+
+
+def _own_dates(country: str) -> dict[str, str]:
+    shared = _SHARED[country].split()
+    return {name: rule for name, rule in HOLIDAYS.items() if name in shared or name.startswith(f"{country}_")}
+
+
+# The further days off that each country's holidays bring with them.
+_CHRISTMAS_IN_LIEU = [_in_lieu(12, 25, 2, 2), _in_lieu(12, 26, 2, 2)]
+_DAYS_IN_LIEU = {
+    "us": {
+        "substitute": any_of(
+            [
+                *(_in_lieu(month, day, -1, 1) for month, day in ((1, 1), (7, 4), (11, 11), (12, 25))),
+                in_years(_in_lieu(6, 19, -1, 1), since=2021),
+            ]
+        )
+    },
+    "ca": {
+        "substitute": any_of([_in_lieu(1, 1, 2, 1), _in_lieu(7, 1, 2, 1), _in_lieu(11, 11, 2, 1), *_CHRISTMAS_IN_LIEU])
+    },
+    "gb": {"substitute": any_of([_in_lieu(1, 1, 2, 1), *_CHRISTMAS_IN_LIEU])},
+    "jp": {
+        # A holiday on a Sunday gives the next day that is none, which for May 3 to 5 is May 6.
+        "substitute": any_of(
+            [
+                f"_weekday = {MON} AND _month_day NOT IN (504, 505) AND "
+                + _days_after(1, any_of(_own_dates("jp").values())),
+                in_years(f"{_fixed(5, 6)} AND _weekday IN ({TUE}, {WED})", since=2007),
+            ]
+        ),
+        # A single day between two holidays is one as well.
+        "between_holidays": f"({_days_after(1, HOLIDAYS['jp_respect_for_the_aged'])} "
+        f"AND {_days_after(-1, HOLIDAYS['jp_autumnal_equinox'])})",
+    },
 }
 
+COUNTRIES = {country: _own_dates(country) | _DAYS_IN_LIEU.get(country, {}) for country in _SHARED}
+
 # The days on which each market is closed, after moves off the weekend.
 EXCHANGES = {
     "nyse": {

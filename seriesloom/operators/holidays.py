@@ -68,8 +68,8 @@ def flag_holidays(
 def holiday_signature(rows: DataFrame, *, time_col: str | None = None) -> DataFrame:
     """Add a 0/1 column for every known holiday, exchange and country.
 
-    ``exchange_<name>`` is 1 where that market is closed, ``country_<code>`` on any of the
-    country's public holidays, and the remaining columns on the holiday they are named after.
+    ``exchange_<name>`` is 1 where that market is closed, ``country_<code>`` on the country's public holidays
+    and the days given in lieu of them, and the remaining columns on the holiday they are named after.
     """
     flags = {
         **{f"exchange_{name}": any_of(rules.values()) for name, rules in EXCHANGES.items()},

@@ -46,8 +46,11 @@ def test_the_exchange_calendar_agrees_with_the_same_rules_in_pandas(spark):
         (
             "jp",
             "2020",
-            "01-01 01-13 02-11 02-23 03-20 04-29 05-03 05-04 05-05 07-23 07-24 08-10 09-21 09-22 11-03 11-23",
+            "01-01 01-13 02-11 02-23 02-24 03-20 04-29 05-03 05-04 05-05 05-06 07-23 07-24 08-10 09-21 09-22 "
+            "11-03 11-23",
         ),
+        ("jp", "2015-09", "09-21 09-22 09-23"),
+        ("gb", "2021-12", "12-25 12-26 12-27 12-28"),
     ],
 )
 def test_known_years(spark, calendar, year, dates):
@@ -55,6 +58,18 @@ def test_known_years(spark, calendar, year, dates):
     assert " ".join(on.strftime("%m-%d") for on, _ in listed) == dates
 
 
+def test_country_flags_include_the_days_given_in_lieu(spark):
+    in_lieu = {
+        "jp": "2018-09-24 2018-12-24 2019-05-06 2019-08-12 2019-11-04 2020-02-24".split(),
+        "us": [str(at.date()) for at in holiday.USFederalHolidayCalendar().holidays("1990", "2050")],
+        "ca": ["2018-07-02"],
+        "gb": ["2020-12-28"],
+    }
+    days = spark.createDataFrame([(code, day(on)) for code in in_lieu for on in in_lieu[code]], "code string, on date")
+    assert "2018-11-12" in in_lieu["us"]
+    assert [row.on for row in sl.holiday_signature(days).collect() if not row[f"country_{row.code}"]] == []
+
+
 def test_an_unknown_calendar_is_refused(spark):
     with pytest.raises(ValueError, match="unknown calendar"):
         sl.holiday_calendar(spark, "2011", calendar="moon")
@@ -64,7 +79,7 @@ def test_the_signature_flags_only_what_falls_on_a_day(spark):
     expected = {
         None: set(),
         day("2020-03-03"): set(),
-        day("2020-07-03"): {"exchange_nyse"},
+        day("2020-07-03"): {"exchange_nyse", "country_us"},
         day("2020-07-04"): {"exchange_nerc", "country_us", "us_independence"},
         day("2019-08-01"): {"exchange_zurich", "country_ch", "ch_national"},
     }
