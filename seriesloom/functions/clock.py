@@ -8,14 +8,15 @@ elapsed time for anything shorter.
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime, time, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, TimestampNTZType, TimestampType
 
-from seriesloom.functions.periods import Period, PeriodLike
+from seriesloom.functions import restarts
+from seriesloom.functions.periods import Period, PeriodLike, offset_date
 
 DATE = DateType()
 ZONELESS = TimestampNTZType()
@@ -37,6 +38,11 @@ def as_column(column: ColumnLike) -> Column:
     return F.col(column) if isinstance(column, str) else column
 
 
+def quoted(name: str) -> str:
+    """A name from a schema in the form that refers to it, even if it holds dots or backticks."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def floor_div(dividend: Column, divisor: Column | int) -> Column:
     """Integer division that rounds toward minus infinity."""
     return F.call_function("div", dividend - F.pmod(dividend, F.lit(divisor)), F.lit(divisor))
@@ -103,19 +109,33 @@ def is_month_end(stamp: ColumnLike) -> Column:
 
 
 def add_period(stamp: ColumnLike, period: PeriodLike) -> Column:
-    """Shift forward, keeping the type. January 31 plus a month is the last day of February."""
-    return as_column(stamp) + _interval(Period.of(period))
+    """Shift forward. January 31 plus a month is the last day of February.
+
+    The type stays, except that a date shifted by hours, minutes or seconds becomes a zoneless timestamp.
+    """
+    return _shift(as_column(stamp), Period.of(period), 1)
 
 
 def subtract_period(stamp: ColumnLike, period: PeriodLike) -> Column:
     """Shift backward under the rules of :func:`add_period`."""
-    return as_column(stamp) - _interval(Period.of(period))
+    return _shift(as_column(stamp), Period.of(period), -1)
+
 
+def _shift(stamp: Column, period: Period, sign: int) -> Column:
+    if period.base_unit != "second":
+        return stamp + F.expr(f"INTERVAL '{sign * period.size}' {period.base_unit}")
+    # The null widens a date, and leaves either kind of timestamp as it is.
+    return F.coalesce(stamp, F.lit(None).cast(ZONELESS)) + F.make_interval(secs=F.lit(sign * period.size))
 
-def _interval(period: Period) -> Column:
-    if period.base_unit == "second":
-        return F.make_interval(secs=F.lit(period.size))
-    return F.expr(f"INTERVAL '{period.size}' {period.base_unit}")
+
+def local_date(utc_stamp: ColumnLike, zone: ColumnLike) -> Column:
+    """The day in the ``zone`` column's time zone on which a zoneless timestamp, read as UTC, falls."""
+    return F.convert_timezone(F.lit("UTC"), as_column(zone), utc_stamp).cast(DATE)
+
+
+def utc_day_start(day: ColumnLike, zone: ColumnLike) -> Column:
+    """When a day begins in the ``zone`` column's time zone, as a zoneless timestamp in UTC."""
+    return F.convert_timezone(as_column(zone), F.lit("UTC"), as_column(day).cast(ZONELESS))
 
 
 def stamp_at_or_before(moment: datetime, dtype: DataType) -> Column:
@@ -151,7 +171,9 @@ class Grid:
     """The stamps ``origin + index * step``, where a step is ``size`` base units.
 
     Each stamp is one addition away from the origin, because repeated additions would drift to the
-    28th. Where ``month_ends`` is true, monthly steps land on the last day of each month.
+    28th. Where ``month_ends`` is true, monthly steps land on the last day of each month. Where
+    ``on_buckets`` is true, the stamps are instead the starts of successive buckets of that size, as
+    :func:`seriesloom.functions.buckets.time_bucket` makes them, and the origin must be one of those.
     """
 
     origin: Column
@@ -159,6 +181,7 @@ class Grid:
     unit: Column | str
     dtype: DataType
     month_ends: Column | None = None
+    on_buckets: Column | None = None
 
     @classmethod
     def every(
@@ -169,20 +192,29 @@ class Grid:
 
     @classmethod
     def since_epoch(cls, period: Period, dtype: DataType) -> Grid:
-        """The grid from 1970, or for weeks from its first Sunday, which numbers all series' steps alike."""
+        """The starts of the period's buckets, counted from about 1970, which numbers all series' steps alike."""
         origin = datetime(1970, 1, 1) + timedelta(days=FIRST_SUNDAY if period.unit == "week" else 0)
-        return cls.every(period, stamp_at_or_after(origin, dtype), dtype)
+        if period.base_unit == "month" and period.size > 12:
+            origin = offset_date(origin, "month", times=-(1970 * 12 % period.size))
+        grid = cls.every(period, stamp_at_or_after(origin, dtype), dtype)
+        return replace(grid, on_buckets=F.lit(True)) if restarts.is_uneven(period) else grid
 
     def at(self, index: Column) -> Column:
         """The stamp with this index; index 0 is the origin."""
         amount = index.cast("long") * self.size
-        return _per_unit(self.unit, self.dtype, lambda unit: self._advance(amount, unit))
+        evenly = _per_unit(self.unit, self.dtype, lambda unit: self._advance(amount, unit))
+        if self.on_buckets is None:
+            return evenly
+        return F.when(self.on_buckets, self._bucket_start(self._bucket_of(self.origin) + index)).otherwise(evenly)
 
     def index_of(self, stamp: Column) -> Column:
         """The index of a stamp that lies on the grid; for any other, that of a neighbour."""
         units = units_between(self.origin, stamp, self.unit, self.dtype).cast("long")
         unit_steps = isinstance(self.size, int) and self.size == 1
-        return units if unit_steps else floor_div(units, self.size)
+        evenly = units if unit_steps else floor_div(units, self.size)
+        if self.on_buckets is None:
+            return evenly
+        return F.when(self.on_buckets, self._bucket_of(stamp) - self._bucket_of(self.origin)).otherwise(evenly)
 
     def index_at_or_before(self, stamp: Column) -> Column:
         """The index of the latest grid stamp that is not after ``stamp``."""
@@ -201,6 +233,18 @@ class Grid:
         """Whether stamps are no finer than the unit, so that counting units is already exact."""
         return self.dtype == DATE and isinstance(self.unit, str) and self.unit == "day"
 
+    def _bucket_of(self, stamp: Column) -> Column:
+        if self.unit == "day":
+            return restarts.bucket_of_day(stamp.cast("date"), self.size)
+        count = month_number(stamp) if self.unit == "month" else epoch_seconds(stamp)
+        return restarts.bucket_of_count(count, self.size, self.unit)
+
+    def _bucket_start(self, number: Column) -> Column:
+        if self.unit == "day":
+            return restarts.day_at_bucket(number, self.size).cast(self.dtype)
+        count = restarts.count_at_bucket(number, self.size, self.unit)
+        return (first_of_month(count) if self.unit == "month" else from_epoch_seconds(count)).cast(self.dtype)
+
     def _advance(self, amount: Column, unit: str) -> Column:
         if unit == "second" and self.dtype == ZONED:
             return F.timestamp_micros(F.unix_micros(self.origin) + amount * 1_000_000)

@@ -12,6 +12,7 @@ from seriesloom.functions import clock
 from seriesloom.functions.aggregates import zero_if_missing
 from seriesloom.functions.clock import DATE, SECONDS_PER_DAY, Grid
 from seriesloom.functions.periods import Period, PeriodLike
+from seriesloom.functions.restarts import is_uneven
 from seriesloom.operators.columns import drop_missing, find_time_column
 from seriesloom.operators.grids import explode_range
 from seriesloom.operators.index import steps_after
@@ -65,7 +66,7 @@ class SeasonalTrend:
         never built: raw rows go straight to ``cycle`` pairs of sums per key.
         """
         step = Period.step(by)
-        if self.regressors or step.base_unit == "month":
+        if self.regressors or step.base_unit == "month" or is_uneven(step):
             raise ValueError("fitting on a grid needs steps of equal length and no regressors")
         _, dtype = find_time_column(rows, self.time_col)
         grid = Grid.since_epoch(step, dtype)
@@ -102,16 +103,17 @@ class SeasonalTrend:
         *,
         by: PeriodLike = "day",
         add_regressors: Callable[[DataFrame], DataFrame] | None = None,
+        keep: Sequence[str] = (),
     ) -> DataFrame:
         """Predict each step of ``by`` after each series' history, for a count or a period.
 
         With regressors, ``add_regressors`` must supply them on the future rows, and they are
-        returned with the model's ``effects``.
+        returned with the model's ``effects``. ``keep`` names further columns of the models to return.
         """
         _, dtype = find_time_column(models, "history_end")
         grid = Grid.every(Period.step(by), F.col("history_end"), dtype)
         future = steps_after(models, grid, length, self.time_col)
-        columns = [*self.keys, self.time_col]
+        columns = [*self.keys, self.time_col, *keep]
         if self.regressors:
             if add_regressors is None:
                 raise ValueError(f"future values of {list(self.regressors)} need add_regressors")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from seriesloom.functions.aggregates import nan_to_null
 from seriesloom.functions.buckets import time_bucket
 from seriesloom.functions.clock import Grid
 from seriesloom.functions.periods import DateLike, Period, PeriodLike, Span
+from seriesloom.functions.restarts import is_uneven
 from seriesloom.operators.columns import bind_rows, drop_missing, find_time_column
 from seriesloom.operators.grids import explode_range
 
@@ -35,7 +37,10 @@ def pad_by_time(
 ) -> DataFrame:
     """Insert a row at every step that a series lacks between its first and last stamp.
 
-    ``start`` and ``end`` replace those bounds. Existing rows always stay as they are, also when
+    The steps run through the series' first stamp, so weekdays and month ends are kept. If all its stamps
+    are starts of buckets, as after a summary by ``"10 days"``, the steps are those buckets.
+
+    ``start`` and ``end`` replace the bounds but never shift the steps. Existing rows always stay, also when
     they are undated, out of bounds or off the grid. In inserted rows the values are null, or
     ``fill``: one number for all numeric columns, or a value per column name. ``flag_col`` adds a
     column that is true on inserted rows.
@@ -55,8 +60,8 @@ def pad_by_time(
         is_last = F.lead(F.lit(False), default=True).over(in_time_order(keys, time_col))
         gaps = gaps.withColumns(
             {
-                "_gap_last": F.least("_gap_last", end_index),
-                "_tail_first": F.greatest(grid.index_at_or_before(stamp) + 1, zero),
+                "_gap_last": F.when(stamp.isNotNull(), F.least("_gap_last", end_index)),
+                "_tail_first": F.greatest(grid.index_at_or_before(stamp) + 1, "_lowest"),
                 "_tail_last": F.when(is_last & stamp.isNotNull(), end_index),
             }
         )
@@ -166,21 +171,25 @@ def _with_preceding_gaps(
     dtype: DataType,
     start: DateLike | None,
 ) -> tuple[DataFrame, Grid]:
-    """Add the range of grid indexes, ``_gap_first`` to ``_gap_last``, missing before each row."""
+    """Add the grid indexes missing before each row, ``_gap_first`` to ``_gap_last``, and the ``_lowest`` to fill."""
     ordered = in_time_order(keys, time_col)
     whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    context = {"_previous": F.lag(time_col).over(ordered), "_month_ends": F.lit(False)}
+    context = {"_previous": F.lag(time_col).over(ordered), "_origin": F.min(time_col).over(whole)}
+    grid = Grid.every(step, F.col("_origin"), dtype)
+    if step.base_unit == "month":
+        context["_month_ends"] = F.bool_and(clock.is_month_end(time_col)).over(whole)
+        grid = replace(grid, month_ends=F.col("_month_ends"))
+    if is_uneven(step):
+        context["_on_buckets"] = F.bool_and(time_bucket(time_col, step, dtype) == F.col(time_col)).over(whole)
+        grid = replace(grid, on_buckets=F.col("_on_buckets"))
+
+    lowest = F.lit(0)
     if start is not None:
-        context["_origin"] = clock.stamp_at_or_after(Span.of(start).first, dtype)
-    else:
-        context["_origin"] = F.min(time_col).over(whole)
-        if step.base_unit == "month":
-            context["_month_ends"] = F.bool_and(clock.is_month_end(time_col)).over(whole)
-
-    grid = Grid.every(step, F.col("_origin"), dtype, F.col("_month_ends"))
+        lowest = grid.index_before(clock.stamp_at_or_after(Span.of(start).first, dtype)) + 1
     bounds = {
-        "_gap_first": F.greatest(grid.index_at_or_before(F.col("_previous")) + 1, F.lit(0)),
-        "_gap_last": F.coalesce(grid.index_before(F.col(time_col)), F.lit(-1)),
+        "_lowest": lowest,
+        "_gap_first": F.greatest(grid.index_at_or_before(F.col("_previous")) + 1, lowest),
+        "_gap_last": grid.index_before(F.col(time_col)),
     }
     return series.withColumns(context).withColumns(bounds), grid
 
