@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
-from seriesloom.jobs import build, loads, members, panel, revisions
+from seriesloom.jobs import build, forecast_runs, loads, members, panel, revisions
 from seriesloom.plans.catalog import named_queries
 from seriesloom.session import build_session
 from seriesloom.sources.folders import child
@@ -25,6 +25,8 @@ JOBS = {
     "revise-traffic": revisions.revise_traffic,
     "publish-panel": panel.publish_panel,
     "rebuild-month": panel.rebuild_month,
+    "forecast-run": forecast_runs.run_forecast,
+    "forecast-runs": forecast_runs.run_due_forecasts,
 }
 
 STREAMS = {
@@ -83,6 +85,7 @@ def _parser() -> argparse.ArgumentParser:
 
     jobs = {name: add(name, job) for name, job in JOBS.items()}
     jobs["rebuild-month"].add_argument("month", help="the month to rebuild, as yyyy-MM")
+    jobs["forecast-run"].add_argument("run_date", help="the day of the run, as yyyy-MM-dd")
     add("query", run_query, list(named_queries()))
     add("stream", run_stream, list(STREAMS)).add_argument("--every", help="for example '1 minute'")
     return parser

@@ -14,7 +14,7 @@ from seriesloom.operators.columns import bind_rows
 from seriesloom.operators.resample import summarise_by_time
 from seriesloom.plans import prepare
 from seriesloom.plans.prepare import MEASURES, SITE
-from seriesloom.sources.exports import read_export
+from seriesloom.sources.exports import describe_files, read_export
 from seriesloom.sources.folders import child, store
 
 
@@ -23,11 +23,12 @@ def build_series(spark: SparkSession, data_dir: str, output_dir: str) -> DataFra
 
     All exports are checked before anything is written. The opt-in and traffic exports are scanned
     once; later results are derived from the stored daily ones. Results that an earlier run
-    finished are kept, so build fresh exports into a fresh folder.
+    finished are kept; if the exports have changed since, the build is refused.
     """
     optins = read_export(spark, data_dir, "optins", [*SITE, "member_rating", "optin_time"])
     traffic = read_export(spark, data_dir, "traffic_hourly", [*SITE, "date_hour", *MEASURES])
     revenue = read_export(spark, data_dir, "revenue_weekly")
+    origin = describe_files(spark, data_dir, "optins", "traffic_hourly", "revenue_weekly")
     stored: dict[str, DataFrame] = {}
 
     def optins_by(period: str) -> DataFrame:
@@ -39,7 +40,7 @@ def build_series(spark: SparkSession, data_dir: str, output_dir: str) -> DataFra
         return stored["daily_traffic"].select(*SITE, day, *MEASURES)
 
     def store_result(name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        return store(build(), child(output_dir, name))
+        return store(build(), child(output_dir, name), origin=origin)
 
     # The results of one stage need only earlier stages, so they are written side by side.
     stages = [

@@ -1,6 +1,8 @@
 """Validate a raw export, store its usable rows and quarantine the rest.
 
-An output folder holds the load of one export. Loading again into the same folder adds nothing.
+An output folder holds the load of one export. Loading it again adds nothing, and loading another is
+refused. The keys that occur more than once are found and stored first. Only their rows compete, and if
+those keys are few enough for Spark to broadcast, the other rows are not shuffled at all.
 """
 
 from __future__ import annotations
@@ -12,9 +14,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seriesloom.operators.columns import parse_hours
-from seriesloom.operators.repeats import flag_repeats
+from seriesloom.operators.repeats import flag_repeats, repeated_keys
 from seriesloom.plans.prepare import MEASURES, SITE
-from seriesloom.sources.exports import read_export
+from seriesloom.sources.exports import describe_files, read_export
 from seriesloom.sources.folders import child, store
 
 ACCEPTED = "accepted"
@@ -41,8 +43,9 @@ def load_optins(spark: SparkSession, data_dir: str, output_dir: str) -> Load:
         .when(F.isnull("optin_time"), "undated")
         .when(F.least("confirm_time", "last_changed", "unsub_time") < F.col("optin_time"), "out_of_order")
     )
-    assessed = flag_repeats(export, ["member_id"], flag_col="_repeat")
-    return _store_outcomes(assessed, outcome, export.columns, export.columns, child(output_dir, "members"))
+    folder, origin = child(output_dir, "members"), describe_files(spark, data_dir, "optins")
+    assessed = _flag_repeats(export, ["member_id"], [], folder, origin)
+    return _store_outcomes(assessed, outcome, export.columns, export.columns, folder, origin)
 
 
 def load_traffic(spark: SparkSession, data_dir: str, output_dir: str) -> Load:
@@ -55,24 +58,31 @@ def load_traffic(spark: SparkSession, data_dir: str, output_dir: str) -> Load:
     export = read_export(spark, data_dir, "traffic_hourly")
     lowest_measure = F.least(*(F.coalesce(name, F.lit(-1)) for name in MEASURES))
     defect = F.when(F.isnull("hour_start"), "bad_hour").when(lowest_measure < 0, "bad_measure")
-    assessed = flag_repeats(
+    folder, origin = child(output_dir, "traffic"), describe_files(spark, data_dir, "traffic_hourly")
+    assessed = _flag_repeats(
         parse_hours(export, "date_hour", "hour_start").withColumn("_defect", defect),
         [*SITE, "hour_start", "_defect"],
         ["received_at", *MEASURES],
-        flag_col="_repeat",
+        folder,
+        origin,
     )
     outcome = F.coalesce("_defect", F.when(F.col("_repeat"), "repeat"))
     typed = [*SITE, "hour_start", *MEASURES, "received_at"]
-    return _store_outcomes(assessed, outcome, typed, export.columns, child(output_dir, "traffic"))
+    return _store_outcomes(assessed, outcome, typed, export.columns, folder, origin)
+
+
+def _flag_repeats(rows: DataFrame, keys: list[str], precedence: list[str], folder: str, origin: str) -> DataFrame:
+    repeated = store(repeated_keys(rows, keys), f"{folder}_repeated_keys", origin=origin)
+    return flag_repeats(rows, keys, precedence, flag_col="_repeat", repeated=repeated)
 
 
 def _store_outcomes(
-    assessed: DataFrame, rejection: Column, typed: Sequence[str], raw: Sequence[str], folder: str
+    assessed: DataFrame, rejection: Column, typed: Sequence[str], raw: Sequence[str], folder: str, origin: str
 ) -> Load:
     """Write accepted and rejected rows in one commit, so that they always add up to the input."""
     outcome = F.coalesce(rejection, F.lit(ACCEPTED)).alias("outcome")
     rows = assessed.select(*dict.fromkeys([*raw, *typed]), outcome)
-    stored = store(rows, folder, partition_by=["outcome"])
+    stored = store(rows, folder, partition_by=["outcome"], origin=origin)
     is_accepted = F.col("outcome") == ACCEPTED
     return Load(
         accepted=stored.where(is_accepted).select(*typed),

@@ -7,44 +7,52 @@ member's latest change wins, whichever delivery brought it, and any change beats
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from seriesloom.functions.clock import epoch_days
 from seriesloom.operators.columns import bind_rows, drop_missing
 from seriesloom.operators.repeats import latest_per_key
 from seriesloom.plans.prepare import SITE, count_optins, pad_optins
 from seriesloom.sources.exports import SCHEMAS, read_export
-from seriesloom.sources.folders import child, materialize
+from seriesloom.sources.folders import child, store
 from seriesloom.sources.keyed_table import REMOVED, KeyedTable
 
 _EXPORT = "export"
 _CHANGE_ORDER = ("changed_at", "change_id")
 _SITE_DAY = (*SITE, "optin_time")
 
-# A site's unmoved days matter only for its range, so they shrink to one cell before the shuffle.
-# Besides its moved days, a site changes only between its old and new first day, and last day.
+# A backlog is worked off in passes of at most this many deliveries.
+_DELIVERIES_PER_PASS = 32
+
+# Turn 0 is the stored series and each further turn one delivery. A day's count holds from one turn that
+# moves it until the next. Days that hold over the same turns matter only by their range, so they shrink
+# to one row. Besides its moved days, a site changes only between its old and new first day, and last day.
 _CHANGED_DAYS = f"""
-WITH cells AS (
-    SELECT site_id, moved_day, sum(optins) AS optins,
-           min(stored_day) AS old_first, max(stored_day) AS old_last,
-           IF(sum(optins) > 0, unix_date(min(optin_time) FILTER (WHERE optins > 0)), NULL) AS new_first,
-           IF(sum(optins) > 0, unix_date(max(optin_time) FILTER (WHERE optins > 0)), NULL) AS new_last
-    FROM {{days}} GROUP BY site_id, moved_day),
+WITH versions AS (
+    SELECT site_id, unix_date(optin_time) AS day, turn AS since, sum(optins) OVER turns AS optins,
+           lead(turn - 1, 1, {{last_turn}}) OVER turns AS through
+    FROM {{cells}} WINDOW turns AS (PARTITION BY site_id, optin_time ORDER BY turn)),
+spans AS (
+    SELECT site_id, since, through, min(IF(optins > 0, day, NULL)) AS first, max(IF(optins > 0, day, NULL)) AS last,
+           collect_list(IF(since > 0, (day, optins), NULL)) AS moved
+    FROM versions GROUP BY site_id, since, through),
+ranges AS (
+    SELECT site_id, turn, min(first) AS new_first, max(last) AS new_last,
+           map_from_entries(flatten(collect_list(IF(turn = since, moved, NULL)))) AS counts
+    FROM spans LATERAL VIEW explode(sequence(since, through)) AS turn GROUP BY site_id, turn),
 sites AS (
-    SELECT site_id, min(old_first) AS old_first, max(old_last) AS old_last,
-           min(new_first) AS new_first, max(new_last) AS new_last,
-           map_from_entries(collect_list(IF(moved_day IS NULL, NULL, (moved_day, optins)))) AS counts
-    FROM cells GROUP BY site_id HAVING count(moved_day) > 0),
+    SELECT *, lag(new_first) OVER turns AS old_first, lag(new_last) OVER turns AS old_last
+    FROM ranges WINDOW turns AS (PARTITION BY site_id ORDER BY turn)),
 candidates AS (
     SELECT *, explode(array_union(map_keys(counts), concat(
                sequence(coalesce(old_first, new_last), coalesce(new_first, old_last)),
                sequence(coalesce(old_last, new_last), coalesce(new_last, old_last))))) AS day
-    FROM sites)
-SELECT site_id, date_from_unix_date(day) AS optin_time, coalesce(try_element_at(counts, day), 0) AS optins,
+    FROM sites WHERE size(counts) > 0)
+SELECT turn, site_id, date_from_unix_date(day) AS optin_time, coalesce(try_element_at(counts, day), 0) AS optins,
        (day BETWEEN new_first AND new_last) IS NOT TRUE AS {REMOVED}
 FROM candidates
 WHERE map_contains_key(counts, day)
@@ -53,12 +61,15 @@ WHERE map_contains_key(counts, day)
 
 
 def merge_members(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
-    """Bring ``<output_dir>/members`` up to date, one commit per delivery, and return the members."""
+    """Bring ``<output_dir>/members`` up to date, one commit per delivery, and return the members.
+
+    A delivery adds its own latest change of each member without reading the table.
+    """
     columns = SCHEMAS["optins"].names
     changes = read_export(spark, data_dir, "optin_changes")
     members = _open_members(spark, data_dir, child(output_dir, "members"), columns)
-    for batch_no in _pending_batches(changes, members):
-        _merge(members, changes.where(F.col("batch_no") == batch_no), _label(batch_no))
+    for batch_no in _missing_from(members, _delivered(changes)):
+        _merge(members, changes, [batch_no])
     return members.read().where(~F.col("is_deleted")).select(*columns)
 
 
@@ -66,30 +77,28 @@ def refresh_optins(spark: SparkSession, data_dir: str, output_dir: str) -> DataF
     """Bring ``<output_dir>/daily_optins`` up to date, one commit per delivery, and return it.
 
     Only the members that a delivery adds, moves or deletes adjust the stored counts. Where each of
-    them was counted before is kept in ``<output_dir>/member_days``, which is read once per run
-    however many deliveries are waiting.
+    them was counted before is kept in ``<output_dir>/member_days``. The series is bucketed by site, and
+    only the sites with such members are read, once for a whole pass of waiting deliveries.
     """
     changes = read_export(spark, data_dir, "optin_changes")
     members = _open_members(spark, data_dir, child(output_dir, "member_days"), ["member_id", *_SITE_DAY])
     schema = StructType.fromDDL("site_id bigint, optin_time date, optins bigint")
-    series = KeyedTable(spark, child(output_dir, "daily_optins"), schema, _SITE_DAY)
-    if not series.labels():
+    series = KeyedTable(spark, child(output_dir, "daily_optins"), schema, _SITE_DAY, bucket_by=SITE)
+    if not series.has(_EXPORT):
         series.upsert(pad_optins(count_optins(members.read())), _EXPORT)
 
-    def remember(counted: DataFrame) -> None:
-        """Catch the members up with the series. They trail it, so a stop in between loses nothing."""
-        if (label := series.labels()[-1]) != _EXPORT:
-            _merge(members, counted, label)
-
-    pending = _pending_batches(changes, series)
-    is_pending = F.col("batch_no").isin(pending)
-    remember(changes.where(~is_pending))
-    if pending:
-        moves = materialize(_count_moves(members.read(), changes.where(is_pending)), "optin-moves")
-        for batch_no in pending:
-            batch = moves.where(F.col("batch_no") == batch_no).drop("batch_no")
-            series.upsert(_changed_days(series.read(), batch), _label(batch_no))
-        remember(changes.where(is_pending))
+    # The members trail the series, so a stop between their commits loses nothing.
+    delivered = _delivered(changes)
+    pending = _missing_from(series, delivered)
+    _merge(members, changes, _missing_from(members, delivered - set(pending)))
+    for start in range(0, len(pending), _DELIVERIES_PER_PASS):
+        batches = pending[start : start + _DELIVERIES_PER_PASS]
+        work = child(output_dir, "work", uuid.uuid4().hex)
+        moves = _count_moves(members.read(), changes.where(F.col("batch_no").isin(batches)))
+        changed = store(_changed_days(series, store(moves, child(work, "moves")), batches), child(work, "days"))
+        for turn, batch_no in enumerate(batches, 1):
+            series.upsert(changed.where(F.col("turn") == turn), _label(batch_no))
+        _merge(members, changes, batches)
     return series.read()
 
 
@@ -97,11 +106,14 @@ def _label(batch_no: int) -> str:
     return f"batch{batch_no}"
 
 
-def _pending_batches(changes: DataFrame, table: KeyedTable) -> list[int]:
-    """The numbers of the deliveries that the table lacks; one number is fetched per delivery."""
+def _delivered(changes: DataFrame) -> set[int]:
+    """The numbers of the deliveries; one number is fetched for each."""
+    return {row.batch_no for row in changes.select("batch_no").distinct().collect()}
+
+
+def _missing_from(table: KeyedTable, batches: set[int]) -> list[int]:
     applied = set(table.labels())
-    delivered = (row.batch_no for row in changes.select("batch_no").distinct().collect())
-    return sorted(batch_no for batch_no in delivered if _label(batch_no) not in applied)
+    return sorted(batch_no for batch_no in batches if _label(batch_no) not in applied)
 
 
 def _open_members(spark: SparkSession, data_dir: str, folder: str, columns: Sequence[str]) -> KeyedTable:
@@ -110,17 +122,18 @@ def _open_members(spark: SparkSession, data_dir: str, folder: str, columns: Sequ
     Deleted members stay in the table, so that an older change cannot revive them.
     """
     fields = [SCHEMAS["optin_changes"][name] for name in (*columns, *_CHANGE_ORDER, "is_deleted")]
-    members = KeyedTable(spark, folder, StructType(fields), ["member_id"])
-    if not members.labels():
+    members = KeyedTable(spark, folder, StructType(fields), ["member_id"], _CHANGE_ORDER, bucket_by=["member_id"])
+    if not members.has(_EXPORT):
         unchanged = {**dict.fromkeys(_CHANGE_ORDER, F.lit(None)), "is_deleted": F.lit(False)}
         export = read_export(spark, data_dir, "optins", columns)
-        members.upsert(export.distinct().withColumns(unchanged), _EXPORT)
+        members.upsert(export.dropDuplicates(["member_id"]).withColumns(unchanged), _EXPORT)
     return members
 
 
-def _merge(members: KeyedTable, changes: DataFrame, label: str) -> None:
-    # Exported rows lose to any change, and Parquet's null counts let the search skip them all.
-    members.merge(changes, label, precedence=_CHANGE_ORDER, rivals=F.col("change_id").isNotNull())
+def _merge(members: KeyedTable, changes: DataFrame, batches: list[int]) -> None:
+    if batches:
+        delivered = changes.where(F.col("batch_no").isin(batches)).select(*members.schema.names)
+        members.upsert(latest_per_key(delivered, members.keys, _CHANGE_ORDER), *map(_label, batches))
 
 
 def _count_moves(members: DataFrame, changes: DataFrame) -> DataFrame:
@@ -145,9 +158,9 @@ def _count_moves(members: DataFrame, changes: DataFrame) -> DataFrame:
     return dated.groupBy("batch_no", *_SITE_DAY).agg(F.sum("optins").alias("optins")).where("optins != 0")
 
 
-def _changed_days(series: DataFrame, moves: DataFrame) -> DataFrame:
-    """The days to write or remove so that each moved site again runs from first to last opt-in."""
-    moved = moves.withColumn("moved_day", epoch_days("optin_time"))
-    stored = series.join(moved.drop("optins"), list(_SITE_DAY), "left")
-    days = bind_rows(stored.withColumn("stored_day", epoch_days("optin_time")), moved)
-    return series.sparkSession.sql(_CHANGED_DAYS, days=days)
+def _changed_days(series: KeyedTable, moves: DataFrame, batches: list[int]) -> DataFrame:
+    """Per ``turn``, the days to write or remove so that each site again runs from first to last opt-in."""
+    stored = series.read_near(moves).where("optins > 0").withColumn("turn", F.lit(0))
+    moved = moves.withColumn("turn", F.array_position(F.lit(batches), F.col("batch_no"))).drop("batch_no")
+    cells = bind_rows(stored, moved).repartition(*SITE)
+    return series.spark.sql(_CHANGED_DAYS, cells=cells, last_turn=len(batches)).sortWithinPartitions("turn")

@@ -1,12 +1,14 @@
 """Publish daily opt-ins, traffic and revenue as one table stored by month.
 
-A month lies in ``<output_dir>/panel/month_start=<date>/edition=<n>``. Rebuilding it adds an
-edition, which appears all at once and replaces the earlier ones for :func:`read_panel`. Queries
-that are already running keep their files, and other months are not touched.
+``<output_dir>/panel`` is plain Parquet with one folder per ``month_start``. A rebuilt month is written to
+``panel_staged`` and then swapped in, and its old files are kept in ``panel_replaced``. Any reader thus sees
+at most one copy of it, and other months are not touched. The month is absent between the swap's two
+renames; if a run stops just there, the next publish or rebuild completes the swap.
 """
 
 from __future__ import annotations
 
+import uuid
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,50 +19,48 @@ from seriesloom.operators.filters import collapse_days_outside, filter_by_time
 from seriesloom.operators.joins import join_by_time
 from seriesloom.plans import prepare
 from seriesloom.plans.prepare import MEASURES, REPORTING_START, SITE
-from seriesloom.sources.exports import read_export
-from seriesloom.sources.folders import child, is_written, list_folder, write_once
+from seriesloom.sources.exports import describe_files, read_export
+from seriesloom.sources.folders import child, exists, is_written, list_folder, rename, write_once
 
 _SCHEMA = (
     "site_id bigint, optin_time date, optins bigint, page_views bigint, organic_searches bigint, "
-    "sessions bigint, revenue double, month_start date, edition int"
+    "sessions bigint, revenue double, month_start date"
 )
 _REST_OF_WEEK = timedelta(days=6)
 
 
 def publish_panel(spark: SparkSession, data_dir: str, output_dir: str) -> None:
-    """Write the first edition of every month, unless the panel is already published."""
-    rows = _panel_rows(spark, data_dir).withColumns(
-        {"month_start": F.trunc("optin_time", "month"), "edition": F.lit(1)}
-    )
-    by_month = rows.hint("rebalance", "month_start")
-    write_once(by_month, child(output_dir, "panel"), partition_by=["month_start", "edition"])
+    """Write every month, unless these exports are already published. For changed exports, rebuild months."""
+    _swap_in_staged_months(spark, output_dir)
+    rows = _panel_rows(spark, data_dir).withColumn("month_start", F.trunc("optin_time", "month"))
+    origin = describe_files(spark, data_dir, "optins", "traffic_hourly", "revenue_weekly")
+    write_once(rows.hint("rebalance", "month_start"), child(output_dir, "panel"), ["month_start"], origin=origin)
 
 
 def rebuild_month(spark: SparkSession, data_dir: str, output_dir: str, month: str) -> None:
-    """Write a new edition of one month, such as ``"2019-12"``, from the current exports."""
+    """Replace one month, such as ``"2019-12"``, from the current exports."""
     span = Span.of(month)
     if span != Span.of(span.first.date().isoformat()[: len("yyyy-MM")]):
         raise ValueError(f"{month!r} does not name a month; write it as yyyy-MM")
     if not is_written(spark, child(output_dir, "panel")):
         raise FileNotFoundError(f"no panel is published in {output_dir}")
     first, last = span.first.date(), span.last.date()
-    folder = child(output_dir, "panel", f"month_start={first}")
-    edition = _latest_edition(spark, folder) + 1
-    write_once(_panel_rows(spark, data_dir, (first, last)), child(folder, f"edition={edition}"))
+    _swap_in_staged_months(spark, output_dir)
+    write_once(_panel_rows(spark, data_dir, (first, last)), child(output_dir, "panel_staged", f"month_start={first}"))
+    _swap_in_staged_months(spark, output_dir)
 
 
 def read_panel(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The latest edition of every month. Filters on ``month_start`` read only those months."""
-    panel = child(output_dir, "panel")
-    months = [child(panel, name) for name in list_folder(spark, panel)]
-    editions = {month: _latest_edition(spark, month) for month in months}
-    folders = [child(month, f"edition={edition}") for month, edition in editions.items() if edition]
-    return spark.read.schema(_SCHEMA).option("basePath", panel).parquet(*folders).drop("edition")
+    """The panel, with its schema even if it has no rows. Filters on ``month_start`` read only those months."""
+    return spark.read.schema(_SCHEMA).parquet(child(output_dir, "panel"))
 
 
-def _latest_edition(spark: SparkSession, month_folder: str) -> int:
-    names = list_folder(spark, month_folder)
-    return max((int(name.removeprefix("edition=")) for name in names), default=0)
+def _swap_in_staged_months(spark: SparkSession, output_dir: str) -> None:
+    for month in list_folder(spark, child(output_dir, "panel_staged")):
+        published = child(output_dir, "panel", month)
+        if exists(spark, published):
+            rename(spark, published, child(output_dir, "panel_replaced", uuid.uuid4().hex, month))
+        rename(spark, child(output_dir, "panel_staged", month), published)
 
 
 def _panel_rows(

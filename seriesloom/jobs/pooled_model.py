@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from seriesloom.functions.periods import DateLike, offset_date
 from seriesloom.operators.filters import filter_by_time
@@ -12,14 +13,15 @@ from seriesloom.sources.folders import child, write_once
 
 
 def train_optins_model(features: DataFrame, output_dir: str, before: DateLike) -> None:
-    """Fit the days ``before`` a date into ``<output_dir>/optins_model``, unless it holds a model.
+    """Fit the days ``before`` a date into ``<output_dir>/optins_model``, unless it holds that model.
 
     Every site has its own intercept, while the effect of traffic is shared, so small sites borrow
-    strength from large ones.
+    strength from large ones. A folder with a model of other training rows is refused.
     """
     training = filter_by_time(features, end=offset_date(before, "day", times=-1))
     model = fit_pooled_regression(training, "optins", MEASURES, keys=SITE)
-    write_once(model, child(output_dir, "optins_model"))
+    count, mark = training.agg(F.count("*"), F.hex(F.bit_xor(F.xxhash64(*training.columns)))).first()
+    write_once(model, child(output_dir, "optins_model"), origin=f"{count} training rows with signature {mark}")
 
 
 def score_optins(features: DataFrame, output_dir: str) -> DataFrame:

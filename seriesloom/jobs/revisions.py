@@ -1,95 +1,95 @@
-"""Keep daily traffic totals right when single hours are sent again."""
+"""Keep daily traffic totals right when single hours are corrected.
 
-from __future__ import annotations
+A replaced hour cannot be subtracted from a total that a null has already spoiled. Each stored day
+therefore carries its ``hours``, and a day that changes is summed anew from them. Readers of the totals
+never load that column.
+"""
 
-import uuid
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
-from itertools import takewhile
+from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seriesloom.functions.aggregates import total
-from seriesloom.operators.resample import named
+from seriesloom.operators.columns import bind_rows
+from seriesloom.operators.repeats import latest_per_key
 from seriesloom.plans.prepare import MEASURES, SITE, readable_hours
 from seriesloom.sources.exports import read_export
 from seriesloom.sources.folders import child
 from seriesloom.sources.keyed_table import KeyedTable
 
-_SITE_DAY = (*SITE, "traffic_date")
-
-
-@dataclass(frozen=True)
-class TrafficLedger:
-    """The row that counts for each site and hour, and the daily totals over those rows.
-
-    A replaced hour cannot be subtracted from a total that a null has already spoiled, so the days
-    that a batch touches are summed anew from their 24 hours. No other day is written.
-    """
-
-    hours: KeyedTable
-    days: KeyedTable
-    precedence: Sequence[str]
-    totals: Mapping[str, Column]
-
-    @classmethod
-    def open(
-        cls,
-        output_dir: str,
-        like: DataFrame,
-        precedence: Sequence[str],
-        totals: Mapping[str, Column],
-    ) -> TrafficLedger:
-        """The ledger in ``<output_dir>/hours`` and ``/days``, for hours with the columns of ``like``."""
-        spark, hours = like.sparkSession, _with_day(like)
-        days = hours.groupBy(*_SITE_DAY).agg(*named(totals))
-        hour_keys = [*_SITE_DAY, "hour_start"]
-        return cls(
-            KeyedTable(spark, child(output_dir, "hours"), hours.schema, hour_keys, day_col="traffic_date"),
-            KeyedTable(spark, child(output_dir, "days"), days.schema, _SITE_DAY),
-            precedence,
-            totals,
-        )
-
-    def apply(self, hours: DataFrame, label: str) -> None:
-        """Let a batch of hours compete with the stored ones, then update the days it changed.
-
-        Days that a stopped run left behind its hours are brought up to date as well.
-        """
-        self.hours.merge(_with_day(hours), label, precedence=self.precedence)
-        totalled = set(self.days.labels())
-        behind = list(takewhile(lambda merged: merged not in totalled, reversed(self.hours.labels())))
-        for merged in reversed(behind):
-            self._total_days(merged)
-
-    def _total_days(self, label: str) -> None:
-        counted = changed = self.hours.written_by(label)
-        if self.days.labels():
-            nearby = self.hours.read().where(self.hours.days_of(changed))
-            counted = nearby.join(changed, list(_SITE_DAY), "left_semi")
-        self.days.upsert(counted.groupBy(*_SITE_DAY).agg(*named(self.totals)), label)
-
-
-def _with_day(hours: DataFrame) -> DataFrame:
-    return hours.withColumn("traffic_date", F.col("hour_start").cast("date"))
+_DAY = ("traffic_date", *SITE)
+_HOUR = (*_DAY, "hour")
+_PRECEDENCE = ("received_at", "revision_id")
 
 
 def revise_traffic(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
-    """Apply the revisions to the daily totals in ``output_dir`` and return those totals.
+    """Apply the revisions to the daily totals in ``<output_dir>/days`` and return those totals.
 
     The first run stores the export's totals. An hour's latest revision replaces all exported rows
-    of that hour, whenever they arrived. Revisions may be applied again, or in any order.
+    of that hour, whenever they arrived. Revisions may be applied again, or in any order. Only the days
+    with a new winner are read and written, so a run that brings nothing new writes nothing.
     """
-    export = readable_hours(read_export(spark, data_dir, "traffic_hourly"))
-    revisions = readable_hours(read_export(spark, data_dir, "traffic_revisions"))
-    precedence = ["received_at", "revision_id"]
-    revisions = revisions.select(*SITE, "hour_start", *MEASURES, *precedence)
-
-    sums = {name: total(name) for name in MEASURES}
-    totals = {**sums, "revised_hours": F.count("revision_id").cast("int")}
-    ledger = TrafficLedger.open(output_dir, revisions, precedence, totals)
-    exported_hours = export.groupBy(*SITE, "hour_start").agg(*named(sums))
-    ledger.apply(exported_hours.withColumns(dict.fromkeys(precedence, F.lit(None))), "export")
-    ledger.apply(revisions, f"revisions-{uuid.uuid4().hex}")
-    return ledger.days.read()
+    exported = exported_hours(read_export(spark, data_dir, "traffic_hourly"))
+    revised = revised_hours(read_export(spark, data_dir, "traffic_revisions"))
+    days = open_days(output_dir, like=exported)
+    add_hours(days, exported, "export")
+    winners = _new_winners(revised, days).persist()
+    try:
+        if not winners.isEmpty():
+            add_hours(days, winners, f"revisions{len(days.labels())}")
+    finally:
+        winners.unpersist()
+    return days.read().drop("hours")
+
+
+def exported_hours(traffic: DataFrame) -> DataFrame:
+    """The readable rows of the export, in the form that :func:`add_hours` takes."""
+    unranked = {"received_at": F.lit(None).cast("timestamp_ntz"), "revision_id": F.lit(None).cast("bigint")}
+    return revised_hours(traffic.withColumns(unranked))
+
+
+def revised_hours(revisions: DataFrame) -> DataFrame:
+    """The readable revisions, in the form that :func:`add_hours` takes."""
+    parts = {"traffic_date": F.col("hour_start").cast("date"), "hour": F.hour("hour_start").cast("tinyint")}
+    return readable_hours(revisions).withColumns(parts).select(*_HOUR, *_PRECEDENCE, *MEASURES)
+
+
+def open_days(output_dir: str, like: DataFrame) -> KeyedTable:
+    """The table ``<output_dir>/days``, whose files are sorted by date."""
+    return KeyedTable(like.sparkSession, child(output_dir, "days"), _total_days(like).schema, _DAY, bucket_by=_DAY)
+
+
+def add_hours(days: KeyedTable, hours: DataFrame, label: str) -> None:
+    """Commit the days that a batch of further exported rows and revisions touches, once per label."""
+    if days.has(label):
+        return
+    if days.labels():
+        hours = bind_rows(hours, _stored_hours(days.read_near(hours)))
+    days.upsert(_total_days(hours), label)
+
+
+def _stored_hours(days: DataFrame) -> DataFrame:
+    return days.select(*_DAY, F.inline("hours"))
+
+
+def _new_winners(revised: DataFrame, days: KeyedTable) -> DataFrame:
+    """The revisions that beat the stored ones. Parquet's statistics let the search skip the export's days."""
+    applied = _stored_hours(days.read().where("revised_hours > 0")).where(F.isnotnull("revision_id"))
+    beaten = [F.col(f"old.{name}") == F.col(f"new.{name}") for name in _HOUR]
+    old, new = (F.struct(*(f"{side}.{name}" for name in _PRECEDENCE)) for side in ("old", "new"))
+    winners = latest_per_key(revised, _HOUR, _PRECEDENCE).alias("new")
+    return winners.join(applied.alias("old"), [*beaten, old >= new], "left_anti")
+
+
+def _total_days(hours: DataFrame) -> DataFrame:
+    """An hour counts with its latest revision, or else with the sums of its exported rows."""
+    revision = F.max(F.when(F.isnotnull("revision_id"), F.struct(*_PRECEDENCE, *MEASURES)))
+    sums = F.struct(*(F.lit(None).alias(name) for name in _PRECEDENCE), *(total(name).alias(name) for name in MEASURES))
+    counted = hours.groupBy(*_HOUR).agg(F.coalesce(revision, sums).alias("counted")).select(*_HOUR, "counted.*")
+    days = counted.groupBy(*_DAY).agg(
+        *(total(name).alias(name) for name in MEASURES),
+        F.count("revision_id").cast("int").alias("revised_hours"),
+        F.collect_list(F.struct("hour", *_PRECEDENCE, *MEASURES)).alias("hours"),
+    )
+    return days.select(*SITE, "traffic_date", *MEASURES, "revised_hours", "hours")

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from seriesloom.operators.joins import join_on
+
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], precedence: Sequence[str]) -> DataFrame:
     """Per key, the row with the greatest ``precedence`` columns, in that order, null lowest.
@@ -21,24 +23,38 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], precedence: Sequence[st
     return rows.groupBy(*keys).agg(winner).select(*keys, "_winner.*").select(*rows.columns)
 
 
+def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys that occur more than once. Only keys and their counts are shuffled."""
+    return rows.groupBy(*keys).agg(F.count("*").alias("_copies")).where("_copies > 1").drop("_copies")
+
+
 def flag_repeats(
-    rows: DataFrame, keys: Sequence[str], precedence: Sequence[str] = (), *, flag_col: str
+    rows: DataFrame,
+    keys: Sequence[str],
+    precedence: Sequence[str] = (),
+    *,
+    flag_col: str,
+    repeated: DataFrame | None = None,
 ) -> DataFrame:
     """Keep every row, and flag all but the one that :func:`latest_per_key` would pick.
 
-    Rows first compete only with those from their own input partition, and then the winners compete
-    with each other, so the rows of a hot key never meet in one task. The winner is the same however
-    the input is partitioned.
+    Only the rows of :func:`repeated_keys` compete; pass those as ``repeated`` if they are stored. They
+    first compete with the rows of their own partition, and then the winners compete with each other,
+    so the rows of a hot key never meet in one task. The winner is the same however the input is
+    partitioned.
     """
+    repeated = repeated_keys(rows, keys) if repeated is None else repeated
     best_first = [F.desc(name) for name in _ranking(rows, keys, precedence)] or keys
     heat = Window.partitionBy(*keys, "_heat").orderBy(*best_first)
     beaten = F.row_number().over(heat) > 1
-    return (
-        rows.withColumn("_heat", F.spark_partition_id())
+    contested = (
+        join_on(rows, repeated, keys, "left_semi")
+        .withColumn("_heat", F.spark_partition_id())
         .withColumn("_heat", F.when(beaten, F.col("_heat")))
         .withColumn(flag_col, F.col("_heat").isNotNull() | beaten)
-        .drop("_heat")
     )
+    single = join_on(rows, repeated, keys, "left_anti").withColumn(flag_col, F.lit(False))
+    return single.unionByName(contested.drop("_heat"))
 
 
 def _ranking(rows: DataFrame, keys: Sequence[str], precedence: Sequence[str]) -> list[str]:

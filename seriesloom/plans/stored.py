@@ -7,14 +7,15 @@ with an output folder, or use the command line.
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from seriesloom.jobs import build, loads, members, panel, pooled_model, revisions
+from seriesloom.jobs import build, forecast_runs, loads, members, panel, pooled_model, revisions
 from seriesloom.operators.filters import filter_by_time
 from seriesloom.plans.combined import joined_log_features
 from seriesloom.plans.prepare import HOLDOUT_START
-from seriesloom.sources.folders import materialize, new_workspace
+from seriesloom.sources.folders import child, new_workspace, store
 from seriesloom.streaming import jobs as streams
 from seriesloom.streaming.runner import LiveTable, StreamRun
 
@@ -49,6 +50,11 @@ def upsert_traffic_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return revisions.revise_traffic(spark, data_dir, new_workspace(spark, "revised-traffic"))
 
 
+def scheduled_forecast_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archive of monthly page-view forecasts, each made from only the traffic received by then."""
+    return forecast_runs.run_due_forecasts(spark, data_dir, new_workspace(spark, "forecast-runs"), until=date.max)
+
+
 def publish_daily_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily panel as read back after publishing all months and rebuilding December 2019."""
     output_dir = new_workspace(spark, "panel")
@@ -59,8 +65,8 @@ def publish_daily_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pooled_optins_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log opt-ins from 2020 on, beside what a stored model of all sites' earlier days predicts."""
-    features = materialize(joined_log_features(spark, data_dir), "log-features")
     output_dir = new_workspace(spark, "optins-model")
+    features = store(joined_log_features(spark, data_dir), child(output_dir, "features"))
     pooled_model.train_optins_model(features, output_dir, before=HOLDOUT_START)
     return pooled_model.score_optins(filter_by_time(features, HOLDOUT_START), output_dir)
 

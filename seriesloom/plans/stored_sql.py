@@ -8,6 +8,7 @@ from seriesloom.plans.prepare_sql import (
     READABLE_TRAFFIC,
     REVENUE,
     STRICT_MEASURE_SUMS,
+    each_day,
     strict,
 )
 
@@ -65,16 +66,40 @@ QUALIFY row_number() OVER (PARTITION BY member_id ORDER BY changed_at DESC, chan
 
 REFRESH_DAILY_OPTINS = optins_sql.padded_counts(f"({MERGE_OPTIN_CHANGES})")
 
-UPSERT_TRAFFIC_REVISIONS = f"""
-WITH winners AS (
-    SELECT * FROM ({READABLE_REVISIONS})
-    QUALIFY row_number() OVER (
-        PARTITION BY site_id, hour_start ORDER BY received_at DESC, revision_id DESC) = 1)
-SELECT site_id, hour_start::DATE AS traffic_date, {STRICT_MEASURE_SUMS},
-       count(revision_id)::INT AS revised_hours
-FROM (FROM ({READABLE_TRAFFIC}) ANTI JOIN winners USING (site_id, hour_start)
-      UNION ALL BY NAME FROM winners)
-GROUP BY ALL
+
+def _revised_days(traffic: str, revisions: str, series: str) -> str:
+    return f"""
+    WITH winners AS (
+        SELECT * FROM ({revisions})
+        QUALIFY row_number() OVER (
+            PARTITION BY {series}, hour_start ORDER BY received_at DESC, revision_id DESC) = 1)
+    SELECT {series}, hour_start::DATE AS traffic_date, {STRICT_MEASURE_SUMS},
+           count(revision_id)::INT AS revised_hours
+    FROM (FROM ({traffic}) ANTI JOIN winners USING ({series}, hour_start)
+          UNION ALL BY NAME FROM winners)
+    GROUP BY ALL
+    """
+
+
+UPSERT_TRAFFIC_REVISIONS = _revised_days(READABLE_TRAFFIC, READABLE_REVISIONS, "site_id")
+
+_KNOWN = "FROM ({}) JOIN runs ON received_at < run_date"
+_TIME_AND_SEASON = "epoch({0}) / 86400 AS t, dayofweek({0}) AS season"
+
+SCHEDULED_FORECAST_RUNS = f"""
+WITH runs AS (
+    SELECT last_day(received_at) + 1 AS run_date FROM traffic_hourly
+    UNION SELECT last_day(received_at) + 1 FROM traffic_revisions),
+days AS (
+    SELECT *, {_TIME_AND_SEASON.format("traffic_date")}
+    FROM ({_revised_days(_KNOWN.format(READABLE_TRAFFIC), _KNOWN.format(READABLE_REVISIONS), "run_date, site_id")})),
+future AS (
+    SELECT *, {_TIME_AND_SEASON.format("forecast_date")}
+    FROM (SELECT run_date, site_id, count(page_views) AS known_days,
+                 {each_day("max(traffic_date) + 1", "max(traffic_date) + INTERVAL 2 MONTH")} AS forecast_date
+          FROM days GROUP BY run_date, site_id))
+SELECT run_date, site_id, forecast_date, known_days AS train_days, {FITTED} AS prediction
+FROM future LEFT JOIN ({trend_models("FROM days", "run_date, site_id")}) USING (run_date, site_id, season)
 """
 
 PUBLISH_DAILY_PANEL = f"""

@@ -1,0 +1,45 @@
+"""Bucketed Parquet folders, which Spark joins on their bucket columns without a shuffle.
+
+Spark learns of buckets only from its catalog. Each function therefore registers the folder as an external
+table under a unique name, for just as long as it takes to plan the work. The files are not affected.
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from seriesloom.sources.folders import full_uri
+
+
+def write_bucketed(rows: DataFrame, folder: str, columns: Sequence[str]) -> int:
+    """Write a new folder with one sorted file per shuffle partition, and return that number of buckets."""
+    count = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    writer = rows.repartition(count, *columns).write.bucketBy(count, *columns).sortBy(*columns)
+    with _catalog_entry(rows.sparkSession) as name:
+        writer.saveAsTable(name, format="parquet", path=full_uri(rows.sparkSession, folder))
+    return count
+
+
+def read_bucketed(
+    spark: SparkSession, folder: str, schema: StructType, columns: Sequence[str], count: int
+) -> DataFrame:
+    """The rows that :func:`write_bucketed` stored."""
+    buckets = f"CLUSTERED BY ({', '.join(f'`{column}`' for column in columns)}) INTO {count} BUCKETS"
+    with _catalog_entry(spark) as name:
+        definition = f"CREATE TABLE {name} ({schema.toNullable().toDDL()}) USING parquet {buckets}"
+        spark.sql(definition + " LOCATION {folder}", folder=full_uri(spark, folder))
+        return spark.table(name)
+
+
+@contextmanager
+def _catalog_entry(spark: SparkSession) -> Iterator[str]:
+    name = f"seriesloom_{uuid.uuid4().hex}"
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")

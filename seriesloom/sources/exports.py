@@ -8,6 +8,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType,
     DateType,
@@ -92,3 +93,15 @@ def read_export(
     if problems:
         raise ExportSchemaError(f"{table}: {'; '.join(problems)}")
     return rows.select(*columns)
+
+
+def describe_files(spark: SparkSession, data_dir: str, *tables: str) -> str:
+    """A short text that changes whenever a file of the tables does, for use as a result's origin.
+
+    It comes from the files' names, sizes and times of change, so their contents are not read.
+    """
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+    files = reader.load([table_path(data_dir, table) for table in tables])
+    signature = F.xxhash64(F.substring_index("path", "/", -1), "length", "modificationTime")
+    count, mark = files.agg(F.count("*"), F.hex(F.bit_xor(signature))).first()
+    return f"{', '.join(tables)} in {count} files with signature {mark}"

@@ -9,13 +9,15 @@ from __future__ import annotations
 
 import logging
 import re
-import tempfile
 import uuid
 from collections.abc import Sequence
+from contextlib import closing
 
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 
 _DONE_MARKER = "_SUCCESS"
+_ORIGIN = "_origin"
 
 _log = logging.getLogger(__name__)
 
@@ -27,10 +29,16 @@ def child(folder: str, *names: str) -> str:
 
 def _locate(spark: SparkSession, path: str):
     """Hadoop's file system and path objects for a path."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether the path is a file or a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether the path is a single file."""
     file_system, location = _locate(spark, path)
@@ -57,45 +65,85 @@ def folder_bytes(spark: SparkSession, folder: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
-def write_once(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
-    """Write the rows as a Parquet folder, unless an earlier run already completed it."""
-    spark = rows.sparkSession
+def full_uri(spark: SparkSession, path: str) -> str:
+    """A path with its scheme, and from the root."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a path that is not yet taken."""
+    file_system, target = _locate(spark, new_path)
+    file_system.mkdirs(file_system.makeQualified(target).getParent())
+    if file_system.exists(target) or not file_system.rename(_locate(spark, path)[1], target):
+        raise OSError(f"could not move {path} to {new_path}; is another run writing there?")
+
+
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Make a small new text file, which appears all at once."""
+    unfinished = _unfinished_beside(spark, path)
+    file_system, location = _locate(spark, unfinished)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(text.encode())
+    rename(spark, unfinished, path)
+
+
+def read_note(spark: SparkSession, path: str) -> str:
+    """The text of a small file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_once(rows: DataFrame, folder: str, partition_by: Sequence[str] = (), *, origin: str = "") -> None:
+    """Write the rows as a Parquet folder, unless an earlier run already completed it.
+
+    ``origin`` describes the input and settings. A finished folder with another origin is an error, since
+    keeping it would pass off an old result as the new one.
+    """
+    spark, note = rows.sparkSession, child(folder, _ORIGIN)
     if is_written(spark, folder):
+        stored = read_note(spark, note) if is_file(spark, note) else ""
+        if stored != origin:
+            raise FileExistsError(f"{folder} was made from {stored!r}, not from {origin!r}; choose a new folder")
         _log.info("keeping %s, which an earlier run completed", folder)
         return
-    file_system, target = _locate(spark, folder)
-    if file_system.exists(target):
+    if exists(spark, folder):
         raise FileExistsError(f"{folder} exists but is not a complete result; move it away first")
-    unfinished = child(target.getParent().toString() or ".", f".unfinished-{uuid.uuid4().hex}")
+    unfinished = _unfinished_beside(spark, folder)
     writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
     writer.parquet(unfinished, partitionBy=list(partition_by) or None)
-    if file_system.exists(target) or not file_system.rename(_locate(spark, unfinished)[1], target):
-        raise OSError(f"could not move {unfinished} to {folder}; is another run writing there?")
+    if origin:
+        write_note(spark, child(unfinished, _ORIGIN), origin)
+    rename(spark, unfinished, folder)
     _log.info("wrote %s", folder)
 
 
-def store(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def store(rows: DataFrame, folder: str, partition_by: Sequence[str] = (), *, origin: str = "") -> DataFrame:
     """:func:`write_once`, and then the rows as they are stored."""
-    write_once(rows, folder, partition_by)
+    write_once(rows, folder, partition_by, origin=origin)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def new_workspace(spark: SparkSession, purpose: str) -> str:
     """A fresh path in the shared folder that ``spark.checkpoint.dir`` names.
 
-    Only a local session without that setting falls back on a temporary folder; on a cluster,
-    executors could not see one.
+    Only a local session may lack that setting. It then uses the application's own scratch folder, which
+    Spark clears when it ends; on a cluster, executors could not see that.
     """
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="seriesloom-"))
-        shared = context.getCheckpointDir()
+        shared = f"file:{SparkFiles.getRootDirectory()}"
     return child(shared, f"{purpose}-{uuid.uuid4().hex}")
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute the rows once into the shared folder, for a result that several actions read."""
     return store(rows, new_workspace(rows.sparkSession, purpose))
+
+
+def _unfinished_beside(spark: SparkSession, path: str) -> str:
+    return child(_locate(spark, path)[1].getParent().toString() or ".", f".unfinished-{uuid.uuid4().hex}")

@@ -2,165 +2,192 @@
 
 from __future__ import annotations
 
+import json
+import re
+import uuid
+from bisect import bisect_left
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
 
-from seriesloom.operators.repeats import latest_per_key
-from seriesloom.sources.folders import child, folder_bytes, list_folder, write_once
+from seriesloom.sources.bucketed import read_bucketed, write_bucketed
+from seriesloom.sources.folders import child, folder_bytes, is_file, list_folder, read_note, write_note
 
 REMOVED = "_removed"
 
-_BOOKKEEPING = StructType([StructField("_part", IntegerType()), StructField(REMOVED, BooleanType())])
+_BOOKKEEPING = [StructField("_version", IntegerType()), StructField(REMOVED, BooleanType())]
+_MAX_FILTER_VALUES = 500
 
 
-class _Part(NamedTuple):
-    """One folder of a table. It replaces the parts numbered from ``since`` up to its own ``number``."""
+class _Commit(NamedTuple):
+    """A version of a table: its folders, oldest first, the buckets of the first, and the batches so far.
 
-    number: int
-    since: int
-    label: str
+    Labels that count upward are kept as one run of stem, first and last number, so a commit stays small
+    however long a stream has run.
+    """
+
+    version: int = 0
+    parts: Sequence[str] = ()
+    buckets: int = 0
+    applied: Sequence[Sequence] = ()
+
+    def has(self, label: str) -> bool:
+        stem, number = _split(label)
+        return any(stem == other and first <= number <= last for other, first, last in self.applied)
 
-    @property
-    def name(self) -> str:
-        return f"{self.number:09d}-{self.since:09d}-{self.label}"
+    def with_label(self, label: str) -> _Commit:
+        stem, number = _split(label)
+        *earlier, (other, first, last) = self.applied or [(None, 0, 0)]
+        if (other, last + 1) == (stem, number):
+            return self._replace(applied=[*earlier, (stem, first, number)])
+        return self._replace(applied=[*self.applied, (stem, number, number)])
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table with one row per non-null key, in which each batch writes only its own rows.
+    """A table with one row per non-null key, to which each batch adds only its own rows.
 
-    A batch becomes a new folder named with its label, so a batch that arrives twice is applied once.
-    For each key the newest folder wins. Beyond ``max_parts`` folders the newest are combined.
+    A batch becomes a new folder, and counts once a small file in ``_commits`` names it and its label. A
+    batch that arrives twice is thus applied once, also after old folders have been cleaned up.
 
-    ``day_col`` is a date among the keys. Files are sorted by it, so that a batch has to read only
-    the stored rows from its own first to its own last day.
+    For each key the row with the greatest ``precedence`` columns wins, null lowest, and then the newest.
+    That is settled on reading, and when more than ``max_parts`` folders are combined. With ``bucket_by``,
+    some of the keys, the bulk of the table is stored bucketed and sorted, so reading never shuffles it.
     """
 
     spark: SparkSession
     folder: str
     schema: StructType
     keys: Sequence[str]
-    day_col: str | None = None
+    precedence: Sequence[str] = ()
+    bucket_by: Sequence[str] = ()
     max_parts: int = 16
 
     @classmethod
-    def open(cls, spark: SparkSession, folder: str, keys: Sequence[str]) -> KeyedTable:
-        """An existing table, with the schema it was stored with."""
-        names = list_folder(spark, folder)
-        if not names:
+    def open(cls, spark: SparkSession, folder: str) -> KeyedTable:
+        """An existing table, as it was stored."""
+        if not (note := _latest_note(spark, folder)):
             raise FileNotFoundError(f"no table is stored in {folder}")
-        return cls(spark, folder, spark.read.parquet(child(folder, names[-1])).drop(*_BOOKKEEPING.names).schema, keys)
+        return cls(spark, folder, StructType.fromJson(note["schema"]), **note["layout"])
+
+    def has(self, label: str) -> bool:
+        """Whether the batch with this label has been applied."""
+        return self._latest().has(label)
 
     def labels(self) -> list[str]:
         """The labels of the batches applied so far, oldest first."""
-        return list(dict.fromkeys(part.label for part in self._parts()))
+        runs = self._latest().applied
+        return [f"{stem}{n}" if n >= 0 else stem for stem, first, last in runs for n in range(first, last + 1)]
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self._present(self._resolve(_live(self._parts())))
+        return self._resolve(self._latest()).where(~F.col(REMOVED)).select(*self.schema.names)
 
-    def written_by(self, label: str) -> DataFrame:
-        """The rows that one batch added or replaced."""
-        return self._present(self._scan([part for part in self._parts() if part.label == label][:1]))
+    def read_near(self, rows: DataFrame) -> DataFrame:
+        """The current rows that agree with any of ``rows`` in the ``bucket_by`` columns.
+
+        If the first of those columns has few values, they reach the scan, which skips other files and pages.
+        """
+        stored, column = self.read(), self.bucket_by[0]
+        values = [value for (value,) in rows.select(column).distinct().limit(_MAX_FILTER_VALUES + 1).collect()]
+        if len(values) <= _MAX_FILTER_VALUES:
+            stored = stored.where(F.col(column).isin(values))
+        return stored.join(rows, list(self.bucket_by), "left_semi")
 
     def superseded_folders(self) -> list[str]:
-        """The folders that no longer hold current rows, for a retention policy to expire."""
-        parts = self._parts()
-        return sorted(child(self.folder, part.name) for part in set(parts) - set(_live(parts)))
-
-    def days_of(self, rows: DataFrame) -> Column:
-        """A filter for the range of days in ``rows``, in literals so that it reaches the file scan."""
-        first, last = rows.agg(F.min(self.day_col), F.max(self.day_col)).first()
-        return F.col(self.day_col).between(F.lit(first), F.lit(last))
-
-    def upsert(self, rows: DataFrame, label: str) -> None:
-        """Add or replace rows, one per key. A row whose ``REMOVED`` column is true deletes its key."""
-        parts = self._parts()
-        if any(part.label == label for part in parts):
-            return
-        number = parts[-1].number + 1 if parts else 0
-        live = [*_live(parts), _Part(number, number, label)]
-        self._write(rows if REMOVED in rows.columns else rows.withColumn(REMOVED, F.lit(False)), live[-1])
-        if len(live) > self.max_parts:
-            self._combine_newest(live)
-
-    def merge(
-        self, rows: DataFrame, label: str, *, precedence: Sequence[str] = (), rivals: Column | None = None
-    ) -> None:
-        """Upsert each key's best row by ``precedence`` if it beats the stored one.
-
-        Without ``precedence`` only new keys are added. The outcome does not depend on the order of
-        batches. ``rivals`` narrows the search to the stored rows that could win, to spare reading
-        the others.
+        """The folders that the table no longer needs, for a retention policy to expire."""
+        latest = self._latest()
+        unused = (name for name in list_folder(self.spark, self.folder) if name not in latest.parts)
+        return [child(self.folder, name) for name in unused if int(name.split("-")[0]) <= latest.version]
+
+    def upsert(self, rows: DataFrame, *labels: str) -> None:
+        """Add the rows of one or more batches, one per key, unless all these labels have been applied.
+
+        A row whose ``REMOVED`` column is true deletes its key.
         """
-        parts = self._parts()
-        if any(part.label == label for part in parts):
+        commit = self._latest()
+        if all(map(commit.has, labels)):
             return
-        winners = latest_per_key(rows.select(*self.schema.names), self.keys, precedence)
-        if parts:
-            # A merged key only ever improves, so losing to any of its versions is losing to the
-            # current one, and the versions need not be resolved.
-            stored = self._scan(_live(parts)).where(F.lit(True) if rivals is None else rivals)
-            if self.day_col:
-                stored = stored.where(self.days_of(rows))
-            stored = stored.join(winners, list(self.keys), "left_semi")
-            beaten = [F.col(f"stored.{key}") == F.col(f"new.{key}") for key in self.keys]
-            if precedence:
-                old, new = (F.struct(*(f"{side}.{name}" for name in precedence)) for side in ("stored", "new"))
-                beaten.append(old >= new)
-            winners = winners.alias("new").join(stored.alias("stored"), beaten, "left_anti")
-        self.upsert(winners, label)
-
-    def _combine_newest(self, live: Sequence[_Part]) -> None:
+        for label in labels:
+            commit = commit.with_label(label)
+        commit = self._add_part(commit, rows if REMOVED in rows.columns else rows.withColumn(REMOVED, F.lit(False)))
+        if len(commit.parts) > self.max_parts:
+            self._combine_newest(commit)
+
+    def _combine_newest(self, commit: _Commit) -> None:
         """Rewrite the newest parts as one, stopping at a much larger part.
 
         Small batches thus never cause the bulk of the table to be written again.
         """
-        sizes = [folder_bytes(self.spark, child(self.folder, part.name)) for part in live]
-        oldest = len(live) - 2
+        sizes = [folder_bytes(self.spark, child(self.folder, part)) for part in commit.parts]
+        oldest = len(sizes) - 2
         while oldest > 0 and sizes[oldest - 1] <= 2 * sum(sizes[oldest:]):
             oldest -= 1
-        self._write(self._resolve(live[oldest:]), _Part(live[-1].number + 1, live[oldest].since, live[-1].label))
-
-    def _resolve(self, parts: Sequence[_Part]) -> DataFrame:
-        """Each key's newest row. The oldest and largest part is only filtered, not regrouped."""
-        if len(parts) < 2:
-            return self._scan(parts)
-        newer = self._scan(parts[1:])
-        age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("_part")))
-        newest = newer.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
-        return self._scan(parts[:1]).join(newer, list(self.keys), "left_anti").unionByName(newest)
-
-    def _present(self, rows: DataFrame) -> DataFrame:
-        return rows.where(~F.col(REMOVED)).select(*self.schema.names)
-
-    def _parts(self) -> list[_Part]:
-        fields = (name.split("-", 2) for name in list_folder(self.spark, self.folder))
-        return [_Part(int(number), int(since), label) for number, since, label in fields]
-
-    def _scan(self, parts: Sequence[_Part]) -> DataFrame:
-        reader = self.spark.read.schema(StructType([*self.schema, *_BOOKKEEPING]))
-        return reader.parquet(*(child(self.folder, part.name) for part in parts))
-
-    def _write(self, rows: DataFrame, part: _Part) -> None:
-        columns = (F.col(field.name).cast(field.dataType) for field in self.schema)
-        rows = rows.select(*columns, F.lit(part.number).alias("_part"), REMOVED)
-        if part.since == 0:
+        newest = commit._replace(parts=commit.parts[oldest:], buckets=0 if oldest else commit.buckets)
+        self._add_part(commit._replace(parts=commit.parts[:oldest]), self._resolve(newest))
+
+    def _resolve(self, commit: _Commit) -> DataFrame:
+        """Each key's winning row. Rows of the first part that lose to any other are filtered, not regrouped."""
+        schema = StructType([*self.schema, *_BOOKKEEPING])
+        folders = [child(self.folder, part) for part in commit.parts]
+        if commit.buckets:
+            bulk = read_bucketed(self.spark, folders[0], schema, self.bucket_by, commit.buckets)
+        else:
+            bulk = self.spark.read.schema(schema).parquet(*folders[:1])
+        if len(folders) < 2:
+            return bulk
+        rivals = newer = self.spark.read.schema(schema).parquet(*folders[1:])
+        if self.precedence:
+            unranked = F.expr(" AND ".join(f"`{name}` IS NULL" for name in self.precedence))
+            bulk, rivals = bulk.where(unranked), newer.unionByName(bulk.where(~unranked))
+        best_first = Window.partitionBy(*self.keys).orderBy(*map(F.desc, (*self.precedence, "_version")))
+        winners = rivals.withColumn("_rank", F.row_number().over(best_first)).where("_rank = 1").drop("_rank")
+        return bulk.join(newer, list(self.keys), "left_anti").unionByName(winners)
+
+    def _latest(self) -> _Commit:
+        return _Commit(**_latest_note(self.spark, self.folder).get("commit", {}))
+
+    def _add_part(self, commit: _Commit, rows: DataFrame) -> _Commit:
+        version = commit.version + 1
+        part = f"{version:09d}-{uuid.uuid4().hex[:12]}"
+        columns = (F.col(field.name).cast(field.dataType.simpleString()) for field in self.schema)
+        rows = rows.select(*columns, F.lit(version).alias("_version"), REMOVED)
+        if not commit.parts:
             rows = rows.where(~F.col(REMOVED))
-        if self.day_col:
-            rows = rows.sortWithinPartitions(self.day_col)
-        write_once(rows, child(self.folder, part.name))
-
-
-def _live(parts: Sequence[_Part]) -> list[_Part]:
-    """The parts that no later one replaces, oldest first."""
-    live = []
-    for part in reversed(parts):
-        if not live or part.number < live[0].since:
-            live.insert(0, part)
-    return live
+        if self.bucket_by and not commit.parts:
+            commit = commit._replace(buckets=write_bucketed(rows, child(self.folder, part), self.bucket_by))
+        else:
+            in_order = rows.sortWithinPartitions(*self.bucket_by) if self.bucket_by else rows
+            in_order.write.parquet(child(self.folder, part))
+        commit = commit._replace(version=version, parts=[*commit.parts, part])
+        layout = {"keys": self.keys, "precedence": self.precedence, "bucket_by": self.bucket_by}
+        note = {"schema": self.schema.jsonValue(), "layout": layout, "commit": commit._asdict()}
+        write_note(self.spark, _commit_path(self.folder, version), json.dumps(note))
+        return commit
+
+
+def _split(label: str) -> tuple[str, int]:
+    """A label's stem and the number it ends in, or -1."""
+    stem, digits = re.fullmatch(r"(.*?)(0|[1-9][0-9]*)?", label).groups()
+    return stem, int(digits or -1)
+
+
+def _commit_path(folder: str, version: int) -> str:
+    return child(folder, "_commits", f"{version}.json")
+
+
+def _latest_note(spark: SparkSession, folder: str) -> dict:
+    """The last commit's file. Versions have no gaps, so a binary search finds it without any listing."""
+
+    def is_missing(version: int) -> bool:
+        return not is_file(spark, _commit_path(folder, version))
+
+    beyond = 1
+    while not is_missing(beyond):
+        beyond *= 16
+    version = bisect_left(range(1, beyond), True, key=is_missing)
+    return json.loads(read_note(spark, _commit_path(folder, version))) if version else {}

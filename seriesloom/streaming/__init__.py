@@ -1,7 +1,6 @@
 """Structured Streaming jobs that keep stored tables current as export files arrive.
 
-A row counts however late it is, so no job sets a watermark. Sums keep one small row per site and
-period in Spark's state store. What must be remembered per input row, such as the members seen, is
-kept in stored tables instead, where it costs no executor memory. Each micro-batch is committed
-under its batch id, so a replay after a stop neither loses nor doubles rows.
+A row counts however late it is, so no job sets a watermark. Whatever must be remembered, be it a day's
+sums or the members seen, is in Spark's state store, so no micro-batch reads the stored table. Each is
+committed under its batch id, so a replay after a stop neither loses nor doubles rows.
 """

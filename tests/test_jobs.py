@@ -1,16 +1,33 @@
 """The batch jobs, stopped, rerun and fed out of order."""
 
+from functools import partial
+
 import pytest
 from pyspark.sql import functions as F
 
 from seriesloom import cli
-from seriesloom.jobs import build, loads, members, panel, pooled_model, revisions
+from seriesloom.jobs import build, forecast_runs, loads, members, panel, pooled_model, revisions
 from seriesloom.plans import stored_sql
 from seriesloom.plans.catalog import named_queries
 from seriesloom.plans.combined import joined_log_features
 from seriesloom.sources.exports import ExportSchemaError, read_table
+from seriesloom.sources.keyed_table import KeyedTable
 from tests.awkward import awkward_tables, write_table
-from tests.support import assert_same_rows, day, files_in, moment, rows_of, run_sql, sql_for, stopped_at_write
+from tests.support import (
+    Stopped,
+    assert_same_rows,
+    day,
+    days_from,
+    executed_steps,
+    expire_superseded,
+    files_in,
+    moment,
+    rows_of,
+    run_sql,
+    sql_for,
+    stopped_at_write,
+    unreadable,
+)
 
 
 def test_a_stopped_build_finishes_only_what_is_missing(spark, awkward_dir, tmp_path):
@@ -59,17 +76,22 @@ def test_loading_traffic_quarantines_rows_unchanged_with_their_reason(spark, tmp
         assert rows_of(load.accepted) == [(1, moment("2020-01-01 05:00"), 2, 0, 0, late)]
         assert rows_of(load.quarantined) == rejected
 
+    write_table(tmp_path, "traffic_hourly", [kept])
+    with pytest.raises(FileExistsError, match="was made from"):
+        loads.load_traffic(spark, str(tmp_path), str(tmp_path / "out"))
+
 
 @pytest.mark.parametrize(
     ("job", "sql", "last_write"),
     [
         pytest.param(members.merge_members, stored_sql.MERGE_OPTIN_CHANGES, 3, id="merge"),
         pytest.param(members.refresh_optins, stored_sql.REFRESH_DAILY_OPTINS, 2, id="refresh-export"),
-        pytest.param(members.refresh_optins, stored_sql.REFRESH_DAILY_OPTINS, 5, id="refresh-series"),
-        pytest.param(members.refresh_optins, stored_sql.REFRESH_DAILY_OPTINS, 6, id="refresh-members"),
+        pytest.param(members.refresh_optins, stored_sql.REFRESH_DAILY_OPTINS, 6, id="refresh-series"),
+        pytest.param(members.refresh_optins, stored_sql.REFRESH_DAILY_OPTINS, 7, id="refresh-members"),
     ],
 )
-def test_member_jobs_resume_and_take_an_overdue_delivery(spark, tmp_path, job, sql, last_write):
+def test_member_jobs_resume_and_take_an_overdue_delivery(spark, tmp_path, monkeypatch, job, sql, last_write):
+    monkeypatch.setattr(members, "KeyedTable", partial(KeyedTable, max_parts=3))
     tables, output_dir = awkward_tables(seed=last_write), tmp_path / "out"
     write_table(tmp_path, "optins", tables["optins"])
     write_table(tmp_path, "optin_changes", [row for row in tables["optin_changes"] if row[1] != 1])
@@ -78,11 +100,33 @@ def test_member_jobs_resume_and_take_an_overdue_delivery(spark, tmp_path, job, s
 
     write_table(tmp_path, "optin_changes", tables["optin_changes"])
     assert_same_rows(job(spark, str(tmp_path), str(output_dir)), run_sql(sql, tmp_path))
+    assert expire_superseded(spark, output_dir)
     finished = files_in(output_dir)
-    job(spark, str(tmp_path), str(output_dir))
+    assert_same_rows(job(spark, str(tmp_path), str(output_dir)), run_sql(sql, tmp_path))
     assert files_in(output_dir) == finished
 
 
+def test_merging_a_delivery_reads_neither_the_export_nor_earlier_deliveries(spark, tmp_path):
+    tables, output_dir = awkward_tables(), tmp_path / "out"
+    write_table(tmp_path, "optins", tables["optins"])
+    write_table(tmp_path, "optin_changes", [row for row in tables["optin_changes"] if row[1] != 1])
+    members.merge_members(spark, str(tmp_path), str(output_dir))
+    write_table(tmp_path, "optin_changes", [row for row in tables["optin_changes"] if row[1] == 1])
+    with unreadable(output_dir):
+        merged = members.merge_members(spark, str(tmp_path), str(output_dir))
+    assert_same_rows(merged, run_sql(stored_sql.MERGE_OPTIN_CHANGES, tmp_path))
+
+
+def test_a_delivery_for_one_site_reads_only_that_sites_part_of_the_series(spark, tmp_path, monkeypatch):
+    write_table(tmp_path, "optins", [(n, n // 2, None, day(f"2020-01-{1 + n % 2}1")) for n in range(200)])
+    write_table(tmp_path, "optin_changes", [(1, 1, moment("2020-03-03"), True, 14, 7)])
+    plans, changed_days = [], members._changed_days
+    monkeypatch.setattr(members, "_changed_days", lambda *inputs: plans.append(changed_days(*inputs)) or plans[-1])
+    assert members.refresh_optins(spark, str(tmp_path), str(tmp_path / "out")).count() == 99 * 11 + 1
+    scans = executed_steps(plans[0], "Scan", "numOutputRows")
+    assert 0 < sum(rows for columns, rows in scans if "_removed" in columns) < 1100 / 4
+
+
 def test_a_refreshed_range_shrinks_past_empty_days_grows_jumps_or_vanishes(spark, tmp_path):
     def january(number):
         return day(f"2020-01-{number:02d}")
@@ -100,7 +144,7 @@ def test_a_refreshed_range_shrinks_past_empty_days_grows_jumps_or_vanishes(spark
     ]
 
 
-@pytest.mark.parametrize("last_write", [2, 3, 4])
+@pytest.mark.parametrize("last_write", [1, 2])
 def test_revisions_survive_a_stop_even_if_more_arrive_meanwhile(spark, tmp_path, last_write):
     tables, output_dir = awkward_tables(seed=last_write), str(tmp_path / "out")
     write_table(tmp_path, "traffic_hourly", tables["traffic_hourly"])
@@ -114,6 +158,46 @@ def test_revisions_survive_a_stop_even_if_more_arrive_meanwhile(spark, tmp_path,
         assert_same_rows(revisions.revise_traffic(spark, str(tmp_path), output_dir), expected)
 
 
+def test_later_revisions_skip_the_exported_days_and_a_rerun_writes_nothing(spark, tmp_path):
+    tables, output_dir = awkward_tables(), tmp_path / "out"
+    write_table(tmp_path, "traffic_hourly", tables["traffic_hourly"])
+    for part in range(2):
+        write_table(tmp_path, "traffic_revisions", tables["traffic_revisions"][part::2])
+        days = revisions.revise_traffic(spark, str(tmp_path), str(output_dir))
+    assert_same_rows(days, run_sql(stored_sql.UPSERT_TRAFFIC_REVISIONS, tmp_path))
+    finished = set(output_dir.rglob("*"))
+    revisions.revise_traffic(spark, str(tmp_path), str(output_dir))
+    assert set(output_dir.rglob("*")) == finished
+
+    revised = revisions.revised_hours(read_table(spark, str(tmp_path), "traffic_revisions"))
+    search = revisions._new_winners(revised, KeyedTable.open(spark, str(output_dir / "days")))
+    scans = executed_steps(search, "Scan", "numOutputRows")
+    assert not any(rows for columns, rows in scans if "_removed" in columns and "_version" not in columns)
+
+
+def test_forecast_runs_resume_and_never_change_earlier_runs(spark, tmp_path):
+    def hours(first, count, received):
+        return [(1, f"{on:%Y%m%d}09", on.day**2, 0, 0, moment(received)) for on in days_from(first, count)]
+
+    data_dir, output_dir = str(tmp_path), tmp_path / "out"
+    write_table(tmp_path, "traffic_hourly", hours("2019-11-01", 20, "2019-11-30 23:59:59.999999"))
+    write_table(tmp_path, "traffic_revisions", [(1, *hours("2019-11-03", 1, "2019-11-20")[0])])
+    with stopped_at_write(3):
+        forecast_runs.run_forecast(spark, data_dir, str(output_dir), "2019-12")
+
+    write_table(tmp_path, "traffic_hourly", hours("2019-11-02", 60, "2019-12-01") + hours("2019-12-31", 1, "2999-01-01"))
+    write_table(tmp_path, "traffic_revisions", [(2, *hours("2019-11-05", 1, "2019-12-31")[0])])
+    archive = forecast_runs.run_due_forecasts(spark, data_dir, str(output_dir))
+    due = f"FROM ({stored_sql.SCHEDULED_FORECAST_RUNS}) WHERE run_date < DATE '2999-01-01'"
+    assert_same_rows(archive, run_sql(due, tmp_path))
+
+    finished = files_in(output_dir)
+    forecast_runs.run_forecast(spark, data_dir, str(output_dir), "2019-12-01")
+    with pytest.raises(ValueError, match="too late"):
+        forecast_runs.run_forecast(spark, data_dir, str(output_dir), "2019-11-01")
+    assert files_in(output_dir) == finished and spark.read.parquet(str(output_dir / "models")).count() == 2
+
+
 def test_rebuilding_months_from_the_same_input_changes_no_row(spark, awkward_dir, tmp_path):
     panel.publish_panel(spark, str(awkward_dir), str(tmp_path))
     for month in ("2018-05", "2018-06", "2019-11", "2030-01"):
@@ -121,6 +205,21 @@ def test_rebuilding_months_from_the_same_input_changes_no_row(spark, awkward_dir
         panel.rebuild_month(spark, str(awkward_dir), str(tmp_path), month)
         assert all(f"month_start={month}-01" in path.parts for path, _ in before.items() ^ files_in(tmp_path).items())
     assert_same_rows(panel.read_panel(spark, str(tmp_path)), run_sql(stored_sql.PUBLISH_DAILY_PANEL, awkward_dir))
+    assert_same_rows(spark.read.parquet(str(tmp_path / "panel")), panel.read_panel(spark, str(tmp_path)))
+
+
+def test_a_swap_that_stopped_halfway_is_completed(spark, awkward_dir, tmp_path, monkeypatch):
+    def rename_then_stop(*paths):
+        rename(*paths)
+        raise Stopped
+
+    panel.publish_panel(spark, str(awkward_dir), str(tmp_path))
+    published, rename = panel.read_panel(spark, str(tmp_path)).toArrow(), panel.rename
+    with monkeypatch.context() as patched, pytest.raises(Stopped):
+        patched.setattr(panel, "rename", rename_then_stop)
+        panel.rebuild_month(spark, str(awkward_dir), str(tmp_path), "2019-12")
+    panel.publish_panel(spark, str(awkward_dir), str(tmp_path))
+    assert_same_rows(spark.read.parquet(str(tmp_path / "panel")), published)
 
 
 def test_a_rebuild_replaces_its_month_even_by_nothing(spark, awkward_dir, tmp_path):
@@ -147,6 +246,8 @@ def test_held_out_optins_never_reach_the_pooled_model(spark, awkward_dir, tmp_pa
         pooled_model.train_optins_model(training, str(tmp_path / name), before="2020")
         scores.append(pooled_model.score_optins(features, str(tmp_path / name)))
     assert_same_rows(*scores)
+    with pytest.raises(FileExistsError, match="was made from"):
+        pooled_model.train_optins_model(features, str(tmp_path / "honest"), before="2021")
 
 
 def test_the_command_line(spark, awkward_dir, tmp_path, capsys):

@@ -1,11 +1,14 @@
+from dataclasses import replace
 from types import SimpleNamespace
 
 import pytest
+from pyspark import SparkFiles
 from pyspark.sql.types import StructType
 
+from seriesloom.sources import keyed_table
 from seriesloom.sources.folders import list_folder, new_workspace, store, write_once
 from seriesloom.sources.keyed_table import REMOVED, KeyedTable
-from tests.support import rows_of, stopped_at_write
+from tests.support import executed_steps, expire_superseded, rows_of, settings, stopped_at_write
 
 
 def test_a_folder_appears_only_when_whole_and_is_written_once(spark, tmp_path, caplog):
@@ -19,6 +22,14 @@ def test_a_folder_appears_only_when_whole_and_is_written_once(spark, tmp_path, c
     assert [message.split()[0] for message in caplog.messages if folder in message] == ["wrote", "keeping"]
 
 
+def test_a_finished_folder_of_another_origin_is_refused(spark, tmp_path):
+    folder = str(tmp_path / "result")
+    assert store(spark.range(3), folder, origin="three").count() == 3
+    assert store(spark.range(3), folder, origin="three").count() == 3
+    with pytest.raises(FileExistsError, match="made from 'three'"):
+        store(spark.range(5), folder, origin="five")
+
+
 def test_someone_elses_folder_is_left_alone(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("keep me")
     with pytest.raises(FileExistsError):
@@ -38,6 +49,11 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         new_workspace(SimpleNamespace(conf={}, sparkContext=context), "job")
 
 
+def test_a_local_session_without_a_shared_folder_uses_sparks_own_scratch_folder(spark):
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
+    assert SparkFiles.getRootDirectory() in new_workspace(SimpleNamespace(conf={}, sparkContext=context), "job")
+
+
 @pytest.fixture
 def table(spark, tmp_path):
     return KeyedTable(spark, str(tmp_path / "table"), StructType.fromDDL("k int, v int"), ["k"], max_parts=2)
@@ -55,9 +71,8 @@ def test_upserts_and_removals_across_compactions(spark, table):
 
     table.upsert(spark.createDataFrame([(7, 7)], table.schema), "batch-1")
     assert rows_of(table.read()) == sorted(expected.items())
-    assert rows_of(KeyedTable.open(spark, table.folder, ["k"]).read()) == rows_of(table.read())
+    assert rows_of(KeyedTable.open(spark, table.folder).read()) == rows_of(table.read())
     assert table.labels() == [f"batch-{number}" for number in range(6)]
-    assert rows_of(table.written_by("batch-2")) == [(2, 3), (3, 3)]
     assert len({path.rsplit("/", 1)[0] for path in table.read().inputFiles()}) == 2
 
 
@@ -76,8 +91,31 @@ def test_small_batches_never_rewrite_the_bulk_and_superseded_folders_are_not_rea
     assert not any(folder in path for folder in table.superseded_folders() for path in current.inputFiles())
 
 
-def test_a_merge_writes_only_rows_that_beat_the_stored_ones(spark, table):
-    table.merge(spark.createDataFrame([(1, 5), (1, 2), (2, None), (3, 1)], table.schema), "a", precedence=["v"])
-    table.merge(spark.createDataFrame([(1, 4), (2, 0), (3, 1), (4, None)], table.schema), "b", precedence=["v"])
-    assert rows_of(table.written_by("b")) == [(2, 0), (4, None)]
-    assert rows_of(table.read()) == [(1, 5), (2, 0), (3, 1), (4, None)]
+def test_replays_change_nothing_after_superseded_folders_have_expired(spark, table, tmp_path, monkeypatch):
+    for number in range(3):
+        table.upsert(spark.createDataFrame([(0, number), (number + 1, number)], table.schema), f"b{number}")
+    assert expire_superseded(spark, tmp_path) == 3
+
+    monkeypatch.delattr(keyed_table, "list_folder")
+    for number in (0, 2):
+        table.upsert(spark.createDataFrame([(0, -1)], table.schema), f"b{number}")
+    table.upsert(spark.createDataFrame([(9, 9)], table.schema), "b3")
+    assert rows_of(table.read()) == [(0, 2), (1, 0), (2, 1), (3, 2), (9, 9)]
+    assert table.labels() == ["b0", "b1", "b2", "b3"] and len(table._latest().applied) == 1
+
+
+def test_precedence_beats_the_order_of_batches_also_through_compaction(spark, table):
+    table = replace(table, precedence=["v"], bucket_by=["k"])
+    batches = [[(1, 5), (2, None), (3, 1)], [(1, 4), (2, 0), (3, 1), (4, None)], [(1, None), (3, 2)], [(3, 0)]]
+    for label, batch in zip("abcd", batches):
+        table.upsert(spark.createDataFrame(batch, table.schema), label)
+    assert rows_of(KeyedTable.open(spark, table.folder).read()) == [(1, 5), (2, 0), (3, 2), (4, None)]
+
+
+def test_reading_never_shuffles_a_bucketed_bulk_and_leaves_the_catalog_clean(spark, table):
+    table = replace(table, bucket_by=["k"])
+    table.upsert(spark.range(50_000).selectExpr("int(id) AS k", "0 AS v"), "bulk")
+    table.upsert(spark.range(100).selectExpr("int(id) AS k", "1 AS v"), "changes")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert max(rows for _, rows in executed_steps(table.read(), "Exchange", "shuffleRecordsWritten")) == 100
+    assert not [entry for entry in spark.catalog.listTables() if not entry.isTemporary]
