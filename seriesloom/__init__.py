@@ -6,11 +6,14 @@ from seriesloom.functions.clock import (
     add_period,
     epoch_number,
     hour_of_week,
+    local_date,
     subtract_period,
+    utc_day_start,
     weekday_label,
     weekday_number,
 )
 from seriesloom.functions.periods import offset_date
+from seriesloom.operators.cohorts import cohort_retention
 from seriesloom.operators.columns import (
     across,
     bind_rows,
@@ -34,13 +37,14 @@ from seriesloom.operators.holidays import (
     tag_custom_holidays,
 )
 from seriesloom.operators.index import describe_index, extend_index, future_frame, pad_at_own_step, time_index
-from seriesloom.operators.joins import align_by_time, join_by_time
+from seriesloom.operators.joins import align_by_time, join_by_time, join_latest
 from seriesloom.operators.lags import (
     autocorrelation_on_grid,
     cross_correlations,
     lag_correlations,
     strongest_lags,
 )
+from seriesloom.operators.moving import MovingWindow
 from seriesloom.operators.outliers import find_spikes, robust_weekday_trend, summarise_after_peak
 from seriesloom.operators.padding import pad_by_time, pad_rows_by_time, spread_over_period, time_gaps
 from seriesloom.operators.period_stats import (
@@ -56,6 +60,7 @@ from seriesloom.operators.resample import summarise_by_buckets, summarise_by_tim
 from seriesloom.operators.smoothing import decompose_by_weekday, smooth, smooth_on_grid
 
 __all__ = [
+    "MovingWindow",
     "SeasonalTrend",
     "across",
     "add_period",
@@ -64,6 +69,7 @@ __all__ = [
     "attach_by_time",
     "autocorrelation_on_grid",
     "bind_rows",
+    "cohort_retention",
     "column_range",
     "containing",
     "cross_correlations",
@@ -84,7 +90,9 @@ __all__ = [
     "holiday_signature",
     "hour_of_week",
     "join_by_time",
+    "join_latest",
     "lag_correlations",
+    "local_date",
     "make_grid",
     "mean",
     "median",
@@ -120,6 +128,7 @@ __all__ = [
     "time_index",
     "total",
     "total_in_ranges",
+    "utc_day_start",
     "weekday_label",
     "weekday_number",
 ]

@@ -13,7 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StructField
 
-from seriesloom.functions.clock import ColumnLike, as_column
+from seriesloom.functions.clock import ColumnLike, as_column, quoted
 
 
 def nan_to_null(value: ColumnLike) -> Column:
@@ -28,7 +28,7 @@ def zero_if_missing(value: ColumnLike) -> Column:
 
 def is_present(field: StructField) -> Column:
     """Whether a column of any type is neither null nor NaN, in a form that Parquet can filter on."""
-    value = F.col(field.name)
+    value = F.col(quoted(field.name))
     can_be_nan = isinstance(field.dataType, (DoubleType, FloatType))
     return value.isNotNull() & ~F.isnan(value) if can_be_nan else value.isNotNull()
 

@@ -12,7 +12,7 @@ from pyspark.sql.types import DataType
 
 from seriesloom.functions import parsing
 from seriesloom.functions.aggregates import is_present
-from seriesloom.functions.clock import TIME_TYPES
+from seriesloom.functions.clock import TIME_TYPES, quoted
 
 Selector = Callable[[Sequence[str]], list[str]]
 Columns = str | Sequence[str] | Selector
@@ -63,13 +63,13 @@ def across(
     rows: DataFrame, columns: Columns, function: Callable[[Column], Column]
 ) -> dict[str, Column]:
     """One expression per chosen column under that column's name, to project or to aggregate."""
-    return {name: function(F.col(name)) for name in resolve_columns(rows, columns)}
+    return {name: function(F.col(quoted(name))) for name in resolve_columns(rows, columns)}
 
 
 def select_columns(rows: DataFrame, *selections: Columns) -> DataFrame:
     """Keep the chosen columns, each once, in the order in which they are chosen."""
     names = [name for selection in selections for name in resolve_columns(rows, selection)]
-    return rows.select(*dict.fromkeys(names))
+    return rows.select(*map(quoted, dict.fromkeys(names)))
 
 
 def mutate_across(
@@ -91,7 +91,7 @@ def pivot_longer(
     """Stack the chosen columns into name and value; other columns repeat and nulls stay."""
     stacked = resolve_columns(rows, columns)
     others = [name for name in rows.columns if name not in stacked]
-    return rows.unpivot(others, stacked, names_to, values_to)
+    return rows.unpivot(list(map(quoted, others)), list(map(quoted, stacked)), names_to, values_to)
 
 
 def bind_rows(*tables: DataFrame) -> DataFrame:

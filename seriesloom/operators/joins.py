@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from seriesloom.operators.columns import bind_rows, find_time_column
+from seriesloom.operators.columns import bind_rows, drop_missing, find_time_column
 
 
 def join_on(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
@@ -67,3 +67,38 @@ def align_by_time(*series: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     stacked = bind_rows(*renamed)
     together = stacked.repartition(*keys) if keys else stacked
     return together.groupBy(*index).agg(*(F.any_value(name, True).alias(name) for name in values))
+
+
+def join_latest(
+    series: DataFrame,
+    readings: DataFrame,
+    *,
+    keys: Sequence[str] = (),
+    each: Sequence[str] = (),
+    time_col: str | None = None,
+    reading_time: str | None = None,
+) -> DataFrame:
+    """Put beside each row the latest reading at or before its time, however old; nulls if there is none.
+
+    ``each`` names columns that tell apart several series of readings under the same keys. A row is then
+    repeated for each of these, or kept once if there are none. Of readings with one stamp, the one with
+    the greatest other columns counts. Undated rows and readings match nothing.
+
+    Readings are reduced to one per stamp, then sorted in among the rows and carried forward, so rows and
+    readings are never paired.
+    """
+    time_col, reading_time = find_time_column(series, time_col)[0], find_time_column(readings, reading_time)[0]
+    line = [*keys, *each]
+    values = [name for name in readings.columns if name not in line]
+    if (each and not keys) or set(series.columns) & {*each, *values}:
+        raise ValueError("the two sides may share only their keys, and `each` needs keys")
+    latest = (
+        drop_missing(readings, reading_time)
+        .groupBy(*line, F.col(reading_time).alias("_time"))
+        .agg(F.max(F.struct(*values)).alias("_reading"))
+    )
+    wanted = join_on(series, readings.select(*line).distinct(), keys) if each else series
+    stacked = bind_rows(wanted.withColumn("_time", F.col(time_col)), latest)
+    so_far = Window.partitionBy(*line).orderBy("_time", F.isnull("_reading")).rowsBetween(Window.unboundedPreceding, 0)
+    carried = stacked.withColumn("_latest", F.last("_reading", ignorenulls=True).over(so_far))
+    return carried.where(F.isnull("_reading")).select(*wanted.columns, "_latest.*")

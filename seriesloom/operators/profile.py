@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seriesloom.functions.aggregates import is_present, nan_to_null, row_count
-from seriesloom.operators.columns import Columns, mutate_across
+from seriesloom.functions.clock import quoted
+from seriesloom.operators.columns import Columns, across, pivot_longer
+from seriesloom.operators.joins import join_on
 
 
 def missing_profile(rows: DataFrame, *, keys: Sequence[str] = ()) -> DataFrame:
@@ -18,25 +20,26 @@ def missing_profile(rows: DataFrame, *, keys: Sequence[str] = ()) -> DataFrame:
     table.
     """
     fields = [field for field in rows.schema if field.name not in keys]
-    counts = rows.groupBy(*keys).agg(
+    counts = rows.groupBy(*map(quoted, keys)).agg(
         row_count().alias("_rows"), *(F.count_if(~is_present(f)).alias(f.name) for f in fields)
     )
-    stacked = counts.unpivot([*keys, "_rows"], [f.name for f in fields], "feature", "num_missing")
+    stacked = pivot_longer(counts, [f.name for f in fields], names_to="feature", values_to="num_missing")
     return stacked.withColumn("pct_missing", F.try_divide("num_missing", "_rows")).drop("_rows")
 
 
-def standardize(series: DataFrame, columns: Columns, *, keys: Sequence[str] = ()) -> DataFrame:
+def standardize(rows: DataFrame, columns: Columns, *, keys: Sequence[str] = ()) -> DataFrame:
     """Centre and scale the chosen columns to mean 0 and sample standard deviation 1 per series.
 
-    Missing values are skipped and stay missing. A constant column has no scale and becomes null.
+    Missing values are skipped and stay missing. A constant column has no scale and becomes null. The
+    moments are aggregated and joined back, so no series has to fit into one task.
     """
-    whole = Window.partitionBy(*keys)
 
-    def score(column: Column) -> Column:
-        value = nan_to_null(column)
+    def moments(value: Column) -> Column:
         # Rounding can leave a constant column with a tiny deviation, so its extremes decide.
-        varies = F.min(value).over(whole) < F.max(value).over(whole)
-        deviation = value - F.avg(value).over(whole)
-        return F.when(varies, F.try_divide(deviation, F.stddev_samp(value).over(whole)))
+        return F.array(F.avg(value).cast("double"), F.when(F.min(value) < F.max(value), F.stddev_samp(value)))
 
-    return mutate_across(series, columns, score)
+    values, known = across(rows, columns, nan_to_null), F.col("_moments")
+    summary = rows.groupBy(*keys).agg(F.array(*map(moments, values.values())).alias("_moments"))
+    scores = {name: F.try_divide(value - known[n][0], known[n][1]) for n, (name, value) in enumerate(values.items())}
+    beside = join_on(rows, summary, keys) if keys else rows.withColumn("_moments", summary.scalar())
+    return beside.withColumns(scores).drop("_moments")

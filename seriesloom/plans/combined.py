@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from seriesloom.functions.aggregates import nan_to_null
 from seriesloom.operators.columns import across, bind_rows, drop_missing, resolve_columns
+from seriesloom.operators.joins import join_latest
 from seriesloom.operators.lags import cross_correlations, strongest_lags
+from seriesloom.operators.moving import MovingWindow
 from seriesloom.operators.padding import pad_by_time
 from seriesloom.operators.profile import missing_profile, standardize
 from seriesloom.operators.regression import fit_regression
@@ -23,6 +25,7 @@ from seriesloom.plans.prepare import (
     diagnose_lags,
     join_traffic,
     log_features,
+    pad_optins,
     readable_days,
     traffic_by_day,
 )
@@ -119,3 +122,26 @@ def weekly_site_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     totals = {"optins": F.count("optins"), **across(stacked, [*MEASURES, "revenue"], F.sum)}
     weekly = summarise_by_time(drop_missing(stacked, "week_start"), "week", totals, keys=SITE)
     return pad_by_time(weekly, "week", keys=SITE, fill={"optins": 0})
+
+
+def moving_window_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's log opt-ins and page views over the four weeks up to it: means, median and correlation."""
+    window = MovingWindow("optin_time", days=28, keys=SITE)
+    return joined_log_features(spark, data_dir).select(
+        *SITE,
+        "optin_time",
+        window.row_count().alias("day_count"),
+        window.mean("optins").alias("optins_mean"),
+        window.median("optins").alias("optins_median"),
+        window.mean("page_views").alias("page_views_mean"),
+        window.correlation("optins", "page_views").alias("correlation"),
+    )
+
+
+def optins_with_latest_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each site's padded daily opt-ins beside the latest reading so far of each of its business figures."""
+    days = pad_optins(count_optins(read_table(spark, data_dir, "optins")))
+    figures = read_table(spark, data_dir, "kpi_readings").select(*SITE, "metric", "observed_on", "reading")
+    joined = join_latest(days, drop_missing(figures, ["observed_on", "reading"]), keys=SITE, each=["metric"])
+    age = F.datediff("optin_time", "observed_on").alias("age_days")
+    return joined.select(*SITE, "optin_time", "metric", "optins", "observed_on", "reading", age)

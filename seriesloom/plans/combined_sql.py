@@ -1,5 +1,6 @@
 """DuckDB statements of the queries in :mod:`seriesloom.plans.combined`."""
 
+from seriesloom.plans.optins_sql import DAILY_OPTINS_PADDED
 from seriesloom.plans.prepare_sql import (
     READABLE_TRAFFIC,
     REVENUE,
@@ -182,3 +183,22 @@ SELECT site_id, week_start, coalesce(members, 0) AS optins, {_MEASURES}, revenue
 FROM weeks LEFT JOIN members USING (site_id, week_start) LEFT JOIN visits USING (site_id, week_start)
      LEFT JOIN sales USING (site_id, week_start)
 """
+
+MOVING_WINDOW_STATS = f"""
+WITH days AS ({JOINED_LOG_FEATURES})
+SELECT a.site_id, a.optin_time, count(*) AS day_count, avg(b.optins) AS optins_mean,
+       median(b.optins) AS optins_median, avg(b.page_views) AS page_views_mean,
+       CASE WHEN min(b.optins) < max(b.optins) AND min(b.page_views) < max(b.page_views)
+            THEN corr(b.optins, b.page_views) END AS correlation
+FROM days a JOIN days b ON a.site_id = b.site_id AND a.optin_time - b.optin_time BETWEEN 0 AND 27
+GROUP BY a.site_id, a.optin_time
+"""
+
+OPTINS_WITH_LATEST_KPIS = f"""
+WITH usable AS (
+    SELECT site_id, metric, observed_on, max(reading) AS reading FROM kpi_readings
+    WHERE observed_on IS NOT NULL AND NOT isnan(reading) GROUP BY ALL),
+wanted AS (FROM ({DAILY_OPTINS_PADDED}) LEFT JOIN (SELECT DISTINCT site_id, metric FROM usable) USING (site_id))
+SELECT a.site_id, optin_time, a.metric, optins, observed_on, reading, (optin_time - observed_on)::INT AS age_days
+FROM wanted a ASOF LEFT JOIN usable b ON a.site_id = b.site_id AND a.metric = b.metric AND optin_time >= observed_on
+"""

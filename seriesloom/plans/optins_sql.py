@@ -119,3 +119,31 @@ SELECT member_id, optin_time,
        (optin_time - INTERVAL 1 YEAR)::DATE AS minus_year
 FROM optins
 """
+
+SUMMARISE_AND_PAD_PERIODS = f"""
+WITH days AS (
+    SELECT site_id, optin_time AS day, 1 AS optins FROM optins WHERE optin_time IS NOT NULL
+    UNION ALL SELECT site_id, {each_day("DATE '2018-06-01'", "max(optin_time)")}, 0 FROM optins GROUP BY site_id)
+SELECT site_id, grain, period_date, sum(optins)::BIGINT AS optins, sum(optins) = 0 AS inserted
+FROM (SELECT site_id, optins, day - ((day(day) - 1) % 10)::INT AS "10 days", {sunday("day")} AS "week",
+             time_bucket(INTERVAL 14 DAY, day, DATE '1970-01-04') AS "2 weeks",
+             date_trunc('month', day)::DATE AS "month", last_day(day) AS "month end",
+             date_trunc('quarter', day)::DATE AS "quarter",
+             make_date(year(day), if(month(day) < 7, 1, 7), 1) AS "6 months", date_trunc('year', day)::DATE AS "year"
+      FROM days)
+UNPIVOT (period_date FOR grain IN ("10 days", "week", "2 weeks", "month", "month end", "quarter", "6 months", "year"))
+GROUP BY site_id, grain, period_date HAVING NOT inserted OR period_date >= DATE '2018-06-01'
+"""
+
+OPTIN_COHORT_RETENTION = f"""
+WITH members AS (
+    SELECT DISTINCT member_id, site_id, date_trunc('month', optin_time)::DATE AS cohort_month,
+           if(unsub_time < cohort_month, cohort_month, date_trunc('month', unsub_time)::DATE) AS left_in
+    FROM optins WHERE optin_time IS NOT NULL),
+sites AS (SELECT site_id, max(coalesce(left_in, cohort_month)) AS latest FROM members GROUP BY site_id)
+SELECT site_id, cohort_month, date_diff('month', cohort_month, month)::INT AS age_months, count(*) AS cohort_size,
+       count(*) FILTER (left_in = month) AS unsubs, count(*) FILTER (left_in IS NULL OR left_in > month) AS retained,
+       retained / cohort_size AS retention
+FROM (SELECT *, {each_day("cohort_month", "latest", "1 MONTH")} AS month FROM members JOIN sites USING (site_id))
+GROUP BY site_id, cohort_month, month
+"""

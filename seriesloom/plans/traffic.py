@@ -7,6 +7,7 @@ query says otherwise.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from seriesloom.functions import clock
 from seriesloom.functions.aggregates import row_count, total
@@ -19,6 +20,7 @@ from seriesloom.operators.resample import named, summarise_by_buckets
 from seriesloom.operators.smoothing import smooth_on_grid
 from seriesloom.plans.prepare import (
     MEASURE_RANGE,
+    MEASURES,
     SITE,
     dates_as_midnights,
     readable_days,
@@ -27,6 +29,8 @@ from seriesloom.plans.prepare import (
 )
 from seriesloom.sources.exports import read_table
 
+REPORTING_ZONES = ("America/New_York", "Australia/Adelaide")
+
 
 def daily_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """All three measures per site and day; one null value makes its sum null.
@@ -36,6 +40,26 @@ def daily_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     return dates_as_midnights(traffic_by_day(read_table(spark, data_dir, "traffic_hourly")))
 
 
+def traffic_by_local_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gap-free traffic per site and calendar day of each reporting zone, with that day's true length.
+
+    The export's hours are UTC, and each belongs to the local day on which it starts. Nulls are skipped.
+    """
+    hours = readable_hours(read_table(spark, data_dir, "traffic_hourly"))
+    zoned = hours.withColumn("zone", F.explode(F.lit(list(REPORTING_ZONES))))
+    # No day has 64 hours, so one bit for each counts the distinct ones without a second shuffle.
+    hour_bit = F.expr("shiftleft(1L, pmod(unix_date(date(hour_start)) * 24 + hour(hour_start), 64))")
+    present = F.bit_count(F.bit_or(hour_bit))
+    days = zoned.groupBy(*SITE, "zone", clock.local_date("hour_start", "zone").alias("local_date")).agg(
+        present.alias("hours_present"), *(total(name, skip_missing=True).alias(name) for name in MEASURES)
+    )
+    start, end = (clock.utc_day_start(F.date_add("local_date", later), "zone") for later in (0, 1))
+    length = F.round((clock.epoch_seconds(end) - clock.epoch_seconds(start)) / 3600).cast("int")
+    extent = [start.alias("day_start_utc"), length.alias("day_hours")]
+    padded = pad_by_time(days, keys=[*SITE, "zone"], fill=0)
+    return padded.select(*SITE, "zone", "local_date", *extent, "hours_present", *MEASURES)
+
+
 def hour_calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every traffic row with its parsed hour, numeric time and weekday; null where unreadable."""
     traffic = parse_hours(read_table(spark, data_dir, "traffic_hourly"), "date_hour", "hour_start")

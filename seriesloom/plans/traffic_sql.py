@@ -4,6 +4,7 @@ from seriesloom.plans.prepare_sql import (
     READABLE_TRAFFIC,
     STRICT_MEASURE_SUMS,
     TRAFFIC_WITH_HOUR,
+    each_day,
     lag_correlation,
     with_pacf,
 )
@@ -83,3 +84,18 @@ SELECT hours.*, coalesce(event_count, 0) AS event_count, coalesce(value_sum, 0)
 FROM hours LEFT JOIN hourly
   ON hours.event_type IS NOT DISTINCT FROM hourly.event_type AND hours.hour_start = hourly.hour_start
 """
+
+TRAFFIC_BY_LOCAL_DAY = f"""
+WITH hours AS (
+    SELECT *, timezone(zone, timezone('UTC', hour_start))::DATE AS local_date
+    FROM (SELECT *, unnest(['America/New_York', 'Australia/Adelaide']) AS zone FROM ({READABLE_TRAFFIC}))),
+days AS (
+    SELECT *, timezone('UTC', timezone(zone, local_date::TIMESTAMP)) AS day_start_utc,
+           timezone('UTC', timezone(zone, (local_date + 1)::TIMESTAMP)) AS day_end_utc
+    FROM (SELECT site_id, zone, {each_day("min(local_date)", "max(local_date)")} AS local_date
+          FROM hours GROUP BY site_id, zone))
+SELECT site_id, zone, local_date, day_start_utc, (epoch(day_end_utc - day_start_utc) / 3600)::INT AS day_hours,
+       count(DISTINCT hour_start)::INT AS hours_present, coalesce(sum(page_views), 0)::BIGINT AS page_views,
+       coalesce(sum(organic_searches), 0)::BIGINT AS organic_searches, coalesce(sum(sessions), 0)::BIGINT AS sessions
+FROM days LEFT JOIN hours USING (site_id, zone, local_date) GROUP BY ALL
+"""

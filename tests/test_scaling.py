@@ -9,7 +9,7 @@ import seriesloom as sl
 from seriesloom.operators.repeats import flag_repeats
 from seriesloom.plans import optins, recipes, stored, traffic
 from seriesloom.plans.catalog import named_queries
-from tests.support import plan_of, settings
+from tests.support import executed_steps, plan_of, settings
 
 LAZY = {name: query for name, query in named_queries().items() if query.__module__ != stored.__name__}
 
@@ -52,6 +52,8 @@ def test_counting_padding_and_smoothing_take_one_scan_and_two_shuffles(spark, aw
         "daily_page_views_imputed",
         "approx_hourly_trend",
         "hourly_autocorrelation",
+        "standardize",
+        "summarise_and_pad_periods",
     ],
 )
 def test_plans_that_use_a_series_twice_scan_the_export_once(spark, awkward_dir, name):
@@ -66,6 +68,14 @@ def test_hour_text_is_parsed_in_one_place(spark, awkward_dir):
     assert sum("regexp_replace" in line for line in plan.splitlines()) == 1
 
 
+def test_flagging_repeats_shuffles_the_whole_rows_once(spark, data_root):
+    export = spark.read.parquet(str(data_root / "sf0.001" / "optins.parquet"))
+    with settings(spark, NOTHING_IS_SMALL):
+        flagged = flag_repeats(export, ["member_id"], flag_col="repeat")
+        shuffles = executed_steps(flagged, "Exchange", "shuffleRecordsWritten")
+    assert sum(rows for columns, rows in shuffles if "notes" in columns) < 1.05 * export.count()
+
+
 @pytest.fixture
 def skewed(spark):
     """Rows of which a third share their key and day, under thresholds scaled down to match."""

@@ -145,3 +145,16 @@ def test_typed_periods(spark):
     ends |= dict.fromkeys([None, "week", "1  day", "1000 days", "3 hours", "1 day\n"])
     frame = spark.createDataFrame([(text, day("2020-01-31")) for text in ends], "text string, start date")
     assert dict(frame.select("text", parsing.add_period_text("start", "text")).collect()) == ends
+
+
+def test_hours_turn_a_date_into_a_zoneless_timestamp_and_keep_other_types(spark):
+    stamps = spark.sql("SELECT DATE '2018-11-03' AS on, TIMESTAMP '2018-11-03' AS zoned")
+    shifted = stamps.select(sl.add_period("on", "36 hours"), sl.subtract_period("on", "1 minute"))
+    assert rows_of(shifted) == [(moment("2018-11-04 12:00"), moment("2018-11-02 23:59"))]
+    assert stamps.select(sl.add_period("zoned", "36 hours")).schema[0].dataType == ZONED
+
+
+def test_local_days_follow_daylight_saving_whatever_the_sessions_zone(spark):
+    hours = spark.sql("SELECT TIMESTAMP_NTZ '2019-11-04 04:00:00' AS utc, 'America/New_York' AS zone")
+    on = sl.local_date("utc", "zone")
+    assert rows_of(hours.select(on, sl.utc_day_start(on, "zone"))) == [(day("2019-11-03"), moment("2019-11-03 04:00"))]
