@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from seriesloom.llm.arrays import as_bytes
 from seriesloom.llm.execution import add_columns, join_to_groups, lower_ascii, private_name, salts_used, text_of
 from seriesloom.llm.perfect_hash import PerfectHash
-from seriesloom.sources.folders import materialize, new_workspace, store
+from seriesloom.sources.folders import exists, materialize, new_workspace, store
 
 _DIGEST_WORDS = 4
 
@@ -49,13 +49,15 @@ class DigestIndex:
         Of equal texts the largest id wins. Rows with a null id cannot be pointed to and are left out.
         A shard holds about ``shard_size`` digests at most, however large the history is.
         """
-        texts = _texts(history, id_col, text_col)
+        texts, folder = _texts(history, id_col, text_col), folder or new_workspace(history.sparkSession, "digest-index")
+        if exists(history.sparkSession, folder):
+            raise FileExistsError(f"{folder} exists; open that index, or build into a new folder")
         n_shards = max(1, math.ceil(texts.count() / shard_size))
         winners = _with_digest(texts, "text", "digest").groupBy("digest").agg(F.max("id").alias("winner"))
         schema = f"shard bigint, level_sizes array<int>, bits binary, digests binary, winners array<{_id_type(texts)}>"
         by_shard = winners.withColumn("shard", _part("shard", n_shards)).groupBy("shard")
         shards = by_shard.applyInArrow(_build_shard, schema).withColumn("n_shards", F.lit(n_shards))
-        return cls(store(shards, folder or new_workspace(history.sparkSession, "digest-index")), n_shards, texts)
+        return cls(store(shards, folder), n_shards, texts)
 
     @classmethod
     def open(cls, history: DataFrame, folder: str, *, id_col: str = "doc_id", text_col: str = "text") -> DigestIndex:

@@ -52,6 +52,8 @@ def test_a_winner_whose_text_changed_or_went_removes_nothing(spark, tmp_path):
     index = DigestIndex.open(documents(spark, ["now another text", "same"]), str(tmp_path / "index"))
     new = table(spark, [(10, "edited"), (11, "edited"), (12, "Same"), (13, "deleted")], DOCS)
     assert rows_of(drop_repeats(new, index)) == [(11, "edited"), (13, "deleted")]
+    with pytest.raises(FileExistsError):
+        DigestIndex.build(new, str(tmp_path / "index"))
 
 
 def test_odd_rows_and_empty_tables(spark):
