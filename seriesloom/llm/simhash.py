@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from seriesloom.llm.arrays import as_lists, bounds_of, run_numbers
 from seriesloom.llm.components import connected_components
-from seriesloom.llm.execution import add_columns, join_to_groups, salts_used, text_of
+from seriesloom.llm.execution import add_columns, join_to_groups, salts_used, shuffle_partitions, text_of
 from seriesloom.llm.golay import MAX_DISTANCE, fuzzy_keys
 from seriesloom.sources.folders import materialize
 
@@ -102,7 +102,10 @@ def _candidates(fingerprints: DataFrame, part_size: int) -> DataFrame:
     def keys_of(values: pa.Array) -> list[pa.Array]:
         return [as_lists(*fuzzy_keys(values.to_numpy()), len(values))]
 
-    listed = add_columns(fingerprints, "keys array<bigint>", keys_of, F.col("fingerprint"), chunk_bytes=1 << 16)
+    # There are some 35 keys per fingerprint, which Spark's size estimate misses. Left to that, it would
+    # make too few tasks, and might broadcast the keys.
+    dealt = fingerprints.repartition(min(shuffle_partitions(fingerprints), fingerprints.count() // 20_000 + 1))
+    listed = add_columns(dealt, "keys array<bigint>", keys_of, F.col("fingerprint"), chunk_bytes=1 << 16)
     keyed = listed.select("node", "fingerprint", F.explode("keys").alias("key"))
     shared = (
         keyed.groupBy("key")
@@ -112,7 +115,7 @@ def _candidates(fingerprints: DataFrame, part_size: int) -> DataFrame:
     )
     own, other = F.pmod(F.xxhash64("fingerprint"), "parts"), F.col("other")
     return (
-        join_to_groups(keyed, shared, "key", "node")
+        join_to_groups(keyed.hint("merge"), shared, "key", "node")
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
         .where((own != other) | (F.col("parts") == 1))
         .groupBy("key", F.least(own, other), F.greatest(own, other))
