@@ -23,7 +23,8 @@ def lower_ascii(text: str | None) -> str:
 def table(spark, rows, schema: str, partitions: int = 0) -> DataFrame:
     """A table of tuples, optionally dealt over several partitions."""
     fields = to_arrow_schema(StructType.fromDDL(schema))
-    frame = spark.createDataFrame(pa.table([list(column) for column in zip(*rows)] or [[]] * len(fields), schema=fields))
+    columns = [list(column) for column in zip(*rows)] or [[]] * len(fields)
+    frame = spark.createDataFrame(pa.table(columns, schema=fields))
     return frame.repartition(partitions) if partitions else frame
 
 

@@ -56,7 +56,7 @@ def test_marks_match_brute_force(spark, limits):
     rng = random.Random(1)
 
     def babble(count):
-        return "".join(rng.choice(["a", "B", "é", "É", "7"]) + rng.choice([" ", ", ", "_", "\n"]) for _ in range(count))
+        return "".join(rng.choice("aBéÉ7") + rng.choice([" ", ", ", "_", "\n"]) for _ in range(count))
 
     items = [(n + 5, babble(rng.randint(3, 12))) for n in range(10)]
     items += [items[0], (20, None), (21, "..."), (22, "X"), (None, "世界"), (5, "other spaces")]

@@ -25,7 +25,8 @@ def model(training):
 
 def test_unseen_texts_are_identified_and_foreign_ones_rejected(spark, model):
     texts = [prose(1000 + n, 3 + n, syllables).upper() for syllables in SYLLABLES.values() for n in range(30)]
-    *known, foreign = rows_of(model.predict(documents(spark, [*texts, prose(0, 50, "αβ γδ εζ ηθ")])).drop("text"))
+    docs = documents(spark, [*texts, prose(0, 50, "αβ γδ εζ ηθ")])
+    *known, foreign = rows_of(model.predict(docs).drop("text"))
     assert model.languages == tuple(SYLLABLES)
     assert [lang for _, lang, _, _ in known] == [lang for lang in SYLLABLES for _ in range(30)]
     assert not any(rejected for *_, rejected in known) and foreign[-1]

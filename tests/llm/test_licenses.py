@@ -27,7 +27,8 @@ def test_reworded_layouts_match_and_changed_terms_do_not(spark):
 
 
 def test_notices_are_found_on_any_line(spark):
-    lines = ["Licensed under CC BY-NC 4.0.", prose(0, 30_000), "  released UNDER the MIT licence", "All rights reserved."]
+    lines = ["Licensed under CC BY-NC 4.0.", prose(0, 30_000), "  released UNDER the MIT licence"]
+    lines.append("All rights reserved.")
     texts = ["\n".join(lines), "This is not released under the MIT License.", "# SPDX-License-Identifier: Apache-2.0"]
     found = rows_of(scan_licenses(documents(spark, texts)).select("doc_id", "license_id", "notices"))
     assert found == [

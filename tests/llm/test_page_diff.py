@@ -10,7 +10,9 @@ from tests.llm.support import ODD_TEXTS, by_id, prose, table
 from tests.support import rows_of, settings
 
 PAGES = "page_id bigint, url string, html string"
-ARTICLE = "<h1>Fish &amp; chips</h1><p>One <b>bold</b>ly\n <a href='/x?a>b'>linked</a>&nbsp;line<p>1 < 2&#33;<br>End</p>"
+ARTICLE = """<h1>Fish &amp; chips</h1><p>One <b>bold</b>ly
+ <a href='/x?a>b'>linked</a>&nbsp;line<p>1 < 2&#33;<br>End</p>"""
+SCRAPS = [*"<>/&#;='\" x", "<p>", "<div>", "</div>", "<h1>", "<td>", "<b>", "</b>", "<!--", "<nav>"]
 ARTICLE_LINES = ["Fish & chips", "One boldly linked line", "1 < 2!", "End"]
 
 
@@ -26,7 +28,7 @@ def template(body):
         "<!DOCTYPE html><title>T</title><style>p{{}}</style><script>s='</p><p>x'</script><!-- <p>c -->{}<p class=",
         "<header>Site</header><nav><li>Home</nav><div class='ad'>Buy</div><article>{}</article><footer>Us</footer>",
         "<main>{}<form>Name<input><button>Go</button></form><div id=comments><article><p>First!</article></div></main>",
-        "<body class='has-sidebar'><form><div class='with-sidebar'><div class='post-body'>{}</div><p>Other</div></form>",
+        "<body class='has-sidebar'><form><div class='with-sidebar'><div class='post-body'>{}</div><p>Else</div></form>",
         "<div class=x1><div class=x2><p>We use cookies</div><div class=x3>{}</div><div><p>Nice post</div></div>",
         "<article>{}<aside>Also</aside><p class='shareBar'>Share<p hidden>No</article><p>Elsewhere",
         "<ul><li><a href='/'>Home</a> | <a href='/a'>About</a></ul>{}",
@@ -36,7 +38,7 @@ def test_markup_sets_the_furniture_apart(layout):
     assert [text for text, role in page_lines(layout.format(ARTICLE)) if role != FURNITURE] == ARTICLE_LINES
 
 
-@given(st.lists(st.sampled_from([*"<>/&#;='\" x", "<p>", "<div>", "</div>", "<h1>", "<td>", "<b>", "</b>", "<!--", "<nav>"])))
+@given(st.lists(st.sampled_from(SCRAPS)))
 def test_any_markup_gives_trimmed_lines(parts):
     assert all(text and text == " ".join(text.split()) for text, _ in page_lines("".join(parts)))
 

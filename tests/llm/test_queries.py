@@ -15,7 +15,10 @@ def test_query_matches_its_sql(spark, data_root, query):
 
 @pytest.mark.parametrize(
     ("query", "truth", "is_right"),
-    [(queries.quality_scores, "labels", "predicted = quality"), (queries.language_guesses, "documents", "lang_pred = lang")],
+    [
+        (queries.quality_scores, "labels", "predicted = quality"),
+        (queries.language_guesses, "documents", "lang_pred = lang"),
+    ],
 )
 def test_held_out_accuracy(spark, data_root, query, truth, is_right):
     data_dir = str(data_root / "sf0.01")

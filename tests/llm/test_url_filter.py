@@ -24,7 +24,8 @@ def test_verdicts_match_a_test_of_every_rule(spark, block_bytes):
     places = [place(4, 6) for _ in range(600)]
     expected = []
     for host, path in places:
-        fits = [(len(h + p), len(h), v, h + p) for v, h, p in rules if f".{host}".endswith(f".{h}") and path.startswith(p)]
+        on_host = [rule for rule in rules if f".{host}".endswith(f".{rule[1]}")]
+        fits = [(len(h + p), len(h), verdict, h + p) for verdict, h, p in on_host if path.startswith(p)]
         *_, verdict, rule = max(fits, default=("block", None))
         expected.append((host, path, rule, verdict))
     pages = table(spark, [(n, f"https://{host.upper()}{path}?q=/a#/b") for n, (host, path) in enumerate(places)], PAGES)
@@ -50,7 +51,7 @@ def test_odd_urls_and_rules(spark):
     assert judge_urls(pages.limit(0), []).collect() == []
 
 
-@pytest.mark.parametrize("rule", [("deny", "site.test", "/"), ("block", "site.test/a", ""), ("block", "site.test", "a")])
+@pytest.mark.parametrize("rule", [("deny", "a.test", "/"), ("block", "a.test/b", ""), ("block", "a.test", "b")])
 def test_malformed_rules_are_refused(spark, rule):
     with pytest.raises(ValueError):
         judge_urls(table(spark, [], PAGES), [rule])
