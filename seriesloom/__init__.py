@@ -46,7 +46,7 @@ from seriesloom.operators.lags import (
 )
 from seriesloom.operators.moving import MovingWindow
 from seriesloom.operators.outliers import find_spikes, robust_weekday_trend, summarise_after_peak
-from seriesloom.operators.padding import pad_by_time, pad_rows_by_time, spread_over_period, time_gaps
+from seriesloom.operators.padding import pad_by_time, pad_rows_by_time, spread_over_period, summarise_and_pad, time_gaps
 from seriesloom.operators.period_stats import (
     approx_median_by_time,
     attach_by_time,
@@ -120,6 +120,7 @@ __all__ = [
     "strongest_lags",
     "subtract_period",
     "summarise_after_peak",
+    "summarise_and_pad",
     "summarise_by_buckets",
     "summarise_by_time",
     "tag_custom_holidays",

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -17,6 +17,7 @@ from seriesloom.functions.periods import DateLike, Period, PeriodLike, Span
 from seriesloom.functions.restarts import is_uneven
 from seriesloom.operators.columns import bind_rows, drop_missing, find_time_column
 from seriesloom.operators.grids import explode_range
+from seriesloom.operators.resample import summarise_by_buckets
 
 Fill = float | Mapping[str, object] | None
 
@@ -103,6 +104,43 @@ def pad_rows_by_time(
     return bind_rows(rows, inserted.withColumns(_fill_values(rows, fill, stamps.columns)))
 
 
+def summarise_and_pad(
+    rows: DataFrame,
+    grains: Sequence[str],
+    aggregates: Mapping[str, Column],
+    *,
+    keys: Sequence[str] = (),
+    time_col: str | None = None,
+    fill: Fill = None,
+    start: DateLike | None = None,
+) -> DataFrame:
+    """Summarise at several grains at once, and pad each series at its own ``grain``, marking ``inserted`` rows.
+
+    A grain is a period, labelled with its start, or ``"month end"``. Empty periods are inserted from each
+    series' first label, or from ``start``, up to its last. Undated rows are left out. Periods are handled by
+    their numbers, so all grains share one sort.
+    """
+    time_col, dtype = find_time_column(rows, time_col)
+    month_ends = Grid.every(Period(1, "month"), F.lit("1970-01-31").cast(dtype), dtype)
+    grids = {by: month_ends if by == "month end" else Grid.since_epoch(Period.step(by), dtype) for by in grains}
+
+    def per_grain(build: Callable[[Grid], Column]) -> Column:
+        return F.coalesce(*(F.when(F.col("grain") == by, build(grid)) for by, grid in grids.items()))
+
+    numbers = {by: grid.index_of(F.col(time_col)) for by, grid in grids.items()}
+    sums = summarise_by_buckets(drop_missing(rows, time_col), numbers, aggregates, keys=keys, buckets_to="_number")
+    first = F.lag("_number").over(in_time_order([*keys, "grain"], "_number")) + 1
+    if start is not None:
+        earliest = clock.stamp_at_or_after(Span.of(start).first, dtype)
+        first = F.greatest(first, per_grain(lambda grid: grid.index_before(earliest) + 1))
+    steps = explode_range(sums.withColumn("_first", first), F.least("_first", "_number"), F.col("_number"), "_step")
+
+    inserted, fills = F.col("_step") < F.col("_number"), _fill_values(sums, fill, [*keys, "grain", "_number"])
+    label = per_grain(lambda grid: grid.at(F.col("_step"))).alias(time_col)
+    values = (F.when(inserted, fills[name]).otherwise(F.col(name)).alias(name) for name in aggregates)
+    return steps.select(*keys, "grain", label, *values, inserted.alias("inserted"))
+
+
 def time_gaps(
     rows: DataFrame, by: PeriodLike, *, keys: Sequence[str] = (), time_col: str | None = None
 ) -> DataFrame:

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from seriesloom.functions.buckets import time_bucket
 from seriesloom.functions.clock import DATE, add_period, subtract_period
-from seriesloom.functions.periods import DateLike, PeriodLike, offset_date
+from seriesloom.functions.periods import DateLike, offset_date
 from seriesloom.operators import index
 from seriesloom.operators.cohorts import cohort_retention
-from seriesloom.operators.columns import bind_rows, drop_missing
+from seriesloom.operators.columns import drop_missing
 from seriesloom.operators.filters import collapse_days_outside, filter_by_time
 from seriesloom.operators.outliers import find_spikes, summarise_after_peak
-from seriesloom.operators.padding import in_time_order, pad_by_time
+from seriesloom.operators.padding import in_time_order, pad_by_time, summarise_and_pad
 from seriesloom.operators.period_stats import attach_by_time, describe_by_time
 from seriesloom.operators.resample import summarise_by_buckets, summarise_by_time
 from seriesloom.operators.smoothing import smooth
@@ -54,21 +54,12 @@ def optins_all_grains(spark: SparkSession, data_dir: str) -> DataFrame:
     return summarise_by_buckets(daily, buckets, sums, keys=SITE, buckets_to="period_start")
 
 
-def padded_periods(counts: DataFrame, by: PeriodLike, start: DateLike) -> DataFrame:
-    """Dated counts summed per period, or per ``"month end"``, with the empty periods since ``start`` inserted."""
-    period = "month" if by == "month end" else by
-    sums = summarise_by_time(counts, period, {"optins": F.sum("optins")}, keys=SITE)
-    if by == "month end":
-        sums = sums.withColumn("optin_time", F.last_day("optin_time"))
-    return pad_by_time(sums, period, keys=SITE, fill=0, start=start, flag_col="inserted")
-
-
 def summarise_and_pad_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Opt-ins per site at eight grains, each padded from June 2018 at its own step; all share one daily count."""
     daily = count_optins(drop_missing(read_table(spark, data_dir, "optins"), "optin_time")).repartition(*SITE)
-    grains = (*GRAINS, "week", "month end")
-    padded = (padded_periods(daily, grain, REPORTING_START).withColumn("grain", F.lit(grain)) for grain in grains)
-    return bind_rows(*padded).select(*SITE, "grain", F.col("optin_time").alias("period_date"), "optins", "inserted")
+    grains, sums = (*GRAINS, "week", "month end"), {"optins": F.sum("optins")}
+    padded = summarise_and_pad(daily, grains, sums, keys=SITE, fill=0, start=REPORTING_START)
+    return padded.withColumnRenamed("optin_time", "period_date")
 
 
 def optin_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -185,7 +185,8 @@ def test_forecast_runs_resume_and_never_change_earlier_runs(spark, tmp_path):
     with stopped_at_write(3):
         forecast_runs.run_forecast(spark, data_dir, str(output_dir), "2019-12")
 
-    write_table(tmp_path, "traffic_hourly", hours("2019-11-02", 60, "2019-12-01") + hours("2019-12-31", 1, "2999-01-01"))
+    write_table(tmp_path, "traffic_hourly", hours("2019-11-02", 60, "2019-12-01"))
+    write_table(tmp_path, "traffic_hourly", hours("2019-12-31", 1, "2999-01-01"))
     write_table(tmp_path, "traffic_revisions", [(2, *hours("2019-11-05", 1, "2019-12-31")[0])])
     archive = forecast_runs.run_due_forecasts(spark, data_dir, str(output_dir))
     due = f"FROM ({stored_sql.SCHEDULED_FORECAST_RUNS}) WHERE run_date < DATE '2999-01-01'"
