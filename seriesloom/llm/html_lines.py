@@ -63,6 +63,7 @@ class _Region:
     may_wrap: bool
     size: int = 0
     holds_title: bool = False
+    holds_article: bool = False
     is_furniture: bool = True
 
 
@@ -89,7 +90,8 @@ def page_lines(page: str) -> list[Line]:
             reader.close(tag.lower())
         elif tag:
             reader.open(tag.lower(), attributes)
-    _find_wrappers(reader.regions, sum(len(text) for block in reader.blocks for text, _ in block))
+    page_size = sum(len(text) for block in reader.blocks for text, _ in block)
+    _find_wrappers(reader.regions, page_size, reader.article_found)
     return _assign_roles(reader.blocks, reader.boxes)
 
 
@@ -100,6 +102,7 @@ class _Reader:
         self.blocks: list[list[tuple[str, _Place]]] = [[]]
         self.regions: list[_Region] = []
         self.boxes: list[range] = []
+        self.article_found = False
         self._stack, self._opened_at, self._open_tags = [_Place()], [], Counter()
 
     def add_text(self, text: str) -> None:
@@ -141,14 +144,16 @@ class _Reader:
         signs = {word.lower() for name in names for word in _NAME_WORD.findall(name)} & _FURNITURE_WORDS
         if tag in _FURNITURE_TAGS or (tag == "article" and self._open_tags[tag]):
             signs.add(tag)
-        if in_article or tag in _HEADINGS:
+        if in_article or self._open_tags["main"] or tag in _HEADINGS:
             signs.discard("header")
         if region and tag in ("h1", "main"):
             region.holds_title = True
+            region.holds_article |= in_content and not self.article_found
+        self.article_found |= tag == "h1" and in_content
         if signs or hidden:
             region = _Region(region, may_wrap=not hidden and tag not in ("nav", "header", "footer", "aside"))
             self.regions.append(region)
-        elif tag == "article" or any(map(_ARTICLE_NAME.fullmatch, names)):
+        if tag == "article" or any(map(_ARTICLE_NAME.fullmatch, names)):
             in_content = in_article = trusted = True
         elif tag == "main" or any(map(_MAIN_NAME.fullmatch, names)):
             in_content = trusted = True
@@ -171,14 +176,19 @@ def _names(tag: str, attributes: str) -> tuple[list[str], bool]:
     return [name for attribute in telling for name in values.get(attribute, "").split()], hidden
 
 
-def _find_wrappers(regions: list[_Region], page_size: int) -> None:
-    """An element that holds the title and most of the text is no furniture, whatever its name."""
+def _find_wrappers(regions: list[_Region], page_size: int, article_found: bool) -> None:
+    """Whatever its name, an element is no furniture if it holds the page's first titled article.
+
+    On a page without one, it must hold a title and most of the text.
+    """
     for region in reversed(regions):
         if region.parent:
             region.parent.size += region.size
             region.parent.holds_title |= region.holds_title
+            region.parent.holds_article |= region.holds_article
     for region in regions:
-        wraps = region.may_wrap and region.holds_title and 2 * region.size > page_size
+        holds_most = region.holds_title and 2 * region.size > page_size
+        wraps = region.may_wrap and (region.holds_article if article_found else holds_most)
         region.is_furniture = not wraps or bool(region.parent and region.parent.is_furniture)
 
 

@@ -31,6 +31,8 @@ def template(body):
         "<body class='has-sidebar'><form><div class='with-sidebar'><div class='post-body'>{}</div><p>Else</div></form>",
         "<div class=x1><div class=x2><p>We use cookies</div><div class=x3>{}</div><div><p>Nice post</div></div>",
         "<article>{}<aside>Also</aside><p class='shareBar'>Share<p hidden>No</article><p>Elsewhere",
+        "<article class='post has-comments'>{}</article><div id=related><article><h1>" + "More " * 30,
+        "<main><header>{}</header></main><header>Site</header>",
         "<ul><li><a href='/'>Home</a> | <a href='/a'>About</a></ul>{}",
     ],
 )
