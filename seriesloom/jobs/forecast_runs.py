@@ -7,8 +7,12 @@ make it once all of those have arrived. Nothing that arrives later changes it.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import date
+from itertools import pairwise
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,16 +23,14 @@ from seriesloom.operators.filters import filter_by_time
 from seriesloom.plans.prepare import FORECAST_HORIZON, PAGE_VIEW_MODEL, SITE
 from seriesloom.sources.exports import read_export
 from seriesloom.sources.folders import child, is_written, list_folder, store, write_once
-from seriesloom.sources.keyed_table import KeyedTable
 
 _FEEDS = ("traffic_hourly", "traffic_revisions")
 _ARCHIVE = "site_id bigint, forecast_date date, train_days bigint, prediction double, run_date date"
 
 
 def run_forecast(spark: SparkSession, data_dir: str, output_dir: str, run_date: DateLike) -> None:
-    """Make the run of one date, unless it is archived already. A run that was stopped is finished first."""
-    feeds = [read_export(spark, data_dir, table) for table in _FEEDS]
-    _run(*feeds, open_days(output_dir, like=exported_hours(feeds[0])), output_dir, Span.of(run_date).first.date())
+    """Make the run of one date, unless it is archived already. Runs that were stopped are finished too."""
+    _Runs(spark, data_dir, output_dir).make([Span.of(run_date).first.date().isoformat()])
 
 
 def run_due_forecasts(
@@ -38,14 +40,11 @@ def run_due_forecasts(
 
     Runs dated after ``until``, by default today, are left for later, since their month is not over.
     """
-    feeds = [read_export(spark, data_dir, table) for table in _FEEDS]
-    days = open_days(output_dir, like=exported_hours(feeds[0]))
-    first = date.fromisoformat(max(days.labels(), default=date.min.isoformat()))
-    last = Span.of(until or date.today()).last.date()
-    following_month = F.add_months(F.trunc(F.col("received_at").cast("date"), "month"), 1)
-    for (run_date,) in sorted(bind_rows(*feeds).select(following_month).distinct().collect()):
-        if first <= run_date <= last:
-            _run(*feeds, days, output_dir, run_date)
+    runs = _Runs(spark, data_dir, output_dir)
+    first, last = max(runs.days.labels(), default=""), Span.of(until or date.today()).last.date().isoformat()
+    following_month = F.add_months(F.trunc(F.col("received_at").cast("date"), "month"), 1).cast("string")
+    due = bind_rows(runs.traffic, runs.revisions).select(following_month).distinct().collect()
+    runs.make(sorted(run_date for (run_date,) in due if first < run_date <= last))
     return read_forecasts(spark, output_dir)
 
 
@@ -56,31 +55,52 @@ def read_forecasts(spark: SparkSession, output_dir: str) -> DataFrame:
     return rows.select("run_date", *rows.drop("run_date").columns)
 
 
-def _run(traffic: DataFrame, revisions: DataFrame, days: KeyedTable, output_dir: str, run_date: date) -> None:
-    label, previous = run_date.isoformat(), max(days.labels(), default=None)
-    if previous:
-        _archive(days, output_dir, previous)
-    if days.has(label):
-        return
-    if previous and label < previous:
-        raise ValueError(f"the series already holds what was received before {previous}, so {label} is too late")
-
-    def arrivals(feed: DataFrame) -> DataFrame:
-        return filter_by_time(feed, previous, offset_date(run_date, "day", times=-1), time_col="received_at")
-
-    hours = bind_rows(exported_hours(arrivals(traffic)), revised_hours(arrivals(revisions))).persist()
-    try:
-        add_hours(days, hours, label)
-    finally:
-        hours.unpersist()
-    _archive(days, output_dir, label)
-
-
-def _archive(days: KeyedTable, output_dir: str, run_date: str) -> None:
-    """Store the models and the forecast of the series as it stands."""
-    models_folder, folder = (child(output_dir, name, f"run_date={run_date}") for name in ("models", "forecasts"))
-    if is_written(days.spark, folder):
-        return
-    models = store(PAGE_VIEW_MODEL.fit(days.read()), models_folder)
-    forecast = PAGE_VIEW_MODEL.forecast(models, FORECAST_HORIZON, keep=["train_rows"])
-    write_once(forecast.toDF(*SITE, "forecast_date", "train_days", "prediction"), folder)
+class _Runs:
+    """The feeds and the stored series, whose batches are labelled with their run dates."""
+
+    def __init__(self, spark: SparkSession, data_dir: str, output_dir: str):
+        self.spark, self.output_dir = spark, output_dir
+        self.traffic, self.revisions = (read_export(spark, data_dir, table) for table in _FEEDS)
+        self.days = open_days(output_dir, like=exported_hours(self.traffic))
+
+    def make(self, run_dates: list[str]) -> None:
+        """Only the updates of the series must follow one another; reading and fitting go on beside them."""
+        made = self.days.labels()
+        previous, new = max(made, default=None), [run_date for run_date in run_dates if run_date not in made]
+        if previous and new and new[0] < previous:
+            raise ValueError(f"the series already holds what was received before {previous}, so {new[0]} is too late")
+        with ThreadPoolExecutor(4) as pool:
+
+            def start(step: Callable, *arguments: str | None) -> Future:
+                return pool.submit(inheritable_thread_target(self.spark)(step), *arguments)
+
+            archives = [start(self._archive, run_date) for run_date in made]
+            reads = (start(self._arrivals, *dates) for dates in pairwise([previous, *new]))
+            upcoming = next(reads, None)
+            for run_date in new:
+                hours, upcoming = upcoming.result(), next(reads, None)
+                try:
+                    add_hours(self.days, hours, run_date)
+                finally:
+                    hours.unpersist()
+                archives.append(start(self._archive, run_date))
+            for archive in archives:
+                archive.result()
+
+    def _arrivals(self, previous: str | None, run_date: str) -> DataFrame:
+        """The hours received from one run date up to the next, read into the cache."""
+        last_day = offset_date(run_date, "day", times=-1)
+        traffic, revisions = (
+            filter_by_time(feed, previous, last_day, time_col="received_at") for feed in (self.traffic, self.revisions)
+        )
+        hours = bind_rows(exported_hours(traffic), revised_hours(revisions)).persist()
+        hours.count()
+        return hours
+
+    def _archive(self, run_date: str) -> None:
+        """Store the models and the forecast of the series as it stood at a run."""
+        folders = {name: child(self.output_dir, name, f"run_date={run_date}") for name in ("models", "forecasts")}
+        if not is_written(self.spark, folders["forecasts"]):
+            models = store(PAGE_VIEW_MODEL.fit(self.days.read(as_of=run_date)), folders["models"])
+            forecast = PAGE_VIEW_MODEL.forecast(models, FORECAST_HORIZON, keep=["train_rows"])
+            write_once(forecast.toDF(*SITE, "forecast_date", "train_days", "prediction"), folders["forecasts"])

@@ -83,9 +83,14 @@ class KeyedTable:
         runs = self._latest().applied
         return [f"{stem}{n}" if n >= 0 else stem for stem, first, last in runs for n in range(first, last + 1)]
 
-    def read(self) -> DataFrame:
-        """The current rows."""
-        return self._resolve(self._latest()).where(~F.col(REMOVED)).select(*self.schema.names)
+    def read(self, as_of: str | None = None) -> DataFrame:
+        """The current rows, or those right after the batch ``as_of``, as long as its folders have not expired."""
+        commit = self._latest()
+        if as_of is not None:
+            if not commit.has(as_of):
+                raise ValueError(f"no batch {as_of!r} has been applied to {self.folder}")
+            commit = self._at(1 + bisect_left(range(1, commit.version), True, key=lambda n: self._at(n).has(as_of)))
+        return self._resolve(commit).where(~F.col(REMOVED)).select(*self.schema.names)
 
     def read_near(self, rows: DataFrame) -> DataFrame:
         """The current rows that agree with any of ``rows`` in the ``bucket_by`` columns.
@@ -151,6 +156,9 @@ class KeyedTable:
     def _latest(self) -> _Commit:
         return _Commit(**_latest_note(self.spark, self.folder).get("commit", {}))
 
+    def _at(self, version: int) -> _Commit:
+        return _Commit(**json.loads(read_note(self.spark, _commit_path(self.folder, version)))["commit"])
+
     def _add_part(self, commit: _Commit, rows: DataFrame) -> _Commit:
         version = commit.version + 1
         part = f"{version:09d}-{uuid.uuid4().hex[:12]}"

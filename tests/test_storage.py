@@ -73,6 +73,7 @@ def test_upserts_and_removals_across_compactions(spark, table):
     assert rows_of(table.read()) == sorted(expected.items())
     assert rows_of(KeyedTable.open(spark, table.folder).read()) == rows_of(table.read())
     assert table.labels() == [f"batch-{number}" for number in range(6)]
+    assert rows_of(table.read(as_of="batch-2")) == [(1, 1), (2, 3), (3, 3)]
     assert len({path.rsplit("/", 1)[0] for path in table.read().inputFiles()}) == 2
 
 
