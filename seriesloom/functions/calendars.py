@@ -1,8 +1,9 @@
 """Holiday calendars of exchanges and countries, as rules that hold for any year.
 
 A rule is a SQL condition on the helper columns of :func:`day_parts`. Testing a day therefore needs
-no lookup table, no join and no range of years. One-off closures are not included; supply those as
-a table to :func:`seriesloom.operators.holidays.tag_custom_holidays`.
+no lookup table, no join and no range of years. Countries also have their one-off public holidays from
+1989 to 2023. One-off closures of exchanges are not included; supply those as a table to
+:func:`seriesloom.operators.holidays.tag_custom_holidays`.
 """
 
 from __future__ import annotations
@@ -231,7 +232,22 @@ _DAYS_IN_LIEU = {
     },
 }
 
-COUNTRIES = {country: _own_dates(country) | _DAYS_IN_LIEU.get(country, {}) for country in _SHARED}
+# Nationwide holidays that were given only once, with the days that they made holidays in turn.
+_ONE_OFF_DATES = {
+    "de": "2017-10-31",
+    "gb": "1999-12-31 2002-06-03 2011-04-29 2012-06-05 2022-06-03 2022-09-19 2023-05-08",
+    "it": "2011-03-17",
+    "jp": "1989-02-24 1990-11-12 1993-06-09 2019-04-30 2019-05-01 2019-05-02 2019-10-22",
+}
+
+
+def _one_offs(country: str) -> dict[str, str]:
+    days = map(date.fromisoformat, _ONE_OFF_DATES.get(country, "").split())
+    rules = [in_years(_fixed(day.month, day.day), day.year, day.year) for day in days]
+    return {"one_off": any_of(rules)} if rules else {}
+
+
+COUNTRIES = {country: _own_dates(country) | _DAYS_IN_LIEU.get(country, {}) | _one_offs(country) for country in _SHARED}
 
 # The days on which each market is closed, after moves off the weekend.
 EXCHANGES = {

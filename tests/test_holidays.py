@@ -50,7 +50,12 @@ def test_the_exchange_calendar_agrees_with_the_same_rules_in_pandas(spark):
             "11-03 11-23",
         ),
         ("jp", "2015-09", "09-21 09-22 09-23"),
+        ("jp", "2019-04", "04-29 04-30"),
+        ("jp", "2019-05", "05-01 05-02 05-03 05-04 05-05 05-06"),
+        ("jp", "2019-10", "10-14 10-22"),
         ("gb", "2021-12", "12-25 12-26 12-27 12-28"),
+        ("gb", "2012-06", "06-04 06-05"),
+        ("de", "2017-10", "10-03 10-31"),
     ],
 )
 def test_known_years(spark, calendar, year, dates):
