@@ -23,6 +23,10 @@ from seriesloom.sources.folders import materialize
 
 MEGABYTE = 1 << 20
 MAX_BROADCAST_BYTES = 256 * MEGABYTE
+MAX_BROADCAST_TABLE_BYTES = 32 * MEGABYTE
+
+# What a row of a broadcast table takes besides its values.
+_ROW_OVERHEAD_BYTES = 32
 
 # The rows of one key are spread over up to this many tasks.
 _SALTS = 1024
@@ -134,6 +138,13 @@ def apply_in_blocks(
     return apply(rows, block)
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether a table measures at most ``MAX_BROADCAST_TABLE_BYTES``. This reads it, so store it first."""
+    values = F.concat_ws("", *(F.col(name).cast("string") for name in rows.columns))
+    (size,) = rows.agg(F.sum(F.octet_length(values) + _ROW_OVERHEAD_BYTES)).first()
+    return (size or 0) <= MAX_BROADCAST_TABLE_BYTES
+
+
 def salts_used(spread_by: Column | str) -> Column:
     """The aggregate ``salts`` that :func:`join_to_groups` needs in each group."""
     return F.collect_set(_salt(spread_by)).alias("salts")
@@ -153,5 +164,17 @@ def join_to_groups(
     return joined if salt_col else joined.drop(salt)
 
 
+def join_to_hot_keys(rows: DataFrame, hot: DataFrame, key: str, spread_by: Column | str) -> DataFrame:
+    """Give each row the columns of its key in ``hot``, a stored table of frequent keys; nulls for other keys.
+
+    The rows are not shuffled if that table can be broadcast. Otherwise it is copied once for every salt.
+    """
+    if fits_broadcast(hot):
+        return rows.join(F.broadcast(hot), key, "left")
+    salt = private_name("salt")
+    copies = hot.withColumn(salt, F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1)).cast("array<short>")))
+    return rows.withColumn(salt, _salt(spread_by)).join(copies.hint("merge"), [key, salt], "left").drop(salt)
+
+
 def _salt(spread_by: Column | str) -> Column:
     return F.pmod(F.xxhash64(spread_by), F.lit(_SALTS)).cast("short")

@@ -14,15 +14,25 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seriesloom.llm.arrays import as_lists, bounds_of, run_numbers
 from seriesloom.llm.components import connected_components
-from seriesloom.llm.execution import add_columns, join_to_groups, salts_used, shuffle_partitions, text_of
+from seriesloom.llm.execution import (
+    add_columns,
+    join_to_groups,
+    join_to_hot_keys,
+    salts_used,
+    shuffle_partitions,
+    text_of,
+)
 from seriesloom.llm.golay import MAX_DISTANCE, fuzzy_keys
 from seriesloom.sources.folders import materialize
 
+# The size of a key's parts is judged from about this many fingerprints of each.
+_SAMPLED_PER_PART = 32
+
 
 def add_fingerprints(docs: DataFrame, *, shingle_words: int = 3, seed: int = 42, text_col: str = "text") -> DataFrame:
     """Add or replace ``fingerprint``, the 64-bit SimHash of each whole text, as a signed integer.
@@ -74,8 +84,8 @@ def drop_near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", **options)
 def fingerprint_groups(rows: DataFrame, *, max_distance: int = MAX_DISTANCE, part_size: int = 1024) -> DataFrame:
     """Give rows of ``id`` and ``fingerprint`` their ``component_id``; see :func:`near_duplicate_groups`.
 
-    A key that more than ``part_size`` fingerprints share is split into parts of about that size, and
-    every two parts are verified in a task of their own. The result is the same for any size.
+    The fingerprints of a crowded key are split into parts of about ``part_size``, and every two parts are
+    verified in a task of their own. The result is the same for any size.
     """
     if not 0 <= max_distance <= MAX_DISTANCE:
         raise ValueError(f"max_distance must be from 0 to {MAX_DISTANCE}")
@@ -97,31 +107,47 @@ def _fingerprint(text: bytes, shingle_words: int, seed: int) -> int:
 
 
 def _candidates(fingerprints: DataFrame, part_size: int) -> DataFrame:
-    """Lists of ``members``, of bounded length, such that any two that share a key are in one list."""
+    """Lists of ``members``, of bounded length, such that any two that share a key are in one list.
+
+    A list is a whole key, or two parts of a crowded one. Should two lists get the same number, they are
+    merely verified together.
+    """
+    keyed = join_to_hot_keys(_with_keys(fingerprints), _crowded_keys(fingerprints, part_size), "key", "node")
+    own, other, is_whole = F.pmod(F.xxhash64("fingerprint"), "parts"), F.col("other"), F.isnull("parts")
+    number = F.when(is_whole, F.col("key")).otherwise(F.xxhash64("key", F.least(own, other), F.greatest(own, other)))
+    return (
+        keyed.withColumn("other", F.explode_outer(F.sequence(F.lit(0), F.col("parts") - 1)))
+        .where(is_whole | (own != other))
+        .select("node", "fingerprint", number.alias("list"))
+        .withColumn("size", F.count("*").over(Window.partitionBy("list")))
+        .where("size > 1")
+        .groupBy("list")
+        .agg(F.sort_array(F.collect_list(F.struct("node", "fingerprint"))).alias("members"))
+        .select("members")
+    )
+
+
+def _crowded_keys(fingerprints: DataFrame, part_size: int) -> DataFrame:
+    """Each ``key`` with more fingerprints than one list should hold, and its number of ``parts``.
+
+    Sizes are estimated from a sample. That decides only how the work is split, never which pairs meet.
+    """
+    step = max(1, part_size // _SAMPLED_PER_PART)
+    sample = fingerprints.where(F.pmod(F.xxhash64(F.lit("sample"), "fingerprint"), F.lit(step)) == 0)
+    sizes = _with_keys(sample).groupBy("key").agg(F.ceil(F.count("*") * step / part_size).alias("parts"))
+    return materialize(sizes.where("parts > 2"), "crowded-keys")
+
+
+def _with_keys(fingerprints: DataFrame) -> DataFrame:
+    """One row per fingerprint and ``key``."""
 
     def keys_of(values: pa.Array) -> list[pa.Array]:
         return [as_lists(*fuzzy_keys(values.to_numpy()), len(values))]
 
-    # There are some 35 keys per fingerprint, which Spark's size estimate misses. Left to that, it would
-    # make too few tasks, and might broadcast the keys.
+    # There are some 35 keys per fingerprint, which Spark's size estimate misses, so it would make too few tasks.
     dealt = fingerprints.repartition(min(shuffle_partitions(fingerprints), fingerprints.count() // 20_000 + 1))
     listed = add_columns(dealt, "keys array<bigint>", keys_of, F.col("fingerprint"), chunk_bytes=1 << 16)
-    keyed = listed.select("node", "fingerprint", F.explode("keys").alias("key"))
-    shared = (
-        keyed.groupBy("key")
-        .agg(F.count("*").alias("size"), salts_used("node"))
-        .where("size > 1")
-        .select("key", "salts", F.ceil(F.col("size") / part_size).alias("parts"))
-    )
-    own, other = F.pmod(F.xxhash64("fingerprint"), "parts"), F.col("other")
-    return (
-        join_to_groups(keyed.hint("merge"), shared, "key", "node")
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-        .where((own != other) | (F.col("parts") == 1))
-        .groupBy("key", F.least(own, other), F.greatest(own, other))
-        .agg(F.sort_array(F.collect_list(F.struct("node", "fingerprint"))).alias("members"))
-        .select("members")
-    )
+    return listed.select("node", "fingerprint", F.explode("keys").alias("key"))
 
 
 def _verified_links(candidates: DataFrame, max_distance: int) -> DataFrame:

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 import xxhash
 
+from seriesloom.llm import execution, simhash
 from seriesloom.llm.components import connected_components
 from seriesloom.llm.golay import decode, fuzzy_keys
 from seriesloom.llm.simhash import drop_near_duplicates, fingerprint_groups, near_duplicate_groups
@@ -71,6 +72,21 @@ def test_chains_and_crowded_keys_lose_no_link(spark, max_distance, part_size):
     assert [label for *_, label in rows_of(grouped)] == components(values, max_distance)
 
 
+@pytest.mark.parametrize(("broadcast_bytes", "shuffles"), [(execution.MAX_BROADCAST_TABLE_BYTES, 1), (-1, 3)])
+def test_keys_sized_from_a_sample_give_short_lists_and_all_links(spark, monkeypatch, capsys, broadcast_bytes, shuffles):
+    monkeypatch.setattr(execution, "MAX_BROADCAST_TABLE_BYTES", broadcast_bytes)
+    values = [value << 42 for value in random.Random(4).sample(range(1 << 21), 700)]
+    rows = table(spark, list(enumerate(values)), "node bigint, fingerprint bigint")
+    candidates = simhash._candidates(rows, part_size=64)
+    candidates.explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == shuffles
+
+    lists = [{member.node for member in row.members} for row in candidates.collect()]
+    close = [{a, b} for a, b in combinations(range(len(values)), 2) if (values[a] ^ values[b]).bit_count() <= 3]
+    assert max(map(len, lists)) < 4 * 64
+    assert close and all(any(pair <= members for members in lists) for pair in close)
+
+
 def test_components_of_a_path_a_hub_and_odd_links(spark):
     path = random.Random(0).sample(range(30), 30)
     links = [*zip(path, path[1:]), *((500, spoke) for spoke in range(100, 200)), (7, 7), (None, 900), (150, 500)]
