@@ -19,7 +19,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seriesloom.llm.arrays import as_bytes
-from seriesloom.llm.execution import add_columns, join_to_groups, lower_ascii, private_name, salts_used, text_of
+from seriesloom.llm.execution import (
+    add_columns,
+    fits_broadcast,
+    join_to_groups,
+    lower_ascii,
+    private_name,
+    salts_used,
+    text_of,
+)
 from seriesloom.llm.perfect_hash import PerfectHash
 from seriesloom.sources.folders import exists, materialize, new_workspace, store
 
@@ -136,10 +144,17 @@ def _judge(
 
 
 def _winners(groups: DataFrame, history: DigestIndex) -> DataFrame:
-    """The history's ``winner`` per digest, with its ``text`` unless it is the group's only row."""
-    members = history.look_up(groups).join(groups, "digest")
+    """The history's ``winner`` per digest, with its ``text`` unless it is the group's only row.
+
+    If the ids of the wanted texts can be broadcast, all other texts are dropped as they are read, so a
+    small batch never makes a large history shuffle.
+    """
     has_repeats = (F.col("size") > 1) | ~F.col("largest").eqNullSafe(F.col("winner"))
-    located = members.join(history.texts, (F.col("winner") == F.col("id")) & has_repeats, "left")
+    members = history.look_up(groups).join(groups, "digest").select("digest", "winner", has_repeats.alias("wanted"))
+    members = materialize(members, "digest-members")
+    wanted = members.where("wanted").select(F.col("winner").alias("id"))
+    texts = history.texts.join(F.broadcast(wanted), "id", "left_semi") if fits_broadcast(wanted) else history.texts
+    located = members.join(texts, (F.col("winner") == F.col("id")) & F.col("wanted"), "left")
     return located.groupBy("winner", "digest").agg(F.max("text").alias("text"))
 
 

@@ -1,11 +1,13 @@
 """The perfect hash, and repeats among new documents and against a stored history."""
 
 import hashlib
+import re
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from seriesloom.llm import execution
 from seriesloom.llm.exact_dedup import DigestIndex, drop_repeats, mark_repeats
 from seriesloom.llm.perfect_hash import PerfectHash
 from tests.llm.support import ODD_TEXTS, documents, lower_ascii, table
@@ -56,6 +58,17 @@ def test_a_winner_whose_text_changed_or_went_removes_nothing(spark, tmp_path):
         DigestIndex.build(new, str(tmp_path / "index"))
 
 
+@pytest.mark.parametrize(("broadcast_bytes", "is_filtered"), [(100, True), (50, False)])
+def test_only_the_wanted_texts_of_a_history_are_shuffled(spark, monkeypatch, capsys, broadcast_bytes, is_filtered):
+    monkeypatch.setattr(execution, "MAX_BROADCAST_TABLE_BYTES", broadcast_bytes)
+    index = DigestIndex.build(documents(spark, [f"text {n}" for n in range(500)]))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        marked = mark_repeats(table(spark, [(900, "Text 7"), (901, "text 8"), (902, "new")], DOCS), index)
+        marked.explain()
+        assert bool(re.search("BroadcastHashJoin.*LeftSemi", capsys.readouterr().out)) == is_filtered
+        assert rows_of(marked.select("doc_id", "keep_id")) == [(900, 7), (901, 8), (902, 902)]
+
+
 def test_odd_rows_and_empty_tables(spark):
     rows = [(5, "a", "x")] * 2 + [(None, "a", "y"), (None, "b", "z"), (None, "b", "z"), (1, None, "n"), (2, "", "e")]
     docs = table(spark, rows, f"{DOCS}, kept string")
