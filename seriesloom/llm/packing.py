@@ -5,8 +5,8 @@ Every source is a queue of its documents' tokens, in a seeded random order. The
 only the last sequence needs padding.
 
 Texts are tokenized once, into the shared folder. A queue is then split into blocks in proportion to its
-size, and a running sum over the blocks' totals tells each block where it starts. From there every block
-is cut into pieces on its own, so a dominant source is spread over many tasks.
+size. Running sums over sections of blocks, and then within each section, tell each block where it starts.
+From there every block is cut into pieces on its own, so a dominant source is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -101,21 +101,32 @@ def _queue_sizes(encoded: DataFrame, weighted: list[str], max_queues: int) -> tu
 def _line_up(encoded: DataFrame, names: list[str], sizes: list[int]) -> DataFrame:
     """Each document with its ``queue`` and its ``place``, the number of tokens before it in there.
 
-    Documents are queued by ``lot`` and blocks are ranges of lots, so their number changes no place.
+    Documents are queued by ``lot`` and blocks are ranges of lots, so their number changes no place. A
+    queue has about as many sections as a section has blocks.
     """
     block_tokens = min(_MAX_BLOCK_TOKENS, sum(sizes) // (16 * shuffle_partitions(encoded)) + 1)
     n_blocks = F.lit([size // block_tokens + 1 for size in sizes])[F.col("queue")]
     lot_share = F.shiftright("lot", 33) + (1 << 30)
     queued = encoded.withColumn("queue", F.array_position(F.lit(names).cast("array<string>"), F.col("source")))
     queued = queued.withColumn("block", F.shiftright(lot_share * n_blocks, 31))
+    queued = queued.withColumn("section", F.floor(F.col("block") / F.ceil(F.sqrt(n_blocks))))
+    placed = _with_places(queued, ["queue", "section", "block"], ["lot", "id"])
+    return placed.select("id", "source", "ids", "queue", "place")
 
-    def tokens_before(window):
-        return F.sum("tokens").over(window.rowsBetween(Window.unboundedPreceding, 0)) - F.col("tokens")
 
-    blocks = queued.groupBy("queue", "block").agg(F.sum("tokens").alias("tokens"))
-    starts = blocks.select("queue", "block", tokens_before(Window.partitionBy("queue").orderBy("block")).alias("base"))
-    place = F.col("base") + tokens_before(Window.partitionBy("queue", "block").orderBy("lot", "id"))
-    return queued.join(starts, ["queue", "block"]).select("id", "source", "ids", "queue", place.alias("place"))
+def _with_places(rows: DataFrame, groups: list[str], order: list[str]) -> DataFrame:
+    """Add ``place``, the ``tokens`` before each row in the outermost of some nested groups.
+
+    Rows are ordered within their innermost group only. Where that starts is found in the same way, from
+    the totals of such groups.
+    """
+    *outer, innermost = groups
+    so_far = Window.partitionBy(*groups).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    before = F.sum("tokens").over(so_far) - F.col("tokens")
+    if not outer:
+        return rows.withColumn("place", before)
+    starts = _with_places(rows.groupBy(*groups).agg(F.sum("tokens").alias("tokens")), outer, [innermost])
+    return rows.join(starts.drop("tokens"), groups).withColumn("place", F.col("place") + before)
 
 
 def _cut_pieces(

@@ -12,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from seriesloom.llm import encoding
+from seriesloom.llm import encoding, packing
 from seriesloom.llm.encoding import Encoding
 from seriesloom.llm.mixture import UNIT, plan_phases, turns_of
 from seriesloom.llm.packing import assemble_sequences, pack_mixture
@@ -106,6 +106,14 @@ def test_sequences_hold_the_target_mixture_however_the_work_is_split(spark, word
         assert sorted(again.collect()) == sorted(pieces)
 
 
+def test_nested_running_sums_equal_one_sum_over_each_queue(spark):
+    rows = [(n % 2, n // 40, n // 6, n, n % 7 + 1) for n in range(200)]
+    queued = table(spark, rows, "queue int, section int, block int, lot int, tokens bigint", 3)
+    placed = packing._with_places(queued, ["queue", "section", "block"], ["lot"])
+    expected = [(n, sum(tokens for *_, tokens in rows[n % 2 : n : 2])) for n in range(200)]
+    assert support.rows_of(placed.select("lot", "place")) == expected
+
+
 def test_odd_tables(spark, word_bpe):
     docs = table(spark, [(1, "hello", None, "x")] * 2 + [(None, None, "", "y")], f"{DOCS}, ids string")
     pieces = pack_mixture(docs, word_bpe).select("doc_id", "length", "source")
