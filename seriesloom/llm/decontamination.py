@@ -11,7 +11,9 @@ for all windows, so the corpus is never shuffled. The benchmark is broadcast in
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial, reduce
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -34,12 +36,14 @@ from seriesloom.llm.execution import (
     MEGABYTE,
     add_columns,
     apply_in_blocks,
+    in_blocks,
     per_worker,
     private_name,
     text_of,
     unicode_text_of,
 )
 from seriesloom.llm.fm_index import FMIndex
+from seriesloom.sources.folders import materialize
 
 _WORD_BYTES = folding_table(bytes.isalnum)
 _SPANS = "array<struct<start: bigint, stop: bigint>>"
@@ -95,28 +99,44 @@ def remove_contamination(
     """Cut the spans of :func:`find_contamination` out of the texts, from first word to last.
 
     A cut can bring together words that form another window, so cut texts are searched again until no
-    window of the block is left. Adds or replaces ``n_removed`` and ``n_words``, the words cut and left.
-    All rows stay, and a text without hits, null included, stays as it is.
+    window is left. Adds or replaces ``n_removed`` and ``n_words``, the words cut and left. All rows stay,
+    and a text without hits, null included, stays as it is. The result is the same for any ``block_bytes``.
     """
-    cut_text, cut_words = private_name("text"), private_name("removed")
-
-    def cut(rows: DataFrame, items: list[tuple]) -> DataFrame:
-        windows = per_worker(docs.sparkSession, _Windows, items, window)
-        rows = add_columns(
-            rows,
-            f"{cut_text} binary, {cut_words} bigint, n_words bigint",
-            lambda texts: _cut_shard(texts, windows()),
-            text_of(text_col),
-            chunk_bytes=shard_bytes,
-        )
-        changes = {
-            text_col: F.coalesce(F.col(cut_text).cast("string"), text_col),
-            "n_removed": F.col("n_removed") + F.col(cut_words),
-        }
-        return rows.withColumns(changes).drop(cut_text, cut_words)
-
-    uncut = docs.withColumn("n_removed", F.lit(0).cast("bigint"))
-    return apply_in_blocks(uncut, _items(benchmark, window), block_bytes, cut)
+    items, *further_blocks = islice(in_blocks(_items(benchmark, window), block_bytes), 2)
+    if further_blocks:
+        sizes = {"window": window, "shard_bytes": shard_bytes, "block_bytes": block_bytes}
+        return _cut_in_passes(docs, partial(find_contamination, benchmark=benchmark, **sizes), text_col)
+
+    cut_text, windows = private_name("text"), per_worker(docs.sparkSession, _Windows, items, window)
+    rows = add_columns(
+        docs,
+        f"{cut_text} binary, n_removed bigint, n_words bigint",
+        lambda texts: _cut_shard(texts, windows()),
+        text_of(text_col),
+        chunk_bytes=shard_bytes,
+    )
+    return rows.withColumn(text_col, F.coalesce(F.col(cut_text).cast("string"), text_col)).drop(cut_text)
+
+
+def _cut_in_passes(docs: DataFrame, search: Callable[[DataFrame], DataFrame], text_col: str) -> DataFrame:
+    """Search with every block before each cut, since cutting for one could break or form a window of another.
+
+    Only the texts that were cut go into the next pass, and each pass shortens them, so the passes end.
+    """
+    none_yet = F.lit(0).cast("bigint").alias("n_removed")
+    pending, finished = docs.select(F.struct("*").alias("doc"), F.col(text_col).alias("text"), none_yet), []
+    while True:
+        marked = materialize(search(pending).drop("item_ids"), "marked-passages")
+        finished.append(marked.where("n_hit = 0"))
+        touched = marked.where("n_hit > 0")
+        if touched.isEmpty():
+            break
+        cut = add_columns(touched, "text binary", _cut_marked, F.col("text"), F.col("spans"))
+        pending = cut.selectExpr("doc", "string(text) AS text", "n_removed + n_hit AS n_removed")
+
+    result, fields = private_name("result"), {text_col: "text", "n_removed": "n_removed", "n_words": "n_words"}
+    rows = reduce(DataFrame.union, finished).select("doc.*", F.struct(*fields.values()).alias(result))
+    return rows.withColumns({name: F.col(result)[field] for name, field in fields.items()}).drop(result)
 
 
 def _items(benchmark: DataFrame, window: int) -> Iterator[Row]:
@@ -217,6 +237,10 @@ def _cut_shard(texts: pa.Array, windows: _Windows) -> tuple:
     return cut_texts, n_removed, n_words
 
 
+def _cut_marked(texts: pa.Array, spans: pa.Array) -> list[list[bytes]]:
+    return [[_without_spans(texts[row : row + 1], own_spans) for row, own_spans in enumerate(spans.to_pylist())]]
+
+
 def _without_spans(text: pa.Array, spans: list[dict]) -> bytes:
     data = as_bytes(text)[0].tobytes()
     in_word = np.frombuffer(data.translate(_WORD_BYTES), np.uint8) != ord(" ")

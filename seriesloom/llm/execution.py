@@ -117,25 +117,36 @@ def per_worker(spark: SparkSession, build: Callable[..., Value], *arguments) ->
     return value
 
 
-def apply_in_blocks(
-    rows: DataFrame,
-    entries: Iterable[Sequence[str | None]],
-    block_bytes: int,
-    apply: Callable[[DataFrame, list[tuple]], DataFrame],
-) -> DataFrame:
-    """Pass the rows through ``apply`` once for each block of entries that is small enough to broadcast.
+def in_blocks(entries: Iterable[Sequence[str | None]], block_bytes: int) -> Iterator[list[tuple]]:
+    """The entries in blocks that are small enough to broadcast.
 
     A block holds at most ``block_bytes`` of text, or else one entry. There is always a first block, if
-    only an empty one. Between blocks the rows are stored, so no task holds two blocks.
+    only an empty one.
     """
     block, size = [], 0
     for entry in entries:
         entry_bytes = sum(len((field or "").encode()) + 1 for field in entry)
         if block and size + entry_bytes > block_bytes:
-            rows, block, size = materialize(apply(rows, block), "block-pass"), [], 0
+            yield block
+            block, size = [], 0
         block.append(tuple(entry))
         size += entry_bytes
-    return apply(rows, block)
+    yield block
+
+
+def apply_in_blocks(
+    rows: DataFrame,
+    entries: Iterable[Sequence[str | None]],
+    block_bytes: int,
+    apply: Callable[[DataFrame, list[tuple]], DataFrame],
+) -> DataFrame:
+    """Pass the rows through ``apply`` once for each block of :func:`in_blocks`.
+
+    Between blocks the rows are stored, so no task holds two blocks.
+    """
+    for number, block in enumerate(in_blocks(entries, block_bytes)):
+        rows = apply(materialize(rows, "block-pass") if number else rows, block)
+    return rows
 
 
 def fits_broadcast(rows: DataFrame) -> bool:

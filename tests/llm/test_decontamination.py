@@ -88,6 +88,24 @@ def test_cutting_leaves_no_window_and_touches_nothing_else(spark):
     ]
 
 
+@pytest.mark.parametrize("limits", [{}, {"block_bytes": 1}])
+def test_cuts_do_not_depend_on_the_blocks(spark, limits):
+    benchmark = table(spark, [(1, "one two three"), (2, "three four five")], ITEMS)
+    overlapping, nested = "one two three four five end", "Café one three four five two three end"
+    rows = [(n, text, "own") for n, text in enumerate([overlapping, nested, "one two", None, ""])]
+    docs = table(spark, rows, "doc bigint, body string, spans string")
+    cleaned = remove_contamination(docs, benchmark, text_col="body", **limits)
+    assert cleaned.columns == [*docs.columns, "n_removed", "n_words"]
+    assert rows_of(cleaned) == [
+        (0, " end", "own", 5, 1),
+        (1, "Café  end", "own", 6, 2),
+        (2, "one two", "own", 0, 2),
+        (3, None, "own", 0, 0),
+        (4, "", "own", 0, 0),
+    ]
+    assert remove_contamination(docs.limit(0), benchmark, text_col="body", **limits).collect() == []
+
+
 def test_odd_tables(spark):
     passage = prose(0, 12)
     benchmark = table(spark, [(1, passage)], ITEMS)
