@@ -118,15 +118,17 @@ def _with_places(rows: DataFrame, groups: list[str], order: list[str]) -> DataFr
     """Add ``place``, the ``tokens`` before each row in the outermost of some nested groups.
 
     Rows are ordered within their innermost group only. Where that starts is found in the same way, from
-    the totals of such groups.
+    the totals of such groups. The merge join reuses the window's partitions and order; left to choose,
+    Spark may broadcast the rows instead, and so gather each outermost group in one task.
     """
     *outer, innermost = groups
     so_far = Window.partitionBy(*groups).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    before = F.sum("tokens").over(so_far) - F.col("tokens")
+    placed = rows.withColumn("place", F.sum("tokens").over(so_far) - F.col("tokens"))
     if not outer:
-        return rows.withColumn("place", before)
+        return placed
     starts = _with_places(rows.groupBy(*groups).agg(F.sum("tokens").alias("tokens")), outer, [innermost])
-    return rows.join(starts.drop("tokens"), groups).withColumn("place", F.col("place") + before)
+    starts = starts.select(*groups, F.col("place").alias("origin")).hint("merge")
+    return placed.join(starts, groups).withColumn("place", F.col("origin") + F.col("place")).drop("origin")
 
 
 def _cut_pieces(
