@@ -7,36 +7,30 @@ Differencing alone errs in two ways. It keeps furniture that changes from page t
 and comments, and it deletes a sentence that two articles happen to share. Where the markup is explicit
 about a line, it corrects both.
 
-The order is cut into ranges of equal size, so a huge host is spread over many tasks. The few pages on
-either side of a cut are lent to the next range, so that every page has the same partner as if there
-were no cuts. Pages are parsed once, and only their lines are shuffled.
+Copies of a page are paired once, by :mod:`seriesloom.llm.page_pairs`, and a salted join hands the result
+to all of them. Pages are parsed twice, for the hashes of their lines and then for the lines themselves,
+so that the text is never stored and is shuffled only once, compressed.
 """
 
 from __future__ import annotations
 
-import os
-from bisect import bisect_left, bisect_right
-from collections.abc import Iterable, Sequence
-from typing import NamedTuple
+import zlib
+from collections.abc import Callable, Sequence
 
 import numpy as np
-import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seriesloom.llm.execution import add_columns, per_worker, shuffle_partitions, unicode_text_of
+from seriesloom.llm.execution import add_columns, join_to_groups, salts_used, unicode_text_of
 from seriesloom.llm.html_lines import FURNITURE, PROSE, UNDECIDED, Line, page_lines
+from seriesloom.llm.page_pairs import pair_pages
 from seriesloom.llm.url_filter import host_of, path_of
 
-# Two pages are taken for versions of one article if each holds all but this share of the other's text.
-_VERSION_DIFFERENCE = 0.1
-
 
 def extract_main_text(
     pages: DataFrame,
     *,
-    reach: int = 3,
     use_markup: bool = True,
     id_col: str = "page_id",
     url_col: str = "url",
@@ -44,50 +38,35 @@ def extract_main_text(
 ) -> DataFrame:
     """One row per input row: its id and URL, ``text``, ``partner_id`` and ``n_shared_lines``.
 
-    The text is the lines that stay, in page order, joined by line feeds. The partner is chosen among the
-    ``reach`` pages on either side on the same host: the one with the longest common start of the URL,
-    then the closer, then the earlier. Copies of the page are passed over, since they would erase it.
+    The text is the lines that stay, in page order, joined by line feeds. Pages of a host that have the
+    same lines count as one, the first by URL. The partner is chosen among all pages of the host: the one
+    with the longest common start of the URL, then the closer, then the earlier. Versions of the page are
+    passed over, since they would erase it. Only if the host has nothing else is one under another path
+    taken, provided that each of the two has a line that the other lacks.
 
     A page without a partner, such as one with a null URL or alone on its host, is cleaned by its markup
     only. Null or empty HTML gives an empty text. Repeated rows stay, ids may be null, other columns are
-    ignored, and an empty table gives an empty result.
+    ignored, and an empty table gives an empty result. The input must give the same rows when read twice.
     """
-    if reach < 1:
-        raise ValueError("reach must be at least 1")
     key = F.concat_ws(" ", host_of(url_col), path_of(url_col), unicode_text_of(url_col), unicode_text_of(id_col))
     keyed = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), key, unicode_text_of(html_col))
     keyed = keyed.toDF("id", "url", "key", "html")
-    cuts = _Ranges.of(keyed.select("key"), reach)
-    ranges = per_worker(pages.sparkSession, lambda: cuts)
-
-    def read(htmls: pa.Array, keys: pa.Array) -> Iterable[Sequence]:
-        rows = zip(htmls.to_pylist(), keys.to_pylist())
-        return zip(*((*_describe(page, use_markup), *ranges().holding(key)) for page, key in rows))
-
-    outputs = "lines array<string>, prose array<boolean>, hashes array<bigint>, home int, ranges array<int>"
-    parsed = add_columns(keyed, outputs, read, F.col("html"), F.col("key")).drop("html")
-    dealt = parsed.withColumn("range", F.explode("ranges")).repartitionById(len(cuts.starts), "range")
-
-    page = F.struct("id", "key", "hashes", F.transform("lines", lambda line: F.length(line)).alias("sizes"))
-    in_order = Window.partitionBy("range").orderBy("key", "hashes")
-    around = dealt.withColumns(
-        {
-            "around": F.collect_list(page).over(in_order.rowsBetween(-reach, reach)),
-            "own": F.least(F.row_number().over(in_order) - 1, F.lit(reach)),
-        }
-    ).where(F.col("range") == F.col("home"))
-
-    def compare(*columns: pa.Array) -> Iterable[Sequence]:
-        return zip(*map(_difference, *(column.to_pylist() for column in columns)))
-
-    inputs = map(F.col, ("around.key", "around.hashes", "around.sizes", "own"))
-    compared = add_columns(around, "partner int, shared array<boolean>", compare, *inputs, chunk_bytes=1 << 14)
-    kept = F.filter("lines", lambda line, n: (line != "") & (F.col("prose")[n] | ~F.col("shared")[n]))
-    return compared.select(
+    inputs = F.col("html"), F.col("key")
+
+    outlines = add_columns(keyed, "digest binary, hashes array<bigint>, sizes array<int>", _by_row(_outline), *inputs)
+    first = F.min_by(F.struct("key", "id", "hashes", "sizes"), "key").alias("first")
+    distinct = outlines.groupBy("digest").agg(first, salts_used("key")).select("digest", "salts", "first.*")
+    paired = pair_pages(distinct, common_subsequence)
+
+    read = _by_row(lambda page, key: _content(page, key, use_markup))
+    contents = add_columns(keyed, "digest binary, lines binary, prose binary", read, *inputs)
+    compared = join_to_groups(contents, paired.hint("merge"), "digest", "key")
+    cleaned = add_columns(compared, "text string", _by_row(_remainder), *map(F.col, ("lines", "prose", "shared")))
+    return cleaned.select(
         F.col("id").alias(id_col),
         F.col("url").alias(url_col),
-        F.array_join(kept, "\n").alias("text"),
-        F.get("around.id", "partner").alias("partner_id"),
+        "text",
+        "partner_id",
         F.size(F.array_remove("shared", False)).alias("n_shared_lines"),
     )
 
@@ -124,66 +103,31 @@ def _subsequence_lengths(own: list[int], other: list[int]) -> np.ndarray:
     return lengths
 
 
-class _Ranges(NamedTuple):
-    """Per range of the order: its first key, and the lowest and highest key that it borrows."""
-
-    starts: list[str]
-    lowest: list[str]
-    highest: list[str]
-
-    @classmethod
-    def of(cls, keys: DataFrame, reach: int) -> _Ranges:
-        """Cut the keys into one range per shuffle partition, fetching ``2 * reach`` keys of each."""
-        ranged = keys.repartitionByRange(shuffle_partitions(keys), "key").withColumn("range", F.spark_partition_id())
-        in_order = Window.partitionBy("range").orderBy("key")
-        ends = ranged.select("key", F.row_number().over(in_order), F.lead("key", reach).over(in_order))
-        ends = ends.toDF("key", "number", "later").where((F.col("number") <= reach) | F.isnull("later"))
-        edges = sorted((row.key, row.number) for row in ends.drop("later").collect()) or [("", 1)]
-        firsts = [place for place, (_, number) in enumerate(edges) if number == 1]
-        return cls(
-            [edges[first][0] for first in firsts],
-            [edges[max(first - reach, 0)][0] for first in firsts],
-            [edges[min(end + reach, len(edges)) - 1][0] for end in [*firsts[1:], len(edges)]],
-        )
-
-    def holding(self, key: str) -> tuple[int, list[int]]:
-        """The range that a key belongs to, and all ranges that need its page."""
-        home = max(bisect_right(self.starts, key) - 1, 0)
-        return home, sorted({home, *range(bisect_left(self.highest, key), bisect_right(self.lowest, key))})
-
-
-def _describe(page: str, use_markup: bool) -> tuple[list[str], list[bool], list[int]]:
-    """A page's lines, whether each is prose, and their hashes. Of furniture only the hash is needed."""
+def _by_row(convert: Callable[..., tuple]) -> Callable[..., Sequence]:
+    """A kernel for :func:`add_columns` that converts one row at a time."""
+    return lambda *columns: list(zip(*map(convert, *(column.to_pylist() for column in columns))))
+
+
+def _digest(key: str, lines: Sequence[Line]) -> bytes:
+    """What the copies of a page on one host have in common."""
+    return xxhash.xxh3_128_digest("\n".join([key.partition(" ")[0], *(text for text, _ in lines)]).encode())
+
+
+def _outline(page: str, key: str) -> tuple[bytes, list[int], list[int]]:
+    """A page's digest, and the hashes and sizes of its lines."""
+    lines = page_lines(page)
+    hashes = [xxhash.xxh3_64_intdigest(text.encode()) >> 1 for text, _ in lines]
+    return _digest(key, lines), hashes, [len(text) for text, _ in lines]
+
+
+def _content(page: str, key: str, use_markup: bool) -> tuple[bytes, bytes, bytes]:
+    """A page's digest, its compressed lines with those of furniture left empty, and whether each is prose."""
     lines = page_lines(page) if use_markup else [Line(text, UNDECIDED) for text, _ in page_lines(page)]
-    return (
-        ["" if role == FURNITURE else text for text, role in lines],
-        [role == PROSE for _, role in lines],
-        [xxhash.xxh3_64_intdigest(text.encode()) >> 1 for text, _ in lines],
-    )
+    joined = "\n".join("" if role == FURNITURE else text for text, role in lines)
+    return _digest(key, lines), zlib.compress(joined.encode(), 1), bytes(role == PROSE for _, role in lines)
 
 
-def _difference(
-    keys: list[str], hashes: list[list[int]], sizes: list[list[int]], own: int
-) -> tuple[int | None, list[bool]]:
-    """The partner of page ``own`` among the pages around it, and which of its lines they share."""
-
-    def unshared(page: int, other: int) -> float:
-        others = set(hashes[other])
-        alone = sum(size for line, size in zip(hashes[page], sizes[page]) if line not in others)
-        return alone / (sum(sizes[page]) or 1)
-
-    def remoteness(page: int) -> tuple[int, int]:
-        return -len(os.path.commonprefix([keys[own], keys[page]])), abs(page - own)
-
-    host, path = keys[own].split(" ", 2)[:2]
-    on_host = [page for page, key in enumerate(keys) if host and page != own and key.startswith(f"{host} ")]
-    partner = None
-    for page in sorted(on_host, key=remoteness):
-        difference = max(unshared(own, page), unshared(page, own))
-        if difference > _VERSION_DIFFERENCE:
-            partner = page
-            break
-        # Short articles in a large template look like versions, so another path serves as a last resort.
-        if partner is None and difference and not keys[page].startswith(f"{host} {path} "):
-            partner = page
-    return partner, common_subsequence(hashes[own], [] if partner is None else hashes[partner])
+def _remainder(lines: bytes, prose: bytes, shared: list[bool]) -> tuple[str]:
+    """The text of the lines that are prose or the page's own."""
+    marked = zip(zlib.decompress(lines).decode().split("\n"), prose, shared)
+    return ("\n".join(line for line, is_prose, is_shared in marked if line and (is_prose or not is_shared)),)

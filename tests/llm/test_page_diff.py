@@ -1,5 +1,8 @@
 """Reading pages, aligning lines and removing templates. All pages are made up."""
 
+import os
+import random
+
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -86,6 +89,53 @@ def test_partners_and_shared_lines(spark):
     assert by_id(extract_main_text(table(spark, rows, PAGES), use_markup=False), "page_id")[4].text == "One"
 
 
+def test_every_copy_and_version_in_a_long_run_loses_the_template_and_keeps_the_article(spark):
+    story = prose(1, 200)
+    rows = [(n, f"http://a.test/story?utm={n}", template(story)) for n in range(100)]
+    rows += [(n, f"http://b.test/story?at={n}", template(f"{story}<br>Seen {n}")) for n in range(100, 200)]
+    rows += [(n, f"http://c.test/story/{n}", template(f"{story}<br>Seen {n}")) for n in range(200, 300)]
+    rows += [(300 + n, f"http://{host}.test/weather", template("Rain.")) for n, host in enumerate("abc")]
+    expected = [(n, story if n < 100 else f"{story}\nSeen {n}", 300 + n // 100) for n in range(300)]
+    pages = rows_of(extract_main_text(table(spark, rows, PAGES, 3)).select("page_id", "text", "partner_id"))
+    assert pages == [*expected, (300, "Rain.", 0), (301, "Rain.", 199), (302, "Rain.", 299)]
+
+
+def test_a_host_of_only_versions_pairs_short_articles_but_not_a_print_view(spark):
+    story = prose(1, 200)
+    rows = [("page", "http://a.test/story", story), ("print", "http://a.test/story-print", f"{story}<br>Printed")]
+    rows += [(word, f"http://b.test/{word}", f"{story}<br>{word}") for word in ("rain", "sun")]
+    pages = extract_main_text(table(spark, rows, "page_id string, url string, html string"))
+    assert rows_of(pages.select("page_id", "text", "partner_id")) == [
+        ("page", story, None),
+        ("print", f"{story}\nPrinted", None),
+        ("rain", "rain", "sun"),
+        ("sun", "sun", "rain"),
+    ]
+
+
+def test_partners_of_slowly_changing_pages_match_a_search_of_all_pairs(spark):
+    rng, rows, expected = random.Random(0), [], []
+    for host, pace in enumerate([0, 0.05, 0.2, 0.9]):
+        pages, start = [], 0
+        for n, path in enumerate(sorted(f"/{rng.randrange(32):05b}" for _ in range(80)), 1000 + 100 * host):
+            start += rng.random() < pace
+            lines = [f"line {line:04}" for line in [*range(start, start + rng.randint(48, 50)), n]]
+            rows.append((n, f"http://{host}.test{path}", "<br>".join(lines)))
+            pages.append((n, path, set(lines)))
+        for n, path, lines in pages:
+            ranks = []
+            for m, other_path, others in pages:
+                is_version = max(len(lines - others) / len(lines), len(others - lines) / len(others)) <= 0.1
+                if not is_version or path != other_path:
+                    common = os.path.commonprefix([f"{path} {n}", f"{other_path} {m}"])
+                    ranks.append((is_version, -len(common), abs(m - n), m))
+            expected.append((n, min(ranks)[-1]))
+    for partitions in ("1", "13"):
+        cuts = {"spark.sql.shuffle.partitions": partitions, "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+        with settings(spark, cuts):
+            assert rows_of(extract_main_text(table(spark, rows, PAGES, 2)).select("page_id", "partner_id")) == expected
+
+
 def test_odd_tables(spark):
     huge = "<div>" * 5000 + "".join(f"<p>line {n}" for n in range(20_000)) + "&#" + "9" * 5000
     rows = [(None, None, html, 0) for html in ODD_TEXTS] + [(1, "http://a.test/", huge, 0)] * 2
