@@ -7,6 +7,9 @@ only the last sequence needs padding.
 Texts are tokenized once, into the shared folder. A queue is then split into blocks in proportion to its
 size. Running sums over sections of blocks, and then within each section, tell each block where it starts.
 From there every block is cut into pieces on its own, so a dominant source is spread over many tasks.
+
+Only a bounded number of queues is planned in memory. Further sources share one queue, and take turns
+inside it by a second deficit round-robin that is computed from a table of their totals.
 """
 
 from __future__ import annotations
@@ -19,13 +22,13 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seriesloom.llm.arrays import as_bytes, from_bytes
 from seriesloom.llm.encoding import Encoding
-from seriesloom.llm.execution import shuffle_partitions, text_of
-from seriesloom.llm.mixture import Phase, plan_phases, turns_of
+from seriesloom.llm.execution import add_columns, join_to_groups, salts_used, shuffle_partitions, text_of
+from seriesloom.llm.mixture import UNIT, Phase, Queue, plan_phases, turns_of
 from seriesloom.sources.folders import materialize
 
 _MAX_BLOCK_TOKENS = 16_000_000
@@ -52,7 +55,7 @@ def pack_mixture(
     ``weights`` gives the sources' target proportions. They hold, to within a few tokens per sequence,
     among the sources that have tokens left; sources without a weight come last. By default each source
     has its share of all tokens, the one mixture that lasts to the end. Only weighted sources and the
-    ``max_queues`` largest have queues of their own; the rest share one.
+    ``max_queues`` largest have queues of their own; the rest take turns in one, each by its share.
 
     A null text is empty and still has its end id, and a null source is the source ``""``. Repeated rows
     and rows with a null id are packed like any other. Other columns are ignored, and an empty table
@@ -69,12 +72,14 @@ def pack_mixture(
 
     names, sizes = _queue_sizes(encoded, list(weights or ()), max_queues)
     shares = [0, *(weights.get(name, 0) for name in names)] if weights else sizes
-    cut = partial(_cut_pieces, phases=plan_phases(sizes, shares, length), length=length, id_bytes=encoding.id_bytes)
+    phases = plan_phases(sizes, shares, length)
+    cut = partial(_cut_pieces, phases=phases, length=length, id_bytes=encoding.id_bytes)
     schema = (
         f"id {rows.schema['id'].dataType.simpleString()}, start bigint, length bigint, ids binary, "
         "doc_tokens bigint, sequence_id bigint, offset bigint, source string"
     )
-    return _line_up(encoded, names, sizes).mapInArrow(cut, schema).withColumnRenamed("id", id_col)
+    queued = _line_up(encoded, names, sizes, phases, encoding.id_bytes)
+    return queued.mapInArrow(cut, schema).withColumnRenamed("id", id_col)
 
 
 def assemble_sequences(pieces: DataFrame, *, length: int = 2048, pad_id: int = 0) -> DataFrame:
@@ -98,20 +103,74 @@ def _queue_sizes(encoded: DataFrame, weighted: list[str], max_queues: int) -> tu
     return list(sizes), [total - sum(sizes.values()), *sizes.values()]
 
 
-def _line_up(encoded: DataFrame, names: list[str], sizes: list[int]) -> DataFrame:
+def _line_up(
+    encoded: DataFrame, names: list[str], sizes: list[int], phases: Sequence[Phase], id_bytes: int
+) -> DataFrame:
     """Each document with its ``queue`` and its ``place``, the number of tokens before it in there.
 
-    Documents are queued by ``lot`` and blocks are ranges of lots, so their number changes no place. A
-    queue has about as many sections as a section has blocks.
+    The shared queue holds parts of documents instead, each with its ``start`` in the document.
     """
     block_tokens = min(_MAX_BLOCK_TOKENS, sum(sizes) // (16 * shuffle_partitions(encoded)) + 1)
     n_blocks = F.lit([size // block_tokens + 1 for size in sizes])[F.col("queue")]
+    queue = F.array_position(F.lit(names).cast("array<string>"), F.col("source"))
+    queued = encoded.withColumns({"queue": queue, "doc_tokens": F.col("tokens")})
+    columns = ["id", "source", "ids", "queue", "place", "start", "doc_tokens"]
+    placed = _in_order_of_lots(queued.where("queue > 0"), "queue", n_blocks)
+    placed = placed.withColumn("start", F.lit(0).cast("bigint")).select(*columns)
+    if not sizes[0]:
+        return placed
+    shared = next(phase.queues[0] for phase in phases if phase.queues[0].quantum)
+    return placed.union(_interleave(queued.where("queue = 0"), shared, block_tokens, id_bytes).select(*columns))
+
+
+def _in_order_of_lots(docs: DataFrame, group: str, n_blocks: Column) -> DataFrame:
+    """Add each document's ``place`` in its group.
+
+    Documents are queued by ``lot`` and blocks are ranges of lots, so their number changes no place. A
+    group has about as many sections as a section has blocks.
+    """
     lot_share = F.shiftright("lot", 33) + (1 << 30)
-    queued = encoded.withColumn("queue", F.array_position(F.lit(names).cast("array<string>"), F.col("source")))
-    queued = queued.withColumn("block", F.shiftright(lot_share * n_blocks, 31))
-    queued = queued.withColumn("section", F.floor(F.col("block") / F.ceil(F.sqrt(n_blocks))))
-    placed = _with_places(queued, ["queue", "section", "block"], ["lot", "id"])
-    return placed.select("id", "source", "ids", "queue", "place")
+    docs = docs.withColumn("block", F.shiftright(lot_share * n_blocks, 31))
+    docs = docs.withColumn("section", F.floor(F.col("block") / F.ceil(F.sqrt(n_blocks))))
+    return _with_places(docs, [group, "section", "block"], ["lot", "id"]).drop("section", "block")
+
+
+def _interleave(docs: DataFrame, queue: Queue, block_tokens: int, id_bytes: int) -> DataFrame:
+    """Split the shared queue's documents into their sources' turns, and give each part its ``place``.
+
+    The sources share the queue's quantum in proportion to their totals. Their first deficits are drawn by
+    lot, or those with less than a token per cycle would all send at the same time.
+    """
+    totals = docs.groupBy("source").agg(F.sum("tokens").alias("total"), salts_used("lot"))
+    sized = join_to_groups(docs, totals.hint("merge"), "source", "lot")
+    placed = _in_order_of_lots(sized, "source", F.expr(f"total div {block_tokens} + 1"))
+
+    split = partial(_split_turns, queue=queue, id_bytes=id_bytes)
+    inputs = F.col("ids"), F.col("place"), F.col("total"), F.pmod(F.xxhash64("source"), F.lit(UNIT))
+    outputs = "parts array<struct<cycle bigint, start bigint, tokens bigint, ids binary>>"
+    parts = add_columns(placed, outputs, split, *inputs, chunk_bytes=1 << 17)
+    parts = parts.select("id", "source", "queue", "doc_tokens", F.col("place").alias("in_source"), F.inline("parts"))
+
+    parts = materialize(parts, "shared-turns")
+    parts = parts.withColumn("block", F.expr(f"cycle div {block_tokens * UNIT // queue.quantum + 1}"))
+    parts = parts.withColumn("section", F.expr(f"block div {math.isqrt(queue.size // block_tokens) + 1}"))
+    return _with_places(parts, ["queue", "section", "block"], ["cycle", "source", "in_source"])
+
+
+def _split_turns(*columns: pa.Array, queue: Queue, id_bytes: int) -> list[list]:
+    """Per document, the cycle, start, number of tokens and ids of each part that one turn sends."""
+
+    def parts(ids: bytes, place: int, total: int, deficit: int) -> Iterator[tuple[int, int, int, bytes]]:
+        # Scaled by the queue's size, even the smallest source's quantum is a whole number.
+        unit, quantum, deficit = UNIT * queue.size, queue.quantum * total, deficit * queue.size
+        start, tokens = 0, len(ids) // id_bytes
+        while start < tokens:
+            cycle = ((place + start + 1) * unit - deficit - 1) // quantum
+            stop = min(tokens, (deficit + (cycle + 1) * quantum) // unit - place)
+            yield cycle, start, stop - start, ids[start * id_bytes : stop * id_bytes]
+            start = stop
+
+    return [[list(parts(*doc)) for doc in zip(*(column.to_pylist() for column in columns))]]
 
 
 def _with_places(rows: DataFrame, groups: list[str], order: list[str]) -> DataFrame:
@@ -157,10 +216,10 @@ def _cut_run(docs: pa.RecordBatch, phases: Sequence[Phase], length: int, id_byte
     return pa.record_batch(
         {
             "id": docs["id"].take(doc),
-            "start": cuts[:-1] - edges[doc],
+            "start": docs["start"].to_numpy()[doc] + cuts[:-1] - edges[doc],
             "length": np.diff(cuts),
             "ids": ids.cast(docs["ids"].type),
-            "doc_tokens": np.diff(edges)[doc],
+            "doc_tokens": docs["doc_tokens"].take(doc),
             "sequence_id": sequence_id,
             "offset": offset,
             "source": docs["source"].take(doc),

@@ -106,6 +106,25 @@ def test_sequences_hold_the_target_mixture_however_the_work_is_split(spark, word
         assert sorted(again.collect()) == sorted(pieces)
 
 
+@pytest.mark.parametrize(("n_sources", "options"), [(160, {}), (8, {"max_queues": 2})])
+def test_sources_without_a_queue_of_their_own_keep_their_shares(spark, word_bpe, n_sources, options):
+    rows = [(n, prose(n, 30 + n % 8 * 10), f"source{n % n_sources}") for n in range(200)]
+    pieces = pack_mixture(table(spark, rows, DOCS), word_bpe, length=512, **options).collect()
+    tokens = np.zeros((max(piece.sequence_id for piece in pieces) + 1, n_sources))
+    for piece in pieces:
+        tokens[piece.sequence_id, piece.doc_id % n_sources] += piece.length
+    turns = 512 * tokens.sum(axis=0) / tokens.sum()
+    errors = tokens[:-1] - turns
+    worst = np.abs([errors, np.cumsum(errors, axis=0)]).max(axis=(0, 1))
+    shared = sorted(range(n_sources), key=lambda n: (-turns[n], str(n)))[options.get("max_queues", 128) :]
+    assert worst[shared].max() <= 4
+    # With any source, a turn may fall on the other side of a sequence's edge.
+    assert (worst <= np.maximum(4, turns + 1)).all()
+    with support.settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        again = pack_mixture(table(spark, rows[::-1], DOCS, 4), word_bpe, length=512, **options)
+        assert sorted(again.collect()) == sorted(pieces)
+
+
 def test_nested_running_sums_equal_one_sum_over_each_queue(spark):
     rows = [(n % 2, n // 40, n // 6, n, n % 7 + 1) for n in range(200)]
     queued = table(spark, rows, "queue int, section int, block int, lot int, tokens bigint", 3)
