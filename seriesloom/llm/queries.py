@@ -22,12 +22,15 @@ from seriesloom.llm.packing import pack_mixture
 from seriesloom.llm.page_diff import extract_main_text
 from seriesloom.llm.quality import QualityCut, QualityRanker, preferences_from_labels
 from seriesloom.llm.simhash import near_duplicate_groups
+from seriesloom.llm.source_mixing import mix_sources, plain_prose_share, weights_in_turn
 from seriesloom.llm.token_counts import count_tokens, sentencepiece_vocabulary
 from seriesloom.llm.url_filter import ALLOW, BLOCK, judge_urls
 from seriesloom.sources.exports import read_table
 from seriesloom.sources.folders import materialize
 
 BENCHMARK_WINDOW = 10
+MIX = {"total_share": 1.5, "max_epochs": 2}
+MIX_WEIGHTS = (3, 1, 2)
 QUALITY_PASS_SCORE = 0.3
 SEQUENCE_LENGTH = 2048
 SIMHASH = {"shingle_words": 3, "max_distance": 3}
@@ -113,6 +116,13 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("page_id", "host", "path", "rule", "verdict")
 
 
+def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: how many of its words go into a mix of 1.5 times the corpus, in at most two epochs."""
+    docs = read_table(spark, data_dir, "documents")
+    mix = mix_sources(docs, weights_in_turn(docs, MIX_WEIGHTS), quality=plain_prose_share(), **MIX)
+    return mix.select("doc_id", "size", "source_size", "target", "taken", "copies", "source")
+
+
 def learn_quality(docs: DataFrame, labels: DataFrame) -> tuple[QualityRanker, QualityCut, DataFrame]:
     """A ranker fitted to the labels, its cut for the corpus, and each ``doc_id`` with its ``strength``."""
     ranker = QualityRanker.fit(docs, preferences_from_labels(labels))
