@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from seriesloom.llm import queries
 from seriesloom.llm.decontamination import remove_contamination
 from seriesloom.llm.exact_dedup import drop_repeats
+from seriesloom.llm.quality import QualityRanker, preferences_from_labels
 from seriesloom.llm.simhash import drop_near_duplicates
 from seriesloom.sources.exports import read_table
-from seriesloom.sources.folders import child, new_workspace, store
+from seriesloom.sources.folders import child, materialize, new_workspace, store
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -24,8 +25,12 @@ def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     A null text is judged as an empty one, and equal texts share their fate. If no document is labelled
     as bad, all stay.
     """
-    ranker, cut, _ = queries.learn_quality(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
-    return cut.apply(ranker.add_strength(_wrapped(docs))).where("passes").select("doc.*")
+    corpus, labels = (read_table(spark, sf_dir, table) for table in ("documents", "labels"))
+    ranker = QualityRanker.fit(corpus, preferences_from_labels(labels))
+    ranked = materialize(ranker.add_strength(_wrapped(docs)).drop("text"), "ranked-documents")
+    # As the first stage it is given the corpus itself, whose texts then need not be scored again.
+    strengths = ranked.select("doc.doc_id", "strength") if docs.sameSemantics(corpus) else ranker.add_strength(corpus)
+    return queries.quality_cut(strengths, labels).apply(ranked).where("passes").select("doc.*")
 
 
 def remove_exact_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,7 +39,10 @@ def remove_exact_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of close fingerprints keep one row, with the smallest id. Rows without an id stay."""
+    """Of each group of close fingerprints keep one row, with the smallest id.
+
+    Null and empty texts are one such group. Rows without an id stay.
+    """
     return drop_near_duplicates(docs, **queries.SIMHASH)
 
 
@@ -53,7 +61,11 @@ def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every row's tokens into the pieces of training sequences, each with its ``ids`` and their checksum."""
+    """Cut every row's tokens into the pieces of training sequences, each with its ``ids`` and their checksum.
+
+    A null or empty text is one piece that holds only the end id. Repeated rows and rows without an id are
+    packed like any other.
+    """
     return queries.pack_for_training(docs).withColumn("ids_crc32", F.crc32("ids"))
 
 

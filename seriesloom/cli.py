@@ -9,8 +9,20 @@ from collections.abc import Callable, Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
-from seriesloom.jobs import build, forecast_runs, loads, members, panel, revisions
+from seriesloom.jobs import (
+    best_models,
+    build,
+    forecast_runs,
+    holiday_features,
+    loads,
+    members,
+    model_frame,
+    panel,
+    revisions,
+    traffic_model,
+)
 from seriesloom.plans.catalog import named_queries
+from seriesloom.plans.prepare import HOLDOUT_START
 from seriesloom.session import build_session
 from seriesloom.sources.folders import child
 from seriesloom.streaming import jobs as streams
@@ -27,6 +39,10 @@ JOBS = {
     "rebuild-month": panel.rebuild_month,
     "forecast-run": forecast_runs.run_forecast,
     "forecast-runs": forecast_runs.run_due_forecasts,
+    "train-traffic-model": traffic_model.train_traffic_model,
+    "select-optin-models": best_models.select_optin_models,
+    "publish-model-frame": model_frame.publish_frame,
+    "publish-holiday-signature": holiday_features.publish_holiday_signature,
 }
 
 STREAMS = {
@@ -86,6 +102,8 @@ def _parser() -> argparse.ArgumentParser:
     jobs = {name: add(name, job) for name, job in JOBS.items()}
     jobs["rebuild-month"].add_argument("month", help="the month to rebuild, as yyyy-MM")
     jobs["forecast-run"].add_argument("run_date", help="the day of the run, as yyyy-MM-dd")
+    jobs["train-traffic-model"].add_argument("--formula", default=traffic_model.FORMULA, help="default: %(default)s")
+    jobs["train-traffic-model"].add_argument("--before", default=HOLDOUT_START, help="the first day not to train on")
     add("query", run_query, list(named_queries()))
     add("stream", run_stream, list(STREAMS)).add_argument("--every", help="for example '1 minute'")
     return parser

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StructField
 
@@ -58,6 +58,16 @@ def median(value: ColumnLike, *, skip_missing: bool = False) -> Column:
     return _aggregate(F.median, value, skip_missing)
 
 
+def sample_sd(value: ColumnLike, window: WindowSpec | None = None) -> Column:
+    """The sample standard deviation of the values present, as an aggregate or over a window.
+
+    Rounding can leave a constant column with a tiny deviation, so its extremes decide that it is 0.
+    """
+    figures = [function(nan_to_null(value)) for function in (F.min, F.max, F.stddev_samp)]
+    least, greatest, deviation = figures if window is None else (figure.over(window) for figure in figures)
+    return deviation * (least < greatest).cast("int")
+
+
 def _aggregate(function: Callable[[Column], Column], value: ColumnLike, skip: bool) -> Column:
     present = nan_to_null(value)
     return function(present) if skip else F.when(F.count(present) == row_count(), function(present))

@@ -63,6 +63,14 @@ def epoch_seconds(stamp: ColumnLike, dtype: DataType = ZONELESS) -> Column:
     return seconds - ((seconds <= 0) & (from_epoch_seconds(seconds) > zoneless)).cast("int")
 
 
+def epoch_micros(stamp: ColumnLike, dtype: DataType) -> Column:
+    """Microseconds since 1970-01-01 00:00; only a zoned timestamp is shifted to UTC."""
+    if dtype == ZONED:
+        return F.unix_micros(stamp)
+    elapsed = as_column(stamp).cast(ZONELESS) - F.expr("TIMESTAMP_NTZ '1970-01-01'")
+    return F.call_function("div", elapsed, F.expr("INTERVAL '0.000001' SECOND"))
+
+
 def from_epoch_seconds(seconds: Column) -> Column:
     """The zoneless timestamp so many seconds after 1970-01-01 00:00."""
     return F.expr("TIMESTAMP_NTZ '1970-01-01'") + seconds.cast("interval second")

@@ -25,16 +25,22 @@ def apply_to_series(
     keep_rows: bool,
 ) -> Iterator[pa.RecordBatch]:
     """Yield the kernel's ``outputs`` after each series' other columns, or after its keys alone."""
-    for table, bounds in _whole_series(batches, keys):
+    for table, bounds in whole_series(batches, keys):
         arrays = [_as_floats(table[name].combine_chunks()) for name in inputs]
         results = [kernel(*(array[start:stop] for array in arrays)) for start, stop in pairwise(bounds)]
         kept = table.drop_columns(inputs)
         if not keep_rows:
             kept = kept.take(np.repeat(bounds[:-1], [len(result[0]) for result in results]))
-        added = [pa.array(column, mask=np.isnan(column)) for column in map(np.concatenate, zip(*results))]
+        added = [_as_arrow(column) for column in map(np.concatenate, zip(*results))]
         yield from pa.table([*kept.columns, *added], names=[*kept.column_names, *outputs]).to_batches()
 
 
+def _as_arrow(column: np.ndarray) -> pa.Array:
+    if column.ndim == 2:
+        return pa.ListArray.from_arrays(np.arange(len(column) + 1) * column.shape[1], _as_arrow(column.ravel()))
+    return pa.array(column, mask=np.isnan(column))
+
+
 def _as_floats(column: pa.Array) -> np.ndarray:
     if pa.types.is_list(column.type):
         values, present = _as_floats(column.flatten()), np.flatnonzero(column.is_valid())
@@ -44,7 +50,7 @@ def _as_floats(column: pa.Array) -> np.ndarray:
     return column.cast(pa.float64(), safe=False).to_numpy(zero_copy_only=False)
 
 
-def _whole_series(
+def whole_series(
     batches: Iterable[pa.RecordBatch], keys: Sequence[str]
 ) -> Iterator[tuple[pa.Table, list[int]]]:
     """Tables that end where a series does, each with the row numbers that delimit its series."""

@@ -75,7 +75,7 @@ class Smoother:
     def __call__(self, values: np.ndarray) -> np.ndarray:
         trend = np.full(len(values), np.nan)
         if len(self._points):
-            level = values.mean()
+            level = values @ self._mass / self._mass.sum()
             sums = self._side_sums(self._mass * (values - level))
             trend[self._points] = level + np.einsum("nsj,nsj->n", self._kernel, sums)
             trend[self._unstable] = [self._fit_directly(point, values) for point in self._unstable]

@@ -5,6 +5,9 @@ distinct SHA-256 digests are kept in a minimal perfect hash, stored as a table o
 holds the full digest and the id of its winner, by which the winner's text is found. New documents are
 looked up once per distinct digest, and each is compared with the winner's text before it counts as a
 repeat. Those that the history lacks are grouped among themselves.
+
+Texts are hashed once, and everything is decided on a stored table of ids and digests. Only the texts that
+must be compared are fetched again.
 """
 
 from __future__ import annotations
@@ -21,9 +24,10 @@ from pyspark.sql import functions as F
 from seriesloom.llm.arrays import as_bytes
 from seriesloom.llm.execution import (
     add_columns,
-    fits_broadcast,
+    drop_rows,
     join_to_groups,
     lower_ascii,
+    pick_rows,
     private_name,
     salts_used,
     text_of,
@@ -103,59 +107,60 @@ def mark_repeats(
     are grouped like new texts and not lost. A null id loses to any other. Repeated rows get equal
     results, and an empty table gives an empty result.
     """
-    rows, verdict, working = _judge(docs, history, id_col, text_col)
-    return rows.withColumns(verdict).drop(*working)
+    key, verdict = private_name("key"), private_name("verdict")
+    verdicts = _judge(docs, history, id_col, text_col).select(F.col("key").alias(key), F.struct("*").alias(verdict))
+    added = {name: F.col(verdict)[name] for name in ("keep_id", "group_size", "kept")}
+    added |= {"text_sha256": F.lower(F.hex(F.col(verdict)["digest"])), "in_history": F.col(verdict)["in_history"]}
+    return docs.join(verdicts, _row_key(id_col, text_col) == F.col(key)).withColumns(added).drop(key, verdict)
 
 
 def drop_repeats(
     docs: DataFrame, history: DigestIndex, *, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """The rows that :func:`mark_repeats` keeps, with their own columns; of repeated rows, one."""
-    rows, verdict, (digest, salt, group) = _judge(docs, history, id_col, text_col)
-    return rows.where(verdict["kept"]).drop(group).dropDuplicates([digest, salt]).drop(digest, salt)
-
-
-def _judge(
-    docs: DataFrame, history: DigestIndex, id_col: str, text_col: str
-) -> tuple[DataFrame, dict[str, Column], tuple[str, str, str]]:
-    """The documents joined to their groups, the columns of the verdict, and the working columns' names."""
-    digest, salt, group = working = tuple(map(private_name, ("digest", "salt", "group")))
-    rows, own_id = _with_digest(docs, text_col, digest), F.col(id_col)
-    groups = rows.groupBy(F.col(digest).alias("digest")).agg(
-        F.max(own_id).alias("largest"), F.count("*").alias("size"), salts_used(own_id)
-    )
+    affected = _judge(docs, history, id_col, text_col).where("NOT kept OR copies > 1")
+    return drop_rows(docs, _row_key(id_col, text_col), affected.withColumnRenamed("kept", "stays"))
+
+
+def _row_key(id_col: str, text_col: str) -> Column:
+    """What finds a row again, also where ids are null or shared by different texts."""
+    return F.struct(F.col(id_col).alias("id"), F.xxhash64(text_of(text_col)).alias("mark"))
+
+
+def _judge(docs: DataFrame, history: DigestIndex, id_col: str, text_col: str) -> DataFrame:
+    """Per distinct row ``key``: its number of ``copies``, its ``digest`` and the verdict."""
+    key, own_id = _row_key(id_col, text_col), F.col("key.id")
+    texts = docs.select(key.alias("key"), text_of(text_col).alias("text"))
+    rows = materialize(_with_digest(texts, "text", "digest").drop("text"), "digests")
+    groups = rows.groupBy("digest").agg(F.max(own_id).alias("largest"), F.count("*").alias("size"), salts_used("key"))
     groups = materialize(groups, "digest-groups")
-    judged = groups.join(_winners(groups, history), "digest", "left").select(
-        F.col("digest").alias(digest), "salts", F.struct("largest", "size", "winner", "text").alias(group)
-    )
+    judged = groups.join(history.look_up(groups), "digest", "left")
+    # The salt follows from the key, so copies are counted where the join has left them.
+    joined = join_to_groups(rows, judged, "digest", "key", "salt")
+    rows = materialize(joined.groupBy(*joined.columns).agg(F.count("*").alias("copies")), "digest-rows")
+
+    repeats = rows.where(F.isnotnull("winner") & ~own_id.eqNullSafe(F.col("winner"))).select("key", "winner", "salt")
+    doubted = _unlike_their_winners(repeats, texts, history).withColumn("differs", F.lit(True))
+    in_history = F.isnotnull("winner") & F.isnull("differs")
+    keep_id = F.when(in_history, F.col("winner")).otherwise(F.col("largest"))
+    verdict = {"keep_id": keep_id, "kept": own_id.eqNullSafe(keep_id), "in_history": in_history}
+    return rows.join(doubted, "key", "left").withColumns(verdict).withColumnRenamed("size", "group_size")
+
+
+def _unlike_their_winners(repeats: DataFrame, texts: DataFrame, history: DigestIndex) -> DataFrame:
+    """The ``key`` of each supposed repeat whose text is not that of its ``winner``, byte for byte.
 
-    found, text = F.col(group), text_of(text_col)
-    same_bytes = (text == found.text) | (found.text.isNotNull() & (lower_ascii(text) == lower_ascii(found.text)))
-    in_history = F.coalesce((own_id == found.winner) | same_bytes, F.lit(False))
-    keep_id = F.when(in_history, found.winner).otherwise(found.largest)
-    verdict = {
-        "keep_id": keep_id,
-        "group_size": found.size,
-        "kept": own_id.eqNullSafe(keep_id),
-        "text_sha256": F.lower(F.hex(digest)),
-        "in_history": in_history,
-    }
-    return join_to_groups(rows, judged, digest, own_id, salt), verdict, working
-
-
-def _winners(groups: DataFrame, history: DigestIndex) -> DataFrame:
-    """The history's ``winner`` per digest, with its ``text`` unless it is the group's only row.
-
-    If the ids of the wanted texts can be broadcast, all other texts are dropped as they are read, so a
-    small batch never makes a large history shuffle.
+    If the wanted keys can be broadcast, all other texts are dropped as they are read, on either side. A
+    winner's text is copied once for each salt of its repeats, so those never meet in one task.
     """
-    has_repeats = (F.col("size") > 1) | ~F.col("largest").eqNullSafe(F.col("winner"))
-    members = history.look_up(groups).join(groups, "digest").select("digest", "winner", has_repeats.alias("wanted"))
-    members = materialize(members, "digest-members")
-    wanted = members.where("wanted").select(F.col("winner").alias("id"))
-    texts = history.texts.join(F.broadcast(wanted), "id", "left_semi") if fits_broadcast(wanted) else history.texts
-    located = members.join(texts, (F.col("winner") == F.col("id")) & F.col("wanted"), "left")
-    return located.groupBy("winner", "digest").agg(F.max("text").alias("text"))
+    asked = repeats.select(F.col("winner").alias("id"), "salt").distinct()
+    originals = pick_rows(history.texts, F.col("id"), asked.select("id").distinct()).join(asked, "id")
+    candidates = pick_rows(texts, F.col("key"), repeats.select("key")).join(repeats, "key")
+    renamed = originals.withColumnsRenamed({"id": "winner", "text": "original"})
+    text, original = F.col("text"), F.col("original")
+    is_same = F.coalesce((text == original) | (lower_ascii(text) == lower_ascii(original)), F.lit(False))
+    compared = candidates.join(renamed.hint("merge"), ["winner", "salt"], "left")
+    return compared.groupBy("key").agg(F.bool_or(is_same).alias("is_same")).where("NOT is_same").select("key")
 
 
 def _texts(history: DataFrame, id_col: str, text_col: str) -> DataFrame:

@@ -156,6 +156,30 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return (size or 0) <= MAX_BROADCAST_TABLE_BYTES
 
 
+def pick_rows(rows: DataFrame, key: Column, keys: DataFrame) -> DataFrame:
+    """The rows whose ``key`` is in a stored table of one column. If that can be broadcast, no row is shuffled."""
+    return _join_to_keys(rows, key, keys, "left_semi")
+
+
+def drop_rows(rows: DataFrame, key: Column, verdicts: DataFrame) -> DataFrame:
+    """The rows without those whose ``key`` is among the ``verdicts``, except one for each key that ``stays``.
+
+    If those keys can be broadcast, only the rows that compete for staying are shuffled.
+    """
+    verdicts, name = materialize(verdicts.select("key", "stays"), "verdicts"), private_name("key")
+    unlisted, staying = _join_to_keys(rows, key, verdicts.select("key"), "left_anti"), verdicts.where("stays")
+    if staying.isEmpty():
+        return unlisted
+    rivals = pick_rows(rows, key, staying.select("key"))
+    return unlisted.union(rivals.withColumn(name, key).dropDuplicates([name]).drop(name))
+
+
+def _join_to_keys(rows: DataFrame, key: Column, keys: DataFrame, how: str) -> DataFrame:
+    name = private_name("key")
+    listed = keys.toDF(name)
+    return rows.join(F.broadcast(listed) if fits_broadcast(listed) else listed, key == F.col(name), how)
+
+
 def salts_used(spread_by: Column | str) -> Column:
     """The aggregate ``salts`` that :func:`join_to_groups` needs in each group."""
     return F.collect_set(_salt(spread_by)).alias("salts")

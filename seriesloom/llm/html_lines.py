@@ -43,6 +43,14 @@ _FURNITURE_WORDS = set(
     promo recommended related replies reply search share sharing sidebar signup social sponsor sponsored
     subscribe toolbar topbar widget""".split()
 )
+
+# Those of them that announce adverts and readers' comments, and words that only say what kind of box it is.
+_INTRUDER_WORDS = set("ad ads adsense advert adverts advertisement comment comments disqus replies sponsored".split())
+_LAYOUT_WORDS = set(
+    """area article articles bar block body bottom box btn button buttons card col column container content form
+    icons inline inner item items left link links list main media page panel post posts reader right section site
+    slot stories thread tools top unit user wrap wrapper""".split()
+)
 _ARTICLE_NAME = re.compile(r"(?:article|post|entry|story)(?:[-_]*(?:body|content|text))?", re.IGNORECASE)
 _MAIN_NAME = re.compile(r"main|(?:main[-_]*|page[-_]*)?content", re.IGNORECASE)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z]+")
@@ -78,6 +86,7 @@ class _Place(NamedTuple):
     trusted: bool = False
     in_link: bool = False
     in_code: bool = False
+    in_doubt: bool = False
 
 
 def page_lines(page: str) -> list[Line]:
@@ -139,9 +148,12 @@ class _Reader:
             self.blocks.append([])
 
     def _enter(self, outer: _Place, tag: str, attributes: str) -> _Place:
-        _, block, region, in_content, in_article, trusted, in_link, in_code = outer
-        names, hidden = _names(tag, attributes) if attributes and not in_code else ([], False)
+        _, block, region, in_content, in_article, trusted, in_link, in_code, in_doubt = outer
+        names, own_id, hidden = _names(tag, attributes) if attributes and not in_code else ([], "", False)
         signs = {word.lower() for name in names for word in _NAME_WORD.findall(name)} & _FURNITURE_WORDS
+        if signs and (in_content or tag in ("article", "main") or tag not in _BLOCKS):
+            if not any(_is_explicit(name, is_style=tag in _BLOCKS and name != own_id) for name in names):
+                signs, in_doubt = set(), in_doubt or (in_content and tag in _BLOCKS)
         if tag in _FURNITURE_TAGS or (tag == "article" and self._open_tags[tag]):
             signs.add(tag)
         if in_article or self._open_tags["main"] or tag in _HEADINGS:
@@ -160,20 +172,31 @@ class _Reader:
         elif tag in _CONTAINERS:
             trusted = in_article
         in_link, in_code = in_link or (tag == "a" and "href" in attributes), in_code or tag in ("pre", "code")
-        return _Place(tag, tag if tag in _BLOCKS else block, region, in_content, in_article, trusted, in_link, in_code)
+        block = tag if tag in _BLOCKS else block
+        return _Place(tag, block, region, in_content, in_article, trusted, in_link, in_code, in_doubt)
 
 
-def _names(tag: str, attributes: str) -> tuple[list[str], bool]:
-    """The names that describe an element, and whether it is hidden.
+def _names(tag: str, attributes: str) -> tuple[list[str], str, bool]:
+    """The names that describe an element, which of them is its id, and whether it is hidden.
 
     Those of the body describe the page's layout, and a heading's id repeats its words.
     """
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
     if tag in ("html", "body"):
-        return [], False
+        return [], "", False
     telling = ("class", "role", "itemprop") if tag in _HEADINGS else ("class", "role", "itemprop", "id")
     hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-    return [name for attribute in telling for name in values.get(attribute, "").split()], hidden
+    return [name for attribute in telling for name in values.get(attribute, "").split()], values.get("id", ""), hidden
+
+
+def _is_explicit(name: str, is_style: bool) -> bool:
+    """Whether a name sets furniture apart even inside an article or a sentence, as ``share-bar`` does.
+
+    It must say nothing else, unlike ``share-price``. An id, or the name of a few words in a line, may just
+    give the topic, so those count only for adverts and comments.
+    """
+    words = {word.lower() for word in _NAME_WORD.findall(name) if not word.isdigit()} - _LAYOUT_WORDS
+    return words <= _FURNITURE_WORDS and bool(words if is_style else words & _INTRUDER_WORDS)
 
 
 def _find_wrappers(regions: list[_Region], page_size: int, article_found: bool) -> None:
@@ -228,4 +251,4 @@ def _role(pieces: list[tuple[str, _Place]], first: _Place) -> int:
     unlinked = [text for text, place in pieces if not place.in_link]
     if len(unlinked) < len(pieces) and first.block not in _HEADINGS and not any(map(str.isalnum, "".join(unlinked))):
         return UNDECIDED if first.trusted else FURNITURE
-    return PROSE if first.trusted and first.block in _PROSE else UNDECIDED
+    return PROSE if first.trusted and first.block in _PROSE and not first.in_doubt else UNDECIDED

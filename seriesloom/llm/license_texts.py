@@ -1,4 +1,6 @@
-"""The wording of common short licences and licence notices, by SPDX identifier."""
+"""The wording of common licences and licence notices, by SPDX identifier."""
+
+from importlib.resources import files
 
 _BSD_CONDITIONS = """
 Redistribution and use in source and binary forms, with or without modification, are permitted provided
@@ -121,3 +123,9 @@ OTHER_NOTICES = {
     "LicenseRef-all-rights-reserved": "All rights reserved.",
     "LicenseRef-public-domain": "This work is in the public domain.",
 }
+
+
+def long_texts() -> dict[str, str]:
+    """The long licences as their stewards publish them, from the files in ``license_files``."""
+    paths = sorted((files(__package__) / "license_files").iterdir(), key=lambda path: path.name)
+    return {path.name.removesuffix(".txt"): path.read_text(encoding="utf-8") for path in paths}

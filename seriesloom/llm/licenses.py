@@ -1,6 +1,6 @@
 """Recognise licences by the digest of their canonical form, with Spark's built-in functions alone.
 
-The canonical form of a text ignores what does not change its terms: case, copyright lines, list
+The canonical form of a text ignores what does not change its terms: case, copyright claims, list
 numbering, equivalent spellings, punctuation, white space and comment markers. Any other change, even of
 one word, gives another digest, so an altered licence is never taken for the original.
 """
@@ -11,16 +11,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seriesloom.llm.execution import text_of
-from seriesloom.llm.license_texts import NAMES, NOTICE_OPENINGS, OTHER_NOTICES, TEXTS
-
-# A line that claims a copyright, with the reservation that may follow. Wrapped licence lines can begin
-# with "copyright notice" or the list item "(c)", so a sign, year or placeholder is required.
-_COPYRIGHT_LINE = (
-    r"(?:copyright:? *(?:\(c\)|©|\d{4}|[<\[{])|©|\(c\) *\d{4})[^\r\n]*"
-    r"(?:\R[^\p{L}\r\n]*+all rights reserved[^\p{L}\r\n]*+$)?"
-)
+from seriesloom.llm.license_texts import NAMES, NOTICE_OPENINGS, OTHER_NOTICES, TEXTS, long_texts
+
+# Wrapped licence lines can begin with "copyright notice" or the list item "(c)", so a claim needs a sign, year
+# or placeholder. It ends with its sentence, or where terms begin, and whatever follows on the line stays. A
+# full stop ends no sentence inside an address, after an initial, or before more of the holders' names.
+_CLAIM_START = r"(?:copyright:? *(?:\(c\)|©|\d{4}|[<\[{])|©|\(c\) *\d{4})"
+_SENTENCE_END = r"(?<![ .]\p{L})[.;] +(?![<(&]|(?:and|inc|ltd|llc|co|et al)\b)"
+_TERMS_START = r"all rights reserved|permission (?:is|to) |redistribution and |(?:licen[cs]ed|released) under "
+_CLAIMS = rf"(?:{_CLAIM_START}[^\r\n]*?(?:{_SENTENCE_END}|(?={_TERMS_START})|$)){{1,8}}"
 _LIST_NUMBER = r"\(?(?:\d{1,2}|[a-z]|[ivx]{2,4})[.)](?= +\S)"
-_IGNORED_START = rf"(?m)^[ \t#*/;!<>%-]*+(?:{_COPYRIGHT_LINE}|{_LIST_NUMBER})"
+_IGNORED_START = rf"(?m)^[ \t#*/;!<>%-]*+(?:{_CLAIMS}|{_LIST_NUMBER})"
+_RESERVATION = "allrightsreserved(?:(?=.)|(?<=.allrightsreserved))"
 
 # Spellings and stems that mean the same in a licence, each with the form that stands for both.
 _SPELLINGS = {
@@ -45,17 +47,25 @@ _SPELLINGS = {
     "willful": "wilful",
 }
 
+_SALTS = 256
+
 
 def known_licenses(spark: SparkSession) -> DataFrame:
-    """The built-in ``license_id`` and ``text`` of short licences, with and without a title, and of notices."""
+    """The built-in ``license_id`` and ``text`` of licences and of notices.
+
+    Short licences are listed with and without a title, and long ones with and without their appendix.
+    """
     wordings = list(OTHER_NOTICES.items())
+    for license_id, text in long_texts().items():
+        terms, closing, _ = text.partition("END OF TERMS AND CONDITIONS")
+        wordings += [(license_id, wording) for wording in dict.fromkeys([text, terms + closing, terms])]
     for license_id, names in NAMES.items():
         titles = [f"{article} {name}" for name in (license_id, *names) for article in ("", "a", "the")]
         wordings += [(license_id, f"{opening} {title}") for opening in NOTICE_OPENINGS for title in titles]
         if license_id in TEXTS:
             wordings += [(license_id, title + TEXTS[license_id]) for title in ("", *titles)]
-    listed = F.split(F.lit("\f".join(map("\t".join, wordings))), "\f")
-    fields = spark.range(1, numPartitions=1).select(F.explode(listed).alias("wording")).select(F.split("wording", "\t"))
+    listed = F.split(F.lit("\x1e".join(map("\x1f".join, wordings))), "\x1e")
+    fields = spark.range(1, numPartitions=1).select(F.explode(listed)).select(F.split("col", "\x1f"))
     return fields.toDF("fields").selectExpr("fields[0] AS license_id", "fields[1] AS text")
 
 
@@ -77,7 +87,7 @@ def scan_licenses(
     Repeated rows give one row. Other columns are ignored, and an empty table gives an empty result.
 
     Texts are not shuffled, only one short row per document. The known digests are broadcast if they are
-    at most ``max_broadcast_rows``, and are otherwise joined like any table.
+    at most ``max_broadcast_rows``, and are otherwise joined with salts, which spread common lines.
     """
     known = known_licenses(docs.sparkSession) if known is None else known
     digests = (
@@ -85,8 +95,9 @@ def scan_licenses(
         .agg(F.min("license_id").alias("license_id"))
         .where(F.isnotnull("license_id"))
     )
-    if known.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows:
-        digests = F.broadcast(digests)
+    is_small = known.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows
+    salts = 1 if is_small else _SALTS
+    digests = digests.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
 
     # A generator makes Spark compute its value once per document, however many lines follow.
     canonical = docs.select(F.col(id_col).alias("id"), F.explode(F.array(_canonical_lines(text_of(text_col)))))
@@ -95,8 +106,10 @@ def scan_licenses(
     is_whole = F.col("pos") == 0
     parts = parts.withColumn("digest", F.when(is_whole, F.col("text_digest")).otherwise(_digest(F.col("col"))))
     return (
-        parts.drop("col")
-        .join(digests, "digest", "left")
+        parts.where(is_whole | (F.col("col") != ""))
+        .withColumn("salt", F.pmod(F.hash("id", "pos"), F.lit(salts)))
+        .drop("col")
+        .join(F.broadcast(digests) if is_small else digests, ["digest", "salt"], "left")
         .where(is_whole | F.isnotnull("license_id"))
         .groupBy(F.col("id").alias(id_col), "text_digest")
         .agg(
@@ -115,6 +128,6 @@ def _canonical_lines(text: Column) -> Column:
 
 
 def _digest(lines: Column) -> Column:
-    """The one equivalence of two words is applied last, since a line may break between them."""
+    """Phrases are handled last, since a line may break inside them. Reserving all rights counts only on its own."""
     joined = F.replace(F.replace(lines, F.lit("\n")), F.lit("copyrightowner"), F.lit("copyrightholder"))
-    return F.sha2(F.nullif(joined, F.lit("")), 256)
+    return F.nullif(F.sha2(F.regexp_replace(joined, _RESERVATION, ""), 256), F.sha2(F.lit(""), 256))

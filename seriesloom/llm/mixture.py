@@ -1,83 +1,91 @@
-"""Deficit round-robin over token queues (Shreedhar and Varghese, 1996), resumable at any point.
+"""Deficit round-robin over token queues (Shreedhar and Varghese, 1996), nested, and resumable at any point.
 
-In each cycle every queue adds its quantum to its deficit, sends as many whole tokens as the deficit
-covers, and carries the fraction on. The quanta add up to one window. When a queue runs dry, a new phase
-shares the window among the others.
+Each window is one cycle, in which every queue has one turn, in a fixed order. The queues are paired, the
+pairs are paired again, and so on. Of the tokens that a pair may send in a window, its first half is credited
+with its share, sends the whole tokens that its deficit then covers, and carries the fraction into the next
+window. The second half sends the rest. Every window is thus exactly full, and no queue is ever more than a
+few tokens from its target, however many queues there are.
 
-Within a phase, the deficits after any number of cycles follow from one multiplication. A task therefore
-starts with exactly the deficits that all earlier windows leave, without waiting for other tasks.
+A deficit after any number of windows follows from one multiplication. A task therefore starts with exactly
+the deficits that all earlier windows leave, and needs only the sizes of the groups that its own queue is in.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Mapping, Sequence
 from fractions import Fraction
-from itertools import accumulate, pairwise
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 
-# Quanta and deficits are whole numbers of this fraction of a token, so that all tasks agree exactly.
-UNIT = 1 << 24
 
+class Quota(NamedTuple):
+    """The ``tokens`` that a source sends in the phase that starts at ``phase`` in the stream, after those ``sent``."""
 
-class Queue(NamedTuple):
-    """A queue of ``size`` tokens as a phase begins."""
+    source: str
+    phase: int
+    sent: int
+    tokens: int
 
-    size: int
-    sent: int = 0
-    deficit: int = 0
-    quantum: int = 0
 
-    def sent_after(self, cycles: np.ndarray | int) -> np.ndarray:
-        """The tokens sent in all, after so many cycles of the phase."""
-        whole, part = divmod(self.quantum, UNIT)
-        return np.minimum(self.size, self.sent + cycles * whole + (self.deficit + cycles * part) // UNIT)
+class Route(NamedTuple):
+    """A quota's place in the cycle: its ``turn``, from 0, and the tokens of its ``groups``, from itself outward."""
 
-    def cycle_of(self, place: int) -> int:
-        """The cycle of the phase that sends the token at this place of the queue."""
-        return ((place + 1 - self.sent) * UNIT - self.deficit - 1) // self.quantum
+    phase: int
+    sent: int
+    turn: int
+    groups: Sequence[int]
 
-    def after(self, cycles: int) -> Queue:
-        """The queue after so many cycles."""
-        return self._replace(sent=int(self.sent_after(cycles)), deficit=(self.deficit + cycles * self.quantum) % UNIT)
 
+def plan_quotas(sizes: Mapping[str, int], weights: Mapping[str, float]) -> Iterator[Quota]:
+    """The quotas of sources with positive weights. Whenever one runs dry, the others go on in a new phase."""
+    sent = dict.fromkeys(sizes, 0)
+    for level in sorted({size / Fraction(weights[source]) for source, size in sizes.items()}):
+        phase = sum(sent.values())
+        for source, size in sizes.items():
+            if tokens := min(size, math.floor(level * Fraction(weights[source]))) - sent[source]:
+                yield Quota(source, phase, sent[source], tokens)
+                sent[source] += tokens
 
-class Phase(NamedTuple):
-    """The cycles up to and including one in which a queue runs dry."""
 
-    cycles: int
-    queues: Sequence[Queue]
-
-
-def plan_phases(sizes: Sequence[int], weights: Sequence[float], window: int) -> list[Phase]:
-    """At most one phase per queue. Queues of weight 0 follow the others, in proportion to their sizes."""
-    phases, queues = [], [Queue(size) for size in sizes]
-    while any(left := [queue.size - queue.sent for queue in queues]):
-        shares = [Fraction(weight) if tokens else 0 for weight, tokens in zip(weights, left)]
-        edges = [0, *accumulate(shares if any(shares) else left)]
-        quanta = (stop - start for start, stop in pairwise(window * UNIT * edge // edges[-1] for edge in edges))
-        queues = [queue._replace(quantum=quantum) for queue, quantum in zip(queues, quanta)]
-        phases.append(Phase(min(queue.cycle_of(queue.size - 1) + 1 for queue in queues if queue.quantum), queues))
-        queues = [queue.after(phases[-1].cycles) for queue in queues]
-    return phases
-
-
-def turns_of(phases: Sequence[Phase], number: int, start: int, stop: int) -> np.ndarray:
-    """The turns that send one queue's tokens from ``start`` up to ``stop``.
+def turns_of(route: Route, window: int, start: int, stop: int) -> np.ndarray:
+    """The turns of one quota that send any of its queue's tokens from ``start`` up to ``stop``.
 
     Gives two rows: where each turn begins in the queue, and where in the stream of all windows.
     """
-    turns = []
-    for length, queues in phases:
-        own = queues[number]
-        first, end = max(start, own.sent), min(stop, int(own.sent_after(length)))
-        if first >= end:
-            continue
-        if own.quantum >= UNIT:
-            cycles = np.arange(own.cycle_of(first), own.cycle_of(end - 1) + 1)
-        else:
-            cycles = np.array([own.cycle_of(place) for place in range(first, end)])
-        in_stream = sum(queue.sent_after(cycles + (other < number)) for other, queue in enumerate(queues))
-        turns.append([own.sent_after(cycles), in_stream])
-    return np.hstack(turns)
+    first, last = max(start - route.sent, 0), min(stop - route.sent, route.groups[0]) - 1
+    earliest, latest = _due(route, np.array([first, last])) // window
+    if latest - earliest <= last - first:
+        windows = np.arange(earliest, latest + 1)
+    else:
+        windows = np.unique(_due(route, np.arange(first, last + 1)) // window)
+
+    # What the present group has sent before and after each window, from the whole cycle in to the queue.
+    sent = np.clip(np.array([windows, windows + 1]) * window - route.phase, 0, route.groups[-1])
+    in_stream = route.phase + sent[0]
+    for is_second, own, pair in reversed(_pairings(route)):
+        by_first_half = _share(sent, pair - own if is_second else own, pair)
+        if is_second:
+            in_stream += by_first_half[1] - by_first_half[0]
+        sent = sent - by_first_half if is_second else by_first_half
+    return np.array([route.sent + sent[0], in_stream])[:, sent[0] < sent[1]]
+
+
+def _pairings(route: Route) -> list[tuple[int, int, int]]:
+    """From the queue outward: whether its group is the second half of a pair, and the sizes of both."""
+    return [(route.turn >> level & 1, *sizes) for level, sizes in enumerate(pairwise(route.groups))]
+
+
+def _due(route: Route, places: np.ndarray) -> np.ndarray:
+    """For tokens of a quota, the place in the stream at which the deficits first cover them."""
+    for is_second, own, pair in _pairings(route):
+        places = _share(places, pair, own) if is_second else -_share(-places - 1, pair, own) - 1
+    return route.phase + places
+
+
+def _share(counts: np.ndarray, part: int, whole: int) -> np.ndarray:
+    """``counts * part // whole``. The products may overflow, but their difference is small and so still right."""
+    estimate = (counts * (part / whole)).astype(np.int64)
+    return estimate + (counts * part - estimate * whole) // whole

@@ -4,31 +4,30 @@ Every source is a queue of its documents' tokens, in a seeded random order. The
 :mod:`seriesloom.llm.mixture` interleaves the queues into one stream, which is cut into sequences, so
 only the last sequence needs padding.
 
-Texts are tokenized once, into the shared folder. A queue is then split into blocks in proportion to its
-size. Running sums over sections of blocks, and then within each section, tell each block where it starts.
-From there every block is cut into pieces on its own, so a dominant source is spread over many tasks.
-
-Only a bounded number of queues is planned in memory. Further sources share one queue, and take turns
-inside it by a second deficit round-robin that is computed from a table of their totals.
+Texts are tokenized once, into the shared folder. The queues are then split into blocks. Running sums over
+sections of blocks, and then within each section, tell each block where it starts. From there every block
+is cut into pieces on its own, so a dominant source is spread over many tasks. The schedule is a table with
+a row per source, so the driver never holds the sources and there may be any number of them.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping
 from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seriesloom.llm.arrays import as_bytes, from_bytes
 from seriesloom.llm.encoding import Encoding
-from seriesloom.llm.execution import add_columns, join_to_groups, salts_used, shuffle_partitions, text_of
-from seriesloom.llm.mixture import UNIT, Phase, Queue, plan_phases, turns_of
+from seriesloom.llm.execution import shuffle_partitions, text_of
+from seriesloom.llm.mixture import Quota, Route, plan_quotas, turns_of
+from seriesloom.operators.ordering import number_rows
 from seriesloom.sources.folders import materialize
 
 _MAX_BLOCK_TOKENS = 16_000_000
@@ -40,7 +39,6 @@ def pack_mixture(
     *,
     length: int = 2048,
     weights: Mapping[str, float] | None = None,
-    max_queues: int = 128,
     seed: int = 0,
     id_col: str = "doc_id",
     text_col: str = "text",
@@ -54,8 +52,8 @@ def pack_mixture(
 
     ``weights`` gives the sources' target proportions. They hold, to within a few tokens per sequence,
     among the sources that have tokens left; sources without a weight come last. By default each source
-    has its share of all tokens, the one mixture that lasts to the end. Only weighted sources and the
-    ``max_queues`` largest have queues of their own; the rest take turns in one, each by its share.
+    has its share of all tokens, the one mixture that lasts to the end. No piece is longer than its source's
+    share of a sequence, so the more sources there are, the more finely documents are cut.
 
     A null text is empty and still has its end id, and a null source is the source ``""``. Repeated rows
     and rows with a null id are packed like any other. Other columns are ignored, and an empty table
@@ -70,15 +68,16 @@ def pack_mixture(
     }
     encoded = materialize(encoding.add_ids(rows).drop("text").withColumns(measures), "token-ids")
 
-    names, sizes = _queue_sizes(encoded, list(weights or ()), max_queues)
-    shares = [0, *(weights.get(name, 0) for name in names)] if weights else sizes
-    phases = plan_phases(sizes, shares, length)
-    cut = partial(_cut_pieces, phases=phases, length=length, id_bytes=encoding.id_bytes)
+    sources = materialize(encoded.groupBy("source").agg(F.sum("tokens").alias("tokens")), "source-tokens")
+    count, total, largest = (n or 0 for n in sources.agg(F.count("*"), F.sum("tokens"), F.max("tokens")).first())
+    routes = _routes(_quotas(sources, weights or {}), count)
+    block_tokens = min(_MAX_BLOCK_TOKENS, total // (16 * shuffle_partitions(encoded)) + 1)
+    queued = _line_up(encoded, routes, n_blocks=largest // block_tokens + 1)
+    cut = partial(_cut_pieces, length=length, id_bytes=encoding.id_bytes)
     schema = (
         f"id {rows.schema['id'].dataType.simpleString()}, start bigint, length bigint, ids binary, "
         "doc_tokens bigint, sequence_id bigint, offset bigint, source string"
     )
-    queued = _line_up(encoded, names, sizes, phases, encoding.id_bytes)
     return queued.mapInArrow(cut, schema).withColumnRenamed("id", id_col)
 
 
@@ -91,90 +90,47 @@ def assemble_sequences(pieces: DataFrame, *, length: int = 2048, pad_id: int = 0
     return sequences.select("sequence_id", padded.alias("ids"), "n_tokens", F.col("pieces.offset").alias("offsets"))
 
 
-def _queue_sizes(encoded: DataFrame, weighted: list[str], max_queues: int) -> tuple[list[str], list[int]]:
-    """The sources of queues 1 and up, and the tokens of all queues; queue 0 is the shared one."""
-    by_priority = (
-        encoded.rollup("source")
-        .agg(F.sum("tokens").alias("tokens"))
-        .orderBy(F.isnotnull("source"), ~F.col("source").isin(weighted), F.desc("tokens"), "source")
-    )
-    sizes = dict(by_priority.limit(1 + len(weighted) + max_queues).collect())
-    total = sizes.pop(None, None) or 0
-    return list(sizes), [total - sum(sizes.values()), *sizes.values()]
+def _quotas(sources: DataFrame, weights: Mapping[str, float]) -> DataFrame:
+    """The rows of :class:`Quota`. The sources without a weight make up the last phase, each with all it has."""
+    is_weighted = F.col("source").isin([source for source, weight in weights.items() if weight])
+    sizes = dict(sources.where(is_weighted).collect())
+    last_phase = {"phase": F.lit(sum(sizes.values())).cast("bigint"), "sent": F.lit(0).cast("bigint")}
+    unweighted = sources.where(~is_weighted).withColumns(last_phase).select(*Quota._fields)
+    if not sizes:
+        return unweighted
+    weighted = pa.Table.from_pylist([quota._asdict() for quota in plan_quotas(sizes, weights)])
+    return unweighted.union(sources.sparkSession.createDataFrame(weighted))
 
 
-def _line_up(
-    encoded: DataFrame, names: list[str], sizes: list[int], phases: Sequence[Phase], id_bytes: int
-) -> DataFrame:
-    """Each document with its ``queue`` and its ``place``, the number of tokens before it in there.
+def _routes(quotas: DataFrame, n_sources: int) -> DataFrame:
+    """Per source, the :class:`Route` of each of its quotas. Sources take their turns in the order of their names."""
+    numbered = number_rows(quotas.select("source").distinct(), ["source"])
+    turns = quotas.join(numbered.select("source", (F.col("_position") - 1).alias("turn")), "source")
+    levels = turns.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(n_sources.bit_length()))))
+    nested, group = levels.withColumn("group", F.expr("shiftright(turn, level)")), ["phase", "level", "group"]
+    sized = nested.drop("tokens").join(nested.groupBy(*group).agg(F.sum("tokens").alias("tokens")), group)
+    outward = F.sort_array(F.collect_list("tokens")).alias("groups")
+    routes = sized.repartition("source").groupBy("source", "phase", "sent", "turn").agg(outward)
+    return routes.groupBy("source").agg(F.sort_array(F.collect_list(F.struct(*Route._fields))).alias("routes"))
 
-    The shared queue holds parts of documents instead, each with its ``start`` in the document.
-    """
-    block_tokens = min(_MAX_BLOCK_TOKENS, sum(sizes) // (16 * shuffle_partitions(encoded)) + 1)
-    n_blocks = F.lit([size // block_tokens + 1 for size in sizes])[F.col("queue")]
-    queue = F.array_position(F.lit(names).cast("array<string>"), F.col("source"))
-    queued = encoded.withColumns({"queue": queue, "doc_tokens": F.col("tokens")})
-    columns = ["id", "source", "ids", "queue", "place", "start", "doc_tokens"]
-    placed = _in_order_of_lots(queued.where("queue > 0"), "queue", n_blocks)
-    placed = placed.withColumn("start", F.lit(0).cast("bigint")).select(*columns)
-    if not sizes[0]:
-        return placed
-    shared = next(phase.queues[0] for phase in phases if phase.queues[0].quantum)
-    return placed.union(_interleave(queued.where("queue = 0"), shared, block_tokens, id_bytes).select(*columns))
-
-
-def _in_order_of_lots(docs: DataFrame, group: str, n_blocks: Column) -> DataFrame:
-    """Add each document's ``place`` in its group.
+
+def _line_up(encoded: DataFrame, routes: DataFrame, n_blocks: int) -> DataFrame:
+    """Each document with its ``place``, the number of tokens before it in its queue, and the ``routes`` it takes.
 
     Documents are queued by ``lot`` and blocks are ranges of lots, so their number changes no place. A
-    group has about as many sections as a section has blocks.
+    queue has about as many sections as a section has blocks.
     """
     lot_share = F.shiftright("lot", 33) + (1 << 30)
-    docs = docs.withColumn("block", F.shiftright(lot_share * n_blocks, 31))
-    docs = docs.withColumn("section", F.floor(F.col("block") / F.ceil(F.sqrt(n_blocks))))
-    return _with_places(docs, [group, "section", "block"], ["lot", "id"]).drop("section", "block")
-
-
-def _interleave(docs: DataFrame, queue: Queue, block_tokens: int, id_bytes: int) -> DataFrame:
-    """Split the shared queue's documents into their sources' turns, and give each part its ``place``.
-
-    The sources share the queue's quantum in proportion to their totals. Their first deficits are drawn by
-    lot, or those with less than a token per cycle would all send at the same time.
-    """
-    totals = docs.groupBy("source").agg(F.sum("tokens").alias("total"), salts_used("lot"))
-    sized = join_to_groups(docs, totals.hint("merge"), "source", "lot")
-    placed = _in_order_of_lots(sized, "source", F.expr(f"total div {block_tokens} + 1"))
-
-    split = partial(_split_turns, queue=queue, id_bytes=id_bytes)
-    inputs = F.col("ids"), F.col("place"), F.col("total"), F.pmod(F.xxhash64("source"), F.lit(UNIT))
-    outputs = "parts array<struct<cycle bigint, start bigint, tokens bigint, ids binary>>"
-    parts = add_columns(placed, outputs, split, *inputs, chunk_bytes=1 << 17)
-    parts = parts.select("id", "source", "queue", "doc_tokens", F.col("place").alias("in_source"), F.inline("parts"))
-
-    parts = materialize(parts, "shared-turns")
-    parts = parts.withColumn("block", F.expr(f"cycle div {block_tokens * UNIT // queue.quantum + 1}"))
-    parts = parts.withColumn("section", F.expr(f"block div {math.isqrt(queue.size // block_tokens) + 1}"))
-    return _with_places(parts, ["queue", "section", "block"], ["cycle", "source", "in_source"])
-
-
-def _split_turns(*columns: pa.Array, queue: Queue, id_bytes: int) -> list[list]:
-    """Per document, the cycle, start, number of tokens and ids of each part that one turn sends."""
-
-    def parts(ids: bytes, place: int, total: int, deficit: int) -> Iterator[tuple[int, int, int, bytes]]:
-        # Scaled by the queue's size, even the smallest source's quantum is a whole number.
-        unit, quantum, deficit = UNIT * queue.size, queue.quantum * total, deficit * queue.size
-        start, tokens = 0, len(ids) // id_bytes
-        while start < tokens:
-            cycle = ((place + start + 1) * unit - deficit - 1) // quantum
-            stop = min(tokens, (deficit + (cycle + 1) * quantum) // unit - place)
-            yield cycle, start, stop - start, ids[start * id_bytes : stop * id_bytes]
-            start = stop
-
-    return [[list(parts(*doc)) for doc in zip(*(column.to_pylist() for column in columns))]]
+    docs = encoded.withColumn("block", F.shiftright(lot_share * n_blocks, 31))
+    docs = docs.withColumn("section", F.floor(F.col("block") / math.isqrt(n_blocks)))
+    placed = _with_places(docs, ["source", "section", "block"], ["lot", "id"], routes)
+    place, end = F.col("place"), F.col("place") + F.col("tokens")
+    taken = F.filter("routes", lambda route: (route["sent"] < end) & (route["sent"] + route["groups"][0] > place))
+    return placed.select("id", "source", "ids", "place", taken.alias("routes"))
 
 
-def _with_places(rows: DataFrame, groups: list[str], order: list[str]) -> DataFrame:
-    """Add ``place``, the ``tokens`` before each row in the outermost of some nested groups.
+def _with_places(rows: DataFrame, groups: list[str], order: list[str], details: DataFrame | None = None) -> DataFrame:
+    """Add ``place``, the ``tokens`` before each row in the outermost of some nested groups, and its ``details``.
 
     Rows are ordered within their innermost group only. Where that starts is found in the same way, from
     the totals of such groups. The merge join reuses the window's partitions and order; left to choose,
@@ -184,30 +140,29 @@ def _with_places(rows: DataFrame, groups: list[str], order: list[str]) -> DataFr
     so_far = Window.partitionBy(*groups).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     placed = rows.withColumn("place", F.sum("tokens").over(so_far) - F.col("tokens"))
     if not outer:
-        return placed
-    starts = _with_places(rows.groupBy(*groups).agg(F.sum("tokens").alias("tokens")), outer, [innermost])
-    starts = starts.select(*groups, F.col("place").alias("origin")).hint("merge")
+        return placed if details is None else placed.join(details.hint("merge"), innermost)
+    starts = _with_places(rows.groupBy(*groups).agg(F.sum("tokens").alias("tokens")), outer, [innermost], details)
+    starts = starts.drop("tokens").withColumnRenamed("place", "origin").hint("merge")
     return placed.join(starts, groups).withColumn("place", F.col("origin") + F.col("place")).drop("origin")
 
 
-def _cut_pieces(
-    batches: Iterator[pa.RecordBatch], phases: Sequence[Phase], length: int, id_bytes: int
-) -> Iterator[pa.RecordBatch]:
+def _cut_pieces(batches: Iterator[pa.RecordBatch], length: int, id_bytes: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        queues, places = batch["queue"].to_numpy(), batch["place"].to_numpy()
+        route, places = pc.list_element(batch["routes"], 0), batch["place"].to_numpy()
         ends = places + pc.binary_length(batch["ids"]).to_numpy() // id_bytes
-        breaks = np.flatnonzero((queues[1:] != queues[:-1]) | (places[1:] != ends[:-1])) + 1
+        new_quota = np.diff(route.field("turn").to_numpy()) | np.diff(route.field("phase").to_numpy())
+        breaks = np.flatnonzero(new_quota | (places[1:] != ends[:-1])) + 1
         for start, stop in pairwise([0, *breaks, len(batch)]):
-            yield _cut_run(batch[start:stop], phases, length, id_bytes)
+            yield _cut_run(batch[start:stop], length, id_bytes)
 
 
-def _cut_run(docs: pa.RecordBatch, phases: Sequence[Phase], length: int, id_bytes: int) -> pa.RecordBatch:
-    """Cut neighbours in one queue wherever a document, a turn or a sequence begins."""
+def _cut_run(docs: pa.RecordBatch, length: int, id_bytes: int) -> pa.RecordBatch:
+    """Cut neighbours that begin in one quota wherever a document or a turn begins."""
     data, bounds = as_bytes(docs["ids"])
     edges = docs["place"][0].as_py() + bounds // id_bytes
-    in_queue, in_stream = turns_of(phases, docs["queue"][0].as_py(), int(edges[0]), int(edges[-1]))
-    next_sequence = np.minimum(in_queue + -in_stream % length, np.append(in_queue[1:], edges[-1]))
-    cuts = np.sort(np.concatenate([edges, in_queue, next_sequence]).clip(edges[0]))
+    routes = (Route(**fields) for fields in docs["routes"][-1].as_py())
+    in_queue, in_stream = np.hstack([turns_of(route, length, int(edges[0]), int(edges[-1])) for route in routes])
+    cuts = np.sort(np.append(edges, in_queue).clip(edges[0]))
     cuts = cuts[np.diff(cuts, prepend=-1) > 0]
 
     doc, turn = (np.searchsorted(starts, cuts[:-1], side="right") - 1 for starts in (edges, in_queue))
@@ -216,10 +171,10 @@ def _cut_run(docs: pa.RecordBatch, phases: Sequence[Phase], length: int, id_byte
     return pa.record_batch(
         {
             "id": docs["id"].take(doc),
-            "start": docs["start"].to_numpy()[doc] + cuts[:-1] - edges[doc],
+            "start": cuts[:-1] - edges[doc],
             "length": np.diff(cuts),
             "ids": ids.cast(docs["ids"].type),
-            "doc_tokens": docs["doc_tokens"].take(doc),
+            "doc_tokens": np.diff(edges)[doc],
             "sequence_id": sequence_id,
             "offset": offset,
             "source": docs["source"].take(doc),

@@ -27,6 +27,11 @@ from seriesloom.llm.html_lines import FURNITURE, PROSE, UNDECIDED, Line, page_li
 from seriesloom.llm.page_pairs import pair_pages
 from seriesloom.llm.url_filter import host_of, path_of
 
+# A line of at least this many characters is a passage: more likely a sentence than a menu item or a counter.
+_PASSAGE_CHARS = 60
+
+_OUTLINE = "digest binary, hashes array<bigint>, sizes array<int>, passages array<bigint>, unmarked array<bigint>"
+
 
 def extract_main_text(
     pages: DataFrame,
@@ -39,10 +44,10 @@ def extract_main_text(
     """One row per input row: its id and URL, ``text``, ``partner_id`` and ``n_shared_lines``.
 
     The text is the lines that stay, in page order, joined by line feeds. Pages of a host that have the
-    same lines count as one, the first by URL. The partner is chosen among all pages of the host: the one
-    with the longest common start of the URL, then the closer, then the earlier. Versions of the page are
-    passed over, since they would erase it. Only if the host has nothing else is one under another path
-    taken, provided that each of the two has a line that the other lacks.
+    same lines count as one, the first by URL. Versions of one article are never paired, since they would
+    erase it: pages of one path, a page and one that holds all its lines, or pages that share over a third of
+    either one's passages, not counting those on every page of the host. The partner is the page before or
+    after the page's run of versions, whichever has the longer common start of the URL, and else the earlier.
 
     A page without a partner, such as one with a null URL or alone on its host, is cleaned by its markup
     only. Null or empty HTML gives an empty text. Repeated rows stay, ids may be null, other columns are
@@ -53,8 +58,8 @@ def extract_main_text(
     keyed = keyed.toDF("id", "url", "key", "html")
     inputs = F.col("html"), F.col("key")
 
-    outlines = add_columns(keyed, "digest binary, hashes array<bigint>, sizes array<int>", _by_row(_outline), *inputs)
-    first = F.min_by(F.struct("key", "id", "hashes", "sizes"), "key").alias("first")
+    outlines = add_columns(keyed, _OUTLINE, _by_row(lambda page, key: _outline(page, key, use_markup)), *inputs)
+    first = F.min_by(F.struct("key", "id", "hashes", "sizes", "passages", "unmarked"), "key").alias("first")
     distinct = outlines.groupBy("digest").agg(first, salts_used("key")).select("digest", "salts", "first.*")
     paired = pair_pages(distinct, common_subsequence)
 
@@ -113,16 +118,23 @@ def _digest(key: str, lines: Sequence[Line]) -> bytes:
     return xxhash.xxh3_128_digest("\n".join([key.partition(" ")[0], *(text for text, _ in lines)]).encode())
 
 
-def _outline(page: str, key: str) -> tuple[bytes, list[int], list[int]]:
-    """A page's digest, and the hashes and sizes of its lines."""
-    lines = page_lines(page)
+def _lines(page: str, use_markup: bool) -> list[Line]:
+    return page_lines(page) if use_markup else [Line(text, UNDECIDED) for text, _ in page_lines(page)]
+
+
+def _outline(page: str, key: str, use_markup: bool) -> tuple[bytes, list[int], list[int], list[int], list[int]]:
+    """A page's digest, the hashes and sizes of its lines, and the hashes of its passages and of the unmarked ones."""
+    lines = _lines(page, use_markup)
     hashes = [xxhash.xxh3_64_intdigest(text.encode()) >> 1 for text, _ in lines]
-    return _digest(key, lines), hashes, [len(text) for text, _ in lines]
+    long_lines = [(code, role) for code, (text, role) in zip(hashes, lines) if len(text) >= _PASSAGE_CHARS]
+    passages = sorted({code for code, role in long_lines if role != FURNITURE})
+    unmarked = sorted({code for code, role in long_lines if role == UNDECIDED})
+    return _digest(key, lines), hashes, [len(text) for text, _ in lines], passages, unmarked
 
 
 def _content(page: str, key: str, use_markup: bool) -> tuple[bytes, bytes, bytes]:
     """A page's digest, its compressed lines with those of furniture left empty, and whether each is prose."""
-    lines = page_lines(page) if use_markup else [Line(text, UNDECIDED) for text, _ in page_lines(page)]
+    lines = _lines(page, use_markup)
     joined = "\n".join("" if role == FURNITURE else text for text, role in lines)
     return _digest(key, lines), zlib.compress(joined.encode(), 1), bytes(role == PROSE for _, role in lines)
 

@@ -1,43 +1,41 @@
 """Find each page's nearest different page on its host, however many versions of it lie between.
 
-A host's pages are ordered by key and cut into blocks of bounded size, so a huge host is spread over many
-tasks. The lines that all pages of a span hold bound how much any of them can differ from a given page. A
-best-first search through a tree of spans therefore steps over a run of versions without opening it.
-
-Each block is searched together with the summaries of its host's other blocks. A page then visits those
-blocks that might hold a better partner, so the result is the same wherever the blocks are cut.
+In the order of their URLs, neighbours that are versions of one article form a run. A page's partner is the
+nearer of the two pages just outside its run. The order is cut into blocks of bounded size, so a huge host,
+or a huge run, is spread over many tasks. All that a block needs from outside is the page before its first
+run and the page after its last. Those are carried along the blocks of a range, and then along the ranges.
 """
 
 from __future__ import annotations
 
 import os
 import pickle
-from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
-from heapq import heappop, heappush
-from itertools import count
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StringType, StructType
 
-from seriesloom.llm.execution import MEGABYTE, join_to_groups, salts_used, shuffle_partitions
+from seriesloom.llm.execution import MEGABYTE, add_columns, shuffle_partitions
 from seriesloom.sources.folders import materialize
 
-# Two pages are taken for versions of one article if each holds all but this share of the other's text.
-_VERSION_DIFFERENCE = 0.1
+# Pages are versions of one article if either holds more than this share of the other's passages.
+_SHARED_PASSAGES = 1 / 3
+
+# Pages without any passage are versions if each holds more than this share of the other's text.
+_SHARED_TEXT = 0.9
+
+# A passage on all of a host's pages is its template if they have this many paths and sets of passages.
+_TEMPLATE_WITNESSES = 4
 
 _BLOCK_PAGES = 8192
 _BLOCK_LINES = 1 << 18
 _BATCH_ROWS = 1024
 
-# How well a page serves as a partner, best first.
-_DIFFERENT, _LAST_RESORT, _USELESS = range(3)
-
 Align = Callable[[Sequence[int], Sequence[int]], list[bool]]
 
 
@@ -48,58 +46,84 @@ class _Page(NamedTuple):
     salts: list[int]
     hashes: list[int]
     sizes: list[int]
+    passages: list[int]
 
     @property
     def host(self) -> str:
         return self.key.partition(" ")[0]
 
-
-class _Span(NamedTuple):
-    """Consecutive pages: the path and the characters per line that all have, and the size of the largest.
-
-    A span without ``parts`` is one ``page``, or stands for a ``block`` that lies in another task.
-    """
-
-    first: int
-    last: int
-    first_key: str
-    last_key: str
-    path: str | None
-    lines: dict[int, int]
-    size: int
-    parts: Sequence[_Span] = ()
-    page: _Page | None = None
-    block: bytes | None = None
+    @property
+    def path(self) -> str:
+        return self.key.split(" ", 2)[1]
 
 
 def pair_pages(pages: DataFrame, align: Align) -> DataFrame:
     """Per ``digest``: its ``salts``, its ``partner_id``, and as ``shared`` what ``align`` makes of both pages.
 
     ``pages`` has one row per ``digest``, with ``id``, ``salts``, the ``hashes`` and ``sizes`` of its lines,
-    and a ``key`` that starts with host and path, each followed by a space.
+    and a ``key`` that starts with host and path, each followed by a space. ``passages`` are the sorted hashes
+    of the lines that could be part of an article, and ``unmarked`` those on which the markup is silent.
     """
     id_type = pages.schema["id"].dataType
     # An id need not be valid UTF-8, so Python sees it as bytes.
     carried = "binary" if isinstance(id_type, StringType) else id_type.simpleString()
-    pages = pages.withColumn("id", F.col("id").cast(carried)).select(*_Page._fields)
-    ranged = pages.repartitionByRange(shuffle_partitions(pages), "key", "digest").sortWithinPartitions("key", "digest")
-    blocks = _map_rows(ranged, _cut_blocks, "host string, block binary, summary binary, pages binary")
-    blocks = materialize(blocks, "page-blocks")
-
-    found = f"digest binary, salts array<short>, rank array<bigint>, partner_id {carried}, shared array<boolean>"
-    hosts = blocks.groupBy("host").agg(F.collect_list("summary").alias("summaries"), salts_used("block"))
-    homes = join_to_groups(blocks, hosts.hint("merge"), "host", "block").select("pages", "summaries")
-    searched = _map_rows(homes, partial(_search_home, align), f"{found}, home binary, block binary, guests binary")
-    searched = materialize(searched, "page-partners")
-
-    visits = searched.where(F.isnotnull("block")).select("home", "block", "guests")
-    visited = visits.groupBy("block").agg(salts_used("home")).join(blocks.hint("merge"), "block")
-    meetings = join_to_groups(visits, visited.hint("merge"), "block", "home").select("pages", "guests")
-    away = _map_rows(meetings, partial(_search_away, align), found)
-
-    candidates = searched.where(F.isnull("block")).select(*away.columns).union(away)
-    best = candidates.groupBy("digest").agg(F.min_by(F.struct("salts", "partner_id", "shared"), "rank").alias("best"))
-    return best.select("digest", "best.*").withColumn("partner_id", F.col("partner_id").cast(id_type))
+    pages = _without_templates(materialize(pages.withColumn("id", F.col("id").cast(carried)), "page-outlines"))
+    order = [F.size("hashes") == 0, "key", "digest"]
+    ranged = pages.repartitionByRange(shuffle_partitions(pages), *order).sortWithinPartitions(*order)
+    edges = "first binary, last binary, after_first_run binary, before_last_run binary"
+    blocks = _map_rows(ranged.select(*_Page._fields), _cut_blocks, f"pages binary, {edges}")
+    numbers = {"range": F.spark_partition_id(), "block": F.monotonically_increasing_id()}
+    blocks = materialize(blocks.withColumns(numbers), "page-blocks")
+
+    with_outside = blocks.join(_pages_outside(blocks.drop("pages")), "block").select("pages", "before", "after")
+    outputs = f"digest binary, salts array<short>, partner_id {carried}, shared array<boolean>"
+    paired = _map_rows(with_outside, partial(_pair_blocks, align), outputs)
+    return paired.withColumn("partner_id", F.col("partner_id").cast(id_type))
+
+
+def _without_templates(pages: DataFrame) -> DataFrame:
+    """Take the host's template out of the ``passages``, so that a long notice makes no two pages versions."""
+    pages = pages.withColumn("host", F.substring_index("key", " ", 1))
+    paths, texts = (F.count_distinct(F.xxhash64(part)) for part in (F.substring_index("key", " ", 2), "passages"))
+    hosts = pages.where(F.size("hashes") > 0).groupBy("host").count()
+    holders = pages.withColumn("passage", F.explode("unmarked")).groupBy("host", "passage")
+    counted = holders.agg(F.count("*").alias("count"), F.least(paths, texts).alias("witnesses"))
+    everywhere = counted.where(F.col("witnesses") >= _TEMPLATE_WITNESSES).join(hosts, ["host", "count"])
+    templates = materialize(everywhere.groupBy("host").agg(F.collect_list("passage").alias("template")), "templates")
+    own = F.coalesce(F.array_except("passages", "template"), "passages")
+    return pages.join(templates, "host", "left").withColumn("passages", own)
+
+
+def _pages_outside(blocks: DataFrame) -> DataFrame:
+    """Per ``block``: the page ``before`` the run of its first page, and the one ``after`` the run of its last."""
+
+    def opens_a_run(firsts: pa.Array, previous: pa.Array) -> list[list[bool]]:
+        pairs = zip(map(_load, previous.to_pylist()), map(_load, firsts.to_pylist()))
+        return [[not (before and _are_versions(before, first)) for before, first in pairs]]
+
+    adjoining = _carry(blocks, F.col("last"), "previous", F.asc)
+    marked = add_columns(adjoining, "opens boolean", opens_a_run, F.col("first"), F.col("previous"))
+    marked = materialize(marked, "page-runs")
+    own_before, own_first = (F.when(F.col("opens"), F.col(page)) for page in ("previous", "first"))
+    forward = _carry(marked, F.coalesce("before_last_run", own_before), "before", F.asc)
+    backward = _carry(marked, F.coalesce(own_first, "after_first_run"), "after", F.desc).select("block", "after")
+    return forward.select("block", F.coalesce(own_before, "before").alias("before")).join(backward, "block")
+
+
+def _carry(blocks: DataFrame, page: Column, name: str, direction: Callable[[str], Column]) -> DataFrame:
+    """Add the nearest ``page`` that is not null among the blocks that come earlier in a direction."""
+
+    def nearest(value: Column, partition: Column | str, order: str) -> Column:
+        earlier = Window.partitionBy(partition).orderBy(direction(order)).rowsBetween(Window.unboundedPreceding, -1)
+        return F.last(value, ignorenulls=True).over(earlier)
+
+    within = blocks.withColumn("within", nearest(page, "range", "block"))
+    final = F.max_by if direction is F.asc else F.min_by
+    ranges = blocks.where(page.isNotNull()).groupBy("range").agg(final(page, "block").alias("across"))
+    # There is one row per range, so at most one per shuffle partition.
+    every_range = blocks.select("range").distinct().join(ranges, "range", "left")
+    across = every_range.withColumn("across", nearest(F.col("across"), F.isnull("range"), "range"))
+    return within.join(across, "range").withColumn(name, F.coalesce("within", "across")).drop("within", "across")
 
 
 def _map_rows(rows: DataFrame, convert: Callable[[Iterable[tuple]], Iterator[dict]], outputs: str) -> DataFrame:
@@ -127,138 +151,67 @@ def _map_rows(rows: DataFrame, convert: Callable[[Iterable[tuple]], Iterator[dic
 
 
 def _cut_blocks(rows: Iterable[tuple]) -> Iterator[dict]:
-    pages, n_lines = [], 0
+    runs, n_pages, n_lines = [], 0, 0
     for page in map(_Page._make, rows):
-        if pages and (page.host != pages[0].host or len(pages) >= _BLOCK_PAGES or n_lines >= _BLOCK_LINES):
-            yield _block(pages)
-            pages, n_lines = [], 0
-        pages.append(page)
-        n_lines += len(page.hashes)
-    if pages:
-        yield _block(pages)
-
-
-def _block(pages: list[_Page]) -> dict:
-    """A block, named after its first page. It holds plain tuples, which workers can load without this module.
-
-    Its summary includes its smallest and largest page. If one of them will do as a partner, no farther
-    block needs a visit.
-    """
-    leaves, name = _leaves(pages), pages[0].digest
-    by_size = sorted(leaves, key=lambda leaf: leaf.size)
-    extremes = {leaf.first: tuple(leaf.page) for leaf in (by_size[0], by_size[-1])}
-    summary = pickle.dumps((tuple(_tree(leaves)._replace(parts=(), page=None, block=name)), extremes))
-    return {"host": pages[0].host, "block": name, "summary": summary, "pages": pickle.dumps(list(map(tuple, pages)))}
-
-
-def _load_pages(stored: bytes) -> list[_Page]:
-    return list(map(_Page._make, pickle.loads(stored)))
-
-
-def _load_summary(stored: bytes) -> tuple[_Span, dict[int, _Page]]:
-    span, extremes = pickle.loads(stored)
-    return _Span(*span), {place: _Page(*page) for place, page in extremes.items()}
-
-
-def _search_home(align: Align, rows: Iterable[tuple]) -> Iterator[dict]:
-    """Each page's best partner among the pages at hand, and the ``guests`` that other blocks must see."""
-    for stored, summaries in rows:
-        pages, spans = _load_pages(stored), []
-        home = pages[0].digest
-        if not pages[0].host:
-            yield from (_candidate(align, page) for page in pages)
-            continue
-        for span, extremes in sorted(map(_load_summary, summaries), key=lambda one: (one[0].first_key, one[0].block)):
-            start = spans[-1].last + 1 if spans else 0
-            if span.block == home:
-                leaves = _leaves(pages, start)
-                spans.append(_tree(leaves))
-            else:
-                span = span._replace(first=start, last=start + span.last)
-                spans.append(span._replace(parts=[*(_leaf(page, start + n) for n, page in extremes.items()), span]))
-
-        host, guests = _tree(spans), defaultdict(list)
-        for own in leaves:
-            for rank, span in _best_first(own, host):
-                if span.page:
-                    yield _candidate(align, own.page, rank, span.page)
-                    break
-                guests[span.block].append((tuple(own.page), own.first - span.first))
-            else:
-                yield _candidate(align, own.page)
-        for block, visiting in guests.items():
-            yield {"home": home, "block": block, "guests": pickle.dumps(visiting)}
-
-
-def _search_away(align: Align, rows: Iterable[tuple]) -> Iterator[dict]:
-    """Each guest's best partner in the block that it visits, if there is any."""
-    for stored, guests in rows:
-        block = _tree(_leaves(_load_pages(stored)))
-        for fields, place in pickle.loads(guests):
-            page = _Page(*fields)
-            rank, span = next(_best_first(_leaf(page, place), block), (None, None))
-            if span:
-                yield _candidate(align, page, rank, span.page)
-
-
-def _candidate(align: Align, page: _Page, rank: Sequence[int] = (_USELESS,), partner: _Page | None = None) -> dict:
-    return {
-        "digest": page.digest,
-        "salts": page.salts,
-        "rank": rank,
-        "partner_id": partner.id if partner else None,
-        "shared": align(page.hashes, partner.hashes if partner else []),
-    }
-
-
-def _leaves(pages: list[_Page], start: int = 0) -> list[_Span]:
-    return [_leaf(page, place) for place, page in enumerate(pages, start)]
-
-
-def _leaf(page: _Page, place: int) -> _Span:
-    lines = dict.fromkeys(page.hashes, 0)
-    for line, size in zip(page.hashes, page.sizes):
-        lines[line] += size
-    return _Span(place, place, page.key, page.key, page.key.split(" ", 2)[1], lines, sum(page.sizes), page=page)
-
-
-def _tree(spans: list[_Span]) -> _Span:
-    if len(spans) == 1:
-        return spans[0]
-    left, right = parts = _tree(spans[: len(spans) // 2]), _tree(spans[len(spans) // 2 :])
-    path = left.path if left.path == right.path else None
-    lines = {line: min(left.lines[line], right.lines[line]) for line in left.lines.keys() & right.lines.keys()}
-    return _Span(left.first, right.last, left.first_key, right.last_key, path, lines, max(left.size, right.size), parts)
-
-
-def _best_first(own: _Span, root: _Span) -> Iterator[tuple[tuple[int, ...], _Span]]:
-    """The pages that can be the partner of ``own``, and the blocks that might hold one, in order of rank."""
-    waiting, opened, serial = [], [root], count()
-    while True:
-        for span in opened:
-            if span.parts and span.first <= own.first <= span.last:
-                opened.extend(span.parts)
-            elif (fitness := _fitness(own, span)) != _USELESS:
-                heappush(waiting, ((fitness, *_remoteness(own, span)), next(serial), span))
-        if not waiting:
-            return
-        rank, _, span = heappop(waiting)
-        if not (opened := list(span.parts)):
-            yield rank, span
-
-
-def _fitness(own: _Span, span: _Span) -> int:
-    """How well a page serves as the partner of ``own``. No page serves better than a span that holds it."""
-    common = own.lines.keys() & span.lines.keys()
-    unshared = [(side.size - sum(map(side.lines.get, common))) / (side.size or 1) for side in (own, span)]
-    if max(unshared) > _VERSION_DIFFERENCE:
-        return _DIFFERENT
-    # Short articles in a large template look like versions, but each has a path and lines of its own.
-    return _LAST_RESORT if min(unshared) and span.path != own.path else _USELESS
-
-
-def _remoteness(own: _Span, span: _Span) -> tuple[int, int, int]:
-    """That of the span's nearer end, since sorted keys share no longer a start with one farther away."""
-    follows = span.first > own.first
-    place, key = (span.first, span.first_key) if follows else (span.last, span.last_key)
-    return -len(os.path.commonprefix([own.first_key, key])), abs(place - own.first), int(follows)
+        if n_pages >= _BLOCK_PAGES or n_lines >= _BLOCK_LINES:
+            yield _block(runs)
+            runs, n_pages, n_lines = [], 0, 0
+        if not (runs and _are_versions(runs[-1][-1], page)):
+            runs.append([])
+        runs[-1].append(page)
+        n_pages, n_lines = n_pages + 1, n_lines + len(page.hashes)
+    if runs:
+        yield _block(runs)
+
+
+def _block(runs: list[list[_Page]]) -> dict:
+    """The runs, and the pages that other blocks may need. Plain tuples can be loaded without this module."""
+    edges = {"first": runs[0][0], "last": runs[-1][-1]}
+    if len(runs) > 1:
+        edges |= {"after_first_run": runs[1][0], "before_last_run": runs[-2][-1]}
+    stored = {name: pickle.dumps(tuple(page)) for name, page in edges.items()}
+    return {"pages": pickle.dumps([list(map(tuple, run)) for run in runs]), **stored}
+
+
+def _load(stored: bytes | None) -> _Page | None:
+    return _Page._make(pickle.loads(stored)) if stored else None
+
+
+def _pair_blocks(align: Align, rows: Iterable[tuple]) -> Iterator[dict]:
+    for stored, before, after in rows:
+        runs = [[_load(before)], *(list(map(_Page._make, run)) for run in pickle.loads(stored)), [_load(after)]]
+        for earlier, run, later in zip(runs, runs[1:], runs[2:]):
+            for page in run:
+                partner = _nearer(page, earlier[-1], later[0])
+                shared = align(page.hashes, partner.hashes if partner else [])
+                partner_id = partner.id if partner else None
+                yield {"digest": page.digest, "salts": page.salts, "partner_id": partner_id, "shared": shared}
+
+
+def _nearer(page: _Page, *others: _Page | None) -> _Page | None:
+    """Of the other articles on the page's host, the first whose URL has the longest start in common."""
+    usable = (other for other in others if other and _are_comparable(page, other) and not _are_versions(page, other))
+    return max(usable, key=lambda other: len(os.path.commonprefix([page.key, other.key])), default=None)
+
+
+def _are_comparable(one: _Page, other: _Page) -> bool:
+    return bool(one.host and one.host == other.host and one.hashes and other.hashes)
+
+
+def _are_versions(one: _Page, other: _Page) -> bool:
+    """Whether deleting what two pages of a host share could erase an article."""
+    if not _are_comparable(one, other):
+        return False
+    sizes = dict(zip(one.hashes + other.hashes, one.sizes + other.sizes))
+
+    def measure(first: list[int], second: list[int]) -> list[int]:
+        """The size of what both hold, of the smaller and of the larger."""
+        return sorted(sum(map(sizes.get, lines)) for lines in (set(first) & set(second), set(first), set(second)))
+
+    shared, smaller, larger = measure(one.hashes, other.hashes)
+    if one.path == other.path or shared == smaller:
+        return True
+    if not (one.passages or other.passages):
+        return shared > _SHARED_TEXT * larger
+    shared, smaller, _ = measure(one.passages, other.passages)
+    return shared > _SHARED_PASSAGES * smaller

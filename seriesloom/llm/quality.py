@@ -68,7 +68,8 @@ class QualityRanker:
         """Learn from the ``winner`` and ``loser`` ids of at most ``max_pairs`` pairs, chosen by hash.
 
         ``penalty`` shrinks the weights, less so the more documents the pairs name. Pairs with an id that
-        is null or not among the documents are ignored. Without any pair all strengths are 0.
+        is null or not among the documents are ignored. Rows that share an id count as one document, by the
+        least of their signals. Without any pair all strengths are 0.
         """
         pairs = preferences.select("winner", "loser").dropna()
         pairs = pairs.orderBy(F.xxhash64("winner", "loser"), "winner", "loser").limit(max_pairs).toArrow()

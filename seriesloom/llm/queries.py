@@ -74,9 +74,11 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its quality score and verdict, learned without the labels of a held-out fifth."""
     held_out = _fold(5) == 0
     labels = read_table(spark, data_dir, "labels").where(~held_out)
-    _, cut, ranked = learn_quality(read_table(spark, data_dir, "documents"), labels)
+    docs = read_table(spark, data_dir, "documents")
+    ranker = QualityRanker.fit(docs, preferences_from_labels(labels))
+    ranked = materialize(ranker.add_strength(docs).select("doc_id", "strength"), "strengths")
     predicted = F.col("passes").cast("int").alias("predicted")
-    return cut.apply(ranked).select("doc_id", held_out.alias("held_out"), "score", predicted)
+    return quality_cut(ranked, labels).apply(ranked).select("doc_id", held_out.alias("held_out"), "score", predicted)
 
 
 def license_matches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,21 +125,22 @@ def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     return mix.select("doc_id", "size", "source_size", "target", "taken", "copies", "source")
 
 
-def learn_quality(docs: DataFrame, labels: DataFrame) -> tuple[QualityRanker, QualityCut, DataFrame]:
-    """A ranker fitted to the labels, its cut for the corpus, and each ``doc_id`` with its ``strength``."""
-    ranker = QualityRanker.fit(docs, preferences_from_labels(labels))
-    ranked = materialize(ranker.add_strength(docs).select("doc_id", "strength"), "strengths")
-    labelled = ranked.join(labels.groupBy("doc_id").agg(F.max("quality").alias("quality")), "doc_id", "left")
-    return ranker, QualityCut.from_labels(labelled, pass_score=QUALITY_PASS_SCORE), ranked
+def quality_cut(ranked: DataFrame, labels: DataFrame) -> QualityCut:
+    """The cut that agrees best with the labels, for a corpus given by ``doc_id`` and ``strength``."""
+    best_labels = labels.groupBy("doc_id").agg(F.max("quality").alias("quality"))
+    labelled = ranked.select("doc_id", "strength").join(best_labels, "doc_id", "left")
+    return QualityCut.from_labels(labelled, pass_score=QUALITY_PASS_SCORE)
 
 
 def index_upper_ids(docs: DataFrame) -> DigestIndex:
-    """The history for a corpus that has none yet: its documents in the upper half of the range of ids.
+    """The history for a corpus that has none yet: about the half of its documents with the larger ids.
 
-    A text in the history beats every newcomer, so taking these in first lets the largest id stay.
+    A text in the history beats every newcomer, so taking these in first lets the largest id stay. Ids may
+    be numbers or text. The middle is that of a sample of them, and where it falls changes no result.
     """
-    lowest, highest = docs.agg(F.min("doc_id"), F.max("doc_id")).first()
-    return DigestIndex.build(docs.where(F.col("doc_id") > ((lowest or 0) + (highest or 0)) // 2))
+    sample = docs.select("doc_id").dropna().orderBy(F.xxhash64("doc_id")).take(1001)
+    middle = sorted(sample)[len(sample) // 2].doc_id if sample else None
+    return DigestIndex.build(docs.where(F.col("doc_id") > F.lit(middle)))
 
 
 def pack_for_training(docs: DataFrame) -> DataFrame:

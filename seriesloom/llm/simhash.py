@@ -21,6 +21,7 @@ from seriesloom.llm.arrays import as_lists, bounds_of, run_numbers
 from seriesloom.llm.components import connected_components
 from seriesloom.llm.execution import (
     add_columns,
+    drop_rows,
     join_to_groups,
     join_to_hot_keys,
     salts_used,
@@ -33,13 +34,16 @@ from seriesloom.sources.folders import materialize
 # The size of a key's parts is judged from about this many fingerprints of each.
 _SAMPLED_PER_PART = 32
 
+_VOTES_AT_ONCE = 16_384
+
 
 def add_fingerprints(docs: DataFrame, *, shingle_words: int = 3, seed: int = 42, text_col: str = "text") -> DataFrame:
     """Add or replace ``fingerprint``, the 64-bit SimHash of each whole text, as a signed integer.
 
     Words lie between ASCII white space, with A-Z lower-cased. Every run of ``shingle_words`` of them,
     or all of a shorter text, is joined by spaces and hashed with XXH64. A bit is 1 if it is set in over
-    half of the hashes. A null text, or one without words, has fingerprint 0.
+    half of the hashes. A null text, or one without words, has fingerprint 0. A task holds the words of one
+    text at a time, so its memory grows with the longest text.
     """
     if shingle_words < 1:
         raise ValueError("a shingle needs at least one word")
@@ -76,9 +80,9 @@ def drop_near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", **options)
     Rows that share an id are one document, of which one row stays. Rows with a null id all stay.
     """
     groups = near_duplicate_groups(docs, id_col=id_col, **options)
-    firsts = groups.where(F.col(id_col) == F.col("component_id")).select(id_col)
-    kept = docs.join(firsts, id_col, "left_semi").dropDuplicates([id_col])
-    return docs.where(F.isnull(id_col)).unionByName(kept)
+    by_id = groups.where(F.isnotnull(id_col)).groupBy(F.col(id_col).alias("key"))
+    verdicts = by_id.agg(F.bool_or(F.col(id_col) == F.col("component_id")).alias("stays"), F.count("*").alias("rows"))
+    return drop_rows(docs, F.col(id_col), verdicts.where("NOT stays OR rows > 1"))
 
 
 def fingerprint_groups(rows: DataFrame, *, max_distance: int = MAX_DISTANCE, part_size: int = 1024) -> DataFrame:
@@ -102,7 +106,10 @@ def _fingerprint(text: bytes, shingle_words: int, seed: int) -> int:
     words = text.lower().split()
     shingles = map(b" ".join, zip(*(words[skip:] for skip in range(min(shingle_words, len(words))))))
     hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(seed)), np.uint64)
-    votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.int32)
+    votes = np.zeros(64, np.int64)
+    for start in range(0, len(hashes), _VOTES_AT_ONCE):
+        bits = np.unpackbits(hashes[start : start + _VOTES_AT_ONCE].view(np.uint8))
+        votes += bits.reshape(-1, 64).sum(axis=0, dtype=np.int32)
     return int(np.packbits(votes > len(hashes) // 2).view(np.int64)[0])
 
 

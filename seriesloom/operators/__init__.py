@@ -1,4 +1,4 @@
-"""Lazy ``DataFrame -> DataFrame`` operators that chain with ``DataFrame.transform``.
+"""``DataFrame -> DataFrame`` operators that chain with ``DataFrame.transform``.
 
 ``keys`` names the columns that tell one series from another; a null key is a series like any
 other. ``time_col`` defaults to the first date or timestamp column.
@@ -8,4 +8,7 @@ called ``series`` expect one row per key and period, as ``summarise_by_time`` ma
 calendar bounds the length of such a series, however many raw rows stand behind it, which is what
 makes it safe to order or fit one series within a task. Inferring a step and padding raw rows order
 each key's distinct stamps, so give them stamps on a calendar grain rather than arbitrary instants.
+
+Without keys, indexing, padding and smoothing spread the one series over all tasks, through a table in the
+session's shared folder. They then start work when they are called, whereas most operators are lazy.
 """

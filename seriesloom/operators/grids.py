@@ -13,18 +13,19 @@ from seriesloom.functions.periods import DateLike, Period, PeriodLike, Span, off
 _CHUNK = 16_384
 
 
-def explode_range(rows: DataFrame, first: Column, last: Column, name: str) -> DataFrame:
+def explode_range(rows: DataFrame, first: Column, last: Column, name: str, *, spread_by: str = "") -> DataFrame:
     """Repeat each row for every integer from ``first`` to ``last``; an empty range gives no row.
 
-    The range is produced in chunks, so one stray stamp centuries away never builds a huge array.
+    The range is produced in chunks, so one stray stamp centuries away never builds a huge array. With
+    ``spread_by``, a column that tells the rows apart, the chunks are also dealt out to all tasks.
     """
     chunk_starts = F.when(first <= last, F.sequence(first, last, F.lit(_CHUNK)))
     chunk = F.sequence("_chunk", F.least(last, F.col("_chunk") + (_CHUNK - 1)), F.lit(1))
-    return (
-        rows.withColumn("_chunk", F.explode(chunk_starts))
-        .withColumn(name, F.explode(chunk))
-        .drop("_chunk")
-    )
+    chunks = rows.withColumn("_chunk", F.explode(chunk_starts))
+    if spread_by:
+        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        chunks = chunks.repartition(tasks, spread_by, "_chunk")
+    return chunks.withColumn(name, F.explode(chunk)).drop("_chunk")
 
 
 def make_grid(

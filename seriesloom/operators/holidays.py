@@ -70,13 +70,16 @@ def holiday_signature(rows: DataFrame, *, time_col: str | None = None) -> DataFr
 
     ``exchange_<name>`` is 1 where that market is closed, ``country_<code>`` on the country's public holidays
     and the days given in lieu of them, and the remaining columns on the holiday they are named after.
+    The rules are evaluated once for each distinct day, and joined back.
     """
     flags = {
         **{f"exchange_{name}": any_of(rules.values()) for name, rules in EXCHANGES.items()},
         **{f"country_{code}": any_of(rules.values()) for code, rules in COUNTRIES.items()},
         **HOLIDAYS,
     }
-    return _with_flags(rows, time_col, flags)
+    time_col, _ = find_time_column(rows, time_col)
+    dated = rows.drop(*flags).withColumn("_day", F.col(time_col).cast("date"))
+    return join_on(dated, _with_flags(dated.select("_day").distinct(), "_day", flags), ["_day"]).drop("_day")
 
 
 def _with_flags(rows: DataFrame, time_col: str | None, rules: Mapping[str, str]) -> DataFrame:

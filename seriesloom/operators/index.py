@@ -14,6 +14,8 @@ from seriesloom.functions.clock import DATE, Grid
 from seriesloom.functions.periods import Period, PeriodLike
 from seriesloom.operators.columns import bind_rows, find_time_column
 from seriesloom.operators.grids import explode_range
+from seriesloom.operators.joins import join_on
+from seriesloom.operators.ordering import number_rows
 from seriesloom.operators.padding import in_time_order
 
 
@@ -22,8 +24,28 @@ def time_index(
 ) -> DataFrame:
     """The stamps of each series with their ``position`` in ascending order, from 1."""
     time_col, _ = find_time_column(series, time_col)
-    position = F.row_number().over(in_time_order(keys, time_col))
-    return series.select(*keys, position.alias("position"), time_col)
+    numbered = number_rows(series.select(*keys, time_col), [time_col], keys=keys)
+    return numbered.select(*keys, F.col("_position").alias("position"), time_col)
+
+
+def index_rows(
+    rows: DataFrame, *, keys: Sequence[str] = (), time_col: str | None = None, ties: Sequence[str] = ()
+) -> DataFrame:
+    """Add each raw row's ``position`` in its series, from 1, and ``gap_micros``: the time since the row before.
+
+    Rows are ordered by time, undated ones last, and then by the ``ties`` columns. The gap is null for a
+    series' first row and for undated ones. All rows are numbered in one order that is cut into ranges, so
+    a series, or even one instant, may hold any share of them.
+    """
+    time_col, dtype = find_time_column(rows, time_col)
+    micros = clock.epoch_micros(time_col, dtype)
+    numbered = number_rows(rows, [*keys, F.asc_nulls_last(time_col), *ties], previous={"_previous": micros})
+    position = F.col("_position")
+    if keys:
+        numbered = join_on(numbered, numbered.groupBy(*keys).agg((F.min(position) - 1).alias("_before")), keys)
+        position -= F.col("_before")
+    added = {"position": position, "gap_micros": F.when(position > 1, micros - F.col("_previous"))}
+    return numbered.withColumns(added).drop("_position", "_length", "_previous", "_before")
 
 
 def describe_index(

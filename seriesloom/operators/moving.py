@@ -17,12 +17,13 @@ class MovingWindow:
     """A row's own day and the days before it, ``days`` in all, within its series.
 
     Each method gives a column to select from the series. Absent days are not filled, missing values are
-    skipped, and undated rows share one window.
+    skipped, and undated rows share one window. A ``lag`` moves the window back by so many days.
     """
 
     time_col: str
     days: int
     keys: Sequence[str] = ()
+    lag: int = 0
 
     def __post_init__(self):
         if self.days < 1:
@@ -31,15 +32,17 @@ class MovingWindow:
     @property
     def frame(self) -> WindowSpec:
         """The window, for use with any Spark aggregate."""
-        return Window.partitionBy(*self.keys).orderBy(epoch_days(self.time_col)).rangeBetween(1 - self.days, 0)
+        by_day = Window.partitionBy(*self.keys).orderBy(epoch_days(self.time_col))
+        return by_day.rangeBetween(1 - self.days - self.lag, -self.lag)
 
     def row_count(self) -> Column:
         """The number of rows."""
         return F.count("*").over(self.frame)
 
-    def mean(self, value: ColumnLike) -> Column:
-        """The arithmetic mean."""
-        return F.avg(nan_to_null(value)).over(self.frame)
+    def mean(self, value: ColumnLike, *, complete: bool = False) -> Column:
+        """The arithmetic mean. With ``complete`` it is null unless the window has a value for every day."""
+        mean = F.avg(nan_to_null(value)).over(self.frame)
+        return F.when(F.count(nan_to_null(value)).over(self.frame) >= self.days, mean) if complete else mean
 
     def median(self, value: ColumnLike) -> Column:
         """The exact median; of an even number of values, the mean of the middle two."""

@@ -17,6 +17,7 @@ from seriesloom.functions.periods import DateLike, Period, PeriodLike, Span
 from seriesloom.functions.restarts import is_uneven
 from seriesloom.operators.columns import bind_rows, drop_missing, find_time_column
 from seriesloom.operators.grids import explode_range
+from seriesloom.operators.ordering import number_rows
 from seriesloom.operators.resample import summarise_by_buckets
 
 Fill = float | Mapping[str, object] | None
@@ -47,7 +48,8 @@ def pad_by_time(
     column that is true on inserted rows.
 
     Each row emits the gap that precedes it, so the input is read once, no grid is joined, and the
-    result stays partitioned by ``keys`` for whatever follows.
+    result stays partitioned by ``keys`` for whatever follows. A series without keys is cut into ranges
+    by :func:`~seriesloom.operators.ordering.number_rows`, and even one long gap is filled by many tasks.
     """
     time_col, dtype = find_time_column(series, time_col)
     gaps, grid = _with_preceding_gaps(series, Period.step(by), keys, time_col, dtype, start)
@@ -58,7 +60,7 @@ def pad_by_time(
     index = F.col("_gap_last") + 1 + slot
     if end is not None:
         end_index = grid.index_at_or_before(clock.stamp_at_or_before(Span.of(end).last, dtype))
-        is_last = F.lead(F.lit(False), default=True).over(in_time_order(keys, time_col))
+        is_last = F.col("_position") == F.col("_length")
         gaps = gaps.withColumns(
             {
                 "_gap_last": F.when(stamp.isNotNull(), F.least("_gap_last", end_index)),
@@ -78,7 +80,7 @@ def pad_by_time(
     ]
     if flag_col:
         columns.append((~original).alias(flag_col))
-    return explode_range(gaps, first_slot, slots_after, "_slot").select(*columns)
+    return explode_range(gaps, first_slot, slots_after, "_slot", spread_by="" if keys else "_position").select(*columns)
 
 
 def pad_rows_by_time(
@@ -210,15 +212,13 @@ def _with_preceding_gaps(
     start: DateLike | None,
 ) -> tuple[DataFrame, Grid]:
     """Add the grid indexes missing before each row, ``_gap_first`` to ``_gap_last``, and the ``_lowest`` to fill."""
-    ordered = in_time_order(keys, time_col)
-    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    context = {"_previous": F.lag(time_col).over(ordered), "_origin": F.min(time_col).over(whole)}
+    least = {"_origin": F.col(time_col)}
     grid = Grid.every(step, F.col("_origin"), dtype)
     if step.base_unit == "month":
-        context["_month_ends"] = F.bool_and(clock.is_month_end(time_col)).over(whole)
+        least["_month_ends"] = clock.is_month_end(time_col)
         grid = replace(grid, month_ends=F.col("_month_ends"))
     if is_uneven(step):
-        context["_on_buckets"] = F.bool_and(time_bucket(time_col, step, dtype) == F.col(time_col)).over(whole)
+        least["_on_buckets"] = time_bucket(time_col, step, dtype) == F.col(time_col)
         grid = replace(grid, on_buckets=F.col("_on_buckets"))
 
     lowest = F.lit(0)
@@ -229,7 +229,8 @@ def _with_preceding_gaps(
         "_gap_first": F.greatest(grid.index_at_or_before(F.col("_previous")) + 1, lowest),
         "_gap_last": grid.index_before(F.col(time_col)),
     }
-    return series.withColumns(context).withColumns(bounds), grid
+    numbered = number_rows(series, [time_col], keys=keys, previous={"_previous": time_col}, least=least)
+    return numbered.withColumns(bounds), grid
 
 
 def _fill_values(series: DataFrame, fill: Fill, index_columns: Sequence[str]) -> dict[str, Column]:

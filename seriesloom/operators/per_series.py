@@ -23,8 +23,8 @@ def apply_per_series(
     """Call ``kernel`` on each series, and return its equally long arrays as the ``outputs`` columns.
 
     The kernel gets ``inputs`` as float arrays sorted by the first of them, with NaN for null; a column
-    of equally long arrays becomes a matrix. With ``keep_rows`` it returns one value per row, which is
-    added to that row. Otherwise it returns any number of new rows, which get the series' keys.
+    of equally long arrays becomes a matrix, and the other way round. With ``keep_rows`` it returns one value
+    per row, which is added to that row. Otherwise it returns any number of new rows, which get the series' keys.
     """
     names = [f"_input_{place}" for place in range(len(inputs))]
     kept = [name for name in series.columns if name not in outputs] if keep_rows else list(keys)

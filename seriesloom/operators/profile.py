@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from seriesloom.functions.aggregates import is_present, nan_to_null, row_count
+from seriesloom.functions.aggregates import is_present, nan_to_null, row_count, sample_sd
 from seriesloom.functions.clock import quoted
 from seriesloom.operators.columns import Columns, across, pivot_longer
 from seriesloom.operators.joins import join_on
@@ -33,13 +33,22 @@ def standardize(rows: DataFrame, columns: Columns, *, keys: Sequence[str] = ())
     Missing values are skipped and stay missing. A constant column has no scale and becomes null. The
     moments are aggregated and joined back, so no series has to fit into one task.
     """
-
-    def moments(value: Column) -> Column:
-        # Rounding can leave a constant column with a tiny deviation, so its extremes decide.
-        return F.array(F.avg(value).cast("double"), F.when(F.min(value) < F.max(value), F.stddev_samp(value)))
-
     values, known = across(rows, columns, nan_to_null), F.col("_moments")
-    summary = rows.groupBy(*keys).agg(F.array(*map(moments, values.values())).alias("_moments"))
+    moments = (F.array(F.avg(value).cast("double"), sample_sd(value)) for value in values.values())
+    summary = rows.groupBy(*keys).agg(F.array(*moments).alias("_moments"))
     scores = {name: F.try_divide(value - known[n][0], known[n][1]) for n, (name, value) in enumerate(values.items())}
     beside = join_on(rows, summary, keys) if keys else rows.withColumn("_moments", summary.scalar())
     return beside.withColumns(scores).drop("_moments")
+
+
+def standardize_series(series: DataFrame, columns: Columns, *, keys: Sequence[str]) -> DataFrame:
+    """:func:`standardize` by one window per series, which reads its input once.
+
+    Series that are partitioned by their keys already, as after padding, are not shuffled at all.
+    """
+    whole = Window.partitionBy(*keys)
+
+    def score(value: Column) -> Column:
+        return F.try_divide(nan_to_null(value) - F.avg(nan_to_null(value)).over(whole), sample_sd(value, whole))
+
+    return series.withColumns(across(series, columns, score))

@@ -23,6 +23,7 @@ from seriesloom.kernels.refits import backfit_trend_and_season
 from seriesloom.operators.columns import drop_missing, find_time_column
 from seriesloom.operators.grids import explode_range
 from seriesloom.operators.joins import join_on
+from seriesloom.operators.long_smoothing import smooth_long_series
 from seriesloom.operators.packing import pack_steps
 from seriesloom.operators.per_series import apply_per_series
 
@@ -43,11 +44,17 @@ def smooth(
 ) -> DataFrame:
     """Add the exact trend of one column as ``trend``, or of several as ``{column: trend name}``.
 
-    Gaps in time stay gaps. Rows without a stamp or a value take no part and get a null trend.
+    Gaps in time stay gaps. Rows without a stamp or a value take no part and get a null trend. With
+    ``keys``, a task smooths whole series. Without them the one series is stored in ranges and smoothed by
+    many tasks, none of which holds more than a small part of it.
     """
     _check_span(span)
     time_col, dtype = find_time_column(series, time_col)
     trends = {values: "trend"} if isinstance(values, str) else values
+    if not keys:
+        for value, trend in trends.items():
+            series = smooth_long_series(series, epoch_number(time_col, dtype), value, trend, span)
+        return series
     return apply_per_series(
         series,
         keys,

@@ -1,4 +1,4 @@
-"""Time grids, future stamps and holiday features."""
+"""Time grids, future stamps, working days and holiday features."""
 
 from __future__ import annotations
 
@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from seriesloom.functions.aggregates import row_count
 from seriesloom.functions.clock import weekday_number
 from seriesloom.functions.periods import PeriodLike
-from seriesloom.operators import grids, holidays
+from seriesloom.operators import grids, holidays, workdays
 from seriesloom.operators.columns import bind_rows
 from seriesloom.operators.filters import filter_by_time
 from seriesloom.operators.index import describe_index, extend_index, pad_at_own_step
 from seriesloom.plans.optins import daily_optins_padded
-from seriesloom.plans.prepare import CALENDAR_YEARS, SITE, count_optins
+from seriesloom.plans.prepare import CALENDAR_YEARS, SITE, count_optins, with_calendar_code
 from seriesloom.sources.exports import read_table
 
 KPI_SERIES = (*SITE, "metric")
@@ -88,6 +88,29 @@ def extend_index_by_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return _next_reading_dates(spark, data_dir, 4)
 
 
+def extend_index_by_workdays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The next four due dates of each figure that is kept on working days, skipping its site's holidays."""
+    series = workdays.workday_series(read_table(spark, data_dir, "kpi_readings"), keys=KPI_SERIES)
+    ends = with_calendar_code(series, read_table(spark, data_dir, "sites"))
+    calendars = read_table(spark, data_dir, "holiday_calendars")
+    future = workdays.extend_by_workdays(ends, calendars, 4, after="last_stamp", into="future_date")
+    return future.select(*KPI_SERIES, "step_no", "future_date", "skipped_holidays")
+
+
+def shift_by_workdays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every opt-in date moved by working days of its site's calendar, and the working days until leaving."""
+    members = with_calendar_code(read_table(spark, data_dir, "optins"), read_table(spark, data_dir, "sites"))
+    joined, left = F.col("optin_time"), F.col("unsub_time")
+    columns = {
+        "plus_workday": workdays.add_workdays(joined, 1),
+        "plus_thirty_workdays": workdays.add_workdays(joined, 30),
+        "minus_workday": workdays.add_workdays(joined, -1),
+        "workdays_to_unsub": F.when(left >= joined, workdays.workdays_between(joined, left)),
+    }
+    shifted = workdays.mutate_by_workdays(members, read_table(spark, data_dir, "holiday_calendars"), columns)
+    return shifted.select("member_id", *SITE, joined, *columns)
+
+
 def holidays_in_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """The NYSE holidays of 2011 to 2021, each with the opt-ins of all sites on that day."""
     optins = read_table(spark, data_dir, "optins")
@@ -116,8 +139,7 @@ def holiday_signature_worldwide(spark: SparkSession, data_dir: str) -> DataFrame
 
 def site_holiday_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Padded daily opt-ins tagged with the holidays of the calendar that each site has chosen."""
-    codes = read_table(spark, data_dir, "sites").select(*SITE, "calendar_code")
-    daily = daily_optins_padded(spark, data_dir).join(codes, list(SITE), "left")
+    daily = with_calendar_code(daily_optins_padded(spark, data_dir), read_table(spark, data_dir, "sites"))
     tagged = holidays.tag_custom_holidays(daily, read_table(spark, data_dir, "holiday_calendars"))
     return tagged.drop("calendar_code")
 

@@ -151,3 +151,40 @@ SELECT site_id, holiday_names, count(*) AS days, sum(days.optins)::BIGINT AS opt
        sum(usual) AS usual_optins, sum(days.optins) / nullif(sum(usual), 0) AS lift
 FROM days JOIN ordinary USING (site_id, season, weekday) WHERE is_holiday = 1 GROUP BY ALL
 """
+
+
+def _workdays_around(days: str) -> str:
+    """For each ``site_id`` of ``days``, all working days from a year before its first ``day`` to one after its last."""
+    return f"""
+    SELECT site_id, day, row_number() OVER (PARTITION BY site_id ORDER BY day) AS number
+    FROM (SELECT site_id, {each_day("min(day) - 366", "max(day) + 366")} AS day FROM ({days}) GROUP BY site_id)
+    ANTI JOIN (SELECT site_id, holiday_date AS day FROM sites JOIN holiday_calendars USING (calendar_code))
+         USING (site_id, day)
+    WHERE isodow(day) <= 5
+    """
+
+
+EXTEND_INDEX_BY_WORKDAYS = f"""
+WITH series AS (
+    SELECT site_id, metric, last_date FROM ({_RHYTHMS})
+    ANTI JOIN (FROM kpi_readings WHERE isodow(observed_on) > 5) USING (site_id, metric)
+    WHERE step_unit = 'day' AND step_size = 1)
+SELECT site_id, metric, row_number() OVER (PARTITION BY site_id, metric ORDER BY day)::INT AS step_no,
+       day AS future_date,
+       (len([n FOR n IN range(day - last_date) IF isodow(day - n::INT) <= 5]) - step_no)::INT AS skipped_holidays
+FROM series JOIN ({_workdays_around("SELECT site_id, last_date AS day FROM series")}) USING (site_id)
+WHERE day > last_date QUALIFY step_no <= 4
+"""
+
+SHIFT_BY_WORKDAYS = f"""
+WITH workdays AS ({_workdays_around("SELECT site_id, unnest([optin_time, unsub_time]) AS day FROM optins")}),
+around AS (
+    SELECT *, lag(day) OVER site AS before, lead(day) OVER site AS next, lead(day, 30) OVER site AS thirtieth
+    FROM workdays WINDOW site AS (PARTITION BY site_id ORDER BY day))
+SELECT member_id, optins.site_id, optin_time, joined.next AS plus_workday, joined.thirtieth AS plus_thirty_workdays,
+       if(joined.day = optin_time, joined.before, joined.day) AS minus_workday,
+       if(unsub_time >= optin_time, gone.number - joined.number, NULL)::INT AS workdays_to_unsub
+FROM optins
+ASOF LEFT JOIN around joined ON optins.site_id = joined.site_id AND optin_time >= joined.day
+ASOF LEFT JOIN workdays gone ON optins.site_id = gone.site_id AND unsub_time >= gone.day
+"""

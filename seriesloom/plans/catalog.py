@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from seriesloom.plans import (
     calendars,
     combined,
+    events,
     forecasts,
     optins,
     promotions,
@@ -21,7 +22,7 @@ from seriesloom.plans import (
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = (optins, traffic, revenue, combined, forecasts, calendars, promotions, stored, recipes)
+_MODULES = (optins, traffic, events, revenue, combined, forecasts, calendars, promotions, stored, recipes)
 
 
 def named_queries() -> dict[str, Query]:

@@ -11,7 +11,7 @@ from seriesloom.operators.joins import join_latest
 from seriesloom.operators.lags import cross_correlations, strongest_lags
 from seriesloom.operators.moving import MovingWindow
 from seriesloom.operators.padding import pad_by_time
-from seriesloom.operators.profile import missing_profile, standardize
+from seriesloom.operators.profile import missing_profile, standardize_series
 from seriesloom.operators.regression import fit_regression
 from seriesloom.operators.resample import summarise_by_time
 from seriesloom.operators.smoothing import smooth
@@ -65,7 +65,7 @@ def joined_log_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def standardized_log_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The complete joined days as ``ln(1 + x)``, then centred and scaled within each site."""
     features = log_features(active_days(*_daily_optins_and_traffic(spark, data_dir)), times=1)
-    return standardize(features, FEATURE_RANGE, keys=SITE)
+    return standardize_series(features, FEATURE_RANGE, keys=SITE)
 
 
 def joined_feature_trends(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seriesloom.functions.clock import HOURS_PER_WEEK, WEEKDAYS, hour_of_week
+from seriesloom.operators.autoregression import Autoregression
 from seriesloom.operators.forecast import SeasonalTrend
 from seriesloom.operators.holidays import flag_holidays
 from seriesloom.operators.index import future_frame
@@ -105,6 +106,25 @@ def forecast_interval_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def forecast_with_correlated_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each site's days from 2020 on, with the errors of its plain forecast and of one corrected by its residuals.
+
+    Both the trend and the autoregression of its residuals know only the days before 2020. Sites too short
+    for a trend are left out.
+    """
+    daily, views = _daily_page_views(spark, data_dir), F.col("page_views")
+    is_held_out = F.col("traffic_date") >= HOLDOUT_START
+    trends = PAGE_VIEW_MODEL.fit(daily.withColumn("page_views", F.when(~is_held_out, views)))
+    scored = PAGE_VIEW_MODEL.predict(daily, trends).withColumn("plain_error", views - F.col("prediction"))
+
+    errors = Autoregression("residual", "traffic_date", SITE)
+    models = errors.fit(scored.withColumn("residual", F.when(~is_held_out, F.col("plain_error"))))
+    tested = errors.predict(scored.where(F.when(is_held_out, views).isNotNull()), models)
+    corrected = F.col("prediction") + F.col("correction")
+    results = [corrected.alias("prediction"), (views - corrected).alias("ar_error"), "plain_error"]
+    return tested.where(F.isnotnull("ar_order")).select(*SITE, "traffic_date", views, "ar_order", *results)
+
+
 def daily_page_views_imputed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gap-free daily page views in which outages and broken days are ``imputed`` from the site's model.
 

@@ -16,6 +16,7 @@ from seriesloom.operators.outliers import find_spikes, summarise_after_peak
 from seriesloom.operators.padding import in_time_order, pad_by_time, summarise_and_pad
 from seriesloom.operators.period_stats import attach_by_time, describe_by_time
 from seriesloom.operators.resample import summarise_by_buckets, summarise_by_time
+from seriesloom.operators.similarity import most_correlated
 from seriesloom.operators.smoothing import smooth
 from seriesloom.plans.prepare import REPORTING_START, SITE, count_optins, pad_optins
 from seriesloom.sources.exports import read_table
@@ -146,3 +147,9 @@ def shift_dates(spark: SparkSession, data_dir: str) -> DataFrame:
         add_period("optin_time", "1 year").alias("plus_year"),
         subtract_period("optin_time", "1 year").alias("minus_year"),
     )
+
+
+def most_correlated_sites(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each site, up to five others whose daily log opt-ins correlate with its own at 0.8 or more."""
+    daily = count_optins(read_table(spark, data_dir, "optins")).withColumn("optins", F.log1p("optins"))
+    return most_correlated(daily, "optins", keys=SITE, top=5, min_correlation=0.8)

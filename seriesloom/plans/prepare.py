@@ -54,6 +54,16 @@ def pad_optins(daily_counts: DataFrame, start: DateLike | None = None) -> DataFr
     return pad_by_time(drop_missing(daily_counts, "optin_time"), keys=SITE, fill=0, start=start)
 
 
+def log_optins_by_day(optins: DataFrame) -> DataFrame:
+    """Each site's gap-free days with ``log_optins``, which is ``ln(1 + optins)``."""
+    return pad_optins(count_optins(optins)).select(*SITE, "optin_time", F.log1p("optins").alias("log_optins"))
+
+
+def with_calendar_code(rows: DataFrame, sites: DataFrame) -> DataFrame:
+    """Add the ``calendar_code`` of each row's site; null for an unknown site."""
+    return rows.join(sites.select(*SITE, "calendar_code"), list(SITE), "left")
+
+
 def readable_hours(traffic: DataFrame) -> DataFrame:
     """The traffic rows whose hour text can be read, with that hour as ``hour_start``."""
     return drop_missing(parse_hours(traffic, "date_hour", "hour_start"), "hour_start")

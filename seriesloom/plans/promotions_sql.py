@@ -36,6 +36,11 @@ def _within_bounds(day: str) -> str:
     return f"{day} BETWEEN coalesce(first_day, {day}) AND coalesce(last_day, {day})"
 
 
+def is_promoted(site: str, day: str) -> str:
+    """Whether the day lies in a readable promotion of the site."""
+    return f"EXISTS (FROM ({_BOUNDS}) bounds WHERE bounds.site_id = {site} AND {_within_bounds(day)})"
+
+
 PROMOTION_SLICES = f"""
 WITH slices AS (
     SELECT promo_id, first_day, last_day, count(optin_time) AS members
@@ -48,9 +53,7 @@ FROM promotions LEFT JOIN slices USING (promo_id)
 
 PROMOTION_LIFT = f"""
 WITH days AS (
-    SELECT *, EXISTS (FROM ({_BOUNDS}) bounds
-                      WHERE bounds.site_id = daily.site_id AND {_within_bounds("date_hour::DATE")})
-                AS promoted
+    SELECT *, {is_promoted("daily.site_id", "date_hour::DATE")} AS promoted
     FROM ({DAILY_TRAFFIC}) daily WHERE date_hour IS NOT NULL)
 SELECT site_id, measure,
        count(amount) FILTER (promoted) AS promoted_days,

@@ -10,8 +10,21 @@ from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-
-from seriesloom.jobs import build, forecast_runs, loads, members, panel, pooled_model, revisions
+from pyspark.sql import functions as F
+
+from seriesloom.jobs import (
+    best_models,
+    build,
+    forecast_runs,
+    holiday_features,
+    loads,
+    members,
+    model_frame,
+    panel,
+    pooled_model,
+    revisions,
+    traffic_model,
+)
 from seriesloom.operators.filters import filter_by_time
 from seriesloom.plans.combined import joined_log_features
 from seriesloom.plans.prepare import HOLDOUT_START
@@ -71,6 +84,37 @@ def pooled_optins_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return pooled_model.score_optins(filter_by_time(features, HOLDOUT_START), output_dir)
 
 
+def formula_traffic_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly log page views from 2020 on, beside what a stored formula model of the earlier hours predicts."""
+    output_dir = new_workspace(spark, "traffic-model")
+    traffic_model.train_traffic_model(spark, data_dir, output_dir)
+    return traffic_model.score_traffic(spark, data_dir, output_dir)
+
+
+def best_model_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two months of opt-ins per site, from the stored model that did best on its last eight weeks."""
+    output_dir = new_workspace(spark, "best-models")
+    best_models.select_optin_models(spark, data_dir, output_dir)
+    return best_models.forecast_optins(spark, output_dir)
+
+
+def publish_model_frame(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored table of each site's opt-in history and future, with the features that a model needs."""
+    output_dir = new_workspace(spark, "model-frame")
+    model_frame.publish_frame(spark, data_dir, output_dir)
+    return model_frame.read_frame(spark, output_dir)
+
+
+def site_holiday_signature(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily opt-ins with their stored flags for the users' own holidays, as one digit each, and their sum."""
+    output_dir = new_workspace(spark, "holiday-signature")
+    holiday_features.publish_holiday_signature(spark, data_dir, output_dir)
+    flagged, columns = holiday_features.read_holiday_signature(spark, output_dir)
+    digits = F.array_join(F.array(*columns.values()).cast("array<string>"), "")
+    signed = flagged.withColumn("signature", digits).drop(*columns.values())
+    return signed.withColumn("holiday_count", F.length(F.replace("signature", F.lit("0"))))
+
+
 def _drain(job: Callable[[StreamRun], LiveTable], spark: SparkSession, data_dir: str) -> DataFrame:
     return job(StreamRun(spark, data_dir, new_workspace(spark, job.__name__))).wait()
 

@@ -3,6 +3,7 @@
 from seriesloom.plans import combined_sql, forecasts_sql, optins_sql, revenue_sql, traffic_sql
 from seriesloom.plans.combined_sql import TRAFFIC_EFFECT, site_means, traffic_slopes
 from seriesloom.plans.forecasts_sql import FITTED, TRAFFIC_DAYS, trend_models
+from seriesloom.plans.optins_sql import DAILY_OPTINS_PADDED
 from seriesloom.plans.prepare_sql import (
     READABLE_REVISIONS,
     READABLE_TRAFFIC,
@@ -11,6 +12,8 @@ from seriesloom.plans.prepare_sql import (
     each_day,
     strict,
 )
+from seriesloom.plans.promotions_sql import is_promoted
+from seriesloom.plans.traffic_sql import DAILY_TRAFFIC
 
 _BUILT = {
     "daily_optins_padded": (optins_sql.DAILY_OPTINS_PADDED, "optin_time"),
@@ -154,3 +157,74 @@ FROM days LEFT JOIN ({trend_models("FROM days WHERE date_hour < DATE '2020-01-01
      USING (site_id, season)
 WHERE date_hour >= DATE '2020-01-01'
 """
+
+_SITE_HOLIDAYS = """
+SELECT site_id, holiday_date AS optin_time, list(holiday_name) AS names
+FROM sites JOIN holiday_calendars USING (calendar_code) GROUP BY ALL
+"""
+
+SITE_HOLIDAY_SIGNATURE = f"""
+WITH flags AS (
+    SELECT coalesce(list(holiday_name ORDER BY holiday_name NULLS FIRST), []) AS flags
+    FROM (SELECT DISTINCT holiday_name FROM holiday_calendars))
+SELECT site_id, optin_time, optins,
+       array_to_string([if(list_position(names, flag) IS NULL, '0', '1') FOR flag IN flags], '') AS signature,
+       length(replace(signature, '0', ''))::INT AS holiday_count
+FROM ({DAILY_OPTINS_PADDED}) LEFT JOIN ({_SITE_HOLIDAYS}) USING (site_id, optin_time), flags
+"""
+
+_LOG_OPTINS = f"SELECT site_id, optin_time, ln(1 + optins) AS y FROM ({DAILY_OPTINS_PADDED})"
+_FUTURE_OPTIN_DAYS = f"""
+SELECT site_id, {each_day("max(optin_time) + 1", "max(optin_time) + INTERVAL 2 MONTH")} AS optin_time
+FROM optins GROUP BY site_id
+"""
+
+
+def _candidate_predictions(training: str, days: str) -> str:
+    """The ``days`` once for each candidate ``model``, with its ``place`` in the contest and what it ``predicted``."""
+    time = "optin_time - DATE '1970-01-01' AS t, dayofweek(optin_time) AS season"
+    return f"""
+    WITH seasons AS (
+        SELECT site_id, season, count(*) AS n, avg(t) AS mean_t, avg(y) AS mean_y, arg_max(y, t) AS latest,
+               regr_sxx(y, t) AS sxx, regr_sxy(y, t) AS sxy
+        FROM (SELECT *, {time} FROM ({training})) GROUP BY ALL),
+    wholes AS (
+        SELECT site_id, sum(n) AS train_days, sum(n * mean_y) / sum(n) AS mean, sum(sxy) / sum(sxx) AS slope
+        FROM seasons GROUP BY site_id)
+    SELECT days.*, train_days, unnest(range(5)) AS place,
+           unnest(['mean', 'weekday', 'trend_weekday', 'weekday_trends', 'last_week']) AS model,
+           unnest([mean, mean_y, mean_y + slope * (t - mean_t), mean_y + sxy / sxx * (t - mean_t), latest]) AS predicted
+    FROM (SELECT *, {time} FROM ({days})) days JOIN wholes USING (site_id) LEFT JOIN seasons USING (site_id, season)
+    """
+
+
+BEST_MODEL_FORECAST = f"""
+WITH series AS (
+    SELECT *, optin_time > max(optin_time) OVER (PARTITION BY site_id) - 56 AS held_out FROM ({_LOG_OPTINS})),
+errors AS (
+    SELECT site_id, place, sqrt(avg((y - predicted) ^ 2)) AS rmse
+    FROM ({_candidate_predictions("FROM series WHERE NOT held_out", "FROM series WHERE held_out")})
+    WHERE train_days >= 14 GROUP BY site_id, place),
+winners AS (
+    SELECT site_id, min(place) AS winner, arg_min(rmse, place) AS holdout_rmse
+    FROM (FROM errors QUALIFY rmse <= min(rmse) OVER (PARTITION BY site_id) + 1e-6) GROUP BY site_id)
+SELECT site_id, optin_time AS forecast_date, model, holdout_rmse, exp(predicted) - 1 AS prediction
+FROM ({_candidate_predictions("FROM series", _FUTURE_OPTIN_DAYS)}) LEFT JOIN winners USING (site_id)
+WHERE place = coalesce(winner, 0)
+"""
+
+PUBLISH_MODEL_FRAME = f"""
+WITH days AS (
+    SELECT site_id, optin_time, 'actual' AS type,
+           if(min(y) OVER site < max(y) OVER site, (y - avg(y) OVER site) / stddev_samp(y) OVER site, NULL) AS target
+    FROM ({_LOG_OPTINS}) WINDOW site AS (PARTITION BY site_id)
+    UNION ALL SELECT *, 'future', NULL FROM ({_FUTURE_OPTIN_DAYS})),
+delayed AS (SELECT site_id, date_hour::DATE + 63 AS optin_time, page_views FROM ({DAILY_TRAFFIC}))
+SELECT days.*, lag(target, 63) OVER in_order AS target_lag,
+       if(count(target) OVER earlier = 28, avg(target) OVER earlier, NULL) AS target_lag_mean,
+       page_views AS page_views_lag, strftime(optin_time, '%a') AS weekday, (names IS NOT NULL)::INT AS is_holiday,
+       {is_promoted("days.site_id", "days.optin_time")}::INT AS is_promoted
+FROM days LEFT JOIN delayed USING (site_id, optin_time) LEFT JOIN ({_SITE_HOLIDAYS}) USING (site_id, optin_time)
+WINDOW in_order AS (PARTITION BY site_id ORDER BY optin_time),
+       earlier AS (PARTITION BY site_id ORDER BY optin_time ROWS BETWEEN 90 PRECEDING AND 63 PRECEDING)
+"""

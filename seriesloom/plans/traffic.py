@@ -16,8 +16,9 @@ from seriesloom.operators.columns import across, drop_missing, parse_hours
 from seriesloom.operators.lags import autocorrelation_on_grid
 from seriesloom.operators.padding import pad_by_time, time_gaps
 from seriesloom.operators.period_stats import approx_median_by_time, describe_by_time
+from seriesloom.operators.periodogram import periodogram
 from seriesloom.operators.resample import named, summarise_by_buckets
-from seriesloom.operators.smoothing import smooth_on_grid
+from seriesloom.operators.smoothing import smooth, smooth_on_grid
 from seriesloom.plans.prepare import (
     MEASURE_RANGE,
     MEASURES,
@@ -31,6 +32,9 @@ from seriesloom.sources.exports import read_table
 
 REPORTING_ZONES = ("America/New_York", "Australia/Adelaide")
 
+# From the shortest cycle that hourly values can show up to two weeks.
+CYCLE_HOURS = range(3, 2 * clock.HOURS_PER_WEEK + 1)
+
 
 def daily_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """All three measures per site and day; one null value makes its sum null.
@@ -117,6 +121,20 @@ def network_hourly_lags(spark: SparkSession, data_dir: str) -> DataFrame:
     return autocorrelation_on_grid(hours, "page_views", "hour", with_pacf=True)
 
 
+def network_hourly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The page views of all sites together for every hour, 0 where there are none, with their exact trend."""
+    sums = total("page_views", skip_missing=True).alias("page_views")
+    hourly = _page_view_hours(spark, data_dir).groupBy("hour_start").agg(sums)
+    return smooth(pad_by_time(hourly, "hour", fill=0), "page_views")
+
+
+def irregular_periodogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each site's unpadded hourly page views each cycle from three hours to two weeks explains."""
+    hourly = _page_view_hours(spark, data_dir).groupBy(*SITE, "hour_start").agg(total("page_views").alias("views"))
+    powers = periodogram(hourly, "views", "hour", CYCLE_HOURS, keys=SITE)
+    return powers.withColumn("period", F.col("period").cast("int")).toDF(*SITE, "period_hours", "hour_count", "power")
+
+
 def approx_hourly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Page views for every hour of each site, with a trend within 1% of a deviation of exact."""
     hours = _page_view_hours(spark, data_dir)

@@ -99,3 +99,19 @@ SELECT site_id, zone, local_date, day_start_utc, (epoch(day_end_utc - day_start_
        coalesce(sum(organic_searches), 0)::BIGINT AS organic_searches, coalesce(sum(sessions), 0)::BIGINT AS sessions
 FROM days LEFT JOIN hours USING (site_id, zone, local_date) GROUP BY ALL
 """
+
+IRREGULAR_PERIODOGRAM = f"""
+WITH observed AS (
+    SELECT site_id, date_diff('hour', min(hour_start) OVER site, hour_start) AS t, page_views,
+           page_views - avg(page_views) OVER site AS y
+    FROM ({HOURLY_TRAFFIC_PADDED}) WHERE page_views IS NOT NULL WINDOW site AS (PARTITION BY site_id)),
+sums AS (
+    SELECT site_id, p, count(*) AS hour_count, sum(y * y) AS yy, sum(y * c) AS yc, sum(y * s) AS ys,
+           sum(c * c) AS cc, sum(c * s) AS cs, sum(s * s) AS ss,
+           min(page_views) < max(page_views) AND max(2 * t % p) > 0 AS is_defined
+    FROM (SELECT *, cos(2 * pi() * t / p) AS c, sin(2 * pi() * t / p) AS s FROM observed, range(3, 337) periods(p))
+    GROUP BY site_id, p)
+SELECT site_id, p::INT AS period_hours, hour_count,
+       if(is_defined, (yc * yc * ss - 2 * yc * ys * cs + ys * ys * cc) / (cc * ss - cs * cs) / yy, NULL) AS power
+FROM sums
+"""

@@ -10,8 +10,9 @@ from __future__ import annotations
 import logging
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from contextlib import closing
+from functools import partial
 
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
@@ -95,30 +96,44 @@ def read_note(spark: SparkSession, path: str) -> str:
         return bytes(stream.readAllBytes()).decode()
 
 
-def write_once(rows: DataFrame, folder: str, partition_by: Sequence[str] = (), *, origin: str = "") -> None:
-    """Write the rows as a Parquet folder, unless an earlier run already completed it.
+def is_made_from(spark: SparkSession, folder: str, origin: str) -> bool:
+    """Whether an earlier run completed the folder.
 
     ``origin`` describes the input and settings. A finished folder with another origin is an error, since
     keeping it would pass off an old result as the new one.
     """
-    spark, note = rows.sparkSession, child(folder, _ORIGIN)
-    if is_written(spark, folder):
-        stored = read_note(spark, note) if is_file(spark, note) else ""
-        if stored != origin:
-            raise FileExistsError(f"{folder} was made from {stored!r}, not from {origin!r}; choose a new folder")
-        _log.info("keeping %s, which an earlier run completed", folder)
+    if not is_written(spark, folder):
+        return False
+    note = child(folder, _ORIGIN)
+    stored = read_note(spark, note) if is_file(spark, note) else ""
+    if stored != origin:
+        raise FileExistsError(f"{folder} was made from {stored!r}, not from {origin!r}; choose a new folder")
+    _log.info("keeping %s, which an earlier run completed", folder)
+    return True
+
+
+def create_once(spark: SparkSession, folder: str, write: Callable[[str], None], *, origin: str = "") -> None:
+    """Let ``write`` fill a hidden folder and then give it its name, unless it :func:`is_made_from` the origin."""
+    if is_made_from(spark, folder, origin):
         return
     if exists(spark, folder):
         raise FileExistsError(f"{folder} exists but is not a complete result; move it away first")
     unfinished = _unfinished_beside(spark, folder)
-    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-    writer.parquet(unfinished, partitionBy=list(partition_by) or None)
+    write(unfinished)
+    if not is_written(spark, unfinished):
+        write_note(spark, child(unfinished, _DONE_MARKER), "")
     if origin:
         write_note(spark, child(unfinished, _ORIGIN), origin)
     rename(spark, unfinished, folder)
     _log.info("wrote %s", folder)
 
 
+def write_once(rows: DataFrame, folder: str, partition_by: Sequence[str] = (), *, origin: str = "") -> None:
+    """Write the rows as a Parquet folder, under the rules of :func:`create_once`."""
+    write = partial(rows.write.parquet, partitionBy=list(partition_by) or None)
+    create_once(rows.sparkSession, folder, write, origin=origin)
+
+
 def store(rows: DataFrame, folder: str, partition_by: Sequence[str] = (), *, origin: str = "") -> DataFrame:
     """:func:`write_once`, and then the rows as they are stored."""
     write_once(rows, folder, partition_by, origin=origin)

@@ -47,7 +47,7 @@ COLUMNS = {
     "kpi_readings": {"site_id": _LONG, "metric": _TEXT, "observed_on": _DATE, "reading": pa.float64()},
     "undated_series": {"series_id": _LONG, "site_id": _LONG, "amounts": pa.list_(_LONG)},
     "holiday_calendars": {"calendar_code": _TEXT, "holiday_date": _DATE, "holiday_name": _TEXT},
-    "events": {"event_id": _LONG, "ts": _STAMP, "event_type": _TEXT, "value": pa.float64()},
+    "events": {"event_id": _LONG, "ts": _STAMP, "event_type": _TEXT, "value": pa.float64(), "user_id": _LONG},
 }
 
 BAD_HOURS = [
@@ -218,4 +218,5 @@ def _events(rng: random.Random) -> list[tuple]:
     offsets = [timedelta(hours=hours, microseconds=shift) for hours in (0, 1, 4, 5, 9) for shift in (-1, 0, 1)]
     values = [None, math.nan, 1.0, 1.0, -2.5, 7.25]
     rows = [(1, starts[kind] + rng.choice(offsets), kind, rng.choice(values)) for kind in [*starts] * 30]
-    return [*rows, (2, None, "view", 1.0), (3, None, "undated", 1.0)]
+    rows += [(2, None, "view", 1.0), (3, None, "undated", 1.0)]
+    return [(*row, place % 4 or None) for place, row in enumerate(rows)]

@@ -5,21 +5,24 @@ from __future__ import annotations
 import numpy as np
 
 
+def loess_at(times, time: float, span: float = 0.75) -> np.ndarray:
+    """The weights that turn values into their trend at one time, from one weighted fit."""
+    offsets = np.asarray(times, dtype=float) - time
+    rank = int(span * len(offsets))
+    bandwidth = np.sort(np.abs(offsets))[rank - 1] if rank else 0
+    near = np.abs(offsets) < bandwidth
+    if len(np.unique(offsets[near])) < 3:
+        return np.full(len(offsets), np.nan)
+    root = (1 - np.abs(offsets[near] / bandwidth) ** 3) ** 1.5
+    design = np.vander(offsets[near] / np.abs(offsets[near]).max(), 3) * root[:, None]
+    weights = np.zeros(len(offsets))
+    weights[near] = np.linalg.pinv(design)[-1] * root
+    return weights
+
+
 def loess_matrix(times, span: float = 0.75) -> np.ndarray:
-    """The matrix that turns values into their trend, from one weighted fit per point."""
-    times = np.asarray(times, dtype=float)
-    rank = int(span * len(times))
-    matrix = np.full((len(times), len(times)), np.nan)
-    for point, time in enumerate(times):
-        offsets = times - time
-        bandwidth = np.sort(np.abs(offsets))[rank - 1] if rank else 0
-        near = np.abs(offsets) < bandwidth
-        if len(set(times[near])) >= 3:
-            root = (1 - np.abs(offsets[near] / bandwidth) ** 3) ** 1.5
-            design = np.vander(offsets[near] / np.abs(offsets[near]).max(), 3) * root[:, None]
-            matrix[point] = 0
-            matrix[point, near] = np.linalg.pinv(design)[-1] * root
-    return matrix
+    """The matrix that turns values into their trend at each of their times."""
+    return np.reshape([loess_at(times, time, span) for time in times], (len(times), len(times)))
 
 
 def correlations(y, x, max_lag: int) -> np.ndarray:

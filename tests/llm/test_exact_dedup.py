@@ -7,11 +7,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from seriesloom.llm import execution
+from seriesloom.llm import execution, queries
 from seriesloom.llm.exact_dedup import DigestIndex, drop_repeats, mark_repeats
 from seriesloom.llm.perfect_hash import PerfectHash
 from tests.llm.support import ODD_TEXTS, documents, lower_ascii, table
-from tests.support import rows_of, settings
+from tests.support import executed_steps, rows_of, settings
 
 DOCS = "doc_id bigint, text string"
 
@@ -69,6 +69,15 @@ def test_only_the_wanted_texts_of_a_history_are_shuffled(spark, monkeypatch, cap
         assert rows_of(marked.select("doc_id", "keep_id")) == [(900, 7), (901, 8), (902, 902)]
 
 
+def test_dropping_shuffles_no_text_and_takes_text_ids_that_different_texts_share(spark):
+    rows = [(f"id{n:02}", f"Text {n % 30}") for n in range(40)] + [("id00", "its other text"), ("id39", "TEXT 1")]
+    docs = table(spark, rows, "doc_id string, text string")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        kept = drop_repeats(docs, queries.index_upper_ids(docs))
+        assert executed_steps(kept, "Exchange", "shuffleRecordsWritten") == []
+    assert rows_of(kept) == sorted(set(rows[10:]) - {("id31", "Text 1")})
+
+
 def test_odd_rows_and_empty_tables(spark):
     rows = [(5, "a", "x")] * 2 + [(None, "a", "y"), (None, "b", "z"), (None, "b", "z"), (1, None, "n"), (2, "", "e")]
     docs = table(spark, rows, f"{DOCS}, kept string")

@@ -1,5 +1,7 @@
 """Held-out accuracy and rejection, on made-up languages."""
 
+import re
+
 import numpy as np
 import pytest
 
@@ -23,6 +25,25 @@ def model(training):
     return LanguageModel.fit(training, max_passages=3000)
 
 
+def test_scores_match_a_loop_over_every_subword(spark, model):
+    def chances(text):
+        words, vectors = re.findall(r"[A-Za-z\x80-\U0010ffff]+", text), []
+        for word in (f" {word.lower()} ".encode() for word in words):
+            for subword in (word[start : start + n] for n in range(2, 6) for start in range(len(word) - n + 1)):
+                mixed = 0
+                for byte in subword:
+                    mixed = (mixed + byte) * 0x9E3779B1 % 2**32
+                vectors.append(model.embeddings[:, mixed >> 16])
+        logits = model.weights @ np.mean(vectors, axis=0, dtype=float)
+        odds = np.exp((logits - logits.max()) * model.sharpness * min(len(words), 64) ** model.growth)
+        return odds / odds.sum()
+
+    texts = ["na", "x", "KA zu-ДА 12", "Ünï çödé 世界 🙂", prose(0, 400, " ".join(SYLLABLES.values()))]
+    for text, (_, _, lang, score, _) in zip(texts, rows_of(model.predict(documents(spark, texts))), strict=True):
+        assert score == pytest.approx(chances(text)[model.languages.index(lang)], abs=1e-4)
+        assert score == pytest.approx(chances(text).max(), abs=1e-4)
+
+
 def test_unseen_texts_are_identified_and_foreign_ones_rejected(spark, model):
     texts = [prose(1000 + n, 3 + n, syllables).upper() for syllables in SYLLABLES.values() for n in range(30)]
     docs = documents(spark, [*texts, prose(0, 50, "αβ γδ εζ ηθ")])

@@ -1,10 +1,12 @@
 """Licence texts are recognised however they are laid out, and only if their terms are unchanged."""
 
+import hashlib
 import textwrap
 
 import pytest
 
-from seriesloom.llm.license_texts import TEXTS
+from seriesloom.llm import licenses
+from seriesloom.llm.license_texts import TEXTS, long_texts
 from seriesloom.llm.licenses import scan_licenses
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose, table
 from tests.support import plan_of, rows_of
@@ -26,6 +28,43 @@ def test_reworded_layouts_match_and_changed_terms_do_not(spark):
     assert [found[n].license_id for n in range(len(cases))] == [license_id for _, license_id in cases]
 
 
+def test_only_the_claim_is_taken_from_a_copyright_line(spark):
+    mit, reserved = " ".join(TEXTS["MIT"].split()), "LicenseRef-all-rights-reserved"
+    cases = {
+        f"Copyright 2020 Acme. Commercial use is forbidden.\n{TEXTS['MIT']}": (None, []),
+        "Copyright 2020 Acme. Licensed under the MIT License.": ("MIT", ["MIT"]),
+        f"Copyright (c) 2020 Acme. {mit}": ("MIT", ["MIT"]),
+        f"Copyright (c) 2020 Acme {mit}": ("MIT", ["MIT"]),
+        "Copyright 2020 Acme. All rights reserved.": (reserved, [reserved]),
+        f"© 2019 J. R. Doe, Acme Inc. <a@b.test>. © 2020 Roe. All rights reserved.{TEXTS['MIT']}": ("MIT", [reserved]),
+    }
+    assert [row[2:] for row in rows_of(scan_licenses(documents(spark, cases)))] == list(cases.values())
+
+
+def test_long_licences_match_as_published_and_not_with_a_changed_word(spark):
+    texts = long_texts()
+    assert {"Apache-2.0", "GPL-2.0-only", "GPL-3.0-only", "LGPL-3.0-only", "MPL-2.0"} <= set(texts)
+    filled_in = texts["Apache-2.0"].replace("[yyyy] [name of copyright owner]", "2020 Acme Example, Inc.")
+    cases = [*texts.values(), filled_in, texts["Apache-2.0"].partition("APPENDIX")[0]]
+    cases += [text.replace(" not ", " ", 1) for text in texts.values()]
+    found = [license_id for _, _, license_id, _ in rows_of(scan_licenses(documents(spark, cases)))]
+    assert found == [*texts, "Apache-2.0", "Apache-2.0", *[None] * len(texts)]
+
+
+def test_digests_are_those_of_the_letters_and_digits_of_the_terms(spark):
+    def digest(terms):
+        terms = (terms or "").lower()
+        for spelling, standard in licenses._SPELLINGS.items():
+            terms = terms.replace(spelling, standard)
+        letters = "".join(filter(str.isalnum, terms)).replace("copyrightowner", "copyrightholder")
+        return hashlib.sha256(letters.encode()).hexdigest() if letters else None
+
+    terms = [*ODD_TEXTS[1:], TEXTS["ISC"], prose(0, 300), "Whilst the Copyright\nOwner & centre AUTHORISE a licence"]
+    texts = [f"{CLAIMS[n % 3]}\n # (a) {text}" for n, text in enumerate(terms) if digest(text)]
+    found = [row[1] for row in rows_of(scan_licenses(documents(spark, [*terms, *texts])))]
+    assert found == [*map(digest, terms), *filter(None, map(digest, terms))]
+
+
 def test_notices_are_found_on_any_line(spark):
     lines = ["Licensed under CC BY-NC 4.0.", prose(0, 30_000), "  released UNDER the MIT licence"]
     lines.append("All rights reserved.")

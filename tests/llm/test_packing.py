@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 
 from seriesloom.llm import encoding, packing
 from seriesloom.llm.encoding import Encoding
-from seriesloom.llm.mixture import UNIT, plan_phases, turns_of
+from seriesloom.llm.mixture import Route, plan_quotas, turns_of
 from seriesloom.llm.packing import assemble_sequences, pack_mixture
 from tests import support
 from tests.llm.support import ODD_TEXTS, prose, table
@@ -32,22 +32,45 @@ def word_bpe():
     return Encoding.from_file(tokenizer_path(), end_id=1, by_word=True)
 
 
+def one_window(tokens, quotas, deficits, first=0, width=8):
+    """The numbers of the queues that send a window's tokens, by a round-robin that keeps its deficits."""
+    if width == 1 or not tokens:
+        return [first] * tokens
+    half = width // 2
+    credit = deficits[first, width] + tokens * sum(quotas[first : first + half])
+    sends, deficits[first, width] = divmod(credit, sum(quotas[first : first + width]))
+    halves = (sends, first), (tokens - sends, first + half)
+    return [queue for share, start in halves for queue in one_window(share, quotas, deficits, start, half)]
+
+
 @settings(deadline=None)
-@given(st.lists(st.tuples(st.integers(0, 90), st.sampled_from([0, 0.03, 1, 2.5])), max_size=5), st.integers(1, 20))
-def test_resuming_anywhere_matches_one_sequential_run(queues, window):
-    sizes, weights = [size for size, _ in queues], [weight for _, weight in queues]
-    phases, stream, deficits, sent = plan_phases(sizes, weights, window), [], Counter(), Counter()
-    for phase in phases:
-        assert sum(queue.quantum for queue in phase.queues) == window * UNIT
-        for number, queue in list(enumerate(phase.queues)) * phase.cycles:
-            deficits[number] += queue.quantum
-            while deficits[number] >= UNIT and sent[number] < sizes[number]:
-                stream.append((number, sent[number]))
-                deficits[number], sent[number] = deficits[number] - UNIT, sent[number] + 1
-    assert len(stream) == sum(sizes)
-    for in_stream, (number, place) in enumerate(stream):
-        (turn_in_queue,), (turn_in_stream,) = turns_of(phases, number, place, place + 1)
-        assert turn_in_stream + place - turn_in_queue == in_stream
+@given(st.lists(st.integers(0, 60), max_size=8), st.integers(1, 20), st.integers(0, 50))
+def test_resuming_anywhere_matches_one_sequential_run(quotas, window, phase):
+    stream, deficits, sent = [], Counter(), Counter()
+    while left := sum(quotas) - len(stream):
+        stream += one_window(min(left, window - (phase + len(stream)) % window), quotas, deficits)
+    assert Counter(stream) == Counter(dict(enumerate(quotas)))
+    for in_stream, turn in enumerate(stream, phase):
+        groups = [sum(quotas[turn >> level << level :][: 1 << level]) for level in range(4)]
+        route, place = Route(phase, 5, turn, groups), 5 + sent[turn]
+        for start, stop in ((place, place + 1), (0, 99)):
+            in_queue, turn_in_stream = turns_of(route, window, start, stop)
+            own = np.searchsorted(in_queue, place, side="right") - 1
+            assert turn_in_stream[own] + place - in_queue[own] == in_stream
+        sent[turn] += 1
+
+
+def test_deficits_stay_exact_after_trillions_of_tokens():
+    first, second, window = 3 * 10**13 + 7, 10**14 + 1, 2048
+    (in_queue,), (in_stream,) = turns_of(Route(0, 0, 0, [first, first + second]), window, first - 999, first - 998)
+    assert in_stream % window == 0 and in_queue == int(in_stream) * first // (first + second)
+
+
+def test_the_others_go_on_by_their_weights_when_a_source_runs_dry():
+    assert list(plan_quotas({"a": 10, "b": 100, "c": 100}, {"a": 1, "b": 2, "c": 0.5})) == [
+        *(("a", 0, 0, 10), ("b", 0, 0, 20), ("c", 0, 0, 5)),
+        *(("b", 35, 20, 80), ("c", 35, 5, 20), ("c", 135, 25, 75)),
+    ]
 
 
 def test_remembered_words_give_the_tokenizers_ids(word_bpe, monkeypatch):
@@ -70,7 +93,7 @@ def test_plain_words_may_skip_the_tokenizers_first_steps(word_bpe):
 def test_pieces_give_back_every_document_and_fill_every_sequence(spark, name, by_word):
     texts = [*ODD_TEXTS, *TRICKY_TEXTS, *(prose(seed, 5 * seed) for seed in range(30)), prose(99, 5000)]
     docs = table(spark, [(n, text, [None, "a", "b", "c", "d"][n % 5]) for n, text in enumerate(texts)], DOCS, 3)
-    packed = pack_mixture(docs, Encoding.from_file(tokenizer_path(name), 1, by_word=by_word), length=64, max_queues=3)
+    packed = pack_mixture(docs, Encoding.from_file(tokenizer_path(name), 1, by_word=by_word), length=64)
     pieces, tokenizer = packed.collect(), Tokenizer.from_file(str(tokenizer_path(name)))
 
     def joined(owner, place):
@@ -106,22 +129,18 @@ def test_sequences_hold_the_target_mixture_however_the_work_is_split(spark, word
         assert sorted(again.collect()) == sorted(pieces)
 
 
-@pytest.mark.parametrize(("n_sources", "options"), [(160, {}), (8, {"max_queues": 2})])
-def test_sources_without_a_queue_of_their_own_keep_their_shares(spark, word_bpe, n_sources, options):
+@pytest.mark.parametrize("n_sources", [160, 8])
+def test_any_number_of_sources_keep_their_shares(spark, word_bpe, n_sources):
     rows = [(n, prose(n, 30 + n % 8 * 10), f"source{n % n_sources}") for n in range(200)]
-    pieces = pack_mixture(table(spark, rows, DOCS), word_bpe, length=512, **options).collect()
+    pieces = pack_mixture(table(spark, rows, DOCS), word_bpe, length=512).collect()
     tokens = np.zeros((max(piece.sequence_id for piece in pieces) + 1, n_sources))
     for piece in pieces:
         tokens[piece.sequence_id, piece.doc_id % n_sources] += piece.length
     turns = 512 * tokens.sum(axis=0) / tokens.sum()
     errors = tokens[:-1] - turns
-    worst = np.abs([errors, np.cumsum(errors, axis=0)]).max(axis=(0, 1))
-    shared = sorted(range(n_sources), key=lambda n: (-turns[n], str(n)))[options.get("max_queues", 128) :]
-    assert worst[shared].max() <= 4
-    # With any source, a turn may fall on the other side of a sequence's edge.
-    assert (worst <= np.maximum(4, turns + 1)).all()
+    assert np.abs([errors, np.cumsum(errors, axis=0)]).max() <= 3
     with support.settings(spark, {"spark.sql.shuffle.partitions": "1"}):
-        again = pack_mixture(table(spark, rows[::-1], DOCS, 4), word_bpe, length=512, **options)
+        again = pack_mixture(table(spark, rows[::-1], DOCS, 4), word_bpe, length=512)
         assert sorted(again.collect()) == sorted(pieces)
 
 

@@ -7,16 +7,19 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from seriesloom.llm.html_lines import FURNITURE, page_lines
+from seriesloom.llm import page_pairs
+from seriesloom.llm.html_lines import FURNITURE, PROSE, UNDECIDED, page_lines
 from seriesloom.llm.page_diff import common_subsequence, extract_main_text
 from tests.llm.support import ODD_TEXTS, by_id, prose, table
-from tests.support import rows_of, settings
+from tests.support import MANY_PARTITIONS, rows_of, settings
 
 PAGES = "page_id bigint, url string, html string"
 ARTICLE = """<h1>Fish &amp; chips</h1><p>One <b>bold</b>ly
  <a href='/x?a>b'>linked</a>&nbsp;line<p>1 < 2&#33;<br>End</p>"""
 SCRAPS = [*"<>/&#;='\" x", "<p>", "<div>", "</div>", "<h1>", "<td>", "<b>", "</b>", "<!--", "<nav>"]
 ARTICLE_LINES = ["Fish & chips", "One boldly linked line", "1 < 2!", "End"]
+TOPICS = ["related-work", "binary-search", "social-policy", "navigation", "ad-hoc-networks"]
+BOXES = ["id=comments", "class=ad-slot-2", "class=related-posts", "class='wide social-share'", "role=navigation"]
 
 
 def template(body):
@@ -43,6 +46,22 @@ def test_markup_sets_the_furniture_apart(layout):
     assert [text for text, role in page_lines(layout.format(ARTICLE)) if role != FURNITURE] == ARTICLE_LINES
 
 
+@pytest.mark.parametrize(
+    ("inside", "role"),
+    [
+        *((f'<section id="{name}"><p>Buy at 42 now</section>', UNDECIDED) for name in TOPICS),
+        ('<p>Buy at <span class="share-price">42</span> now', PROSE),
+        ('<p>Buy at <a class="search" href="/">42</a> now', PROSE),
+        *((f"<div {name}><p>Buy at 42 now</div>", FURNITURE) for name in BOXES),
+    ],
+)
+def test_inside_an_article_only_an_explicit_name_marks_furniture(inside, role):
+    assert page_lines(f"<article class='category-social'><h2>Title</h2>{inside}</article>") == [
+        ("Title", PROSE),
+        ("Buy at 42 now", role),
+    ]
+
+
 @given(st.lists(st.sampled_from(SCRAPS)))
 def test_any_markup_gives_trimmed_lines(parts):
     assert all(text and text == " ".join(text.split()) for text, _ in page_lines("".join(parts)))
@@ -100,40 +119,52 @@ def test_every_copy_and_version_in_a_long_run_loses_the_template_and_keeps_the_a
     assert pages == [*expected, (300, "Rain.", 0), (301, "Rain.", 199), (302, "Rain.", 299)]
 
 
-def test_a_host_of_only_versions_pairs_short_articles_but_not_a_print_view(spark):
-    story = prose(1, 200)
-    rows = [("page", "http://a.test/story", story), ("print", "http://a.test/story-print", f"{story}<br>Printed")]
-    rows += [(word, f"http://b.test/{word}", f"{story}<br>{word}") for word in ("rain", "sun")]
-    pages = extract_main_text(table(spark, rows, "page_id string, url string, html string"))
-    assert rows_of(pages.select("page_id", "text", "partner_id")) == [
-        ("page", story, None),
-        ("print", f"{story}\nPrinted", None),
-        ("rain", "rain", "sun"),
-        ("sun", "sun", "rain"),
-    ]
-
-
-def test_partners_of_slowly_changing_pages_match_a_search_of_all_pairs(spark):
+def test_no_version_of_a_page_erases_its_article(spark):
+    story, more, poem = prose(1, 200), prose(2, 60), "<br>".join(prose(n, 3) for n in range(40))
+    bodies = {
+        "http://a.test/story": story,
+        "http://a.test/story-full": f"{story}<br>{prose(3, 900)}<br>Views 3",
+        "http://a.test/story?c=1": f"{story}<br>{more}",
+        "http://a.test/weather": "Rain.",
+    }
+    alone = {
+        "http://b.test/story": f"{story}<br>Views 1",
+        "http://b.test/amp/story": f"{story}<br>Views 2",
+        "http://c.test/story": story,
+        "http://c.test/story-print": f"{story}<br>Printed",
+        **{f"http://d.test/poem/{n}": f"{poem}<br>Views {n}" for n in range(9)},
+        **{f"http://e.test/story/{n}": f"{story}<br>Views {n}" for n in range(9)},
+    }
+    rows = [(url, url, template(body)) for url, body in bodies.items()] + [(url, url, alone[url]) for url in alone]
+    pages = by_id(extract_main_text(table(spark, rows, "page_id string, url string, html string")), "url")
+    assert {url: page.text for url, page in pages.items()} == {
+        url: body.replace("<br>", "\n") for url, body in (bodies | alone).items()
+    }
+    assert all((page.partner_id is None) == (url in alone) for url, page in pages.items())
+
+
+def test_a_long_notice_on_every_page_is_template_even_beside_short_articles(spark):
+    rows = [(n, f"http://a.test/{n}", f"{prose(n, 20)}<br>{prose(99, 400)}") for n in range(6)]
+    pages = extract_main_text(table(spark, [*rows, (6, "http://a.test/3a", "")], PAGES))
+    assert rows_of(pages.select("page_id", "text")) == [*((n, prose(n, 20)) for n in range(6)), (6, "")]
+
+
+@pytest.mark.parametrize(("partitions", "block_pages"), [("1", 8192), ("5", 3)])
+def test_partners_match_a_walk_past_each_run_of_versions(spark, monkeypatch, partitions, block_pages):
     rng, rows, expected = random.Random(0), [], []
-    for host, pace in enumerate([0, 0.05, 0.2, 0.9]):
-        pages, start = [], 0
-        for n, path in enumerate(sorted(f"/{rng.randrange(32):05b}" for _ in range(80)), 1000 + 100 * host):
-            start += rng.random() < pace
-            lines = [f"line {line:04}" for line in [*range(start, start + rng.randint(48, 50)), n]]
-            rows.append((n, f"http://{host}.test{path}", "<br>".join(lines)))
-            pages.append((n, path, set(lines)))
-        for n, path, lines in pages:
-            ranks = []
-            for m, other_path, others in pages:
-                is_version = max(len(lines - others) / len(lines), len(others - lines) / len(others)) <= 0.1
-                if not is_version or path != other_path:
-                    common = os.path.commonprefix([f"{path} {n}", f"{other_path} {m}"])
-                    ranks.append((is_version, -len(common), abs(m - n), m))
-            expected.append((n, min(ranks)[-1]))
-    for partitions in ("1", "13"):
-        cuts = {"spark.sql.shuffle.partitions": partitions, "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-        with settings(spark, cuts):
-            assert rows_of(extract_main_text(table(spark, rows, PAGES, 2)).select("page_id", "partner_id")) == expected
+    for host, pace in enumerate([0, 0.02, 0.2, 0.9]):
+        pages, article = [], 0
+        for n, path in enumerate(sorted(f"/{number:08b}" for number in rng.sample(range(256), 80)), 100 * host):
+            article += rng.random() < pace
+            rows.append((n, f"http://{host}.test{path}", template(f"{prose(article, 30)}<br>Seen {n}")))
+            pages.append((n, path, article))
+        for n, path, article in pages:
+            earlier, later = ([page for page in pages if side * (page[2] - article) > 0] for side in (-1, 1))
+            ranks = [(-len(os.path.commonprefix([path, other])), m) for m, other, _ in earlier[-1:] + later[:1]]
+            expected.append((n, min(ranks)[1] if ranks else None))
+    monkeypatch.setattr(page_pairs, "_BLOCK_PAGES", block_pages)
+    with settings(spark, {**MANY_PARTITIONS, "spark.sql.shuffle.partitions": partitions}):
+        assert rows_of(extract_main_text(table(spark, rows, PAGES, 2)).select("page_id", "partner_id")) == expected
 
 
 def test_odd_tables(spark):

@@ -43,9 +43,12 @@ def test_each_stage_takes_effect(spark, data_dir):
 def test_stages_take_odd_and_empty_tables(spark, data_dir, name, stage):
     clean = (1, prose(7, 20_000), None, None, None, "own")
     docs = table(spark, [clean, clean, (None,) * 6, (2, "", "en", "a", 0, "own")], DOCS)
-    ids = [row.doc_id for row in stage(spark, docs, data_dir).collect()]
+    rows = stage(spark, docs, data_dir).collect()
+    ids = [row.doc_id for row in rows]
     if name == "packing":
-        assert set(ids) == {1, 2, None}
+        assert set(ids) == {1, 2, None} and [row.length for row in rows if row.doc_id != 1] == [1, 1]
     else:
         assert ids.count(1) == (1 if name.endswith("dedup") else 2)
+        null_and_empty = {"quality": [(0, 0), (1, 1)], "exact_dedup": [(0, 1)]}.get(name, [(1, 1)])
+        assert (ids.count(None), ids.count(2)) in null_and_empty
     assert stage(spark, docs.limit(0), data_dir).collect() == []

@@ -1,10 +1,16 @@
 """The ranker orders documents it has not seen, and cuts fall at the right quantile."""
 
+import math
+import re
+import string
+from itertools import pairwise
+
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from seriesloom.llm.quality import QualityCut, QualityRanker, preferences_from_labels
-from tests.llm.support import ODD_TEXTS, documents, prose, table
+from tests.llm.support import ODD_TEXTS, documents, lower_ascii, prose, table
 from tests.support import rows_of
 
 
@@ -25,6 +31,33 @@ def test_preferences_alone_teach_the_order(spark):
     assert [strength for _, _, strength in rows_of(ranker.add_strength(docs.repartition(5)))] == strengths
 
 
+def signals_by_hand(text):
+    text, words = text or "", re.findall(r"[a-z0-9\x80-\U0010ffff]+", lower_ascii(text))
+    kinds = string.ascii_uppercase, string.digits, ".", ",", "\n", set(string.punctuation) - set(".,")
+    shares = [sum(character in kind for character in text) / (len(text.encode()) + 30) for kind in kinds]
+    lengths = [len(word.encode()) for word in words]
+    counts = [sum(n <= 3 for n in lengths), sum(n > 12 for n in lengths), sum(a == b for a, b in pairwise(words))]
+    for length in (1, 2, 4):
+        phrases = list(zip(*(words[skip:] for skip in range(length))))
+        counts.append(len(phrases) - len(set(phrases)))
+    shares += [count / (len(words) + 5) for count in counts]
+    levels = pairwise([0, 0.02, 0.06, 0.15, 0.4, 1])
+    bands = [min(max((share - low) / (high - low), 0), 1) for low, high in levels for share in shares]
+    return np.array([*bands, math.log1p(len(words)) / 10, 5 / (len(words) + 5)])
+
+
+def test_the_weights_minimise_the_loss_and_score_any_text_like_a_plain_loop(spark):
+    texts = [*(prose(n, 50) if n % 2 else spoiled(n) for n in range(20)), *ODD_TEXTS, prose(0, 100_000)]
+    pairs, docs = [(n + 1, n) for n in range(0, 20, 2)], documents(spark, texts)
+    ranker = QualityRanker.fit(docs, table(spark, pairs, "winner bigint, loser bigint"), penalty=0.1)
+    weights, signals = np.array(ranker.weights), list(map(signals_by_hand, texts))
+    margins = [signals[winner] - signals[loser] for winner, loser in pairs]
+    pull = sum(margin / (1 + math.exp(margin @ weights)) for margin in margins)
+    assert 0.1 * weights == pytest.approx(pull, abs=1e-8)
+    strengths = [strength for _, _, strength in rows_of(ranker.add_strength(docs))]
+    assert strengths == pytest.approx([row @ weights for row in signals]) and strengths[20] != 0
+
+
 def test_labels_give_few_pairs_each(spark):
     labels = [(n, int(n % 3 > 0)) for n in range(900)] + [(1, 1), (None, 0), (1000, None)]
     pairs = preferences_from_labels(table(spark, labels, "doc_id bigint, quality int"), rivals=2).collect()

@@ -1,9 +1,16 @@
-"""The corpus queries on the sample tables: against their SQL, or by held-out accuracy."""
+"""The corpus queries on the sample tables: against their SQL or a plain loop, or by held-out accuracy."""
 
+import zlib
+from html.parser import HTMLParser
+
+import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from seriesloom.llm import queries, queries_sql
 from seriesloom.sources.exports import read_table
+from tests.llm.support import by_id
+from tests.llm.test_simhash import fingerprint
 from tests.support import assert_same_rows, run_sql
 
 
@@ -24,3 +31,62 @@ def test_held_out_accuracy(spark, data_root, query, truth, is_right):
     data_dir = str(data_root / "sf0.01")
     held_out = query(spark, data_dir).where("held_out").join(read_table(spark, data_dir, truth), "doc_id")
     assert held_out.selectExpr(f"avg(int({is_right}))").first()[0] > 0.98
+
+
+@pytest.fixture(scope="module")
+def small_dir(data_root):
+    return str(data_root / "sf0.001")
+
+
+@pytest.fixture(scope="module")
+def texts(spark, small_dir):
+    return {doc_id: doc.text for doc_id, doc in by_id(read_table(spark, small_dir, "documents")).items()}
+
+
+class ArticleReader(HTMLParser):
+    """The lines of a page's ``article`` element, which is where the sample pages keep their main text."""
+
+    def __init__(self, page):
+        super().__init__()
+        self.lines = [""]
+        self.feed(page.partition("<article>")[2].partition("</article>")[0])
+
+    def handle_starttag(self, tag, attrs):
+        if tag in ("h1", "p", "br"):
+            self.lines.append("")
+
+    def handle_data(self, data):
+        self.lines[-1] += data
+
+
+def test_every_page_gives_the_text_of_its_article(spark, data_root):
+    data_dir = str(data_root / "sf0.1")
+    extracted = by_id(queries.page_main_text(spark, data_dir), "page_id")
+    for page in read_table(spark, data_dir, "pages").collect():
+        text = "\n".join(" ".join(line.split()) for line in ArticleReader(page.html).lines if line.strip())
+        assert tuple(extracted.pop(page.page_id))[1:4] == (page.url, text, len(text))
+    assert not extracted
+
+
+def test_fingerprints_are_hex_and_close_ones_share_a_component(spark, small_dir, texts):
+    groups = by_id(queries.simhash_components(spark, small_dir))
+    bits = {doc_id: fingerprint(text) % 2**64 for doc_id, text in texts.items()}
+    assert {doc_id: row.fingerprint for doc_id, row in groups.items()} == {n: f"{bits[n]:016x}" for n in bits}
+    linked = [(a, b) for a in bits for b in bits if a < b and (bits[a] ^ bits[b]).bit_count() <= 3]
+    assert linked and all(groups[a].component_id == groups[b].component_id <= a for a, b in linked)
+
+
+def test_piece_checksums_are_those_of_the_tokenizers_ids(spark, small_dir, texts):
+    tokenizer = Tokenizer.from_file(str(queries.tokenizer_file("word_bpe_49k.json")))
+    ids = {n: np.array([*tokenizer.encode(text, add_special_tokens=False).ids, 1], "<u4") for n, text in texts.items()}
+    pieces = queries.packed_pieces(spark, small_dir).collect()
+    assert all(piece.ids_crc32 == zlib.crc32(ids[piece.doc_id][piece.start :][: piece.length]) for piece in pieces)
+    assert sum(piece.length for piece in pieces) == sum(map(len, ids.values()))
+
+
+def test_every_document_has_its_words_counted_and_its_licence_lines_found(spark, small_dir, texts):
+    counts, scans = by_id(queries.word_piece_counts(spark, small_dir)), by_id(queries.license_matches(spark, small_dir))
+    assert all(counts[n].n_tokens >= counts[n].n_words == len(text.split()) for n, text in texts.items())
+    signs = ("licens", "all rights reserved", "public domain")
+    announced = {doc_id for doc_id, text in texts.items() if any(sign in text.lower() for sign in signs)}
+    assert {doc_id for doc_id in texts if scans[doc_id].notices} == announced != set()

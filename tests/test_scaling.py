@@ -9,13 +9,16 @@ import seriesloom as sl
 from seriesloom.operators.repeats import flag_repeats
 from seriesloom.plans import optins, recipes, stored, traffic
 from seriesloom.plans.catalog import named_queries
-from tests.support import executed_steps, plan_of, settings
+from tests.support import executed_steps, largest_share_of_a_task, plan_of, settings
 
 LAZY = {name: query for name, query in named_queries().items() if query.__module__ != stored.__name__}
 
 # These end in one task, on one row per task or per lag.
 ENDS_IN_ONE_TASK = {"export_missing_profile", "network_hourly_lags"}
 
+# These broadcast one summary per range of a long series, and so at most one per shuffle partition.
+CARRIES_OVER_RANGES = {"events_global_index", "network_hourly_trend"}
+
 NOTHING_IS_SMALL = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
@@ -26,6 +29,8 @@ NOTHING_IS_SMALL = {
 def test_plans_hold_nothing_that_breaks_on_large_input(spark, awkward_dir, name):
     with settings(spark, NOTHING_IS_SMALL):
         plan = plan_of(LAZY[name](spark, str(awkward_dir)))
+    if name in CARRIES_OVER_RANGES:
+        plan = re.sub(r"BroadcastHashJoin \[_range#|BroadcastExchange.*\n.*\b_range#", "", plan)
     assert not re.search("CartesianProduct|Broadcast|BatchEvalPython|ExistingRDD", plan)
     assert ("SinglePartition" in plan) == (name in ENDS_IN_ONE_TASK)
 
@@ -49,6 +54,7 @@ def test_counting_padding_and_smoothing_take_one_scan_and_two_shuffles(spark, aw
         "forecast_standard_errors",
         "forecast_interval_coverage",
         "forecast_backtest",
+        "forecast_with_correlated_errors",
         "daily_page_views_imputed",
         "approx_hourly_trend",
         "hourly_autocorrelation",
@@ -94,17 +100,13 @@ def beside_monthly_medians(rows):
     return sl.attach_by_time(rows, sl.describe_by_time(rows, "x", "month", keys=["k"]), "month", keys=["k"])
 
 
-def largest_share_of_a_task(frame):
-    sizes = frame.rdd.glom().map(len).collect()
-    return max(sizes) / sum(sizes)
-
-
 @pytest.mark.parametrize(
     "operator",
     [
         pytest.param(lambda rows: sl.mutate_by_time(rows, "month", {"m": sl.mean("x")}, keys=["k"]), id="mean"),
         pytest.param(beside_monthly_medians, id="median"),
         pytest.param(lambda rows: flag_repeats(rows, ["k"], flag_col="repeat"), id="repeats"),
+        pytest.param(lambda rows: sl.index_rows(rows, keys=["k"]), id="index"),
         pytest.param(lambda rows: sl.pad_rows_by_time(rows, keys=["k"]), id="padding"),
         pytest.param(
             lambda rows: sl.total_in_ranges(rows, rows, F.col("x"), keys=["k"], first_col="on", last_col="on"),
