@@ -1,36 +1,48 @@
 """A monthly job that takes in the traffic received since its last run, refits and archives the forecast.
 
-In the output folder, ``days`` is the stored daily series, and ``models`` and ``forecasts`` are plain
-Parquet with one folder per ``run_date``. A run knows only the rows received before its date begins, so
-make it once all of those have arrived. Nothing that arrives later changes it.
+In the output folder, ``days`` is the stored daily series, and ``arrivals``, ``models`` and ``forecasts`` have
+one folder per ``run_date``; all are plain Parquet. A run knows only the rows received before its date begins,
+so make it once all of those have arrived. Nothing that arrives later changes it.
+
+However many runs are due, the feeds are read once, into ``arrivals``. A run then sums anew just the months
+that its own arrivals belong to, and swaps them into the series.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import date
-from itertools import pairwise
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seriesloom.functions.periods import DateLike, Span, offset_date
-from seriesloom.jobs.revisions import add_hours, exported_hours, open_days, revised_hours
+from seriesloom.jobs.revisions import HOUR, PRECEDENCE, SCHEMAS, open_table, total_days, typed_hours
 from seriesloom.operators.columns import bind_rows
 from seriesloom.operators.filters import filter_by_time
+from seriesloom.operators.repeats import latest_per_key
 from seriesloom.plans.prepare import FORECAST_HORIZON, PAGE_VIEW_MODEL, SITE
 from seriesloom.sources.exports import read_export
-from seriesloom.sources.folders import child, is_written, list_folder, store, write_once
+from seriesloom.sources.folders import child, list_folder, write_once
+from seriesloom.sources.partitions import MONTH, swap_in
 
-_FEEDS = ("traffic_hourly", "traffic_revisions")
+_ARRIVALS = f"{SCHEMAS['revised_hours']}, run_date date, {MONTH} date"
 _ARCHIVE = "site_id bigint, forecast_date date, train_days bigint, prediction double, run_date date"
 
 
 def run_forecast(spark: SparkSession, data_dir: str, output_dir: str, run_date: DateLike) -> None:
     """Make the run of one date, unless it is archived already. Runs that were stopped are finished too."""
-    _Runs(spark, data_dir, output_dir).make([Span.of(run_date).first.date().isoformat()])
+    runs, run_date = _Runs(spark, data_dir, output_dir), Span.of(run_date).first.date().isoformat()
+    taken_in = runs.dates_in("arrivals")
+    if run_date not in taken_in:
+        if taken_in and run_date < taken_in[-1]:
+            raise ValueError(f"all that was received before {taken_in[-1]} is taken in, so {run_date} is too late")
+        arrivals = runs.new_arrivals(before=run_date).drop("run_date").hint("rebalance", MONTH)
+        write_once(arrivals, runs.folder("arrivals", run_date), [MONTH])
+    runs.finish()
 
 
 def run_due_forecasts(
@@ -40,11 +52,12 @@ def run_due_forecasts(
 
     Runs dated after ``until``, by default today, are left for later, since their month is not over.
     """
-    runs = _Runs(spark, data_dir, output_dir)
-    first, last = max(runs.days.labels(), default=""), Span.of(until or date.today()).last.date().isoformat()
-    following_month = F.add_months(F.trunc(F.col("received_at").cast("date"), "month"), 1).cast("string")
-    due = bind_rows(runs.traffic, runs.revisions).select(following_month).distinct().collect()
-    runs.make(sorted(run_date for (run_date,) in due if first < run_date <= last))
+    runs, staged = _Runs(spark, data_dir, output_dir), child(output_dir, "work", uuid.uuid4().hex)
+    arrivals = runs.new_arrivals(before=Span.of(until or date.today()).last.date().replace(day=1))
+    write_once(arrivals.hint("rebalance", "run_date", MONTH), staged, ["run_date", MONTH])
+    # Runs are moved in order, so those that a stop leaves behind are still new the next time.
+    swap_in(spark, staged, child(output_dir, "arrivals"))
+    runs.finish()
     return read_forecasts(spark, output_dir)
 
 
@@ -56,51 +69,60 @@ def read_forecasts(spark: SparkSession, output_dir: str) -> DataFrame:
 
 
 class _Runs:
-    """The feeds and the stored series, whose batches are labelled with their run dates."""
+    """The steps of a run. Each ends in a folder of that run, and is skipped if the folder is there."""
 
     def __init__(self, spark: SparkSession, data_dir: str, output_dir: str):
-        self.spark, self.output_dir = spark, output_dir
-        self.traffic, self.revisions = (read_export(spark, data_dir, table) for table in _FEEDS)
-        self.days = open_days(output_dir, like=exported_hours(self.traffic))
-
-    def make(self, run_dates: list[str]) -> None:
-        """Only the updates of the series must follow one another; reading and fitting go on beside them."""
-        made = self.days.labels()
-        previous, new = max(made, default=None), [run_date for run_date in run_dates if run_date not in made]
-        if previous and new and new[0] < previous:
-            raise ValueError(f"the series already holds what was received before {previous}, so {new[0]} is too late")
+        self.spark, self.data_dir, self.output_dir = spark, data_dir, output_dir
+
+    def folder(self, table: str, run_date: str) -> str:
+        return child(self.output_dir, table, f"run_date={run_date}")
+
+    def dates_in(self, table: str) -> list[str]:
+        return self._values_in(child(self.output_dir, table))
+
+    def new_arrivals(self, before: DateLike) -> DataFrame:
+        """The hours received since the last run, each with the next first of a month as its ``run_date``."""
+        since, last_day = max(self.dates_in("arrivals"), default=None), offset_date(before, "day", times=-1)
+        following_month = F.add_months(F.trunc(F.col("received_at").cast("date"), "month"), 1)
+
+        def read(table: str, *others: str) -> DataFrame:
+            feed = filter_by_time(read_export(self.spark, self.data_dir, table), since, last_day)
+            return typed_hours(feed.withColumn("run_date", following_month), "run_date", *others)
+
+        hours = bind_rows(read("traffic_hourly"), read("traffic_revisions", *PRECEDENCE))
+        return hours.withColumn(MONTH, F.trunc("traffic_date", "month"))
+
+    def finish(self) -> None:
+        """Only the swaps and the fits between them must follow one another; all else goes on side by side."""
+        days = open_table(self.spark, self.output_dir, "days")
         with ThreadPoolExecutor(4) as pool:
 
-            def start(step: Callable, *arguments: str | None) -> Future:
-                return pool.submit(inheritable_thread_target(self.spark)(step), *arguments)
-
-            archives = [start(self._archive, run_date) for run_date in made]
-            reads = (start(self._arrivals, *dates) for dates in pairwise([previous, *new]))
-            upcoming = next(reads, None)
-            for run_date in new:
-                hours, upcoming = upcoming.result(), next(reads, None)
-                try:
-                    add_hours(self.days, hours, run_date)
-                finally:
-                    hours.unpersist()
-                archives.append(start(self._archive, run_date))
-            for archive in archives:
-                archive.result()
-
-    def _arrivals(self, previous: str | None, run_date: str) -> DataFrame:
-        """The hours received from one run date up to the next, read into the cache."""
-        last_day = offset_date(run_date, "day", times=-1)
-        traffic, revisions = (
-            filter_by_time(feed, previous, last_day, time_col="received_at") for feed in (self.traffic, self.revisions)
-        )
-        hours = bind_rows(exported_hours(traffic), revised_hours(revisions)).persist()
-        hours.count()
-        return hours
+            def start(step: Callable[[str], None], unless_in: str) -> dict[str, Future]:
+                waiting = sorted(set(self.dates_in("arrivals")) - set(self.dates_in(unless_in)))
+                return {run: pool.submit(inheritable_thread_target(self.spark)(step), run) for run in waiting}
+
+            for run_date, summing in start(self._sum_months, unless_in="models").items():
+                summing.result()
+                swap_in(self.spark, self.folder("work", run_date), days.folder)
+                write_once(PAGE_VIEW_MODEL.fit(days.read()), self.folder("models", run_date))
+            for archiving in start(self._archive, unless_in="forecasts").values():
+                archiving.result()
+
+    def _sum_months(self, run_date: str) -> None:
+        """Stage the days of the months that a run's arrivals belong to, from all that had arrived for them by then."""
+        months = self._values_in(self.folder("arrivals", run_date))
+        arrivals = self.spark.read.schema(_ARRIVALS).parquet(child(self.output_dir, "arrivals"))
+        known = arrivals.where((F.col("run_date") <= run_date) & F.col(MONTH).cast("string").isin(months))
+        is_revision = F.isnotnull("revision_id")
+        winners = latest_per_key(known.where(is_revision), HOUR, PRECEDENCE)
+        days = total_days(known.where(~is_revision), winners).withColumn(MONTH, F.trunc("traffic_date", "month"))
+        write_once(days, self.folder("work", run_date), [MONTH])
 
     def _archive(self, run_date: str) -> None:
-        """Store the models and the forecast of the series as it stood at a run."""
-        folders = {name: child(self.output_dir, name, f"run_date={run_date}") for name in ("models", "forecasts")}
-        if not is_written(self.spark, folders["forecasts"]):
-            models = store(PAGE_VIEW_MODEL.fit(self.days.read(as_of=run_date)), folders["models"])
-            forecast = PAGE_VIEW_MODEL.forecast(models, FORECAST_HORIZON, keep=["train_rows"])
-            write_once(forecast.toDF(*SITE, "forecast_date", "train_days", "prediction"), folders["forecasts"])
+        models = self.spark.read.parquet(self.folder("models", run_date))
+        forecast = PAGE_VIEW_MODEL.forecast(models, FORECAST_HORIZON, keep=["train_rows"])
+        named = forecast.toDF(*SITE, "forecast_date", "train_days", "prediction")
+        write_once(named, self.folder("forecasts", run_date))
+
+    def _values_in(self, folder: str) -> list[str]:
+        return [name.partition("=")[2] for name in list_folder(self.spark, folder)]

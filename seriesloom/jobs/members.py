@@ -3,12 +3,15 @@
 The feed comes in complete deliveries numbered by ``batch_no``. A job applies the deliveries that
 its output folder has not seen yet, so it both resumes after a stop and catches up on new ones. A
 member's latest change wins, whichever delivery brought it, and any change beats the export.
+
+Members are stored in shards of their ids and the series in shards of its sites, both as plain Parquet. A
+delivery reads and replaces only the shards that it touches. Members for whom the feed ``has_changes`` get
+shards of their own, so that a backlog of deliveries rewrites the many others once at most.
 """
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,88 +20,56 @@ from pyspark.sql.types import StructType
 from seriesloom.operators.columns import bind_rows, drop_missing
 from seriesloom.operators.repeats import latest_per_key
 from seriesloom.plans.prepare import SITE, count_optins, pad_optins
-from seriesloom.sources.exports import SCHEMAS, read_export
-from seriesloom.sources.folders import child, store
-from seriesloom.sources.keyed_table import REMOVED, KeyedTable
+from seriesloom.sources.exports import SCHEMAS, read_export, table_path
+from seriesloom.sources.folders import child, folder_bytes, is_file, materialize, read_note, write_note
+from seriesloom.sources.partitions import PartitionedTable, cached, shard_of
 
-_EXPORT = "export"
 _CHANGE_ORDER = ("changed_at", "change_id")
 _SITE_DAY = (*SITE, "optin_time")
+_SERIES = "site_id bigint, optin_time date, optins bigint"
+
+# There is one shard for about this much of the export.
+_SHARD_BYTES = 128 << 20
 
 # A backlog is worked off in passes of at most this many deliveries.
 _DELIVERIES_PER_PASS = 32
 
-# Turn 0 is the stored series and each further turn one delivery. A day's count holds from one turn that
-# moves it until the next. Days that hold over the same turns matter only by their range, so they shrink
-# to one row. Besides its moved days, a site changes only between its old and new first day, and last day.
-_CHANGED_DAYS = f"""
-WITH versions AS (
-    SELECT site_id, unix_date(optin_time) AS day, turn AS since, sum(optins) OVER turns AS optins,
-           lead(turn - 1, 1, {{last_turn}}) OVER turns AS through
-    FROM {{cells}} WINDOW turns AS (PARTITION BY site_id, optin_time ORDER BY turn)),
-spans AS (
-    SELECT site_id, since, through, min(IF(optins > 0, day, NULL)) AS first, max(IF(optins > 0, day, NULL)) AS last,
-           collect_list(IF(since > 0, (day, optins), NULL)) AS moved
-    FROM versions GROUP BY site_id, since, through),
-ranges AS (
-    SELECT site_id, turn, min(first) AS new_first, max(last) AS new_last,
-           map_from_entries(flatten(collect_list(IF(turn = since, moved, NULL)))) AS counts
-    FROM spans LATERAL VIEW explode(sequence(since, through)) AS turn GROUP BY site_id, turn),
-sites AS (
-    SELECT *, lag(new_first) OVER turns AS old_first, lag(new_last) OVER turns AS old_last
-    FROM ranges WINDOW turns AS (PARTITION BY site_id ORDER BY turn)),
-candidates AS (
-    SELECT *, explode(array_union(map_keys(counts), concat(
-               sequence(coalesce(old_first, new_last), coalesce(new_first, old_last)),
-               sequence(coalesce(old_last, new_last), coalesce(new_last, old_last))))) AS day
-    FROM sites WHERE size(counts) > 0)
-SELECT turn, site_id, date_from_unix_date(day) AS optin_time, coalesce(try_element_at(counts, day), 0) AS optins,
-       (day BETWEEN new_first AND new_last) IS NOT TRUE AS {REMOVED}
-FROM candidates
-WHERE map_contains_key(counts, day)
-   OR (day BETWEEN old_first AND old_last AND day BETWEEN new_first AND new_last) IS NOT TRUE
-"""
-
 
 def merge_members(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
-    """Bring ``<output_dir>/members`` up to date, one commit per delivery, and return the members.
+    """Bring ``<output_dir>/members`` up to date, one delivery after the other, and return the members.
 
-    A delivery adds its own latest change of each member without reading the table.
+    Deleted members stay in that folder with ``is_deleted`` set, so that an older change cannot revive them.
     """
     columns = SCHEMAS["optins"].names
-    changes = read_export(spark, data_dir, "optin_changes")
-    members = _open_members(spark, data_dir, child(output_dir, "members"), columns)
-    for batch_no in _missing_from(members, _delivered(changes)):
-        _merge(members, changes, [batch_no])
+    changes = _read_changes(spark, data_dir)
+    members = _open_members(changes, data_dir, output_dir, "members", columns)
+    for batches, delivered in _passes(changes, _missing_from(members, _delivered(changes))):
+        _set_aside(members, delivered)
+        _merge_each(members, delivered, batches, _apply_changes)
     return members.read().where(~F.col("is_deleted")).select(*columns)
 
 
 def refresh_optins(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
-    """Bring ``<output_dir>/daily_optins`` up to date, one commit per delivery, and return it.
+    """Bring ``<output_dir>/daily_optins`` up to date, one delivery after the other, and return it.
 
-    Only the members that a delivery adds, moves or deletes adjust the stored counts. Where each of
-    them was counted before is kept in ``<output_dir>/member_days``. The series is bucketed by site, and
-    only the sites with such members are read, once for a whole pass of waiting deliveries.
+    Only the members that a delivery adds, moves or deletes adjust the stored counts. Where each of them was
+    counted before is kept in ``<output_dir>/member_days``, which is read and updated once for a whole pass.
     """
-    changes = read_export(spark, data_dir, "optin_changes")
-    members = _open_members(spark, data_dir, child(output_dir, "member_days"), ["member_id", *_SITE_DAY])
-    schema = StructType.fromDDL("site_id bigint, optin_time date, optins bigint")
-    series = KeyedTable(spark, child(output_dir, "daily_optins"), schema, _SITE_DAY, bucket_by=SITE)
-    if not series.has(_EXPORT):
-        series.upsert(pad_optins(count_optins(members.read())), _EXPORT)
-
-    # The members trail the series, so a stop between their commits loses nothing.
-    delivered = _delivered(changes)
-    pending = _missing_from(series, delivered)
-    _merge(members, changes, _missing_from(members, delivered - set(pending)))
-    for start in range(0, len(pending), _DELIVERIES_PER_PASS):
-        batches = pending[start : start + _DELIVERIES_PER_PASS]
-        work = child(output_dir, "work", uuid.uuid4().hex)
-        moves = _count_moves(members.read(), changes.where(F.col("batch_no").isin(batches)))
-        changed = store(_changed_days(series, store(moves, child(work, "moves")), batches), child(work, "days"))
-        for turn, batch_no in enumerate(batches, 1):
-            series.upsert(changed.where(F.col("turn") == turn), _label(batch_no))
-        _merge(members, changes, batches)
+    changes = _read_changes(spark, data_dir)
+    members = _open_members(changes, data_dir, output_dir, "member_days", ["member_id", *_SITE_DAY])
+    shard = shard_of("site_id", _shard_count(spark, data_dir, output_dir))
+    series = PartitionedTable(spark, child(output_dir, "daily_optins"), StructType.fromDDL(_SERIES), "shard", shard)
+    series.create(lambda: pad_optins(count_optins(members.read())))
+
+    # The members trail the series, so a stop between their updates loses nothing.
+    numbers = _delivered(changes)
+    waiting = _missing_from(series, numbers)
+    _merge_together(members, changes, _missing_from(members, sorted(set(numbers) - set(waiting))))
+    for batches, delivered in _passes(changes, waiting):
+        _set_aside(members, delivered)
+        moves = _count_moves(members.read(members.partitions_of(delivered)), delivered)
+        _merge_each(series, materialize(moves, "moves"), batches, _apply_moves)
+        _merge_together(members, changes, batches)
     return series.read()
 
 
@@ -106,34 +77,89 @@ def _label(batch_no: int) -> str:
     return f"batch{batch_no}"
 
 
-def _delivered(changes: DataFrame) -> set[int]:
-    """The numbers of the deliveries; one number is fetched for each."""
-    return {row.batch_no for row in changes.select("batch_no").distinct().collect()}
+def _delivered(changes: DataFrame) -> list[int]:
+    """The numbers of the deliveries in order; one number is fetched for each."""
+    return sorted(batch_no for (batch_no,) in changes.select("batch_no").distinct().collect())
 
 
-def _missing_from(table: KeyedTable, batches: set[int]) -> list[int]:
-    applied = set(table.labels())
-    return sorted(batch_no for batch_no in batches if _label(batch_no) not in applied)
+def _missing_from(table: PartitionedTable, batches: list[int]) -> list[int]:
+    return [batch_no for batch_no in batches if not table.has(_label(batch_no))]
 
 
-def _open_members(spark: SparkSession, data_dir: str, folder: str, columns: Sequence[str]) -> KeyedTable:
-    """Members with the change that last wrote them, starting from the export's distinct rows.
+def _passes(changes: DataFrame, batches: list[int]) -> Iterator[tuple[list[int], DataFrame]]:
+    for start in range(0, len(batches), _DELIVERIES_PER_PASS):
+        some = batches[start : start + _DELIVERIES_PER_PASS]
+        yield some, changes.where(F.col("batch_no").isin(some))
 
-    Deleted members stay in the table, so that an older change cannot revive them.
-    """
-    fields = [SCHEMAS["optin_changes"][name] for name in (*columns, *_CHANGE_ORDER, "is_deleted")]
-    members = KeyedTable(spark, folder, StructType(fields), ["member_id"], _CHANGE_ORDER, bucket_by=["member_id"])
-    if not members.has(_EXPORT):
-        unchanged = {**dict.fromkeys(_CHANGE_ORDER, F.lit(None)), "is_deleted": F.lit(False)}
-        export = read_export(spark, data_dir, "optins", columns)
-        members.upsert(export.dropDuplicates(["member_id"]).withColumns(unchanged), _EXPORT)
+
+def _shard_count(spark: SparkSession, data_dir: str, output_dir: str) -> int:
+    """The first run chooses it from the export's size, as a divisor of its number of shuffle partitions."""
+    note = child(output_dir, "_shards")
+    if not is_file(spark, note):
+        fewest = folder_bytes(spark, table_path(data_dir, "optins")) // _SHARD_BYTES + 1
+        tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        write_note(spark, note, str(next((count for count in range(fewest, tasks) if tasks % count == 0), tasks)))
+    return int(read_note(spark, note))
+
+
+def _open_members(
+    changes: DataFrame, data_dir: str, output_dir: str, name: str, columns: Sequence[str]
+) -> PartitionedTable:
+    """Members with the change that last wrote them, starting from the export's distinct rows."""
+    spark = changes.sparkSession
+    schema = changes.select(*columns, *_CHANGE_ORDER, "is_deleted", "has_changes").schema
+    shard = 2 * shard_of("member_id", _shard_count(spark, data_dir, output_dir)) + F.col("has_changes").cast("int")
+    members = PartitionedTable(spark, child(output_dir, name), schema, "shard", shard)
+
+    def exported() -> DataFrame:
+        unchanged = {column: F.lit(None).cast(schema[column].dataType) for column in _CHANGE_ORDER}
+        unchanged |= dict.fromkeys(("is_deleted", "has_changes"), F.lit(False))
+        distinct = read_export(spark, data_dir, "optins", columns).dropDuplicates(["member_id"])
+        return _flag_changing(distinct.withColumns(unchanged), changes)
+
+    members.create(exported)
     return members
 
 
-def _merge(members: KeyedTable, changes: DataFrame, batches: list[int]) -> None:
+def _read_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_export(spark, data_dir, "optin_changes").withColumn("has_changes", F.lit(True))
+
+
+def _flag_changing(members: DataFrame, changes: DataFrame) -> DataFrame:
+    ids = changes.select(F.col("member_id").alias("changing_id")).distinct()
+    joined = members.join(ids, F.col("member_id") == F.col("changing_id"), "left")
+    return joined.withColumn("has_changes", F.col("has_changes") | F.isnotnull("changing_id"))
+
+
+def _set_aside(members: PartitionedTable, changes: DataFrame) -> None:
+    """Move those whose first change is about to be merged, as they are, among the members with changes."""
+    with cached(changes.select("member_id", F.lit(False).alias("has_changes")).distinct()) as ids:
+        moving = members.read(members.partitions_of(ids)).join(ids, "member_id", "left_semi")
+        if shards := members.partitions_of(moving.withColumn("has_changes", F.explode(F.lit([False, True])))):
+            members.replace(_flag_changing(members.read(shards), ids), shards)
+
+
+def _merge_each(
+    table: PartitionedTable, rows: DataFrame, batches: list[int], apply: Callable[[DataFrame, DataFrame], DataFrame]
+) -> None:
+    """For one delivery after the other, replace the shards that its rows touch by what ``apply`` makes of both."""
+    touched = dict(rows.groupBy("batch_no").agg(F.collect_set(table.partition_name)).collect())
+    for batch_no in batches:
+        shards, delivery = touched.get(batch_no, []), rows.where(F.col("batch_no") == batch_no)
+        table.replace(apply(table.read(shards), delivery), shards, label=_label(batch_no))
+
+
+def _merge_together(members: PartitionedTable, changes: DataFrame, batches: list[int]) -> None:
+    """Merge several deliveries in one step. Merging a change twice does no harm, so they are marked afterwards."""
     if batches:
-        delivered = changes.where(F.col("batch_no").isin(batches)).select(*members.schema.names)
-        members.upsert(latest_per_key(delivered, members.keys, _CHANGE_ORDER), *map(_label, batches))
+        delivered = changes.where(F.col("batch_no").isin(batches))
+        members.replace(_apply_changes(members.read(members.partitions_of(delivered)), delivered))
+    for batch_no in batches:
+        members.mark(_label(batch_no))
+
+
+def _apply_changes(members: DataFrame, changes: DataFrame) -> DataFrame:
+    return latest_per_key(bind_rows(members, changes.select(*members.columns)), ["member_id"], _CHANGE_ORDER)
 
 
 def _count_moves(members: DataFrame, changes: DataFrame) -> DataFrame:
@@ -158,9 +184,7 @@ def _count_moves(members: DataFrame, changes: DataFrame) -> DataFrame:
     return dated.groupBy("batch_no", *_SITE_DAY).agg(F.sum("optins").alias("optins")).where("optins != 0")
 
 
-def _changed_days(series: KeyedTable, moves: DataFrame, batches: list[int]) -> DataFrame:
-    """Per ``turn``, the days to write or remove so that each site again runs from first to last opt-in."""
-    stored = series.read_near(moves).where("optins > 0").withColumn("turn", F.lit(0))
-    moved = moves.withColumn("turn", F.array_position(F.lit(batches), F.col("batch_no"))).drop("batch_no")
-    cells = bind_rows(stored, moved).repartition(*SITE)
-    return series.spark.sql(_CHANGED_DAYS, cells=cells, last_turn=len(batches)).sortWithinPartitions("turn")
+def _apply_moves(series: DataFrame, moves: DataFrame) -> DataFrame:
+    """Add the moves to the counts, and let each site again run from its first opt-in to its last."""
+    counts = bind_rows(series.where("optins > 0"), moves).repartition(*SITE).groupBy(*_SITE_DAY)
+    return pad_optins(counts.agg(F.sum("optins").alias("optins")).where("optins > 0"))

@@ -8,7 +8,6 @@ renames; if a run stops just there, the next publish or rebuild completes the sw
 
 from __future__ import annotations
 
-import uuid
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +19,8 @@ from seriesloom.operators.joins import join_by_time
 from seriesloom.plans import prepare
 from seriesloom.plans.prepare import MEASURES, REPORTING_START, SITE
 from seriesloom.sources.exports import describe_files, read_export
-from seriesloom.sources.folders import child, exists, is_written, list_folder, rename, write_once
+from seriesloom.sources.folders import child, is_written, write_once
+from seriesloom.sources.partitions import swap_in
 
 _SCHEMA = (
     "site_id bigint, optin_time date, optins bigint, page_views bigint, organic_searches bigint, "
@@ -56,11 +56,7 @@ def read_panel(spark: SparkSession, output_dir: str) -> DataFrame:
 
 
 def _swap_in_staged_months(spark: SparkSession, output_dir: str) -> None:
-    for month in list_folder(spark, child(output_dir, "panel_staged")):
-        published = child(output_dir, "panel", month)
-        if exists(spark, published):
-            rename(spark, published, child(output_dir, "panel_replaced", uuid.uuid4().hex, month))
-        rename(spark, child(output_dir, "panel_staged", month), published)
+    swap_in(spark, child(output_dir, "panel_staged"), child(output_dir, "panel"))
 
 
 def _panel_rows(

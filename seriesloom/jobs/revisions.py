@@ -1,95 +1,79 @@
 """Keep daily traffic totals right when single hours are corrected.
 
-A replaced hour cannot be subtracted from a total that a null has already spoiled. Each stored day
-therefore carries its ``hours``, and a day that changes is summed anew from them. Readers of the totals
-never load that column.
+A replaced hour cannot be subtracted from a total that a null has already spoiled, so a day that changes is
+summed anew from its hours. The output folder holds three plain Parquet tables with one folder per month:
+``exported_hours``, which is written once, each hour's latest revision in ``revised_hours``, and ``days``.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from seriesloom.functions.aggregates import total
-from seriesloom.operators.columns import bind_rows
+from seriesloom.operators.columns import bind_rows, drop_missing, parse_hours
 from seriesloom.operators.repeats import latest_per_key
-from seriesloom.plans.prepare import MEASURES, SITE, readable_hours
+from seriesloom.plans.prepare import MEASURES, SITE
 from seriesloom.sources.exports import read_export
 from seriesloom.sources.folders import child
-from seriesloom.sources.keyed_table import KeyedTable
+from seriesloom.sources.partitions import PartitionedTable, cached
 
-_DAY = ("traffic_date", *SITE)
-_HOUR = (*_DAY, "hour")
-_PRECEDENCE = ("received_at", "revision_id")
+_DAY = [*SITE, "traffic_date"]
+HOUR = [*_DAY, "hour"]
+PRECEDENCE = ("received_at", "revision_id")
+
+_SHARED_COLUMNS = "site_id bigint, traffic_date date, page_views bigint, organic_searches bigint, sessions bigint"
+SCHEMAS = {
+    "exported_hours": f"{_SHARED_COLUMNS}, hour tinyint",
+    "revised_hours": f"{_SHARED_COLUMNS}, hour tinyint, received_at timestamp_ntz, revision_id bigint",
+    "days": f"{_SHARED_COLUMNS}, revised_hours int",
+}
 
 
 def revise_traffic(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
     """Apply the revisions to the daily totals in ``<output_dir>/days`` and return those totals.
 
     The first run stores the export's totals. An hour's latest revision replaces all exported rows
-    of that hour, whenever they arrived. Revisions may be applied again, or in any order. Only the days
+    of that hour, whenever they arrived. Revisions may be applied again, or in any order. Only the months
     with a new winner are read and written, so a run that brings nothing new writes nothing.
     """
-    exported = exported_hours(read_export(spark, data_dir, "traffic_hourly"))
-    revised = revised_hours(read_export(spark, data_dir, "traffic_revisions"))
-    days = open_days(output_dir, like=exported)
-    add_hours(days, exported, "export")
-    winners = _new_winners(revised, days).persist()
-    try:
-        if not winners.isEmpty():
-            add_hours(days, winners, f"revisions{len(days.labels())}")
-    finally:
-        winners.unpersist()
-    return days.read().drop("hours")
-
-
-def exported_hours(traffic: DataFrame) -> DataFrame:
-    """The readable rows of the export, in the form that :func:`add_hours` takes."""
-    unranked = {"received_at": F.lit(None).cast("timestamp_ntz"), "revision_id": F.lit(None).cast("bigint")}
-    return revised_hours(traffic.withColumns(unranked))
-
-
-def revised_hours(revisions: DataFrame) -> DataFrame:
-    """The readable revisions, in the form that :func:`add_hours` takes."""
-    parts = {"traffic_date": F.col("hour_start").cast("date"), "hour": F.hour("hour_start").cast("tinyint")}
-    return readable_hours(revisions).withColumns(parts).select(*_HOUR, *_PRECEDENCE, *MEASURES)
+    revisions = drop_missing(typed_hours(read_export(spark, data_dir, "traffic_revisions"), *PRECEDENCE), "hour")
+    exported, revised, days = (open_table(spark, output_dir, name) for name in SCHEMAS)
+    exported.create(lambda: drop_missing(typed_hours(read_export(spark, data_dir, "traffic_hourly")), "hour"))
+    days.create(lambda: total_days(exported.read(), revised.read()))
 
+    with cached(_new_winners(revisions, revised.read())) as new:
+        if months := days.partitions_of(new):
+            winners = bind_rows(revised.read(months).join(new, HOUR, "left_anti"), new)
+            changed = total_days(*(hours.join(new, _DAY, "left_semi") for hours in (exported.read(months), winners)))
+            days.replace(bind_rows(days.read(months).join(new, _DAY, "left_anti"), changed))
+            # The winners are stored last, so after a stop their days are simply summed again.
+            revised.replace(winners)
+    return days.read()
 
-def open_days(output_dir: str, like: DataFrame) -> KeyedTable:
-    """The table ``<output_dir>/days``, whose files are sorted by date."""
-    return KeyedTable(like.sparkSession, child(output_dir, "days"), _total_days(like).schema, _DAY, bucket_by=_DAY)
 
+def open_table(spark: SparkSession, output_dir: str, name: str) -> PartitionedTable:
+    """One of the tables in ``SCHEMAS``."""
+    return PartitionedTable.by_month(spark, child(output_dir, name), StructType.fromDDL(SCHEMAS[name]), "traffic_date")
 
-def add_hours(days: KeyedTable, hours: DataFrame, label: str) -> None:
-    """Commit the days that a batch of further exported rows and revisions touches, once per label."""
-    if days.has(label):
-        return
-    if days.labels():
-        hours = bind_rows(hours, _stored_hours(days.read_near(hours)))
-    days.upsert(_total_days(hours), label)
 
-
-def _stored_hours(days: DataFrame) -> DataFrame:
-    return days.select(*_DAY, F.inline("hours"))
+def typed_hours(feed: DataFrame, *others: str) -> DataFrame:
+    """A feed's site, measures and ``others``, with ``traffic_date`` and ``hour``, which are null if unreadable."""
+    parts = {"traffic_date": F.col("hour_start").cast("date"), "hour": F.hour("hour_start").cast("tinyint")}
+    return parse_hours(feed, "date_hour", "hour_start").withColumns(parts).select(*HOUR, *MEASURES, *others)
 
 
-def _new_winners(revised: DataFrame, days: KeyedTable) -> DataFrame:
-    """The revisions that beat the stored ones. Parquet's statistics let the search skip the export's days."""
-    applied = _stored_hours(days.read().where("revised_hours > 0")).where(F.isnotnull("revision_id"))
-    beaten = [F.col(f"old.{name}") == F.col(f"new.{name}") for name in _HOUR]
-    old, new = (F.struct(*(f"{side}.{name}" for name in _PRECEDENCE)) for side in ("old", "new"))
-    winners = latest_per_key(revised, _HOUR, _PRECEDENCE).alias("new")
-    return winners.join(applied.alias("old"), [*beaten, old >= new], "left_anti")
+def total_days(exported: DataFrame, winners: DataFrame) -> DataFrame:
+    """Daily sums in which an hour counts with its one winning revision, or else with all its exported rows."""
+    counted = bind_rows(exported.join(winners, HOUR, "left_anti"), winners)
+    sums = (total(name).alias(name) for name in MEASURES)
+    return counted.groupBy(*_DAY).agg(*sums, F.count("revision_id").cast("int").alias("revised_hours"))
 
 
-def _total_days(hours: DataFrame) -> DataFrame:
-    """An hour counts with its latest revision, or else with the sums of its exported rows."""
-    revision = F.max(F.when(F.isnotnull("revision_id"), F.struct(*_PRECEDENCE, *MEASURES)))
-    sums = F.struct(*(F.lit(None).alias(name) for name in _PRECEDENCE), *(total(name).alias(name) for name in MEASURES))
-    counted = hours.groupBy(*_HOUR).agg(F.coalesce(revision, sums).alias("counted")).select(*_HOUR, "counted.*")
-    days = counted.groupBy(*_DAY).agg(
-        *(total(name).alias(name) for name in MEASURES),
-        F.count("revision_id").cast("int").alias("revised_hours"),
-        F.collect_list(F.struct("hour", *_PRECEDENCE, *MEASURES)).alias("hours"),
-    )
-    return days.select(*SITE, "traffic_date", *MEASURES, "revised_hours", "hours")
+def _new_winners(revisions: DataFrame, applied: DataFrame) -> DataFrame:
+    """Each hour's latest revision, where it beats the one applied so far."""
+    same_hour = [F.col(f"old.{name}") == F.col(f"new.{name}") for name in HOUR]
+    old, new = (F.struct(*(f"{side}.{name}" for name in PRECEDENCE)) for side in ("old", "new"))
+    latest = latest_per_key(revisions, HOUR, PRECEDENCE).alias("new")
+    return latest.join(applied.alias("old"), [*same_hour, old >= new], "left_anti")

@@ -66,10 +66,11 @@ def folder_bytes(spark: SparkSession, folder: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
-def full_uri(spark: SparkSession, path: str) -> str:
-    """A path with its scheme, and from the root."""
-    file_system, location = _locate(spark, path)
-    return file_system.makeQualified(location).toString()
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Make an empty folder, and any above it that are missing."""
+    file_system, location = _locate(spark, folder)
+    if not file_system.mkdirs(location):
+        raise OSError(f"could not make {folder}")
 
 
 def rename(spark: SparkSession, path: str, new_path: str) -> None:

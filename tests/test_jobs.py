@@ -1,7 +1,5 @@
 """The batch jobs, stopped, rerun and fed out of order."""
 
-from functools import partial
-
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,21 +9,20 @@ from seriesloom.plans import stored_sql
 from seriesloom.plans.catalog import named_queries
 from seriesloom.plans.combined import joined_log_features
 from seriesloom.sources.exports import ExportSchemaError, read_table
-from seriesloom.sources.keyed_table import KeyedTable
 from tests.awkward import awkward_tables, write_table
 from tests.support import (
-    Stopped,
     assert_same_rows,
     day,
     days_from,
-    executed_steps,
-    expire_superseded,
+    expire_replaced,
     files_in,
     moment,
+    plan_of,
     rows_of,
     run_sql,
     sql_for,
     stopped_at_write,
+    stopped_in_swap,
     unreadable,
 )
 
@@ -81,50 +78,64 @@ def test_loading_traffic_quarantines_rows_unchanged_with_their_reason(spark, tmp
         loads.load_traffic(spark, str(tmp_path), str(tmp_path / "out"))
 
 
+@pytest.fixture
+def many_shards(monkeypatch):
+    monkeypatch.setattr(members, "_SHARD_BYTES", 1)
+
+
+@pytest.mark.usefixtures("many_shards")
 @pytest.mark.parametrize(
-    ("job", "sql", "last_write"),
+    ("job", "sql", "stop", "number"),
     [
-        pytest.param(members.merge_members, stored_sql.MERGE_OPTIN_CHANGES, 3, id="merge"),
-        pytest.param(members.refresh_optins, stored_sql.REFRESH_DAILY_OPTINS, 2, id="refresh-export"),
-        pytest.param(members.refresh_optins, stored_sql.REFRESH_DAILY_OPTINS, 6, id="refresh-series"),
-        pytest.param(members.refresh_optins, stored_sql.REFRESH_DAILY_OPTINS, 7, id="refresh-members"),
+        pytest.param(members.merge_members, stored_sql.MERGE_OPTIN_CHANGES, stopped_at_write, 3, id="merge"),
+        pytest.param(members.merge_members, stored_sql.MERGE_OPTIN_CHANGES, stopped_in_swap, 3, id="merge-swap"),
+        pytest.param(members.refresh_optins, stored_sql.REFRESH_DAILY_OPTINS, stopped_at_write, 2, id="export"),
+        pytest.param(members.refresh_optins, stored_sql.REFRESH_DAILY_OPTINS, stopped_at_write, 5, id="series"),
+        pytest.param(members.refresh_optins, stored_sql.REFRESH_DAILY_OPTINS, stopped_in_swap, 3, id="series-swap"),
+        pytest.param(members.refresh_optins, stored_sql.REFRESH_DAILY_OPTINS, stopped_at_write, 6, id="members"),
     ],
 )
-def test_member_jobs_resume_and_take_an_overdue_delivery(spark, tmp_path, monkeypatch, job, sql, last_write):
-    monkeypatch.setattr(members, "KeyedTable", partial(KeyedTable, max_parts=3))
-    tables, output_dir = awkward_tables(seed=last_write), tmp_path / "out"
+def test_member_jobs_resume_and_take_an_overdue_delivery(spark, tmp_path, job, sql, stop, number):
+    tables, output_dir = awkward_tables(seed=number), tmp_path / "out"
     write_table(tmp_path, "optins", tables["optins"])
     write_table(tmp_path, "optin_changes", [row for row in tables["optin_changes"] if row[1] != 1])
-    with stopped_at_write(last_write):
+    with stop(number):
         job(spark, str(tmp_path), str(output_dir))
 
     write_table(tmp_path, "optin_changes", tables["optin_changes"])
     assert_same_rows(job(spark, str(tmp_path), str(output_dir)), run_sql(sql, tmp_path))
-    assert expire_superseded(spark, output_dir)
+    assert expire_replaced(output_dir)
     finished = files_in(output_dir)
     assert_same_rows(job(spark, str(tmp_path), str(output_dir)), run_sql(sql, tmp_path))
     assert files_in(output_dir) == finished
 
 
-def test_merging_a_delivery_reads_neither_the_export_nor_earlier_deliveries(spark, tmp_path):
+@pytest.mark.usefixtures("many_shards")
+def test_a_delivery_for_one_member_reads_neither_the_export_nor_other_shards(spark, tmp_path):
+    output_dir = tmp_path / "out"
+    write_table(tmp_path, "optins", [(n, n // 2, None, day(f"2020-01-{1 + n % 2}1")) for n in range(200)])
+    write_table(tmp_path, "optin_changes", [])
+    members.refresh_optins(spark, str(tmp_path), str(output_dir))
+
+    write_table(tmp_path, "optin_changes", [(1, 1, moment("2020-03-03"), True, 14, 7)])
+    others = set(output_dir.glob("*/shard=*"))
+    for table, concerned in (("member_days", "member_id = 14"), ("daily_optins", "site_id = 7")):
+        stored = spark.read.parquet(str(output_dir / table)).where(concerned).first()
+        others.remove(output_dir / table / f"shard={stored.shard}")
+    with unreadable(tmp_path / "optins.parquet", *others):
+        series = members.refresh_optins(spark, str(tmp_path), str(output_dir))
+    assert len(others) == 14 and series.count() == 99 * 11 + 1
+
+
+def test_a_backlog_of_deliveries_rewrites_the_members_without_changes_once(spark, tmp_path):
     tables, output_dir = awkward_tables(), tmp_path / "out"
     write_table(tmp_path, "optins", tables["optins"])
-    write_table(tmp_path, "optin_changes", [row for row in tables["optin_changes"] if row[1] != 1])
-    members.merge_members(spark, str(tmp_path), str(output_dir))
-    write_table(tmp_path, "optin_changes", [row for row in tables["optin_changes"] if row[1] == 1])
-    with unreadable(output_dir):
+    for changes in ([], tables["optin_changes"]):
+        write_table(tmp_path, "optin_changes", changes)
         merged = members.merge_members(spark, str(tmp_path), str(output_dir))
     assert_same_rows(merged, run_sql(stored_sql.MERGE_OPTIN_CHANGES, tmp_path))
-
-
-def test_a_delivery_for_one_site_reads_only_that_sites_part_of_the_series(spark, tmp_path, monkeypatch):
-    write_table(tmp_path, "optins", [(n, n // 2, None, day(f"2020-01-{1 + n % 2}1")) for n in range(200)])
-    write_table(tmp_path, "optin_changes", [(1, 1, moment("2020-03-03"), True, 14, 7)])
-    plans, changed_days = [], members._changed_days
-    monkeypatch.setattr(members, "_changed_days", lambda *inputs: plans.append(changed_days(*inputs)) or plans[-1])
-    assert members.refresh_optins(spark, str(tmp_path), str(tmp_path / "out")).count() == 99 * 11 + 1
-    scans = executed_steps(plans[0], "Scan", "numOutputRows")
-    assert 0 < sum(rows for columns, rows in scans if "_removed" in columns) < 1100 / 4
+    assert len(list(output_dir.glob("members_applied/*"))) == 3
+    assert len(list(output_dir.glob("members_replaced/*/shard=0"))) == 1
 
 
 def test_a_refreshed_range_shrinks_past_empty_days_grows_jumps_or_vanishes(spark, tmp_path):
@@ -144,7 +155,7 @@ def test_a_refreshed_range_shrinks_past_empty_days_grows_jumps_or_vanishes(spark
     ]
 
 
-@pytest.mark.parametrize("last_write", [1, 2])
+@pytest.mark.parametrize("last_write", [2, 3, 4])
 def test_revisions_survive_a_stop_even_if_more_arrive_meanwhile(spark, tmp_path, last_write):
     tables, output_dir = awkward_tables(seed=last_write), str(tmp_path / "out")
     write_table(tmp_path, "traffic_hourly", tables["traffic_hourly"])
@@ -158,21 +169,42 @@ def test_revisions_survive_a_stop_even_if_more_arrive_meanwhile(spark, tmp_path,
         assert_same_rows(revisions.revise_traffic(spark, str(tmp_path), output_dir), expected)
 
 
-def test_later_revisions_skip_the_exported_days_and_a_rerun_writes_nothing(spark, tmp_path):
+def test_later_revisions_read_only_their_months_and_a_rerun_writes_nothing(spark, tmp_path):
     tables, output_dir = awkward_tables(), tmp_path / "out"
     write_table(tmp_path, "traffic_hourly", tables["traffic_hourly"])
     for part in range(2):
         write_table(tmp_path, "traffic_revisions", tables["traffic_revisions"][part::2])
-        days = revisions.revise_traffic(spark, str(tmp_path), str(output_dir))
-    assert_same_rows(days, run_sql(stored_sql.UPSERT_TRAFFIC_REVISIONS, tmp_path))
+        revisions.revise_traffic(spark, str(tmp_path), str(output_dir))
     finished = set(output_dir.rglob("*"))
-    revisions.revise_traffic(spark, str(tmp_path), str(output_dir))
+    with unreadable(output_dir / "exported_hours", output_dir / "days"):
+        revisions.revise_traffic(spark, str(tmp_path), str(output_dir))
     assert set(output_dir.rglob("*")) == finished
 
-    revised = revisions.revised_hours(read_table(spark, str(tmp_path), "traffic_revisions"))
-    search = revisions._new_winners(revised, KeyedTable.open(spark, str(output_dir / "days")))
-    scans = executed_steps(search, "Scan", "numOutputRows")
-    assert not any(rows for columns, rows in scans if "_removed" in columns and "_version" not in columns)
+    write_table(tmp_path, "traffic_revisions", [(1000, 5, "2019120100", 1, 1, 1, moment("2021-01-01"))])
+    months = [*output_dir.glob("exported_hours/month*"), *output_dir.glob("days/month*")]
+    with unreadable(tmp_path / "traffic_hourly.parquet", *(month for month in months if "2019-12" not in month.name)):
+        days = revisions.revise_traffic(spark, str(tmp_path), str(output_dir))
+    assert_same_rows(days, run_sql(stored_sql.UPSERT_TRAFFIC_REVISIONS, tmp_path))
+
+
+def test_catching_up_on_many_runs_scans_each_feed_once(spark, tmp_path, monkeypatch):
+    def finish_without_the_feeds(runs):
+        assert plan_of(runs.new_arrivals(before="2030")).count("FileScan") == 2
+        with unreadable(*tmp_path.glob("*.parquet")):
+            finish(runs)
+
+    for name in ("traffic_hourly", "traffic_revisions"):
+        write_table(tmp_path, name, awkward_tables()[name])
+    finish, output_dir = forecast_runs._Runs.finish, str(tmp_path / "out")
+    monkeypatch.setattr(forecast_runs._Runs, "finish", finish_without_the_feeds)
+    for renames in (4, 14):
+        with stopped_in_swap(renames):
+            forecast_runs.run_due_forecasts(spark, str(tmp_path), output_dir)
+    archive = forecast_runs.run_due_forecasts(spark, str(tmp_path), output_dir)
+    assert archive.select("run_date").distinct().count() > 10
+    assert_same_rows(archive, run_sql(stored_sql.SCHEDULED_FORECAST_RUNS, tmp_path))
+    series = spark.read.parquet(f"{output_dir}/days").drop("month_start")
+    assert_same_rows(series, run_sql(stored_sql.UPSERT_TRAFFIC_REVISIONS, tmp_path))
 
 
 def test_forecast_runs_resume_and_never_change_earlier_runs(spark, tmp_path):
@@ -209,15 +241,10 @@ def test_rebuilding_months_from_the_same_input_changes_no_row(spark, awkward_dir
     assert_same_rows(spark.read.parquet(str(tmp_path / "panel")), panel.read_panel(spark, str(tmp_path)))
 
 
-def test_a_swap_that_stopped_halfway_is_completed(spark, awkward_dir, tmp_path, monkeypatch):
-    def rename_then_stop(*paths):
-        rename(*paths)
-        raise Stopped
-
+def test_a_swap_that_stopped_halfway_is_completed(spark, awkward_dir, tmp_path):
     panel.publish_panel(spark, str(awkward_dir), str(tmp_path))
-    published, rename = panel.read_panel(spark, str(tmp_path)).toArrow(), panel.rename
-    with monkeypatch.context() as patched, pytest.raises(Stopped):
-        patched.setattr(panel, "rename", rename_then_stop)
+    published = panel.read_panel(spark, str(tmp_path)).toArrow()
+    with stopped_in_swap(1):
         panel.rebuild_month(spark, str(awkward_dir), str(tmp_path), "2019-12")
     panel.publish_panel(spark, str(awkward_dir), str(tmp_path))
     assert_same_rows(spark.read.parquet(str(tmp_path / "panel")), published)

@@ -1,14 +1,12 @@
-from dataclasses import replace
 from types import SimpleNamespace
 
 import pytest
 from pyspark import SparkFiles
 from pyspark.sql.types import StructType
 
-from seriesloom.sources import keyed_table
 from seriesloom.sources.folders import list_folder, new_workspace, store, write_once
-from seriesloom.sources.keyed_table import REMOVED, KeyedTable
-from tests.support import executed_steps, expire_superseded, rows_of, settings, stopped_at_write
+from seriesloom.sources.partitions import PartitionedTable, shard_of
+from tests.support import day, expire_replaced, files_in, rows_of, stopped_at_write, stopped_in_swap, unreadable
 
 
 def test_a_folder_appears_only_when_whole_and_is_written_once(spark, tmp_path, caplog):
@@ -54,69 +52,61 @@ def test_a_local_session_without_a_shared_folder_uses_sparks_own_scratch_folder(
     assert SparkFiles.getRootDirectory() in new_workspace(SimpleNamespace(conf={}, sparkContext=context), "job")
 
 
-@pytest.fixture
-def table(spark, tmp_path):
-    return KeyedTable(spark, str(tmp_path / "table"), StructType.fromDDL("k int, v int"), ["k"], max_parts=2)
+def open_days(spark, tmp_path):
+    return PartitionedTable.by_month(spark, str(tmp_path / "table"), StructType.fromDDL("on date, v bigint"), "on")
 
 
-def test_upserts_and_removals_across_compactions(spark, table):
-    batches = [{1: 1, 2: 1, 9: None}, {2: None, 3: 2}, {2: 3, 3: 3}, {}, {1: None}, {1: 5, 2: None}]
-    expected = {}
+def as_frame(spark, values):
+    return spark.createDataFrame([(day(on), value) for on, value in values.items()], "on date, v bigint")
+
+
+def stored_values(spark, table):
+    """What a reader who knows nothing of this library finds in the table."""
+    return sorted((str(row.on), row.v) for row in spark.read.parquet(table.folder).collect())
+
+
+def test_upserts_leave_plain_parquet_with_one_file_per_month_and_replays_change_nothing(spark, tmp_path):
+    table, expected = open_days(spark, tmp_path), {}
     assert rows_of(table.read()) == []
-    for number, batch in enumerate(batches):
-        rows = [(key, value, value is None) for key, value in batch.items()]
-        table.upsert(spark.createDataFrame(rows, f"k int, v int, {REMOVED} boolean"), f"batch-{number}")
-        expected = {key: value for key, value in (expected | batch).items() if value is not None}
-        assert rows_of(table.read()) == sorted(expected.items())
-
-    table.upsert(spark.createDataFrame([(7, 7)], table.schema), "batch-1")
-    assert rows_of(table.read()) == sorted(expected.items())
-    assert rows_of(KeyedTable.open(spark, table.folder).read()) == rows_of(table.read())
-    assert table.labels() == [f"batch-{number}" for number in range(6)]
-    assert rows_of(table.read(as_of="batch-2")) == [(1, 1), (2, 3), (3, 3)]
-    assert len({path.rsplit("/", 1)[0] for path in table.read().inputFiles()}) == 2
-
-
-def test_small_batches_never_rewrite_the_bulk_and_superseded_folders_are_not_read(spark, table):
-    table.upsert(spark.range(50_000).selectExpr("int(id) AS k", "hash(id) AS v"), "bulk")
-    bulk = set(table.read().inputFiles())
-    for number in range(5):
-        rows = [(number, None, True), (-1, number, False)]
-        table.upsert(spark.createDataFrame(rows, f"k int, v int, {REMOVED} boolean"), f"batch{number}")
-
-    current = table.read()
-    assert rows_of(current.where("k < 5")) == [(-1, 4)]
-    assert current.count() == 49_996
-    assert bulk < set(current.inputFiles())
-    assert len(table.superseded_folders()) == 8
-    assert not any(folder in path for folder in table.superseded_folders() for path in current.inputFiles())
-
-
-def test_replays_change_nothing_after_superseded_folders_have_expired(spark, table, tmp_path, monkeypatch):
-    for number in range(3):
-        table.upsert(spark.createDataFrame([(0, number), (number + 1, number)], table.schema), f"b{number}")
-    assert expire_superseded(spark, tmp_path) == 3
-
-    monkeypatch.delattr(keyed_table, "list_folder")
-    for number in (0, 2):
-        table.upsert(spark.createDataFrame([(0, -1)], table.schema), f"b{number}")
-    table.upsert(spark.createDataFrame([(9, 9)], table.schema), "b3")
-    assert rows_of(table.read()) == [(0, 2), (1, 0), (2, 1), (3, 2), (9, 9)]
-    assert table.labels() == ["b0", "b1", "b2", "b3"] and len(table._latest().applied) == 1
-
-
-def test_precedence_beats_the_order_of_batches_also_through_compaction(spark, table):
-    table = replace(table, precedence=["v"], bucket_by=["k"])
-    batches = [[(1, 5), (2, None), (3, 1)], [(1, 4), (2, 0), (3, 1), (4, None)], [(1, None), (3, 2)], [(3, 0)]]
-    for label, batch in zip("abcd", batches):
-        table.upsert(spark.createDataFrame(batch, table.schema), label)
-    assert rows_of(KeyedTable.open(spark, table.folder).read()) == [(1, 5), (2, 0), (3, 2), (4, None)]
-
-
-def test_reading_never_shuffles_a_bucketed_bulk_and_leaves_the_catalog_clean(spark, table):
-    table = replace(table, bucket_by=["k"])
-    table.upsert(spark.range(50_000).selectExpr("int(id) AS k", "0 AS v"), "bulk")
-    table.upsert(spark.range(100).selectExpr("int(id) AS k", "1 AS v"), "changes")
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        assert max(rows for _, rows in executed_steps(table.read(), "Exchange", "shuffleRecordsWritten")) == 100
-    assert not [entry for entry in spark.catalog.listTables() if not entry.isTemporary]
+    last = {"2020-01-31": None, "0001-01-01": 3}
+    for batch in ({}, {"2020-01-01": 1, "2020-01-31": 1, "2020-02-01": 1}, {"2020-01-02": 2}, {}, last, last):
+        table.upsert(as_frame(spark, batch), ["on"])
+        expected |= batch
+        expire_replaced(tmp_path)
+        assert rows_of(table.read()) == sorted((day(on), value) for on, value in expected.items())
+    assert stored_values(spark, table) == sorted(expected.items())
+    assert len(files_in(tmp_path)) == 3
+
+
+def test_an_upsert_neither_reads_nor_writes_other_months(spark, tmp_path):
+    table, january = open_days(spark, tmp_path), tmp_path / "table" / "month_start=2020-01-01"
+    table.create(lambda: as_frame(spark, {"2020-01-01": 1, "2020-02-01": 1}))
+    table.create(lambda: as_frame(spark, {"2020-01-01": 9}))
+    with unreadable(january):
+        table.upsert(as_frame(spark, {"2020-02-01": 2}), ["on"])
+    assert stored_values(spark, table) == [("2020-01-01", 1), ("2020-02-01", 2)]
+
+
+@pytest.mark.parametrize(("stop", "number"), [(stopped_at_write, 1), *((stopped_in_swap, n) for n in (1, 2, 5, 6))])
+def test_a_labelled_update_is_made_exactly_once_wherever_it_stops(spark, tmp_path, stop, number):
+    def run():
+        table = open_days(spark, tmp_path)
+        if not table.has("moves"):
+            moves = as_frame(spark, {"2020-01-01": -1, "2020-02-01": 1, "2020-03-01": 5})
+            sums = table.read().union(moves).groupBy("on").sum("v").toDF("on", "v").where("v != 0")
+            table.replace(sums, table.partitions_of(moves), label="moves")
+        return table
+
+    open_days(spark, tmp_path).create(lambda: as_frame(spark, {"2020-01-01": 1, "2020-02-01": 1}))
+    with stop(number):
+        run()
+    assert stored_values(spark, run()) == [("2020-02-01", 2), ("2020-03-01", 5)]
+
+
+def test_rows_grouped_by_their_key_fill_one_file_per_shuffle_partition(spark, tmp_path):
+    rows = spark.range(1000).repartition(8, "id").selectExpr("id", "0 AS v")
+    table = PartitionedTable(spark, str(tmp_path / "table"), rows.schema, "shard", shard_of("id", 4))
+    table.create(lambda: rows)
+    assert len(files_in(tmp_path)) == 8
+    near = table.read(table.partitions_of(rows.where("id = 7")))
+    assert (7, 0) in rows_of(near) and near.count() < 300
