@@ -1,12 +1,14 @@
 """Validate a raw export, store its usable rows and quarantine the rest.
 
 An output folder holds the load of one export. Loading it again adds nothing, and loading another is
-refused. The keys that occur more than once are found and stored first. Only their rows compete, and if
-those keys are few enough for Spark to broadcast, the other rows are not shuffled at all.
+refused. A first pass over the key columns finds the keys that occur more than once. The second stores every
+row, and sets those of repeated keys aside, since only they compete. If the repeated keys are few enough for
+Spark to broadcast, the other rows are not shuffled at all.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -17,10 +19,12 @@ from seriesloom.operators.columns import parse_hours
 from seriesloom.operators.repeats import flag_repeats, repeated_keys
 from seriesloom.plans.prepare import MEASURES, SITE
 from seriesloom.sources.exports import describe_files, read_export
-from seriesloom.sources.folders import child, store
+from seriesloom.sources.folders import child, create_once, exists, materialize, rename
 
 ACCEPTED = "accepted"
 
+_CONTESTED = "contested"
+
 
 @dataclass(frozen=True)
 class Load:
@@ -38,14 +42,10 @@ def load_optins(spark: SparkSession, data_dir: str, output_dir: str) -> Load:
     day, else ``out_of_order`` if another of its dates lies before that day, and else accepted.
     """
     export = read_export(spark, data_dir, "optins")
-    outcome = (
-        F.when(F.col("_repeat"), "repeat")
-        .when(F.isnull("optin_time"), "undated")
-        .when(F.least("confirm_time", "last_changed", "unsub_time") < F.col("optin_time"), "out_of_order")
-    )
-    folder, origin = child(output_dir, "members"), describe_files(spark, data_dir, "optins")
-    assessed = _flag_repeats(export, ["member_id"], [], folder, origin)
-    return _store_outcomes(assessed, outcome, export.columns, export.columns, folder, origin)
+    is_out_of_order = F.least("confirm_time", "last_changed", "unsub_time") < F.col("optin_time")
+    defects = [F.when(F.isnull("optin_time"), "undated"), F.when(is_out_of_order, "out_of_order")]
+    rules, origin = _Rules(["member_id"], after_repeats=defects), describe_files(spark, data_dir, "optins")
+    return _as_load(rules.store(export, output_dir, "members", origin), export.columns, export.columns)
 
 
 def load_traffic(spark: SparkSession, data_dir: str, output_dir: str) -> Load:
@@ -57,32 +57,56 @@ def load_traffic(spark: SparkSession, data_dir: str, output_dir: str) -> Load:
     """
     export = read_export(spark, data_dir, "traffic_hourly")
     lowest_measure = F.least(*(F.coalesce(name, F.lit(-1)) for name in MEASURES))
-    defect = F.when(F.isnull("hour_start"), "bad_hour").when(lowest_measure < 0, "bad_measure")
-    folder, origin = child(output_dir, "traffic"), describe_files(spark, data_dir, "traffic_hourly")
-    assessed = _flag_repeats(
-        parse_hours(export, "date_hour", "hour_start").withColumn("_defect", defect),
-        [*SITE, "hour_start", "_defect"],
-        ["received_at", *MEASURES],
-        folder,
-        origin,
-    )
-    outcome = F.coalesce("_defect", F.when(F.col("_repeat"), "repeat"))
+    defects = [F.when(F.isnull("hour_start"), "bad_hour"), F.when(lowest_measure < 0, "bad_measure")]
+    rules = _Rules([*SITE, "hour_start"], ["received_at", *MEASURES], before_repeats=defects)
+    parsed, origin = parse_hours(export, "date_hour", "hour_start"), describe_files(spark, data_dir, "traffic_hourly")
     typed = [*SITE, "hour_start", *MEASURES, "received_at"]
-    return _store_outcomes(assessed, outcome, typed, export.columns, folder, origin)
+    return _as_load(rules.store(parsed, output_dir, "traffic", origin), typed, export.columns)
+
+
+@dataclass(frozen=True)
+class _Rules:
+    """Which rows repeat each other and which of them wins, and the reasons for rejection on either side of that.
+
+    A row that is rejected ``before_repeats`` does not compete.
+    """
+
+    keys: Sequence[str]
+    precedence: Sequence[str] = ()
+    before_repeats: Sequence[Column] = ()
+    after_repeats: Sequence[Column] = ()
+
+    def store(self, rows: DataFrame, output_dir: str, name: str, origin: str) -> DataFrame:
+        """Store all rows with their ``outcome`` in a folder that appears at once, so they always add up."""
+        spark, folder = rows.sparkSession, child(output_dir, name)
+
+        def write(unfinished: str) -> None:
+            self._sort_out(rows).write.parquet(unfinished, partitionBy="outcome")
+            contested, aside = child(unfinished, f"outcome={_CONTESTED}"), child(output_dir, "work", uuid.uuid4().hex)
+            if exists(spark, contested):
+                rename(spark, contested, aside)
+                settled = self._settle(spark.read.schema(rows.schema).parquet(aside))
+                settled.write.parquet(unfinished, mode="append", partitionBy="outcome")
+
+        create_once(spark, folder, write, origin=origin)
+        return spark.read.schema(rows.withColumn("outcome", F.lit(ACCEPTED)).schema).parquet(folder)
+
+    def _sort_out(self, rows: DataFrame) -> DataFrame:
+        """Keys are counted by their hash. Should two collide, their rows are merely contested in vain."""
+        hashed = rows.withColumn("_hash", F.xxhash64(*self.keys))
+        repeated = materialize(repeated_keys(hashed, ["_hash"]), "repeated-keys")
+        marked = hashed.join(repeated.withColumn("_repeat", F.lit(_CONTESTED)), "_hash", "left")
+        return marked.select(*rows.columns, self._outcome(F.col("_repeat")))
 
+    def _settle(self, contested: DataFrame) -> DataFrame:
+        flagged = flag_repeats(contested, self.keys, self.precedence, flag_col="_repeat")
+        return flagged.select(*contested.columns, self._outcome(F.when(F.col("_repeat"), "repeat")))
 
-def _flag_repeats(rows: DataFrame, keys: list[str], precedence: list[str], folder: str, origin: str) -> DataFrame:
-    repeated = store(repeated_keys(rows, keys), f"{folder}_repeated_keys", origin=origin)
-    return flag_repeats(rows, keys, precedence, flag_col="_repeat", repeated=repeated)
+    def _outcome(self, as_repeat: Column) -> Column:
+        return F.coalesce(*self.before_repeats, as_repeat, *self.after_repeats, F.lit(ACCEPTED)).alias("outcome")
 
 
-def _store_outcomes(
-    assessed: DataFrame, rejection: Column, typed: Sequence[str], raw: Sequence[str], folder: str, origin: str
-) -> Load:
-    """Write accepted and rejected rows in one commit, so that they always add up to the input."""
-    outcome = F.coalesce(rejection, F.lit(ACCEPTED)).alias("outcome")
-    rows = assessed.select(*dict.fromkeys([*raw, *typed]), outcome)
-    stored = store(rows, folder, partition_by=["outcome"], origin=origin)
+def _as_load(stored: DataFrame, typed: Sequence[str], raw: Sequence[str]) -> Load:
     is_accepted = F.col("outcome") == ACCEPTED
     return Load(
         accepted=stored.where(is_accepted).select(*typed),

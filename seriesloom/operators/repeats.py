@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,22 +30,27 @@ def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.groupBy(*keys).agg(F.count("*").alias("_copies")).where("_copies > 1").drop("_copies")
 
 
-def flag_repeats(
-    rows: DataFrame,
-    keys: Sequence[str],
-    precedence: Sequence[str] = (),
-    *,
-    flag_col: str,
-    repeated: DataFrame | None = None,
-) -> DataFrame:
+def thin_copies(rows: DataFrame, key: str) -> DataFrame:
+    """Keep one row per key in each Arrow batch, so that few copies of a hot key reach the next shuffle.
+
+    Spark combines rows like this before an aggregation, but not before it deduplicates a stream.
+    """
+
+    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(pc.unique(batch[key]), batch[key]))
+
+    return rows.mapInArrow(first_of_each, rows.schema)
+
+
+def flag_repeats(rows: DataFrame, keys: Sequence[str], precedence: Sequence[str] = (), *, flag_col: str) -> DataFrame:
     """Keep every row, and flag all but the one that :func:`latest_per_key` would pick.
 
-    Only the rows of :func:`repeated_keys` compete; pass those as ``repeated`` if they are stored. They
-    first compete with the rows of their own partition, and then the winners compete with each other,
-    so the rows of a hot key never meet in one task. The winner is the same however the input is
-    partitioned.
+    Only the rows of :func:`repeated_keys` compete. They first compete with the rows of their own partition,
+    and then the winners compete with each other, so the rows of a hot key never meet in one task. The
+    winner is the same however the input is partitioned.
     """
-    repeated = repeated_keys(rows, keys) if repeated is None else repeated
+    repeated = repeated_keys(rows, keys)
     best_first = [F.desc(name) for name in _ranking(rows, keys, precedence)] or keys
     heat = Window.partitionBy(*keys, "_heat").orderBy(*best_first)
     beaten = F.row_number().over(heat) > 1
