@@ -36,6 +36,19 @@ def partial_autocorrelation(acf: np.ndarray) -> np.ndarray:
     return pacf
 
 
+def block_correlations(
+    places: np.ndarray, lengths: np.ndarray, later: np.ndarray, *earlier: np.ndarray, block_rows: int, max_lag: int
+) -> tuple[np.ndarray, ...]:
+    """The lags, and what the pairs that start in one block add to each correlation of a standardized series.
+
+    The rows whose ``places`` are ``block_rows`` or more follow the block, and only end pairs.
+    """
+    freedom, own = int(lengths[0]) - 1, np.searchsorted(places, block_rows)
+    last_lag = min(max_lag, freedom)
+    shares = (lagged_products(later, scores[:own], last_lag) / max(freedom, 1) for scores in earlier)
+    return np.arange(last_lag + 1, dtype=np.int32), *shares
+
+
 def block_products(
     means: np.ndarray,
     blocks: np.ndarray,

@@ -9,6 +9,7 @@ calendar bounds the length of such a series, however many raw rows stand behind
 makes it safe to order or fit one series within a task. Inferring a step and padding raw rows order
 each key's distinct stamps, so give them stamps on a calendar grain rather than arbitrary instants.
 
-Without keys, indexing, padding and smoothing spread the one series over all tasks, through a table in the
-session's shared folder. They then start work when they are called, whereas most operators are lazy.
+Without keys, the one series is spread over all tasks to index, audit, extend, pad, smooth or correlate it,
+through a table in the session's shared folder. Those operators then start work when they are called, whereas
+most are lazy.
 """

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
@@ -16,7 +16,6 @@ from seriesloom.operators.columns import bind_rows, find_time_column
 from seriesloom.operators.grids import explode_range
 from seriesloom.operators.joins import join_on
 from seriesloom.operators.ordering import number_rows
-from seriesloom.operators.padding import in_time_order
 
 
 def time_index(
@@ -58,25 +57,24 @@ def describe_index(
     neighbouring stamps are measured in the largest unit that fits: months if all stamps are month
     ends or share their day of month, days if they share their time of day, and otherwise seconds.
     The step is the commonest gap, the smallest on a tie, and null with fewer than two stamps.
-    ``odd_gaps`` counts the gaps of any other size.
+    ``odd_gaps`` counts the gaps of any other size. A series without keys is spread over all tasks.
     """
     time_col, dtype = find_time_column(rows, time_col)
     stamp = F.col(time_col)
-    ordered = in_time_order(keys, time_col)
-    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    parts = {"day": F.dayofmonth(stamp), **({} if dtype == DATE else {"second": clock.second_of_day(stamp)})}
+    least = {"_ends": clock.is_month_end(stamp)}
+    for name, part in parts.items():
+        least |= {f"_{name}": part, f"_negated_{name}": -part}
 
-    def is_shared(part: Column) -> Column:
-        return F.min(part).over(whole) == F.max(part).over(whole)
+    def is_shared(name: str) -> Column:
+        return F.col(f"_{name}") == -F.col(f"_negated_{name}")
 
-    month_ends = F.bool_and(clock.is_month_end(stamp)).over(whole)
-    unit = F.when(month_ends | is_shared(F.dayofmonth(stamp)), "month").otherwise("day")
+    unit = F.when(F.col("_ends") | is_shared("day"), "month").otherwise("day")
     if dtype != DATE:
-        unit = F.when(is_shared(clock.second_of_day(stamp)), unit).otherwise("second")
-    stamps = (
-        rows.groupBy(*keys, time_col)
-        .agg(row_count().alias("_rows"))
-        .withColumns({"_previous": F.lag(stamp).over(ordered), "_ends": month_ends, "_unit": unit})
-    )
+        unit = F.when(is_shared("second"), unit).otherwise("second")
+    distinct = rows.groupBy(*keys, time_col).agg(row_count().alias("_rows"))
+    stamps = number_rows(distinct, [time_col], keys=keys, previous={"_previous": stamp}, least=least)
+    stamps = stamps.withColumn("_unit", unit)
 
     gap = F.nullif(clock.units_between(F.col("_previous"), stamp, F.col("_unit"), dtype), F.lit(0))
     gaps = (
@@ -116,7 +114,7 @@ def pad_at_own_step(rows: DataFrame, *, keys: Sequence[str] = (), time_col: str
     grid = _own_grid("first_stamp", dtype)
     series = describe_index(rows, keys=keys, time_col=time_col)
     counted = series.withColumn("_steps", grid.index_at_or_before(F.col("last_stamp")))
-    steps = explode_range(counted, F.lit(1), F.col("_steps"), "_step")
+    steps = explode_range(counted, F.lit(1), F.col("_steps"), "_step", spread_by="" if keys else "_steps")
     due = steps.select(*keys, grid.at(F.col("_step")).alias(time_col))
     missing = due.subtract(rows.select(*due.columns).distinct())
     return bind_rows(rows.withColumn("inserted", F.lit(False)), missing.withColumn("inserted", F.lit(True)))

@@ -4,6 +4,9 @@ The correlation of ``y`` with ``x`` at lag ``k`` is ``sum((y[i + k] - mean y) *
 over the root of the product of both sums of squares, where means and sums of squares cover the
 whole series. A positive lag means that ``x`` comes first. Lags run from 0 to ``max_lag``, or to
 one less than the length of a shorter series. A constant series gives null.
+
+A series without keys is numbered across ranges and cut into overlapping blocks, whose lag products Spark
+adds up, so it never has to fit one task.
 """
 
 from __future__ import annotations
@@ -16,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, IntegerType, LongType
 
+from seriesloom.functions.aggregates import total
 from seriesloom.functions.clock import Grid, epoch_number, floor_div
 from seriesloom.functions.periods import Period, PeriodLike
 from seriesloom.kernels import correlation
@@ -29,11 +33,15 @@ from seriesloom.operators.columns import (
     resolve_columns,
 )
 from seriesloom.operators.grids import explode_range
+from seriesloom.operators.ordering import number_rows
 from seriesloom.operators.packing import pack_steps
 from seriesloom.operators.per_series import apply_per_series
+from seriesloom.operators.profile import standardize
 
 DEFAULT_MAX_LAG = 1000
 
+_BLOCK_ROWS = 4096
+
 
 def lag_correlations(
     series: DataFrame,
@@ -51,16 +59,13 @@ def lag_correlations(
     """
     predictors = resolve_columns(series, predictors)
 
-    def correlate(times, target, *others):
-        last_lag = min(max_lag, len(times) - 1)
-        acf, *ccfs = (correlation.cross_correlation(target, x, last_lag) for x in (target, *others))
-        acf /= acf[0]
-        lags = np.arange(last_lag + 1, dtype=np.int32)
-        return lags, acf, correlation.partial_autocorrelation(acf), *ccfs
+    def tabulate(length, acf, *ccfs):
+        acf = acf / acf[0]
+        return np.arange(len(acf), dtype=np.int32), acf, correlation.partial_autocorrelation(acf), *ccfs
 
     names = ["acf", "pacf", *(f"ccf_{name}" for name in predictors)]
     outputs = {"lag": IntegerType(), **dict.fromkeys(names, DoubleType())}
-    return _in_time_order(series, keys, time_col, [value, *predictors], correlate, outputs)
+    return _correlate(series, keys, time_col, [value, value, *predictors], max_lag, tabulate, outputs)
 
 
 def cross_correlations(
@@ -75,13 +80,11 @@ def cross_correlations(
     """Only the cross-correlations of :func:`lag_correlations`, as ``predictor``, ``lag``, ``ccf``."""
     predictors = resolve_columns(series, predictors)
 
-    def correlate(times, target, *others):
-        last_lag = min(max_lag, len(times) - 1)
-        ccfs = (correlation.cross_correlation(target, x, last_lag) for x in others)
-        return np.arange(last_lag + 1, dtype=np.int32), *ccfs
+    def tabulate(length, *ccfs):
+        return np.arange(len(ccfs[0]), dtype=np.int32), *ccfs
 
     outputs = {"lag": IntegerType(), **dict.fromkeys(predictors, DoubleType())}
-    wide = _in_time_order(series, keys, time_col, [value, *predictors], correlate, outputs)
+    wide = _correlate(series, keys, time_col, [value, *predictors], max_lag, tabulate, outputs)
     stacked = pivot_longer(wide, predictors, names_to="predictor", values_to="ccf")
     return stacked.select(*keys, "predictor", "lag", "ccf")
 
@@ -103,13 +106,12 @@ def strongest_lags(
     """
     predictors = resolve_columns(series, predictors)
 
-    def find_peaks(times, target, *others):
-        last_lag = min(max_lag, len(times) - 1)
-        ccfs = np.array([correlation.cross_correlation(target, x, last_lag) for x in others])
+    def find_peaks(length, *ccfs):
+        ccfs = np.array(ccfs)
         best = ccfs.max(axis=1)
         best_lag = np.argmax(ccfs >= best[:, None] - tolerance, axis=1).astype(np.int32)
-        places = np.arange(len(others), dtype=np.int32)
-        return places, best_lag, best, ccfs[:, 0].copy(), np.full(len(others), len(times))
+        places = np.arange(len(ccfs), dtype=np.int32)
+        return places, best_lag, best, ccfs[:, 0].copy(), np.full(len(ccfs), length)
 
     outputs = {
         "predictor": IntegerType(),
@@ -118,23 +120,55 @@ def strongest_lags(
         "unlagged_ccf": DoubleType(),
         "row_count": LongType(),
     }
-    peaks = _in_time_order(series, keys, time_col, [value, *predictors], find_peaks, outputs)
+    peaks = _correlate(series, keys, time_col, [value, *predictors], max_lag, find_peaks, outputs)
     name = F.get(F.lit(predictors), F.col("predictor"))
     return peaks.where(F.col("best_ccf").isNotNull()).withColumn("predictor", name)
 
 
-def _in_time_order(
+def _correlate(
     series: DataFrame,
     keys: Sequence[str],
     time_col: str | None,
     columns: Sequence[str],
-    kernel: Kernel,
+    max_lag: int,
+    finish: Kernel,
     outputs: Mapping[str, DataType],
 ) -> DataFrame:
-    """Replace each series by what the kernel makes of its times and ``columns``."""
+    """Replace each series by what ``finish`` makes of its length and its first column's correlations with the rest."""
     time_col, dtype = find_time_column(series, time_col)
-    inputs = [epoch_number(time_col, dtype), *map(F.col, columns)]
-    return apply_per_series(drop_missing(series, time_col), keys, inputs, kernel, outputs, keep_rows=False)
+    dated = drop_missing(series, time_col)
+
+    def from_rows(times, target, *others):
+        last_lag = min(max_lag, len(times) - 1)
+        return finish(len(times), *(correlation.cross_correlation(target, x, last_lag) for x in others))
+
+    def from_sums(lags, lengths, *ccfs):
+        return finish(int(lengths[0]), *np.clip(ccfs, -1, 1))
+
+    if keys:
+        inputs = [epoch_number(time_col, dtype), *map(F.col, columns)]
+        return apply_per_series(dated, keys, inputs, from_rows, outputs, keep_rows=False)
+    per_lag = _correlate_in_blocks(dated, time_col, columns, max_lag)
+    return apply_per_series(per_lag, keys, list(map(F.col, per_lag.columns)), from_sums, outputs, keep_rows=False)
+
+
+def _correlate_in_blocks(series: DataFrame, time_col: str, columns: Sequence[str], max_lag: int) -> DataFrame:
+    """Per ``lag`` of one series: its ``_length``, and its first column's correlation with each of the rest."""
+    names = [f"_value{place}" for place in range(len(columns))]
+    points = series.select(time_col, *(F.col(column).cast("double") for column in columns)).toDF("_time", *names)
+    scores = standardize(number_rows(points, ["_time"]), names)
+
+    index, block_rows = F.col("_position") - 1, max(_BLOCK_ROWS, 4 * max_lag)
+    reached_from = F.sequence(*(floor_div(row, block_rows) for row in (F.greatest(index - max_lag, F.lit(0)), index)))
+    shares = apply_per_series(
+        scores.withColumn("_block", F.explode(reached_from)),
+        ["_block", "_length"],
+        [index - F.col("_block") * block_rows, *map(F.col, ("_length", *names))],
+        partial(correlation.block_correlations, block_rows=block_rows, max_lag=max_lag),
+        {"lag": IntegerType(), **dict.fromkeys(names[1:], DoubleType())},
+        keep_rows=False,
+    )
+    return shares.groupBy("lag", "_length").agg(*(total(name).alias(name) for name in names[1:]))
 
 
 def autocorrelation_on_grid(
@@ -146,7 +180,7 @@ def autocorrelation_on_grid(
     time_col: str | None = None,
     max_lag: int = DEFAULT_MAX_LAG,
     with_pacf: bool = False,
-    block_steps: int = 4096,
+    block_steps: int = _BLOCK_ROWS,
 ) -> DataFrame:
     """``acf``, and ``pacf`` if asked for, per ``lag`` of the sums per step of ``by``.
 
@@ -182,13 +216,13 @@ def _in_blocks(packs: DataFrame, keys: Sequence[str], block_steps: int, overlap:
     observed = F.slice("_sums", (first - F.col("_start") + 1).cast("int"), (last - first + 1).cast("int"))
     lowest, highest = F.min(F.array_min(observed)), F.max(F.array_max(observed))
     length = F.max(last) - F.min(first) + 1
-    total = F.sum(F.aggregate("_sums", F.lit(0.0), lambda so_far, value: so_far + value))
+    amount = F.sum(F.aggregate("_sums", F.lit(0.0), lambda so_far, value: so_far + value))
     # The mean of a constant series must be exact, or rounding noise would be correlated.
     is_constant = (F.sum(last - first + 1) == length) & (lowest == highest)
     extents = packs.groupBy(*keys).agg(
         F.min(first).alias("_first"),
         F.max(last).alias("_last"),
-        F.when(is_constant, lowest).otherwise(total / length).alias("_mean"),
+        F.when(is_constant, lowest).otherwise(amount / length).alias("_mean"),
     )
     own_blocks = floor_div(first, block_steps), floor_div(last, block_steps)
     reached_from = F.sequence(floor_div(first - overlap, block_steps), floor_div(last, block_steps))

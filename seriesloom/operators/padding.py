@@ -161,7 +161,7 @@ def time_gaps(
         .withColumn("_place", F.pmod(step, F.lit(_MASK_STEPS)))
         .groupBy(*keys, (step - place).alias("_start"))
         .agg(F.bit_or(bit).alias("_mask"), F.max(step).alias("_last"))
-        .withColumn("_previous", F.lag("_last").over(in_time_order(keys, "_start")))
+        .transform(number_rows, ["_start"], keys=keys, previous={"_previous": "_last"})
     )
     places = masks.withColumn("_place", F.explode(F.sequence(F.lit(0), F.lit(_MASK_STEPS - 1))))
     after_a_gap = places.where(mask.bitwiseAND(bit + F.shiftright(bit, 1)) == bit)

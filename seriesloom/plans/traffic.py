@@ -13,7 +13,7 @@ from seriesloom.functions import clock
 from seriesloom.functions.aggregates import row_count, total
 from seriesloom.functions.buckets import LABELS, time_bucket
 from seriesloom.operators.columns import across, drop_missing, parse_hours
-from seriesloom.operators.lags import autocorrelation_on_grid
+from seriesloom.operators.lags import autocorrelation_on_grid, cross_correlations
 from seriesloom.operators.padding import pad_by_time, time_gaps
 from seriesloom.operators.period_stats import approx_median_by_time, describe_by_time
 from seriesloom.operators.periodogram import periodogram
@@ -121,11 +121,22 @@ def network_hourly_lags(spark: SparkSession, data_dir: str) -> DataFrame:
     return autocorrelation_on_grid(hours, "page_views", "hour", with_pacf=True)
 
 
+def _network_hours(spark: SparkSession, data_dir: str, *measures: str) -> DataFrame:
+    """One series without keys: the sums of all sites for every hour, skipping nulls, and 0 where there are none."""
+    hours = readable_hours(read_table(spark, data_dir, "traffic_hourly"))
+    sums = (total(name, skip_missing=True).alias(name) for name in measures)
+    return pad_by_time(hours.groupBy("hour_start").agg(*sums), "hour", fill=0)
+
+
 def network_hourly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The page views of all sites together for every hour, 0 where there are none, with their exact trend."""
-    sums = total("page_views", skip_missing=True).alias("page_views")
-    hourly = _page_view_hours(spark, data_dir).groupBy("hour_start").agg(sums)
-    return smooth(pad_by_time(hourly, "hour", fill=0), "page_views")
+    return smooth(_network_hours(spark, data_dir, "page_views"), "page_views")
+
+
+def network_cross_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the hourly page views of all sites together follow their searches and sessions, up to a week later."""
+    hourly = _network_hours(spark, data_dir, *MEASURES)
+    return cross_correlations(hourly, "page_views", ["organic_searches", "sessions"], max_lag=clock.HOURS_PER_WEEK)
 
 
 def irregular_periodogram(spark: SparkSession, data_dir: str) -> DataFrame:

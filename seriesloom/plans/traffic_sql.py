@@ -50,14 +50,14 @@ GROUP BY ALL
 """
 
 
-def zero_filled_hours(site: str = "site_id") -> str:
-    """Page views for every hour in the range of each ``site``, 0 where there are none."""
+def zero_filled_hours(site: str = "site_id", measure: str = "page_views") -> str:
+    """A measure for every hour in the range of each ``site``, 0 where there are none."""
     return f"""
     WITH sums AS (
-        SELECT {site} AS site_id, hour_start, sum(page_views) AS views
+        SELECT {site} AS site_id, hour_start, sum({measure}) AS amount
         FROM ({READABLE_TRAFFIC}) GROUP BY 1, 2),
     hours AS (SELECT site_id, {_EACH_HOUR} AS hour_start FROM sums GROUP BY site_id)
-    SELECT site_id, hour_start, coalesce(views, 0)::BIGINT AS page_views
+    SELECT site_id, hour_start, coalesce(amount, 0)::BIGINT AS {measure}
     FROM hours LEFT JOIN sums USING (site_id, hour_start)
     """
 
@@ -72,6 +72,16 @@ HOURLY_AUTOCORRELATION = _hourly_acf("site_id", 168)
 
 NETWORK_HOURLY_LAGS = f"SELECT lag, acf, pacf FROM ({with_pacf(_hourly_acf('0', 1000), 'site_id')})"
 
+_NETWORK_PAIRS = " UNION ALL ".join(
+    f"""SELECT '{name}' AS predictor, hour_start, page_views AS y, {name} AS x
+        FROM ({zero_filled_hours("0")}) JOIN ({zero_filled_hours("0", name)}) USING (hour_start)"""
+    for name in ("organic_searches", "sessions")
+)
+
+NETWORK_CROSS_CORRELATION = f"""
+SELECT predictor, lag, r AS ccf FROM ({lag_correlation(_NETWORK_PAIRS, "predictor", "hour_start", 168)})
+"""
+
 EVENTS_HOURLY_SERIES = f"""
 WITH hourly AS (
     SELECT event_type, date_trunc('hour', ts) AS hour_start, count(*) AS event_count,

@@ -2,6 +2,7 @@
 
 import random
 from datetime import datetime, timedelta
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -11,10 +12,10 @@ from pyspark.sql import functions as F
 
 import seriesloom as sl
 from seriesloom.kernels.loess_blocks import condense, smooth_tile
-from seriesloom.operators import long_smoothing
+from seriesloom.operators import lags, long_smoothing
 from seriesloom.plans.traffic import network_hourly_trend
 from seriesloom.plans.traffic_sql import zero_filled_hours
-from tests.brute_force import loess_at, loess_matrix
+from tests.brute_force import correlations, loess_at, loess_matrix, yule_walker
 from tests.support import (
     MANY_PARTITIONS,
     assert_same_rows,
@@ -58,6 +59,7 @@ def test_positions_and_gaps_match_a_sorted_loop(spark, partitions, keys):
 def test_an_empty_series_stays_empty(spark):
     empty = spark.createDataFrame([], "on date, y double")
     results = sl.index_rows(empty), sl.time_index(empty), sl.pad_by_time(empty, end="2020"), sl.smooth(empty, "y")
+    results += sl.describe_index(empty), sl.time_gaps(empty, "day"), sl.lag_correlations(empty, "y")
     assert all(result.isEmpty() for result in results)
 
 
@@ -87,6 +89,49 @@ def test_padding_across_ranges_equals_padding_in_one_window(spark, by, stamp, bo
         assert_same_rows(keyless, sl.pad_by_time(series, by, keys=["k"], fill=-1, **bounds).drop("k"))
 
 
+@pytest.mark.parametrize(
+    ("stamp", "step"),
+    [
+        ("DATE '2019-12-01' + 7 * n", ("day", 7)),
+        ("last_day(add_months(DATE '2019-12-01', 3 * n))", ("month", 3)),
+        ("TIMESTAMP_NTZ '2019-12-01 06:00' + n * INTERVAL 2 DAYS", ("day", 2)),
+        ("TIMESTAMP_NTZ '2019-12-01 06:00' + n * INTERVAL 90 MINUTES", ("second", 5400)),
+    ],
+)
+def test_the_step_inferred_across_ranges_equals_that_of_one_window(spark, stamp, step):
+    numbers = [None, *random.Random(2).choices(range(60), k=70)]
+    series = spark.createDataFrame([(n,) for n in numbers], "n int").selectExpr("1 AS k", f"{stamp} AS on")
+    with settings(spark, MANY_PARTITIONS):
+        audit = sl.describe_index(series.drop("k"))
+        assert_same_rows(audit, sl.describe_index(series, keys=["k"]).drop("k"))
+    assert rows_of(audit.select("step_unit", "step_size")) == [step] and "SinglePartition" not in plan_of(audit)
+
+
+def test_gaps_across_ranges_match_a_loop_and_are_what_padding_at_the_own_step_inserts(spark):
+    days = sorted({0, *random.Random(3).choices(range(700), k=900), 2000})
+    series = spark.createDataFrame(pa.table({"on": np.array(days, "datetime64[D]")}))
+    expected = [(before + 1, after - 1, after - before - 1) for before, after in pairwise(days) if after > before + 1]
+    with settings(spark, MANY_PARTITIONS):
+        gaps, padded = sl.time_gaps(series, "day"), sl.pad_at_own_step(series)
+        assert rows_of(gaps.select(F.unix_date("gap_start"), F.unix_date("gap_end"), "missing_steps")) == expected
+        assert rows_of(padded.select(F.unix_date("on"), "inserted")) == [(n, n not in days) for n in range(2001)]
+    assert "SinglePartition" not in plan_of(gaps) + plan_of(padded)
+
+
+@pytest.mark.parametrize(("length", "max_lag"), [(401, 25), (12, 25), (9, 0)])
+def test_lag_correlations_across_blocks_match_the_definition(spark, monkeypatch, length, max_lag):
+    monkeypatch.setattr(lags, "_BLOCK_ROWS", 2)
+    x = np.random.default_rng(4).normal(size=length)
+    y, holed = 1e6 + np.roll(x, 3), np.append(x[:-1], np.nan)
+    columns = {"on": np.arange(length).astype("datetime64[D]"), "y": y, "x": x, "flat": [0.1] * length, "holed": holed}
+    series = spark.createDataFrame(pa.table(columns))
+    with settings(spark, MANY_PARTITIONS):
+        found = rows_of(sl.lag_correlations(series, "y", ["x", "flat", "holed"], max_lag=max_lag))
+    acf, unknown = correlations(y, y, max_lag), [np.nan] * len(found)
+    expected = [range(len(acf)), acf, yule_walker(acf), correlations(y, x, max_lag), unknown, unknown]
+    assert_allclose(np.array(found, dtype=float), np.column_stack(expected), atol=1e-9)
+
+
 def test_a_condensed_block_keeps_every_sum_that_a_local_fit_takes():
     rng = np.random.default_rng(0)
     for times in (np.arange(500.0), np.append(rng.integers(0, 40, 300), 10**6 + np.arange(9.0)), np.ones(50)):

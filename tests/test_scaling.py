@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import seriesloom as sl
-from seriesloom.operators.repeats import flag_repeats
+from seriesloom.operators.repeats import flag_repeats, thin_copies
 from seriesloom.plans import optins, recipes, stored, traffic
 from seriesloom.plans.catalog import named_queries
 from tests.support import executed_steps, largest_share_of_a_task, plan_of, settings
@@ -14,10 +14,10 @@ from tests.support import executed_steps, largest_share_of_a_task, plan_of, sett
 LAZY = {name: query for name, query in named_queries().items() if query.__module__ != stored.__name__}
 
 # These end in one task, on one row per task or per lag.
-ENDS_IN_ONE_TASK = {"export_missing_profile", "network_hourly_lags"}
+ENDS_IN_ONE_TASK = {"export_missing_profile", "network_hourly_lags", "network_cross_correlation"}
 
 # These broadcast one summary per range of a long series, and so at most one per shuffle partition.
-CARRIES_OVER_RANGES = {"events_global_index", "network_hourly_trend"}
+CARRIES_OVER_RANGES = {"events_global_index", "network_hourly_trend", "network_cross_correlation"}
 
 NOTHING_IS_SMALL = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -30,7 +30,7 @@ def test_plans_hold_nothing_that_breaks_on_large_input(spark, awkward_dir, name)
     with settings(spark, NOTHING_IS_SMALL):
         plan = plan_of(LAZY[name](spark, str(awkward_dir)))
     if name in CARRIES_OVER_RANGES:
-        plan = re.sub(r"BroadcastHashJoin \[_range#|BroadcastExchange.*\n.*\b_range#", "", plan)
+        plan = re.sub(r"BroadcastHashJoin \[_range#|BroadcastExchange.*\n(.*Coalesce 1\n)?.*\b_range#", "", plan)
     assert not re.search("CartesianProduct|Broadcast|BatchEvalPython|ExistingRDD", plan)
     assert ("SinglePartition" in plan) == (name in ENDS_IN_ONE_TASK)
 
@@ -96,6 +96,11 @@ def skewed(spark):
         )
 
 
+def test_thinning_keeps_every_key_and_leaves_no_hot_one(skewed):
+    copies = dict(thin_copies(skewed, "k").groupBy("k").count().collect())
+    assert len(copies) == 5001 and copies[None] == 24
+
+
 def beside_monthly_medians(rows):
     return sl.attach_by_time(rows, sl.describe_by_time(rows, "x", "month", keys=["k"]), "month", keys=["k"])
 
