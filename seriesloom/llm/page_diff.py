@@ -24,12 +24,9 @@ from pyspark.sql import functions as F
 
 from seriesloom.llm.execution import add_columns, join_to_groups, salts_used, unicode_text_of
 from seriesloom.llm.html_lines import FURNITURE, PROSE, UNDECIDED, Line, page_lines
-from seriesloom.llm.page_pairs import pair_pages
+from seriesloom.llm.page_pairs import PASSAGE_CHARS, pair_pages
 from seriesloom.llm.url_filter import host_of, path_of
 
-# A line of at least this many characters is a passage: more likely a sentence than a menu item or a counter.
-_PASSAGE_CHARS = 60
-
 _OUTLINE = "digest binary, hashes array<bigint>, sizes array<int>, passages array<bigint>, unmarked array<bigint>"
 
 
@@ -126,7 +123,7 @@ def _outline(page: str, key: str, use_markup: bool) -> tuple[bytes, list[int], l
     """A page's digest, the hashes and sizes of its lines, and the hashes of its passages and of the unmarked ones."""
     lines = _lines(page, use_markup)
     hashes = [xxhash.xxh3_64_intdigest(text.encode()) >> 1 for text, _ in lines]
-    long_lines = [(code, role) for code, (text, role) in zip(hashes, lines) if len(text) >= _PASSAGE_CHARS]
+    long_lines = [(code, role) for code, (text, role) in zip(hashes, lines) if len(text) >= PASSAGE_CHARS]
     passages = sorted({code for code, role in long_lines if role != FURNITURE})
     unmarked = sorted({code for code, role in long_lines if role == UNDECIDED})
     return _digest(key, lines), hashes, [len(text) for text, _ in lines], passages, unmarked

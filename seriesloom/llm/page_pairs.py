@@ -23,10 +23,13 @@ from pyspark.sql.types import StringType, StructType
 from seriesloom.llm.execution import MEGABYTE, add_columns, shuffle_partitions
 from seriesloom.sources.folders import materialize
 
+# A line of at least this many characters is a passage: more likely a sentence than a menu item or a counter.
+PASSAGE_CHARS = 60
+
 # Pages are versions of one article if either holds more than this share of the other's passages.
 _SHARED_PASSAGES = 1 / 3
 
-# Pages without any passage are versions if each holds more than this share of the other's text.
+# Pages without any passage are versions if they share a passage's worth of text, and more than this part of each.
 _SHARED_TEXT = 0.9
 
 # A passage on all of a host's pages is its template if they have this many paths and sets of passages.
@@ -212,6 +215,6 @@ def _are_versions(one: _Page, other: _Page) -> bool:
     if one.path == other.path or shared == smaller:
         return True
     if not (one.passages or other.passages):
-        return shared > _SHARED_TEXT * larger
+        return shared >= PASSAGE_CHARS and shared > _SHARED_TEXT * larger
     shared, smaller, _ = measure(one.passages, other.passages)
     return shared > _SHARED_PASSAGES * smaller
