@@ -26,6 +26,9 @@ from seriesloom.sources.folders import materialize
 
 _PERCENT = 100
 
+# A block's anchors go down the tree in groups of this many, which bounds the scores that a task holds.
+_ANCHORS_AT_ONCE = 4096
+
 
 def mine_hard_negatives(
     embeddings: DataFrame,
@@ -39,7 +42,7 @@ def mine_hard_negatives(
     vector_col: str = "embedding",
     label_col: str = "label",
     shard_bytes: int = 32 * MEGABYTE,
-    block_anchors: int = 4096,
+    block_anchors: int = 32_768,
 ) -> DataFrame:
     """Triples of ``anchor_id``, ``positive_id`` and ``negative_id``, with the negative's ``rank`` and both scores.
 
@@ -122,7 +125,7 @@ class _Shards:
         width, largest = max(width, 1), max(-lowest, highest)
         if headroom * (width * largest**2 + 1) > HIGHEST:
             raise ValueError(f"scaled components of up to {largest} could overflow a score; lower the scale")
-        blocks = max(math.ceil(anchors / block_anchors), 1)
+        blocks = max(math.ceil(anchors / block_anchors), math.ceil(8 * width * anchors / shard_bytes), 1)
         to_use_all_cores = math.ceil(rows.sparkSession.sparkContext.defaultParallelism / blocks)
         return cls(rows, max(math.ceil(8 * width * count / shard_bytes), to_use_all_cores), blocks, width)
 
@@ -148,15 +151,20 @@ def _deal(rows: DataFrame, id_col: str, one_of: tuple[str, int], each_of: tuple[
 
 
 def _search_shard(shard: pa.Table, block: pa.Table, *, width: int, k: int, same_label: bool) -> pa.Table:
-    shard, windows = shard.sort_by("id"), block["windows"].combine_chunks()
-    owners, windows = pc.list_parent_indices(windows).to_numpy(), windows.flatten()
-    hit_windows = hit_rows = scores = np.empty(0, np.int64)
+    shard, all_windows = shard.sort_by("id"), block["windows"].combine_chunks()
+    owners, windows = pc.list_parent_indices(all_windows).to_numpy(), all_windows.flatten()
+    hits = [np.empty((3, 0), np.int64)]
     if len(shard) and len(block):
         labels = pc.unique(shard["label"])
         tree = RTree(_matrix(shard["vector"], width), _codes(shard["label"], labels))
-        queries = _matrix(block["anchor_vector"], width), _codes(block["anchor_label"], labels)
-        searches = Searches(*queries, owners, windows.field("low").to_numpy(), windows.field("high").to_numpy())
-        hit_windows, hit_rows, scores, _ = tree.search(searches, k, same_label=same_label)
+        for start in range(0, len(block), _ANCHORS_AT_ONCE):
+            anchors = block.slice(start, _ANCHORS_AT_ONCE)
+            own = slice(*np.searchsorted(owners, [start, start + len(anchors)]))
+            queries = _matrix(anchors["anchor_vector"], width), _codes(anchors["anchor_label"], labels)
+            ends = (windows.field(end).to_numpy()[own] for end in ("low", "high"))
+            found = tree.search(Searches(*queries, owners[own] - start, *ends), k, same_label=same_label)
+            hits.append([found.windows + own.start, found.rows, found.scores])
+    hit_windows, hit_rows, scores = np.hstack(hits)
     return pa.table(
         {
             "anchor_id": block["anchor_id"].take(owners[hit_windows]),

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from seriesloom.llm import hard_negatives
 from seriesloom.llm.hard_negatives import mine_hard_negatives
 from seriesloom.llm.rtree import HIGHEST, LOWEST, RTree, Searches
 from tests.llm.support import table
@@ -68,7 +69,9 @@ def test_boxes_outside_the_window_or_below_the_kth_are_never_scored():
 
 
 @pytest.mark.parametrize("task_size", [{}, {"shard_bytes": 2000, "block_anchors": 30}])
-def test_triples_match_scoring_every_pair_for_any_task_size(spark, task_size):
+def test_triples_match_scoring_every_pair_for_any_task_size(spark, monkeypatch, task_size):
+    if task_size:
+        monkeypatch.setattr(hard_negatives, "_ANCHORS_AT_ONCE", 7)
     rows = random_rows(1, 200, 6, 3)
     rows += [(200 + n, rows[0][1], n % 3) for n in range(100)]
     mined = mine_hard_negatives(table(spark, rows, SCHEMA, 3), F.expr(EVERY_THIRD), **task_size)
