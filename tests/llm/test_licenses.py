@@ -29,14 +29,16 @@ def test_reworded_layouts_match_and_changed_terms_do_not(spark):
 
 
 def test_only_the_claim_is_taken_from_a_copyright_line(spark):
+    # All names and addresses are made up.
     mit, reserved = " ".join(TEXTS["MIT"].split()), "LicenseRef-all-rights-reserved"
+    claims = "© 2019 J. R. Doe, Acme Inc. <a@b.test>. © 2020 Roe."
     cases = {
         f"Copyright 2020 Acme. Commercial use is forbidden.\n{TEXTS['MIT']}": (None, []),
         "Copyright 2020 Acme. Licensed under the MIT License.": ("MIT", ["MIT"]),
         f"Copyright (c) 2020 Acme. {mit}": ("MIT", ["MIT"]),
         f"Copyright (c) 2020 Acme {mit}": ("MIT", ["MIT"]),
         "Copyright 2020 Acme. All rights reserved.": (reserved, [reserved]),
-        f"© 2019 J. R. Doe, Acme Inc. <a@b.test>. © 2020 Roe. All rights reserved.{TEXTS['MIT']}": ("MIT", [reserved]),
+        f"{claims} All rights reserved.{TEXTS['MIT']}": ("MIT", [reserved]),
     }
     assert [row[2:] for row in rows_of(scan_licenses(documents(spark, cases)))] == list(cases.values())
 
@@ -60,7 +62,7 @@ def test_digests_are_those_of_the_letters_and_digits_of_the_terms(spark):
         return hashlib.sha256(letters.encode()).hexdigest() if letters else None
 
     terms = [*ODD_TEXTS[1:], TEXTS["ISC"], prose(0, 300), "Whilst the Copyright\nOwner & centre AUTHORISE a licence"]
-    texts = [f"{CLAIMS[n % 3]}\n # (a) {text}" for n, text in enumerate(terms) if digest(text)]
+    texts = [f"{CLAIMS[n % 3]}\n # (a) {text.strip()}" for n, text in enumerate(terms) if digest(text)]
     found = [row[1] for row in rows_of(scan_licenses(documents(spark, [*terms, *texts])))]
     assert found == [*map(digest, terms), *filter(None, map(digest, terms))]
 

@@ -6,11 +6,14 @@ from html.parser import HTMLParser
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import BertPreTokenizer
 
 from seriesloom.llm import queries, queries_sql
+from seriesloom.llm.token_counts import sentencepiece_vocabulary
 from seriesloom.sources.exports import read_table
 from tests.llm.support import by_id
 from tests.llm.test_simhash import fingerprint
+from tests.llm.test_token_counts import greedy_count
 from tests.support import assert_same_rows, run_sql
 
 
@@ -84,9 +87,16 @@ def test_piece_checksums_are_those_of_the_tokenizers_ids(spark, small_dir, texts
     assert sum(piece.length for piece in pieces) == sum(map(len, ids.values()))
 
 
-def test_every_document_has_its_words_counted_and_its_licence_lines_found(spark, small_dir, texts):
-    counts, scans = by_id(queries.word_piece_counts(spark, small_dir)), by_id(queries.license_matches(spark, small_dir))
-    assert all(counts[n].n_tokens >= counts[n].n_words == len(text.split()) for n, text in texts.items())
+def test_every_document_has_the_pieces_of_greedy_matching_by_hand(spark, small_dir, texts):
+    vocabulary = set(sentencepiece_vocabulary(queries.tokenizer_file("piece_bpe_32k.model")))
+    counts = by_id(queries.word_piece_counts(spark, small_dir))
+    for doc_id, text in texts.items():
+        pieces = [greedy_count(word, vocabulary) for word, _ in BertPreTokenizer().pre_tokenize_str(text)]
+        assert counts[doc_id][1:] == (len(pieces), sum(pieces) + pieces.count(0), pieces.count(0))
+
+
+def test_every_line_about_a_licence_is_found(spark, small_dir, texts):
+    scans = by_id(queries.license_matches(spark, small_dir))
     signs = ("licens", "all rights reserved", "public domain")
     announced = {doc_id for doc_id, text in texts.items() if any(sign in text.lower() for sign in signs)}
     assert {doc_id for doc_id in texts if scans[doc_id].notices} == announced != set()
