@@ -111,7 +111,8 @@ def mark_repeats(
     verdicts = _judge(docs, history, id_col, text_col).select(F.col("key").alias(key), F.struct("*").alias(verdict))
     added = {name: F.col(verdict)[name] for name in ("keep_id", "group_size", "kept")}
     added |= {"text_sha256": F.lower(F.hex(F.col(verdict)["digest"])), "in_history": F.col(verdict)["in_history"]}
-    return docs.join(verdicts, _row_key(id_col, text_col) == F.col(key)).withColumns(added).drop(key, verdict)
+    # The key is a column of its own, or else the text would be shuffled just to compute it.
+    return docs.withColumn(key, _row_key(id_col, text_col)).join(verdicts, key).withColumns(added).drop(key, verdict)
 
 
 def drop_repeats(

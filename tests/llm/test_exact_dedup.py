@@ -78,6 +78,15 @@ def test_dropping_shuffles_no_text_and_takes_text_ids_that_different_texts_share
     assert rows_of(kept) == sorted(set(rows[10:]) - {("id31", "Text 1")})
 
 
+def test_marking_shuffles_only_the_texts_that_are_compared(spark, tmp_path):
+    table(spark, [(n, f"text {n % 990}") for n in range(1000)], DOCS).write.parquet(str(tmp_path / "docs"))
+    docs = spark.read.parquet(str(tmp_path / "docs"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        marked = mark_repeats(docs, queries.index_upper_ids(docs)).drop("text")
+        shuffles = executed_steps(marked, "Exchange", "shuffleRecordsWritten")
+    assert sum(rows for columns, rows in shuffles if "text#" in columns) < 100
+
+
 def test_odd_rows_and_empty_tables(spark):
     rows = [(5, "a", "x")] * 2 + [(None, "a", "y"), (None, "b", "z"), (None, "b", "z"), (1, None, "n"), (2, "", "e")]
     docs = table(spark, rows, f"{DOCS}, kept string")
