@@ -68,6 +68,7 @@ from seriesloom.operators.profile import missing_profile, standardize, standardi
 from seriesloom.operators.ranges import flag_in_ranges, total_in_ranges
 from seriesloom.operators.regression import fit_pooled_regression, fit_regression, predict_regression
 from seriesloom.operators.resample import summarise_by_buckets, summarise_by_time
+from seriesloom.operators.running import fill_forward, moving_stats, running_stats
 from seriesloom.operators.selection import ModelContest
 from seriesloom.operators.sessions import summarise_by_session
 from seriesloom.operators.similarity import most_correlated
@@ -108,6 +109,7 @@ __all__ = [
     "epoch_number",
     "extend_by_workdays",
     "extend_index",
+    "fill_forward",
     "filter_by_time",
     "find_spikes",
     "fit_pooled_regression",
@@ -129,6 +131,7 @@ __all__ = [
     "median",
     "missing_profile",
     "most_correlated",
+    "moving_stats",
     "mutate_across",
     "mutate_by_time",
     "mutate_by_workdays",
@@ -144,6 +147,7 @@ __all__ = [
     "predict_regression",
     "robust_weekday_trend",
     "row_count",
+    "running_stats",
     "select_columns",
     "series_from_values",
     "series_lines",

@@ -60,6 +60,13 @@ class Period:
         """The length in base units."""
         return self.count * UNITS[self.unit][0]
 
+    @property
+    def micros(self) -> int:
+        """The elapsed time in microseconds, at 24 hours a day."""
+        if self.base_unit == "month":
+            raise ValueError("months differ in length; give the time in days or less")
+        return timedelta(**{f"{self.base_unit}s": self.size}) // timedelta(microseconds=1)
+
 
 @dataclass(frozen=True)
 class Span:

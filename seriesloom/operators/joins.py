@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seriesloom.operators.columns import bind_rows, drop_missing, find_time_column
+from seriesloom.operators.ordering import LATEST, scan_rows
 
 
 def join_on(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
@@ -77,6 +78,7 @@ def join_latest(
     each: Sequence[str] = (),
     time_col: str | None = None,
     reading_time: str | None = None,
+    split_keys: bool = False,
 ) -> DataFrame:
     """Put beside each row the latest reading at or before its time, however old; nulls if there is none.
 
@@ -85,7 +87,8 @@ def join_latest(
     the greatest other columns counts. Undated rows and readings match nothing.
 
     Readings are reduced to one per stamp, then sorted in among the rows and carried forward, so rows and
-    readings are never paired.
+    readings are never paired. Without keys that order is cut into ranges, so no task holds it. Ask for the
+    same with ``split_keys`` if a key may have very many rows; it changes no result.
     """
     time_col, reading_time = find_time_column(series, time_col)[0], find_time_column(readings, reading_time)[0]
     line = [*keys, *each]
@@ -99,6 +102,10 @@ def join_latest(
     )
     wanted = join_on(series, readings.select(*line).distinct(), keys) if each else series
     stacked = bind_rows(wanted.withColumn("_time", F.col(time_col)), latest)
-    so_far = Window.partitionBy(*line).orderBy("_time", F.isnull("_reading")).rowsBetween(Window.unboundedPreceding, 0)
-    carried = stacked.withColumn("_latest", F.last("_reading", ignorenulls=True).over(so_far))
+    order = ["_time", F.isnull("_reading")]
+    if split_keys or not keys:
+        carried = scan_rows(stacked, order, {"_latest": (LATEST, "_reading")}, keys=line)
+    else:
+        so_far = Window.partitionBy(*line).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+        carried = stacked.withColumn("_latest", F.last("_reading", ignorenulls=True).over(so_far))
     return carried.where(F.isnull("_reading")).select(*wanted.columns, "_latest.*")

@@ -1,22 +1,39 @@
-"""Number rows in order and look at their predecessors, without bringing a long series into one task.
+"""Number rows in order and fold over their predecessors, without bringing a long series into one task.
 
 A window without keys would sort everything in a single task. Here Spark cuts the order into ranges, each
-sorted by a task of its own. All that a range must know about those before it, their number of rows and the
-last of them, comes from a table with one row per range.
+sorted by a task of its own. All that a range must know about those before it, such as their number of rows
+and the last of them, comes from a table with one row per range.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seriesloom.functions.aggregates import row_count
-from seriesloom.functions.clock import ColumnLike, quoted
+from seriesloom.functions.clock import ColumnLike, as_column, quoted
 from seriesloom.sources.folders import materialize
 
 
+class Fold(NamedTuple):
+    """An ``aggregate`` that skips nulls, and how to ``combine`` its results for earlier and later rows."""
+
+    aggregate: Callable[[Column], Column]
+    combine: Callable[[Column, Column], Column]
+
+
+SUM = Fold(F.sum, lambda earlier, later: F.coalesce(earlier + later, earlier, later))
+LEAST = Fold(F.min, F.least)
+GREATEST = Fold(F.max, F.greatest)
+LATEST = Fold(
+    lambda value: F.max_by(value, F.when(value.isNotNull(), F.col("_place"))),
+    lambda earlier, later: F.coalesce(later, earlier),
+)
+
+
 def number_rows(
     rows: DataFrame,
     order: Sequence[ColumnLike],
@@ -48,6 +65,48 @@ def number_rows(
     )
 
 
+def scan_rows(
+    rows: DataFrame,
+    order: Sequence[ColumnLike],
+    folds: Mapping[str, tuple[Fold, ColumnLike]],
+    *,
+    keys: Sequence[str] = (),
+) -> DataFrame:
+    """Add columns that fold a value over each row and all before it in its series; null until there is a value.
+
+    The rows are sorted at once and stored in the session's shared folder. The ranges ignore where series
+    end, so short series share a task and a long one fills many. Only a range's last series can go on in
+    the next, which keeps what is carried across to one row per range however many series there are.
+    """
+    working = {f"_fold_{place}": fold for place, (fold, _) in enumerate(folds.values())}
+    values = {name: as_column(value) for name, (_, value) in zip(working, folds.values())}
+    aggregates = {name: fold.aggregate(F.col(name)) for name, fold in working.items()}
+    keys = [quoted(key) for key in keys]
+    ranges = _store_in_ranges(rows.withColumns(values), [*keys, *order])
+    ranges = ranges.withColumn("_series", F.struct(F.lit(True).alias("_any"), *keys))
+
+    def folded(frame: DataFrame, *within: str) -> DataFrame:
+        so_far = Window.partitionBy(*within).orderBy("_place").rowsBetween(Window.unboundedPreceding, 0)
+        return frame.withColumns({name: aggregate.over(so_far) for name, aggregate in aggregates.items()})
+
+    parts = ranges.groupBy("_range", "_series").agg(
+        F.max("_place").alias("_place"), *(aggregate.alias(name) for name, aggregate in aggregates.items())
+    )
+    tails = parts.groupBy("_range").agg(F.max_by(F.struct("*"), "_place").alias("_tail")).select("_tail.*")
+    across = Window.partitionBy(F.isnull("_range")).orderBy("_range")
+    handed_on = F.lag(F.struct("_series", *working)).over(across).alias("_carried")
+    carried = folded(tails, "_series").select("_range", handed_on)
+
+    earlier = F.when(F.col("_carried._series") == F.col("_series"), F.col("_carried"))
+    results = (fold.combine(earlier[name], F.col(name)) for name, fold in working.items())
+    return (
+        folded(ranges, "_range", "_series")
+        .join(F.broadcast(carried), "_range")
+        .withColumns(dict(zip(folds, results)))
+        .drop("_range", "_place", "_series", "_carried", *working)
+    )
+
+
 def _store_in_ranges(rows: DataFrame, order: Sequence[ColumnLike]) -> DataFrame:
     """The rows with their ``_range``, and a ``_place`` that counts up by one within it.
 

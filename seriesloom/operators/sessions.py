@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seriesloom.functions.aggregates import row_count, total
-from seriesloom.functions.clock import SECONDS_PER_DAY, ColumnLike, epoch_micros, floor_div
+from seriesloom.functions.clock import ColumnLike, epoch_micros, floor_div
 from seriesloom.functions.periods import Period, PeriodLike
 from seriesloom.operators.columns import drop_missing, find_time_column
 
@@ -31,10 +31,7 @@ def summarise_by_session(
     calendar bounds the number that are then put in order.
     """
     time_col, dtype = find_time_column(rows, time_col)
-    idle, sums = Period.step(idle), sums or {}
-    if idle.base_unit == "month":
-        raise ValueError("months differ in length; give the idle time in days or less")
-    limit = idle.size * (SECONDS_PER_DAY if idle.base_unit == "day" else 1) * 1_000_000
+    limit, sums = Period.step(idle).micros, sums or {}
     stretches = (
         drop_missing(rows, time_col)
         .groupBy(*keys, floor_div(epoch_micros(time_col, dtype), limit).alias("_stretch"))

@@ -3,9 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from seriesloom.functions.aggregates import nan_to_null
+from seriesloom.functions.clock import epoch_micros
 from seriesloom.operators.columns import drop_missing
 from seriesloom.operators.index import index_rows
+from seriesloom.operators.joins import join_latest
+from seriesloom.operators.running import moving_stats, running_stats
 from seriesloom.operators.sessions import summarise_by_session
 from seriesloom.sources.exports import read_table
 
@@ -18,6 +23,28 @@ def events_global_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return indexed.select("position", "event_id", "ts", "gap_micros")
 
 
+def _event_values(spark: SparkSession, data_dir: str, *keys: str) -> DataFrame:
+    return read_table(spark, data_dir, "events").select("event_id", *keys, "ts", nan_to_null("value").alias("value"))
+
+
+def events_running_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every event beside the count of all events up to its instant, and their values' sum, mean and extremes."""
+    return running_stats(_event_values(spark, data_dir), "value")
+
+
+def events_moving_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every event beside the count, sum, mean and extremes of its type's events in the hour up to it."""
+    return moving_stats(_event_values(spark, data_dir, "event_type"), "value", "1 hour", keys=["event_type"])
+
+
+def events_since_last_error(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every event beside the latest error that any user had by then, to show what users do after incidents."""
+    events = read_table(spark, data_dir, "events").select("event_id", "event_type", "ts")
+    errors = events.where(F.col("event_type") == "error").selectExpr("event_id AS error_id", "ts AS error_ts")
+    now, then = (epoch_micros(name, events.schema["ts"].dataType) for name in ("ts", "error_ts"))
+    return join_latest(events, errors).withColumn("since_error_micros", now - then)
+
+
 def event_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's sessions, which end after more than 30 idle minutes, with their events' count and sum."""
     events = drop_missing(read_table(spark, data_dir, "events"), "user_id")

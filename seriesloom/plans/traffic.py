@@ -18,6 +18,7 @@ from seriesloom.operators.padding import pad_by_time, time_gaps
 from seriesloom.operators.period_stats import approx_median_by_time, describe_by_time
 from seriesloom.operators.periodogram import periodogram
 from seriesloom.operators.resample import named, summarise_by_buckets
+from seriesloom.operators.running import fill_forward
 from seriesloom.operators.smoothing import smooth, smooth_on_grid
 from seriesloom.plans.prepare import (
     MEASURE_RANGE,
@@ -86,6 +87,11 @@ def hourly_traffic_padded(spark: SparkSession, data_dir: str) -> DataFrame:
     return pad_by_time(hourly, "hour", keys=SITE, flag_col="inserted")
 
 
+def hourly_traffic_filled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every hour of each site, with a missing measure taken from up to three hours before; outages stay null."""
+    return fill_forward(hourly_traffic_padded(spark, data_dir), MEASURES, keys=SITE, max_age="3 hours")
+
+
 def traffic_gap_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stretch of hours without rows inside a site's range, to tell outages from quiet nights."""
     hours = readable_hours(read_table(spark, data_dir, "traffic_hourly"))

@@ -125,3 +125,12 @@ SELECT site_id, p::INT AS period_hours, hour_count,
        if(is_defined, (yc * yc * ss - 2 * yc * ys * cs + ys * ys * cc) / (cc * ss - cs * cs) / yy, NULL) AS power
 FROM sums
 """
+
+_LATEST_MEASURES = ", ".join(
+    f"last({name} IGNORE NULLS) OVER recent AS {name}" for name in ("page_views", "organic_searches", "sessions")
+)
+
+HOURLY_TRAFFIC_FILLED = f"""
+SELECT * REPLACE ({_LATEST_MEASURES}) FROM ({HOURLY_TRAFFIC_PADDED})
+WINDOW recent AS (PARTITION BY site_id ORDER BY hour_start ROWS 3 PRECEDING)
+"""
