@@ -7,7 +7,7 @@ FROM events WINDOW in_order AS (ORDER BY ts NULLS LAST, event_id)
 """
 
 _STATS_LOOKING_BACK = """
-SELECT {columns}, value, if(ts IS NULL, NULL, count(*) OVER back) AS row_count,
+SELECT {columns}, value, nullif(count(ts) OVER back, 0) AS row_count,
        if(ts IS NULL, NULL, coalesce(sum(amount) OVER back, 0)) AS value_sum, avg(amount) OVER back AS value_mean,
        min(amount) OVER back AS value_min, max(amount) OVER back AS value_max
 FROM (SELECT *, CASE WHEN ts IS NOT NULL THEN value END AS amount
