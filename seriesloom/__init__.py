@@ -30,7 +30,7 @@ from seriesloom.operators.columns import (
 )
 from seriesloom.operators.filters import filter_by_time
 from seriesloom.operators.forecast import SeasonalTrend
-from seriesloom.operators.formula import FormulaModel
+from seriesloom.operators.formula import FormulaModel, SeriesModels
 from seriesloom.operators.grids import make_grid, series_from_values
 from seriesloom.operators.holiday_flags import custom_holiday_columns, custom_holiday_signature
 from seriesloom.operators.holidays import (
@@ -88,6 +88,7 @@ __all__ = [
     "ModelContest",
     "MovingWindow",
     "SeasonalTrend",
+    "SeriesModels",
     "across",
     "add_period",
     "add_workdays",

@@ -19,6 +19,7 @@ from seriesloom.jobs import (
     model_frame,
     panel,
     revisions,
+    site_models,
     traffic_model,
 )
 from seriesloom.plans.catalog import named_queries
@@ -40,6 +41,7 @@ JOBS = {
     "forecast-run": forecast_runs.run_forecast,
     "forecast-runs": forecast_runs.run_due_forecasts,
     "train-traffic-model": traffic_model.train_traffic_model,
+    "train-site-models": site_models.train_site_models,
     "select-optin-models": best_models.select_optin_models,
     "publish-model-frame": model_frame.publish_frame,
     "publish-holiday-signature": holiday_features.publish_holiday_signature,
@@ -104,6 +106,7 @@ def _parser() -> argparse.ArgumentParser:
     jobs["forecast-run"].add_argument("run_date", help="the day of the run, as yyyy-MM-dd")
     jobs["train-traffic-model"].add_argument("--formula", default=traffic_model.FORMULA, help="default: %(default)s")
     jobs["train-traffic-model"].add_argument("--before", default=HOLDOUT_START, help="the first day not to train on")
+    jobs["train-site-models"].add_argument("--formula", default=site_models.FORMULA, help="default: %(default)s")
     add("query", run_query, list(named_queries()))
     add("stream", run_stream, list(STREAMS)).add_argument("--every", help="for example '1 minute'")
     return parser

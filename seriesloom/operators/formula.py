@@ -1,37 +1,37 @@
-"""One linear model for a whole table, written as a formula such as ``"views ~ hour_start + weekday:hour"``.
+"""Linear models written as formulas: one for a whole table, or one for each series.
 
-MLlib's ``RFormula`` reads the text and turns each row into a sparse vector. ``+`` adds a term, ``-`` removes
-one, ``a:b`` is an interaction, ``a * b`` is both terms and their interaction, ``.`` stands for all other
-columns and ``- 1`` drops the intercept. Numbers enter as they are and times as their ``epoch_number``. Any
-other column is a category with one effect per level, so cast a number to text to make it one.
-
-Fitting reads the table twice: for the levels, and for the sums of products of the vectors' entries. A row
-costs the square of its terms, however many levels they have, and only those sums reach the driver.
+See :mod:`seriesloom.operators.design` for the formulas. Fitting reads the table twice: for the levels, and for
+the sums of products of the vectors' entries. A row costs the square of its terms, however many levels they
+have. The sums combine before they are shuffled, so a series may hold any share of the rows.
 """
 
 from __future__ import annotations
 
 import json
 import math
-import re
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from itertools import cycle, islice
+from functools import partial
 from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
-from pyspark.ml.feature import RFormula, RFormulaModel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml.feature import RFormulaModel
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import StructType
+
+from seriesloom.kernels.normal_equations import CHECKS, solve, solve_series, symmetric
+from seriesloom.operators.design import Design, doubles, encode, weighted_sum, with_prediction, working_keys
+from seriesloom.operators.joins import join_on
+from seriesloom.operators.per_series import apply_per_series
+from seriesloom.sources.folders import child, create_once, is_written, materialize, read_note, write_note
 
-from seriesloom.functions.clock import TIME_TYPES, epoch_number, quoted
-from seriesloom.operators.columns import resolve_columns
-from seriesloom.sources.folders import child, create_once, is_written, read_note, write_note
+_FIT = (
+    "train_rows bigint, rank bigint, residual_sd double, r_squared double, "
+    "intercept double, estimates array<double>, checks array<double>"
+)
 
-# A direction with less than this share of the greatest variance is a combination of others, but for rounding.
-_COLLINEAR = 1e-11
+# A check that is nearer to 0 than this is 0 but for rounding.
+_DETERMINED = 1e-6
 
 
 class Coefficient(NamedTuple):
@@ -68,38 +68,25 @@ class FormulaModel:
         ``max_features`` bounds the equations that the driver solves, and a larger model is refused. For an
         effect per series use :func:`~seriesloom.operators.regression.fit_pooled_regression`, which has no limit.
         """
-        target, predictors = _names_in(formula, rows)
-        training = rows.select(*(_variable(rows, name).alias(name) for name in (target, *predictors))).dropna()
-        if dict(training.dtypes)[target] != "double":
-            raise ValueError(f"{target} is not a number, so it cannot stand before the ~")
-        levels, offsets = _survey(training, max_features)
-        if not offsets:
+        design = Design.of(rows, formula, max_features)
+        if design is None:
             return cls(formula)
-
-        encoder = _encoder(rows.sparkSession, formula, training.columns, levels)
-        design = encoder.transform(training)
-        features = _feature_names(design)
-        if len(features) > max_features:
-            raise ValueError(f"the formula makes {len(features)} features, but max_features is {max_features}")
-        has_intercept = "hasIntercept=true" in str(encoder)
-        shifts = np.array([*(offsets.get(name, 0.0) for name in features), 0.0, offsets[target]]) * has_intercept
-        products, counts = _sums_of_products(design, target, shifts)
-        estimates, rank = _solve(products, has_intercept)
-
-        train_rows, squares = int(counts[-2]), max(products[-1, -1] - estimates @ products[:-1, -1], 0.0)
+        i, j, totals, present = (column.to_numpy() for column in design.sums_of_products().toArrow().columns)
+        fit = solve(symmetric(i, j, totals, len(design.shifts)), design.shifts, design.has_intercept)
+        counts = dict(zip(i[i == j], present[i == j].tolist()))
         return cls(
             formula,
-            numbers=[name for name in predictors if name not in levels],
-            levels=levels,
-            intercept=float(estimates[-1] + shifts[-1] - estimates @ shifts[:-1]),
+            numbers=design.numbers,
+            levels=design.levels,
+            intercept=fit.intercept,
             coefficients=[
-                Coefficient(name, float(estimate) if count else None, int(count))
-                for name, estimate, count in zip(features, estimates, counts)
+                Coefficient(name, float(estimate) if counts.get(place) else None, counts.get(place, 0))
+                for place, (name, estimate) in enumerate(zip(design.features, fit.estimates))
             ],
-            train_rows=train_rows,
-            rank=rank,
-            residual_sd=math.sqrt(squares / (train_rows - rank)) if train_rows > rank else None,
-            encoder=encoder,
+            train_rows=fit.train_rows,
+            rank=fit.rank,
+            residual_sd=None if math.isnan(fit.residual_sd) else fit.residual_sd,
+            encoder=design.encoder,
         )
 
     def predict(self, rows: DataFrame) -> DataFrame:
@@ -110,138 +97,102 @@ class FormulaModel:
         """
         if self.encoder is None:
             return rows.withColumn("prediction", F.lit(None).cast("double"))
-        numbers, categories = ({name: _variable(rows, name) for name in names} for names in (self.numbers, self.levels))
-        checks = [number.isNotNull() for number in numbers.values()]
-        checks += [category.isin(self.levels[name]) for name, category in categories.items()]
-        variables = rows.select(
-            F.struct("*").alias("_row"),
-            F.forall(F.array(*checks), lambda passed: passed).alias("_is_known"),
-            *(F.coalesce(number, F.lit(0.0)).alias(name) for name, number in numbers.items()),
-            *(category.alias(name) for name, category in categories.items()),
-        )
-        estimates = _doubles(coefficient.estimate for coefficient in self.coefficients)
-        effects = F.zip_with(*_entries(), lambda place, x: F.when(x != 0, x * F.get(estimates, place)).otherwise(0.0))
-        prediction = F.when(F.col("_is_known"), F.aggregate(effects, F.lit(self.intercept), lambda a, b: a + b))
-        scored = F.col("_row").withField("prediction", prediction).alias("_row")
-        return self.encoder.transform(variables).select(scored).select("_row.*")
+        estimates = doubles(coefficient.estimate for coefficient in self.coefficients)
+        encoded = encode(rows, self.encoder, self.numbers, self.levels)
+        return with_prediction(encoded, weighted_sum(estimates, F.lit(self.intercept)))
 
     def save(self, spark: SparkSession, folder: str, *, origin: str = "") -> None:
         """Store the model in a new folder, under the rules of :func:`~seriesloom.sources.folders.create_once`."""
-
-        def write(unfinished: str) -> None:
-            if self.encoder is not None:
-                self.encoder.write().session(spark).save(child(unfinished, "encoder"))
-            fields = {name: value for name, value in vars(self).items() if name != "encoder"}
-            write_note(spark, child(unfinished, "model.json"), json.dumps(fields, indent=1))
-
-        create_once(spark, folder, write, origin=origin)
+        create_once(spark, folder, partial(_write_fields, spark, **vars(self)), origin=origin)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> FormulaModel:
         """The model that :meth:`save` stored."""
-        if not is_written(spark, folder):
-            raise FileNotFoundError(f"no model is stored in {folder}")
-        fields = json.loads(read_note(spark, child(folder, "model.json")))
+        fields = _read_fields(spark, folder)
         if not fields["train_rows"]:
             return cls(fields["formula"])
-        fields["coefficients"] = [Coefficient(*coefficient) for coefficient in fields["coefficients"]]
-        return cls(**fields, encoder=RFormulaModel.read().session(spark).load(child(folder, "encoder")))
+        return cls(**fields | {"coefficients": [Coefficient(*coefficient) for coefficient in fields["coefficients"]]})
 
 
-def _names_in(formula: str, rows: DataFrame) -> tuple[str, list[str]]:
-    """The target and the columns that the terms mention."""
-    target, _, terms = (part.strip() for part in formula.partition("~"))
-    mentioned = resolve_columns(rows, re.findall(r"[A-Za-z]\w*", terms))
-    predictors = [name for name in rows.columns if name != target and (name in mentioned or "." in terms)]
-    if not predictors:
-        raise ValueError(f"{formula!r} has no predictor; write, for example, 'y ~ x + a:b'")
-    return resolve_columns(rows, target)[0], predictors
+@dataclass(frozen=True, eq=False)
+class SeriesModels:
+    """One ordinary least-squares fit of the same formula for each series, solved on the executors.
 
+    ``fits`` has a row for each series with training rows: its keys, ``train_rows``, ``rank``, ``residual_sd``,
+    ``r_squared``, ``intercept`` and the ``estimates`` of the ``features``, chosen as for a :class:`FormulaModel`.
+    The deviation is null where the fit is exact by necessity, and ``r_squared`` where the target is constant.
+    """
 
-def _variable(rows: DataFrame, name: str) -> Column:
-    """A finite double, or a level in brackets, which MLlib accepts as a name even if it is empty."""
-    column, dtype = F.col(quoted(name)), rows.schema[name].dataType
-    if dtype in TIME_TYPES:
-        return epoch_number(column, dtype).cast("double")
-    if isinstance(dtype, NumericType):
-        return F.when(F.abs(column.cast("double")) < math.inf, column.cast("double"))
-    return F.concat(F.lit("["), column.cast("string"), F.lit("]"))
+    formula: str
+    keys: Sequence[str]
+    fits: DataFrame
+    numbers: Sequence[str] = ()
+    levels: Mapping[str, Sequence[str]] = field(default_factory=dict)
+    features: Sequence[str] = ()
+    encoder: RFormulaModel | None = field(default=None, repr=False)
 
+    @classmethod
+    def fit(cls, rows: DataFrame, formula: str, *, keys: Sequence[str], max_features: int = 512) -> SeriesModels:
+        """Fit the rows in which no variable of the formula is null, NaN or infinite.
 
-def _survey(training: DataFrame, max_levels: int) -> tuple[dict[str, list[str]], dict[str, float]]:
-    """Each category's levels, and each number's offset: the point of its range that is nearest to 0.
+        The levels are those of all series together, and ``max_features`` bounds the equations that a task
+        solves at a time. The fits are stored in the session's shared folder.
+        """
+        if not keys:
+            raise ValueError("give the keys of the series, or fit a FormulaModel to the whole table")
+        design, working = Design.of(rows, formula, max_features, keys), working_keys(keys)
+        outputs = {column.name: column.dataType for column in StructType.fromDDL(_FIT)}
+        if design is None:
+            nothing = rows.select(*working.values(), *(F.lit(None).cast(dtype) for dtype in outputs.values()))
+            return cls(formula, list(keys), nothing.limit(0).toDF(*keys, *outputs))
+        kernel = partial(solve_series, shifts=design.shifts, has_intercept=design.has_intercept)
+        sums, cells = design.sums_of_products(*working), [F.col(name) for name in ("i", "j", "total")]
+        fits = apply_per_series(sums, list(working), cells, kernel, outputs, keep_rows=False)
+        stored = materialize(fits.toDF(*keys, *outputs), "series-fits")
+        return cls(formula, list(keys), stored, design.numbers, design.levels, design.features, design.encoder)
 
-    Measured from there, times in seconds do not cancel in the sums, and a 0 stays absent from its vector.
-    """
-    cells = [
-        F.struct(F.lit(name), *((F.lit(None), name) if dtype == "double" else (name, F.lit(None))))
-        for name, dtype in training.dtypes
-    ]
-    typed = F.array(*(cell.cast("struct<name: string, level: string, number: double>") for cell in cells))
-    offset = F.greatest(F.min("number"), F.least(F.max("number"), F.lit(0.0)))
-    most = max_levels + len(cells)
-    distinct = training.select(F.inline(typed)).groupBy("name", "level").agg(offset)
-    found = distinct.orderBy("name", "level").take(most + 1)
-    if len(found) > most:
-        raise ValueError(f"the categories have more levels than max_features, which is {max_levels}")
-    levels = {}
-    for name, level, _ in found:
-        if level is not None:
-            levels.setdefault(name, []).append(level)
-    return levels, {name: offset for name, level, offset in found if level is None}
-
-
-def _encoder(spark: SparkSession, formula: str, names: list[str], levels: Mapping[str, list[str]]) -> RFormulaModel:
-    """``RFormula`` would read the table again for each category, so it gets one that only lists the levels."""
-    length = max(map(len, levels.values()), default=1)
-    listing = pa.table({name: list(islice(cycle(levels.get(name, [0.0])), length)) for name in names})
-    options = {"handleInvalid": "keep", "stringIndexerOrderType": "alphabetAsc"}
-    encoding = RFormula(formula=formula, featuresCol="_features", labelCol="_label", **options)
-    return encoding.fit(spark.createDataFrame(listing).coalesce(1))
-
-
-def _feature_names(design: DataFrame) -> list[str]:
-    by_kind = design.schema["_features"].metadata["ml_attr"].get("attrs", {})
-    names = {feature["idx"]: feature["name"] for features in by_kind.values() for feature in features}
-    return [names[place] for place in sorted(names)]
-
-
-def _entries() -> tuple[Column, Column]:
-    """The places and the values that a row's vector lists, whether it is sparse or dense."""
-    vector = F.unwrap_udt("_features")
-    return F.coalesce(vector["indices"], F.sequence(F.lit(0), F.size(vector["values"]) - 1)), vector["values"]
-
-
-def _doubles(numbers: Iterable[float | None]) -> Column:
-    """An array literal, built in one call however long it is."""
-    return F.from_json(F.lit(json.dumps(list(numbers))), "array<double>")
-
-
-def _sums_of_products(design: DataFrame, target: str, shifts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For the shifted features, then 1, then the target: all sums of products, and how often each is not 0."""
-    places, values = _entries()
-    pairs = design.select(
-        F.concat(places, F.lit([len(shifts) - 2, len(shifts) - 1])).alias("places"),
-        F.concat(values, F.array(F.lit(1.0), target)).alias("values"),
-    )
-    for side in "ij":
-        entries = pairs.select("*", F.posexplode("values").alias(side, f"x_{side}"))
-        pairs = entries.withColumn(side, F.get("places", F.col(side)))
-    first, second = (F.col(f"x_{side}") - F.get(_doubles(shifts), F.col(side)) for side in "ij")
-    sums = pairs.where("i <= j").groupBy("i", "j").agg(F.sum(first * second), F.count_if(F.col("x_i") != 0))
-    i, j, total, count = (column.to_numpy() for column in sums.toArrow().columns)
-    products, counts = np.zeros((len(shifts), len(shifts))), np.zeros(len(shifts), np.int64)
-    products[i, j] = products[j, i] = total
-    counts[i[i == j]] = count[i == j]
-    return products, counts
-
-
-def _solve(products: np.ndarray, has_intercept: bool) -> tuple[np.ndarray, int]:
-    """The estimates, with the intercept last, and the rank of the normal equations."""
-    scales = np.sqrt(np.diag(products)[:-1])
-    scales[-1] *= has_intercept
-    used, estimates = np.flatnonzero(scales), np.zeros(len(scales))
-    equations = products[np.ix_(used, used)] / np.outer(scales[used], scales[used])
-    solution, _, rank, _ = np.linalg.lstsq(equations, products[used, -1] / scales[used], rcond=_COLLINEAR)
-    estimates[used] = solution / scales[used]
-    return estimates, int(rank)
+    def predict(self, rows: DataFrame) -> DataFrame:
+        """Add each row's ``prediction`` by the model of its series.
+
+        It is null where a predictor is missing, where the series has no model, and wherever equally good
+        fits would disagree: for a level that the series never had, or along a slope seen at only one point.
+        """
+        if self.encoder is None:
+            return rows.withColumn("prediction", F.lit(None).cast("double"))
+        working, width = working_keys(self.keys), len(self.features) + 1
+        weights = F.struct("intercept", "estimates", "checks").alias("_fit")
+        fits = self.fits.select(*(key.alias(name) for name, key in working.items()), weights)
+        joined = join_on(encode(rows, self.encoder, self.numbers, self.levels, self.keys), fits, list(working))
+        checks = F.array(*(F.slice("_fit.checks", 1 + place * width, width) for place in range(CHECKS)))
+        is_determined = F.forall(checks, lambda check: F.abs(weighted_sum(check, check[width - 1])) < _DETERMINED)
+        prediction = weighted_sum(F.col("_fit.estimates"), F.col("_fit.intercept"))
+        return with_prediction(joined, F.when(is_determined, prediction))
+
+    def save(self, spark: SparkSession, folder: str, *, origin: str = "") -> None:
+        """Store the models in a new folder, under the rules of :func:`~seriesloom.sources.folders.create_once`."""
+
+        def write(unfinished: str, *, fits: DataFrame, **fields) -> None:
+            fits.write.parquet(child(unfinished, "fits"))
+            _write_fields(spark, unfinished, **fields)
+
+        create_once(spark, folder, partial(write, **vars(self)), origin=origin)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> SeriesModels:
+        """The models that :meth:`save` stored."""
+        return cls(**_read_fields(spark, folder), fits=spark.read.parquet(child(folder, "fits")))
+
+
+def _write_fields(spark: SparkSession, folder: str, *, encoder: RFormulaModel | None, **fields) -> None:
+    if encoder is not None:
+        encoder.write().session(spark).save(child(folder, "encoder"))
+    write_note(spark, child(folder, "model.json"), json.dumps(fields, indent=1))
+
+
+def _read_fields(spark: SparkSession, folder: str) -> dict:
+    if not is_written(spark, folder):
+        raise FileNotFoundError(f"no model is stored in {folder}")
+    fields = json.loads(read_note(spark, child(folder, "model.json")))
+    if fields["numbers"] or fields["levels"]:
+        fields["encoder"] = RFormulaModel.read().session(spark).load(child(folder, "encoder"))
+    return fields

@@ -23,6 +23,7 @@ from seriesloom.jobs import (
     panel,
     pooled_model,
     revisions,
+    site_models,
     traffic_model,
 )
 from seriesloom.operators.filters import filter_by_time
@@ -91,6 +92,13 @@ def formula_traffic_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic_model.score_traffic(spark, data_dir, output_dir)
 
 
+def site_formula_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two months of daily page views from each site's own stored model, with a trend per weekday and holidays."""
+    output_dir = new_workspace(spark, "site-models")
+    site_models.train_site_models(spark, data_dir, output_dir)
+    return site_models.forecast_sites(spark, output_dir)
+
+
 def best_model_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two months of opt-ins per site, from the stored model that did best on its last eight weeks."""
     output_dir = new_workspace(spark, "best-models")
