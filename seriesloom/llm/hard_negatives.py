@@ -3,11 +3,15 @@
 The rows are dealt into shards and the anchors into blocks, both of bounded size and by a hash of the id, so
 neither a frequent label nor a much repeated vector piles up anywhere. A task packs one shard into an R-tree
 and searches it for one block. Spark then keeps the best of the shards' results. The search is exact.
+
+Shards are searched in growing waves, the first just large enough to use every core. Each wave starts from the
+k-th scores of those before, so it prunes boxes from its first step and reports only rows that can still win.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -29,6 +33,11 @@ _PERCENT = 100
 # A block's anchors go down the tree in groups of this many, which bounds the scores that a task holds.
 _ANCHORS_AT_ONCE = 4096
 
+# A wave multiplies the shards searched by this, so fewer than so many times k of its rows beat the k-th on average.
+_WAVE_GROWTH = 8
+
+_INTEGER_BITS = {"tinyint": 8, "smallint": 16, "int": 32}
+
 
 def mine_hard_negatives(
     embeddings: DataFrame,
@@ -62,7 +71,7 @@ def mine_hard_negatives(
         raise ValueError("ask for at least one positive and one negative")
     rows = materialize(_quantized(embeddings, is_anchor, scale, id_col, vector_col, label_col), "vectors")
     shards = _Shards.measure(rows, shard_bytes, block_anchors, headroom=max(_PERCENT, *map(abs, window_percent)))
-    anchors = rows.where("is_anchor").select(F.col("id").alias("anchor_id"), "label", "vector")
+    anchors = shards.rows.where("is_anchor").select(F.col("id").alias("anchor_id"), "label", "vector")
 
     # The anchor finds itself too, so one more is fetched.
     anywhere = anchors.withColumn("windows", F.array(_window(F.col("anchor_id"), F.lit(0), LOWEST, HIGHEST)))
@@ -108,12 +117,25 @@ def _first(found: DataFrame, count: int, *group: str) -> DataFrame:
     return found.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= count)
 
 
+def _raise_floors(anchors: DataFrame, kth: DataFrame) -> DataFrame:
+    """Let each window that has a k-th row begin at its score, which a row with a smaller id may still tie."""
+    scores = F.map_from_entries(F.collect_list(F.struct("positive_id", "score")))
+    floors = kth.groupBy("anchor_id").agg(scores.alias("floors"))
+
+    def raised(window: Column) -> Column:
+        return window.withField("low", F.coalesce(F.try_element_at("floors", window["positive_id"]), window["low"]))
+
+    joined = anchors.join(floors, "anchor_id", "left")
+    return joined.withColumn("windows", F.transform("windows", raised)).drop("floors")
+
+
 @dataclass(frozen=True)
 class _Shards:
-    """The stored rows, their number of shards, the anchors' number of blocks, and the longest vector."""
+    """The stored rows in the narrowest integers that hold them, how the work is cut, and the longest vector."""
 
     rows: DataFrame
     shards: int
+    first_wave: int
     blocks: int
     width: int
 
@@ -127,13 +149,33 @@ class _Shards:
             raise ValueError(f"scaled components of up to {largest} could overflow a score; lower the scale")
         blocks = max(math.ceil(anchors / block_anchors), math.ceil(8 * width * anchors / shard_bytes), 1)
         to_use_all_cores = math.ceil(rows.sparkSession.sparkContext.defaultParallelism / blocks)
-        return cls(rows, max(math.ceil(8 * width * count / shard_bytes), to_use_all_cores), blocks, width)
+        shards = max(math.ceil(8 * width * count / shard_bytes), to_use_all_cores)
+        kind = next(kind for kind, bits in _INTEGER_BITS.items() if largest.bit_length() < bits)
+        narrow = rows.withColumn("vector", F.col("vector").cast(f"array<{kind}>"))
+        return cls(narrow, shards, to_use_all_cores, blocks, width)
 
     def search(self, anchors: DataFrame, k: int, *, same_label: bool) -> DataFrame:
-        """For each of the anchors' ``windows``, the ``id`` and ``score`` of every shard's best ``k`` rows."""
-        rows = _deal(self.rows.drop("is_anchor"), "id", ("shard", self.shards), ("block", self.blocks))
+        """For each of the anchors' ``windows``, the ``id`` and ``score`` of some rows that include its best ``k``."""
+        first, *later = self._waves()
+        anchors = materialize(anchors, "anchors") if later else anchors
+        found = self._search_wave(first, anchors, k, same_label)
+        for wave in later:
+            best = materialize(_first(found, k, "anchor_id", "positive_id"), "best-so-far")
+            demanding = _raise_floors(anchors, best.where(F.col("rank") == k))
+            found = best.drop("rank").unionByName(self._search_wave(wave, demanding, k, same_label))
+        return found
+
+    def _waves(self) -> Iterator[range]:
+        start, stop = 0, self.first_wave
+        while start < self.shards:
+            yield range(start, min(stop, self.shards))
+            start, stop = stop, stop * _WAVE_GROWTH
+
+    def _search_wave(self, wave: range, anchors: DataFrame, k: int, same_label: bool) -> DataFrame:
+        dealt = _deal(self.rows.drop("is_anchor"), "id", ("shard", self.shards), ("block", range(self.blocks)))
+        rows = dealt.where(F.col("shard").between(wave[0], wave[-1]))
         renamed = anchors.withColumnsRenamed({"label": "anchor_label", "vector": "anchor_vector"})
-        queries = _deal(renamed, "anchor_id", ("block", self.blocks), ("shard", self.shards))
+        queries = _deal(renamed, "anchor_id", ("block", self.blocks), ("shard", wave))
         kind = self.rows.schema["id"].dataType.simpleString()
         schema = f"anchor_id {kind}, positive_id {kind}, positive_score bigint, id {kind}, score bigint"
         search = partial(_search_shard, width=self.width, k=k, same_label=same_label)
@@ -141,11 +183,11 @@ class _Shards:
         return tasks.applyInArrow(lambda shard, block: search(shard, block), schema)
 
 
-def _deal(rows: DataFrame, id_col: str, one_of: tuple[str, int], each_of: tuple[str, int]) -> DataFrame:
-    """Put each row into one part of the first kind and every part of the second."""
-    (own, own_count), (other, other_count) = one_of, each_of
+def _deal(rows: DataFrame, id_col: str, one_of: tuple[str, int], each_of: tuple[str, range]) -> DataFrame:
+    """Put each row into one part of the first kind and each given part of the second."""
+    (own, own_count), (other, others) = one_of, each_of
     dealt = rows.withColumn(own, F.pmod(F.xxhash64(id_col), F.lit(own_count)).cast("int"))
-    copied = dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_count - 1))))
+    copied = dealt.withColumn(other, F.explode(F.sequence(F.lit(others[0]), F.lit(others[-1]))))
     # The work far outweighs the bytes, so Spark must not merge these partitions for being small.
     return copied.repartition(shuffle_partitions(rows), "shard", "block")
 

@@ -10,7 +10,7 @@ from seriesloom.llm import hard_negatives
 from seriesloom.llm.hard_negatives import mine_hard_negatives
 from seriesloom.llm.rtree import HIGHEST, LOWEST, RTree, Searches
 from tests.llm.support import table
-from tests.support import plan_of, rows_of
+from tests.support import executed_steps, plan_of, rows_of
 
 SCHEMA = "vec_id bigint, embedding array<double>, label int"
 EVERY_THIRD = "vec_id % 3 = 0"
@@ -79,6 +79,23 @@ def test_triples_match_scoring_every_pair_for_any_task_size(spark, monkeypatch,
     assert not any(step in plan_of(mined) for step in ("Cartesian", "NestedLoop", "SinglePartition"))
 
 
+def test_later_waves_report_only_rows_that_can_still_win(spark):
+    # There are 60 shards of 100 rows, in waves of 2, 14 and 44.
+    rows, options = random_rows(4, 6000, 4, 2), {"positives": 2, "negatives": 3}
+    mined = mine_hard_negatives(table(spark, rows, SCHEMA, 3), F.expr("vec_id < 20"), shard_bytes=3200, **options)
+    expected = brute_force(rows, lambda vec_id: vec_id < 20, **options)
+    ((_, reported),) = executed_steps(mined, "FlatMapCoGroupsInArrow", "pythonNumRowsReceived")
+    assert rows_of(mined) == expected
+    assert 0 < reported < 5 * len(expected)
+
+
+@pytest.mark.parametrize("largest", [127, 128, 2**15, 2**27])
+def test_components_at_the_limits_of_the_narrow_types_score_exactly(spark, largest):
+    rows = [(n, [float(largest - n % 4), float(n * largest // 8 - largest)], n % 2) for n in range(16)]
+    mined = mine_hard_negatives(table(spark, rows, SCHEMA), F.lit(True), scale=1)
+    assert rows_of(mined) == brute_force(rows, lambda _: True, scale=1) != []
+
+
 def test_unusable_rows_take_no_part_and_short_vectors_end_in_zeros(spark):
     odd = [None, [None, 1.0], [math.nan], [-math.inf, 1.0], [], [0.0, 0.0], [0.3], [0.1, 0.2, 0.3, 0.4, 0.5], [-0.001]]
     rows = random_rows(2, 30, 2, 2) + [(30 + 3 * n, vector, n % 2) for n, vector in enumerate(odd)]
