@@ -54,6 +54,7 @@ STREAMS = {
     "monthly-revenue": streams.keep_monthly_revenue,
     "optins-with-traffic": streams.keep_optins_with_traffic,
     "forecast-errors": streams.keep_forecast_errors,
+    "user-activity": streams.keep_user_activity,
 }
 
 

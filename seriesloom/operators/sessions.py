@@ -30,27 +30,44 @@ def summarise_by_session(
     before any shuffle. However many rows a key has, its stretches are spread over all tasks, and the
     calendar bounds the number that are then put in order.
     """
+    return join_stretches(summarise_stretches(rows, idle, sums, keys=keys, time_col=time_col), idle, keys=keys)
+
+
+def summarise_stretches(
+    rows: DataFrame,
+    idle: PeriodLike,
+    sums: Mapping[str, ColumnLike] | None = None,
+    *,
+    keys: Sequence[str] = (),
+    time_col: str | None = None,
+) -> DataFrame:
+    """A session's figures per key and ``stretch_no``. This is a plain aggregate, so the rows may be a stream."""
     time_col, dtype = find_time_column(rows, time_col)
-    limit, sums = Period.step(idle).micros, sums or {}
-    stretches = (
+    stretch_no = floor_div(epoch_micros(time_col, dtype), Period.step(idle).micros)
+    return (
         drop_missing(rows, time_col)
-        .groupBy(*keys, floor_div(epoch_micros(time_col, dtype), limit).alias("_stretch"))
+        .groupBy(*keys, stretch_no.alias("stretch_no"))
         .agg(
             F.min(time_col).alias("session_start"),
             F.max(time_col).alias("session_end"),
             row_count().alias("row_count"),
-            *(total(value, skip_missing=True).alias(name) for name, value in sums.items()),
+            *(total(value, skip_missing=True).alias(name) for name, value in (sums or {}).items()),
         )
     )
-    in_order = Window.partitionBy(*keys).orderBy("_stretch")
+
+
+def join_stretches(stretches: DataFrame, idle: PeriodLike, *, keys: Sequence[str] = ()) -> DataFrame:
+    """Join the rows of :func:`summarise_stretches` into sessions, for the same ``idle`` time or any longer one."""
+    dtype, in_order = stretches.schema["session_start"].dataType, Window.partitionBy(*keys).orderBy("session_start")
+    summed = [name for name in stretches.columns if name not in (*keys, "stretch_no", "session_start", "session_end")]
     silence = epoch_micros("session_start", dtype) - F.lag(epoch_micros("session_end", dtype)).over(in_order)
     return (
-        stretches.withColumn("_opens", F.coalesce(silence > limit, F.lit(True)))
+        stretches.withColumn("_opens", F.coalesce(silence > Period.step(idle).micros, F.lit(True)))
         .withColumn("session_no", F.count_if("_opens").over(in_order))
         .groupBy(*keys, "session_no")
         .agg(
             F.min("session_start").alias("session_start"),
             F.max("session_end").alias("session_end"),
-            *(F.sum(name).alias(name) for name in ("row_count", *sums)),
+            *(F.sum(name).alias(name) for name in summed),
         )
     )

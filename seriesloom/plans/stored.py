@@ -155,3 +155,8 @@ def stream_optins_traffic_join(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily page views from 2020 on and their distance from each site's stored forecast."""
     return _drain(streams.keep_forecast_errors, spark, data_dir)
+
+
+def stream_event_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's sessions, kept from a stream in which a late event may extend or join earlier ones."""
+    return streams.user_sessions(_drain(streams.keep_user_activity, spark, data_dir))

@@ -2,6 +2,7 @@
 
 from seriesloom.plans import combined_sql, forecasts_sql, optins_sql, revenue_sql, traffic_sql
 from seriesloom.plans.combined_sql import TRAFFIC_EFFECT, site_means, traffic_slopes
+from seriesloom.plans.events_sql import EVENT_SESSIONS
 from seriesloom.plans.forecasts_sql import FITTED, TRAFFIC_DAYS, trend_models
 from seriesloom.plans.optins_sql import DAILY_OPTINS_PADDED
 from seriesloom.plans.prepare_sql import (
@@ -228,3 +229,5 @@ FROM days LEFT JOIN delayed USING (site_id, optin_time) LEFT JOIN ({_SITE_HOLIDA
 WINDOW in_order AS (PARTITION BY site_id ORDER BY optin_time),
        earlier AS (PARTITION BY site_id ORDER BY optin_time ROWS BETWEEN 90 PRECEDING AND 63 PRECEDING)
 """
+
+STREAM_EVENT_SESSIONS = EVENT_SESSIONS

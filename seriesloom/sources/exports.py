@@ -54,6 +54,13 @@ _REVENUE = [
     StructField("purchased_at", DateType()),
     StructField("revenue", DoubleType()),
 ]
+_EVENT = [
+    StructField("event_id", LongType()),
+    StructField("ts", TimestampNTZType()),
+    StructField("user_id", LongType()),
+    StructField("event_type", StringType()),
+    StructField("value", DoubleType()),
+]
 
 SCHEMAS = {
     "optins": StructType(_MEMBER),
@@ -61,6 +68,7 @@ SCHEMAS = {
     "traffic_hourly": StructType(_TRAFFIC),
     "traffic_revisions": StructType([StructField("revision_id", LongType()), *_TRAFFIC]),
     "revenue_weekly": StructType(_REVENUE),
+    "events": StructType(_EVENT),
 }
 
 
