@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seriesloom.operators.columns import bind_rows, drop_missing, find_time_column
-from seriesloom.operators.ordering import LATEST, scan_rows
+from seriesloom.operators.ordering import carry_forward
 
 
 def join_on(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
@@ -102,10 +102,6 @@ def join_latest(
     )
     wanted = join_on(series, readings.select(*line).distinct(), keys) if each else series
     stacked = bind_rows(wanted.withColumn("_time", F.col(time_col)), latest)
-    order = ["_time", F.isnull("_reading")]
-    if split_keys or not keys:
-        carried = scan_rows(stacked, order, {"_latest": (LATEST, "_reading")}, keys=line)
-    else:
-        so_far = Window.partitionBy(*line).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-        carried = stacked.withColumn("_latest", F.last("_reading", ignorenulls=True).over(so_far))
+    readings_first = ["_time", F.isnull("_reading")]
+    carried = carry_forward(stacked, readings_first, {"_latest": "_reading"}, keys=line, split_keys=split_keys)
     return carried.where(F.isnull("_reading")).select(*wanted.columns, "_latest.*")

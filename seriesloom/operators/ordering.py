@@ -107,6 +107,24 @@ def scan_rows(
     )
 
 
+def carry_forward(
+    rows: DataFrame,
+    order: Sequence[ColumnLike],
+    values: Mapping[str, ColumnLike],
+    *,
+    keys: Sequence[str] = (),
+    split_keys: bool = False,
+) -> DataFrame:
+    """Add columns with the latest of a value that is not null, up to and including each row.
+
+    Every series is one window, unless there are no keys or ``split_keys`` asks for :func:`scan_rows`.
+    """
+    if split_keys or not keys:
+        return scan_rows(rows, order, {name: (LATEST, value) for name, value in values.items()}, keys=keys)
+    so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return rows.withColumns({name: F.last(value, ignorenulls=True).over(so_far) for name, value in values.items()})
+
+
 def _store_in_ranges(rows: DataFrame, order: Sequence[ColumnLike]) -> DataFrame:
     """The rows with their ``_range``, and a ``_place`` that counts up by one within it.
 
@@ -114,14 +132,14 @@ def _store_in_ranges(rows: DataFrame, order: Sequence[ColumnLike]) -> DataFrame:
     much repeated row is spread over many ranges.
     """
     total_order = [*order, "_content", "_source"]
-    tie_breakers = {"_content": _content_hash(rows), "_source": F.spark_partition_id()}
+    tie_breakers = {"_content": content_hash(rows), "_source": F.spark_partition_id()}
     in_order = rows.withColumns(tie_breakers).repartitionByRange(*total_order).sortWithinPartitions(*total_order)
     placed = in_order.withColumns({"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
     return materialize(placed.drop(*tie_breakers), "ranges")
 
 
-def _content_hash(rows: DataFrame) -> Column:
-    """Spark hashes neither maps nor variants, so those count by their text."""
+def content_hash(rows: DataFrame) -> Column:
+    """A hash of the whole row. Spark hashes neither maps nor variants, so those count by their text."""
     hashable = (
         F.col(quoted(name)).cast("string") if "map<" in dtype or "variant" in dtype else quoted(name)
         for name, dtype in rows.dtypes

@@ -16,7 +16,7 @@ from seriesloom.functions.clock import epoch_micros, floor_div, quoted
 from seriesloom.functions.periods import Period, PeriodLike
 from seriesloom.operators.columns import Columns, find_time_column, resolve_columns
 from seriesloom.operators.joins import join_on
-from seriesloom.operators.ordering import GREATEST, LATEST, LEAST, SUM, scan_rows
+from seriesloom.operators.ordering import GREATEST, LEAST, SUM, carry_forward, content_hash, scan_rows
 
 # What is kept of a set of rows, and how two sets add up.
 _FIGURES = {"_rows": SUM, "_values": SUM, "_sum": SUM, "_min": LEAST, "_max": GREATEST}
@@ -66,11 +66,15 @@ def fill_forward(
     time_col: str | None = None,
     ties: Sequence[str] = (),
     max_age: PeriodLike | None = None,
+    split_keys: bool = False,
 ) -> DataFrame:
     """Replace each missing value of the chosen columns, of any type, by the latest one known in its series.
 
     A value stays missing if there is none, or if that is more than ``max_age`` older. Rows with one stamp
     are ordered by ``ties``, and then by a hash of their content. Undated rows neither give nor take a value.
+
+    With ``keys``, each series is one window, so one that was just padded is not shuffled again. Ask for
+    ranges with ``split_keys`` if a key may have very many rows; it changes no result.
     """
     time_col, dtype = find_time_column(rows, time_col)
     now = epoch_micros(quoted(time_col), dtype)
@@ -85,8 +89,9 @@ def fill_forward(
         return F.when(is_usable, latest["value"]).otherwise(F.col(quoted(name)))
 
     results = {name: filled(F.col(latest), name) for latest, name in known.items()}
-    folds = {latest: (LATEST, sighting(name)) for latest, name in known.items()}
-    return scan_rows(rows, [quoted(time_col), *ties], folds, keys=keys).withColumns(results).drop(*known)
+    sightings = {latest: sighting(name) for latest, name in known.items()}
+    order = [quoted(time_col), *ties, content_hash(rows)]
+    return carry_forward(rows, order, sightings, keys=keys, split_keys=split_keys).withColumns(results).drop(*known)
 
 
 def _with_micros(rows: DataFrame, time_col: str | None) -> DataFrame:

@@ -17,7 +17,14 @@ LAZY = {name: query for name, query in named_queries().items() if query.__module
 ENDS_IN_ONE_TASK = {"export_missing_profile", "network_hourly_lags", "network_cross_correlation"}
 
 # These broadcast one summary per range of a long series, and so at most one per shuffle partition.
-CARRIES_OVER_RANGES = {"events_global_index", "network_hourly_trend", "network_cross_correlation"}
+CARRIES_OVER_RANGES = {
+    "events_global_index",
+    "events_moving_hour",
+    "events_running_stats",
+    "events_since_last_error",
+    "network_cross_correlation",
+    "network_hourly_trend",
+}
 
 NOTHING_IS_SMALL = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
