@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep stored tables current as export files arrive.
 
-A row counts however late it is, so no job sets a watermark. Whatever must be remembered, be it a day's
-sums or the members seen, is in Spark's state store, so no micro-batch reads the stored table. Each is
-committed under its batch id, so a replay after a stop neither loses nor doubles rows.
+A row counts however late it is, so no job sets a watermark. A day's sums are kept in Spark's state store,
+and the members seen, which are far more, in a stored table. A micro-batch stores totals and not differences,
+so a replay after a stop neither loses nor doubles rows.
 """
