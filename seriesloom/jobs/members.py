@@ -12,13 +12,15 @@ shards of their own, so that a backlog of deliveries rewrites the many others on
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from seriesloom.operators.columns import bind_rows, drop_missing
-from seriesloom.operators.repeats import latest_per_key
+from seriesloom.operators.partitioning import by_keys, task_count
+from seriesloom.operators.repeats import latest_per_key, thin_copies
 from seriesloom.plans.prepare import SITE, count_optins, pad_optins
 from seriesloom.sources.exports import SCHEMAS, read_export, table_path
 from seriesloom.sources.folders import child, folder_bytes, is_file, materialize, read_note, write_note
@@ -31,6 +33,9 @@ _SERIES = "site_id bigint, optin_time date, optins bigint"
 # There is one shard for about this much of the export.
 _SHARD_BYTES = 128 << 20
 
+# The series has several times fewer days with opt-ins than there are members.
+_SERIES_WEIGHT = 1 / 8
+
 # A backlog is worked off in passes of at most this many deliveries.
 _DELIVERIES_PER_PASS = 32
 
@@ -57,9 +62,10 @@ def refresh_optins(spark: SparkSession, data_dir: str, output_dir: str) -> DataF
     """
     changes = _read_changes(spark, data_dir)
     members = _open_members(changes, data_dir, output_dir, "member_days", ["member_id", *_SITE_DAY])
-    shard = shard_of("site_id", _shard_count(spark, data_dir, output_dir))
+    shards = _shard_count(spark, data_dir, output_dir)
+    shard, tasks = shard_of("site_id", shards), _whole_shards(task_count(members.read(), _SERIES_WEIGHT), shards)
     series = PartitionedTable(spark, child(output_dir, "daily_optins"), StructType.fromDDL(_SERIES), "shard", shard)
-    series.create(lambda: pad_optins(count_optins(members.read())))
+    series.create(lambda: _first_series(members.read(), tasks))
 
     # The members trail the series, so a stop between their updates loses nothing.
     numbers = _delivered(changes)
@@ -68,7 +74,7 @@ def refresh_optins(spark: SparkSession, data_dir: str, output_dir: str) -> DataF
     for batches, delivered in _passes(changes, waiting):
         _set_aside(members, delivered)
         moves = _count_moves(members.read(members.partitions_of(delivered)), delivered)
-        _merge_each(series, materialize(moves, "moves"), batches, _apply_moves)
+        _merge_each(series, materialize(moves, "moves"), batches, partial(_apply_moves, tasks=tasks))
         _merge_together(members, changes, batches)
     return series.read()
 
@@ -102,19 +108,27 @@ def _shard_count(spark: SparkSession, data_dir: str, output_dir: str) -> int:
     return int(read_note(spark, note))
 
 
+def _whole_shards(tasks: int, shards: int) -> int:
+    """Round up to a multiple of the shards, so that each task writes to only one of them."""
+    return tasks + -tasks % shards
+
+
 def _open_members(
     changes: DataFrame, data_dir: str, output_dir: str, name: str, columns: Sequence[str]
 ) -> PartitionedTable:
     """Members with the change that last wrote them, starting from the export's distinct rows."""
     spark = changes.sparkSession
     schema = changes.select(*columns, *_CHANGE_ORDER, "is_deleted", "has_changes").schema
-    shard = 2 * shard_of("member_id", _shard_count(spark, data_dir, output_dir)) + F.col("has_changes").cast("int")
+    shards = _shard_count(spark, data_dir, output_dir)
+    shard = 2 * shard_of("member_id", shards) + F.col("has_changes").cast("int")
     members = PartitionedTable(spark, child(output_dir, name), schema, "shard", shard)
 
     def exported() -> DataFrame:
         unchanged = {column: F.lit(None).cast(schema[column].dataType) for column in _CHANGE_ORDER}
         unchanged |= dict.fromkeys(("is_deleted", "has_changes"), F.lit(False))
-        distinct = read_export(spark, data_dir, "optins", columns).dropDuplicates(["member_id"])
+        export = read_export(spark, data_dir, "optins", columns)
+        tasks = _whole_shards(task_count(export), shards)
+        distinct = by_keys(thin_copies(export, "member_id"), ["member_id"], tasks).dropDuplicates(["member_id"])
         return _flag_changing(distinct.withColumns(unchanged), changes)
 
     members.create(exported)
@@ -184,7 +198,13 @@ def _count_moves(members: DataFrame, changes: DataFrame) -> DataFrame:
     return dated.groupBy("batch_no", *_SITE_DAY).agg(F.sum("optins").alias("optins")).where("optins != 0")
 
 
-def _apply_moves(series: DataFrame, moves: DataFrame) -> DataFrame:
+def _first_series(members: DataFrame, tasks: int) -> DataFrame:
+    """Shards scatter the members of a day, so they are brought together first; else each task would hold most days."""
+    days = drop_missing(members.select(*_SITE_DAY), "optin_time")
+    return pad_optins(by_keys(count_optins(by_keys(days, _SITE_DAY, tasks)), SITE, tasks))
+
+
+def _apply_moves(series: DataFrame, moves: DataFrame, tasks: int) -> DataFrame:
     """Add the moves to the counts, and let each site again run from its first opt-in to its last."""
-    counts = bind_rows(series.where("optins > 0"), moves).repartition(*SITE).groupBy(*_SITE_DAY)
+    counts = by_keys(bind_rows(series.where("optins > 0"), moves), SITE, tasks).groupBy(*_SITE_DAY)
     return pad_optins(counts.agg(F.sum("optins").alias("optins")).where("optins > 0"))
