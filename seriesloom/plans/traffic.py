@@ -15,6 +15,7 @@ from seriesloom.functions.buckets import LABELS, time_bucket
 from seriesloom.operators.columns import across, drop_missing, parse_hours
 from seriesloom.operators.lags import autocorrelation_on_grid, cross_correlations
 from seriesloom.operators.padding import pad_by_time, time_gaps
+from seriesloom.operators.partitioning import by_keys, task_count
 from seriesloom.operators.period_stats import approx_median_by_time, describe_by_time
 from seriesloom.operators.periodogram import periodogram
 from seriesloom.operators.resample import named, summarise_by_buckets
@@ -81,9 +82,13 @@ def hour_calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hourly_traffic_padded(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every hour of each site's range; hours without rows are ``inserted`` with null measures."""
+    """Every hour of each site's range; hours without rows are ``inserted`` with null measures.
+
+    Summing by hour barely shrinks an hourly export, so one shuffle by site serves the sums and the padding.
+    """
     hours = readable_hours(read_table(spark, data_dir, "traffic_hourly"))
-    hourly = hours.groupBy(*SITE, "hour_start").agg(*named(across(hours, MEASURE_RANGE, total)))
+    by_site = by_keys(hours, SITE, task_count(hours, weight=2))
+    hourly = by_site.groupBy(*SITE, "hour_start").agg(*named(across(hours, MEASURE_RANGE, total)))
     return pad_by_time(hourly, "hour", keys=SITE, flag_col="inserted")
 
 

@@ -13,6 +13,7 @@ from tests.support import assert_same_rows, plan_of, run_sql, sql_for
 DEALT_BY = {
     "refresh_daily_optins": "member_id",
     "merge_optin_changes": "member_id",
+    "hourly_traffic_filled": "site_id",
 }
 
 
