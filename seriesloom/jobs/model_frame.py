@@ -17,6 +17,7 @@ from seriesloom.operators.holidays import tag_custom_holidays
 from seriesloom.operators.index import future_frame
 from seriesloom.operators.joins import align_by_time
 from seriesloom.operators.moving import MovingWindow
+from seriesloom.operators.partitioning import task_count
 from seriesloom.operators.ranges import flag_in_ranges
 from seriesloom.plans import prepare
 from seriesloom.plans.prepare import FORECAST_HORIZON, SITE
@@ -41,7 +42,8 @@ def publish_frame(spark: SparkSession, data_dir: str, output_dir: str) -> None:
     actual = history.join(scales, list(SITE)).select(*SITE, "optin_time", F.lit(False).alias("is_future"), target)
     future = future_frame(history, FORECAST_HORIZON, by="day", keys=SITE).withColumn("is_future", F.lit(True))
     others = describe_files(spark, data_dir, "traffic_hourly", "promotions", "sites", "holiday_calendars")
-    frame = _with_features(spark, data_dir, bind_rows(actual, future))
+    # The stored history is mostly zeros, so the export's size says more about its rows than its own does.
+    frame = _with_features(spark, data_dir, bind_rows(actual, future), task_count(optins))
     write_once(frame, child(output_dir, "model_frame"), origin=f"{origin}; {others}")
 
 
@@ -58,16 +60,17 @@ def restore_optins(rows: DataFrame, column: str, output_dir: str) -> DataFrame:
     return restored.select(*rows.columns)
 
 
-def _with_features(spark: SparkSession, data_dir: str, days: DataFrame) -> DataFrame:
+def _with_features(spark: SparkSession, data_dir: str, days: DataFrame, tasks: int) -> DataFrame:
     traffic = read_export(spark, data_dir, "traffic_hourly", [*SITE, "date_hour", "page_views"])
     delayed = prepare.page_views_by_day(traffic).withColumn("traffic_date", F.date_add("traffic_date", LAG_DAYS))
-    with_traffic = align_by_time(days, delayed, keys=SITE).where(F.isnotnull("is_future"))
+    tasks = max(tasks, task_count(traffic))
+    with_traffic = align_by_time(days, delayed, keys=SITE, tasks=tasks).where(F.isnotnull("is_future"))
     bounds = promotion_bounds(read_table(spark, data_dir, "promotions")).where("readable")
     lags = {
         name: MovingWindow("optin_time", length, SITE, lag=LAG_DAYS).mean("target", complete=True)
         for name, length in (("target_lag", 1), ("target_lag_mean", MEAN_DAYS))
     }
-    lagged = flag_in_ranges(with_traffic, bounds, keys=SITE, flag_col="is_promoted").withColumns(lags)
+    lagged = flag_in_ranges(with_traffic, bounds, keys=SITE, flag_col="is_promoted", tasks=tasks).withColumns(lags)
     with_code = prepare.with_calendar_code(lagged, read_table(spark, data_dir, "sites"))
     return tag_custom_holidays(with_code, read_table(spark, data_dir, "holiday_calendars")).select(
         *SITE,

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from seriesloom.operators.columns import bind_rows, drop_missing, find_time_column
 from seriesloom.operators.ordering import carry_forward
+from seriesloom.operators.partitioning import stack_by_keys
 
 
 def join_on(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
@@ -52,12 +53,13 @@ def join_by_time(
     return join_on(left, right.hint("merge"), on).drop("_time")
 
 
-def align_by_time(*series: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+def align_by_time(*series: DataFrame, keys: Sequence[str] = (), tasks: int | None = None) -> DataFrame:
     """Put series side by side, with a row for every key and stamp that any of them has.
 
     The first series names the time column, and no two may share a value column. This is a full
     outer join done by stacking: one shuffle for any number of series, which leaves the result
-    partitioned by ``keys`` and ready to be padded or modelled.
+    partitioned by ``keys`` and ready to be padded or modelled. Unless it is given, the number of ``tasks``
+    grows with the tables that the series come from.
     """
     time_cols = [find_time_column(one)[0] for one in series]
     index = [*keys, time_cols[0]]
@@ -65,8 +67,7 @@ def align_by_time(*series: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     values = [name for one in renamed for name in one.columns if name not in index]
     if len(set(values)) < len(values):
         raise ValueError(f"series to align must not share value columns, but they have {values}")
-    stacked = bind_rows(*renamed)
-    together = stacked.repartition(*keys) if keys else stacked
+    together = stack_by_keys(renamed, keys, tasks) if keys else bind_rows(*renamed)
     return together.groupBy(*index).agg(*(F.any_value(name, True).alias(name) for name in values))
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from seriesloom.functions.clock import epoch_days
 from seriesloom.operators.columns import bind_rows, find_time_column
 from seriesloom.operators.joins import join_on
+from seriesloom.operators.partitioning import stack_by_keys
 
 # Day numbers beyond any date, which stand for open bounds.
 _DISTANT_PAST, _DISTANT_FUTURE = -(2**32), 2**32
@@ -67,10 +68,12 @@ def flag_in_ranges(
     first_col: str = "first_day",
     last_col: str = "last_day",
     flag_col: str = "in_range",
+    tasks: int | None = None,
 ) -> DataFrame:
     """Add whether each row's day lies in any range of its key, both bounds included.
 
-    A null bound is open, a reversed range covers nothing, and overlaps never repeat a row.
+    A null bound is open, a reversed range covers nothing, and overlaps never repeat a row. The keys are
+    dealt to so many ``tasks`` if that is given.
     """
     time_col, _ = find_time_column(series, time_col)
     first, last = _day_bounds(first_col, last_col)
@@ -82,7 +85,8 @@ def flag_in_ranges(
         .groupBy(*keys, "_day")
         .agg(F.sum("_change").alias("_change"))
     )
-    timeline = bind_rows(series.withColumn("_day", epoch_days(time_col)), edges)
+    parts = [series.withColumn("_day", epoch_days(time_col)), edges]
+    timeline = stack_by_keys(parts, keys, tasks) if keys and tasks else bind_rows(*parts)
     flagged = timeline.withColumn(flag_col, F.coalesce(_running_sum("_change", keys), F.lit(0)) > 0)
     return flagged.where(F.col("_change").isNull()).drop("_day", "_change")
 

@@ -14,6 +14,7 @@ DEALT_BY = {
     "refresh_daily_optins": "member_id",
     "merge_optin_changes": "member_id",
     "hourly_traffic_filled": "site_id",
+    "publish_model_frame": "site_id",
 }
 
 
