@@ -15,6 +15,7 @@ DEALT_BY = {
     "merge_optin_changes": "member_id",
     "hourly_traffic_filled": "site_id",
     "publish_model_frame": "site_id",
+    "build_all_series": "site_id",
 }
 
 
