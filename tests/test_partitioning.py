@@ -16,6 +16,7 @@ DEALT_BY = {
     "hourly_traffic_filled": "site_id",
     "publish_model_frame": "site_id",
     "build_all_series": "site_id",
+    "drop_missing": "site_id",
 }
 
 
