@@ -17,6 +17,7 @@ DEALT_BY = {
     "publish_model_frame": "site_id",
     "build_all_series": "site_id",
     "drop_missing": "site_id",
+    "optins_traffic_joined": "site_id",
 }
 
 
