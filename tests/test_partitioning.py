@@ -18,6 +18,7 @@ DEALT_BY = {
     "build_all_series": "site_id",
     "drop_missing": "site_id",
     "optins_traffic_joined": "site_id",
+    "publish_daily_panel": "site_id",
 }
 
 
