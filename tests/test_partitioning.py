@@ -19,6 +19,7 @@ DEALT_BY = {
     "drop_missing": "site_id",
     "optins_traffic_joined": "site_id",
     "publish_daily_panel": "site_id",
+    "joined_missing_profile": "site_id",
 }
 
 
