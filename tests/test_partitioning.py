@@ -20,6 +20,7 @@ DEALT_BY = {
     "optins_traffic_joined": "site_id",
     "publish_daily_panel": "site_id",
     "joined_missing_profile": "site_id",
+    "joined_feature_trends": "site_id",
 }
 
 
