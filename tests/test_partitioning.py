@@ -21,6 +21,7 @@ DEALT_BY = {
     "publish_daily_panel": "site_id",
     "joined_missing_profile": "site_id",
     "joined_feature_trends": "site_id",
+    "joined_log_features": "site_id",
 }
 
 
