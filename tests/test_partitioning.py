@@ -22,6 +22,7 @@ DEALT_BY = {
     "joined_missing_profile": "site_id",
     "joined_feature_trends": "site_id",
     "joined_log_features": "site_id",
+    "pooled_optins_model": "site_id",
 }
 
 
