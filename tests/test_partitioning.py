@@ -23,6 +23,7 @@ DEALT_BY = {
     "joined_feature_trends": "site_id",
     "joined_log_features": "site_id",
     "pooled_optins_model": "site_id",
+    "standardized_log_features": "site_id",
 }
 
 
