@@ -24,6 +24,7 @@ DEALT_BY = {
     "joined_log_features": "site_id",
     "pooled_optins_model": "site_id",
     "standardized_log_features": "site_id",
+    "lag_diagnostics": "site_id",
 }
 
 
