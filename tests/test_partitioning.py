@@ -25,6 +25,7 @@ DEALT_BY = {
     "pooled_optins_model": "site_id",
     "standardized_log_features": "site_id",
     "lag_diagnostics": "site_id",
+    "moving_window_stats": "site_id",
 }
 
 
