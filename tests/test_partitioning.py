@@ -26,6 +26,7 @@ DEALT_BY = {
     "standardized_log_features": "site_id",
     "lag_diagnostics": "site_id",
     "moving_window_stats": "site_id",
+    "strongest_traffic_lead": "site_id",
 }
 
 
