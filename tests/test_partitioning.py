@@ -27,6 +27,7 @@ DEALT_BY = {
     "lag_diagnostics": "site_id",
     "moving_window_stats": "site_id",
     "strongest_traffic_lead": "site_id",
+    "traffic_cross_correlation": "site_id",
 }
 
 
