@@ -28,6 +28,7 @@ DEALT_BY = {
     "moving_window_stats": "site_id",
     "strongest_traffic_lead": "site_id",
     "traffic_cross_correlation": "site_id",
+    "optins_traffic_regression": "site_id",
 }
 
 
