@@ -1,9 +1,9 @@
 """Validate a raw export, store its usable rows and quarantine the rest.
 
 An output folder holds the load of one export. Loading it again adds nothing, and loading another is
-refused. A first pass over the key columns finds the keys that occur more than once. The second stores every
-row, and sets those of repeated keys aside, since only they compete. If the repeated keys are few enough for
-Spark to broadcast, the other rows are not shuffled at all.
+refused. A first pass over the key columns finds the keys that occur more than once. The second stores the
+rejected rows, and sets those of repeated keys aside, since only they compete. The third stores all others. If
+the repeated keys are few enough for Spark to broadcast, those others are neither shuffled nor sorted.
 """
 
 from __future__ import annotations
@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seriesloom.operators.columns import parse_hours
-from seriesloom.operators.repeats import flag_repeats, repeated_keys
+from seriesloom.operators.partitioning import by_keys
+from seriesloom.operators.repeats import flag_repeats, repeated_keys, thin_copies
 from seriesloom.plans.prepare import MEASURES, SITE
 from seriesloom.sources.exports import describe_files, read_export
 from seriesloom.sources.folders import child, create_once, exists, materialize, rename
@@ -81,7 +82,10 @@ class _Rules:
         spark, folder = rows.sparkSession, child(output_dir, name)
 
         def write(unfinished: str) -> None:
-            self._sort_out(rows).write.parquet(unfinished, partitionBy="outcome")
+            # A partitioned write sorts all rows of a task, so the bulk goes straight to its own folder.
+            judged, is_accepted = self._sort_out(rows), F.col("outcome") == ACCEPTED
+            judged.where(~is_accepted).write.parquet(unfinished, partitionBy="outcome")
+            judged.where(is_accepted).drop("outcome").write.parquet(child(unfinished, f"outcome={ACCEPTED}"))
             contested, aside = child(unfinished, f"outcome={_CONTESTED}"), child(output_dir, "work", uuid.uuid4().hex)
             if exists(spark, contested):
                 rename(spark, contested, aside)
@@ -94,7 +98,9 @@ class _Rules:
     def _sort_out(self, rows: DataFrame) -> DataFrame:
         """Keys are counted by their hash. Should two collide, their rows are merely contested in vain."""
         hashed = rows.withColumn("_hash", F.xxhash64(*self.keys))
-        repeated = materialize(repeated_keys(hashed, ["_hash"]), "repeated-keys")
+        # Nearly all keys are distinct, so they are counted only after the shuffle. Two copies prove a repeat.
+        hashes = by_keys(thin_copies(hashed.select("_hash"), "_hash", keep=2), ["_hash"])
+        repeated = materialize(repeated_keys(hashes, ["_hash"]), "repeated-keys")
         marked = hashed.join(repeated.withColumn("_repeat", F.lit(_CONTESTED)), "_hash", "left")
         return marked.select(*rows.columns, self._outcome(F.col("_repeat")))
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
@@ -30,15 +31,19 @@ def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.groupBy(*keys).agg(F.count("*").alias("_copies")).where("_copies > 1").drop("_copies")
 
 
-def thin_copies(rows: DataFrame, key: str) -> DataFrame:
-    """Keep one row per key in each Arrow batch, so that few copies of a hot key reach the next shuffle.
+def thin_copies(rows: DataFrame, key: str, keep: int = 1) -> DataFrame:
+    """Leave up to ``keep`` rows per key in each Arrow batch, so that few copies of a hot key reach the next shuffle.
 
-    Spark combines rows like this before an aggregation, but not before it deduplicates a stream.
+    Spark combines rows like this before an aggregation, but holds all keys of a task in memory to do so.
     """
 
     def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.take(pc.index_in(pc.unique(batch[key]), batch[key]))
+            for _ in range(keep):
+                is_first = np.zeros(len(batch), bool)
+                is_first[pc.index_in(pc.unique(batch[key]), batch[key]).to_numpy()] = True
+                yield batch.filter(is_first)
+                batch = batch.filter(~is_first)
 
     return rows.mapInArrow(first_of_each, rows.schema)
 

@@ -29,6 +29,7 @@ DEALT_BY = {
     "strongest_traffic_lead": "site_id",
     "traffic_cross_correlation": "site_id",
     "optins_traffic_regression": "site_id",
+    "load_traffic_export": "_hash",
 }
 
 

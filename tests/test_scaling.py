@@ -108,6 +108,11 @@ def test_thinning_keeps_every_key_and_leaves_no_hot_one(skewed):
     assert len(copies) == 5001 and copies[None] == 24
 
 
+def test_thinning_to_two_copies_still_shows_which_keys_repeat(spark):
+    rows = spark.createDataFrame([(1,), (2,), (2,), *[(3,), (None,)] * 50], "k long").coalesce(1)
+    assert dict(thin_copies(rows, "k", keep=2).groupBy("k").count().collect()) == {1: 1, 2: 2, 3: 2, None: 2}
+
+
 def beside_monthly_medians(rows):
     return sl.attach_by_time(rows, sl.describe_by_time(rows, "x", "month", keys=["k"]), "month", keys=["k"])
 
