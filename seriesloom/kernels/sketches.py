@@ -1,6 +1,6 @@
 """Sketch series by random hyperplanes, and correlate those that a sketch has brought together.
 
-A series comes as its ``steps`` that have a value, counted from the start of a shared grid, and those
+A series comes as its ascending ``steps`` that have a value, counted from the start of a shared grid, and those
 ``values``. All its other steps are 0.
 """
 
@@ -15,6 +15,27 @@ import pyarrow.compute as pc
 
 from seriesloom.kernels.arrow import whole_series
 
+PACKED = "present binary, levels array<double>, codes binary"
+
+
+def pack(batches: Iterable[pa.RecordBatch], *, length: int) -> Iterator[pa.RecordBatch]:
+    """Each ``series`` in a form that is several times smaller and loses nothing.
+
+    ``present`` has a bit for every step, ``levels`` are the distinct values, and ``codes`` holds the place of
+    each value among them, in as few bits as their number allows.
+    """
+
+    def packed(steps: pa.ListScalar, values: pa.ListScalar) -> tuple[bytes, np.ndarray, bytes]:
+        present = np.zeros(length, bool)
+        present[steps.values.to_numpy()] = True
+        levels, codes = np.unique(values.values.to_numpy(), return_inverse=True)
+        bits = codes[:, None] >> np.arange((len(levels) - 1).bit_length()) & 1
+        return np.packbits(present).tobytes(), levels, np.packbits(bits, bitorder="little").tobytes()
+
+    for batch in filter(len, batches):
+        present, levels, codes = map(pa.array, zip(*map(packed, batch["steps"], batch["values"])))
+        yield pa.record_batch({"series": batch["series"], "present": present, "levels": levels, "codes": codes})
+
 
 def sketch(
     batches: Iterable[pa.RecordBatch], *, length: int, bands: int, bits: int, seed: int, max_rows: int
@@ -23,7 +44,7 @@ def sketch(
     for batch in batches:
         for start in range(0, len(batch), max_rows):
             some = batch.slice(start, max_rows)
-            directions = _directions(some, length)
+            directions = _directions(_dense(some, length))
             for band in range(bands):
                 sides = directions @ np.random.default_rng([seed, band]).standard_normal((length, bits)) > 0
                 buckets = (band << bits) + sides @ (1 << np.arange(bits))
@@ -31,13 +52,17 @@ def sketch(
 
 
 def best_in_tiles(
-    batches: Iterable[pa.RecordBatch], *, tile: Sequence[str], length: int, top: int, least: float
+    batches: Iterable[pa.RecordBatch], *, tile: Sequence[str], length: int, top: int, least: float, max_rows: int
 ) -> Iterator[pa.RecordBatch]:
-    """Per tile and ``series``: the ``top`` ``other`` ones there with a ``correlation`` of ``least`` or more."""
+    """Per tile and packed ``series``: the ``top`` ``other`` ones there with a ``correlation`` of ``least`` or more."""
     for table, bounds in whole_series(batches, tile):
-        table, found = table.combine_chunks(), []
+        table, found, unpacked_to = table.combine_chunks(), [], 0
         for start, stop in pairwise(bounds):
-            directions = _directions(table.slice(start, stop - start), length)
+            # Most tiles are small, so several are unpacked at once.
+            if stop > unpacked_to:
+                unpacked_from, unpacked_to = start, max(stop, start + max_rows)
+                unpacked = _directions(_unpack(table.slice(start, unpacked_to - start), length))
+            directions = unpacked[start - unpacked_from : stop - unpacked_from]
             correlations = np.minimum(directions @ directions.T, 1)
             np.fill_diagonal(correlations, -1)
             best = np.argsort(-correlations, axis=1, kind="stable")[:, :top]
@@ -48,10 +73,34 @@ def best_in_tiles(
         yield from pa.table({**pairs, "correlation": correlations}).to_batches()
 
 
-def _directions(series: pa.Table | pa.RecordBatch, length: int) -> np.ndarray:
-    """The series, centred and of length 1, so that their inner products are their correlations."""
+def _dense(series: pa.RecordBatch, length: int) -> np.ndarray:
+    """One row per series, with a column for every step."""
     rows = np.repeat(np.arange(len(series)), pc.list_value_length(series["steps"]).to_numpy())
     matrix = np.zeros((len(series), length))
     matrix[rows, pc.list_flatten(series["steps"]).to_numpy()] = pc.list_flatten(series["values"]).to_numpy()
+    return matrix
+
+
+def _unpack(series: pa.Table, length: int) -> np.ndarray:
+    """:func:`_dense` for the rows that :func:`pack` gives."""
+    masks, codes = (b"".join(series[name].to_pylist()) for name in ("present", "codes"))
+    present = np.unpackbits(np.frombuffer(masks, np.uint8).reshape(len(series), -1), axis=1, count=length).view(bool)
+    counts, level_counts = present.sum(axis=1), pc.list_value_length(series["levels"]).to_numpy()
+
+    def start_of_own(sizes: np.ndarray) -> np.ndarray:
+        return np.repeat(np.cumsum(sizes) - sizes, counts)
+
+    widths = np.repeat(np.frexp(level_counts - 1)[1].astype(np.int64), counts)
+    places = np.arange(len(widths)) - start_of_own(counts)
+    first_bits = 8 * start_of_own(pc.binary_length(series["codes"]).to_numpy()) + places * widths
+    word_at_byte = np.ndarray(len(codes) + 1, "<i8", codes + bytes(8), strides=1)
+    chosen = word_at_byte[first_bits >> 3] >> (first_bits & 7) & (1 << widths) - 1
+    matrix = np.zeros(present.shape)
+    matrix[present] = pc.list_flatten(series["levels"]).to_numpy()[start_of_own(level_counts) + chosen]
+    return matrix
+
+
+def _directions(matrix: np.ndarray) -> np.ndarray:
+    """The series, centred and of length 1, so that their inner products are their correlations."""
     matrix -= matrix.mean(axis=1, keepdims=True)
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)

@@ -4,6 +4,7 @@ The correlation of two series is the cosine of the angle between them once centr
 parts them with a chance proportional to that angle (Charikar, 2002). Each series is put into one bucket for
 each of several bands of hyperplanes. Series that share a bucket are correlated exactly, and only each one's
 best few leave the task. Bands grow wider with the number of series, so chance meetings per bucket stay few.
+A series is shuffled once per band, so it is first packed, without loss, into a few bits per step.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql.types import StructType
 from seriesloom.functions.aggregates import row_count, zero_if_missing
 from seriesloom.functions.clock import Grid
 from seriesloom.functions.periods import Period, PeriodLike
-from seriesloom.kernels.sketches import best_in_tiles, sketch
+from seriesloom.kernels.sketches import PACKED, best_in_tiles, pack, sketch
 from seriesloom.operators.columns import bind_rows, drop_missing, find_time_column
 from seriesloom.sources.folders import materialize
 
@@ -58,17 +59,19 @@ def most_correlated(
     length, steps, values = last - first + 1, F.size("steps"), F.col("values")
     varying = stored.where(steps.between(1, length - 1) | (F.array_min(values) < F.array_max(values)))
     searched, copy_matches = _set_copies_aside(varying, top)
-    vectors = searched.select("series", F.transform("steps", lambda n: (n - first).cast("int")).alias("steps"), values)
+    sparse = searched.select("series", F.transform("steps", lambda n: (n - first).cast("int")).alias("steps"), values)
+    packed = StructType([stored.schema["series"], *StructType.fromDDL(PACKED)])
+    vectors = sparse.mapInArrow(partial(pack, length=length), packed)
 
     bits = max(_MIN_BITS, (count // _CHANCE_MEMBERS).bit_length())
     band_chance = (1 - math.acos(min_correlation) / math.pi) ** bits
     bands = math.ceil(math.log1p(-recall) / math.log1p(-band_chance))
     piece_rows, key_type = max(min(_PIECE_SERIES, _PIECE_CELLS // length), 1), stored.schema["series"].dataType
     sketching = partial(sketch, length=length, bands=bands, bits=bits, seed=seed, max_rows=piece_rows)
-    members = vectors.mapInArrow(sketching, StructType().add("series", key_type).add("bucket", "long"))
+    members = sparse.mapInArrow(sketching, StructType().add("series", key_type).add("bucket", "long"))
 
     tiles = _tiles(materialize(members, "series-buckets"), piece_rows).join(vectors.hint("merge"), "series")
-    search = partial(best_in_tiles, tile=_TILE, length=length, top=top, least=min_correlation)
+    search = partial(best_in_tiles, tile=_TILE, length=length, top=top, least=min_correlation, max_rows=piece_rows)
     pairs = StructType().add("series", key_type).add("other", key_type).add("correlation", "double")
     found = tiles.repartition(*_TILE).sortWithinPartitions(*_TILE, "series").mapInArrow(search, pairs)
 
