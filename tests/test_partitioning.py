@@ -30,6 +30,7 @@ DEALT_BY = {
     "traffic_cross_correlation": "site_id",
     "optins_traffic_regression": "site_id",
     "load_traffic_export": "_hash",
+    "hourly_traffic_padded": "site_id",
 }
 
 
