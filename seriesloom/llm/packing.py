@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from seriesloom.llm.arrays import as_bytes, from_bytes
 from seriesloom.llm.encoding import Encoding
-from seriesloom.llm.execution import shuffle_partitions, text_of
+from seriesloom.llm.execution import release_memory, shuffle_partitions, text_of
 from seriesloom.llm.mixture import Quota, Route, plan_quotas, turns_of
 from seriesloom.operators.ordering import number_rows
 from seriesloom.sources.folders import materialize
@@ -154,6 +154,7 @@ def _cut_pieces(batches: Iterator[pa.RecordBatch], length: int, id_bytes: int) -
         breaks = np.flatnonzero(new_quota | (places[1:] != ends[:-1])) + 1
         for start, stop in pairwise([0, *breaks, len(batch)]):
             yield _cut_run(batch[start:stop], length, id_bytes)
+        release_memory()
 
 
 def _cut_run(docs: pa.RecordBatch, length: int, id_bytes: int) -> pa.RecordBatch:
