@@ -19,6 +19,7 @@ from seriesloom.llm.arrays import from_bytes, split_words
 from seriesloom.llm.execution import MEGABYTE, add_columns, per_worker, unicode_text_of
 
 _REMEMBERED_WORDS = 2_000_000
+_REMEMBERED_BYTES = 16 * MEGABYTE
 _END_OF_LATIN = 0x250
 
 
@@ -84,7 +85,7 @@ class _Encoder:
         return from_bytes(ids, (bounds + np.arange(len(bounds))) * ids.itemsize, pa.large_binary())
 
     def _recall(self, vocabulary: pa.Array) -> pa.Array:
-        """The ids of distinct words. When the memory is full, only these words are kept."""
+        """The ids of distinct words. A full memory keeps its older half, since frequent words are met early."""
         places = pc.index_in(self._words, value_set=vocabulary)
         entries = np.full(len(vocabulary), -1)
         entries[places.drop_null().to_numpy()] = np.flatnonzero(places.is_valid())
@@ -93,8 +94,9 @@ class _Encoder:
         self._words = pa.concat_arrays([self._words, vocabulary.take(new)])
         self._ids = pa.concat_arrays([self._ids, self._tokenize(vocabulary.take(new))])
         ids = self._ids.take(entries)
-        if len(self._words) > _REMEMBERED_WORDS:
-            self._words, self._ids = vocabulary, ids
+        while len(self._words) > _REMEMBERED_WORDS or self._words.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
+            kept = len(self._words) // 2
+            self._words, self._ids = self._words[:kept], self._ids[:kept]
         return ids
 
     def _tokenize(self, texts: pa.Array) -> pa.Array:

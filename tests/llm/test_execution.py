@@ -1,9 +1,11 @@
 """Python workers outlive their stage, so they must not keep the memory that it needed."""
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer, models, pre_tokenizers
 
-from seriesloom.llm import execution
+from seriesloom.llm import encoding, execution
 from tests.llm.support import documents
 
 
@@ -22,3 +24,32 @@ def test_workers_hand_back_freed_memory_before_a_task_and_after_each_batch(spark
     measured = execution.add_columns(documents(spark, ["a", "bcd"], 1), "size int", lengths, F.col("text"))
     assert sorted(row.size for row in measured.collect()) == [1, 3]
     assert log.read_text().split() == ["release", "work", "release"]
+
+
+def test_long_texts_reach_a_worker_in_small_batches(spark):
+    def batch_bytes(texts: pa.Array):
+        return [[texts.nbytes] * len(texts)]
+
+    texts = spark.newSession().range(200, numPartitions=1).select(F.rpad(F.col("id"), 100_000, "x").alias("text"))
+    measured = execution.add_columns(texts, "held bigint", batch_bytes, F.col("text"), chunk_bytes=1 << 30)
+    count, most = measured.agg(F.count("held"), F.max("held")).first()
+    assert count == 200 and most < 5 * execution.MEGABYTE
+
+
+def test_a_session_keeps_its_own_batch_limit(spark):
+    session, setting = spark.newSession(), "spark.sql.execution.arrow.maxBytesPerBatch"
+    session.conf.set(setting, "32m")
+    execution.bound_batches(session)
+    assert session.conf.get(setting) == "32m"
+
+
+def test_the_words_that_a_worker_remembers_are_bounded_in_bytes(monkeypatch):
+    monkeypatch.setattr(encoding, "_REMEMBERED_BYTES", 4096, raising=False)
+    words = [f"{'long' * 20}{number}" for number in range(500)]
+    tokenizer = Tokenizer(models.WordLevel({word: number for number, word in enumerate(words)}, words[0]))
+    tokenizer.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+    encoder = encoding._Encoder(tokenizer.to_str(), end_id=999, id_bytes=2, by_word=True)
+    for start in [*range(0, 500, 20)] * 2:
+        (ids,) = encoder.encode(pa.array([" ".join(words[start : start + 20])])).to_pylist()
+        assert np.frombuffer(ids, "<u2").tolist() == [*range(start, start + 20), 999]
+        assert encoder._words.nbytes + encoder._ids.nbytes <= 4096
