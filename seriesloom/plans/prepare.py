@@ -24,6 +24,7 @@ from seriesloom.operators.forecast import SeasonalTrend
 from seriesloom.operators.joins import align_by_time
 from seriesloom.operators.lags import lag_correlations
 from seriesloom.operators.padding import pad_by_time, spread_over_period
+from seriesloom.operators.partitioning import by_keys, task_count
 from seriesloom.operators.resample import summarise_by_time
 
 SITE = ("site_id",)
@@ -43,6 +44,9 @@ HOLDOUT_START = "2020-01-01"
 FORECAST_HORIZON = "2 months"
 PAGE_VIEW_MODEL = SeasonalTrend("page_views", "traffic_date", SITE)
 
+# Weekly rows become seven days each, and about twice that with the days before a site's first sale.
+_DAYS_PER_REVENUE_ROW = 14
+
 
 def count_optins(optins: DataFrame, by: str = "day", keys: Sequence[str] = SITE) -> DataFrame:
     """Member rows per key and period of ``optin_time``; undated rows form a period of their own."""
@@ -102,10 +106,14 @@ def revenue_by_month(revenue: DataFrame, label: str = "floor") -> DataFrame:
 
 
 def revenue_by_day(revenue: DataFrame, start: DateLike = REPORTING_START) -> DataFrame:
-    """Every day from ``start`` to each site's last date, with a seventh of its week's revenue."""
+    """Every day from ``start`` to each site's last date, with a seventh of its week's revenue.
+
+    The tasks are sized for the days that they make and sort, not for the few rows that they read.
+    """
     sums = {"revenue": total("revenue", skip_missing=True)}
     dated = summarise_by_time(drop_missing(revenue, "purchased_at"), "day", sums, keys=SITE)
-    every_day = pad_by_time(dated, keys=SITE, start=start)
+    by_site = by_keys(dated, SITE, task_count(revenue, _DAYS_PER_REVENUE_ROW))
+    every_day = pad_by_time(by_site, keys=SITE, start=start)
     return spread_over_period(every_day, "revenue", "week", parts=7, keys=SITE)
 
 

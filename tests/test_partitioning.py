@@ -57,6 +57,12 @@ def test_large_input_is_dealt_to_tasks_that_are_not_coalesced(spark, awkward_dir
     assert_same_rows(result, run_sql(sql_for(query), awkward_dir))
 
 
+def test_the_panel_deals_out_revenue_before_padding_it(spark, awkward_dir, written_plans):
+    named_queries()["publish_daily_panel"](spark, str(awkward_dir))
+    below_sorts = re.findall(r"Sort \[site_id#\d+L ASC NULLS FIRST, purchased_at#.*\n(.*)", "\n".join(written_plans))
+    assert len(below_sorts) == 2 and all("REPARTITION_BY_NUM" in step for step in below_sorts)
+
+
 def test_the_rows_of_one_task_do_not_grow_with_the_input(spark, monkeypatch):
     def most_in_a_task(count):
         dealt = partitioning.by_keys(spark.range(count), ["id"]).selectExpr("spark_partition_id() AS task")
