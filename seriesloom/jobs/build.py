@@ -11,12 +11,16 @@ from pyspark.sql import functions as F
 
 from seriesloom.functions.clock import TIME_TYPES
 from seriesloom.operators.columns import bind_rows
+from seriesloom.operators.partitioning import by_keys, task_count
 from seriesloom.operators.resample import summarise_by_time
 from seriesloom.plans import prepare
 from seriesloom.plans.prepare import MEASURES, SITE
 from seriesloom.sources.exports import describe_files, read_export
 from seriesloom.sources.folders import child, store
 
+# A count needs three narrow columns of a member row, so its tasks can take more of the export than usual.
+_COUNT_WEIGHT = 0.5
+
 
 def build_series(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
     """Store ten results, each in its own folder of ``output_dir``, and describe what is stored.
@@ -31,9 +35,14 @@ def build_series(spark: SparkSession, data_dir: str, output_dir: str) -> DataFra
     origin = describe_files(spark, data_dir, "optins", "traffic_hourly", "revenue_weekly")
     stored: dict[str, DataFrame] = {}
 
+    def optins_by_rating() -> DataFrame:
+        # Few members share a site, rating and day, so a scan task would hold a count for every other row.
+        dealt = by_keys(optins, optins.columns, task_count(optins, _COUNT_WEIGHT))
+        return prepare.count_optins(dealt, keys=[*SITE, "member_rating"])
+
     def optins_by(period: str) -> DataFrame:
-        sums = {"optins": F.sum("optins")}
-        return summarise_by_time(stored["daily_optins_by_rating"], period, sums, keys=SITE)
+        by_site = by_keys(stored["daily_optins_by_rating"], SITE)
+        return summarise_by_time(by_site, period, {"optins": F.sum("optins")}, keys=SITE)
 
     def traffic_days() -> DataFrame:
         day = F.col("date_hour").cast("date").alias("traffic_date")
@@ -45,9 +54,7 @@ def build_series(spark: SparkSession, data_dir: str, output_dir: str) -> DataFra
     # The results of one stage need only earlier stages, so they are written side by side.
     stages = [
         {
-            "daily_optins_by_rating": lambda: prepare.count_optins(
-                optins, keys=[*SITE, "member_rating"]
-            ),
+            "daily_optins_by_rating": optins_by_rating,
             "daily_traffic": lambda: prepare.dates_as_midnights(prepare.traffic_by_day(traffic)),
             "monthly_revenue": lambda: prepare.revenue_by_month(revenue),
             "weekly_revenue_to_daily": lambda: prepare.revenue_by_day(revenue),

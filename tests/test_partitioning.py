@@ -57,6 +57,13 @@ def test_large_input_is_dealt_to_tasks_that_are_not_coalesced(spark, awkward_dir
     assert_same_rows(result, run_sql(sql_for(query), awkward_dir))
 
 
+def test_the_build_deals_out_members_and_their_counts_before_adding_them_up(spark, awkward_dir, written_plans):
+    named_queries()["build_all_series"](spark, str(awkward_dir))
+    first_sum = r"member_rating.*partial_count|partial_sum\(optins"
+    below_sums = re.findall(rf"(?:{first_sum}).*\n(?:.*Project.*\n)*(.*)", "\n".join(written_plans))
+    assert len(below_sums) == 4 and all("REPARTITION_BY_NUM" in step for step in below_sums)
+
+
 def test_the_panel_deals_out_revenue_before_padding_it(spark, awkward_dir, written_plans):
     named_queries()["publish_daily_panel"](spark, str(awkward_dir))
     below_sorts = re.findall(r"Sort \[site_id#\d+L ASC NULLS FIRST, purchased_at#.*\n(.*)", "\n".join(written_plans))
