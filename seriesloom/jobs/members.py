Scan members in small splits in merge_optin_changes

Symptom: merge_optin_changes spills to disk while it shuffles a large member export.
Evidence: Above 200 shuffle partitions a scan task holds its whole file split, uncompressed, until it ends. On a larger copy of the tables all spill was in that scan; at 0.09 GB its largest task read 750,000 rows.
Fix: The job reads files in splits of at most 8 MB, and restores the session's setting when it ends or fails.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1767 -> 1877 s, shuffle 6.10 -> 6.11 GB, spill 0.77 -> 0.00 GB, read 3.78 -> 3.78 GB, longest task 26 -> 9 s, peak JVM execution memory of a task 805 -> 168 MB; at 6 GB of input CPU 9340 -> 9410 s, shuffle 37.64 -> 37.95 GB, spill 4.55 -> 0.00 GB, read 24.47 -> 24.47 GB, longest task 29 -> 9 s, peak JVM execution memory of a task 822 -> 503 MB; with hot keys, at 1 GB of input CPU 1907 -> 1763 s, shuffle 6.05 -> 6.06 GB, spill 0.77 -> 0.00 GB, read 3.76 -> 3.76 GB, longest task 30 -> 9 s, peak JVM execution memory of a task 805 -> 168 MB.

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from seriesloom.operators.columns import bind_rows, drop_missing
-from seriesloom.operators.partitioning import by_keys, task_count
+from seriesloom.operators.partitioning import by_keys, small_scans, task_count
 from seriesloom.operators.repeats import latest_per_key, thin_copies
 from seriesloom.plans.prepare import SITE, count_optins, pad_optins
 from seriesloom.sources.exports import SCHEMAS, read_export, table_path
@@ -47,10 +47,11 @@ def merge_members(spark: SparkSession, data_dir: str, output_dir: str) -> DataFr
     """
     columns = SCHEMAS["optins"].names
     changes = _read_changes(spark, data_dir)
-    members = _open_members(changes, data_dir, output_dir, "members", columns)
-    for batches, delivered in _passes(changes, _missing_from(members, _delivered(changes))):
-        _set_aside(members, delivered)
-        _merge_each(members, delivered, batches, _apply_changes)
+    with small_scans(spark):
+        members = _open_members(changes, data_dir, output_dir, "members", columns)
+        for batches, delivered in _passes(changes, _missing_from(members, _delivered(changes))):
+            _set_aside(members, delivered)
+            _merge_each(members, delivered, batches, _apply_changes)
     return members.read().where(~F.col("is_deleted")).select(*columns)
 
 

@@ -5,9 +5,25 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from seriesloom.jobs import members
 from seriesloom.operators import partitioning
+from seriesloom.operators.repeats import thin_copies
 from seriesloom.plans.catalog import named_queries
-from tests.support import assert_same_rows, plan_of, run_sql, sql_for
+from tests.awkward import write_table
+from tests.support import (
+    assert_same_rows,
+    day,
+    largest_share_of_a_task,
+    moment,
+    plan_of,
+    rows_of,
+    run_sql,
+    settings,
+    sql_for,
+    stopped_at_write,
+)
+
+SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
 
 # Queries, and the key by which their largest step is dealt out.
 DEALT_BY = {
@@ -81,3 +97,35 @@ def test_the_rows_of_one_task_do_not_grow_with_the_input(spark, monkeypatch):
 
 def test_a_table_of_unknown_size_asks_for_no_more_tasks(spark):
     assert partitioning.task_count(spark.createDataFrame(spark.sparkContext.parallelize([(1,)]), "k long")) == 1
+
+
+@pytest.fixture
+def export_shares(monkeypatch):
+    """The greatest share of the member export that one task reads, while splits are as small as the test's files."""
+    shares = []
+
+    def record(export, key):
+        shares.append(largest_share_of_a_task(export))
+        return thin_copies(export, key)
+
+    monkeypatch.setattr(partitioning, "_SCAN_BYTES", 8192)
+    monkeypatch.setattr(members, "thin_copies", record)
+    return shares
+
+
+def test_merging_scans_the_export_in_small_tasks_and_drops_copies_across_them(spark, tmp_path, export_shares):
+    for member in range(10):
+        write_table(tmp_path, "optins", [(member, 1), (0, 1), (None, 2)])
+    write_table(tmp_path, "optin_changes", [(1, 1, moment("2020-03-03"), False, 9, 3, None, day("2020-01-01"))] * 2)
+    merged = members.merge_members(spark, str(tmp_path), str(tmp_path / "out"))
+    assert export_shares == [0.1]
+    assert rows_of(merged.select("member_id", "site_id")) == [(None, 2), *((n, 1) for n in range(9)), (9, 3)]
+
+
+def test_small_scans_keep_a_smaller_split_and_end_with_a_stopped_job(spark, awkward_dir, tmp_path):
+    with settings(spark, {SPLIT_BYTES: "1k"}), partitioning.small_scans(spark):
+        assert spark.conf.get(SPLIT_BYTES) == "1024"
+    with settings(spark, {SPLIT_BYTES: "1g"}):
+        with stopped_at_write(1):
+            members.merge_members(spark, str(awkward_dir), str(tmp_path))
+        assert spark.conf.get(SPLIT_BYTES) == "1g"
