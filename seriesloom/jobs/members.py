Find changing members without sorting in refresh_daily_optins

Symptom: The largest task of refresh_daily_optins grows with the member table, so a large table spills.
Evidence: To find the members that the feed changes, a sort-merge join sorted every stored id, in tasks that Spark sizes by compressed bytes. At 0.09 GB each sorted 1.1 million rows in 119 MB.
Fix: Tasks hold only the distinct changing ids, dealt to a number of tasks that follows the feed, and the members pass by unsorted. Few ids are still broadcast. merge_optin_changes shares this step.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1656 -> 1582 s, shuffle 5.38 -> 5.41 GB, spill 0.77 -> 0.00 GB, read 2.42 -> 2.45 GB, longest task 16 -> 5 s, peak JVM execution memory of a task 512 -> 252 MB; at 6 GB of input CPU 8181 -> 8152 s, shuffle 33.82 -> 34.44 GB, spill 4.62 -> 0.00 GB, read 15.97 -> 16.43 GB, longest task 19 -> 7 s, peak JVM execution memory of a task 822 -> 671 MB; with hot keys, at 1 GB of input CPU 1609 -> 1716 s, shuffle 5.08 -> 5.11 GB, spill 0.77 -> 0.00 GB, read 2.41 -> 2.43 GB, longest task 16 -> 6 s, peak JVM execution memory of a task 512 -> 252 MB.

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from seriesloom.operators.columns import bind_rows, drop_missing
-from seriesloom.operators.partitioning import by_keys, small_scans, task_count
+from seriesloom.operators.partitioning import as_lookup, by_keys, small_scans, task_count
 from seriesloom.operators.repeats import latest_per_key, thin_copies
 from seriesloom.plans.prepare import SITE, count_optins, pad_optins
 from seriesloom.sources.exports import SCHEMAS, read_export, table_path
@@ -128,7 +128,7 @@ def _open_members(
         unchanged = {column: F.lit(None).cast(schema[column].dataType) for column in _CHANGE_ORDER}
         unchanged |= dict.fromkeys(("is_deleted", "has_changes"), F.lit(False))
         export = read_export(spark, data_dir, "optins", columns)
-        tasks = _whole_shards(task_count(export), shards)
+        tasks = _whole_shards(max(task_count(export), task_count(changes)), shards)
         distinct = by_keys(thin_copies(export, "member_id"), ["member_id"], tasks).dropDuplicates(["member_id"])
         return _flag_changing(distinct.withColumns(unchanged), changes)
 
@@ -142,14 +142,15 @@ def _read_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _flag_changing(members: DataFrame, changes: DataFrame) -> DataFrame:
     ids = changes.select(F.col("member_id").alias("changing_id")).distinct()
-    joined = members.join(ids, F.col("member_id") == F.col("changing_id"), "left")
+    joined = members.join(as_lookup(ids, ["changing_id"]), F.col("member_id") == F.col("changing_id"), "left")
     return joined.withColumn("has_changes", F.col("has_changes") | F.isnotnull("changing_id"))
 
 
 def _set_aside(members: PartitionedTable, changes: DataFrame) -> None:
     """Move those whose first change is about to be merged, as they are, among the members with changes."""
     with cached(changes.select("member_id", F.lit(False).alias("has_changes")).distinct()) as ids:
-        moving = members.read(members.partitions_of(ids)).join(ids, "member_id", "left_semi")
+        unchanged = members.read(members.partitions_of(ids))
+        moving = unchanged.join(as_lookup(ids.select("member_id"), ["member_id"]), "member_id", "left_semi")
         if shards := members.partitions_of(moving.withColumn("has_changes", F.explode(F.lit([False, True])))):
             members.replace(_flag_changing(members.read(shards), ids), shards)
 

@@ -6,6 +6,7 @@ that such a task can need gigabytes to aggregate and sort its rows. A stated num
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
@@ -59,6 +60,20 @@ def stack_by_keys(tables: Sequence[DataFrame], keys: Sequence[str], tasks: int |
     return bind_rows(*(table.repartition(tasks, *keys) for table in tables))
 
 
+def as_lookup(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Make rows with distinct ``keys`` the side of a join that tasks hold, so the other side passes by unsorted.
+
+    Rows under the session's threshold are left for Spark to broadcast. Others are dealt out to at least
+    :func:`task_count` tasks. If the other side is partitioned by the keys already, it must have that many too.
+    """
+    spark = rows.sparkSession
+    size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    if size <= spark._jconf.autoBroadcastJoinThreshold():
+        return rows
+    tasks, usual = task_count(rows), int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(usual * math.ceil(tasks / usual), *keys).hint("shuffle_hash")
+
+
 @contextmanager
 def small_scans(spark: SparkSession) -> Iterator[None]:
     """Let the session read files in small splits for a while. A smaller size of its own is kept.

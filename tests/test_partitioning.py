@@ -9,10 +9,12 @@ from seriesloom.jobs import members
 from seriesloom.operators import partitioning
 from seriesloom.operators.repeats import thin_copies
 from seriesloom.plans.catalog import named_queries
+from seriesloom.sources.partitions import PartitionedTable
 from tests.awkward import write_table
 from tests.support import (
     assert_same_rows,
     day,
+    days_from,
     largest_share_of_a_task,
     moment,
     plan_of,
@@ -24,6 +26,7 @@ from tests.support import (
 )
 
 SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
+BROADCAST_BYTES = "spark.sql.autoBroadcastJoinThreshold"
 
 # Queries, and the key by which their largest step is dealt out.
 DEALT_BY = {
@@ -129,3 +132,38 @@ def test_small_scans_keep_a_smaller_split_and_end_with_a_stopped_job(spark, awkw
         with stopped_at_write(1):
             members.merge_members(spark, str(awkward_dir), str(tmp_path))
         assert spark.conf.get(SPLIT_BYTES) == "1g"
+
+
+@pytest.mark.parametrize(("threshold", "join"), [("-1", "ShuffledHashJoin"), ("10m", "BroadcastHashJoin")])
+def test_changing_members_are_looked_up_unsorted(spark, tmp_path, monkeypatch, written_plans, threshold, join):
+    partitions_of = PartitionedTable.partitions_of
+
+    def record(table, rows):
+        written_plans.append(plan_of(rows))
+        return partitions_of(table, rows)
+
+    monkeypatch.setattr(PartitionedTable, "partitions_of", record)
+    first, second, third = days_from("2020-01-01", 3)
+    exported = [(1, 1, None, first), (2, 1, None, first), (3, None, None, first), (4, 1), (None, 2, None, first)]
+    changed = [(False, 2, 1, None, third), (False, 5, None, None, second), (True, 6, 1)]
+    write_table(tmp_path, "optins", exported * 2)
+    with settings(spark, {BROADCAST_BYTES: threshold}):
+        for changes in ([], [(n, 1, moment("2020-03-03"), *change) for n, change in enumerate(changed)]):
+            write_table(tmp_path, "optin_changes", changes * 2)
+            series = members.refresh_optins(spark, str(tmp_path), str(tmp_path / "out"))
+    assert rows_of(series) == [
+        *((None, first, 1), (None, second, 1)),
+        *((1, first, 1), (1, second, 0), (1, third, 1), (2, first, 1)),
+    ]
+    lookups = [plan for plan in written_plans if "changing_id" in plan or "explode([false,true])" in plan]
+    assert [re.findall(r"\w+Join\b", plan) for plan in lookups] == [[join]] * 3
+
+
+def test_the_keys_that_one_task_of_a_lookup_holds_do_not_grow_with_the_input(spark, monkeypatch):
+    def most_in_a_task(count):
+        found = spark.range(count).join(partitioning.as_lookup(spark.range(count), ["id"]), "id", "left_semi")
+        return count * largest_share_of_a_task(found)
+
+    monkeypatch.setattr(partitioning, "_TASK_BYTES", 16_000)
+    with settings(spark, {BROADCAST_BYTES: "-1"}):
+        assert most_in_a_task(150_000) < 1.5 * most_in_a_task(15_000)
