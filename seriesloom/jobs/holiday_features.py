Let the JVM compile the flags of site_holiday_signature

Symptom: site_holiday_signature spends half of its CPU on writing the table of flags.
Evidence: Spark fused the join and all flags into one method that is too long for the JVM to compile, so every row was interpreted. That stage took 51 CPU seconds at 0.09 GB.
Fix: During this write, steps with more than 40 columns are generated as several short methods. Padding and joins stay fused, and the session's setting is restored.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1482 -> 763 s, shuffle 0.53 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 70 -> 31 s, peak JVM execution memory of a task 210 -> 210 MB; at 6 GB of input CPU 7700 -> 3496 s, shuffle 3.33 -> 3.33 GB, spill 0.00 -> 0.00 GB, read 1.85 -> 1.85 GB, longest task 186 -> 78 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 1448 -> 736 s, shuffle 0.49 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 69 -> 31 s, peak JVM execution memory of a task 210 -> 210 MB.

@@ -11,11 +11,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from seriesloom.operators.holiday_flags import custom_holiday_columns, custom_holiday_signature
 from seriesloom.plans.prepare import SITE, count_optins, pad_optins, with_calendar_code
+from seriesloom.session import setting
 from seriesloom.sources.exports import describe_files, read_export, read_table
 from seriesloom.sources.folders import child, write_once
 
 _LEGEND = pa.schema({"position": pa.int32(), "holiday_name": pa.string(), "column_name": pa.string()})
 
+# Spark makes one method of a step with up to this many columns, and several of a wider one. From about 50 flags
+# on, that one method would be too long for the JVM to compile, and would be interpreted for every row.
+_FUSED_COLUMNS = 40
+_FUSED_COLUMNS_SETTING = "spark.sql.codegen.maxFields"
+
 
 def publish_holiday_signature(spark: SparkSession, data_dir: str, output_dir: str) -> None:
     """Store gap-free daily opt-ins with a 0/1 column per holiday name, unless these inputs are published."""
@@ -28,7 +34,8 @@ def publish_holiday_signature(spark: SparkSession, data_dir: str, output_dir: st
     daily = pad_optins(count_optins(read_export(spark, data_dir, "optins", [*SITE, "optin_time"])))
     with_code = with_calendar_code(daily, read_table(spark, data_dir, "sites"))
     flagged = custom_holiday_signature(with_code, calendars, columns)
-    write_once(flagged.drop("calendar_code"), child(output_dir, "holiday_signature"), origin=origin)
+    with setting(spark, _FUSED_COLUMNS_SETTING, min(_FUSED_COLUMNS, int(spark.conf.get(_FUSED_COLUMNS_SETTING)))):
+        write_once(flagged.drop("calendar_code"), child(output_dir, "holiday_signature"), origin=origin)
 
 
 def read_holiday_signature(spark: SparkSession, output_dir: str) -> tuple[DataFrame, dict[str | None, str]]:

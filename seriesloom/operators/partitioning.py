@@ -7,19 +7,19 @@ that such a task can need gigabytes to aggregate and sort its rows. A stated num
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from seriesloom.operators.columns import bind_rows
+from seriesloom.session import setting
 
 # So much Parquet holds some hundred thousand rows of a series.
 _TASK_BYTES = 2 << 20
 
 # A scan holds its rows once, where aggregating and sorting hold them several times, so it may read more.
 _SCAN_BYTES = 4 * _TASK_BYTES
-_SCAN_BYTES_SETTING = "spark.sql.files.maxPartitionBytes"
 
 # More tasks than this are used only if the session's number of shuffle partitions allows them.
 _MANY_TASKS = 20_000
@@ -74,19 +74,13 @@ def as_lookup(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.repartition(usual * math.ceil(tasks / usual), *keys).hint("shuffle_hash")
 
 
-@contextmanager
-def small_scans(spark: SparkSession) -> Iterator[None]:
+def small_scans(spark: SparkSession) -> AbstractContextManager[None]:
     """Let the session read files in small splits for a while. A smaller size of its own is kept.
 
     A task that deals rows out to more than 200 others holds them all, uncompressed, until it ends. From a split
     of Spark's default size those are gigabytes, which spill. A Parquet row group is never split.
     """
-    before = spark.conf.get(_SCAN_BYTES_SETTING)
-    spark.conf.set(_SCAN_BYTES_SETTING, min(_SCAN_BYTES, spark._jconf.filesMaxPartitionBytes()))
-    try:
-        yield
-    finally:
-        spark.conf.set(_SCAN_BYTES_SETTING, before)
+    return setting(spark, "spark.sql.files.maxPartitionBytes", min(_SCAN_BYTES, spark._jconf.filesMaxPartitionBytes()))
 
 
 def _is_small(rows: DataFrame, tasks: int) -> bool:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -27,3 +28,14 @@ def build_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create the session. The master, memory and partition counts come from the launcher."""
     settings = {**SETTINGS, **(overrides or {})}
     return SparkSession.builder.appName("seriesloom").config(map=settings).getOrCreate()
+
+
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str | int) -> Iterator[None]:
+    """Change one setting of the session for a while."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
