Spell out only the holidays in site_holiday_signature

Symptom: site_holiday_signature spends over a third of its CPU on reading the stored flags back.
Evidence: Every flag of every day became a string, and the zeros were then cut out of the text to count the ones. That stage took 37 CPU seconds at 0.09 GB.
Fix: Days without a stored flag share one signature of zeros, and holidays are counted from the flags themselves.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1482 -> 763 s, shuffle 0.53 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 70 -> 31 s, peak JVM execution memory of a task 210 -> 210 MB; at 6 GB of input CPU 7700 -> 3496 s, shuffle 3.33 -> 3.33 GB, spill 0.00 -> 0.00 GB, read 1.85 -> 1.85 GB, longest task 186 -> 78 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 1448 -> 736 s, shuffle 0.49 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 69 -> 31 s, peak JVM execution memory of a task 210 -> 210 MB.

@@ -118,9 +118,11 @@ def site_holiday_signature(spark: SparkSession, data_dir: str) -> DataFrame:
     output_dir = new_workspace(spark, "holiday-signature")
     holiday_features.publish_holiday_signature(spark, data_dir, output_dir)
     flagged, columns = holiday_features.read_holiday_signature(spark, output_dir)
-    digits = F.array_join(F.array(*columns.values()).cast("array<string>"), "")
-    signed = flagged.withColumn("signature", digits).drop(*columns.values())
-    return signed.withColumn("holiday_count", F.length(F.replace("signature", F.lit("0"))))
+    days = flagged.withColumn("flags", F.array(*columns.values()).cast("array<int>")).drop(*columns.values())
+    digits = F.array_join(F.col("flags").cast("array<string>"), "")
+    # Turning every flag into text is costly, and ordinary days all have the same signature.
+    signature = F.when(F.array_contains("flags", 1), digits).otherwise("0" * len(columns))
+    return days.withColumns({"signature": signature, "holiday_count": F.size(F.array_remove("flags", 0))}).drop("flags")
 
 
 def _drain(job: Callable[[StreamRun], LiveTable], spark: SparkSession, data_dir: str) -> DataFrame:
