@@ -125,6 +125,16 @@ def test_merging_scans_the_export_in_small_tasks_and_drops_copies_across_them(sp
     assert rows_of(merged.select("member_id", "site_id")) == [(None, 2), *((n, 1) for n in range(9)), (9, 3)]
 
 
+def test_refreshing_scans_the_export_in_small_tasks_and_counts_copies_once(spark, tmp_path, export_shares):
+    on = day("2020-01-01")
+    for member in range(10):
+        write_table(tmp_path, "optins", [(member, 1, None, on), (10, None, None, on), (11, 1), (None, 2, None, on)])
+    write_table(tmp_path, "optin_changes", [])
+    series = members.refresh_optins(spark, str(tmp_path), str(tmp_path / "out"))
+    assert export_shares == [0.1]
+    assert rows_of(series) == [(None, on, 1), (1, on, 10), (2, on, 1)]
+
+
 def test_small_scans_keep_a_smaller_split_and_end_with_a_stopped_job(spark, awkward_dir, tmp_path):
     with settings(spark, {SPLIT_BYTES: "1k"}), partitioning.small_scans(spark):
         assert spark.conf.get(SPLIT_BYTES) == "1024"
